@@ -1,0 +1,26 @@
+"""Small helpers on whole DataFrames."""
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+_BYTE_UNITS = "bkmgtp"
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate. It starts from file sizes and assumes that no filter removes a row."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number = setting.rstrip(_BYTE_UNITS)
+    unit = setting[len(number) :] or "b"
+    return estimated_bytes(rows) <= int(number) * 1024 ** _BYTE_UNITS.index(unit[0])
