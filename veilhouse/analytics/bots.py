@@ -69,7 +69,7 @@ def train_bot_model(behaviour: DataFrame, path: str) -> None:
     )
     # A faint, neutral prior keeps the fit defined where there are no bots, or no users, to learn from.
     prior = [([0.0] * len(FEATURES), label, 0.01) for label in (0.0, 1.0)]
-    examples = examples.unionByName(local_table(behaviour.sparkSession, prior, examples.schema.toDDL()))
+    examples = examples.unionByName(local_table(behaviour.sparkSession, prior, examples.schema))
     regression = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)
     regression.fit(examples.withColumn("features", array_to_vector("values"))).save(path)
 

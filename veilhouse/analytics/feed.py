@@ -10,7 +10,8 @@ from veilhouse.conventions import ARRIVED_TS, CHANGE_ORDER, CHANGE_SEQ, CHANGE_T
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.times import time_literal
 from veilhouse.operators.changes import LOOKBACK, high_water_marks, latest_per_key
-from veilhouse.operators.sequence import POSITION, in_sequence
+from veilhouse.operators.frames import build_side, finest_first
+from veilhouse.operators.sequence import in_sequence
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import materialize
 
@@ -51,8 +52,8 @@ def delta_backlog(target: DataFrame, feed: DataFrame, keys: Sequence[str], lookb
 
 def compact_feed(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest change of each key, with the key's ``change_count``."""
-    counts = feed.groupBy(*keys).agg(F.count_distinct(CHANGE_SEQ).alias("change_count"))
-    return latest_per_key(feed, keys).join(counts, list(keys)).select(*feed.columns, "change_count")
+    counts = feed.groupBy(*finest_first(keys)).agg(F.count_distinct(CHANGE_SEQ).alias("change_count"))
+    return latest_per_key(feed, keys).join(counts, finest_first(keys)).select(*feed.columns, "change_count")
 
 
 def missed_late_changes(feed: DataFrame, keys: Sequence[str], lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -87,7 +88,7 @@ def snapshot_drift(
         .otherwise("snapshot_older")
     )
     return (
-        by_feed.join(by_snapshot, list(keys), "left")
+        by_feed.join(build_side(by_snapshot), finest_first(keys), "left")
         .select(*keys, verdict.alias("verdict"), snapshot_ts, feed_ts)
         .dropna(subset="verdict")
     )
@@ -96,10 +97,10 @@ def snapshot_drift(
 def version_history(feed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One version per timed change, valid from its time until that of the key's next change."""
     changes = feed.dropna(subset=CHANGE_TS).select(*keys, *CHANGE_ORDER, *values, DML_FLAG)
-    return in_sequence(changes, keys, CHANGE_ORDER, following=[CHANGE_TS]).select(
+    return in_sequence(changes, keys, CHANGE_ORDER, following=[CHANGE_TS], position="version_no").select(
         CHANGE_SEQ,
         *keys,
-        F.col(POSITION).alias("version_no"),
+        "version_no",
         F.col(CHANGE_TS).alias("valid_from"),
         F.col(f"next_{CHANGE_TS}").alias("valid_to"),
         (F.col(f"next_{CHANGE_TS}").isNull() & ~is_delete()).alias("is_current"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from veilhouse.conventions import SYSTEM
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import RULE_FIELDS
-from veilhouse.specs import CLEAR_CLASSES, MASKED_CLASSES
+from veilhouse.specs import CLEAR_CLASSES, MASKED_CLASSES, SystemSpec, SystemSpecs
 
 TABLE_KEY = [SYSTEM, "table_name"]
 SYSTEM_FLAGS = ("prefixed_names", "has_delta", "has_timezone", "has_filter")
@@ -23,6 +23,7 @@ class ControlCatalog:
 
     @classmethod
     def read(cls, source: FolderSource) -> "ControlCatalog":
+        """The catalog whose tables lie in a folder."""
         return cls(source.checked_table)
 
     @cached_property
@@ -57,3 +58,9 @@ class ControlCatalog:
         flags = {flag: F.col(flag).eqNullSafe(1) for flag in SYSTEM_FLAGS}
         lists = {name: F.array_compact(F.coalesce(name, F.array())) for name in ("anon_tables", "landed_tables")}
         return self._table("source_systems").withColumns(flags | lists)
+
+    @cached_property
+    def system_specs(self) -> SystemSpecs:
+        """What each registered system supports, as values."""
+        rows = self.systems.select(SYSTEM, "source_schema", *SYSTEM_FLAGS, "anon_tables").collect()
+        return SystemSpecs({row.source_system: SystemSpec(*row[:-1], tuple(row.anon_tables)) for row in rows})

@@ -5,11 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.catalog.control import SYSTEM_FLAGS, TABLE_KEY, ControlCatalog
+from veilhouse.catalog.control import TABLE_KEY, ControlCatalog
 from veilhouse.conventions import CHANGE_TS, DML_FLAG, SYSTEM
 from veilhouse.functions.logic import is_true
 from veilhouse.sources.schemas import RULE_FIELDS
-from veilhouse.specs import ColumnPolicy, SystemSpec, TablePolicy, TableSpec
+from veilhouse.specs import ColumnPolicy, TablePolicy, TableSpec
 
 
 def table_columns(catalog: ControlCatalog) -> DataFrame:
@@ -57,19 +57,6 @@ def load_rule_specs(catalog: ControlCatalog, tables: Iterable[str] | None = None
     return _as_specs(table_rules(catalog).withColumn("columns", F.lit(None)), None, tables)
 
 
-class SystemSpecs(dict[str, SystemSpec]):
-    """The registered systems by name. Any other name gives a system that supports nothing."""
-
-    def __missing__(self, name: str) -> SystemSpec:
-        return SystemSpec(name)
-
-
-def load_system_specs(catalog: ControlCatalog) -> SystemSpecs:
-    """What each registered system supports."""
-    rows = catalog.systems.select(SYSTEM, "source_schema", *SYSTEM_FLAGS, "anon_tables").collect()
-    return SystemSpecs({row.source_system: SystemSpec(*row[:-1], tuple(row.anon_tables)) for row in rows})
-
-
 def extraction_columns(catalog: ControlCatalog) -> DataFrame:
     """Per table and ``load_kind``, the ``columns`` to read; null means all of them.
 

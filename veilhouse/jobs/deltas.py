@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from veilhouse.analytics import feed as feed_reports
 from veilhouse.catalog.control import ControlCatalog
-from veilhouse.catalog.tables import load_system_specs
 from veilhouse.conventions import ARRIVED_TS, CHANGE_ORDER, CHANGE_SEQ, CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM
 from veilhouse.functions.times import time_literal
 from veilhouse.jobs.purchasing import DELTA_TS, HEADERS, HISTORY, HORIZONS, SNAPSHOT_TS, header_spec
@@ -17,27 +16,22 @@ from veilhouse.operators.retention import RowRule
 from veilhouse.plans.loading import Landing, extend_table
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DOCUMENT_KEY
+from veilhouse.sources.scratch import materialize
 from veilhouse.sources.warehouse import Warehouse
 
 _STATE = [*DOCUMENT_KEY, "status", "amount", CHANGE_TS]
 
 
-def delta_systems(source: FolderSource) -> list[str]:
-    """The systems whose tables take changes."""
-    return [name for name, system in load_system_specs(ControlCatalog.read(source)).items() if system.has_delta]
-
-
 def delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the snapshot, then merge the feed into the tables of the delta systems."""
     source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
-    landing = Landing(warehouse, HEADERS, _loaded(source.table(HEADERS)))
-    takes_changes = delta_systems(source)
+    landing = Landing.load(warehouse, HEADERS, _loaded(source.table(HEADERS)))
+    takes_changes = ControlCatalog.read(source).system_specs.with_delta
     systems = [system for system in landing.systems if system in takes_changes]
     for system in systems:
         extend_table(warehouse, landing.name(system))
     feed = source.table(HISTORY).filter(F.col(SYSTEM).isin(takes_changes))
-    landing.replace(load_delta(landing.rows(systems), feed, DOCUMENT_KEY, DELTA_TS), systems)
-    return landing.rows()
+    return landing.replace(load_delta(landing.rows(systems), feed, DOCUMENT_KEY, DELTA_TS), systems).rows()
 
 
 def trial_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +40,8 @@ def trial_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = source.table(HEADERS).select(*_STATE)
     target = headers.withColumn(CHANGE_SEQ, F.lit(None).cast("bigint"))
     merged = load_delta(target, source.table(HISTORY), DOCUMENT_KEY, DELTA_TS, row_cap=500)
-    applied = Warehouse.scratch(spark).replace(f"{HEADERS}_TRIAL", merged).dropna(subset=CHANGE_SEQ)
-    known = headers.select(*DOCUMENT_KEY, F.lit(False).alias("is_insert"))
+    applied = materialize(Warehouse.scratch(spark).replace(f"{HEADERS}_TRIAL", merged).dropna(subset=CHANGE_SEQ))
+    known = headers.select(*DOCUMENT_KEY, F.lit(False).alias("is_insert")).join(applied, list(DOCUMENT_KEY), "semi")
     return (
         applied.join(known, list(DOCUMENT_KEY), "left")
         .fillna({"is_insert": True})

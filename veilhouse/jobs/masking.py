@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from veilhouse.analytics.quality import fill_profile, row_counts, value_profile
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.grants import use_case_grants
-from veilhouse.catalog.tables import load_system_specs, load_table_specs
+from veilhouse.catalog.tables import load_table_specs
 from veilhouse.conventions import BOT_LIST, CHANGE_SEQ, SYSTEM
-from veilhouse.jobs.deltas import delta_systems
 from veilhouse.jobs.purchasing import (
     DELTA_TS,
     DOCUMENT_TABLES,
@@ -47,7 +46,7 @@ class DocumentViews:
         self.findings = Findings()
         self._identities = IdentityTables.read(source)
         self._warehouse = warehouse
-        self._systems = load_system_specs(self.catalog)
+        self._systems = self.catalog.system_specs
         self._landed = {
             spec: land_in_place(source, warehouse, spec.table, spec.system, SNAPSHOT_TS)
             for spec in load_table_specs(self.catalog, tables=DOCUMENT_TABLES)
@@ -62,8 +61,7 @@ class DocumentViews:
         return self._publish(publish_anonymized, listed)
 
     def timezones(self) -> list[str]:
-        zoned = [name for name, system in self._systems.items() if system.has_timezone]
-        return publish_timezones(self._warehouse, self._identities, zoned)
+        return publish_timezones(self._warehouse, self._identities, self._systems.with_timezones)
 
     def _publish(self, publish: Callable[..., str], specs: list[TableSpec]) -> list[str]:
         views = []
@@ -144,7 +142,7 @@ def refresh_anonymized(spark: SparkSession, data_dir: str) -> DataFrame:
     share(warehouse, consumer, grant, Findings())
 
     extend_table(warehouse, HEADERS)
-    feed = source.table(HISTORY).filter(F.col(SYSTEM).isin(delta_systems(source)))
+    feed = source.table(HISTORY).filter(F.col(SYSTEM).isin(ControlCatalog.read(source).system_specs.with_delta))
     warehouse.replace(HEADERS, load_delta(warehouse.table(HEADERS), feed, DOCUMENT_KEY, DELTA_TS))
     publish_anonymized(warehouse, HEADERS, spec.policy, delta=True)
     return consumer.table(grant.view)
@@ -173,7 +171,7 @@ def timezone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the zone view of every time-zone system, and return what they show together."""
     source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
     identities = IdentityTables.read(source)
-    zoned = [name for name, system in load_system_specs(ControlCatalog.read(source)).items() if system.has_timezone]
+    zoned = ControlCatalog.read(source).system_specs.with_timezones
     if not zoned:
         return timezones.timezone_dimension(identities.accounts, identities.client_zones).limit(0)
     return union_all(map(warehouse.table, publish_timezones(warehouse, identities, zoned)))

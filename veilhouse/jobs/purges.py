@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from veilhouse.analytics.quality import row_counts
 from veilhouse.catalog.control import ControlCatalog
-from veilhouse.catalog.tables import load_rule_specs, load_system_specs
+from veilhouse.catalog.tables import load_rule_specs
 from veilhouse.conventions import SYSTEM
 from veilhouse.functions.horizons import Horizons
 from veilhouse.jobs.purchasing import DOCUMENT_TABLES, HEADERS, HORIZONS, LINE_OF_HEADER, LINES
 from veilhouse.operators.chains import Chain, successors_of
-from veilhouse.operators.frames import union_all
+from veilhouse.operators.frames import build_side, finest_first, union_all
 from veilhouse.operators.retention import ChildlessRule, ParentRule, RowRule, statement_rules
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import land_in_place
@@ -101,7 +101,8 @@ def cascade_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = FolderSource(spark, data_dir).table(HEADERS)
     chain = Chain(scope=[SYSTEM, "client"], id="doc_id", link="ref_doc_id")
     purged = successors_of(headers, chain, HORIZONS.condition("doc_date < :start_date_31 OR doc_type = 'TEST'"))
-    Warehouse.scratch(spark).replace(HEADERS, headers.join(purged, chain.key, "left_anti").select(*headers.columns))
+    survivors = headers.join(build_side(purged), finest_first(chain.key), "left_anti")
+    Warehouse.scratch(spark).replace(HEADERS, survivors.select(*headers.columns))
     return purged.select(*DOCUMENT_KEY, "distance", F.col("root").alias("root_doc_id"))
 
 
@@ -115,7 +116,7 @@ def _stored_documents(source: FolderSource) -> Warehouse:
 
 def _purged_specs(source: FolderSource) -> list[TableSpec]:
     catalog = ControlCatalog.read(source)
-    systems = load_system_specs(catalog)
+    systems = catalog.system_specs
     return [spec for spec in load_rule_specs(catalog, DOCUMENT_TABLES) if systems[spec.system].has_filter]
 
 

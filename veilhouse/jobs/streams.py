@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from veilhouse.catalog.control import ControlCatalog
 from veilhouse.conventions import BOT_LIST, CHANGE_SEQ, CHANGE_TS, DML_FLAG, SYSTEM
-from veilhouse.jobs.deltas import delta_systems
-from veilhouse.jobs.purchasing import HEADERS, HORIZONS, header_policy
+from veilhouse.jobs.purchasing import HEADERS, HISTORY, HORIZONS, header_policy
 from veilhouse.operators.directory import Directory, IdentityTables
 from veilhouse.operators.extract import select_required
 from veilhouse.operators.retention import RowRule
@@ -19,7 +19,6 @@ from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.streaming import masking, merging, monitoring
 from veilhouse.streaming.launch import Launch
-from veilhouse.streaming.live_table import current_view
 
 
 class DeltaMerge:
@@ -27,7 +26,7 @@ class DeltaMerge:
 
     def __init__(self, source: FolderSource, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._systems = delta_systems(source)
+        self._systems = ControlCatalog.read(source).system_specs.with_delta
         if not warehouse.exists(HEADERS):
             headers = source.table(HEADERS)
             warehouse.replace(HEADERS, select_required(headers, header_policy(headers.columns)))
@@ -37,7 +36,7 @@ class DeltaMerge:
         return merging.stream_delta(taken, self._warehouse, HEADERS, DOCUMENT_KEY, launch)
 
     def result(self) -> DataFrame:
-        return self._warehouse.table(current_view(HEADERS)).drop(CHANGE_SEQ)
+        return self._warehouse.table(HEADERS).drop(CHANGE_SEQ)
 
 
 class RetainedDocuments:
@@ -68,8 +67,8 @@ class AnonymizedChanges:
         self._directory = Directory.build(IdentityTables.read(source))
 
     def start(self, changes: DataFrame, launch: Launch) -> StreamingQuery:
-        shown = changes.select(*self.SHOWN, DML_FLAG)
-        return masking.stream_anonymized(shown, header_policy(self.SHOWN), self._directory, self._folder, launch)
+        shown, past = changes.select(*self.SHOWN, DML_FLAG), self._source.table(HISTORY)
+        return masking.stream_anonymized(shown, header_policy(self.SHOWN), self._directory, self._folder, launch, past)
 
     def result(self) -> DataFrame:
         return self._source.spark.read.parquet(self._folder)
@@ -81,15 +80,15 @@ class HourlyChanges:
     NAME = "hourly_changes"
 
     def __init__(self, source: FolderSource, warehouse: Warehouse):
-        self._bots = source.table(BOT_LIST)
+        self._source = source
         self._warehouse = warehouse
 
     def start(self, changes: DataFrame, launch: Launch) -> StreamingQuery:
-        totals = monitoring.hourly_changes(changes, self._bots)
+        totals = monitoring.hourly_changes(changes, self._source.table(BOT_LIST), past=self._source.table(HISTORY))
         return monitoring.stream_totals(totals, self._warehouse, self.NAME, [SYSTEM, "hour_start"], launch)
 
     def result(self) -> DataFrame:
-        return self._warehouse.table(self.NAME)
+        return self._warehouse.table(self.NAME).drop("batch_id")
 
 
 class RunProgress:
@@ -101,8 +100,7 @@ class RunProgress:
         self._warehouse = warehouse
 
     def start(self, run_log: DataFrame, launch: Launch) -> StreamingQuery:
-        totals = monitoring.run_progress(run_log)
-        return monitoring.stream_totals(totals, self._warehouse, self.NAME, ["run_id"], launch)
+        return monitoring.stream_run_progress(run_log, self._warehouse, self.NAME, launch)
 
     def result(self) -> DataFrame:
         return self._warehouse.table(self.NAME)

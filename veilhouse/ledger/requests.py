@@ -1,10 +1,10 @@
 """Run requests: one as a value, or all those of a run log as a DataFrame."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.catalog.control import ControlCatalog
@@ -29,29 +29,39 @@ def allowed_steps(has_use_case: bool) -> list[Step]:
 class RunRequest:
     """Everything that defines a run. It is stored, so that a resumed run continues the same way.
 
+    :param mode: what happens to objects that exist already, for all steps or by step. Steps that a
+        mapping leaves out use UPDATE.
     :param load_ts: the time that loaded rows are stamped with.
     :param as_of: the day that horizons are counted from; by default the day of ``load_ts``.
     :param row_cap: the most rows that a trial loads per system and table; 0 for no cap.
     :param reload: load beside the live tables in step 1, and swap in step 2.
+    :param audit_only: in step 4, append the rows due for deletion to the audit table and delete none.
     """
 
     scope: Scope
     steps: tuple[int, ...] = DEFAULT_STEPS
-    mode: Mode = Mode.UPDATE
+    mode: Mode | Mapping[int, Mode] = Mode.UPDATE
     load_ts: datetime = field(default_factory=utc_now)
     as_of: date | None = None
     row_cap: int = 0
     reload: bool = False
+    audit_only: bool = False
 
     def __post_init__(self):
-        self.mode.check(self.scope)
+        for step in self.effective_steps:
+            self.mode_of(step).check(self.scope)
         if not self.effective_steps:
             raise ScopeError(f"none of the steps {list(map(int, self.steps))} can run in this scope")
 
     @property
     def effective_steps(self) -> list[Step]:
+        """Those of the steps that the scope allows, in the order in which they are taken."""
         return [step for step in allowed_steps(bool(self.scope.use_case)) if step in self.steps]
 
+    def mode_of(self, step: Step) -> Mode:
+        """The mode that one step runs in."""
+        return Mode(self.mode.get(step, Mode.UPDATE) if isinstance(self.mode, Mapping) else self.mode)
+
 
 def logged_requests(run_log: DataFrame) -> DataFrame:
     """The request entries of a run log, as they were written."""
@@ -69,7 +79,7 @@ def first_requests(run_log: DataFrame) -> DataFrame:
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Logged requests with real lists, their ``scope_kind`` (null if forbidden) and the ``steps`` that would run."""
 
-    def codes(steps: Iterable[Step]):
+    def codes(steps: Iterable[Step]) -> Column:
         return F.lit([str(step.value) for step in steps])
 
     given = F.array(F.col("use_case").isNotNull(), F.size("systems") > 0, F.size("tables") > 0)

@@ -2,8 +2,8 @@
 
 Every row has at most one predecessor, so links can be doubled: after k passes a row points 2^k
 links ahead. A chain of a million rows takes twenty passes, and cycles need no special care, since
-work ends with the first pass that finds nothing new. Each pass is stored, so losing an executor
-never repeats an earlier one.
+work ends with the first pass that finds nothing new. A pass only carries on the rows whose chain
+goes further, and is stored, so losing an executor never repeats an earlier one.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from veilhouse.functions.logic import is_true
+from veilhouse.functions.sql import quoted
+from veilhouse.operators.frames import build_side, finest_first, union_all
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import materialize
 
@@ -29,65 +31,74 @@ class Chain:
     def key(self) -> list[str]:
         return [*self.scope, self.id]
 
+    def via(self, pointer: str) -> dict[str, str]:
+        """Join keys from a row to the row whose id its column ``pointer`` holds."""
+        return {**{name: name for name in self.scope}, pointer: self.id}
+
 
 def successors_of(rows: DataFrame, chain: Chain, is_root: Column) -> DataFrame:
     """Keys of the roots and of all rows that lead to one, with the nearest ``root`` and its ``distance``."""
     is_root = is_true(is_root)
+    # Until a row's root is found, that column points to the furthest known row on the way there.
     state = rows.filter(is_root | F.col(chain.link).isNotNull()).select(
         *chain.key,
         F.when(is_root, F.col(chain.id)).otherwise(F.col(chain.link)).alias("root"),
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("distance"),
         is_root.alias("found"),
     )
-    to_target = {**{name: name for name in chain.scope}, "root": chain.id}
-    while True:
-        targets = state.select(*chain.key, F.struct("root", "distance", "found").alias("target"))
+    state, has_news = _stored(state, F.col("found"))
+    settled = []
+    while has_news:
+        targets = union_all([state, *settled]).select(*chain.key, F.struct("root", "distance", "found").alias("target"))
+        settled.append(state.filter("found"))
         # Rows whose chain ends without a root drop out here. Many rows may share one target.
-        jumped = lookup(state.filter("NOT found"), targets, to_target, "inner").selectExpr(
-            *chain.key, "target.root", "distance + target.distance AS distance", "target.found", "target.found AS is_new"
-        )
-        state, has_news = _stored(state.filter("found").withColumn("is_new", F.lit(False)).unionByName(jumped))
-        if not has_news:
-            return state.filter("found").select(*chain.key, F.col("distance").cast("int"), "root")
+        jumped = lookup(state.filter("NOT found"), targets, chain.via("root"), "inner")
+        jumped = jumped.selectExpr(*chain.key, "target.root", "distance + target.distance AS distance", "target.found")
+        state, has_news = _stored(jumped, F.col("found"))
+    return union_all([state.filter("found"), *settled]).select(*chain.key, F.col("distance").cast("int"), "root")
 
 
 def with_predecessors(rows: DataFrame, chain: Chain, is_wanted: Column) -> DataFrame:
     """The wanted rows and all their predecessors, with the least ``distance`` from a wanted row."""
     wanted, others = rows.filter(is_true(is_wanted)), rows.filter(~is_true(is_wanted))
-    # No shortest path passes through a second wanted row, so only the others take part.
-    state = others.select(*chain.key, F.col(chain.link).alias("ahead"), F.lit(None).cast("bigint").alias("distance"))
-    senders = wanted.select(*chain.scope, F.col(chain.link).alias("ahead"), F.lit(0).alias("distance"))
-    state, has_news = _stored(_reach(state, senders, chain, 1))
+    # No shortest path passes through a second wanted row, so only the others are followed.
+    links = others.select(*chain.key, F.col(chain.link).alias("ahead"), F.lit(None).cast("bigint").alias("distance"))
+    starts = wanted.select(*chain.scope, F.col(chain.link).alias("ahead"), F.lit(0).cast("bigint").alias("distance"))
+    state, has_news = _stored(_reach(links.dropna(subset="ahead"), starts, chain, 1), F.col("is_new"))
 
-    to_target = {**{name: name for name in chain.scope}, "ahead": chain.id}
-    stride = 1
+    reached, stride = [state.filter("is_new")], 1
     while has_news:
-        targets = state.dropna(subset="ahead").select(*chain.key, F.col("ahead").alias("further"))
-        doubled = lookup(state, targets, to_target).withColumn("ahead", F.col("further")).drop("further")
-        state, has_news = _stored(_reach(doubled, state, chain, stride))
+        links = state.dropna(subset="ahead")
+        onward = links.select(*chain.key, F.col("ahead").alias("further"))
+        doubled = lookup(links, onward, chain.via("ahead")).selectExpr(*chain.key, "further AS ahead", "distance")
+        state, has_news = _stored(_reach(doubled, links, chain, stride), F.col("is_new"))
+        reached.append(state.filter("is_new"))
         stride *= 2
 
-    needed = others.join(state.dropna(subset="distance").select(*chain.key, "distance"), chain.key)
-    return wanted.withColumn("distance", F.lit(0)).unionByName(needed.withColumn("distance", F.expr("int(distance)")))
+    key = finest_first(chain.key)
+    distances = union_all(reached).groupBy(*key).agg(F.min("distance").cast("int").alias("distance"))
+    needed = others.join(build_side(distances), key).select(*map(quoted, rows.columns), "distance")
+    return wanted.withColumn("distance", F.lit(0)).unionByName(needed)
 
 
-def _reach(state: DataFrame, senders: DataFrame, chain: Chain, stride: int) -> DataFrame:
-    """Give a distance to the rows that lie ``stride`` links ahead of a sender that has one."""
-    offers = (
-        senders.dropna(subset=["ahead", "distance"])
-        .groupBy(*chain.scope, F.col("ahead").alias(chain.id))
-        .agg((F.min("distance") + stride).alias("offered"))
+def _reach(links: DataFrame, senders: DataFrame, chain: Chain, stride: int) -> DataFrame:
+    """``links`` and the ids ``stride`` links ahead of a sender with a distance, which now get one too."""
+    offers = senders.dropna(subset=["ahead", "distance"]).select(
+        *chain.scope, F.col("ahead").alias(chain.id), (F.col("distance") + stride).alias("offered")
     )
-    return state.join(offers, chain.key, "left").selectExpr(
-        *chain.key,
-        "ahead",
-        "least(distance, offered) AS distance",
-        "distance IS NULL AND offered IS NOT NULL AS is_new",
+    return (
+        union_all([links, offers])
+        .groupBy(*chain.key)
+        .agg(
+            F.max("ahead").alias("ahead"),
+            F.min(F.coalesce("distance", "offered")).alias("distance"),
+            ((F.count("distance") == 0) & (F.count("offered") > 0)).alias("is_new"),
+        )
     )
 
 
-def _stored(state: DataFrame) -> tuple[DataFrame, bool]:
-    """Store the state after a pass, and tell whether any of its rows ``is_new``."""
+def _stored(state: DataFrame, is_new: Column) -> tuple[DataFrame, bool]:
+    """Store the state after a pass, and tell whether any of its rows is new."""
     news = Observation()
-    stored = materialize(state.observe(news, F.count_if("is_new").alias("rows")).drop("is_new"))
+    stored = materialize(state.observe(news, F.count_if(is_new).alias("rows")))
     return stored, news.get["rows"] > 0

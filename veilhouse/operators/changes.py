@@ -11,7 +11,7 @@ from veilhouse.functions.logic import any_of
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
 from veilhouse.operators.extract import cap_rows
-from veilhouse.operators.frames import fits_broadcast
+from veilhouse.operators.frames import build_side, finest_first, fits_broadcast
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order_by: Sequence[s
     Spark plans this as a partial group limit: each input partition passes on only its best row per
     key, so a hot key sends one row per partition into the shuffle.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order_by))
+    newest_first = Window.partitionBy(*finest_first(keys)).orderBy(*map(F.desc_nulls_last, order_by))
     return changes.withColumn("_rank", F.row_number().over(newest_first)).filter("_rank = 1").drop("_rank")
 
 
@@ -66,7 +66,7 @@ def upsert(
     newest = materialize(_newest(target, changes, keys, order_by))
     compared = list(map(quoted, [*keys, *_shared(order_by, target)]))
     if not fits_broadcast(newest.select(*compared)):
-        return _compare(target, newest, keys, order_by).drop("outcome")
+        return _compare(target, build_side(newest), keys, order_by).drop("outcome")
 
     same_key, change_wins = _same_key(keys), _change_wins(target, order_by)
     versions = F.broadcast(newest.select(*compared).alias("change"))
@@ -132,7 +132,7 @@ def _compare(target: DataFrame, newest: DataFrame, keys: Sequence[str], order_by
 
 
 def _same_key(keys: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"target.{key} <=> change.{key}" for key in map(quoted, keys)))
+    return F.expr(" AND ".join(f"target.{key} <=> change.{key}" for key in map(quoted, finest_first(keys))))
 
 
 def _change_wins(target: DataFrame, order_by: Sequence[str]) -> Column:

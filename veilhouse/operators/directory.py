@@ -1,7 +1,8 @@
 """Who a user id is: account, bot, place in the organization and time zone.
 
 User ids mean something only within their system and client, except in the bot list. Rows of an
-identity table that share a key are taken to be copies, and count once.
+identity table that share a key count once. Should they disagree, a user stays hidden unless all of
+them call it technical.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from veilhouse.conventions import SYSTEM
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.text import is_set
+from veilhouse.operators.frames import finest_first
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.scratch import materialize
@@ -57,7 +59,8 @@ class Directory:
     @classmethod
     def of(cls, tables: IdentityTables) -> "Directory":
         """The lookups as unevaluated plans."""
-        users = distinct_accounts(tables.accounts).join(org_units(tables.org, tables.departments), USER_KEY, "full")
+        units = org_units(tables.org, tables.departments)
+        users = distinct_accounts(tables.accounts).join(units, finest_first(USER_KEY), "full")
         return cls(users, distinct_bots(tables.bots), default_zones(tables.client_zones))
 
     @classmethod
@@ -66,6 +69,10 @@ class Directory:
         plans = cls.of(tables)
         return cls(materialize(plans.users), plans.bots, plans.default_zones)
 
+    def relations(self) -> dict[str, DataFrame]:
+        """The three lookups by name."""
+        return {"users": self.users, "bots": self.bots, "default_zones": self.default_zones}
+
     def flattened(self) -> DataFrame:
         """One row per known user with everything that masking would show about them."""
         is_bot = is_true(F.col("is_bot"))
@@ -83,12 +90,11 @@ class Directory:
 
 def distinct_accounts(accounts: DataFrame) -> DataFrame:
     """One row per account. A null or blank type is not technical, so that such ids stay hidden."""
-    return accounts.dropDuplicates(USER_KEY).select(
-        *USER_KEY,
+    return accounts.groupBy(*finest_first(USER_KEY)).agg(
         F.lit(True).alias("has_account"),
-        "user_type",
-        (is_set("user_type") & (F.col("user_type") != PERSON_TYPE)).alias("is_technical"),
-        "tzone",
+        F.min("user_type").alias("user_type"),
+        F.bool_and(is_set("user_type") & (F.col("user_type") != PERSON_TYPE)).alias("is_technical"),
+        F.max("tzone").alias("tzone"),
     )
 
 
@@ -101,7 +107,8 @@ def org_units(org: DataFrame, departments: DataFrame) -> DataFrame:
     """``cost_center`` and main ``department`` per user."""
     person = [*CLIENT_KEY, "addr_no", "person_no"]
     main = departments.filter(F.col("addr_version") == MAIN_ADDRESS_VERSION).select(*person, "department").distinct()
-    return lookup(org, main, person).select(*USER_KEY, "cost_center", "department").dropDuplicates(USER_KEY)
+    per_user = lookup(org, main, person).groupBy(*finest_first(USER_KEY))
+    return per_user.agg(F.max("cost_center").alias("cost_center"), F.max("department").alias("department"))
 
 
 def default_zones(client_zones: DataFrame) -> DataFrame:

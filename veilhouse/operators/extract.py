@@ -10,9 +10,9 @@ from veilhouse.conventions import CHANGE_TS, LOAD_TS, SYSTEM
 from veilhouse.errors import RuleError
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
+from veilhouse.operators.frames import atomic_columns
 from veilhouse.operators.links import Link
-from veilhouse.operators.sequence import POSITION, in_sequence
-from veilhouse.operators.skew import hashable_columns
+from veilhouse.operators.sequence import in_sequence
 from veilhouse.specs import TablePolicy, TableSpec
 
 
@@ -48,20 +48,23 @@ def filter_by_parent(rows: DataFrame, parents: DataFrame | None, spec: TableSpec
     return Link(spec.table, spec.parent_table, spec.join_condition, spec.parent_filter).matched(rows, parents)
 
 
-def cap_rows(rows: DataFrame, cap: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``cap`` distinct rows of each system, for repeatable trials. A cap of 0 means no cap."""
+def cap_rows(rows: DataFrame, cap: int, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first ``cap`` distinct rows of each system, for repeatable trials. A cap of 0 means no cap.
+
+    Ties in ``order_by`` are broken by the other columns.
+    """
     if cap < 0:
         raise ValueError("a row cap cannot be negative")
     if cap == 0:
         return rows
+    order_by = list(dict.fromkeys([*order_by, *atomic_columns(rows)]))
     grouped = rows.withColumn("_group", F.col(SYSTEM) if SYSTEM in rows.columns else F.lit(""))
     if cap <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Up to this rank Spark trims every partition before it shuffles a system's rows together.
-        position = F.row_number().over(Window.partitionBy("_group").orderBy(*order_by))
-        numbered = grouped.distinct().withColumn(POSITION, position)
+        numbered = grouped.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_group").orderBy(*order_by)))
     else:
-        numbered = in_sequence(grouped, ["_group"], order_by)
-    return numbered.filter(F.col(POSITION) <= cap).drop("_group", POSITION)
+        numbered = in_sequence(grouped, ["_group"], order_by, position="_rank")
+    return numbered.filter(F.col("_rank") <= cap).distinct().drop("_group", "_rank")
 
 
 def load_full(
@@ -79,5 +82,5 @@ def load_full(
     :param parents: the unfiltered rows of the spec's parent table, if it has one.
     """
     kept = select_required(filter_by_parent(filter_rows(rows, spec), parents, spec), spec.policy)
-    capped = cap_rows(kept, row_cap, spec.policy.keys(kept.columns) or hashable_columns(kept))
+    capped = cap_rows(kept, row_cap, spec.policy.keys(kept.columns))
     return capped.withColumn(LOAD_TS, time_literal(load_ts))

@@ -1,16 +1,41 @@
 """Small helpers on whole DataFrames."""
 
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
+
+from veilhouse.session import shuffle_partitions
 
 _BYTE_UNITS = "bkmgtp"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    """All rows of one or more frames, matched by column name. Columns that a frame lacks are null.
+
+    Spark analyzes both sides at every union, so many frames are paired up rather than chained.
+    """
+    first, *others = frames
+    if not others:
+        return first
+    half = len(others) // 2
+    return union_all([first, *others[:half]]).unionByName(union_all(others[half:]), allowMissingColumns=True)
+
+
+def finest_first[T](keys: Iterable[T]) -> list[T]:
+    """A key that runs from coarse to fine, such as system, client and document, in its fastest order.
+
+    Spark sorts on a short prefix of the first column and compares whole rows only to break ties.
+    With the system in front, nearly every comparison is such a tie.
+    """
+    return list(keys)[::-1]
+
+
+def atomic_columns(rows: DataFrame) -> list[str]:
+    """The columns that can be hashed and sorted whatever they hold."""
+    atomic = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return [field.name for field in atomic if not isinstance(field.dataType, VariantType)]
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,8 +44,28 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``, and so fit one task."""
+    return not rows.isStreaming and estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether each shuffle partition of evenly spread ``rows`` is within that same limit."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession) * shuffle_partitions(rows.sparkSession)
+
+
+def build_side(rows: DataFrame) -> DataFrame:
+    """``rows``, which have one row per join key, marked for the cheapest join that their size allows.
+
+    A broadcast spares the other side its shuffle, and a hash join at least its sort. Beyond both
+    limits Spark sorts and merges, which works at any size.
+    """
+    if fits_broadcast(rows):
+        return F.broadcast(rows)
+    return rows.hint("shuffle_hash") if fits_hash_join(rows) else rows
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number = setting.rstrip(_BYTE_UNITS)
     unit = setting[len(number) :] or "b"
-    return estimated_bytes(rows) <= int(number) * 1024 ** _BYTE_UNITS.index(unit[0])
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit[0])

@@ -49,7 +49,8 @@ class Link:
 
         matches = all_of(map(F.expr, conditions))
         if keys := self._equal_columns(rows, partners):
-            return balanced_join(rows, partners, keys, how, also=matches)
+            only_keys = len(set(keys.values())) == len(partners.columns)
+            return balanced_join(rows, partners, keys, how, also=matches, unique=only_keys)
         return rows.join(partners, matches, how)
 
     def _equal_columns(self, rows: DataFrame, partners: DataFrame) -> dict[str, str]:

@@ -22,8 +22,8 @@ from veilhouse.conventions import CLIENT_COLUMNS, DML_FLAG, LOAD_TS, SYSTEM
 from veilhouse.errors import PolicyError
 from veilhouse.functions.sql import quoted
 from veilhouse.operators.directory import BOT_TYPE, PERSON_TYPE, Directory, distinct_bots
-from veilhouse.operators.frames import fits_broadcast
-from veilhouse.operators.skew import balanced_join, find_hot_keys, hashable_columns
+from veilhouse.operators.frames import atomic_columns, build_side, finest_first, fits_broadcast, fits_hash_join
+from veilhouse.operators.skew import HotKeys, equal_keys, find_hot_keys, salted_join
 from veilhouse.specs import MaskClass, TablePolicy
 
 
@@ -31,42 +31,71 @@ from veilhouse.specs import MaskClass, TablePolicy
 class Lookup:
     """A left join to one of the relations of a ``Directory``, on ``{expression: its column}``."""
 
+    alias: str
     relation: str
     on: Mapping[str, str]
 
+    def join(self, rows: DataFrame, partners: DataFrame, hot: HotKeys | None) -> DataFrame:
+        """The join on DataFrames."""
+        return salted_join(rows, build_side(partners).alias(self.alias), self._aliased_keys(), "left", hot)
+
+    def clause(self, table: str, columns: Sequence[str], hot: HotKeys | None, spread: str) -> str:
+        """The join as SQL on a stored ``table`` with these ``columns``.
+
+        Grouping by the key proves to Spark that the join adds no rows. It then leaves the join out
+        of every query that reads none of its columns.
+        """
+        key, condition = finest_first(self.on.values()), equal_keys(self._aliased_keys())
+        values = [f"any_value({name}) AS {name}" for name in columns if name not in key]
+        if hot:
+            table = f"(SELECT *, {hot.all_salts(self.on.values())} AS salt FROM {table})"
+            key.append("salt")
+            condition += f" AND {hot.salt(self.on, spread)} = {self.alias}.salt"
+        unique = f"SELECT {', '.join(key + values)} FROM {table} GROUP BY {', '.join(key)}"
+        return f"LEFT JOIN ({unique}) AS {self.alias} ON {condition}"
+
+    def _aliased_keys(self) -> dict[str, str]:
+        return {mine: f"{self.alias}.{theirs}" for mine, theirs in self.on.items()}
+
 
 @dataclass
 class Masking:
-    """Output columns as expressions over the input, called ``raw``, and over lookups by alias."""
+    """Output columns as expressions over the input, called ``raw``, and over lookups by their alias."""
 
     columns: dict[str, str] = field(default_factory=dict)
-    lookups: dict[str, Lookup] = field(default_factory=dict)
-
-    def apply(self, rows: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """The masked rows, one per input row."""
-        joined = raw = rows.alias("raw")
-        for alias, lookup in self.lookups.items():
-            on = {mine: f"{alias}.{theirs}" for mine, theirs in lookup.on.items()}
-            joined = balanced_join(joined, relations[lookup.relation].alias(alias), on, "left", like=raw)
+    lookups: list[Lookup] = field(default_factory=list)
+
+    def apply(self, rows: DataFrame, relations: Mapping[str, DataFrame], like: DataFrame | None = None) -> DataFrame:
+        """The masked rows, one per input row. The hot users of a stream are looked for in ``like``."""
+        hot = self._hot_keys(rows if like is None else like, relations)
+        joined = rows.alias("raw")
+        for lookup in self.lookups:
+            joined = lookup.join(joined, relations[lookup.relation], hot.get(lookup.relation))
         return joined.selectExpr(*self._select_list())
 
-    def query(self, table: str, rows: DataFrame, relations: Mapping[str, str], keys: Sequence[str] = ()) -> str:
-        """The same as a query on stored tables, for a view that never needs a copy of the data.
+    def query(self, table: str, rows: DataFrame, stored: Mapping[str, str], keys: Sequence[str] = ()) -> str:
+        """The same as a query on ``table`` and the ``stored`` relations, for a view that needs no copy of the data.
 
-        Hot keys of lookups too large to broadcast are taken from the current ``rows`` of ``table``
-        and salted by its ``keys``. If they cool down later, the view is slower but still right.
+        Hot keys are taken from the table's current ``rows`` and salted by its ``keys``, which lets
+        readers' filters through to the scan. If other keys turn hot later, the view is still right.
         """
-        spread = [f"raw.{quoted(name)}" for name in keys or hashable_columns(rows)]
-        clauses = [f"SELECT {', '.join(self._select_list())}", f"FROM {table} AS raw"]
-        for alias, lookup in self.lookups.items():
-            partner = relations[lookup.relation]
-            terms = [f"{mine} = {alias}.{theirs}" for mine, theirs in lookup.on.items()]
-            is_large = not fits_broadcast(rows.sparkSession.table(partner))
-            if is_large and (hot := find_hot_keys(rows.alias("raw"), list(lookup.on))):
-                partner = f"(SELECT *, {hot.all_salts(list(lookup.on.values()))} AS salt FROM {partner})"
-                terms.append(f"{hot.salt(list(lookup.on), spread)} = {alias}.salt")
-            clauses.append(f"LEFT JOIN {partner} AS {alias} ON {' AND '.join(terms)}")
-        return "\n".join(clauses)
+        used = {lookup.relation for lookup in self.lookups}
+        relations = {name: rows.sparkSession.table(stored[name]) for name in used}
+        hot = self._hot_keys(rows, relations)
+        spread = f"hash({', '.join(f'raw.{quoted(name)}' for name in keys or atomic_columns(rows))})"
+        joins = [
+            lookup.clause(stored[lookup.relation], relations[lookup.relation].columns, hot.get(lookup.relation), spread)
+            for lookup in self.lookups
+        ]
+        hashed = {name for name in hot if fits_hash_join(relations[name])}
+        hints = "".join(f"/*+ SHUFFLE_HASH({lookup.alias}) */ " for lookup in self.lookups if lookup.relation in hashed)
+        return "\n".join([f"SELECT {hints}{', '.join(self._select_list())}", f"FROM {table} AS raw", *joins])
+
+    def _hot_keys(self, rows: DataFrame, relations: Mapping[str, DataFrame]) -> dict[str, HotKeys | None]:
+        """What to salt in joins with each relation that is too large to broadcast. One pass serves them all."""
+        large = [name for name, relation in relations.items() if not fits_broadcast(relation)]
+        keys = [lookup.on for lookup in self.lookups if lookup.relation in large]
+        return dict.fromkeys(large, find_hot_keys(rows.alias("raw"), *keys))
 
     def _select_list(self) -> list[str]:
         return [f"{expression} AS {quoted(name)}" for name, expression in self.columns.items()]
@@ -96,8 +125,8 @@ def redact(rows: DataFrame, policy: TablePolicy, delta: bool = False) -> DataFra
 def anonymize(
     rows: DataFrame, policy: TablePolicy, directory: Directory, delta: bool = False, client: str | None = None
 ) -> DataFrame:
-    """Apply ``anonymization`` to a table or stream. ``client`` names the tenant column if it is unusual."""
-    return anonymization(rows, policy, delta, client).apply(rows, vars(directory))
+    """Apply ``anonymization``. ``client`` names the tenant column if it is unusual."""
+    return anonymization(rows, policy, delta, client).apply(rows, directory.relations())
 
 
 def mask_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -107,14 +136,14 @@ def mask_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def mask_user(rows: DataFrame, columns: Iterable[str], directory: Directory, client: str | None = None) -> DataFrame:
     """Mask columns in place by class 2."""
-    return _in_place(rows, columns, MaskClass.USER, client).apply(rows, vars(directory))
+    return _in_place(rows, columns, MaskClass.USER, client).apply(rows, directory.relations())
 
 
 def mask_user_org(
     rows: DataFrame, columns: Iterable[str], directory: Directory, client: str | None = None
 ) -> DataFrame:
     """Mask columns in place by class 3."""
-    return _in_place(rows, columns, MaskClass.USER_ORG, client).apply(rows, vars(directory))
+    return _in_place(rows, columns, MaskClass.USER_ORG, client).apply(rows, directory.relations())
 
 
 def mask_unless_bot(rows: DataFrame, columns: Iterable[str], bot_list: DataFrame) -> DataFrame:
@@ -133,39 +162,31 @@ def _in_place(rows: DataFrame, columns: Iterable[str], mask_class: MaskClass, cl
 
 def _masking(rows: DataFrame, classes: Mapping[str, int], client: str | None = None) -> Masking:
     """The given columns in their order, followed by the context columns that they derive."""
-    masking = Masking({name: f"raw.{quoted(name)}" for name in classes})
-    for name, mask_class in classes.items():
-        value = masking.columns[name]
+    columns = {name: f"raw.{quoted(name)}" for name in classes}
+    users, bots = [], []
+    for number, (name, mask_class) in enumerate(classes.items()):
+        value, user, bot = columns[name], f"user_{number}", f"bot_{number}"
+        by_id = {f"CAST({value} AS STRING)": "user_id"}
         if mask_class == MaskClass.NULL:
-            masking.columns[name] = f"if(false, {value}, NULL)"
+            columns[name] = f"if(false, {value}, NULL)"
         elif mask_class == MaskClass.HASH:
-            masking.columns[name] = f"sha1(CAST({value} AS STRING))"
+            columns[name] = f"sha1(CAST({value} AS STRING))"
         elif mask_class == MaskClass.BOT_ONLY:
-            is_bot = _look_up_bot(masking, value)
-            masking.columns[name] = f"if({is_bot}, {value}, NULL)"
-            masking.columns[f"user_type_{name}"] = f"if({is_bot}, '{BOT_TYPE}', '{PERSON_TYPE}')"
+            bots.append(Lookup(bot, "bots", by_id))
+            columns[name] = f"if({bot}.is_bot, {value}, NULL)"
+            columns[f"user_type_{name}"] = f"if({bot}.is_bot, '{BOT_TYPE}', '{PERSON_TYPE}')"
         elif mask_class in (MaskClass.USER, MaskClass.USER_ORG):
-            is_bot, user = _look_up_bot(masking, value), _look_up_user(masking, value, _client_key(rows, client))
-            masking.columns[name] = f"if({is_bot} OR {user}.is_technical, {value}, NULL)"
-            masking.columns[f"timezone_{name}"] = f"coalesce({user}.tzone, client_zone.default_tzone)"
-            masking.columns[f"user_type_{name}"] = f"if({is_bot}, '{BOT_TYPE}', {user}.user_type)"
+            bots.append(Lookup(bot, "bots", by_id))
+            users.append(Lookup(user, "users", _client_key(rows, client) | by_id))
+            columns[name] = f"if({bot}.is_bot OR {user}.is_technical, {value}, NULL)"
+            columns[f"timezone_{name}"] = f"coalesce({user}.tzone, client_zone.default_tzone)"
+            columns[f"user_type_{name}"] = f"if({bot}.is_bot, '{BOT_TYPE}', {user}.user_type)"
             if mask_class == MaskClass.USER_ORG:
-                masking.columns[f"cost_center_{name}"] = f"{user}.cost_center"
-                masking.columns[f"department_{name}"] = f"{user}.department"
-    return masking
-
-
-def _look_up_bot(masking: Masking, value: str) -> str:
-    alias = f"bot_{len(masking.lookups)}"
-    masking.lookups[alias] = Lookup("bots", {f"CAST({value} AS STRING)": "user_id"})
-    return f"{alias}.is_bot"
-
-
-def _look_up_user(masking: Masking, value: str, client_key: Mapping[str, str]) -> str:
-    alias = f"user_{len(masking.lookups)}"
-    masking.lookups[alias] = Lookup("users", {**client_key, f"CAST({value} AS STRING)": "user_id"})
-    masking.lookups.setdefault("client_zone", Lookup("default_zones", client_key))
-    return alias
+                columns[f"cost_center_{name}"] = f"{user}.cost_center"
+                columns[f"department_{name}"] = f"{user}.department"
+    zones = [Lookup("client_zone", "default_zones", _client_key(rows, client))] if users else []
+    # The largest relation comes first, so that rows are still narrow if they have to be shuffled.
+    return Masking(columns, users + bots + zones)
 
 
 def _client_key(rows: DataFrame, client: str | None) -> dict[str, str]:

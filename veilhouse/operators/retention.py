@@ -150,7 +150,8 @@ def retention_rules(spec: TableSpec) -> list[Rule]:
         )
     if spec.time_filter and spec.delete_time_filter:
         rules.append(RowRule("time", spec.table, (spec.delete_time_filter,)))
-    if spec.other_filter and (pieces := delete_pieces(spec)):
+    if spec.other_filter and spec.delete_filter:
+        pieces = delete_pieces(spec)
         has_statements = any(map(_DELETE.fullmatch, pieces))
         rules += statement_rules(spec) if has_statements else [RowRule("other", spec.table, tuple(pieces))]
     return rules

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from veilhouse.functions.logic import all_of
 from veilhouse.functions.sql import quoted, quoted_list
+from veilhouse.operators.frames import finest_first
 from veilhouse.operators.skew import HotKeys, find_hot_keys
 from veilhouse.sources.scratch import materialize
 
-POSITION = "position"
-
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 100_000
 
@@ -21,86 +20,87 @@ def in_sequence(
     keys: Sequence[str],
     order_by: Sequence[str],
     following: Sequence[str] = (),
+    position: str | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """The distinct ``rows`` with their ``position`` in their key, from 1, and values of the next row.
+    """The distinct ``rows``, each with values of the next row of its key, its position, or both.
 
-    This is ``row_number`` and ``lead`` over a window, which is how ordinary keys are handled. The
-    rows of hot keys are cut into consecutive slices that are numbered independently, and then
-    stitched together through one summary row per slice.
+    This is ``lead`` and ``row_number`` over a window, which is how ordinary keys are handled. The
+    rows of hot keys are cut into consecutive slices, and each slice is a window of its own.
 
     :param order_by: ascending, nulls first; must tell the distinct rows of a key apart.
     :param following: columns whose value in the next row is added as ``next_<column>``.
-    :param like: a cheaper DataFrame with the same keys and order, in which to look for hot keys.
+    :param position: the name of a column to add, which counts the rows of a key from 1.
+    :param like: a cheaper DataFrame that has exactly the same values of ``keys`` and ``order_by``.
     """
     like = rows if like is None else like
     key_expressions = [quoted(key) for key in keys]
-    values = f"struct({quoted_list(following or order_by)})"
-
-    if hot := find_hot_keys(like, key_expressions):
-        is_hot = F.expr(hot.holds(key_expressions))
-        cuts = _choose_cuts(like.filter(is_hot), keys, order_by, hot)
-        sliced = _with_slice(rows.filter(is_hot).distinct(), cuts, keys, order_by, _slice_limit(hot))
-        cold = _numbered(rows.filter(~is_hot).repartition(*keys).distinct(), keys, order_by, values)
-        numbered = cold.unionByName(_stitched(sliced, keys, order_by, values).select(*map(quoted, cold.columns)))
-    else:
-        numbered = _numbered(rows.repartition(*keys).distinct(), keys, order_by, values)
+    result = [*rows.columns, *(f"next_{column}" for column in following), *([position] if position else [])]
 
-    ahead = [f"_next.{quoted(column)} AS {quoted('next_' + column)}" for column in following]
-    return numbered.selectExpr(*map(quoted, rows.columns), POSITION, *ahead)
+    def windowed(part: DataFrame, groups: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*finest_first(groups)).orderBy(*order_by)
+        added = {f"next_{column}": F.lead(quoted(column)).over(window) for column in following}
+        return part.withColumns(added | ({position: F.row_number().over(window).cast("bigint")} if position else {}))
 
+    hot = find_hot_keys(like, key_expressions)
+    if hot is None:
+        return windowed(rows.repartition(*keys).distinct(), keys)
 
-def _numbered(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str], values: str) -> DataFrame:
-    window = Window.partitionBy(*groups).orderBy(*order_by)
-    return rows.withColumns(
-        {POSITION: F.row_number().over(window).cast("bigint"), "_next": F.lead(F.expr(values)).over(window)}
-    )
+    is_hot = F.expr(hot.holds(key_expressions))
+    cold = windowed(rows.filter(~is_hot).repartition(*keys).distinct(), keys)
+    cuts = _choose_cuts(like.filter(is_hot), keys, order_by, hot)
+    sliced = _in_slices(rows.filter(is_hot).distinct(), cuts, keys, order_by, _max_cuts(hot))
+    stitched = windowed(sliced, [*keys, "_slice"]).filter("NOT _is_guest")
+    if position:
+        stitched = _join_per_slice(stitched, _rows_before(sliced, keys), [*keys, "_slice"])
+        stitched = stitched.withColumn(position, F.col(position) + F.col("_rows_before"))
+    return cold.unionByName(stitched.select(*map(quoted, result)))
 
 
-def _slice_limit(hot: HotKeys) -> int:
+def _max_cuts(hot: HotKeys) -> int:
     return min(2 * SLICES_PER_PARTITION * hot.partitions, MAX_SLICES)
 
 
 def _choose_cuts(hot_rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Per hot key, the sorted places where a new slice starts: at most ``MAX_SLICES`` in all.
+    """Per hot key, the sorted places of the rows that start a new slice: at most ``MAX_SLICES`` in all.
 
-    Places are drawn at random, so slices follow the data however it is spread over time. Any choice
+    They are drawn at random, so slices follow the data however it is spread over time. Any choice
     gives the same result, but all readers must see the same one, so it is stored.
     """
-    limit = _slice_limit(hot)
-    places = hot_rows.select(F.xxhash64(*keys).alias("_hash"), F.struct(*order_by).alias("place"))
+    limit = _max_cuts(hot)
+    places = hot_rows.select(*keys, F.struct(*order_by).alias("_place"))
     drawn = places.sample(min(1.0, limit / 2 / hot.estimated_rows), seed=0).limit(limit)
-    return materialize(drawn.groupBy("_hash").agg(F.sort_array(F.collect_set("place")).alias("_cuts")))
+    return materialize(drawn.groupBy(*keys).agg(F.sort_array(F.collect_set("_place")).alias("_cuts")))
 
 
-def _with_slice(
+def _in_slices(
     rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order_by: Sequence[str], max_cuts: int
 ) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, by binary search."""
-    rows = rows.join(F.broadcast(cuts), F.xxhash64(*keys) == F.col("_hash"), "left").withColumn("_slice", F.lit(0))
+    """Add ``_slice``, the number of cuts at or before the row, by binary search.
+
+    The first row of a slice is also a guest at the end of the slice before, whose last row looks at it.
+    """
+    place = f"struct({quoted_list(order_by)})"
+    rows = _join_per_slice(rows, cuts, keys).withColumn("_slice", F.lit(0))
     for step in (1 << bit for bit in reversed(range(max_cuts.bit_length()))):
-        reached = f"get(_cuts, _slice + {step - 1}) <= struct({quoted_list(order_by)})"
-        rows = rows.withColumn("_slice", F.expr(f"_slice + if({reached}, {step}, 0)"))
-    return rows.drop("_hash", "_cuts")
-
-
-def _stitched(sliced: DataFrame, keys: Sequence[str], order_by: Sequence[str], values: str) -> DataFrame:
-    """Number each slice by itself, then add the rows before it and the first row after it."""
-    slices = [*keys, "_slice"]
-    in_key = Window.partitionBy(*keys).orderBy("_slice")
-    summaries = (
-        sliced.groupBy(*slices)
-        .agg(F.count("*").alias("_rows"), F.min_by(F.expr(values), F.struct(*order_by)).alias("_first"))
-        .select(
-            *(F.col(column).alias(f"_of_{index}") for index, column in enumerate(slices)),
-            (F.sum("_rows").over(in_key) - F.col("_rows")).alias("_rows_before"),
-            F.lead("_first").over(in_key).alias("_first_after"),
-        )
-    )
-    same_slice = all_of(F.col(column).eqNullSafe(F.col(f"_of_{index}")) for index, column in enumerate(slices))
-    # There is one summary per slice, so at most MAX_SLICES plus the number of hot keys.
+        rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= {place}, {step}, 0)"))
+    roles = F.expr(f"if(get(_cuts, _slice - 1) = {place}, array(false, true), array(false))")
     return (
-        _numbered(sliced, slices, order_by, values)
-        .join(F.broadcast(summaries), same_slice)
-        .withColumns({POSITION: F.col(POSITION) + F.col("_rows_before"), "_next": F.coalesce("_next", "_first_after")})
+        rows.withColumn("_is_guest", F.explode(roles))
+        .withColumn("_slice", F.col("_slice") - F.col("_is_guest").cast("int"))
+        .drop("_cuts")
     )
+
+
+def _rows_before(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per slice, how many rows the earlier slices of its key have."""
+    sizes = sliced.groupBy(*keys, "_slice").agg(F.count_if(~F.col("_is_guest")).alias("_rows"))
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
+    return sizes.select(*keys, "_slice", (so_far - F.col("_rows")).alias("_rows_before"))
+
+
+def _join_per_slice(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``facts`` that have one entry per slice, so at most ``MAX_SLICES`` plus one per hot key."""
+    hidden = {key: f"_of_{index}" for index, key in enumerate(keys)}
+    same_key = all_of(F.col(key).eqNullSafe(F.col(name)) for key, name in hidden.items())
+    return rows.join(F.broadcast(facts.withColumnsRenamed(hidden)), same_key, "left").drop(*hidden.values())

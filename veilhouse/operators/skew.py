@@ -5,15 +5,14 @@ A join partner that is small enough is broadcast, so the large side is not shuff
 that size, the rows of hot keys are salted over all partitions, and only their partners are copied.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
 from veilhouse.functions.sql import quoted
-from veilhouse.operators.frames import fits_broadcast
+from veilhouse.operators.frames import build_side, finest_first, fits_broadcast
 from veilhouse.session import shuffle_partitions
 
 # Hot keys are found in a sample. It only decides where rows are sent, never which rows are used.
@@ -38,74 +37,91 @@ class HotKeys:
     estimated_rows: int
     partitions: int
 
-    def holds(self, keys: Sequence[str]) -> str:
+    def holds(self, key: Iterable[str]) -> str:
         """Whether the key is hot."""
-        return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+        return f"{_hash_of(key)} IN ({', '.join(f'{value}L' for value in self.hashes)})"
 
-    def salt(self, keys: Sequence[str], spread: Sequence[str]) -> str:
-        """The salt of a row: 0 for a cold key, else one that depends on the ``spread`` values."""
-        return f"if({self.holds(keys)}, pmod(hash({', '.join(spread)}), {self.partitions}), 0)"
+    def salt(self, key: Iterable[str], spread: str) -> str:
+        """The salt of a row: 0 for a cold key, else one that depends on the integer ``spread``."""
+        return f"if({self.holds(key)}, pmod({spread}, {self.partitions}), 0)"
 
-    def all_salts(self, keys: Sequence[str]) -> str:
+    def all_salts(self, key: Iterable[str]) -> str:
         """A generator of every salt that a row with this key can have."""
-        return f"explode(sequence(0, if({self.holds(keys)}, {self.partitions - 1}, 0)))"
+        return f"explode(sequence(0, if({self.holds(key)}, {self.partitions - 1}, 0)))"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys of ``rows``, or None, found in one pass over the key expressions.
+def find_hot_keys(rows: DataFrame, *keys: Iterable[str]) -> HotKeys | None:
+    """The values that are hot in any of the ``keys``, each a list of SQL expressions, or None.
 
-    Keys beyond the ``MAX_HOT_KEYS`` heaviest take the ordinary path, where adaptive execution can
-    still split their partitions.
+    This takes one pass over the key columns, and none if all rows together fit one task. Keys beyond
+    the ``MAX_HOT_KEYS`` heaviest take the ordinary path, where adaptive execution can still split
+    their partitions.
     """
+    if not keys or rows.isStreaming or fits_broadcast(rows):
+        return None
     partitions = shuffle_partitions(rows.sparkSession)
-    hashes = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS key").sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.sample(SAMPLE_FRACTION, seed=0)
+    hashes = sample.selectExpr(f"explode(array({', '.join(map(_hash_of, keys))})) AS key")
     heaviest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1)
     counts = dict(heaviest.collect())
-    total = counts.pop(None, 0)
-    threshold = max(MIN_SAMPLED_ROWS, total / (4 * partitions))
+    sampled_rows = counts.pop(None, 0) / len(keys)
+    threshold = max(MIN_SAMPLED_ROWS, sampled_rows / (4 * partitions))
     hot = {key: count for key, count in counts.items() if count >= threshold}
     return HotKeys(tuple(hot), int(sum(hot.values()) / SAMPLE_FRACTION), partitions) if hot else None
 
 
-def hashable_columns(rows: DataFrame) -> list[str]:
-    """The columns that a salt can be computed from."""
-    atomic = (field for field in rows.schema if isinstance(field.dataType, AtomicType))
-    return [field.name for field in atomic if not isinstance(field.dataType, VariantType)]
+def equal_keys(on: Mapping[str, str]) -> str:
+    """The join condition that pairs of SQL expressions, listed from coarse to fine, are equal."""
+    return " AND ".join(f"{mine} = {theirs}" for mine, theirs in finest_first(on.items()))
 
 
-def balanced_join(
+def salted_join(
     rows: DataFrame,
     partners: DataFrame,
     on: Mapping[str, str],
     how: str,
+    hot: HotKeys | None,
     also: Column | None = None,
-    like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which ``rows`` may be skewed and ``partners`` any size.
+    """An inner, left, semi or anti join that spreads the ``hot`` keys of ``rows``, if there are any.
+
+    A row's salt follows from its input partition. That spreads even exact copies, reads no further
+    column and, unlike a random number, is the same when a lost task is run again.
 
     :param on: equal keys, as SQL expressions of the same type: ``{of rows: of partners}``.
     :param also: a further join condition.
-    :param like: a cheaper DataFrame with the key distribution of ``rows`` and some of their
-        columns, usually the table they were derived from. Hot keys are looked for in it.
     """
-    like = rows if like is None else like
-    matches = F.expr(" AND ".join(f"{mine} = {theirs}" for mine, theirs in on.items()))
-    if also is not None:
-        matches &= also
-    if fits_broadcast(partners):
-        return rows.join(F.broadcast(partners), matches, how)
-    hot = None if like.isStreaming else find_hot_keys(like, list(on))
+    matches = F.expr(equal_keys(on)) if also is None else F.expr(equal_keys(on)) & also
     if hot is None:
         return rows.join(partners, matches, how)
-    # The input partition takes part so that exact copies of a row are spread too. Unlike a random
-    # number, it is the same when a lost task is run again.
-    unambiguous = [name for name in hashable_columns(like) if rows.columns.count(name) == 1]
-    spread = ["spark_partition_id()", *map(quoted, unambiguous)]
-    salted = rows.selectExpr("*", f"{hot.salt(list(on), spread)} AS {_SALT}")
-    copied = partners.selectExpr("*", f"{hot.all_salts(list(on.values()))} AS {_PARTNER_SALT}")
+    salted = rows.selectExpr("*", f"{hot.salt(on, 'spark_partition_id()')} AS {_SALT}")
+    copied = partners.selectExpr("*", f"{hot.all_salts(on.values())} AS {_PARTNER_SALT}")
     return salted.join(copied, matches & F.expr(f"{_SALT} = {_PARTNER_SALT}"), how).drop(_SALT, _PARTNER_SALT)
 
 
+def balanced_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Mapping[str, str],
+    how: str,
+    also: Column | None = None,
+    like: DataFrame | None = None,
+    unique: bool = False,
+) -> DataFrame:
+    """A broadcast join if ``partners`` are small enough, else a ``salted_join``.
+
+    :param like: a cheaper DataFrame with the key distribution of ``rows``, usually the table that
+        they were derived from or, for a stream, its past. Hot keys are looked for in it.
+    :param unique: whether ``partners`` have one row per key, which allows a hash join.
+    """
+    if fits_broadcast(partners):
+        return salted_join(rows, F.broadcast(partners), on, how, None, also)
+    like = rows if like is None else like
+    if unique and not fits_broadcast(like):
+        partners = build_side(partners)
+    return salted_join(rows, partners, on, how, find_hot_keys(like, on), also)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -120,4 +136,9 @@ def lookup(
     pairs = on if isinstance(on, Mapping) else {name: name for name in on}
     hidden = {theirs: f"_key_{index}" for index, theirs in enumerate(pairs.values())}
     keys = {quoted(mine): hidden[theirs] for mine, theirs in pairs.items()}
-    return balanced_join(rows, table.withColumnsRenamed(hidden), keys, how, like=like).drop(*hidden.values())
+    joined = balanced_join(rows, table.withColumnsRenamed(hidden), keys, how, like=like, unique=True)
+    return joined.drop(*hidden.values())
+
+
+def _hash_of(key: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(key)})"

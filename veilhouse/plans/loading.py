@@ -1,10 +1,13 @@
 """Steps 1 to 3: landing snapshots and merging change feeds."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veilhouse.conventions import CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM, landing_name
 from veilhouse.functions.horizons import Horizons
@@ -15,36 +18,41 @@ from veilhouse.operators.frames import union_all
 from veilhouse.plans.findings import Findings
 from veilhouse.sources.base import Source
 from veilhouse.sources.folder import FolderSource
+from veilhouse.sources.scratch import local_table
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.specs import TableSpec
 
 
+@dataclass(frozen=True)
 class Landing:
     """The landing tables of one logical table, for loads whose rules are the same in all systems.
 
     Such loads handle all systems in one Spark job, rather than in one job each.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, rows: DataFrame, systems: Sequence[str] = ()):
+    warehouse: Warehouse
+    table: str
+    schema: StructType
+    systems: Sequence[str]
+
+    @classmethod
+    def load(cls, warehouse: Warehouse, table: str, rows: DataFrame, systems: Sequence[str] = ()) -> "Landing":
         """Land ``rows``, replacing the table of each system that occurs in them or in ``systems``."""
-        self._warehouse = warehouse
-        self._table = table
-        self._no_rows = rows.limit(0)
-        self.systems = warehouse.replace_by_system(self.name, rows, systems)
+        written = warehouse.replace_by_system(partial(landing_name, table), rows, systems)
+        return cls(warehouse, table, rows.schema, written)
 
     def name(self, system: str) -> str:
-        return landing_name(self._table, system)
+        return landing_name(self.table, system)
 
     def rows(self, systems: Sequence[str] | None = None) -> DataFrame:
         """What the tables of the given systems, or of all, hold now."""
-        names = map(self.name, self.systems if systems is None else systems)
-        return union_all([self._no_rows, *map(self._warehouse.table, names)])
+        names = [self.name(system) for system in (self.systems if systems is None else systems)]
+        return union_all([local_table(self.warehouse.spark, [], self.schema), *map(self.warehouse.table, names)])
 
-    def replace(self, rows: DataFrame, systems: Sequence[str] | None = None) -> None:
-        """Replace the tables of the given systems, or of all, and add tables for new systems in ``rows``."""
-        written = self._warehouse.replace_by_system(self.name, rows, self.systems if systems is None else systems)
-        self._no_rows = rows.limit(0)
-        self.systems = sorted({*self.systems, *written})
+    def replace(self, rows: DataFrame, systems: Sequence[str]) -> "Landing":
+        """Replace the tables of some systems, and add tables for new systems in ``rows``."""
+        written = Landing.load(self.warehouse, self.table, rows, systems)
+        return Landing(self.warehouse, self.table, rows.schema, sorted({*self.systems, *written.systems}))
 
 
 def land_table(
@@ -87,7 +95,7 @@ def land_in_place(
 
 def extend_table(warehouse: Warehouse, name: str) -> None:
     """Give a landing table the change flag that delta loads fill."""
-    warehouse.ensure_column(name, DML_FLAG, "string")
+    warehouse.ensure_columns(name, StructType().add(DML_FLAG, "string"))
 
 
 def merge_table(

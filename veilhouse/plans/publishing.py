@@ -4,14 +4,15 @@ Masked views hold no data. They read the landing table whenever they are queried
 every load and purge at once, and publishing a table of any size copies nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import ANONYMIZED_SUFFIX, REDACTED_SUFFIX, SYSTEM, timezones_name
 from veilhouse.errors import PolicyError
 from veilhouse.operators.directory import Directory, IdentityTables
-from veilhouse.operators.masking import anonymization, redaction
+from veilhouse.operators.masking import Masking, anonymization, redaction
 from veilhouse.operators.timezones import timezone_dimension
 from veilhouse.session import in_parallel
 from veilhouse.sources.warehouse import Warehouse
@@ -20,10 +21,12 @@ from veilhouse.specs import TablePolicy
 # The stored table behind each relation of a Directory.
 DIRECTORY_TABLES = {"users": "DIRECTORY_USERS", "bots": "DIRECTORY_BOTS", "default_zones": "DIRECTORY_ZONES"}
 
+type Publisher = Callable[[Warehouse, str, TablePolicy, bool], str]
+
 
 def store_directory(warehouse: Warehouse, identities: IdentityTables) -> None:
     """Store the lookups that all anonymized views share. Existing views pick up the new contents."""
-    relations = vars(Directory.of(identities))
+    relations = Directory.of(identities).relations()
     in_parallel(warehouse.spark, lambda name: warehouse.replace(DIRECTORY_TABLES[name], relations[name]), relations)
 
 
@@ -58,7 +61,7 @@ def _publish(
     warehouse: Warehouse,
     landing: str,
     suffix: str,
-    masking_of,
+    masking_of: Callable[[DataFrame, TablePolicy, bool], Masking],
     policy: TablePolicy,
     delta: bool,
     relations: Mapping[str, str],

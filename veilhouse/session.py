@@ -12,14 +12,23 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 shuffle partitions Spark reports average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One pass writes the tables of several systems, and need not sort its rows by system first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A run repeats the same few plans for many tables and batches, so compiled code is worth sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
 
+# Work that finishes within this many seconds of other work is reported together with it.
+GATHER_SECONDS = 5
+
 
 def build_session(
     app_name: str = "veilhouse",
@@ -53,7 +62,8 @@ def as_they_finish[T](spark: SparkSession, work: Callable[[T], None], items: Ite
         futures = {_submit(pool, spark, work, item): item for item in items}
         running = set(futures)
         while running:
-            finished, running = wait(running, return_when=FIRST_COMPLETED)
+            wait(running, return_when=FIRST_COMPLETED)
+            finished, running = wait(running, timeout=GATHER_SECONDS)
             if succeeded := [futures[future] for future in finished if future.exception() is None]:
                 yield succeeded
         for future in futures:

@@ -45,9 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of metadata as a DataFrame of known size, without starting Python workers."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)

@@ -39,6 +39,7 @@ class Warehouse:
         self.database = database
         self.location = str(location).rstrip("/")
         self._names: dict[str, str] = {}
+        self._namespaces: dict[str, Warehouse] = {}
         if spark.catalog.databaseExists(database):
             self.objects()
         else:
@@ -51,8 +52,11 @@ class Warehouse:
 
     def namespace(self, use_case: str) -> "Warehouse":
         """The database of one consumer, next to this one."""
-        suffix = _plain(use_case) if re.fullmatch(r"[A-Z0-9_]+", use_case) else _unambiguous(use_case)
-        return Warehouse(self.spark, f"{self.database}_{suffix}", f"{self.location}/namespaces/{suffix}")
+        if use_case not in self._namespaces:
+            suffix = _plain(use_case) if re.fullmatch(r"[A-Z0-9_]+", use_case) else _unambiguous(use_case)
+            location = f"{self.location}/namespaces/{suffix}"
+            self._namespaces[use_case] = Warehouse(self.spark, f"{self.database}_{suffix}", location)
+        return self._namespaces[use_case]
 
     def qualified(self, name: str) -> str:
         """How SQL text refers to the object."""
@@ -63,8 +67,16 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(identifier)}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a table or view of this name."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def type_of(self, name: str) -> ObjectType | None:
+        """What kind of object has this name, if any."""
+        if not self.exists(name):
+            return None
+        identifier = self.qualified(name).rpartition(".")[2].strip("`")
+        return ObjectType.VIEW if self._identifiers("VIEWS", identifier) else ObjectType.TABLE
+
     def table(self, name: str) -> DataFrame:
         """The rows of a table or view. The DataFrame is not affected if the table is replaced later."""
         return self.spark.table(self.qualified(name))
@@ -86,7 +98,7 @@ class Warehouse:
         If the table exists with the same columns, this is a single, atomic catalog update.
         """
         columns = schema.toNullable().toDDL()
-        if self._type_of(name) is ObjectType.TABLE and self.table(name).schema.toDDL() == columns:
+        if self.type_of(name) is ObjectType.TABLE and self.table(name).schema.toDDL() == columns:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(folder)}")
             return
         self.drop(name)
@@ -156,14 +168,15 @@ class Warehouse:
         if not self.exists(name + STAGED_SUFFIX):
             return
         if self.exists(name):
-            self.drop(name + PREVIOUS_SUFFIX)
-            self._rename(name, name + PREVIOUS_SUFFIX)
-        self._rename(name + STAGED_SUFFIX, name)
+            self.rename(name, name + PREVIOUS_SUFFIX)
+        self.rename(name + STAGED_SUFFIX, name)
 
-    def ensure_column(self, name: str, column: str, data_type: str) -> None:
-        """Add a nullable column unless it is there. No file is rewritten; stored rows read null."""
-        if column not in self.table(name).columns:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({quoted(column)} {data_type})")
+    def ensure_columns(self, name: str, columns: StructType) -> None:
+        """Add those of the columns that a table lacks. No file is rewritten; stored rows read null."""
+        present = self.table(name).columns
+        if missing := [column for column in columns if column.name not in present]:
+            added = StructType(missing).toNullable().toDDL()
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({added})")
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a lasting view. A ``SELECT *`` follows later changes to the columns."""
@@ -171,9 +184,16 @@ class Warehouse:
             f"CREATE OR REPLACE VIEW {self.qualified(name)} {_name_property(name)} WITH SCHEMA EVOLUTION AS {query}"
         )
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a table or view another name, in place of whatever had it. No file moves."""
+        object_type = self.type_of(name) or ObjectType.TABLE
+        self.drop(new_name)
+        self.spark.sql(f"ALTER {object_type} {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+        self.spark.sql(f"ALTER {object_type} {self.qualified(new_name)} SET {_name_property(new_name)}")
+
     def drop(self, name: str) -> None:
         """Take a table or view out of the catalog, if it is there."""
-        if object_type := self._type_of(name):
+        if object_type := self.type_of(name):
             self.spark.sql(f"DROP {object_type} IF EXISTS {self.qualified(name)}")
 
     def retired_folders(self) -> list[str]:
@@ -198,20 +218,10 @@ class Warehouse:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         return {row.col_name: row.data_type for row in details}["Location"]
 
-    def _type_of(self, name: str) -> ObjectType | None:
-        if not self.exists(name):
-            return None
-        identifier = self.qualified(name).rpartition(".")[2].strip("`")
-        return ObjectType.VIEW if self._identifiers("VIEWS", identifier) else ObjectType.TABLE
-
     def _identifiers(self, kind: str, pattern: str = "*") -> set[str]:
         listed = self.spark.sql(f"SHOW {kind} IN {quoted(self.database)} LIKE {literal(pattern)}").collect()
         return {identifier for _, identifier, is_temporary in listed if not is_temporary}
 
-    def _rename(self, name: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(new_name)} SET {_name_property(new_name)}")
-
 
 def _plain(name: str) -> str:
     return re.sub(r"\W", "_", name, flags=re.ASCII).lower()

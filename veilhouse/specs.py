@@ -112,3 +112,20 @@ class SystemSpec:
     has_timezone: bool = False
     has_filter: bool = False
     anon_tables: tuple[str, ...] = ()
+
+
+class SystemSpecs(dict[str, SystemSpec]):
+    """The registered systems by name. Any other name gives a system that supports nothing."""
+
+    def __missing__(self, name: str) -> SystemSpec:
+        return SystemSpec(name)
+
+    @property
+    def with_delta(self) -> list[str]:
+        """The systems whose tables take changes."""
+        return [name for name, system in self.items() if system.has_delta]
+
+    @property
+    def with_timezones(self) -> list[str]:
+        """The systems that get a time-zone view."""
+        return [name for name, system in self.items() if system.has_timezone]

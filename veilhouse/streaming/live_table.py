@@ -1,80 +1,89 @@
 """A keyed table that a stream keeps current without rewriting it for every batch."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from veilhouse.functions.sql import quoted, quoted_list
-from veilhouse.operators.frames import estimated_bytes
-from veilhouse.sources.warehouse import Warehouse
+from veilhouse.operators.frames import estimated_bytes, finest_first
+from veilhouse.sources.warehouse import ObjectType, Warehouse
 
+# After every so many batches, pending rows are folded in if they have reached this share of the table.
+FOLD_EVERY = 10
 FOLD_SHARE = 0.2
 
 
-def current_view(name: str) -> str:
-    """Name of the view that shows a live table with its pending rows merged in."""
-    return f"{name}_CURRENT"
-
-
+@dataclass(frozen=True)
 class LiveTable:
-    """The table ``name``, new rows appended to ``<name>_PENDING``, and a view ``<name>_CURRENT`` of both.
+    """``name`` as the greatest row of each key in ``<name>_BASE`` and the batches in ``<name>_PENDING``.
 
-    The view shows the greatest row of each key by ``order_by``, so it is current after every batch
-    and indifferent to a batch that is delivered twice. Pending rows are folded into the table when
-    they reach ``fold_share`` of its size. The cost of rewriting therefore stays proportional to the
-    rows that the stream delivers, not to the size of the table times the number of batches.
+    Readers of ``name``, masked views included, see each batch as soon as it is appended, and one
+    that is delivered twice changes nothing. Since pending rows are only folded into the base once
+    they make up a share of it, the cost of rewriting follows the rows that the stream delivers, not
+    the size of the table times the number of batches.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        order_by: Sequence[str],
-        fold_share: float = FOLD_SHARE,
-    ):
-        """Open the table, creating whatever is missing with ``schema``."""
-        self.name = name
-        self.view = current_view(name)
-        self._pending = f"{name}_PENDING"
-        self._warehouse = warehouse
-        self._schema = schema
-        self._fold_share = fold_share
-        for table in (self.name, self._pending):
-            if not warehouse.exists(table):
-                warehouse.create_empty(table, schema)
-        warehouse.publish_view(self.view, self._newest_rows(keys, order_by))
+    warehouse: Warehouse
+    name: str
+    keys: Sequence[str]
+    order_by: Sequence[str]
+
+    @property
+    def base(self) -> str:
+        return f"{self.name}_BASE"
+
+    @property
+    def pending(self) -> str:
+        return f"{self.name}_PENDING"
+
+    def open(self, needed: StructType) -> StructType:
+        """Get ready for batches, adding whichever ``needed`` columns are missing. Returns all columns.
+
+        If ``name`` is a plain table, as it is after any batch load or purge, it becomes the base.
+        """
+        warehouse = self.warehouse
+        if warehouse.type_of(self.name) is ObjectType.TABLE:
+            warehouse.drop(self.pending)
+            warehouse.rename(self.name, self.base)
+        for part in (self.base, self.pending):
+            if warehouse.exists(part):
+                warehouse.ensure_columns(part, needed)
+            else:
+                warehouse.create_empty(part, needed)
+            needed = warehouse.table(part).schema
+        warehouse.publish_view(self.name, self._newest_rows(needed.names))
+        return needed
 
-    def add(self, rows: DataFrame) -> None:
-        """Take in one batch."""
-        self._warehouse.append(self._pending, rows)
-        pending, stored = (estimated_bytes(self._warehouse.table(table)) for table in (self._pending, self.name))
-        if pending >= stored * self._fold_share:
-            self.fold()
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in one batch, which has one row per key."""
+        self.warehouse.append(self.pending, rows)
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            pending, base = (estimated_bytes(self.warehouse.table(part)) for part in (self.pending, self.base))
+            if pending >= base * FOLD_SHARE:
+                self.fold()
 
     def fold(self) -> None:
-        """Merge the pending rows into the table. A crash in between only merges them once more."""
-        if self._warehouse.table(self._pending).inputFiles():
-            self._warehouse.replace(self.name, self._warehouse.table(self.view))
-            self._warehouse.create_empty(self._pending, self._schema)
+        """Merge the pending rows into the base. A crash in between only merges them once more."""
+        folded = self.warehouse.replace(self.base, self.warehouse.table(self.name))
+        self.warehouse.create_empty(self.pending, folded.schema)
 
-    def _newest_rows(self, keys: Sequence[str], order_by: Sequence[str]) -> str:
-        """Only keys with pending rows are ranked; the rest of the table passes through an anti-join."""
-        stored, pending = (self._warehouse.qualified(table) for table in (self.name, self._pending))
-        columns = quoted_list(self._schema.names)
-        same_key = " AND ".join(f"stored.{key} <=> pending.{key}" for key in map(quoted, keys))
-        newest_first = ", ".join(f"{quoted(column)} DESC NULLS LAST" for column in order_by)
+    def _newest_rows(self, names: Sequence[str]) -> str:
+        """Only keys with pending rows are ranked; the rest of the base passes through an anti-join."""
+        base, pending = (self.warehouse.qualified(part) for part in (self.base, self.pending))
+        columns, keys = quoted_list(names), finest_first(self.keys)
+        same_key = " AND ".join(f"base.{key} <=> pending.{key}" for key in map(quoted, keys))
+        newest_first = ", ".join(f"{quoted(column)} DESC NULLS LAST" for column in self.order_by)
         return f"""
             WITH contested AS (
                 SELECT {columns} FROM {pending}
                 UNION ALL
-                SELECT {columns} FROM {stored} AS stored SEMI JOIN {pending} AS pending ON {same_key}
+                SELECT {columns} FROM {base} AS base SEMI JOIN {pending} AS pending ON {same_key}
             ), ranked AS (
                 SELECT *, row_number() OVER (PARTITION BY {quoted_list(keys)} ORDER BY {newest_first}) AS _rank
                 FROM contested
             )
             SELECT {columns} FROM ranked WHERE _rank = 1
             UNION ALL
-            SELECT {columns} FROM {stored} AS stored ANTI JOIN {pending} AS pending ON {same_key}"""
+            SELECT {columns} FROM {base} AS base ANTI JOIN {pending} AS pending ON {same_key}"""

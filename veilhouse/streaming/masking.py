@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veilhouse.conventions import ARRIVED_TS, CHANGE_SEQ
 from veilhouse.operators.directory import Directory
-from veilhouse.operators.masking import anonymize
+from veilhouse.operators.masking import anonymization
 from veilhouse.specs import TablePolicy
 from veilhouse.streaming.launch import Launch
 
@@ -24,12 +24,21 @@ def each_change_once(changes: DataFrame, repeats_within: str | None = None) -> D
 
 
 def stream_anonymized(
-    changes: DataFrame, policy: TablePolicy, directory: Directory, folder: str, launch: Launch
+    changes: DataFrame,
+    policy: TablePolicy,
+    directory: Directory,
+    folder: str,
+    launch: Launch,
+    past: DataFrame | None = None,
+    repeats_within: str | None = None,
 ) -> StreamingQuery:
     """Append every change once, masked, to Parquet files in ``folder``.
 
     The file sink's log makes that exactly once across failures. Unmasked values reach neither the
     output nor the state. Restart the stream to pick up a newer directory.
+
+    :param past: earlier changes as a table. A stream cannot be sampled, so its hot users are looked for there.
     """
-    masked = anonymize(each_change_once(changes), policy, directory, delta=True)
+    once = each_change_once(changes, repeats_within)
+    masked = anonymization(once, policy, delta=True).apply(once, directory.relations(), like=past)
     return launch.start(changes.sparkSession, masked.writeStream.format("parquet").option("path", folder))

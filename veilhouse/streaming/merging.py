@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veilhouse.conventions import CHANGE_ORDER, CHANGE_SEQ, DML_FLAG, LOAD_TS
+from veilhouse.conventions import CHANGE_ORDER, DML_FLAG, LOAD_TS
 from veilhouse.functions.sql import quoted, quoted_list
 from veilhouse.functions.times import time_literal, utc_now
 from veilhouse.operators.changes import latest_per_key
@@ -27,13 +27,11 @@ def stream_delta(
 
     Rows of the full load have no change number, so a change of the same time beats them.
     """
-    for column in (DML_FLAG, CHANGE_SEQ):
-        warehouse.ensure_column(landing, column, changes.schema[column].dataType.simpleString())
-    schema = warehouse.table(landing).schema
-    table = LiveTable(warehouse, landing, schema, keys, CHANGE_ORDER)
+    table = LiveTable(warehouse, landing, keys, CHANGE_ORDER)
+    schema = table.open(changes.select(*keys, DML_FLAG, *CHANGE_ORDER).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.add(latest_per_key(batch.withColumn(LOAD_TS, time_literal(utc_now())).to(schema), keys))
+        table.add(latest_per_key(batch.withColumn(LOAD_TS, time_literal(utc_now())).to(schema), keys), batch_id)
 
     return launch.start(warehouse.spark, changes.writeStream.foreachBatch(merge))
 
@@ -49,9 +47,10 @@ def stream_retained(
     values = [column for column in changes.columns if column not in (*keys, *CHANGE_ORDER)]
     marked = changes.alias(rule.table).withColumn("is_purged", rule.is_hit())
     states = marked.withColumns({column: F.expr(f"if(is_purged, NULL, {quoted(column)})") for column in values})
-    table = LiveTable(warehouse, f"{name}_STATE", states.schema, keys, CHANGE_ORDER)
+    table = LiveTable(warehouse, f"{name}_STATE", keys, CHANGE_ORDER)
+    table.open(states.schema)
     warehouse.publish_view(
-        name, f"SELECT {quoted_list(changes.columns)} FROM {warehouse.qualified(table.view)} WHERE NOT is_purged"
+        name, f"SELECT {quoted_list(changes.columns)} FROM {warehouse.qualified(table.name)} WHERE NOT is_purged"
     )
-    writer = states.writeStream.foreachBatch(lambda batch, batch_id: table.add(latest_per_key(batch, keys)))
+    writer = states.writeStream.foreachBatch(lambda batch, batch_id: table.add(latest_per_key(batch, keys), batch_id))
     return launch.start(warehouse.spark, writer)

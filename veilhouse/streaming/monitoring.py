@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veilhouse.analytics.feed import is_delete
 from veilhouse.conventions import ARRIVED_TS, CHANGE_SEQ, CHANGE_TS, DML_FLAG, SYSTEM
-from veilhouse.functions.sql import quoted_list
 from veilhouse.functions.times import hour_start, parse_log_time
 from veilhouse.operators.changes import LOOKBACK
 from veilhouse.operators.directory import lookup_bot
@@ -18,11 +17,14 @@ from veilhouse.streaming.live_table import LiveTable
 from veilhouse.streaming.masking import each_change_once
 
 
-def hourly_changes(changes: DataFrame, bots: DataFrame) -> DataFrame:
-    """Per system and hour: changes, deletes, bots' changes, and those too late for a delta load."""
+def hourly_changes(changes: DataFrame, bots: DataFrame, past: DataFrame | None = None) -> DataFrame:
+    """Per system and hour: changes, deletes, bots' changes, and those too late for a delta load.
+
+    :param past: earlier changes as a table, in which to look for hot users.
+    """
     timed = changes.dropna(subset=CHANGE_TS).select(CHANGE_SEQ, SYSTEM, CHANGE_TS, ARRIVED_TS, DML_FLAG, "changed_by")
     return (
-        lookup_bot(each_change_once(timed), "changed_by", bots)
+        lookup_bot(each_change_once(timed), "changed_by", bots, like=past)
         .groupBy(SYSTEM, hour_start(CHANGE_TS).alias("hour_start"))
         .agg(
             F.count("*").alias("changes"),
@@ -33,44 +35,46 @@ def hourly_changes(changes: DataFrame, bots: DataFrame) -> DataFrame:
     )
 
 
-def run_progress(run_log: DataFrame) -> DataFrame:
-    """Per run id: its requests, the distinct steps and systems done, and what was logged last.
-
-    Streams cannot count distinct values. So a completion also yields a fact about its step and
-    system, which is deduplicated in the state store and then counted like any other.
-    """
-    is_done = F.col("entry") == "done"
-    unit = F.to_json(F.array("step_id", SYSTEM))
-    facts = F.array(F.col("entry_no").cast("string"), F.when(is_done, unit))
-    entries = run_log.select(
-        "run_id",
-        "entry_no",
-        "entry",
-        "step_id",
-        parse_log_time(F.col("logged_at")).alias("logged_at"),
-        F.posexplode(F.array_compact(facts)).alias("fact_no", "fact"),
-    )
-    return (
-        entries.dropDuplicates(["run_id", "fact"])
-        .groupBy("run_id")
-        .agg(
-            F.count_if(F.col("entry") == "request").alias("requests"),
-            F.count_if(F.col("fact_no") == 1).alias("done_units"),
-            F.max_by("step_id", F.when(is_done, F.col("entry_no"))).alias("last_step"),
-            F.max("logged_at").alias("last_logged_at"),
-        )
-    )
-
-
 def stream_totals(
     totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], launch: Launch
 ) -> StreamingQuery:
-    """Keep ``name`` showing a streaming aggregation. Each batch writes only the groups that it changed."""
+    """Keep ``name`` showing a streaming aggregation, with the ``batch_id`` that last changed each group.
+
+    A batch writes only the groups that it changed.
+    """
 
     def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
-    table = LiveTable(warehouse, f"{name}_STATE", numbered(totals, 0).schema, keys, ["batch_id"])
-    warehouse.publish_view(name, f"SELECT {quoted_list(totals.columns)} FROM {warehouse.qualified(table.view)}")
-    writer = totals.writeStream.outputMode("update")
-    return launch.start(warehouse.spark, writer.foreachBatch(lambda batch, number: table.add(numbered(batch, number))))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(numbered(batch, batch_id), batch_id)
+
+    table = LiveTable(warehouse, name, keys, ["batch_id"])
+    table.open(numbered(totals, 0).schema)
+    return launch.start(warehouse.spark, totals.writeStream.outputMode("update").foreachBatch(store))
+
+
+def stream_run_progress(run_log: DataFrame, warehouse: Warehouse, name: str, launch: Launch) -> StreamingQuery:
+    """Keep ``name`` showing, per run id: its requests, the distinct steps and systems done, and what came last.
+
+    Streams cannot count distinct values. So the stream sums up each step and system of a run, which
+    also splits a much reused run id, and the view adds these rows up.
+    """
+    unit = ["entry", "step_id", SYSTEM, "run_id"]
+    totals = run_log.groupBy(*unit).agg(
+        F.count("*").alias("entries"),
+        F.max("entry_no").alias("last_entry_no"),
+        F.max(parse_log_time(F.col("logged_at"))).alias("last_logged_at"),
+    )
+    query = stream_totals(totals, warehouse, f"{name}_UNITS", unit, launch)
+    warehouse.publish_view(
+        name,
+        f"""SELECT run_id,
+                   sum(if(entry = 'request', entries, 0)) AS requests,
+                   count_if(entry = 'done') AS done_units,
+                   max_by(step_id, if(entry = 'done', last_entry_no, NULL)) AS last_step,
+                   max(last_logged_at) AS last_logged_at
+            FROM {warehouse.qualified(f"{name}_UNITS")}
+            GROUP BY run_id""",
+    )
+    return query
