@@ -205,12 +205,13 @@ def _systems() -> list[dict]:
             *[("UC_PURCHASING", f"doc_headers_{name}_PERF", "VIEW"), ("UC_PURCHASING", "leftover", "VIEW")],
             *[("UC_GONE", "leftover", "VIEW"), ("UC_GONE", "notes", "TABLE"), (None, "x", "VIEW"), ("U", "y", None)],
         ]
+        landed = [f"{table}_{name}" for table in (*documents, "t1", "t1", "old", "BOTLIST")]
         return {
             "source_system": name,
             "source_schema": "RAW",
             **dict(zip(("prefixed_names", "has_delta", "has_timezone", "has_filter"), flags)),
             "anon_tables": anon_tables,
-            "landed_tables": anon_tables and [None, *(f"{t}_{name}" for t in [*documents, "t1", "t1", "old", "BOTLIST"])],
+            "landed_tables": anon_tables and [None, *landed],
             "published_objects": anon_tables and [None, *published],
         }
 
@@ -228,7 +229,7 @@ def _systems() -> list[dict]:
 def _requests() -> list[dict]:
     def request(system: str, table: str, use_case: str = "UC_PURCHASING", **rules: str) -> dict:
         source_table = f"V_CUSN_{table}" if system in ("S01", "S02", "S04") and table != "bot_list" else table
-        return {"use_case": use_case, "source_system": system, "table_name": table, "source_table": source_table} | rules
+        return dict(rules, use_case=use_case, source_system=system, table_name=table, source_table=source_table)
 
     recent = {
         "time_filter": "doc_headers.doc_date >= :start_date_25 OR doc_headers.note = ':start_date_25'",

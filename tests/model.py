@@ -127,7 +127,8 @@ class Model:
         return self._profile(names, "count(*), count({0})")
 
     def value_profile(self, names: list[str]) -> list[tuple]:
-        return self._profile(names, "count({0}), count(DISTINCT {0}), min({0}::VARCHAR) FILTER (typeof({0}) = 'VARCHAR')")
+        least_text = "min({0}::VARCHAR) FILTER (typeof({0}) = 'VARCHAR')"
+        return self._profile(names, "count({0}), count(DISTINCT {0}), " + least_text)
 
     def _profile(self, names: list[str], measures: str) -> list[tuple]:
         return [

@@ -71,6 +71,24 @@ def missed_late_changes(feed: DataFrame, keys: Sequence[str], lookback: timedelt
     return missed.drop("day").distinct().join(newest, CHANGE_SEQ, "left").fillna({"is_newest": False})
 
 
+def lookback_tradeoff(feed: DataFrame, keys: Sequence[str], minutes: Sequence[int]) -> DataFrame:
+    """What nightly delta loads would lose with each length of lookback, for the systems that have late changes.
+
+    ``stale_keys`` counts the losses that no later change repairs.
+    """
+
+    def losses(length: int) -> Column:
+        is_missed = F.col(CHANGE_TS) < F.col("mark") - F.lit(timedelta(minutes=length))
+        return F.struct(
+            F.lit(length).alias("lookback_minutes"),
+            F.count_if(is_missed).alias("missed_changes"),
+            F.count_if(is_missed & F.col("is_newest")).alias("stale_keys"),
+        )
+
+    late = missed_late_changes(feed, keys, lookback=timedelta(0))
+    return late.groupBy(SYSTEM).agg(F.array(*map(losses, minutes)).alias("losses")).select(SYSTEM, F.inline("losses"))
+
+
 def snapshot_drift(
     snapshot: DataFrame, feed: DataFrame, keys: Sequence[str], taken_at: datetime, compared: Sequence[str]
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """How well masking hides people. None of these reports shows a user id."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.catalog.control import TABLE_KEY
 from veilhouse.conventions import CHANGE_SEQ, SYSTEM
+from veilhouse.functions.sql import quoted
 from veilhouse.functions.text import is_set
 from veilhouse.operators.directory import (
     CLIENT_KEY,
@@ -15,7 +17,10 @@ from veilhouse.operators.directory import (
     distinct_accounts,
     distinct_bots,
 )
+from veilhouse.operators.frames import union_all
 from veilhouse.operators.skew import lookup
+from veilhouse.sources.scratch import local_table
+from veilhouse.specs import MaskClass
 
 
 def masking_coverage(rows: DataFrame, columns: Sequence[str], accounts: DataFrame, bots: DataFrame) -> DataFrame:
@@ -69,3 +74,33 @@ def small_context_groups(feed: DataFrame, directory: Directory, min_accounts: in
         .agg(F.count("*").alias("accounts"), F.sum("changes").alias("changes"))
         .filter(F.col("accounts") < min_accounts)
     )
+
+
+def pseudonym_exposure(tables: Mapping[str, DataFrame], policies: DataFrame) -> DataFrame:
+    """Per hashed column, the pseudonyms that can be reversed because some policy shows their value in clear.
+
+    Pseudonyms are unsalted, so one system that publishes a vendor number gives it away for all. Clear
+    values are looked for in every column whose name is hashed somewhere.
+    """
+    column_key = [*TABLE_KEY, "column_name"]
+    shown = policies.filter(F.col("table_name").isin(list(tables)) & ~F.col("not_required"))
+    is_hashed = F.col("mask_class") == MaskClass.HASH.value
+    identifiers = {row.column_name for row in shown.filter(is_hashed).select("column_name").distinct().collect()}
+
+    cells = [local_table(policies.sparkSession, [], ", ".join(f"{name} string" for name in [*column_key, "value"]))]
+    for table, rows in tables.items():
+        if texts := [F.col(quoted(name)).cast("string").alias(name) for name in rows.columns if name in identifiers]:
+            cells.append(rows.unpivot(SYSTEM, texts, "column_name", "value").withColumn("table_name", F.lit(table)))
+    values = union_all(cells).dropna(subset="value").groupBy("value", *column_key).count()
+    # After counting, a value has at most one row per column of the catalog, however often it occurs.
+    return (
+        values.join(shown, column_key)
+        .withColumn("is_exposed", F.expr("bool_or(treatment = 'clear') OVER (PARTITION BY value)"))
+        .filter(is_hashed)
+        .groupBy(*column_key)
+        .agg(
+            F.count("*").alias("pseudonyms"),
+            F.count_if("is_exposed").alias("exposed_pseudonyms"),
+            F.expr("sum(if(is_exposed, count, 0))").alias("exposed_rows"),
+        )
+    )

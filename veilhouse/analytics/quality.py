@@ -1,15 +1,15 @@
 """Checks and profiles of source tables and published views."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import CHANGE_SEQ, DML_FLAG, SYSTEM
-from veilhouse.functions.logic import is_true
+from veilhouse.functions.logic import any_of, is_true
 from veilhouse.functions.sql import literal, quoted
 from veilhouse.operators.directory import CLIENT_KEY, USER_KEY
-from veilhouse.operators.frames import union_all
+from veilhouse.operators.frames import atomic_columns, union_all
 from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.scratch import local_table
 
@@ -51,6 +51,25 @@ def source_integrity(headers: DataFrame, lines: DataFrame, feed: DataFrame) -> D
     return per_system.unpivot(SYSTEM, list(checks), "check_name", "violations")
 
 
+def key_quality(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per system, whether ``keys`` identify rows, as a merge assumes.
+
+    ``ambiguous_keys`` counts the keys whose rows differ, so that a merge would lose all but one of
+    them. Rows are compared by a fingerprint, so only keys are shuffled.
+    """
+    values = [F.col(quoted(name)) for name in atomic_columns(rows)]
+    fingerprint = F.xxhash64(*values, *(value.isNull() for value in values))
+    per_key = rows.groupBy(*map(quoted, dict.fromkeys([SYSTEM, *keys]))).agg(
+        F.count("*").alias("_rows"), (F.min(fingerprint) != F.max(fingerprint)).alias("_differ")
+    )
+    return per_key.groupBy(SYSTEM).agg(
+        F.sum("_rows").alias("row_count"),
+        F.count("*").alias("key_count"),
+        F.count_if("_differ").alias("ambiguous_keys"),
+        F.count_if(any_of(F.col(quoted(key)).isNull() for key in keys)).alias("keys_with_null"),
+    )
+
+
 def zone_coverage(accounts: DataFrame, client_zones: DataFrame) -> DataFrame:
     """Accounts per client and time zone, and whether the client's rules know that zone."""
     zone = F.coalesce("tzone", "default_tzone")

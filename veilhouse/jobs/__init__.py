@@ -1,5 +1,6 @@
 """Ready-made jobs on a folder of purchasing tables. Each is ``job(spark, data_dir) -> DataFrame``.
 
-A job that writes does so in a scratch warehouse of its own and returns what it reads back from
-there. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests.
+A job that writes also takes a ``warehouse``, and returns what it reads back from there. Without one
+it uses a scratch warehouse of its own. Beside each module, ``<module>_sql`` states the same results
+in DuckDB's SQL, for the tests.
 """

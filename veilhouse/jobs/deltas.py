@@ -10,7 +10,7 @@ from veilhouse.catalog.control import ControlCatalog
 from veilhouse.conventions import ARRIVED_TS, CHANGE_ORDER, CHANGE_SEQ, CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM
 from veilhouse.functions.times import time_literal
 from veilhouse.jobs.purchasing import DELTA_TS, HEADERS, HISTORY, HORIZONS, SNAPSHOT_TS, header_spec
-from veilhouse.operators.changes import changes_since, load_delta, upsert_outcomes
+from veilhouse.operators.changes import changes_since, load_delta, upsert_outcomes, with_change_flag
 from veilhouse.operators.extract import load_full
 from veilhouse.operators.retention import RowRule
 from veilhouse.plans.loading import Landing, extend_table
@@ -22,9 +22,9 @@ from veilhouse.sources.warehouse import Warehouse
 _STATE = [*DOCUMENT_KEY, "status", "amount", CHANGE_TS]
 
 
-def delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Land the snapshot, then merge the feed into the tables of the delta systems."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     landing = Landing.load(warehouse, HEADERS, _loaded(source.table(HEADERS)))
     takes_changes = ControlCatalog.read(source).system_specs.with_delta
     systems = [system for system in landing.systems if system in takes_changes]
@@ -34,13 +34,14 @@ def delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.replace(load_delta(landing.rows(systems), feed, DOCUMENT_KEY, DELTA_TS), systems).rows()
 
 
-def trial_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_delta_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge only the 500 oldest new changes of each system into a trial table, and list those applied."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     source = FolderSource(spark, data_dir)
     headers = source.table(HEADERS).select(*_STATE)
     target = headers.withColumn(CHANGE_SEQ, F.lit(None).cast("bigint"))
     merged = load_delta(target, source.table(HISTORY), DOCUMENT_KEY, DELTA_TS, row_cap=500)
-    applied = materialize(Warehouse.scratch(spark).replace(f"{HEADERS}_TRIAL", merged).dropna(subset=CHANGE_SEQ))
+    applied = materialize(warehouse.replace(f"{HEADERS}_TRIAL", merged).dropna(subset=CHANGE_SEQ))
     known = headers.select(*DOCUMENT_KEY, F.lit(False).alias("is_insert")).join(applied, list(DOCUMENT_KEY), "semi")
     return (
         applied.join(known, list(DOCUMENT_KEY), "left")
@@ -49,9 +50,9 @@ def trial_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delta_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_catch_up(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run three monthly delta loads, each on the table that the last one stored and the changes arrived by then."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     stored = warehouse.replace(HEADERS, _loaded(source.table(HEADERS).select(*_STATE)))
     for load_ts in (datetime(2025, month, 1) for month in (5, 6, 7)):
         arrived = source.table(HISTORY).filter(F.col(ARRIVED_TS) < time_literal(load_ts))
@@ -59,9 +60,9 @@ def delta_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*_STATE, DML_FLAG, LOAD_TS)
 
 
-def load_merge_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_merge_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A table's life cycle: a filtered load, an unfiltered delta, then the purge of what the delta let in."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     headers = source.table(HEADERS).select(*DOCUMENT_KEY, "doc_type", "doc_date", "status", "amount", CHANGE_TS)
     spec = header_spec(headers.columns, months=25, other_filter="doc_type <> 'TEST'")
     out_of_scope = RowRule("scope", HEADERS, (HORIZONS.bind("doc_date < :start_date_25"), "doc_type = 'TEST'"))
@@ -92,7 +93,7 @@ def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the whole feed into the snapshot does to each document."""
     source = FolderSource(spark, data_dir)
-    target = source.table(HEADERS).select(*_STATE, F.lit(None).cast("string").alias(DML_FLAG))
+    target = with_change_flag(source.table(HEADERS).select(*_STATE))
     merged = upsert_outcomes(target, source.table(HISTORY), DOCUMENT_KEY)
     return merged.select(*DOCUMENT_KEY, "outcome", "status", "amount", CHANGE_TS, DML_FLAG)
 
@@ -102,6 +103,12 @@ def missed_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.missed_late_changes(FolderSource(spark, data_dir).table(HISTORY), DOCUMENT_KEY)
 
 
+def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many changes nightly delta loads would lose with lookbacks from none to thirty days."""
+    feed = FolderSource(spark, data_dir).table(HISTORY)
+    return feed_reports.lookback_tradeoff(feed, DOCUMENT_KEY, [0, 10, 60, 24 * 60, 7 * 24 * 60, 30 * 24 * 60])
+
+
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents on which snapshot and feed disagree. Many of them call for a reload."""
     source = FolderSource(spark, data_dir)
@@ -110,11 +117,12 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.snapshot_drift(snapshot, feed, DOCUMENT_KEY, SNAPSHOT_TS, compared)
 
 
-def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every version of every document with its validity period, which a delta load would overwrite."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     feed = FolderSource(spark, data_dir).table(HISTORY)
     versions = feed_reports.version_history(feed, DOCUMENT_KEY, ["status", "amount"])
-    return Warehouse.scratch(spark).replace("doc_versions", versions)
+    return warehouse.replace("doc_versions", versions)
 
 
 def state_at_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,13 +91,23 @@ SELECT {KEY}, outcome, if(applied, c.status, t.status) AS status, if(applied, c.
 FROM compared
 """
 
-MISSED_LATE_CHANGES = f"""
+_WITH_NIGHTLY_MARKS = f"""
 SELECT change_seq, {KEY}, change_ts, arrived_ts,
        max(change_ts) OVER (PARTITION BY source_system ORDER BY arrived_ts::DATE
                             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS mark,
        row_number() OVER (PARTITION BY {KEY} ORDER BY change_ts DESC NULLS LAST, change_seq DESC) = 1 AS is_newest
 FROM (SELECT DISTINCT * FROM doc_history)
-QUALIFY change_ts < mark - INTERVAL 10 MINUTE
+"""
+
+MISSED_LATE_CHANGES = f"SELECT * FROM ({_WITH_NIGHTLY_MARKS}) WHERE change_ts < mark - INTERVAL 10 MINUTE"
+
+LOOKBACK_TRADEOFF = f"""
+SELECT source_system, lookback_minutes,
+       count(*) FILTER (change_ts < mark - to_minutes(lookback_minutes)) AS missed_changes,
+       count(*) FILTER (change_ts < mark - to_minutes(lookback_minutes) AND is_newest) AS stale_keys
+FROM ({_WITH_NIGHTLY_MARKS}), unnest([0, 10, 60, 1440, 10080, 43200]) AS lengths(lookback_minutes)
+WHERE change_ts < mark
+GROUP BY ALL
 """
 
 SNAPSHOT_DRIFT = f"""

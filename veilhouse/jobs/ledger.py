@@ -9,7 +9,7 @@ from veilhouse.catalog.control import ControlCatalog
 from veilhouse.conventions import SYSTEM
 from veilhouse.functions.text import join_list
 from veilhouse.ledger import progress, requests
-from veilhouse.ledger.store import STEPS, RunLedger
+from veilhouse.ledger.store import RunLedger
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.warehouse import Warehouse
 
@@ -36,19 +36,20 @@ def run_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.run_scopes(FolderSource(spark, data_dir).table(RUN_LOG))
 
 
-def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_runs(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Enter the accepted runs in a ledger, and return its pending row per step and system."""
     source = FolderSource(spark, data_dir)
-    ledger = RunLedger(Warehouse.scratch(spark))
+    ledger = RunLedger(warehouse or Warehouse.scratch(spark))
     return ledger.record_runs(requests.accepted_runs(source.table(RUN_LOG)), ControlCatalog.read(source))
 
 
-def apply_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_completions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the logged completions into the pending rows, and store the result."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     source = FolderSource(spark, data_dir)
     if ignored := progress.misdirected_completions(progress.logged_completions(source.table(RUN_LOG))).count():
         log.warning("%d completions of steps 1 to 7 name no system and complete nothing", ignored)
-    return Warehouse.scratch(spark).replace(STEPS, _completed_steps(source))
+    return warehouse.replace("run_step_status", _completed_steps(source))
 
 
 def pending_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Masked views, the user directory and the time-zone dimension."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +26,14 @@ from veilhouse.operators.extract import load_full
 from veilhouse.operators.frames import union_all
 from veilhouse.operators.masking import mask_hash, mask_unless_bot, mask_user_org
 from veilhouse.plans.findings import Findings
-from veilhouse.plans.loading import extend_table, land_in_place
-from veilhouse.plans.publishing import publish_anonymized, publish_redacted, publish_timezones, store_directory
+from veilhouse.plans.loading import InPlaceLanding, extend_table
+from veilhouse.plans.publishing import (
+    Publisher,
+    publish_anonymized,
+    publish_redacted,
+    publish_timezones,
+    store_directory,
+)
 from veilhouse.plans.sharing import Grant, load_grants, provision, share
 from veilhouse.session import in_parallel
 from veilhouse.sources.folder import FolderSource
@@ -47,10 +51,9 @@ class DocumentViews:
         self._identities = IdentityTables.read(source)
         self._warehouse = warehouse
         self._systems = self.catalog.system_specs
-        self._landed = {
-            spec: land_in_place(source, warehouse, spec.table, spec.system, SNAPSHOT_TS)
-            for spec in load_table_specs(self.catalog, tables=DOCUMENT_TABLES)
-        }
+        landing = InPlaceLanding(source, warehouse, SNAPSHOT_TS)
+        specs = load_table_specs(self.catalog, tables=DOCUMENT_TABLES)
+        self._landed = {spec: landing.land(spec.table, spec.system) for spec in specs}
 
     def redacted(self) -> list[str]:
         return self._publish(publish_redacted, list(self._landed))
@@ -63,7 +66,7 @@ class DocumentViews:
     def timezones(self) -> list[str]:
         return publish_timezones(self._warehouse, self._identities, self._systems.with_timezones)
 
-    def _publish(self, publish: Callable[..., str], specs: list[TableSpec]) -> list[str]:
+    def _publish(self, publish: Publisher, specs: list[TableSpec]) -> list[str]:
         views = []
 
         def publish_one(spec: TableSpec) -> None:
@@ -75,39 +78,39 @@ class DocumentViews:
         return sorted(views)
 
 
-def redacted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def redacted_headers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the documents with every sensitive column null, and return what the view shows."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
-    landing = land_in_place(source, warehouse, HEADERS, load_ts=SNAPSHOT_TS)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    landing = InPlaceLanding(source, warehouse, SNAPSHOT_TS).land(HEADERS)
     return warehouse.table(publish_redacted(warehouse, landing, header_policy(source.schema(HEADERS).names)))
 
 
-def anonymized_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymized_headers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the documents with persons hidden but bots, technical users and their context kept."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     store_directory(warehouse, IdentityTables.read(source))
-    landing = land_in_place(source, warehouse, HEADERS, load_ts=SNAPSHOT_TS)
+    landing = InPlaceLanding(source, warehouse, SNAPSHOT_TS).land(HEADERS)
     return warehouse.table(publish_anonymized(warehouse, landing, header_policy(source.schema(HEADERS).names)))
 
 
-def anonymized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymized_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the document lines anonymized like their headers."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     store_directory(warehouse, IdentityTables.read(source))
-    landing = land_in_place(source, warehouse, LINES, load_ts=SNAPSHOT_TS)
+    landing = InPlaceLanding(source, warehouse, SNAPSHOT_TS).land(LINES)
     return warehouse.table(publish_anonymized(warehouse, landing, line_policy(source.schema(LINES).names)))
 
 
-def redacted_views_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def redacted_views_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each system's redacted document views by its own policies, and count what they show."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     views = DocumentViews(FolderSource(spark, data_dir), warehouse).redacted()
     return fill_profile(spark, {name: warehouse.table(name) for name in views})
 
 
-def anonymized_views_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymized_views_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each system's anonymized document views by its own policies, and profile what they show."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     views = DocumentViews(FolderSource(spark, data_dir), warehouse).anonymized()
     return value_profile(spark, {name: warehouse.table(name) for name in views})
 
@@ -127,13 +130,13 @@ def provision_documents(source: FolderSource, warehouse: Warehouse, use_cases: l
     return row_counts(source.spark, "use_case string, object_name string, object_type string", found)
 
 
-def refresh_anonymized(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_anonymized(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Share the anonymized documents, merge the feed into them, and return what the consumer sees then.
 
     The view masks on reading, so merged rows are never visible unmasked and nothing is masked
     twice. All that needs refreshing is its definition, to show the new change flag.
     """
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     spec = header_spec(source.schema(HEADERS).names)
     warehouse.replace(HEADERS, load_full(source.table(HEADERS), spec, SNAPSHOT_TS))
     store_directory(warehouse, IdentityTables.read(source))
@@ -167,9 +170,9 @@ def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return Directory.of(IdentityTables.read(FolderSource(spark, data_dir))).flattened()
 
 
-def timezone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def timezone_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the zone view of every time-zone system, and return what they show together."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     identities = IdentityTables.read(source)
     zoned = ControlCatalog.read(source).system_specs.with_timezones
     if not zoned:

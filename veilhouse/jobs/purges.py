@@ -15,7 +15,7 @@ from veilhouse.operators.chains import Chain, successors_of
 from veilhouse.operators.frames import build_side, finest_first, union_all
 from veilhouse.operators.retention import ChildlessRule, ParentRule, RowRule, statement_rules
 from veilhouse.plans.findings import Findings
-from veilhouse.plans.loading import land_in_place
+from veilhouse.plans.loading import InPlaceLanding
 from veilhouse.plans.purging import AUDIT_TABLE, Retention, purge_stored
 from veilhouse.session import in_parallel
 from veilhouse.sources.folder import FolderSource
@@ -26,11 +26,12 @@ from veilhouse.specs import TableSpec
 _OWN_NAMES = {table: table for table in DOCUMENT_TABLES}
 
 
-def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Purge each system's headers and lines by the catalog's rules, and list the keys that survive."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     occurring = union_all(source.table(name).select(F.lit(name).alias("table"), SYSTEM) for name in DOCUMENT_TABLES)
-    landed = {land_in_place(source, warehouse, *row): row.table for row in occurring.distinct().collect()}
+    landing = InPlaceLanding(source, warehouse)
+    landed = {landing.land(*row): row.table for row in occurring.distinct().collect()}
     Retention.of_source(source, _purged_specs(source), HORIZONS, Findings()).purge(warehouse)
     survivors = (_row_keys(warehouse.table(name), table) for name, table in landed.items())
     return union_all([_row_keys(source.table(LINES), LINES).limit(0), *survivors])
@@ -42,24 +43,31 @@ def retention_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return Retention.of_source(source, _purged_specs(source), HORIZONS, Findings()).preview(spark)
 
 
-def retention_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the rows due for deletion on two audit days to the audit table, and return that table."""
-    source, warehouse = FolderSource(spark, data_dir), Warehouse.scratch(spark)
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
     specs = _purged_specs(source)
     for as_of in (date(2025, 6, 30), date(2026, 3, 31)):
         Retention.of_source(source, specs, Horizons(as_of), Findings()).audit(warehouse)
     return warehouse.table(AUDIT_TABLE)
 
 
-def purge_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the catalog's time rules will have made due by the start of each of the next twelve months."""
+    source = FolderSource(spark, data_dir)
+    days = [HORIZONS.start_date(-months_ahead) for months_ahead in range(1, 13)]
+    return Retention.of_source(source, _purged_specs(source), HORIZONS, Findings()).forecast(spark, days)
+
+
+def purge_by_parent(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Delete the lines of aged or cancelled documents, and return the lines that are left."""
-    warehouse = _stored_documents(FolderSource(spark, data_dir))
+    warehouse = _stored_documents(FolderSource(spark, data_dir), warehouse)
     is_due = HORIZONS.bind("doc_headers.doc_date < :start_date_25 OR doc_headers.status = 'CANCELLED'")
     purge_stored(warehouse, _OWN_NAMES, [ParentRule("parent", LINES, HEADERS, LINE_OF_HEADER, is_due)])
     return warehouse.table(LINES)
 
 
-def purge_in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_in_sequence(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run four rules that build on each other over both tables, and list which rule deleted which row."""
     rules = [
         RowRule("deleted lines", LINES, ("deletion_flag = 'X'",)),
@@ -67,19 +75,20 @@ def purge_in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         ChildlessRule("emptied headers", HEADERS, LINES, LINE_OF_HEADER, "status IN ('CLOSED', 'CANCELLED')"),
         RowRule("void lines", LINES, ("quantity <= 0",)),
     ]
-    deleted = purge_stored(_stored_documents(FolderSource(spark, data_dir)), _OWN_NAMES, rules)
+    deleted = purge_stored(_stored_documents(FolderSource(spark, data_dir), warehouse), _OWN_NAMES, rules)
     return union_all(
         _row_keys(rows, rule.table).select(F.lit(rule_no).alias("rule_no"), "*")
         for rule_no, (rule, rows) in enumerate(zip(rules, deleted), 1)
     )
 
 
-def purge_with_source_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_with_source_statements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the pieces of each delete filter as DELETE statements, in order, and count what each one removed."""
-    source, warehouse, findings = FolderSource(spark, data_dir), Warehouse.scratch(spark), Findings()
+    source, warehouse, findings = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark), Findings()
     specs = [s for s in load_rule_specs(ControlCatalog.read(source), DOCUMENT_TABLES) if s.other_filter]
+    landing = InPlaceLanding(source, warehouse)
     names = {
-        system: {table: land_in_place(source, warehouse, table, system) for table in DOCUMENT_TABLES}
+        system: {table: landing.land(table, system) for table in DOCUMENT_TABLES}
         for system in {spec.system for spec in specs if spec.delete_filter}
     }
     deleted = {}
@@ -96,19 +105,20 @@ def purge_with_source_statements(spark: SparkSession, data_dir: str) -> DataFram
     return row_counts(spark, labels, deleted).withColumnRenamed("row_count", "deleted_rows")
 
 
-def cascade_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Purge aged and test documents with all that follow on from them, and list what went and why."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     headers = FolderSource(spark, data_dir).table(HEADERS)
     chain = Chain(scope=[SYSTEM, "client"], id="doc_id", link="ref_doc_id")
     purged = successors_of(headers, chain, HORIZONS.condition("doc_date < :start_date_31 OR doc_type = 'TEST'"))
     survivors = headers.join(build_side(purged), finest_first(chain.key), "left_anti")
-    Warehouse.scratch(spark).replace(HEADERS, survivors.select(*headers.columns))
+    warehouse.replace(HEADERS, survivors.select(*headers.columns))
     return purged.select(*DOCUMENT_KEY, "distance", F.col("root").alias("root_doc_id"))
 
 
-def _stored_documents(source: FolderSource) -> Warehouse:
+def _stored_documents(source: FolderSource, warehouse: Warehouse | None) -> Warehouse:
     """A warehouse whose two document tables start out showing the source's files."""
-    warehouse = Warehouse.scratch(source.spark)
+    warehouse = warehouse or Warehouse.scratch(source.spark)
     for table in DOCUMENT_TABLES:
         warehouse.attach(table, source.path(table), source.schema(table))
     return warehouse

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from veilhouse.analytics import bots, privacy, process, quality, sizing
 from veilhouse.analytics.suggestions import suggest_mask_classes
 from veilhouse.catalog.control import ControlCatalog
-from veilhouse.conventions import BOT_LIST
-from veilhouse.jobs.purchasing import HEADERS, HISTORY, LINES
+from veilhouse.catalog.tables import load_table_specs
+from veilhouse.conventions import BOT_LIST, SYSTEM
+from veilhouse.jobs.purchasing import DOCUMENT_TABLES, HEADERS, HISTORY, LINES
 from veilhouse.operators.directory import Directory, IdentityTables
+from veilhouse.operators.frames import union_all
 from veilhouse.operators.masking import mask_hash
 from veilhouse.sources.folder import FolderSource
-from veilhouse.sources.schemas import DOCUMENT_KEY
+from veilhouse.sources.schemas import DATA_TABLES, DOCUMENT_KEY
 from veilhouse.sources.scratch import materialize, scratch_folder
 
 ACCOUNTS = "user_accounts"
@@ -23,6 +25,24 @@ def source_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_integrity(source.table(HEADERS), source.table(LINES), source.table(HISTORY))
 
 
+def catalog_key_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the key which the catalog gives each requested table really identifies its rows."""
+    source = FolderSource(spark, data_dir)
+    # Systems that agree on a table's key share one scan of it.
+    systems_by_key = {}
+    for spec in load_table_specs(ControlCatalog.read(source), tables=set(DATA_TABLES) - {BOT_LIST}):
+        keys = tuple(spec.policy.keys(source.schema(spec.table).names))
+        systems_by_key.setdefault((spec.table, keys), []).append(spec.system)
+
+    def checked(table: str, keys: tuple[str, ...], systems: list[str]) -> DataFrame:
+        counts = quality.key_quality(source.table(table).filter(F.col(SYSTEM).isin(systems)), keys)
+        labels = F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns")
+        return counts.select(SYSTEM, *labels, *counts.columns[1:])
+
+    checks = [checked(table, keys, systems) for (table, keys), systems in systems_by_key.items()]
+    return union_all(checks or [checked(HEADERS, DOCUMENT_KEY, [])])
+
+
 def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per time zone, and the zones that their client's rules don't know."""
     source = FolderSource(spark, data_dir)
@@ -48,6 +68,13 @@ def small_context_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.small_context_groups(source.table(HISTORY), Directory.of(IdentityTables.read(source)))
 
 
+def pseudonym_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pseudonyms can be reversed because another system or table shows the same value in clear."""
+    source = FolderSource(spark, data_dir)
+    tables = {name: source.table(name) for name in DOCUMENT_TABLES}
+    return privacy.pseudonym_exposure(tables, ControlCatalog.read(source).policies)
+
+
 def local_change_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change's time in its user's zone, without showing the user."""
     source = FolderSource(spark, data_dir)

@@ -1,5 +1,6 @@
 """What the exact reports return, in DuckDB's SQL."""
 
+from veilhouse.jobs.catalog_sql import READ_COLUMN_POLICIES
 from veilhouse.jobs.deltas_sql import KEY
 from veilhouse.jobs.masking_sql import USER_DIRECTORY, ZONE_JOINS, ZONE_RELATIONS, hours, is_bot, user_context
 
@@ -127,3 +128,23 @@ SELECT sha1(vendor_no) AS vendor_pseudonym, count(DISTINCT ({KEY})) AS doc_count
 FROM (SELECT DISTINCT *, client_no AS client FROM doc_lines) JOIN doc_headers USING ({KEY})
 GROUP BY vendor_no
 """
+
+PSEUDONYM_EXPOSURE = f"""
+WITH cells AS (
+    SELECT 'doc_headers' AS table_name, * FROM (
+        UNPIVOT (SELECT source_system AS system, COLUMNS(*)::VARCHAR FROM doc_headers) ON * EXCLUDE (system))
+    UNION ALL
+    SELECT 'doc_lines', * FROM (
+        UNPIVOT (SELECT source_system AS system, COLUMNS(*)::VARCHAR FROM doc_lines) ON * EXCLUDE (system))),
+shown AS (FROM ({READ_COLUMN_POLICIES}) WHERE table_name IN ('doc_headers', 'doc_lines') AND NOT not_required),
+published AS (
+    SELECT shown.*, value FROM cells
+    JOIN shown ON source_system = system AND shown.table_name = cells.table_name AND column_name = name),
+in_clear AS (
+    SELECT value FROM published
+    WHERE treatment = 'clear' AND column_name IN (SELECT column_name FROM shown WHERE mask_class = 6))
+SELECT source_system, table_name, column_name, count(DISTINCT value) AS pseudonyms,
+       count(DISTINCT value) FILTER (exposed) AS exposed_pseudonyms, count(*) FILTER (exposed) AS exposed_rows
+FROM (SELECT *, value IN (FROM in_clear) AS exposed FROM published WHERE mask_class = 6)
+GROUP BY ALL
+"""

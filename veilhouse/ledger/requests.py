@@ -50,6 +50,8 @@ class RunRequest:
     def __post_init__(self):
         for step in self.effective_steps:
             self.mode_of(step).check(self.scope)
+        if self.row_cap < 0:
+            raise ScopeError("a row cap cannot be negative")
         if not self.effective_steps:
             raise ScopeError(f"none of the steps {list(map(int, self.steps))} can run in this scope")
 

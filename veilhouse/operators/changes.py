@@ -21,6 +21,11 @@ LOOKBACK = timedelta(minutes=10)
 MAX_INLINED_MARKS = 128
 
 
+def with_change_flag(rows: DataFrame) -> DataFrame:
+    """The rows with a null ``dml_flag``, unless they have that column already."""
+    return rows if DML_FLAG in rows.columns else rows.withColumn(DML_FLAG, F.lit(None).cast("string"))
+
+
 def high_water_marks(target: DataFrame) -> DataFrame:
     """The newest change time that each system has loaded, as ``mark``."""
     return target.groupBy(SYSTEM).agg(F.max(CHANGE_TS).alias("mark"))
@@ -96,9 +101,7 @@ def load_delta(
     The load filters do not apply to changes, since a change may move a row out of their scope; the
     purge removes such rows. A cap takes the oldest changes, so the mark never passes unread ones.
     """
-    order_by = _shared(CHANGE_ORDER, feed)
-    if DML_FLAG not in target.columns:
-        target = target.withColumn(DML_FLAG, F.lit(None).cast("string"))
+    order_by, target = _shared(CHANGE_ORDER, feed), with_change_flag(target)
     needed = [name for name in feed.columns if name in target.columns or name in order_by]
     changes = changes_since(feed, target, lookback).select(*map(quoted, needed))
     if row_cap:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.errors import AnalysisException, PySparkException
 
@@ -16,27 +17,48 @@ log = logging.getLogger("veilhouse")
 DATA_EXCEPTION = "22"
 
 
+class Status(StrEnum):
+    """What is wrong."""
+
+    CONFLICT = "conflict"
+    INVALID = "invalid"
+    REJECTED = "rejected"
+    NO_KEY = "no_key"
+    MISSING_VIEW = "missing_view"
+    INCOMPLETE = "incomplete"
+
+
 @dataclass(frozen=True)
 class Finding:
     """Why a table or view was skipped, or deserves a look."""
 
     system: str | None
     subject: str
-    status: str
+    status: Status
     detail: str
 
+    @property
+    def is_skip(self) -> bool:
+        """Whether something that the catalog asks for was not done."""
+        return self.status is not Status.INCOMPLETE
+
+    def __str__(self) -> str:
+        return f"{self.subject} of system {self.system}: {self.status} ({self.detail})"
+
 
 class Findings(list[Finding]):
-    """The findings of one run. Each is logged as it is added."""
+    """The findings of one run."""
 
-    def add(self, system: str | None, subject: str, status: str, detail: str, level: int = logging.WARNING) -> None:
-        log.log(level, "%s of system %s: %s (%s)", subject, system, status, detail)
-        self.append(Finding(system, subject, status, detail))
+    def add(self, system: str | None, subject: str, status: Status, detail: str) -> None:
+        """Keep a finding and log it: as an error if something was skipped, else as a warning."""
+        finding = Finding(system, subject, status, detail)
+        log.log(logging.ERROR if finding.is_skip else logging.WARNING, "%s", finding)
+        self.append(finding)
 
     def conflicts(self, spec: TableSpec) -> bool:
         """Whether use cases disagree on the table's rules, which is then reported."""
         if spec.has_conflict:
-            self.add(spec.system, spec.table, "conflict", "its requests differ in their rules")
+            self.add(spec.system, spec.table, Status.CONFLICT, "its requests differ in their rules")
         return spec.has_conflict
 
     @contextmanager
@@ -48,10 +70,10 @@ class Findings(list[Finding]):
         try:
             yield
         except PolicyError as error:
-            self.add(spec.system, spec.table, "rejected", str(error))
+            self.add(spec.system, spec.table, Status.REJECTED, str(error))
         except RuleError as error:
-            self.add(spec.system, spec.table, "invalid", str(error))
+            self.add(spec.system, spec.table, Status.INVALID, str(error))
         except PySparkException as error:
             if not (isinstance(error, AnalysisException) or (error.getSqlState() or "").startswith(DATA_EXCEPTION)):
                 raise
-            self.add(spec.system, spec.table, "invalid", str(error).strip().partition("\n")[0])
+            self.add(spec.system, spec.table, Status.INVALID, str(error).strip().partition("\n")[0])

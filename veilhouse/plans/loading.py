@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 from veilhouse.conventions import CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM, landing_name
 from veilhouse.functions.horizons import Horizons
 from veilhouse.functions.sql import literal
-from veilhouse.operators.changes import load_delta
+from veilhouse.operators.changes import load_delta, with_change_flag
 from veilhouse.operators.extract import load_full
 from veilhouse.operators.frames import union_all
-from veilhouse.plans.findings import Findings
+from veilhouse.plans.findings import Findings, Status
 from veilhouse.sources.base import Source
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.scratch import local_table
@@ -65,32 +65,45 @@ def land_table(
     row_cap: int = 0,
     staged: bool = False,
 ) -> None:
-    """Replace, or only stage, one system's landing table. A faulty spec is reported and writes nothing."""
+    """Replace, or only stage, one system's landing table. A faulty spec is reported and writes nothing.
+
+    A table that has the change flag keeps it, so that its views work throughout.
+    """
     if findings.conflicts(spec):
         return
     rows = source.snapshot(spec.system, spec.table)
     has_parent = spec.parent_table and source.offers(spec.system, spec.parent_table)
     parents = source.snapshot(spec.system, spec.parent_table) if has_parent else None
-    store = warehouse.stage if staged else warehouse.replace
+    name, store = landing_name(spec.table, spec.system), warehouse.stage if staged else warehouse.replace
+    is_extended = warehouse.exists(name) and DML_FLAG in warehouse.table(name).columns
     with findings.watching(spec):
-        store(landing_name(spec.table, spec.system), load_full(rows, spec.bound(horizons), load_ts, parents, row_cap))
+        loaded = load_full(rows, spec.bound(horizons), load_ts, parents, row_cap)
+        store(name, with_change_flag(loaded) if is_extended else loaded)
 
 
-def land_in_place(
-    source: FolderSource, warehouse: Warehouse, table: str, system: str | None = None, load_ts: datetime | None = None
-) -> str:
-    """Land a Parquet table unfiltered without copying it, as a view of its files. Returns the name.
+class InPlaceLanding:
+    """Lands Parquet tables unfiltered without copying them, as views of their files.
 
-    The source's files are only ever read: replacing the landing table later writes elsewhere.
+    The source's files are only ever read: replacing such a landing table later writes elsewhere.
     """
-    files = f"{table}_FILES"
-    if not warehouse.exists(files):
-        warehouse.attach(files, source.path(table), source.schema(table))
-    name = table if system is None else landing_name(table, system)
-    stamp = f", {literal(load_ts)} AS {LOAD_TS}" if load_ts else ""
-    only_system = "" if system is None else f" WHERE {SYSTEM} = {literal(system)}"
-    warehouse.publish_view(name, f"SELECT *{stamp} FROM {warehouse.qualified(files)}{only_system}")
-    return name
+
+    def __init__(self, source: FolderSource, warehouse: Warehouse, load_ts: datetime | None = None):
+        self._source = source
+        self._warehouse = warehouse
+        self._columns = f"*, {literal(load_ts)} AS {LOAD_TS}" if load_ts else "*"
+        self._attached: set[str] = set()
+
+    def land(self, table: str, system: str | None = None) -> str:
+        """Land one system's rows of a table, or those of all systems, and return the landing name."""
+        files = f"{table}_FILES"
+        if table not in self._attached:
+            self._warehouse.attach(files, self._source.path(table), self._source.schema(table))
+            self._attached.add(table)
+        name = table if system is None else landing_name(table, system)
+        rows = f"SELECT {self._columns} FROM {self._warehouse.qualified(files)}"
+        self._warehouse.drop(name)
+        self._warehouse.publish_view(name, rows if system is None else f"{rows} WHERE {SYSTEM} = {literal(system)}")
+        return name
 
 
 def extend_table(warehouse: Warehouse, name: str) -> None:
@@ -109,7 +122,7 @@ def merge_table(
     stored = warehouse.table(name)
     keys = [key for key in source.feed_key(spec.table) or spec.policy.keys(feed.columns) if key != SYSTEM]
     if not keys or not {*keys, CHANGE_TS} <= set(stored.columns):
-        findings.add(spec.system, spec.table, "no_key", "changes cannot be merged without a key and a change time")
+        findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs a key and a change time")
         return
     # Marks are kept per system, also for a table whose policy leaves that column out.
     target = stored if SYSTEM in stored.columns else stored.withColumn(SYSTEM, F.lit(spec.system))

@@ -1,11 +1,13 @@
 """Step 4: deleting aged and out-of-scope rows, or only counting them."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilhouse.conventions import landing_name
+from veilhouse.conventions import SYSTEM, landing_name
 from veilhouse.functions.horizons import Horizons
 from veilhouse.operators.retention import (
     Rule,
@@ -16,7 +18,7 @@ from veilhouse.operators.retention import (
     purge_sequence,
     retention_rules,
 )
-from veilhouse.plans.findings import Findings
+from veilhouse.plans.findings import Findings, Status
 from veilhouse.session import in_parallel
 from veilhouse.sources.base import Source
 from veilhouse.sources.scratch import local_table
@@ -45,7 +47,7 @@ class Retention:
         self._rules: dict[TableSpec, list[Rule]] = {}
         for spec in specs:
             for field in missing_delete_filters(spec):
-                findings.add(spec.system, spec.table, "incomplete", f"a load filter is set, but {field} is not")
+                findings.add(spec.system, spec.table, Status.INCOMPLETE, f"a load filter is set, but {field} is not")
             if not findings.conflicts(spec) and (rules := retention_rules(spec.bound(horizons))):
                 self._rules[spec] = rules
 
@@ -78,26 +80,41 @@ class Retention:
             warehouse.attach(landing_name(spec.table, spec.system), *written[spec])
 
     def preview(self, spark: SparkSession) -> DataFrame:
-        """How many rows each rule would delete. Nothing is written.
+        """How many rows each rule would delete. Nothing is written."""
+        return self._count_hits(spark, self._rules)
+
+    def forecast(self, spark: SparkSession, days: Sequence[date]) -> DataFrame:
+        """How many of today's rows the time rules will have made due by each ``as_of`` day, in one scan per table."""
+        rules = {}
+        for spec in self._rules:
+            for day in days:
+                then = retention_rules(spec.bound(replace(self._horizons, as_of=day)))
+                if aged := [replace(rule, name=day.isoformat()) for rule in then if rule.name == "time"]:
+                    rules.setdefault(spec, []).extend(aged)
+        return self._count_hits(spark, rules).selectExpr(
+            SYSTEM, "table_name", "date(rule_name) AS as_of", "row_count AS due_rows", "table_rows"
+        )
 
-        Tables are counted by separate, concurrent jobs, so that a rule which fails on some row
-        takes only its own table out of the result. Each job returns one row per rule.
+    def audit(self, warehouse: Warehouse) -> None:
+        """Append the preview's counts to the lasting audit table, under the as-of day."""
+        counts = self.preview(warehouse.spark).drop("table_rows")
+        warehouse.append(AUDIT_TABLE, counts.select(F.lit(self._horizons.as_of).alias("as_of"), "*").coalesce(1))
+
+    def _count_hits(self, spark: SparkSession, rules: Mapping[TableSpec, Sequence[Rule]]) -> DataFrame:
+        """Tables are counted by separate, concurrent jobs, each of which returns one row per rule.
+
+        A rule that fails on some row thus takes only its own table out of the result.
         """
         counts = []
 
-        def count_hits(spec: TableSpec) -> None:
+        def count_table(spec: TableSpec) -> None:
             with self._findings.watching(spec):
-                per_rule = purge_preview(self._tables[spec.system], spec.table, self._rules[spec]).collect()
+                per_rule = purge_preview(self._tables[spec.system], spec.table, rules[spec]).collect()
                 counts.extend([(spec.system, spec.table, *row) for row in per_rule])
 
-        in_parallel(spark, count_hits, self._rules)
+        in_parallel(spark, count_table, rules)
         return local_table(spark, sorted(counts), _PREVIEW)
 
-    def audit(self, warehouse: Warehouse) -> None:
-        """Append the preview's counts to the lasting audit table, under the as-of day."""
-        counts = self.preview(warehouse.spark).drop("table_rows")
-        warehouse.append(AUDIT_TABLE, counts.select(F.lit(self._horizons.as_of).alias("as_of"), "*").coalesce(1))
-
     def _ancestor_count(self, spec: TableSpec) -> int:
         parent_of = {other.table: other.parent_table for other in self._rules if other.system == spec.system}
         ancestors, table = set(), spec.parent_table
