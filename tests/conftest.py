@@ -1,15 +1,22 @@
 """The session and the data folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.support import NO_BROADCAST, settings
 from veilhouse import Warehouse, build_session
+from veilhouse.cli import batch_jobs
+from veilhouse.sources.scratch import local_table
+
+# The tests spend their time planning many small queries, which these options speed up.
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC -Xms4g"
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -49,7 +56,7 @@ def awkward_dir(tmp_path_factory, sample_dir) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request, spark) -> Iterator[str]:
     """The sample tables as they are, and awkward ones as on a cluster where nothing fits a broadcast."""
     harsh = {**NO_BROADCAST, "spark.sql.session.timeZone": "Europe/Berlin"}
@@ -57,6 +64,34 @@ def data_dir(request, spark) -> Iterator[str]:
         yield request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def job_results(request, spark, data_dir) -> dict[str, Future[pa.Table]]:
+    """Runs the jobs that a module's selected tests are marked with. They are small, so side by side."""
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(mark.args[0] for item in own_tests for mark in item.iter_markers("job"))
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), batch_jobs()[name]) for name in names}
+
+
+@pytest.fixture
+def result(request, job_results) -> pa.Table:
+    """The rows of the job that the test is marked with."""
+    return job_results[request.node.get_closest_marker("job").args[0]].result()
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark) -> Iterator[None]:
+    """Runs a test twice: as for small join partners, and as for partners of any size."""
+    with settings(spark, NO_BROADCAST if request.param == "shuffled" else {}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def table(spark) -> Callable[..., DataFrame]:
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, *rows: local_table(spark, rows, schema)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

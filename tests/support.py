@@ -34,7 +34,7 @@ def bag(rows: DataFrame | pa.Table | Iterable) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | Iterable) -> None:
+def assert_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | Iterable) -> None:
     """Both have the same rows, equally often, in any order."""
     have, want = bag(actual), bag(expected)
     surplus, missing = list(have - want), list(want - have)

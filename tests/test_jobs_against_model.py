@@ -1,8 +1,12 @@
 """Jobs whose rules come from the catalog agree with doing the same table by table in DuckDB."""
 
+from datetime import date
+
+import pytest
+
 from tests.model import DOCUMENTS, START_DATES, Model, with_document_views
-from tests.support import assert_rows
-from veilhouse.jobs import catalog_sql, loads, masking, purges, runs
+from tests.support import assert_rows, bag
+from veilhouse.jobs import catalog_sql
 from veilhouse.sources.schemas import DATA_TABLES
 
 
@@ -26,7 +30,8 @@ def expected_preview(model: Model) -> list[tuple]:
     return counts
 
 
-def test_full_load_catalog(spark, data_dir):
+@pytest.mark.job("full_load_catalog")
+def test_full_load_catalog(data_dir, result):
     model = Model(data_dir)
     expected = []
     for key in model.specs:
@@ -34,19 +39,22 @@ def test_full_load_catalog(spark, data_dir):
         shape = (model.count(rows), len(model.columns(rows)) - 1) if rows else (None, None)
         expected.append((*key, landing_table(*key), status, *shape))
     assert {row[3] for row in expected} == {"loaded", "conflict", "invalid"}
-    assert_rows(loads.full_load_catalog(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_retention_preview(spark, data_dir):
-    assert_rows(purges.retention_preview(spark, data_dir), expected_preview(Model(data_dir)))
+@pytest.mark.job("retention_preview")
+def test_retention_preview(data_dir, result):
+    assert_rows(result, expected_preview(Model(data_dir)))
 
 
-def test_retention_audit(spark, data_dir):
+@pytest.mark.job("retention_audit")
+def test_retention_audit(data_dir, result):
     expected = [(as_of, *row[:-1]) for as_of in START_DATES for row in expected_preview(Model(data_dir, as_of))]
-    assert_rows(purges.retention_audit(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_retention_purge(spark, data_dir):
+@pytest.mark.job("retention_purge")
+def test_retention_purge(data_dir, result):
     model = with_everything_landed(Model(data_dir))
     model.purge()
     keys = {"doc_headers": "client, doc_id, NULL", "doc_lines": "client_no, doc_id, line_no"}
@@ -56,32 +64,34 @@ def test_retention_purge(spark, data_dir):
         if table in keys
         for row in model.db.sql(f"SELECT '{table}', source_system, {keys[table]} FROM {rows}").fetchall()
     ]
-    assert_rows(purges.retention_purge(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_statements_delete_each_row_once(spark, data_dir):
+@pytest.mark.job("purge_with_source_statements")
+def test_statements_delete_each_row_once(data_dir, result):
     model = with_everything_landed(Model(data_dir))
-    report = sorted(purges.purge_with_source_statements(spark, data_dir).collect())
-    assert max(row.statement_no for row in report) > 1
-    for row in report:
-        stored = model.landed[row.source_system, row.table_name]
-        statement = row.statement.replace("DELETE FROM", f"DELETE FROM {stored} AS", 1)
-        assert model.db.execute(statement).fetchone()[0] == row.deleted_rows
+    assert max(result["statement_no"].to_pylist()) > 1
+    for system, table, _, statement, deleted_rows in sorted(bag(result).elements()):
+        on_model = statement.replace("DELETE FROM", f"DELETE FROM {model.landed[system, table]} AS", 1)
+        assert model.db.execute(on_model).fetchone()[0] == deleted_rows
 
 
-def test_redacted_views_catalog(spark, data_dir):
+@pytest.mark.job("redacted_views_catalog")
+def test_redacted_views_catalog(data_dir, result):
     model = with_document_views(data_dir)
     expected = model.fill_profile([name for name in model.views if name.endswith("_PERF")])
-    assert_rows(masking.redacted_views_catalog(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_anonymized_views_catalog(spark, data_dir):
+@pytest.mark.job("anonymized_views_catalog")
+def test_anonymized_views_catalog(data_dir, result):
     model = with_document_views(data_dir)
     expected = model.value_profile([name for name in model.views if name.endswith("_ANON")])
-    assert_rows(masking.anonymized_views_catalog(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_run_use_case(spark, data_dir):
+@pytest.mark.job("run_use_case")
+def test_run_use_case(data_dir, result):
     model = Model(data_dir)
     requests = "SELECT source_system, table_name FROM table_requests WHERE use_case = 'UC_PURCHASING'"
     requested = set(model.db.sql(requests).fetchall())
@@ -92,13 +102,15 @@ def test_run_use_case(spark, data_dir):
     model.publish_timezones()
 
     sensitive = {row[:2] for row in model.db.sql(catalog_sql.SENSITIVE_TABLES).fetchall()}
-    granted = {f"Z_TIMEZONES_{system}" for system, _ in requested}
-    granted |= {landing_table(*key) + "_PERF" for key in requested}
-    granted |= {landing_table(*key) + "_ANON" for key in requested & sensitive}
-    assert_rows(runs.run_use_case(spark, data_dir), model.fill_profile(list(granted & set(model.views))))
+    registered = {key for key in requested if key[0] in model.systems}
+    granted = {f"Z_TIMEZONES_{system}" for system, _ in registered}
+    granted |= {landing_table(*key) + "_PERF" for key in registered}
+    granted |= {landing_table(*key) + "_ANON" for key in registered & sensitive}
+    assert_rows(result, model.fill_profile(list(granted & set(model.views))))
 
 
-def test_run_systems(spark, data_dir):
+@pytest.mark.job("run_systems")
+def test_run_systems(data_dir, result):
     model, systems = Model(data_dir), ("S01", "S02", "S03", "S04")
     for system, table in model.specs:
         if system in systems:
@@ -113,10 +125,11 @@ def test_run_systems(spark, data_dir):
         for ending, kind in (("", "timezones"), ("_PERF", "redacted"), ("_ANON", "anonymized")):
             names = [name for name in model.views if name.endswith(f"_{system}{ending}")]
             expected += [(system, name, kind, model.count(model.views[name])) for name in names]
-    assert_rows(runs.run_systems(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_resume_stopped_run(spark, data_dir):
+@pytest.mark.job("resume_stopped_run")
+def test_resume_stopped_run(data_dir, result):
     model = Model(data_dir)
     systems = sorted(system for (system,) in model.db.sql("SELECT DISTINCT source_system FROM doc_headers").fetchall())
     for system in systems:
@@ -129,4 +142,26 @@ def test_resume_stopped_run(spark, data_dir):
         for step in (1, 2, 3, 6)
         for system in systems
     ]
-    assert_rows(runs.resume_stopped_run(spark, data_dir), expected)
+    assert_rows(result, expected)
+
+
+@pytest.mark.job("catalog_key_quality")
+def test_catalog_key_quality(data_dir, result):
+    model = Model(data_dir)
+    expected = []
+    for (system, table), spec in model.specs.items():
+        rows = model.snapshot(system, table)
+        if table != "bot_list" and model.count(rows):
+            keys = [key for key in spec["key_columns"].split(",") if key in model.columns(rows)]
+            has_null = " OR ".join(["false", *(f"{key} IS NULL" for key in keys)])
+            per_key = f"SELECT 1 FROM (SELECT DISTINCT * FROM {rows}) GROUP BY {', '.join(['source_system', *keys])}"
+            counts = [model.count(f"({per_key} HAVING {test})") for test in ("true", "count(*) > 1", has_null)]
+            expected.append((system, table, ",".join(keys), model.count(rows), *counts))
+    assert_rows(result, expected)
+
+
+@pytest.mark.job("retention_forecast")
+def test_retention_forecast_agrees_with_a_preview_in_that_month(data_dir, result):
+    forecast = [(*row[:2], *row[3:]) for row in bag(result).elements() if row[2] == date(2026, 3, 1)]
+    preview = expected_preview(Model(data_dir, date(2026, 3, 31)))
+    assert_rows(forecast, [(*row[:2], *row[3:]) for row in preview if row[2] == "time"])

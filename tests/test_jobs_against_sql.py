@@ -12,11 +12,10 @@ def stated_jobs():
         jobs, statements = (vars(import_module(f"veilhouse.jobs.{area}{suffix}")) for suffix in ("", "_sql"))
         for name, sql in statements.items():
             if name.isupper() and callable(jobs.get(name.lower())):
-                yield pytest.param(jobs[name.lower()], sql, id=name.lower())
+                yield pytest.param(sql, id=name.lower(), marks=pytest.mark.job(name.lower()))
 
 
-@pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    result = job(spark, data_dir).toArrow()
+@pytest.mark.parametrize("sql", list(stated_jobs()))
+def test_job_matches_its_sql(data_dir, result, sql):
     assert result.num_rows > 0
     assert_same_rows(result, duckdb_over(data_dir), sql)
