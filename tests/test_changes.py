@@ -22,7 +22,8 @@ def at(hour: int, minute: int = 0) -> datetime:
 
 @pytest.fixture
 def target(table):
-    return table(TARGET, *(("S", key, "old", at(12 if key in (1, 7) else 11), FULL) for key in (1, 2, 3, 4, 6, 7, None)))
+    hours = {1: 12, 2: 11, 3: 11, 4: 11, 6: 11, 7: 12, None: 11}
+    return table(TARGET, *(("S", key, "old", at(hour), FULL) for key, hour in hours.items()))
 
 
 @pytest.fixture

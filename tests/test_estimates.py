@@ -101,5 +101,4 @@ def test_suggested_classes_match_a_vote_by_name_on_held_out_tables(spark, larger
 def test_held_out_classes_do_not_influence_suggestions(spark, larger_dir):
     policies = ControlCatalog.read(FolderSource(spark, larger_dir)).policies
     erased = policies.withColumn("treatment", F.when(~is_held_out("table_name"), F.col("treatment")))
-    with_labels, without = (suggest_mask_classes(rows).drop("given_class", "needs_review") for rows in (policies, erased))
-    assert_rows(with_labels, without)
+    assert_rows(*(suggest_mask_classes(rows).drop("given_class", "needs_review") for rows in (policies, erased)))

@@ -122,7 +122,7 @@ def test_column_order_and_a_masked_client(table, directory):
     redacted = masking.redact(rows, policy, delta=True)
     assert redacted.columns == ["source_system", "hashed", "client", "who", "load_ts", "dml_flag"]
     anonymized = masking.anonymize(rows, policy, directory)
-    assert anonymized.columns == ["source_system", "client", "who", "hashed", "timezone_who", "user_type_who", "load_ts"]
+    assert anonymized.columns == "source_system client who hashed timezone_who user_type_who load_ts".split()
     assert_rows(anonymized.select("client", "who"), [(None, "BATCH")])
 
 
