@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import write_awkward_tables
-from tests.support import NO_BROADCAST, settings
+from tests.support import NO_BROADCAST
 from veilhouse import Warehouse, build_session
 from veilhouse.cli import batch_jobs
+from veilhouse.session import temporary_settings
 from veilhouse.sources.scratch import local_table
 
 # The tests spend their time planning many small queries, which these options speed up.
@@ -60,7 +61,7 @@ def awkward_dir(tmp_path_factory, sample_dir) -> str:
 def data_dir(request, spark) -> Iterator[str]:
     """The sample tables as they are, and awkward ones as on a cluster where nothing fits a broadcast."""
     harsh = {**NO_BROADCAST, "spark.sql.session.timeZone": "Europe/Berlin"}
-    with settings(spark, harsh if request.param == "awkward" else {}):
+    with temporary_settings(spark, harsh if request.param == "awkward" else {}):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 
@@ -82,7 +83,7 @@ def result(request, job_results) -> pa.Table:
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, spark) -> Iterator[None]:
     """Runs a test twice: as for small join partners, and as for partners of any size."""
-    with settings(spark, NO_BROADCAST if request.param == "shuffled" else {}):
+    with temporary_settings(spark, NO_BROADCAST if request.param == "shuffled" else {}):
         yield
 
 

@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, plan_of, settings
+from tests.support import assert_rows, plan_of
 from veilhouse import FolderSource, Horizons, TablePolicy, TableSpec
 from veilhouse.errors import RuleError
 from veilhouse.jobs.purchasing import header_spec
 from veilhouse.operators.extract import cap_rows, filter_by_parent, load_full, select_required
+from veilhouse.session import temporary_settings
 
 LOADED_AT = datetime(2025, 4, 1)
 
@@ -64,7 +65,7 @@ def test_a_parent_needs_a_join_condition(table):
 @pytest.mark.parametrize("group_limit_threshold", ["1000", "1"])
 def test_a_cap_takes_the_first_distinct_rows_of_each_system(spark, table, group_limit_threshold):
     rows = table("source_system string, id int", ("A", 3), ("A", 1), ("A", 1), ("A", 2), ("B", 9))
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": group_limit_threshold}):
+    with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": group_limit_threshold}):
         assert_rows(cap_rows(rows, 2, ["id"]), [("A", 1), ("A", 2), ("B", 9)])
     assert cap_rows(rows, 0) is rows
 

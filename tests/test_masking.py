@@ -5,13 +5,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_rows, plan_of, settings
+from tests.support import NO_BROADCAST, assert_rows, plan_of
 from veilhouse import Directory, FolderSource, IdentityTables, MaskClass, TablePolicy
 from veilhouse.errors import PolicyError
 from veilhouse.jobs.purchasing import header_policy
 from veilhouse.operators import masking
 from veilhouse.operators.directory import lookup_bot, lookup_default_zone, lookup_org, lookup_user
 from veilhouse.plans.publishing import publish_anonymized, publish_redacted, store_directory
+from veilhouse.session import temporary_settings
 
 USE = "source_system string, client string, who string"
 
@@ -156,7 +157,7 @@ def test_a_salted_view_is_right_and_reads_only_what_a_query_needs(spark, awkward
     store_directory(warehouse, identities)
     expected = masking.anonymize(feed, policy, Directory.build(identities)).collect()
 
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         view = warehouse.table(publish_anonymized(warehouse, "feed", policy))
         assert "salt" in plan_of(view)
         assert_rows(view, expected)

@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_rows, plan_of, settings
+from tests.support import NO_BROADCAST, assert_rows, plan_of
+from veilhouse import FolderSource, IdentityTables, MaskClass, TablePolicy
 from veilhouse.operators.frames import build_side, estimated_bytes
+from veilhouse.operators.links import Link
 from veilhouse.operators.sequence import in_sequence
 from veilhouse.operators.skew import find_hot_keys, lookup
+from veilhouse.plans.publishing import publish_anonymized, store_directory
+from veilhouse.session import temporary_settings
 
 ROWS = 60_000
 HOT_ROWS = ROWS // 3
@@ -19,7 +23,7 @@ HOT_ROWS = ROWS // 3
 @pytest.fixture(autouse=True)
 def many_partitions_and_no_broadcast(spark):
     partitions = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, NO_BROADCAST | partitions):
+    with temporary_settings(spark, NO_BROADCAST | partitions):
         yield
 
 
@@ -49,11 +53,30 @@ def test_a_salted_join_returns_the_rows_of_a_plain_one_from_even_partitions(spar
     assert largest_partition(joined) < HOT_ROWS / 3
 
 
-@pytest.mark.parametrize(("share", "join"), [(1, "BroadcastHash"), (1 / 16, "ShuffledHash"), (1 / 64, "SortMerge")])
+@pytest.mark.parametrize(("share", "join"), [(1, "BroadcastHash"), (1 / 8, "ShuffledHash"), (1 / 9, "SortMerge")])
 def test_the_size_of_a_partner_decides_on_the_join(spark, share, join):
-    partners = spark.range(ROWS)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(int(estimated_bytes(partners) * share))}):
-        assert join in plan_of(spark.range(10 * ROWS).join(build_side(partners), "id", "left"))
+    rows, partners = spark.range(10 * ROWS), spark.range(ROWS)
+    limit = int(estimated_bytes(partners) * share)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        assert join in plan_of(rows.join(build_side(partners, rows), "id", "left"))
+
+
+@pytest.mark.parametrize(("condition", "is_salted"), [("row.key = other.key", True), ("(row.key = other.key)", False)])
+def test_a_link_is_salted_only_if_that_copies_few_partners(spark, skewed, condition, is_salted):
+    rows = skewed.withColumn("source_system", F.lit("S"))
+    others = spark.range(ROWS).selectExpr("id AS key", "'S' AS source_system")
+    matched, unmatched = Link("row", "other", condition).split(rows, others)
+    assert ("salt" in plan_of(matched)) == is_salted
+    assert (matched.count(), unmatched.count()) == (2 * HOT_ROWS, HOT_ROWS)
+
+
+def test_an_anonymized_view_spreads_the_copies_of_one_row(spark, skewed, sample_dir, warehouse):
+    store_directory(warehouse, IdentityTables.read(FolderSource(spark, sample_dir)))
+    warehouse.replace("t", skewed)
+    view = warehouse.table(publish_anonymized(warehouse, "t", TablePolicy.of(["key"], {"key": MaskClass.BOT_ONLY})))
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "32"}):
+        assert largest_partition(view) < HOT_ROWS / 3
+    assert_rows(view, ROWS * [(None, "A")])
 
 
 def test_sequences_match_sorting_each_key_in_python(table):

@@ -26,7 +26,7 @@ FEATURES = ("volume", "weekend_share", "hour_focus", "quick_share", "reaction_ti
 def user_behaviour(feed: DataFrame, bots: DataFrame) -> DataFrame:
     """Per user id with enough changes: ``changes``, the ``FEATURES``, ``is_listed`` and ``held_out``.
 
-    Bots work round the clock and react to a document's previous change within minutes. ``hour_focus``
+    Bots work day and night and react to a document's previous change within minutes. ``hour_focus``
     measures how much activity bunches around one time of day, whichever that is in the user's zone.
     """
     # Counting backwards makes a document's previous change the next row.

@@ -10,7 +10,7 @@ from veilhouse.conventions import ARRIVED_TS, CHANGE_ORDER, CHANGE_SEQ, CHANGE_T
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.times import time_literal
 from veilhouse.operators.changes import LOOKBACK, high_water_marks, latest_per_key
-from veilhouse.operators.frames import build_side, finest_first
+from veilhouse.operators.frames import finest_first
 from veilhouse.operators.sequence import in_sequence
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import materialize
@@ -106,7 +106,7 @@ def snapshot_drift(
         .otherwise("snapshot_older")
     )
     return (
-        by_feed.join(build_side(by_snapshot), finest_first(keys), "left")
+        by_feed.join(by_snapshot, finest_first(keys), "left")
         .select(*keys, verdict.alias("verdict"), snapshot_ts, feed_ts)
         .dropna(subset="verdict")
     )

@@ -69,7 +69,7 @@ def load_merge_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
     stored = warehouse.replace(HEADERS, load_full(headers, spec, SNAPSHOT_TS))
     stored = warehouse.replace(HEADERS, load_delta(stored, source.table(HISTORY), DOCUMENT_KEY, DELTA_TS))
-    return warehouse.replace(HEADERS, out_of_scope.survivors({HEADERS: stored})).drop(LOAD_TS)
+    return warehouse.replace(HEADERS, out_of_scope.apply({HEADERS: stored}).survivors).drop(LOAD_TS)
 
 
 def changes_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def cascade_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     headers = FolderSource(spark, data_dir).table(HEADERS)
     chain = Chain(scope=[SYSTEM, "client"], id="doc_id", link="ref_doc_id")
     purged = successors_of(headers, chain, HORIZONS.condition("doc_date < :start_date_31 OR doc_type = 'TEST'"))
-    survivors = headers.join(build_side(purged), finest_first(chain.key), "left_anti")
+    survivors = headers.join(build_side(purged, headers), finest_first(chain.key), "left_anti")
     warehouse.replace(HEADERS, survivors.select(*headers.columns))
     return purged.select(*DOCUMENT_KEY, "distance", F.col("root").alias("root_doc_id"))
 

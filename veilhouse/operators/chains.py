@@ -77,7 +77,7 @@ def with_predecessors(rows: DataFrame, chain: Chain, is_wanted: Column) -> DataF
 
     key = finest_first(chain.key)
     distances = union_all(reached).groupBy(*key).agg(F.min("distance").cast("int").alias("distance"))
-    needed = others.join(build_side(distances), key).select(*map(quoted, rows.columns), "distance")
+    needed = others.join(build_side(distances, others), key).select(*map(quoted, rows.columns), "distance")
     return wanted.withColumn("distance", F.lit(0)).unionByName(needed)
 
 

@@ -71,7 +71,7 @@ def upsert(
     newest = materialize(_newest(target, changes, keys, order_by))
     compared = list(map(quoted, [*keys, *_shared(order_by, target)]))
     if not fits_broadcast(newest.select(*compared)):
-        return _compare(target, build_side(newest), keys, order_by).drop("outcome")
+        return _compare(target, build_side(newest, target), keys, order_by).drop("outcome")
 
     same_key, change_wins = _same_key(keys), _change_wins(target, order_by)
     versions = F.broadcast(newest.select(*compared).alias("change"))

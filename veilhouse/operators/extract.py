@@ -45,7 +45,8 @@ def filter_by_parent(rows: DataFrame, parents: DataFrame | None, spec: TableSpec
         raise RuleError(f"parent table {spec.parent_table} has no join condition")
     if parents is None:
         raise RuleError(f"parent table {spec.parent_table} is not available")
-    return Link(spec.table, spec.parent_table, spec.join_condition, spec.parent_filter).matched(rows, parents)
+    matched, _ = Link(spec.table, spec.parent_table, spec.join_condition, spec.parent_filter).split(rows, parents)
+    return matched
 
 
 def cap_rows(rows: DataFrame, cap: int, order_by: Sequence[str] = ()) -> DataFrame:

@@ -48,20 +48,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return not rows.isStreaming and estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
-def fits_hash_join(rows: DataFrame) -> bool:
-    """Whether each shuffle partition of evenly spread ``rows`` is within that same limit."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession) * shuffle_partitions(rows.sparkSession)
+def fits_hash_join(partners: DataFrame, rows: DataFrame) -> bool:
+    """Whether evenly spread ``partners`` are much smaller than ``rows``, and each partition of them is small.
+
+    Tasks share a broadcast but not their hash tables, so a partition gets a quarter of its limit.
+    """
+    size, spark = estimated_bytes(partners), partners.sparkSession
+    fits_memory = size / shuffle_partitions(spark) <= _broadcast_limit(spark) / 4
+    return fits_memory and not rows.isStreaming and 2 * size <= estimated_bytes(rows)
 
 
-def build_side(rows: DataFrame) -> DataFrame:
-    """``rows``, which have one row per join key, marked for the cheapest join that their size allows.
+def build_side(partners: DataFrame, rows: DataFrame) -> DataFrame:
+    """``partners``, which have one row per key, marked for the cheapest join to ``rows`` that their size allows.
 
-    A broadcast spares the other side its shuffle, and a hash join at least its sort. Beyond both
+    A broadcast spares the rows their shuffle, and a hash join at least their sort. Beyond both
     limits Spark sorts and merges, which works at any size.
     """
-    if fits_broadcast(rows):
-        return F.broadcast(rows)
-    return rows.hint("shuffle_hash") if fits_hash_join(rows) else rows
+    if fits_broadcast(partners):
+        return F.broadcast(partners)
+    return partners.hint("shuffle_hash") if fits_hash_join(partners, rows) else partners
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

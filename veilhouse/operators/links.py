@@ -1,6 +1,7 @@
 """Semi- and anti-joins between two tables on a free-text condition from the catalog."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,13 @@ from pyspark.sql import functions as F
 from veilhouse.conventions import SYSTEM
 from veilhouse.functions.logic import all_of
 from veilhouse.functions.sql import quoted, words_in
-from veilhouse.operators.frames import fits_broadcast
-from veilhouse.operators.skew import balanced_join
+from veilhouse.operators.frames import build_side, fits_broadcast
+from veilhouse.operators.skew import find_hot_keys, salted_join
+from veilhouse.sources.scratch import materialize
+
+# Salting copies the partners of hot keys to every partition. If there are more, the columns known to
+# be equal are not the whole key, and splitting skewed partitions is left to adaptive execution.
+MAX_COPIED_PARTNERS = 1000
 
 _EQUALITY = re.compile(r"\s*(\w+)\.(\w+)\s*=\s*(\w+)\.(\w+)\s*")
 _NOT_A_PLAIN_CONJUNCTION = re.compile(r"""\b(?:or|case|between)\b|[('"`]|--|/\*""", re.IGNORECASE)
@@ -25,33 +31,36 @@ class Link:
     join_condition: str
     partner_condition: str | None = None
 
-    def matched(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
-        """The rows that have a match, each once however many it has."""
-        return self._join(rows, partners, "left_semi")
-
-    def unmatched(self, rows: DataFrame, partners: DataFrame) -> DataFrame:
-        """The rows that have no match, also where a condition is null."""
-        return self._join(rows, partners, "left_anti")
-
-    def _join(self, rows: DataFrame, partners: DataFrame, how: str) -> DataFrame:
+    def split(self, rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that have a match, each once however many it has, and all the others."""
         rows, partners = rows.alias(self.table), partners.alias(self.partner)
         conditions = [self.join_condition]
         if self.partner_condition and self.table.lower() in words_in(self.partner_condition):
             conditions.append(self.partner_condition)
         elif self.partner_condition:
             partners = partners.filter(self.partner_condition)
+        partners, matches = self._reduced(partners, conditions), all_of(map(F.expr, conditions))
 
-        mentioned = words_in(" ".join([SYSTEM, *conditions]))
-        partners = partners.select(*(quoted(name) for name in partners.columns if words_in(name) <= mentioned))
-        if not fits_broadcast(partners):
-            # One match is as good as many, so a hot key among the partners shrinks before the shuffle.
-            partners = partners.distinct()
+        keys = self._equal_columns(rows, partners)
+        if not keys:
+            return rows.join(partners, matches, "left_semi"), rows.join(partners, matches, "left_anti")
+        hot = None if fits_broadcast(partners) else find_hot_keys(rows, keys)
+        if len(set(keys.values())) == len(partners.columns):
+            partners = build_side(partners, rows)
+        elif hot and partners.filter(hot.holds(keys.values())).count() > MAX_COPIED_PARTNERS:
+            hot = None
+        matched, unmatched = (salted_join(rows, partners, keys, how, hot, matches) for how in ("semi", "anti"))
+        return matched, unmatched
 
-        matches = all_of(map(F.expr, conditions))
-        if keys := self._equal_columns(rows, partners):
-            only_keys = len(set(keys.values())) == len(partners.columns)
-            return balanced_join(rows, partners, keys, how, also=matches, unique=only_keys)
-        return rows.join(partners, matches, how)
+    def _reduced(self, partners: DataFrame, conditions: Sequence[str]) -> DataFrame:
+        """Only the columns that the conditions need and, since one match is as good as many, only once.
+
+        Storing them tells their true size, which after a filter often allows a broadcast after all.
+        """
+        mentioned = words_in(" ".join([SYSTEM, *conditions]))
+        needed = [name for name in partners.columns if words_in(name) <= mentioned] or partners.columns[:1]
+        narrow = partners.select(*map(quoted, needed))
+        return narrow if fits_broadcast(narrow) else materialize(narrow.distinct()).alias(self.partner)
 
     def _equal_columns(self, rows: DataFrame, partners: DataFrame) -> dict[str, str]:
         """Columns known to be equal in every match, which is where hot keys are looked for.

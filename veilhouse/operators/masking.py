@@ -37,7 +37,7 @@ class Lookup:
 
     def join(self, rows: DataFrame, partners: DataFrame, hot: HotKeys | None) -> DataFrame:
         """The join on DataFrames."""
-        return salted_join(rows, build_side(partners).alias(self.alias), self._aliased_keys(), "left", hot)
+        return salted_join(rows, partners.alias(self.alias), self._aliased_keys(), "left", hot)
 
     def clause(self, table: str, columns: Sequence[str], hot: HotKeys | None, spread: str) -> str:
         """The join as SQL on a stored ``table`` with these ``columns``.
@@ -67,27 +67,28 @@ class Masking:
 
     def apply(self, rows: DataFrame, relations: Mapping[str, DataFrame], like: DataFrame | None = None) -> DataFrame:
         """The masked rows, one per input row. The hot users of a stream are looked for in ``like``."""
-        hot = self._hot_keys(rows if like is None else like, relations)
+        like = rows if like is None else like
+        hot = self._hot_keys(like, relations)
         joined = rows.alias("raw")
         for lookup in self.lookups:
-            joined = lookup.join(joined, relations[lookup.relation], hot.get(lookup.relation))
+            joined = lookup.join(joined, build_side(relations[lookup.relation], like), hot.get(lookup.relation))
         return joined.selectExpr(*self._select_list())
 
     def query(self, table: str, rows: DataFrame, stored: Mapping[str, str], keys: Sequence[str] = ()) -> str:
         """The same as a query on ``table`` and the ``stored`` relations, for a view that needs no copy of the data.
 
-        Hot keys are taken from the table's current ``rows`` and salted by its ``keys``, which lets
-        readers' filters through to the scan. If other keys turn hot later, the view is still right.
+        Hot keys are taken from the table's current ``rows``. If others turn hot later, the view is
+        still right, and publishing it again balances it again.
         """
         used = {lookup.relation for lookup in self.lookups}
         relations = {name: rows.sparkSession.table(stored[name]) for name in used}
         hot = self._hot_keys(rows, relations)
-        spread = f"hash({', '.join(f'raw.{quoted(name)}' for name in keys or atomic_columns(rows))})"
+        table, spread = _with_spread(table, rows, keys) if any(hot.values()) else (table, "0")
         joins = [
             lookup.clause(stored[lookup.relation], relations[lookup.relation].columns, hot.get(lookup.relation), spread)
             for lookup in self.lookups
         ]
-        hashed = {name for name in hot if fits_hash_join(relations[name])}
+        hashed = {name for name in hot if fits_hash_join(relations[name], rows)}
         hints = "".join(f"/*+ SHUFFLE_HASH({lookup.alias}) */ " for lookup in self.lookups if lookup.relation in hashed)
         return "\n".join([f"SELECT {hints}{', '.join(self._select_list())}", f"FROM {table} AS raw", *joins])
 
@@ -156,6 +157,19 @@ def mask_hash(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _in_place(rows, columns, MaskClass.HASH).apply(rows, {})
 
 
+def _with_spread(table: str, rows: DataFrame, keys: Sequence[str]) -> tuple[str, str]:
+    """What a view reads, and an integer by which the rows of a hot user can be spread.
+
+    A hash of the key, or else of the whole row, lets readers' filters through to the scan. Only a
+    mass of exact copies needs the input partition instead, which does not.
+    """
+    for names in (keys, atomic_columns(rows)):
+        columns = [f"raw.{quoted(name)}" for name in names]
+        if columns and not find_hot_keys(rows.alias("raw"), columns):
+            return table, f"hash({', '.join(columns)})"
+    return f"(SELECT *, spark_partition_id() AS _place FROM {table})", "raw._place"
+
+
 def _in_place(rows: DataFrame, columns: Iterable[str], mask_class: MaskClass, client: str | None = None) -> Masking:
     return _masking(rows, dict.fromkeys(rows.columns, 0) | dict.fromkeys(columns, mask_class), client)
 

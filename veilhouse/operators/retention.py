@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ _DELETE = re.compile(
 type Tables = Mapping[str, DataFrame]
 
 
+class Outcome(NamedTuple):
+    """The rows of a table that a rule deletes, and those that it leaves. Together they are the table."""
+
+    hits: DataFrame
+    survivors: DataFrame
+
+
 @dataclass(frozen=True)
 class RowRule:
     """Deletes the rows for which any of the conditions is true."""
@@ -34,13 +42,12 @@ class RowRule:
     conditions: tuple[str, ...]
 
     def is_hit(self) -> Column:
+        """Whether the rule deletes a row; never null."""
         return is_true(any_of(map(F.expr, self.conditions)))
 
-    def hits(self, tables: Tables) -> DataFrame:
-        return _rows_of(tables, self.table).filter(self.is_hit())
-
-    def survivors(self, tables: Tables) -> DataFrame:
-        return _rows_of(tables, self.table).filter(~self.is_hit())
+    def apply(self, tables: Tables) -> Outcome:
+        rows = _rows_of(tables, self.table)
+        return Outcome(rows.filter(self.is_hit()), rows.filter(~self.is_hit()))
 
 
 @dataclass(frozen=True)
@@ -53,14 +60,9 @@ class ParentRule:
     join_condition: str
     parent_condition: str
 
-    def hits(self, tables: Tables) -> DataFrame:
-        return self._link().matched(_rows_of(tables, self.table), _rows_of(tables, self.parent_table))
-
-    def survivors(self, tables: Tables) -> DataFrame:
-        return self._link().unmatched(_rows_of(tables, self.table), _rows_of(tables, self.parent_table))
-
-    def _link(self) -> Link:
-        return Link(self.table, self.parent_table, self.join_condition, self.parent_condition)
+    def apply(self, tables: Tables) -> Outcome:
+        link = Link(self.table, self.parent_table, self.join_condition, self.parent_condition)
+        return Outcome(*link.split(_rows_of(tables, self.table), _rows_of(tables, self.parent_table)))
 
 
 @dataclass(frozen=True)
@@ -73,18 +75,11 @@ class ChildlessRule:
     join_condition: str
     condition: str
 
-    def hits(self, tables: Tables) -> DataFrame:
-        return self._link().unmatched(self._due().hits(tables), _rows_of(tables, self.child_table))
-
-    def survivors(self, tables: Tables) -> DataFrame:
-        still_needed = self._link().matched(self._due().hits(tables), _rows_of(tables, self.child_table))
-        return self._due().survivors(tables).unionByName(still_needed)
-
-    def _due(self) -> RowRule:
-        return RowRule(self.name, self.table, (self.condition,))
-
-    def _link(self) -> Link:
-        return Link(self.table, self.child_table, self.join_condition)
+    def apply(self, tables: Tables) -> Outcome:
+        due, not_due = RowRule(self.name, self.table, (self.condition,)).apply(tables)
+        link = Link(self.table, self.child_table, self.join_condition)
+        still_needed, childless = link.split(due, _rows_of(tables, self.child_table))
+        return Outcome(childless, not_due.unionByName(still_needed))
 
 
 @dataclass(frozen=True)
@@ -109,14 +104,13 @@ class StatementRule:
 
     @property
     def statement(self) -> str:
+        """The rule as SQL text."""
         alias = "" if self.alias == self.table else f" AS {self.alias}"
         return f"DELETE FROM {self.table}{alias} WHERE {self.condition.strip()}"
 
-    def hits(self, tables: Tables) -> DataFrame:
-        return self._select(tables, f"{self.condition}\n")
-
-    def survivors(self, tables: Tables) -> DataFrame:
-        return self._select(tables, f"NOT coalesce({self.condition}\n, false)")
+    def apply(self, tables: Tables) -> Outcome:
+        is_hit = f"coalesce({self.condition}\n, false)"
+        return Outcome(self._select(tables, is_hit), self._select(tables, f"NOT {is_hit}"))
 
     def _select(self, tables: Tables, condition: str) -> DataFrame:
         names = {self.table, *(name for name in tables if name.lower() in words_in(condition))}
@@ -175,8 +169,8 @@ def purge_sequence(tables: Tables, rules: Sequence[Rule]) -> tuple[dict[str, Dat
     current = dict(tables)
     deleted = []
     for rule in rules:
-        deleted.append(rule.hits(current))
-        current[rule.table] = rule.survivors(current)
+        hits, current[rule.table] = rule.apply(current)
+        deleted.append(hits)
     return {rule.table: current[rule.table] for rule in rules}, deleted
 
 
@@ -184,7 +178,7 @@ def apply_retention(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFr
     """The survivors of one table. Other tables are seen unpurged, so the order of tables doesn't matter."""
     rows = _rows_of(tables, table)
     for rule in _own_rules(table, rules):
-        rows = rule.survivors({**tables, table: rows})
+        rows = rule.apply({**tables, table: rows}).survivors
     return rows
 
 
@@ -199,7 +193,7 @@ def purge_preview(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFram
         if isinstance(rule, RowRule):
             counted.append(F.count_if(rule.is_hit()).alias(f"hits_{index}"))
         else:
-            joined.append(rule.hits(tables).agg(F.count("*").alias(f"hits_{index}")))
+            joined.append(rule.apply(tables).hits.agg(F.count("*").alias(f"hits_{index}")))
     per_rule = (
         F.struct(F.lit(rule.name).alias("rule_name"), F.sum(f"hits_{index}").alias("row_count"))
         for index, rule in enumerate(rules)

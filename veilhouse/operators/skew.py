@@ -117,9 +117,7 @@ def balanced_join(
     if fits_broadcast(partners):
         return salted_join(rows, F.broadcast(partners), on, how, None, also)
     like = rows if like is None else like
-    if unique and not fits_broadcast(like):
-        partners = build_side(partners)
-    return salted_join(rows, partners, on, how, find_hot_keys(like, on), also)
+    return salted_join(rows, build_side(partners, like) if unique else partners, on, how, find_hot_keys(like, on), also)
 
 
 def lookup(

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from veilhouse.session import temporary_settings
+
 # State grows with the feed when nothing may be forgotten, so it must not live on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,10 +32,13 @@ class Launch:
 
     :param checkpoint: a shared folder for its progress and state. Starting with the same one resumes.
     :param every: the trigger interval, such as '1 minute'. Without one the stream catches up and stops.
+    :param partitions: how many parts its state is kept in, for good; by default the session's shuffle
+        partitions. Every part costs a task and a commit in every batch, however few rows arrive.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the stream with those ``STATE_SETTINGS`` that the session has not chosen itself."""
@@ -41,11 +46,8 @@ class Launch:
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         # A stream copies the session's settings when it starts, so they can be taken back right away.
         with _start_lock:
-            added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-            for key in added:
-                spark.conf.set(key, STATE_SETTINGS[key])
-            try:
+            values = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+            if self.partitions:
+                values["spark.sql.shuffle.partitions"] = str(self.partitions)
+            with temporary_settings(spark, values):
                 return writer.start()
-            finally:
-                for key in added:
-                    spark.conf.unset(key)
