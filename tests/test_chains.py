@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from veilhouse.operators import chains
 from veilhouse.operators.chains import Chain, successors_of, with_predecessors
+from veilhouse.sources import scratch
 from veilhouse.sources.scratch import materialize
 
 CHAIN = Chain(scope=["graph"], id="id", link="ref")
@@ -58,7 +58,7 @@ def test_predecessors_get_their_least_distance(table, rows):
 @pytest.mark.parametrize("link", ["id - 1", "pmod(id - 1, 129)"], ids=["path", "cycle"])
 def test_a_long_chain_takes_a_logarithmic_number_of_passes(spark, monkeypatch, follow, start, link):
     passes = []
-    monkeypatch.setattr(chains, "materialize", lambda state: passes.append(state) or materialize(state))
+    monkeypatch.setattr(scratch, "materialize", lambda state: passes.append(state) or materialize(state))
     path = spark.range(129).selectExpr("0 AS graph", "id", f"{link} AS ref")
     assert_rows(follow(path, CHAIN, F.col("id") == start).select("distance"), zip(range(129)))
     assert len(passes) <= 10

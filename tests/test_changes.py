@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_rows, plan_of
-from veilhouse import FolderSource
+from tests.support import NO_BROADCAST, assert_rows, plan_of
+from veilhouse import Buckets, FolderSource
 from veilhouse.operators import changes
 from veilhouse.operators.changes import changes_since, latest_per_key, load_delta, upsert
+from veilhouse.session import temporary_settings
 from veilhouse.sources.schemas import DOCUMENT_KEY
 
 TARGET = "source_system string, id int, value string, change_ts timestamp_ntz, load_ts timestamp_ntz"
@@ -67,6 +68,15 @@ def test_loading_again_changes_nothing(target, feed, warehouse):
     assert_rows(load_delta(once, feed, KEYS, DELTA), once)
 
 
+@pytest.mark.parametrize("changed", ["true", "id IS NOT NULL"])
+def test_buckets_do_not_change_the_result(target, feed, warehouse, either_join, changed):
+    buckets, batch = Buckets(tuple(KEYS), 3), feed.filter(changed)
+    stored = warehouse.replace("t", target, buckets)
+    for _ in range(2):
+        stored = warehouse.replace("t", load_delta(stored, batch, KEYS, DELTA), buckets)
+    assert_rows(stored, load_delta(target, batch, KEYS, DELTA))
+
+
 def test_a_cap_takes_the_oldest_changes(target, feed):
     applied = load_delta(target, feed, KEYS, DELTA, row_cap=3).dropna(subset="dml_flag")
     assert_rows(applied.select("value"), [("on the boundary",), ("as old as its row",)])
@@ -93,3 +103,12 @@ def test_a_small_batch_does_not_shuffle_the_target(spark, sample_dir):
     source = FolderSource(spark, sample_dir)
     merged = upsert(source.table("doc_headers"), source.table("doc_history"), DOCUMENT_KEY)
     assert "hashpartitioning" not in plan_of(merged)
+
+
+def test_a_large_batch_does_not_shuffle_a_bucketed_target(spark, target, feed, warehouse):
+    buckets = Buckets(tuple(KEYS), 3)
+    with temporary_settings(spark, NO_BROADCAST):
+        plan = plan_of(upsert(warehouse.replace("t", target, buckets), feed.dropna(subset="id"), KEYS))
+    assert plan.count("Bucketed: true") == 2
+    # The changes are shuffled to meet each of the two scans, and once more as whole rows.
+    assert plan.count("Exchange") == 3

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import assert_rows
-from veilhouse import ControlCatalog, FolderSource, Mode, Runner, RunRequest, Scope, Step, TableSpec
+from veilhouse import Buckets, ControlCatalog, FolderSource, Mode, Runner, RunRequest, Scope, Step, TableSpec
 from veilhouse.errors import LedgerError, ScopeError
 from veilhouse.jobs import ledger
 from veilhouse.jobs.purchasing import header_policy
@@ -88,6 +88,16 @@ def test_views_keep_working_through_a_reload(runner):
     assert_rows(runner.warehouse.table("doc_headers_S01_PERF").select("dml_flag"), 3 * [(None,)])
 
 
+def test_a_table_keeps_its_buckets_until_the_next_full_load(runner):
+    request = RunRequest(S01, (Step.FULL_LOAD, Step.EXTEND, Step.DELTA_LOAD, Step.PURGE), load_ts=LOADED_AT)
+    runner.run(replace(request, buckets=3, reload=True))
+    assert runner.warehouse.buckets_of("doc_headers_S01") == Buckets(("client", "doc_id"), 3)
+    bucketed = runner.warehouse.table("doc_headers_S01")
+    runner.run(request)
+    assert runner.warehouse.buckets_of("doc_headers_S01") is None
+    assert_rows(runner.warehouse.table("doc_headers_S01"), bucketed)
+
+
 def test_an_audit_records_what_a_purge_then_deletes(runner):
     runner.run(RunRequest(S01, (Step.FULL_LOAD, Step.PURGE), load_ts=LOADED_AT, audit_only=True))
     before = runner.warehouse.table("doc_headers_S01").count()

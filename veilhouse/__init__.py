@@ -8,12 +8,14 @@ from veilhouse.ledger.requests import RunRequest
 from veilhouse.operators.directory import Directory, IdentityTables
 from veilhouse.plans.runner import Runner
 from veilhouse.session import build_session
+from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.folder import Feed, FolderSource
 from veilhouse.sources.jdbc import JdbcSource, JdbcTable
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.specs import MaskClass, SystemSpec, TablePolicy, TableSpec
 
 __all__ = [
+    "Buckets",
     "ControlCatalog",
     "Directory",
     "Feed",

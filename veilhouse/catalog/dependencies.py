@@ -1,12 +1,12 @@
 """The order that parent links put the catalog's tables in."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.catalog.control import TABLE_KEY, ControlCatalog
 from veilhouse.conventions import SYSTEM
 from veilhouse.functions.logic import is_true
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize_counting
 
 
 def table_dependency_order(catalog: ControlCatalog) -> DataFrame:
@@ -23,12 +23,11 @@ def table_dependency_order(catalog: ControlCatalog) -> DataFrame:
     # `paths` holds the longest walk of at most `reach` links from each table to each ancestor.
     reach, known_pairs = 1, None
     while True:
-        pairs = Observation()
-        paths = materialize(_doubled(paths).observe(pairs, F.count("*").alias("count")))
+        paths, pairs = materialize_counting(_doubled(paths), F.lit(True))
         reach *= 2
-        if pairs.get["count"] == known_pairs and _summary(paths).filter(F.col("depth") >= reach).isEmpty():
+        if pairs == known_pairs and _summary(paths).filter(F.col("depth") >= reach).isEmpty():
             return _summary(paths)
-        known_pairs = pairs.get["count"]
+        known_pairs = pairs
 
 
 def _doubled(paths: DataFrame) -> DataFrame:

@@ -59,6 +59,7 @@ def _run(options: argparse.Namespace) -> int:
         row_cap=options.row_cap,
         reload=options.reload,
         audit_only=options.audit_only,
+        buckets=options.buckets,
     )
     if options.dry_run:
         control = ControlCatalog.read(FolderSource(_session(options), options.data))
@@ -158,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.UPDATE)
     run.add_argument("--as-of", type=date.fromisoformat, help="the day that horizons count from; today by default")
     run.add_argument("--row-cap", type=int, default=0, help="for trials: the most rows per system and table")
+    run.add_argument("--buckets", type=int, default=0, help="bucket tables that take changes, for cheaper merges")
     run.add_argument("--reload", action="store_true", help="load beside the live tables, and swap in step 2")
     run.add_argument("--audit-only", action="store_true", help="in step 4, record what is due and delete nothing")
     run.add_argument("--dry-run", action="store_true", help="only list the objects that the run would work on")

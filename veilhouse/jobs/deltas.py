@@ -14,6 +14,7 @@ from veilhouse.operators.changes import changes_since, load_delta, upsert_outcom
 from veilhouse.operators.extract import load_full
 from veilhouse.operators.retention import RowRule
 from veilhouse.plans.loading import Landing, extend_table
+from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.scratch import materialize
@@ -51,12 +52,17 @@ def trial_delta_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def delta_catch_up(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run three monthly delta loads, each on the table that the last one stored and the changes arrived by then."""
+    """Run three monthly delta loads, each on the table that the last one stored and the changes arrived by then.
+
+    The table is bucketed by its key once, so that no load has to shuffle it.
+    """
     source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    stored = warehouse.replace(HEADERS, _loaded(source.table(HEADERS).select(*_STATE)))
+    snapshot = _loaded(source.table(HEADERS).select(*_STATE))
+    buckets = Buckets.sized_for(snapshot, DOCUMENT_KEY)
+    stored = warehouse.replace(HEADERS, buckets.arrange(snapshot) if buckets else snapshot, buckets)
     for load_ts in (datetime(2025, month, 1) for month in (5, 6, 7)):
         arrived = source.table(HISTORY).filter(F.col(ARRIVED_TS) < time_literal(load_ts))
-        stored = warehouse.replace(HEADERS, load_delta(stored, arrived, DOCUMENT_KEY, load_ts))
+        stored = warehouse.replace(HEADERS, load_delta(stored, arrived, DOCUMENT_KEY, load_ts), buckets)
     return stored.select(*_STATE, DML_FLAG, LOAD_TS)
 
 

@@ -20,7 +20,7 @@ from veilhouse.plans.purging import AUDIT_TABLE, Retention, purge_stored
 from veilhouse.session import in_parallel
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DOCUMENT_KEY
-from veilhouse.sources.warehouse import Warehouse
+from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
 
 _OWN_NAMES = {table: table for table in DOCUMENT_TABLES}
@@ -120,7 +120,7 @@ def _stored_documents(source: FolderSource, warehouse: Warehouse | None) -> Ware
     """A warehouse whose two document tables start out showing the source's files."""
     warehouse = warehouse or Warehouse.scratch(source.spark)
     for table in DOCUMENT_TABLES:
-        warehouse.attach(table, source.path(table), source.schema(table))
+        warehouse.attach(table, Files(source.path(table), source.schema(table)))
     return warehouse
 
 

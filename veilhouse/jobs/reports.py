@@ -96,9 +96,13 @@ def department_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_by_pseudonym(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per vendor from two masked tables, matched on hashed keys alone."""
     source = FolderSource(spark, data_dir)
-    headers = mask_hash(source.table(HEADERS), ["doc_id", "vendor_no"])
-    lines = mask_hash(source.table(LINES), ["doc_id", "shipper_no"])
-    return process.spend_by_vendor(headers, lines).withColumnRenamed("vendor_no", "vendor_pseudonym")
+
+    def masked(table: str, identifiers: list[str]) -> DataFrame:
+        """Pseudonyms do not compress, so they are shuffled as bytes, at half the size of their hex digits."""
+        return mask_hash(source.table(table), identifiers).withColumns({name: F.unhex(name) for name in identifiers})
+
+    spend = process.spend_by_vendor(masked(HEADERS, ["doc_id", "vendor_no"]), masked(LINES, ["doc_id", "shipper_no"]))
+    return spend.select(F.lower(F.hex("vendor_no")).alias("vendor_pseudonym"), *spend.columns[1:])
 
 
 def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ goes further, and is stored, so losing an executor never repeats an earlier one.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.sql import quoted
 from veilhouse.operators.frames import build_side, finest_first, union_all
 from veilhouse.operators.skew import lookup
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize_counting
 
 
 @dataclass(frozen=True)
@@ -46,15 +46,15 @@ def successors_of(rows: DataFrame, chain: Chain, is_root: Column) -> DataFrame:
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("distance"),
         is_root.alias("found"),
     )
-    state, has_news = _stored(state, F.col("found"))
+    state, news = materialize_counting(state, F.col("found"))
     settled = []
-    while has_news:
+    while news:
         targets = union_all([state, *settled]).select(*chain.key, F.struct("root", "distance", "found").alias("target"))
         settled.append(state.filter("found"))
         # Rows whose chain ends without a root drop out here. Many rows may share one target.
         jumped = lookup(state.filter("NOT found"), targets, chain.via("root"), "inner")
         jumped = jumped.selectExpr(*chain.key, "target.root", "distance + target.distance AS distance", "target.found")
-        state, has_news = _stored(jumped, F.col("found"))
+        state, news = materialize_counting(jumped, F.col("found"))
     return union_all([state.filter("found"), *settled]).select(*chain.key, F.col("distance").cast("int"), "root")
 
 
@@ -64,14 +64,14 @@ def with_predecessors(rows: DataFrame, chain: Chain, is_wanted: Column) -> DataF
     # No shortest path passes through a second wanted row, so only the others are followed.
     links = others.select(*chain.key, F.col(chain.link).alias("ahead"), F.lit(None).cast("bigint").alias("distance"))
     starts = wanted.select(*chain.scope, F.col(chain.link).alias("ahead"), F.lit(0).cast("bigint").alias("distance"))
-    state, has_news = _stored(_reach(links.dropna(subset="ahead"), starts, chain, 1), F.col("is_new"))
+    state, news = materialize_counting(_reach(links.dropna(subset="ahead"), starts, chain, 1), F.col("is_new"))
 
     reached, stride = [state.filter("is_new")], 1
-    while has_news:
+    while news:
         links = state.dropna(subset="ahead")
         onward = links.select(*chain.key, F.col("ahead").alias("further"))
         doubled = lookup(links, onward, chain.via("ahead")).selectExpr(*chain.key, "further AS ahead", "distance")
-        state, has_news = _stored(_reach(doubled, links, chain, stride), F.col("is_new"))
+        state, news = materialize_counting(_reach(doubled, links, chain, stride), F.col("is_new"))
         reached.append(state.filter("is_new"))
         stride *= 2
 
@@ -95,10 +95,3 @@ def _reach(links: DataFrame, senders: DataFrame, chain: Chain, stride: int) -> D
             ((F.count("distance") == 0) & (F.count("offered") > 0)).alias("is_new"),
         )
     )
-
-
-def _stored(state: DataFrame, is_new: Column) -> tuple[DataFrame, bool]:
-    """Store the state after a pass, and tell whether any of its rows is new."""
-    news = Observation()
-    stored = materialize(state.observe(news, F.count_if(is_new).alias("rows")))
-    return stored, news.get["rows"] > 0

@@ -11,9 +11,9 @@ from veilhouse.functions.logic import any_of
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
 from veilhouse.operators.extract import cap_rows
-from veilhouse.operators.frames import build_side, finest_first, fits_broadcast
+from veilhouse.operators.frames import build_side, finest_first, union_all
 from veilhouse.operators.skew import lookup
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import materialize, materialize_counting
 
 # A load re-reads this much before its mark, to catch changes that became readable a little late.
 LOOKBACK = timedelta(minutes=10)
@@ -66,26 +66,39 @@ def upsert(
     columns that the target has; a tie goes to the change. So merging a batch again changes nothing.
     Delete flags are stored, not acted on. The result has the target's columns.
 
-    If the changed keys fit a broadcast, the target is only scanned and never shuffled.
+    The target is only scanned, and never shuffled, if the changed keys fit a broadcast or if it is
+    bucketed by ``keys``. The result is then still arranged by those buckets.
     """
-    newest = materialize(_newest(target, changes, keys, order_by))
-    compared = list(map(quoted, [*keys, *_shared(order_by, target)]))
-    if not fits_broadcast(newest.select(*compared)):
-        return _compare(target, build_side(newest, target), keys, order_by).drop("outcome")
-
-    same_key, change_wins = _same_key(keys), _change_wins(target, order_by)
-    versions = F.broadcast(newest.select(*compared).alias("change"))
-    kept = target.alias("target").join(versions, same_key & change_wins, "left_anti")
-    newer = target.select(*compared).alias("target").join(versions, same_key & ~change_wins, "left_semi")
-    applied = newest.alias("change").join(newer, same_key, "left_anti")
-    return kept.unionByName(applied.select(*map(quoted, target.columns)))
+    has_null = any_of(F.col(quoted(key)).isNull() for key in keys)
+    newest, null_keys = materialize_counting(_newest(target, changes, keys, order_by), has_null)
+    if not null_keys:
+        return _merged(target, newest, keys, order_by, "=")
+    # Spark uses buckets only for plain equality, so keys that hold a null are matched apart.
+    parts = ((~has_null, "="), (has_null, "<=>"))
+    return union_all(_merged(target.filter(part), newest.filter(part), keys, order_by, same) for part, same in parts)
 
 
 def upsert_outcomes(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = CHANGE_ORDER
 ) -> DataFrame:
-    """The rows of ``upsert`` with an ``outcome``: inserted, replaced, kept_newer or untouched."""
-    return _compare(target, _newest(target, changes, keys, order_by), keys, order_by)
+    """The rows of ``upsert`` with an ``outcome``: inserted, replaced, kept_newer or untouched.
+
+    Both sides of the join have one row per key, so it cannot be skewed.
+    """
+    old, new = (rows.withColumn("_present", F.lit(True)) for rows in (target, _newest(target, changes, keys, order_by)))
+    outcome = (
+        F.when(F.col("target._present").isNull(), "inserted")
+        .when(F.col("change._present").isNull(), "untouched")
+        .when(_change_wins(target, order_by), "replaced")
+        .otherwise("kept_newer")
+    )
+    winner = "if(outcome IN ('inserted', 'replaced'), change.{0}, target.{0}) AS {0}"
+    return (
+        old.alias("target")
+        .join(new.alias("change"), _same_key(keys, "<=>"), "full_outer")
+        .select("*", outcome.alias("outcome"))
+        .selectExpr(*(winner.format(quoted(name)) for name in target.columns), "outcome")
+    )
 
 
 def load_delta(
@@ -116,26 +129,19 @@ def _newest(target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by
     return latest_per_key(changes.withColumns(missing).select(*map(quoted, columns)), keys, order_by)
 
 
-def _compare(target: DataFrame, newest: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Merge by one full outer join. Both sides have one row per key, so it cannot be skewed."""
-    old, new = (rows.withColumn("_present", F.lit(True)) for rows in (target, newest))
-    outcome = (
-        F.when(F.col("target._present").isNull(), "inserted")
-        .when(F.col("change._present").isNull(), "untouched")
-        .when(_change_wins(target, order_by), "replaced")
-        .otherwise("kept_newer")
-    )
-    winner = "if(outcome IN ('inserted', 'replaced'), change.{0}, target.{0}) AS {0}"
-    return (
-        old.alias("target")
-        .join(new.alias("change"), _same_key(keys), "full_outer")
-        .select("*", outcome.alias("outcome"))
-        .selectExpr(*(winner.format(quoted(name)) for name in target.columns), "outcome")
-    )
+def _merged(target: DataFrame, newest: DataFrame, keys: Sequence[str], order_by: Sequence[str], same: str) -> DataFrame:
+    """The target rows that no change beats, and the changes that no target row beats."""
+    same_key, change_wins = _same_key(keys, same), _change_wins(target, order_by)
+    compared = list(map(quoted, [*keys, *_shared(order_by, target)]))
+    versions = build_side(newest.select(*compared), target).alias("change")
+    kept = target.alias("target").join(versions, same_key & change_wins, "left_anti")
+    newer = target.select(*compared).alias("target").join(versions, same_key & ~change_wins, "left_semi")
+    applied = newest.alias("change").join(newer, same_key, "left_anti")
+    return kept.unionByName(applied.select(*map(quoted, target.columns)))
 
 
-def _same_key(keys: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"target.{key} <=> change.{key}" for key in map(quoted, finest_first(keys))))
+def _same_key(keys: Sequence[str], same: str) -> Column:
+    return F.expr(" AND ".join(f"target.{key} {same} change.{key}" for key in map(quoted, finest_first(keys))))
 
 
 def _change_wins(target: DataFrame, order_by: Sequence[str]) -> Column:

@@ -17,9 +17,10 @@ from veilhouse.operators.extract import load_full
 from veilhouse.operators.frames import union_all
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.sources.base import Source
+from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.scratch import local_table
-from veilhouse.sources.warehouse import Warehouse
+from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
 
 
@@ -64,10 +65,13 @@ def land_table(
     findings: Findings,
     row_cap: int = 0,
     staged: bool = False,
+    bucket_count: int = 0,
 ) -> None:
     """Replace, or only stage, one system's landing table. A faulty spec is reported and writes nothing.
 
     A table that has the change flag keeps it, so that its views work throughout.
+
+    :param bucket_count: if set, a table with a change feed is stored in that many buckets of its key.
     """
     if findings.conflicts(spec):
         return
@@ -76,9 +80,15 @@ def land_table(
     parents = source.snapshot(spec.system, spec.parent_table) if has_parent else None
     name, store = landing_name(spec.table, spec.system), warehouse.stage if staged else warehouse.replace
     is_extended = warehouse.exists(name) and DML_FLAG in warehouse.table(name).columns
+    is_bucketed = bucket_count and source.changes(spec.system, spec.table) is not None
     with findings.watching(spec):
         loaded = load_full(rows, spec.bound(horizons), load_ts, parents, row_cap)
-        store(name, with_change_flag(loaded) if is_extended else loaded)
+        loaded = with_change_flag(loaded) if is_extended else loaded
+        if is_bucketed and (keys := _merge_keys(source, spec, loaded)):
+            buckets = Buckets(keys, bucket_count)
+            store(name, buckets.arrange(loaded), buckets)
+        else:
+            store(name, loaded)
 
 
 class InPlaceLanding:
@@ -97,7 +107,7 @@ class InPlaceLanding:
         """Land one system's rows of a table, or those of all systems, and return the landing name."""
         files = f"{table}_FILES"
         if table not in self._attached:
-            self._warehouse.attach(files, self._source.path(table), self._source.schema(table))
+            self._warehouse.attach(files, Files(self._source.path(table), self._source.schema(table)))
             self._attached.add(table)
         name = table if system is None else landing_name(table, system)
         rows = f"SELECT {self._columns} FROM {self._warehouse.qualified(files)}"
@@ -120,11 +130,16 @@ def merge_table(
         return
     name = landing_name(spec.table, spec.system)
     stored = warehouse.table(name)
-    keys = [key for key in source.feed_key(spec.table) or spec.policy.keys(feed.columns) if key != SYSTEM]
-    if not keys or not {*keys, CHANGE_TS} <= set(stored.columns):
+    if not (keys := _merge_keys(source, spec, stored)):
         findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs a key and a change time")
         return
     # Marks are kept per system, also for a table whose policy leaves that column out.
     target = stored if SYSTEM in stored.columns else stored.withColumn(SYSTEM, F.lit(spec.system))
     merged = load_delta(target, feed, keys, load_ts, row_cap=row_cap)
-    warehouse.replace(name, merged if SYSTEM in stored.columns else merged.drop(SYSTEM))
+    warehouse.replace(name, merged if SYSTEM in stored.columns else merged.drop(SYSTEM), warehouse.buckets_of(name))
+
+
+def _merge_keys(source: Source, spec: TableSpec, landed: DataFrame) -> tuple[str, ...]:
+    """The key by which changes are merged into one system's table; empty if they cannot be."""
+    keys = tuple(key for key in source.feed_key(spec.table) or spec.policy.keys(landed.columns) if key != SYSTEM)
+    return keys if {*keys, CHANGE_TS} <= set(landed.columns) else ()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from veilhouse.conventions import SYSTEM, landing_name
 from veilhouse.functions.horizons import Horizons
 from veilhouse.operators.retention import (
+    RowRule,
     Rule,
     Tables,
     apply_retention,
@@ -22,7 +23,7 @@ from veilhouse.plans.findings import Findings, Status
 from veilhouse.session import in_parallel
 from veilhouse.sources.base import Source
 from veilhouse.sources.scratch import local_table
-from veilhouse.sources.warehouse import Warehouse
+from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
 
 AUDIT_TABLE = "retention_audit"
@@ -72,12 +73,13 @@ class Retention:
 
         def write_survivors(spec: TableSpec) -> None:
             with self._findings.watching(spec):
-                survivors = apply_retention(self._tables[spec.system], spec.table, self._rules[spec])
-                written[spec] = (warehouse.write(survivors), survivors.schema)
+                rules = self._rules[spec]
+                survivors = apply_retention(self._tables[spec.system], spec.table, rules)
+                written[spec] = _write_like(warehouse, landing_name(spec.table, spec.system), survivors, rules)
 
         in_parallel(warehouse.spark, write_survivors, self._rules)
         for spec in sorted(written, key=self._ancestor_count, reverse=True):
-            warehouse.attach(landing_name(spec.table, spec.system), *written[spec])
+            warehouse.attach(landing_name(spec.table, spec.system), written[spec])
 
     def preview(self, spark: SparkSession) -> DataFrame:
         """How many rows each rule would delete. Nothing is written."""
@@ -132,7 +134,17 @@ def purge_stored(warehouse: Warehouse, names: Mapping[str, str], rules: Sequence
     :param names: the stored table behind each logical name that the rules use.
     """
     survivors, deleted = purge_sequence({table: warehouse.table(name) for table, name in names.items()}, rules)
-    folders = in_parallel(warehouse.spark, warehouse.write, survivors.values())
-    for (table, rows), folder in zip(survivors.items(), folders):
-        warehouse.attach(names[table], folder, rows.schema)
+
+    def write_survivors(table: str) -> Files:
+        return _write_like(warehouse, names[table], survivors[table], [rule for rule in rules if rule.table == table])
+
+    for table, files in zip(survivors, in_parallel(warehouse.spark, write_survivors, survivors)):
+        warehouse.attach(names[table], files)
     return deleted
+
+
+def _write_like(warehouse: Warehouse, name: str, survivors: DataFrame, rules: Sequence[Rule]) -> Files:
+    """Write a table's survivors in its buckets, if it has any. Only a rule with a join can have mixed them."""
+    buckets = warehouse.buckets_of(name)
+    is_mixed = buckets and not all(isinstance(rule, RowRule) for rule in rules)
+    return warehouse.write(buckets.arrange(survivors) if is_mixed else survivors, buckets)

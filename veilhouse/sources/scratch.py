@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilhouse.errors import VeilhouseError
@@ -45,6 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows that meet a condition, counted while they are written."""
+    counted = Observation()
+    return materialize(rows.observe(counted, F.count_if(condition).alias("rows"))), counted.get["rows"]
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of metadata as a DataFrame of known size, without starting Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

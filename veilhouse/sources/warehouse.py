@@ -1,9 +1,11 @@
 """Landing tables and views in one database of Spark's catalog."""
 
 import hashlib
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilhouse.conventions import PREVIOUS_SUFFIX, STAGED_SUFFIX, SYSTEM
-from veilhouse.functions.sql import literal, quoted
+from veilhouse.functions.sql import literal, quoted, quoted_list
+from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.filesystem import Folder
 from veilhouse.sources.scratch import scratch_folder
 
 NAME_PROPERTY = "veilhouse.name"
+BUCKETS_PROPERTY = "veilhouse.buckets"
 
 
 class ObjectType(StrEnum):
@@ -23,6 +27,15 @@ class ObjectType(StrEnum):
     VIEW = "VIEW"
 
 
+@dataclass(frozen=True)
+class Files:
+    """A folder of Parquet files that a table can show."""
+
+    folder: str
+    schema: StructType
+    buckets: Buckets | None = None
+
+
 class Warehouse:
     """A database of external Parquet tables and of views, with one writer per table.
 
@@ -87,43 +100,61 @@ class Warehouse:
         found = {}
         for identifier in sorted(self._identifiers("TABLES") | views):
             if identifier not in self._names:
-                properties = self.spark.sql(f"SHOW TBLPROPERTIES {quoted(self.database)}.{quoted(identifier)}")
-                self._names[identifier] = dict(properties.collect()).get(NAME_PROPERTY, identifier)
+                properties = self._properties(f"{quoted(self.database)}.{quoted(identifier)}")
+                self._names[identifier] = properties.get(NAME_PROPERTY, identifier)
             found[self._names[identifier]] = ObjectType.VIEW if identifier in views else ObjectType.TABLE
         return found
 
-    def attach(self, name: str, folder: str, schema: StructType) -> None:
+    def buckets_of(self, name: str) -> Buckets | None:
+        """How a table is bucketed; None if it is not, or does not exist."""
+        stated = self._properties(self.qualified(name)).get(BUCKETS_PROPERTY) if self.exists(name) else None
+        count, *keys = json.loads(stated or "[0]")
+        return Buckets(tuple(keys), count) if count else None
+
+    def attach(self, name: str, files: Files) -> None:
         """Make ``name`` a table over existing Parquet files, which are neither copied nor changed.
 
-        If the table exists with the same columns, this is a single, atomic catalog update.
+        If the table exists with the same columns and buckets, this is a single, atomic catalog update.
         """
-        columns = schema.toNullable().toDDL()
-        if self.type_of(name) is ObjectType.TABLE and self.table(name).schema.toDDL() == columns:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(folder)}")
+        columns, buckets = files.schema.toNullable().toDDL(), files.buckets
+        is_table = self.type_of(name) is ObjectType.TABLE
+        if is_table and (self.table(name).schema.toDDL(), self.buckets_of(name)) == (columns, buckets):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(files.folder)}")
             return
+        clustering = f"CLUSTERED BY ({quoted_list(buckets.columns)}) INTO {buckets.count} BUCKETS" if buckets else ""
         self.drop(name)
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet "
-            f"LOCATION {literal(folder)} {_name_property(name)}"
+            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {clustering} "
+            f"LOCATION {literal(files.folder)} {_properties_clause(name, buckets)}"
         )
 
-    def write(self, rows: DataFrame) -> str:
-        """Write rows to a new folder that no table shows yet, and return it."""
-        folder = self._new_folder()
-        rows.write.parquet(folder)
-        return folder
+    def write(self, rows: DataFrame, buckets: Buckets | None = None) -> Files:
+        """Write rows to a new folder that no table shows yet.
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        A task writes a file for every bucket that it has rows of. So rows for ``buckets`` should be
+        arranged by them, as they still are after a filter or an upsert of a bucketed table.
+        """
+        folder = self._new_folder()
+        if buckets is None:
+            rows.write.parquet(folder)
+        else:
+            # Spark only buckets what is saved as a table. Dropping an external one leaves its files.
+            carrier = f"writing_{uuid.uuid4().hex}"
+            writer = rows.write.bucketBy(buckets.count, *buckets.columns)
+            writer.saveAsTable(self.qualified(carrier), "parquet", path=folder)
+            self.drop(carrier)
+        return Files(folder, rows.schema, buckets)
+
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Make ``rows`` the contents of a table, and return it as stored."""
-        self.attach(name, self.write(rows), rows.schema)
+        self.attach(name, self.write(rows, buckets))
         return self.table(name)
 
-    def create_empty(self, name: str, schema: StructType) -> str:
-        """Make ``name`` a table without rows, and return its folder."""
+    def create_empty(self, name: str, schema: StructType) -> None:
+        """Make ``name`` a table without rows."""
         folder = self._new_folder()
         Folder(self.spark, folder).create()
-        self.attach(name, folder, schema)
-        return folder
+        self.attach(name, Files(folder, schema))
 
     def replace_by_system(
         self, name_of: Callable[[str], str], rows: DataFrame, systems: Iterable[str] = ()
@@ -140,7 +171,7 @@ class Warehouse:
             for part in Folder(self.spark, folder).subfolders()
         }
         for system, part in written.items():
-            self.attach(name_of(system), part, rows.schema)
+            self.attach(name_of(system), Files(part, rows.schema))
         without_rows = set(systems) - set(written)
         for system in without_rows:
             self.create_empty(name_of(system), rows.schema)
@@ -156,9 +187,9 @@ class Warehouse:
         rows.select(*map(quoted, self.table(name).columns)).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def stage(self, name: str, rows: DataFrame) -> None:
+    def stage(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
         """Load rows beside the live table, where they can be inspected before ``swap``."""
-        self.replace(name + STAGED_SUFFIX, rows)
+        self.replace(name + STAGED_SUFFIX, rows, buckets)
 
     def swap(self, name: str) -> None:
         """Make the staged table live, and the live one the previous copy.
@@ -181,7 +212,7 @@ class Warehouse:
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a lasting view. A ``SELECT *`` follows later changes to the columns."""
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} {_name_property(name)} WITH SCHEMA EVOLUTION AS {query}"
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} {_properties_clause(name)} WITH SCHEMA EVOLUTION AS {query}"
         )
 
     def rename(self, name: str, new_name: str) -> None:
@@ -189,7 +220,7 @@ class Warehouse:
         object_type = self.type_of(name) or ObjectType.TABLE
         self.drop(new_name)
         self.spark.sql(f"ALTER {object_type} {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
-        self.spark.sql(f"ALTER {object_type} {self.qualified(new_name)} SET {_name_property(new_name)}")
+        self.spark.sql(f"ALTER {object_type} {self.qualified(new_name)} SET {_properties_clause(new_name)}")
 
     def drop(self, name: str) -> None:
         """Take a table or view out of the catalog, if it is there."""
@@ -218,6 +249,9 @@ class Warehouse:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
         return {row.col_name: row.data_type for row in details}["Location"]
 
+    def _properties(self, qualified: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
+
     def _identifiers(self, kind: str, pattern: str = "*") -> set[str]:
         listed = self.spark.sql(f"SHOW {kind} IN {quoted(self.database)} LIKE {literal(pattern)}").collect()
         return {identifier for _, identifier, is_temporary in listed if not is_temporary}
@@ -231,5 +265,6 @@ def _unambiguous(name: str) -> str:
     return f"{_plain(name)}_{hashlib.sha1(name.encode()).hexdigest()[:8]}"
 
 
-def _name_property(name: str) -> str:
-    return f"TBLPROPERTIES ({literal(NAME_PROPERTY)} = {literal(name)})"
+def _properties_clause(name: str, buckets: Buckets | None = None) -> str:
+    values = {NAME_PROPERTY: name} | ({BUCKETS_PROPERTY: json.dumps([buckets.count, *buckets.keys])} if buckets else {})
+    return f"TBLPROPERTIES ({', '.join(f'{literal(key)} = {literal(value)}' for key, value in values.items())})"
