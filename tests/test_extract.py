@@ -70,6 +70,12 @@ def test_a_cap_takes_the_first_distinct_rows_of_each_system(spark, table, group_
     assert cap_rows(rows, 0) is rows
 
 
+def test_a_cap_trims_each_partition_before_every_shuffle_by_system(spark, sample_dir):
+    plan = plan_of(cap_rows(FolderSource(spark, sample_dir).table("doc_headers"), 5, ["doc_id"]))
+    assert plan.count("Partial") == 2
+    assert plan.rindex("Exchange") < plan.rindex("Partial")
+
+
 def test_filters_and_pruning_reach_the_scan(spark, sample_dir):
     headers = FolderSource(spark, sample_dir).snapshot("S01", "doc_headers")
     plan = plan_of(load_full(headers, header_spec(headers.columns, months=13), LOADED_AT), "formatted")

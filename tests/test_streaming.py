@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.support import assert_rows
+from tests.support import NO_BROADCAST, assert_rows
 from veilhouse import Directory, MaskClass, TablePolicy
 from veilhouse.operators.directory import distinct_bots
 from veilhouse.operators.retention import RowRule
 from veilhouse.plans.publishing import publish_redacted
+from veilhouse.session import temporary_settings
 from veilhouse.streaming import live_table, masking, merging, monitoring
 from veilhouse.streaming.launch import Launch, read_stream
 from veilhouse.streaming.live_table import LiveTable
@@ -108,6 +109,20 @@ def test_hourly_counts_take_late_changes_and_skip_repeats(table, warehouse, deli
     assert_rows(warehouse.table("hours"), [("S", at(9), 2, 1, 1, 1, 1), ("S", at(20), 1, 0, 0, 0, 0)])
 
 
+def test_masses_of_copies_are_thinned_out_before_they_are_shuffled(spark, deliver, tmp_path):
+    def start(changes, launch):
+        once = masking.each_change_once(changes, past=copies)
+        queries.append(launch.start(spark, once.writeStream.format("parquet").option("path", output)))
+        return queries[0]
+
+    copies = spark.range(30_000, numPartitions=2).selectExpr("least(id, 9) AS change_seq")
+    output, queries = str(tmp_path / "output"), []
+    with temporary_settings(spark, NO_BROADCAST):
+        deliver(copies, start)
+    assert_rows(spark.read.parquet(output), zip(range(10)))
+    assert queries[0].lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_run_progress_counts_each_step_and_system_once(table, warehouse, deliver):
     def start(run_log, launch):
         return monitoring.stream_run_progress(run_log, warehouse, "progress", launch)

@@ -60,12 +60,18 @@ def cap_rows(rows: DataFrame, cap: int, order_by: Sequence[str] = ()) -> DataFra
         return rows
     order_by = list(dict.fromkeys([*order_by, *atomic_columns(rows)]))
     grouped = rows.withColumn("_group", F.col(SYSTEM) if SYSTEM in rows.columns else F.lit(""))
-    if cap <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Up to this rank Spark trims every partition before it shuffles a system's rows together.
-        numbered = grouped.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_group").orderBy(*order_by)))
-    else:
+    if cap > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = in_sequence(grouped, ["_group"], order_by, position="_rank")
-    return numbered.filter(F.col("_rank") <= cap).distinct().drop("_group", "_rank")
+        return numbered.filter(F.col("_rank") <= cap).drop("_group", "_rank")
+
+    def first_of(part: DataFrame, *groups: str) -> DataFrame:
+        """Up to that threshold Spark trims every partition before it shuffles a group's rows together."""
+        rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*order_by))
+        return part.withColumn("_rank", rank).filter(F.col("_rank") <= cap).drop("_rank")
+
+    # Copies share their rank, so they are removed before a system's candidates meet in one task.
+    candidates = first_of(grouped.withColumn("_part", F.spark_partition_id()), "_group", "_part").drop("_part")
+    return first_of(candidates.distinct(), "_group").drop("_group")
 
 
 def load_full(

@@ -1,5 +1,9 @@
 """Publishing a change feed as an anonymized stream."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,16 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from veilhouse.conventions import ARRIVED_TS, CHANGE_SEQ
 from veilhouse.operators.directory import Directory
 from veilhouse.operators.masking import anonymization
+from veilhouse.operators.skew import find_hot_keys
 from veilhouse.specs import TablePolicy
 from veilhouse.streaming.launch import Launch
 
 
-def each_change_once(changes: DataFrame, repeats_within: str | None = None) -> DataFrame:
+def each_change_once(changes: DataFrame, past: DataFrame | None = None, repeats_within: str | None = None) -> DataFrame:
     """Drop changes that the stream has seen before. The state is one number per change.
 
+    :param past: earlier changes as a table. If it shows that the source repeats single changes by
+        the mass, copies are thinned out before they are shuffled to the task that knows their number.
     :param repeats_within: for a source that promises not to repeat a change later than this, such
         as '30 days' of arrival time, older numbers are forgotten. By default none ever is.
     """
+    if past is not None and find_hot_keys(past, [CHANGE_SEQ]):
+        changes = _without_nearby_copies(changes)
     if repeats_within is None:
         return changes.dropDuplicates([CHANGE_SEQ])
     timed = changes.withColumn("_arrival", F.col(ARRIVED_TS).cast("timestamp"))
@@ -37,8 +46,18 @@ def stream_anonymized(
     The file sink's log makes that exactly once across failures. Unmasked values reach neither the
     output nor the state. Restart the stream to pick up a newer directory.
 
-    :param past: earlier changes as a table. A stream cannot be sampled, so its hot users are looked for there.
+    :param past: earlier changes as a table. A stream cannot be sampled, so its hot keys are looked for there.
     """
-    once = each_change_once(changes, repeats_within)
+    once = each_change_once(changes, past, repeats_within)
     masked = anonymization(once, policy, delta=True).apply(once, directory.relations(), like=past)
     return launch.start(changes.sparkSession, masked.writeStream.format("parquet").option("path", folder))
+
+
+def _without_nearby_copies(changes: DataFrame) -> DataFrame:
+    """Each change once per Arrow batch. Streams have no built-in way to deduplicate without state."""
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[CHANGE_SEQ]), batch[CHANGE_SEQ]))
+
+    return changes.mapInArrow(first_copies, changes.schema)

@@ -20,11 +20,11 @@ from veilhouse.streaming.masking import each_change_once
 def hourly_changes(changes: DataFrame, bots: DataFrame, past: DataFrame | None = None) -> DataFrame:
     """Per system and hour: changes, deletes, bots' changes, and those too late for a delta load.
 
-    :param past: earlier changes as a table, in which to look for hot users.
+    :param past: earlier changes as a table, in which to look for hot keys.
     """
     timed = changes.dropna(subset=CHANGE_TS).select(CHANGE_SEQ, SYSTEM, CHANGE_TS, ARRIVED_TS, DML_FLAG, "changed_by")
     return (
-        lookup_bot(each_change_once(timed), "changed_by", bots, like=past)
+        lookup_bot(each_change_once(timed, past), "changed_by", bots, like=past)
         .groupBy(SYSTEM, hour_start(CHANGE_TS).alias("hour_start"))
         .agg(
             F.count("*").alias("changes"),
