@@ -6,8 +6,10 @@ from decimal import Decimal
 
 import pytest
 
+from tests.model import Model
 from tests.support import assert_rows, plan_of
-from veilhouse import Horizons, JdbcSource, JdbcTable, SystemSpec, TablePolicy, TableSpec
+from veilhouse import FolderSource, Horizons, JdbcSource, Runner, RunRequest, Scope, TablePolicy, TableSpec
+from veilhouse.analytics.quality import fill_profile
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import land_table, merge_table
 
@@ -19,18 +21,23 @@ ORDERS = [
     (10**12, " ", None, None, None),
 ]
 CHANGED = (7, "changed", None, None, datetime(2025, 4, 1))
+SPEC = TableSpec("orders", "S", "Raw 1", ("V_CUSN_orders",), policy=TablePolicy.of(["id"], keys=["id"]))
 
 
 @pytest.fixture(scope="module")
-def source(spark, table, tmp_path_factory) -> JdbcSource:
+def url(spark, tmp_path_factory) -> str:
     log = tmp_path_factory.mktemp("derby") / "derby.log"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture(scope="module")
+def source(spark, table, url) -> JdbcSource:
     table(ORDER, *ORDERS).write.jdbc(url, '"Raw 1"."V_CUSN_orders"')
     table(f"{ORDER}, dml_flag string", (*CHANGED, "U")).write.jdbc(url, '"Raw 1"."V_HIST_orders"')
-    table("bot_user_id string", ("BOT",)).write.jdbc(url, 'CENTRAL."bot_list"')
-    tables = {"orders": JdbcTable("id", has_feed=True), "bot_list": JdbcTable(shared_schema="CENTRAL")}
-    return JdbcSource(spark, url, {"S": SystemSpec("S", "Raw 1", prefixed_names=True)}, tables, connections=3)
+    table("bot_user_id string", ("BOT",)).write.jdbc(url, 'CENTRAL."bots"')
+    specs = [SPEC, TableSpec("bot_list", "S", "Raw 1", ("bots",))]
+    return JdbcSource(spark, specs, {"url": url, "numPartitions": "3"}, bot_schema="CENTRAL")
 
 
 def test_a_divided_read_returns_every_value_unchanged(source):
@@ -48,9 +55,29 @@ def test_a_shared_table_has_its_own_schema_and_no_system(source):
 
 
 def test_the_history_twin_is_merged_by_the_keys_of_the_catalog(source, warehouse):
-    spec, findings, now = TableSpec("orders", "S", policy=TablePolicy.of(["id"], keys=["id"])), Findings(), CHANGED[-1]
-    land_table(source, warehouse, spec, Horizons(now.date()), now, findings)
-    merge_table(source, warehouse, spec, now, findings)
+    findings, now = Findings(), CHANGED[-1]
+    land_table(source, warehouse, SPEC, Horizons(now.date()), now, findings)
+    merge_table(source, warehouse, SPEC, now, findings)
     assert findings == []
     merged = warehouse.table("orders_S").drop("source_system", "load_ts", "dml_flag")
     assert_rows(merged, [CHANGED if order[0] == 7 else order for order in ORDERS])
+
+
+def test_a_run_takes_tables_and_identities_from_the_database(spark, url, sample_dir, warehouse, tmp_path):
+    files = FolderSource(spark, sample_dir)
+    for name in ("table_requests", "column_policies", "source_systems", "client_zones"):
+        files.snapshot("S01", name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    names = {name: f"V_CUSN_{name}" for name in ("doc_headers", "user_accounts", "user_org", "departments")}
+    for name, at_source in (names | {"doc_history": "V_HIST_doc_headers", "bot_list": "bot_list"}).items():
+        files.snapshot("S01", name).write.jdbc(url, f'RAW_S01."{at_source}"')
+
+    request = RunRequest(Scope(None, ("S01",), ("V_CUSN_doc_headers",)), (1, 2, 3, 7), as_of=date(2025, 6, 30))
+    # Spark writes text to Derby as CLOB, which Derby cannot compare.
+    options = {"url": url, "pushDownPredicate": "false"}
+    assert Runner.on_database(FolderSource(spark, tmp_path), warehouse, options).run(request).findings == []
+
+    model, view = Model(sample_dir), "doc_headers_S01_ANON"
+    model.land("S01", "doc_headers")
+    model.merge()
+    model.publish_masked()
+    assert_rows(fill_profile(spark, {view: warehouse.table(view)}), model.fill_profile([view]))

@@ -10,7 +10,7 @@ from veilhouse.plans.runner import Runner
 from veilhouse.session import build_session
 from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.folder import Feed, FolderSource
-from veilhouse.sources.jdbc import JdbcSource, JdbcTable
+from veilhouse.sources.jdbc import JdbcSource
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.specs import MaskClass, SystemSpec, TablePolicy, TableSpec
 
@@ -23,7 +23,6 @@ __all__ = [
     "Horizons",
     "IdentityTables",
     "JdbcSource",
-    "JdbcTable",
     "MaskClass",
     "Mode",
     "RunRequest",

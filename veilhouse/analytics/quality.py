@@ -9,7 +9,7 @@ from veilhouse.conventions import CHANGE_SEQ, DML_FLAG, SYSTEM
 from veilhouse.functions.logic import any_of, is_true
 from veilhouse.functions.sql import literal, quoted
 from veilhouse.operators.directory import CLIENT_KEY, USER_KEY
-from veilhouse.operators.frames import atomic_columns, union_all
+from veilhouse.operators.frames import fingerprint, union_all
 from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.scratch import local_table
 
@@ -57,10 +57,8 @@ def key_quality(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``ambiguous_keys`` counts the keys whose rows differ, so that a merge would lose all but one of
     them. Rows are compared by a fingerprint, so only keys are shuffled.
     """
-    values = [F.col(quoted(name)) for name in atomic_columns(rows)]
-    fingerprint = F.xxhash64(*values, *(value.isNull() for value in values))
     per_key = rows.groupBy(*map(quoted, dict.fromkeys([SYSTEM, *keys]))).agg(
-        F.count("*").alias("_rows"), (F.min(fingerprint) != F.max(fingerprint)).alias("_differ")
+        F.count("*").alias("_rows"), (F.min(fingerprint(rows)) != F.max(fingerprint(rows))).alias("_differ")
     )
     return per_key.groupBy(SYSTEM).agg(
         F.sum("_rows").alias("row_count"),

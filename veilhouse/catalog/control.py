@@ -62,5 +62,5 @@ class ControlCatalog:
     @cached_property
     def system_specs(self) -> SystemSpecs:
         """What each registered system supports, as values."""
-        rows = self.systems.select(SYSTEM, "source_schema", *SYSTEM_FLAGS, "anon_tables").collect()
+        rows = self.systems.select(SYSTEM, "has_delta", "has_timezone", "has_filter", "anon_tables").collect()
         return SystemSpecs({row.source_system: SystemSpec(*row[:-1], tuple(row.anon_tables)) for row in rows})

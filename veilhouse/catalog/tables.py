@@ -32,11 +32,12 @@ def table_rules(catalog: ControlCatalog) -> DataFrame:
         catalog.requests.groupBy(*TABLE_KEY)
         .agg(
             F.sort_array(F.collect_set("use_case")).alias("use_cases"),
+            F.min("source_schema").alias("source_schema"),
             F.sort_array(F.collect_set("source_table")).alias("source_tables"),
             F.min(F.struct(*RULE_FIELDS)).alias("rules"),
             _requests_differ().alias("has_conflict"),
         )
-        .select(*TABLE_KEY, "use_cases", "source_tables", "has_conflict", *agreed)
+        .select(*TABLE_KEY, "use_cases", "source_schema", "source_tables", "has_conflict", *agreed)
     )
 
 
@@ -117,6 +118,7 @@ def _as_specs(specs: DataFrame, systems: Iterable[str] | None, tables: Iterable[
         TableSpec(
             table=row.table_name,
             system=row.source_system,
+            source_schema=row.source_schema,
             source_tables=tuple(row.source_tables),
             use_cases=tuple(row.use_cases),
             policy=TablePolicy(

@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,7 +115,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 def _runner(options: argparse.Namespace) -> Runner:
     warehouse = _warehouse(options)
-    return Runner.on_folder(FolderSource(warehouse.spark, options.data), warehouse)
+    folder = FolderSource(warehouse.spark, options.data)
+    if options.jdbc:
+        return Runner.on_database(folder, warehouse, json.loads(options.jdbc.read_text()), options.bot_schema)
+    return Runner.on_folder(folder, warehouse)
 
 
 def _report(result: RunResult) -> int:
@@ -165,7 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--dry-run", action="store_true", help="only list the objects that the run would work on")
     run.add_argument("--run-id")
 
-    command("resume", _resume, "finish a stopped run", reads_data=True).add_argument("run_id")
+    resume = command("resume", _resume, "finish a stopped run", reads_data=True)
+    resume.add_argument("run_id")
+    for loads_tables in (run, resume):
+        loads_tables.add_argument("--jdbc", type=Path, help="load from a database: a JSON file of Spark's JDBC options")
+        loads_tables.add_argument("--bot-schema", help="the database schema of a bot list that all systems share")
+
     command("status", _status, "show how far a run has come", reads_data=False).add_argument("run_id")
     command("retired", _retired, "list the folders that no table shows any more", reads_data=False)
 

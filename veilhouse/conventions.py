@@ -18,8 +18,14 @@ CHANGE_ORDER = (CHANGE_TS, CHANGE_SEQ)
 CLIENT_COLUMNS = ("client", "client_no")
 
 # Tables that say who a user is. They are landed, but never published or shared.
+ACCOUNTS = "user_accounts"
+USER_ORG = "user_org"
+DEPARTMENTS = "departments"
 BOT_LIST = "bot_list"
-RESTRICTED_TABLES = ("user_accounts", "user_org", "departments", BOT_LIST)
+RESTRICTED_TABLES = (ACCOUNTS, USER_ORG, DEPARTMENTS, BOT_LIST)
+
+# Each client's default time zone and zone rules.
+CLIENT_ZONES = "client_zones"
 
 # Prefixes of snapshot and change tables in sources that use prefixed names.
 SNAPSHOT_PREFIX = "V_CUSN_"

@@ -29,9 +29,8 @@ _OWN_NAMES = {table: table for table in DOCUMENT_TABLES}
 def retention_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Purge each system's headers and lines by the catalog's rules, and list the keys that survive."""
     source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    occurring = union_all(source.table(name).select(F.lit(name).alias("table"), SYSTEM) for name in DOCUMENT_TABLES)
     landing = InPlaceLanding(source, warehouse)
-    landed = {landing.land(*row): row.table for row in occurring.distinct().collect()}
+    landed = {landing.land(table, system): table for table in DOCUMENT_TABLES for system in source.systems_in(table)}
     Retention.of_source(source, _purged_specs(source), HORIZONS, Findings()).purge(warehouse)
     survivors = (_row_keys(warehouse.table(name), table) for name, table in landed.items())
     return union_all([_row_keys(source.table(LINES), LINES).limit(0), *survivors])

@@ -7,7 +7,7 @@ from veilhouse.analytics import bots, privacy, process, quality, sizing
 from veilhouse.analytics.suggestions import suggest_mask_classes
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.tables import load_table_specs
-from veilhouse.conventions import BOT_LIST, SYSTEM
+from veilhouse.conventions import ACCOUNTS, BOT_LIST, CLIENT_ZONES, SYSTEM
 from veilhouse.jobs.purchasing import DOCUMENT_TABLES, HEADERS, HISTORY, LINES
 from veilhouse.operators.directory import Directory, IdentityTables
 from veilhouse.operators.frames import union_all
@@ -16,8 +16,6 @@ from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DATA_TABLES, DOCUMENT_KEY
 from veilhouse.sources.scratch import materialize, scratch_folder
 
-ACCOUNTS = "user_accounts"
-
 
 def source_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated rows and broken links in the source tables, before a load relies on them."""
@@ -46,7 +44,7 @@ def catalog_key_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per time zone, and the zones that their client's rules don't know."""
     source = FolderSource(spark, data_dir)
-    return quality.zone_coverage(source.table(ACCOUNTS), source.table("client_zones"))
+    return quality.zone_coverage(source.table(ACCOUNTS), source.table(CLIENT_ZONES))
 
 
 def masking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

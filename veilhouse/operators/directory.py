@@ -5,18 +5,21 @@ identity table that share a key count once. Should they disagree, a user stays h
 them call it technical.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.conventions import SYSTEM
+from veilhouse.conventions import ACCOUNTS, BOT_LIST, CLIENT_ZONES, DEPARTMENTS, SYSTEM, USER_ORG
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.text import is_set
-from veilhouse.operators.frames import finest_first
+from veilhouse.operators.frames import finest_first, union_all
 from veilhouse.operators.skew import lookup
+from veilhouse.sources.base import Source
 from veilhouse.sources.folder import FolderSource
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.schemas import DATA_TABLES
+from veilhouse.sources.scratch import local_table, materialize
 
 # User type codes: accounts of persons, and what masking reports for a listed bot.
 PERSON_TYPE = "A"
@@ -41,7 +44,18 @@ class IdentityTables:
 
     @classmethod
     def read(cls, source: FolderSource) -> "IdentityTables":
-        return cls(*map(source.table, ("user_accounts", "user_org", "departments", "bot_list", "client_zones")))
+        """The tables in a folder."""
+        return cls(*map(source.table, (ACCOUNTS, USER_ORG, DEPARTMENTS, BOT_LIST, CLIENT_ZONES)))
+
+    @classmethod
+    def gather(cls, source: Source, systems: Sequence[str], client_zones: DataFrame) -> "IdentityTables":
+        """The tables of a source that keeps systems apart. Without accounts, a system's users all stay hidden."""
+
+        def of_all_systems(table: str) -> DataFrame:
+            parts = [source.snapshot(system, table) for system in systems if source.offers(system, table)]
+            return union_all(parts or [local_table(client_zones.sparkSession, [], DATA_TABLES[table])])
+
+        return cls(*map(of_all_systems, (ACCOUNTS, USER_ORG, DEPARTMENTS, BOT_LIST)), client_zones)
 
 
 @dataclass(frozen=True)

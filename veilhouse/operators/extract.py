@@ -10,9 +10,11 @@ from veilhouse.conventions import CHANGE_TS, LOAD_TS, SYSTEM
 from veilhouse.errors import RuleError
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
-from veilhouse.operators.frames import atomic_columns
+from veilhouse.operators.frames import fingerprint
 from veilhouse.operators.links import Link
 from veilhouse.operators.sequence import in_sequence
+from veilhouse.operators.skew import lookup
+from veilhouse.sources.scratch import materialize
 from veilhouse.specs import TablePolicy, TableSpec
 
 
@@ -52,26 +54,18 @@ def filter_by_parent(rows: DataFrame, parents: DataFrame | None, spec: TableSpec
 def cap_rows(rows: DataFrame, cap: int, order_by: Sequence[str] = ()) -> DataFrame:
     """The first ``cap`` distinct rows of each system, for repeatable trials. A cap of 0 means no cap.
 
-    Ties in ``order_by`` are broken by the other columns.
+    Ties in ``order_by`` are broken by a hash of the row.
     """
     if cap < 0:
         raise ValueError("a row cap cannot be negative")
     if cap == 0:
         return rows
-    order_by = list(dict.fromkeys([*order_by, *atomic_columns(rows)]))
-    grouped = rows.withColumn("_group", F.col(SYSTEM) if SYSTEM in rows.columns else F.lit(""))
-    if cap > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = in_sequence(grouped, ["_group"], order_by, position="_rank")
-        return numbered.filter(F.col("_rank") <= cap).drop("_group", "_rank")
-
-    def first_of(part: DataFrame, *groups: str) -> DataFrame:
-        """Up to that threshold Spark trims every partition before it shuffles a group's rows together."""
-        rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*order_by))
-        return part.withColumn("_rank", rank).filter(F.col("_rank") <= cap).drop("_rank")
-
-    # Copies share their rank, so they are removed before a system's candidates meet in one task.
-    candidates = first_of(grouped.withColumn("_part", F.spark_partition_id()), "_group", "_part").drop("_part")
-    return first_of(candidates.distinct(), "_group").drop("_group")
+    grouped = rows.withColumns(
+        {"_group": F.col(SYSTEM) if SYSTEM in rows.columns else F.lit(""), "_fingerprint": fingerprint(rows)}
+    )
+    is_small = cap <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    first_rows = _first_by_rank if is_small else _first_by_cutoff
+    return first_rows(grouped, cap, [*order_by, "_fingerprint"]).drop("_group", "_fingerprint")
 
 
 def load_full(
@@ -91,3 +85,23 @@ def load_full(
     kept = select_required(filter_by_parent(filter_rows(rows, spec), parents, spec), spec.policy)
     capped = cap_rows(kept, row_cap, spec.policy.keys(kept.columns))
     return capped.withColumn(LOAD_TS, time_literal(load_ts))
+
+
+def _first_by_rank(rows: DataFrame, cap: int, order_by: Sequence[str]) -> DataFrame:
+    """For small ranks Spark trims every partition before it shuffles a group's rows together."""
+
+    def first_of(part: DataFrame, *groups: str) -> DataFrame:
+        rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*order_by))
+        return part.withColumn("_rank", rank).filter(F.col("_rank") <= cap).drop("_rank")
+
+    # Copies share their rank, so they are removed before a group's candidates meet in one task.
+    candidates = first_of(rows.withColumn("_part", F.spark_partition_id()), "_group", "_part").drop("_part")
+    return first_of(candidates.distinct(), "_group")
+
+
+def _first_by_cutoff(rows: DataFrame, cap: int, order_by: Sequence[str]) -> DataFrame:
+    """Find each group's last wanted place from the order columns alone, then filter the rows by it."""
+    numbered = in_sequence(rows.select("_group", *order_by), ["_group"], order_by, position="_rank")
+    cutoffs = materialize(numbered.filter(F.col("_rank") == cap).select("_group", F.struct(*order_by).alias("_last")))
+    is_wanted = F.col("_last").isNull() | (F.struct(*order_by) <= F.col("_last"))
+    return lookup(rows, cutoffs, ["_group"]).filter(is_wanted).drop("_last").distinct()

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from veilhouse.functions.sql import quoted
 from veilhouse.session import shuffle_partitions
 
 _BYTE_UNITS = "bkmgtp"
@@ -38,6 +39,12 @@ def atomic_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in atomic if not isinstance(field.dataType, VariantType)]
 
 
+def fingerprint(rows: DataFrame) -> Column:
+    """A 64-bit hash of a row's atomic columns, which also tells apart where its nulls are."""
+    names = list(map(quoted, atomic_columns(rows)))
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate. It starts from file sizes and assumes that no filter removes a row."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

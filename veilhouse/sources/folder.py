@@ -48,9 +48,11 @@ class FolderSource:
         self._schemas = {**CONTROL_TABLES, **DATA_TABLES, **tables, **{f.table: f.schema for f in feeds.values()}}
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.{self.file_format}"
 
     def schema(self, name: str) -> StructType:
+        """A table's fixed schema."""
         return StructType.fromDDL(self._schemas[name])
 
     def table(self, name: str) -> DataFrame:
@@ -68,6 +70,10 @@ class FolderSource:
             raise SchemaError(f"{self.path(name)} lacks the columns {', '.join(missing)}")
         return rows
 
+    def systems_in(self, name: str) -> list[str]:
+        """The systems that have rows in a table, in order."""
+        return sorted(row[SYSTEM] for row in self.table(name).select(SYSTEM).distinct().collect())
+
     def offers(self, system: str, table: str) -> bool:
         return table in self._tables
 
