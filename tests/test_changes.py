@@ -92,6 +92,7 @@ def test_marks_reach_the_scan_of_the_feed(spark, sample_dir):
     source = FolderSource(spark, sample_dir)
     read = changes_since(source.table("doc_history"), source.table("doc_headers"))
     assert "GreaterThanOrEqual(change_ts," in plan_of(read, "formatted")
+    assert "Not(" not in plan_of(read, "formatted")
 
 
 def test_changes_are_reduced_before_they_are_shuffled(spark, sample_dir):

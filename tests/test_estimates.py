@@ -4,12 +4,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, duckdb_over
+from tests.support import NO_BROADCAST, assert_rows, duckdb_over
 from veilhouse import ControlCatalog, FolderSource
 from veilhouse.analytics.quality import key_quality
 from veilhouse.analytics.suggestions import suggest_mask_classes
 from veilhouse.functions.text import is_held_out
 from veilhouse.jobs import reports
+from veilhouse.session import temporary_settings
 
 
 @pytest.fixture(params=["larger", "awkward"])
@@ -90,6 +91,12 @@ def test_bot_scores_beat_the_weekend_share_on_held_out_users(spark, larger_dir):
     assert by_model > by_rule
 
 
+def test_bot_scores_are_the_same_however_the_work_is_divided(spark, awkward_dir):
+    first = sorted(reports.bot_candidates(spark, awkward_dir).collect())
+    with temporary_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(reports.bot_candidates(spark, awkward_dir).collect()) == first
+
+
 def test_suggested_classes_match_a_vote_by_name_on_held_out_tables(spark, larger_dir):
     columns = reports.mask_class_suggestions(spark, larger_dir).toPandas()
     seen, unseen = columns[~columns["held_out"]], columns[columns["held_out"]]

@@ -95,6 +95,17 @@ def test_children_are_matched_with_their_parents_as_they_were_before_the_purge(t
     assert ids(warehouse.table("child_S")) == [5, 6, 7, 7]
 
 
+def test_a_second_purge_rewrites_nothing(tables, warehouse):
+    files = []
+    for name, rows in tables.items():
+        warehouse.replace(f"{name}_S", rows)
+    for _ in range(2):
+        stored = {name: warehouse.table(f"{name}_S") for name in tables}
+        Retention([CHILD], {"S": stored}, HORIZONS, Findings()).purge(warehouse)
+        files.append(set(warehouse.table("child_S").inputFiles()))
+    assert files[0] == files[1]
+
+
 @pytest.mark.parametrize("condition", ["missing = 1", "id = = 1", "1 / (id - 9000) > 0"])
 def test_a_rule_that_cannot_be_evaluated_leaves_its_table_whole(spark, warehouse, condition):
     stored, findings = warehouse.replace("t_S", spark.range(10_000, numPartitions=1)), Findings()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, assert_rows, plan_of
 from veilhouse import FolderSource, IdentityTables, MaskClass, TablePolicy
-from veilhouse.operators.frames import build_side, estimated_bytes
+from veilhouse.frames import build_side, estimated_bytes
 from veilhouse.operators.links import Link
 from veilhouse.operators.sequence import in_sequence
 from veilhouse.operators.skew import find_hot_keys, lookup

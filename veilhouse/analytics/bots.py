@@ -4,7 +4,7 @@ import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +77,7 @@ def train_bot_model(behaviour: DataFrame, path: str) -> None:
 def score_users(behaviour: DataFrame, path: str) -> DataFrame:
     """Every user with the stored model's ``score``, from 0 to 1, of being a bot."""
     model = LogisticRegressionModel.load(path)
-    scored = model.transform(behaviour.withColumn("features", array_to_vector(F.array(*FEATURES))))
-    score = F.round(vector_to_array("probability")[1], 6)
-    return scored.select("user_id", "changes", "is_listed", "held_out", score.alias("score"))
+    # As with the features, rounding keeps the order of summation during the fit out of the scores.
+    intercept, *weights = (float(f"{weight:.4f}") for weight in (model.intercept, *model.coefficients))
+    margin = sum((weight * F.col(name) for weight, name in zip(weights, FEATURES)), F.lit(intercept))
+    return behaviour.select("user_id", "changes", "is_listed", "held_out", (1 / (1 + F.exp(-margin))).alias("score"))

@@ -7,20 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import ARRIVED_TS, CHANGE_ORDER, CHANGE_SEQ, CHANGE_TS, DML_FLAG, SYSTEM
+from veilhouse.frames import finest_first
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.times import time_literal
-from veilhouse.operators.changes import LOOKBACK, high_water_marks, latest_per_key
-from veilhouse.operators.frames import finest_first
+from veilhouse.operators.changes import LOOKBACK, high_water_marks, is_delete, latest_per_key
 from veilhouse.operators.sequence import in_sequence
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import materialize
 
 
-def is_delete() -> Column:
-    """Whether a change is flagged as a delete; never null."""
-    return F.col(DML_FLAG).eqNullSafe("D")
-
-
 def delta_backlog(target: DataFrame, feed: DataFrame, keys: Sequence[str], lookback: timedelta = LOOKBACK) -> DataFrame:
     """Per system: its mark, and how many changes the next delta load would skip, re-read or see first."""
     marks = materialize(high_water_marks(target))

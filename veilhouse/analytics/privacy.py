@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veilhouse.catalog.control import TABLE_KEY
 from veilhouse.conventions import CHANGE_SEQ, SYSTEM
+from veilhouse.frames import union_all
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.text import is_set
 from veilhouse.operators.directory import (
@@ -17,7 +18,6 @@ from veilhouse.operators.directory import (
     distinct_accounts,
     distinct_bots,
 )
-from veilhouse.operators.frames import union_all
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import local_table
 from veilhouse.specs import MaskClass

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import CHANGE_SEQ, DML_FLAG, SYSTEM
+from veilhouse.frames import fingerprint, union_all
 from veilhouse.functions.logic import any_of, is_true
 from veilhouse.functions.sql import literal, quoted
 from veilhouse.operators.directory import CLIENT_KEY, USER_KEY
-from veilhouse.operators.frames import fingerprint, union_all
 from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.scratch import local_table
 

@@ -8,6 +8,7 @@ from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.grants import use_case_grants
 from veilhouse.catalog.tables import load_table_specs
 from veilhouse.conventions import BOT_LIST, CHANGE_SEQ, SYSTEM
+from veilhouse.frames import union_all
 from veilhouse.jobs.purchasing import (
     DELTA_TS,
     DOCUMENT_TABLES,
@@ -23,7 +24,6 @@ from veilhouse.operators import timezones
 from veilhouse.operators.changes import load_delta
 from veilhouse.operators.directory import Directory, IdentityTables
 from veilhouse.operators.extract import load_full
-from veilhouse.operators.frames import union_all
 from veilhouse.operators.masking import mask_hash, mask_unless_bot, mask_user_org
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import InPlaceLanding, extend_table

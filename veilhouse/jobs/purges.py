@@ -9,10 +9,10 @@ from veilhouse.analytics.quality import row_counts
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.tables import load_rule_specs
 from veilhouse.conventions import SYSTEM
+from veilhouse.frames import build_side, finest_first, union_all
 from veilhouse.functions.horizons import Horizons
 from veilhouse.jobs.purchasing import DOCUMENT_TABLES, HEADERS, HORIZONS, LINE_OF_HEADER, LINES
 from veilhouse.operators.chains import Chain, successors_of
-from veilhouse.operators.frames import build_side, finest_first, union_all
 from veilhouse.operators.retention import ChildlessRule, ParentRule, RowRule, statement_rules
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import InPlaceLanding

@@ -8,9 +8,9 @@ from veilhouse.analytics.suggestions import suggest_mask_classes
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.tables import load_table_specs
 from veilhouse.conventions import ACCOUNTS, BOT_LIST, CLIENT_ZONES, SYSTEM
+from veilhouse.frames import union_all
 from veilhouse.jobs.purchasing import DOCUMENT_TABLES, HEADERS, HISTORY, LINES
 from veilhouse.operators.directory import Directory, IdentityTables
-from veilhouse.operators.frames import union_all
 from veilhouse.operators.masking import mask_hash
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DATA_TABLES, DOCUMENT_KEY

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.frames import build_side, finest_first, union_all
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.sql import quoted
-from veilhouse.operators.frames import build_side, finest_first, union_all
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import materialize_counting
 

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import CHANGE_ORDER, CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM
+from veilhouse.frames import build_side, finest_first, union_all
 from veilhouse.functions.logic import any_of
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
 from veilhouse.operators.extract import cap_rows
-from veilhouse.operators.frames import build_side, finest_first, union_all
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import materialize, materialize_counting
 
@@ -21,6 +21,11 @@ LOOKBACK = timedelta(minutes=10)
 MAX_INLINED_MARKS = 128
 
 
+def is_delete() -> Column:
+    """Whether a change is flagged as a delete; never null."""
+    return F.col(DML_FLAG).eqNullSafe("D")
+
+
 def with_change_flag(rows: DataFrame) -> DataFrame:
     """The rows with a null ``dml_flag``, unless they have that column already."""
     return rows if DML_FLAG in rows.columns else rows.withColumn(DML_FLAG, F.lit(None).cast("string"))
@@ -44,7 +49,9 @@ def changes_since(changes: DataFrame, target: DataFrame, lookback: timedelta = L
         return joined.filter(F.col("_start").isNull() | (F.col(CHANGE_TS) >= F.col("_start"))).drop("_start")
     time_type = target.schema[CHANGE_TS].dataType
     recent = [(F.col(SYSTEM) == name) & (F.col(CHANGE_TS) >= F.lit(at).cast(time_type)) for name, at in inlined.items()]
-    return changes.filter(any_of([*recent, ~F.col(SYSTEM).isin(list(inlined))]))
+    # File statistics can never rule out "any other system", so that is only asked for if one occurs.
+    is_unmarked = ~F.col(SYSTEM).isin(list(inlined))
+    return changes.filter(any_of(recent if changes.filter(is_unmarked).isEmpty() else [*recent, is_unmarked]))
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = CHANGE_ORDER) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import ACCOUNTS, BOT_LIST, CLIENT_ZONES, DEPARTMENTS, SYSTEM, USER_ORG
+from veilhouse.frames import finest_first, union_all
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.text import is_set
-from veilhouse.operators.frames import finest_first, union_all
 from veilhouse.operators.skew import lookup
 from veilhouse.sources.base import Source
 from veilhouse.sources.folder import FolderSource

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from veilhouse.conventions import CHANGE_TS, LOAD_TS, SYSTEM
 from veilhouse.errors import RuleError
+from veilhouse.frames import fingerprint
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
-from veilhouse.operators.frames import fingerprint
 from veilhouse.operators.links import Link
 from veilhouse.operators.sequence import in_sequence
 from veilhouse.operators.skew import lookup

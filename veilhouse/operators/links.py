@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import SYSTEM
+from veilhouse.frames import build_side, fits_broadcast
 from veilhouse.functions.logic import all_of
 from veilhouse.functions.sql import quoted, words_in
-from veilhouse.operators.frames import build_side, fits_broadcast
 from veilhouse.operators.skew import find_hot_keys, salted_join
 from veilhouse.sources.scratch import materialize
 

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 
 from veilhouse.conventions import CLIENT_COLUMNS, DML_FLAG, LOAD_TS, SYSTEM
 from veilhouse.errors import PolicyError
+from veilhouse.frames import atomic_columns, build_side, finest_first, fits_broadcast, fits_hash_join
 from veilhouse.functions.sql import quoted
 from veilhouse.operators.directory import BOT_TYPE, PERSON_TYPE, Directory, distinct_bots
-from veilhouse.operators.frames import atomic_columns, build_side, finest_first, fits_broadcast, fits_hash_join
 from veilhouse.operators.skew import HotKeys, equal_keys, find_hot_keys, salted_join
 from veilhouse.specs import MaskClass, TablePolicy
 

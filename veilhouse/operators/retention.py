@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.errors import RuleError
+from veilhouse.frames import union_all
 from veilhouse.functions.logic import any_of, is_true
 from veilhouse.functions.sql import quoted, words_in
-from veilhouse.operators.frames import union_all
 from veilhouse.operators.links import Link
 from veilhouse.specs import TableSpec
 
@@ -47,7 +47,7 @@ class RowRule:
 
     def apply(self, tables: Tables) -> Outcome:
         rows = _rows_of(tables, self.table)
-        return Outcome(rows.filter(self.is_hit()), rows.filter(~self.is_hit()))
+        return Outcome(rows.filter(any_of(map(F.expr, self.conditions))), rows.filter(~self.is_hit()))
 
 
 @dataclass(frozen=True)
@@ -182,6 +182,12 @@ def apply_retention(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFr
     return rows
 
 
+def has_hits(tables: Tables, table: str, rules: Sequence[Rule]) -> bool:
+    """Whether a table's rules would delete anything. The search ends at the first hit, and tries joins last."""
+    cheapest_first = sorted(_own_rules(table, rules), key=lambda rule: not isinstance(rule, RowRule))
+    return not all(rule.apply(tables).hits.isEmpty() for rule in cheapest_first)
+
+
 def purge_preview(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:
     """``rule_name``, ``row_count`` and ``table_rows`` for each rule of one table.
 

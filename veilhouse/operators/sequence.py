@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veilhouse.frames import finest_first
 from veilhouse.functions.logic import all_of
 from veilhouse.functions.sql import quoted, quoted_list
-from veilhouse.operators.frames import finest_first
 from veilhouse.operators.skew import HotKeys, find_hot_keys
 from veilhouse.sources.scratch import materialize
 

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.frames import build_side, finest_first, fits_broadcast
 from veilhouse.functions.sql import quoted
-from veilhouse.operators.frames import build_side, finest_first, fits_broadcast
 from veilhouse.session import shuffle_partitions
 
 # Hot keys are found in a sample. It only decides where rows are sent, never which rows are used.

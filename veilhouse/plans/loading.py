@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilhouse.conventions import CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM, landing_name
+from veilhouse.frames import union_all
 from veilhouse.functions.horizons import Horizons
 from veilhouse.functions.sql import literal
 from veilhouse.operators.changes import load_delta, with_change_flag
 from veilhouse.operators.extract import load_full
-from veilhouse.operators.frames import union_all
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.sources.base import Source
 from veilhouse.sources.buckets import Buckets

@@ -14,6 +14,7 @@ from veilhouse.operators.retention import (
     Rule,
     Tables,
     apply_retention,
+    has_hits,
     missing_delete_filters,
     purge_preview,
     purge_sequence,
@@ -64,7 +65,7 @@ class Retention:
         return cls(specs, tables, horizons, findings)
 
     def purge(self, warehouse: Warehouse) -> None:
-        """Replace the landing tables by their survivors.
+        """Replace the landing tables by their survivors. A table with nothing due is not rewritten.
 
         All survivors are written before any table is switched, and children are switched before
         their parents. So after a crash no child has lost the parent that would have deleted it.
@@ -72,17 +73,18 @@ class Retention:
         written = {}
 
         def write_survivors(spec: TableSpec) -> None:
+            tables, rules = self._tables[spec.system], self._rules[spec]
             with self._findings.watching(spec):
-                rules = self._rules[spec]
-                survivors = apply_retention(self._tables[spec.system], spec.table, rules)
-                written[spec] = _write_like(warehouse, landing_name(spec.table, spec.system), survivors, rules)
+                if has_hits(tables, spec.table, rules):
+                    survivors = apply_retention(tables, spec.table, rules)
+                    written[spec] = _write_like(warehouse, landing_name(spec.table, spec.system), survivors, rules)
 
         in_parallel(warehouse.spark, write_survivors, self._rules)
         for spec in sorted(written, key=self._ancestor_count, reverse=True):
             warehouse.attach(landing_name(spec.table, spec.system), written[spec])
 
     def preview(self, spark: SparkSession) -> DataFrame:
-        """How many rows each rule would delete. Nothing is written."""
+        """How many rows each rule would delete. No table is touched."""
         return self._count_hits(spark, self._rules)
 
     def forecast(self, spark: SparkSession, days: Sequence[date]) -> DataFrame:

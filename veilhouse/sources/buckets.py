@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from veilhouse.frames import estimated_bytes, finest_first, fits_broadcast
 from veilhouse.functions.sql import quoted
-from veilhouse.operators.frames import estimated_bytes, finest_first, fits_broadcast
 
 BUCKET_BYTES = 128 * 1024**2
 MAX_BUCKETS = 100_000

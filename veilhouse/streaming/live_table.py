@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from veilhouse.frames import estimated_bytes, finest_first
 from veilhouse.functions.sql import quoted, quoted_list
-from veilhouse.operators.frames import estimated_bytes, finest_first
 from veilhouse.sources.warehouse import ObjectType, Warehouse
 
 # After every so many batches, pending rows are folded in if they have reached this share of the table.

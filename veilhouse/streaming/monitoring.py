@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veilhouse.analytics.feed import is_delete
 from veilhouse.conventions import ARRIVED_TS, CHANGE_SEQ, CHANGE_TS, DML_FLAG, SYSTEM
 from veilhouse.functions.times import hour_start, parse_log_time
-from veilhouse.operators.changes import LOOKBACK
+from veilhouse.operators.changes import LOOKBACK, is_delete
 from veilhouse.operators.directory import lookup_bot
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.streaming.launch import Launch
