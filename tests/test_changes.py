@@ -73,7 +73,7 @@ def test_buckets_do_not_change_the_result(target, feed, warehouse, either_join,
     buckets, batch = Buckets(tuple(KEYS), 3), feed.filter(changed)
     stored = warehouse.replace("t", target, buckets)
     for _ in range(2):
-        stored = warehouse.replace("t", load_delta(stored, batch, KEYS, DELTA), buckets)
+        stored = warehouse.replace("t", load_delta(stored, batch, KEYS, DELTA, bucketed=True), buckets)
     assert_rows(stored, load_delta(target, batch, KEYS, DELTA))
 
 
@@ -109,7 +109,7 @@ def test_a_small_batch_does_not_shuffle_the_target(spark, sample_dir):
 def test_a_large_batch_does_not_shuffle_a_bucketed_target(spark, target, feed, warehouse):
     buckets = Buckets(tuple(KEYS), 3)
     with temporary_settings(spark, NO_BROADCAST):
-        plan = plan_of(upsert(warehouse.replace("t", target, buckets), feed.dropna(subset="id"), KEYS))
+        plan = plan_of(upsert(warehouse.replace("t", target, buckets), feed.dropna(subset="id"), KEYS, bucketed=True))
     assert plan.count("Bucketed: true") == 2
     # The changes are shuffled to meet each of the two scans, and once more as whole rows.
     assert plan.count("Exchange") == 3

@@ -1,6 +1,7 @@
 """Reading from a relational database: an in-memory Derby inside this process, with no server and no port."""
 
 import uuid
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from tests.model import Model
 from tests.support import assert_rows, plan_of
 from veilhouse import FolderSource, Horizons, JdbcSource, Runner, RunRequest, Scope, TablePolicy, TableSpec
 from veilhouse.analytics.quality import fill_profile
-from veilhouse.plans.findings import Findings
+from veilhouse.plans.findings import Findings, Status
 from veilhouse.plans.loading import land_table, merge_table
 
 ORDER = "id bigint, text string, amount decimal(15,2), day date, change_ts timestamp_ntz"
@@ -35,9 +36,10 @@ def url(spark, tmp_path_factory) -> str:
 def source(spark, table, url) -> JdbcSource:
     table(ORDER, *ORDERS).write.jdbc(url, '"Raw 1"."V_CUSN_orders"')
     table(f"{ORDER}, dml_flag string", (*CHANGED, "U")).write.jdbc(url, '"Raw 1"."V_HIST_orders"')
-    table("bot_user_id string", ("BOT",)).write.jdbc(url, 'CENTRAL."bots"')
+    table("ROBOT string", ("BOT",)).write.jdbc(url, 'CENTRAL."bots"')
     specs = [SPEC, TableSpec("bot_list", "S", "Raw 1", ("bots",))]
-    return JdbcSource(spark, specs, {"url": url, "numPartitions": "3"}, bot_schema="CENTRAL")
+    options = {"url": url, "numPartitions": "3"}
+    return JdbcSource(spark, specs, options, bot_schema="CENTRAL", renamed={"ROBOT": "bot_user_id"})
 
 
 def test_a_divided_read_returns_every_value_unchanged(source):
@@ -51,7 +53,7 @@ def test_filters_are_pushed_into_the_database(source):
 
 
 def test_a_shared_table_has_its_own_schema_and_no_system(source):
-    assert_rows(source.snapshot("S", "bot_list"), [("BOT",)])
+    assert [row.asDict() for row in source.snapshot("S", "bot_list").collect()] == [{"bot_user_id": "BOT"}]
 
 
 def test_the_history_twin_is_merged_by_the_keys_of_the_catalog(source, warehouse):
@@ -63,6 +65,15 @@ def test_the_history_twin_is_merged_by_the_keys_of_the_catalog(source, warehouse
     assert_rows(merged, [CHANGED if order[0] == 7 else order for order in ORDERS])
 
 
+def test_changes_are_not_merged_by_part_of_a_key(source, warehouse):
+    spec = replace(SPEC, policy=TablePolicy.of(["id", "absent"], keys=["id", "absent"]))
+    findings, now = Findings(), CHANGED[-1]
+    land_table(source, warehouse, spec, Horizons(now.date()), now, findings)
+    merge_table(source, warehouse, spec, now, findings)
+    assert [finding.status for finding in findings] == [Status.NO_KEY]
+    assert_rows(warehouse.table("orders_S").drop("source_system", "load_ts"), ORDERS)
+
+
 def test_a_run_takes_tables_and_identities_from_the_database(spark, url, sample_dir, warehouse, tmp_path):
     files = FolderSource(spark, sample_dir)
     for name in ("table_requests", "column_policies", "source_systems", "client_zones"):

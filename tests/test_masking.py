@@ -132,6 +132,11 @@ def test_users_cannot_be_masked_without_a_client(uses, directory):
         masking.mask_user(uses.drop("client"), ["who"], directory)
 
 
+def test_a_mistyped_column_name_cannot_leave_a_column_in_clear():
+    with pytest.raises(PolicyError, match="woh"):
+        TablePolicy.of(["who"], {"woh": MaskClass.USER})
+
+
 def test_an_unknown_class_withdraws_the_view(uses, warehouse):
     warehouse.replace("uses", uses)
     view = publish_redacted(warehouse, "uses", TablePolicy.of(uses.columns))

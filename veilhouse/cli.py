@@ -117,7 +117,8 @@ def _runner(options: argparse.Namespace) -> Runner:
     warehouse = _warehouse(options)
     folder = FolderSource(warehouse.spark, options.data)
     if options.jdbc:
-        return Runner.on_database(folder, warehouse, json.loads(options.jdbc.read_text()), options.bot_schema)
+        connection = json.loads(options.jdbc.read_text())
+        return Runner.on_database(folder, warehouse, connection, bot_schema=options.bot_schema)
     return Runner.on_folder(folder, warehouse)
 
 

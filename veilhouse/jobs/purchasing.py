@@ -34,11 +34,12 @@ LINE_CLASSES = {
 
 def header_policy(columns: Sequence[str]) -> TablePolicy:
     """The standard policy for these columns of a document header."""
-    return TablePolicy.of(columns, HEADER_CLASSES, DOCUMENT_KEY, not_required=["terminal"])
+    masked = {name: mask_class for name, mask_class in HEADER_CLASSES.items() if name in columns}
+    return TablePolicy.of(columns, masked, DOCUMENT_KEY, not_required=["terminal"])
 
 
 def line_policy(columns: Sequence[str]) -> TablePolicy:
-    """The standard policy for these columns of a document line."""
+    """The standard policy for the columns of a document line."""
     return TablePolicy.of(columns, LINE_CLASSES, LINE_KEY, not_required=["bin_code"])
 
 

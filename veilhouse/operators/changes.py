@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import CHANGE_ORDER, CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM
-from veilhouse.frames import build_side, finest_first, union_all
+from veilhouse.frames import build_side, finest_first, fits_broadcast, union_all
 from veilhouse.functions.logic import any_of
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
@@ -65,7 +65,11 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order_by: Sequence[s
 
 
 def upsert(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = CHANGE_ORDER
+    target: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] = CHANGE_ORDER,
+    bucketed: bool = False,
 ) -> DataFrame:
     """``target``, which has one row per key, with the newest change of each key merged in.
 
@@ -73,39 +77,29 @@ def upsert(
     columns that the target has; a tie goes to the change. So merging a batch again changes nothing.
     Delete flags are stored, not acted on. The result has the target's columns.
 
-    The target is only scanned, and never shuffled, if the changed keys fit a broadcast or if it is
-    bucketed by ``keys``. The result is then still arranged by those buckets.
+    The target is shuffled once, or not at all if the changed keys fit a broadcast or if it is
+    ``bucketed`` by its keys. The result is then still arranged by those buckets.
     """
     has_null = any_of(F.col(quoted(key)).isNull() for key in keys)
     newest, null_keys = materialize_counting(_newest(target, changes, keys, order_by), has_null)
+    compared = _shared(order_by, target)
+    if not (bucketed or fits_broadcast(newest.select(*map(quoted, [*keys, *compared])))):
+        return _merge_by_outer_join(target, build_side(newest, target), keys, compared).drop("_outcome")
     if not null_keys:
-        return _merged(target, newest, keys, order_by, "=")
+        return _merge_in_place(target, newest, keys, compared, "=")
     # Spark uses buckets only for plain equality, so keys that hold a null are matched apart.
-    parts = ((~has_null, "="), (has_null, "<=>"))
-    return union_all(_merged(target.filter(part), newest.filter(part), keys, order_by, same) for part, same in parts)
+    return union_all(
+        _merge_in_place(target.filter(part), newest.filter(part), keys, compared, equals)
+        for part, equals in ((~has_null, "="), (has_null, "<=>"))
+    )
 
 
 def upsert_outcomes(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = CHANGE_ORDER
 ) -> DataFrame:
-    """The rows of ``upsert`` with an ``outcome``: inserted, replaced, kept_newer or untouched.
-
-    Both sides of the join have one row per key, so it cannot be skewed.
-    """
-    old, new = (rows.withColumn("_present", F.lit(True)) for rows in (target, _newest(target, changes, keys, order_by)))
-    outcome = (
-        F.when(F.col("target._present").isNull(), "inserted")
-        .when(F.col("change._present").isNull(), "untouched")
-        .when(_change_wins(target, order_by), "replaced")
-        .otherwise("kept_newer")
-    )
-    winner = "if(outcome IN ('inserted', 'replaced'), change.{0}, target.{0}) AS {0}"
-    return (
-        old.alias("target")
-        .join(new.alias("change"), _same_key(keys, "<=>"), "full_outer")
-        .select("*", outcome.alias("outcome"))
-        .selectExpr(*(winner.format(quoted(name)) for name in target.columns), "outcome")
-    )
+    """The rows of ``upsert`` with an ``outcome``: inserted, replaced, kept_newer or untouched."""
+    merged = _merge_by_outer_join(target, _newest(target, changes, keys, order_by), keys, _shared(order_by, target))
+    return merged.withColumnRenamed("_outcome", "outcome")
 
 
 def load_delta(
@@ -115,6 +109,7 @@ def load_delta(
     load_ts: datetime,
     lookback: timedelta = LOOKBACK,
     row_cap: int = 0,
+    bucketed: bool = False,
 ) -> DataFrame:
     """The next contents of a landing table: what is new in ``feed``, stamped and merged into ``target``.
 
@@ -126,7 +121,7 @@ def load_delta(
     changes = changes_since(feed, target, lookback).select(*map(quoted, needed))
     if row_cap:
         changes = cap_rows(changes.dropna(subset=CHANGE_TS), row_cap, order_by)
-    return upsert(target, changes.withColumn(LOAD_TS, time_literal(load_ts)), keys, order_by)
+    return upsert(target, changes.withColumn(LOAD_TS, time_literal(load_ts)), keys, order_by, bucketed)
 
 
 def _newest(target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -136,24 +131,46 @@ def _newest(target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by
     return latest_per_key(changes.withColumns(missing).select(*map(quoted, columns)), keys, order_by)
 
 
-def _merged(target: DataFrame, newest: DataFrame, keys: Sequence[str], order_by: Sequence[str], same: str) -> DataFrame:
+def _merge_by_outer_join(
+    target: DataFrame, newest: DataFrame, keys: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """Each key's winner and its ``_outcome``. Both sides have one row per key, so the join cannot be skewed."""
+    old, new = (rows.withColumn("_present", F.lit(True)) for rows in (target, newest))
+    outcome = (
+        F.when(F.col("target._present").isNull(), "inserted")
+        .when(F.col("change._present").isNull(), "untouched")
+        .when(_change_wins(compared), "replaced")
+        .otherwise("kept_newer")
+    )
+    winner = "if(_outcome IN ('inserted', 'replaced'), change.{0}, target.{0}) AS {0}"
+    return (
+        old.alias("target")
+        .join(new.alias("change"), _same_key(keys, "<=>"), "full_outer")
+        .select("*", outcome.alias("_outcome"))
+        .selectExpr(*(winner.format(quoted(name)) for name in target.columns), "_outcome")
+    )
+
+
+def _merge_in_place(
+    target: DataFrame, newest: DataFrame, keys: Sequence[str], compared: Sequence[str], equals: str
+) -> DataFrame:
     """The target rows that no change beats, and the changes that no target row beats."""
-    same_key, change_wins = _same_key(keys, same), _change_wins(target, order_by)
-    compared = list(map(quoted, [*keys, *_shared(order_by, target)]))
-    versions = build_side(newest.select(*compared), target).alias("change")
+    same_key, change_wins = _same_key(keys, equals), _change_wins(compared)
+    version = list(map(quoted, [*keys, *compared]))
+    versions = build_side(newest.select(*version), target).alias("change")
     kept = target.alias("target").join(versions, same_key & change_wins, "left_anti")
-    newer = target.select(*compared).alias("target").join(versions, same_key & ~change_wins, "left_semi")
+    newer = target.select(*version).alias("target").join(versions, same_key & ~change_wins, "left_semi")
     applied = newest.alias("change").join(newer, same_key, "left_anti")
     return kept.unionByName(applied.select(*map(quoted, target.columns)))
 
 
-def _same_key(keys: Sequence[str], same: str) -> Column:
-    return F.expr(" AND ".join(f"target.{key} {same} change.{key}" for key in map(quoted, finest_first(keys))))
+def _same_key(keys: Sequence[str], equals: str) -> Column:
+    return F.expr(" AND ".join(f"target.{key} {equals} change.{key}" for key in map(quoted, finest_first(keys))))
 
 
-def _change_wins(target: DataFrame, order_by: Sequence[str]) -> Column:
+def _change_wins(compared: Sequence[str]) -> Column:
     """Structs compare field by field with null least, so this is never null."""
-    new, old = ([f"{side}.{quoted(name)}" for name in _shared(order_by, target)] for side in ("change", "target"))
+    new, old = ([f"{side}.{quoted(name)}" for name in compared] for side in ("change", "target"))
     return F.struct(*new) >= F.struct(*old)
 
 

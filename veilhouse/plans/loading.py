@@ -43,6 +43,7 @@ class Landing:
         return cls(warehouse, table, rows.schema, written)
 
     def name(self, system: str) -> str:
+        """The name of one system's table."""
         return landing_name(self.table, system)
 
     def rows(self, systems: Sequence[str] | None = None) -> DataFrame:
@@ -130,16 +131,20 @@ def merge_table(
         return
     name = landing_name(spec.table, spec.system)
     stored = warehouse.table(name)
-    if not (keys := _merge_keys(source, spec, stored)):
-        findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs a key and a change time")
+    if not (keys := _merge_keys(source, spec, stored, feed)):
+        findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs the whole key and a change time")
         return
     # Marks are kept per system, also for a table whose policy leaves that column out.
     target = stored if SYSTEM in stored.columns else stored.withColumn(SYSTEM, F.lit(spec.system))
-    merged = load_delta(target, feed, keys, load_ts, row_cap=row_cap)
-    warehouse.replace(name, merged if SYSTEM in stored.columns else merged.drop(SYSTEM), warehouse.buckets_of(name))
+    buckets = warehouse.buckets_of(name)
+    merged = load_delta(target, feed, keys, load_ts, row_cap=row_cap, bucketed=buckets is not None)
+    warehouse.replace(name, merged if SYSTEM in stored.columns else merged.drop(SYSTEM), buckets)
 
 
-def _merge_keys(source: Source, spec: TableSpec, landed: DataFrame) -> tuple[str, ...]:
-    """The key by which changes are merged into one system's table; empty if they cannot be."""
-    keys = tuple(key for key in source.feed_key(spec.table) or spec.policy.keys(landed.columns) if key != SYSTEM)
-    return keys if {*keys, CHANGE_TS} <= set(landed.columns) else ()
+def _merge_keys(source: Source, spec: TableSpec, *tables: DataFrame) -> tuple[str, ...]:
+    """The key by which changes are merged within one system; empty unless all ``tables`` have all of it.
+
+    Merging by part of a key would let one change replace several rows.
+    """
+    keys = tuple(key for key in source.feed_key(spec.table) or spec.policy.keys() if key != SYSTEM)
+    return keys if all({*keys, CHANGE_TS} <= set(table.columns) for table in tables) else ()

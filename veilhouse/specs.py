@@ -1,6 +1,6 @@
 """What the catalog says about one table, as plain values that operators take."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import IntEnum
 
@@ -43,18 +43,21 @@ class TablePolicy:
     @classmethod
     def of(
         cls,
-        columns: Iterable[str],
+        columns: Sequence[str],
         masked: Mapping[str, int] | None = None,
         keys: Sequence[str] = (),
         not_required: Sequence[str] = (),
     ) -> "TablePolicy":
-        """A policy stated in code. Columns that are not in ``masked`` are clear."""
+        """A policy stated in code. Columns that are not in ``masked`` are clear, so a typo there is an error."""
         classes = masked or {}
+        if unknown := sorted(set(classes) - set(columns)):
+            raise PolicyError(f"no such columns to mask: {', '.join(unknown)}")
         return cls(tuple(ColumnPolicy(c, classes.get(c, 0), c in keys, c in not_required) for c in columns))
 
-    def keys(self, available: Sequence[str]) -> list[str]:
-        """The key columns among ``available``."""
-        return [column.name for column in self.columns if column.is_key and column.name in available]
+    def keys(self, available: Sequence[str] | None = None) -> list[str]:
+        """The key columns, or those of them that are ``available``."""
+        keys = [column.name for column in self.columns if column.is_key and column.name is not None]
+        return keys if available is None else [key for key in keys if key in available]
 
     def published(self, available: Sequence[str]) -> dict[str, int]:
         """Masking class of each column that a view shows, with 0 for the clear ones.
