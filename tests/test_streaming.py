@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,6 +49,16 @@ def test_a_live_table_ignores_a_repeated_batch_and_folds_without_changing(table,
         assert warehouse.table(live.pending).count() == pending_rows
 
 
+def test_few_pending_rows_are_compacted_without_rewriting_the_base(spark, table, warehouse):
+    live = LiveTable(warehouse, "t", ["id"], ["version"])
+    base = warehouse.replace("t", spark.range(100_000).selectExpr("id", "0 AS version"))
+    live.open(base.schema)
+    for batch_id in range(live_table.FOLD_EVERY - 3, live_table.FOLD_EVERY):
+        live.add(table("id bigint, version int", (7, batch_id)), batch_id)
+    assert_rows(warehouse.table(live.pending), [(7, live_table.FOLD_EVERY - 1)])
+    assert set(warehouse.table(live.base).inputFiles()) == set(base.inputFiles())
+
+
 def test_rows_purged_between_two_starts_of_a_stream_stay_purged(table, warehouse):
     live, batch = LiveTable(warehouse, "t", ["id"], ["version"]), table("id int, version int", (1, 1), (2, 1))
     live.open(batch.schema)
@@ -72,6 +83,32 @@ def test_masked_views_show_each_merged_batch(table, warehouse, deliver, monkeypa
     assert_rows(warehouse.table(view), [(1, "tied"), (2, "old"), (3, None)])
 
 
+def test_a_running_stream_goes_on_across_folds_and_a_replayed_batch(spark, table, warehouse, tmp_path, monkeypatch):
+    def add_then_crash_once(self, rows, batch_id):
+        add(self, rows, batch_id)
+        added.append(batch_id)
+        if added == [0, 1, 2]:
+            raise ConnectionError("lost before the batch was committed")
+
+    def run():
+        changes = read_stream(spark, inbox, table(CHANGE).schema, files_per_batch=1)
+        merging.stream_delta(changes, warehouse, "t", ["id"], Launch(str(tmp_path / "progress"))).awaitTermination()
+
+    inbox, add, added = str(tmp_path / "inbox"), LiveTable.add, []
+    rows = [(number, "new", at(9), number, "I") for number in range(5)]
+    for row in rows:
+        table(CHANGE, row).write.mode("append").parquet(inbox)
+    warehouse.replace("t", table(CHANGE))
+    monkeypatch.setattr(live_table, "FOLD_EVERY", 2)
+    monkeypatch.setattr(LiveTable, "add", add_then_crash_once)
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert added == [0, 1, 2, 2, 3, 4]
+    assert_rows(warehouse.table("t"), rows)
+
+
 def test_only_a_newer_change_brings_a_purged_row_back(table, warehouse, deliver):
     def start(changes, launch):
         rule = RowRule("cancelled", "t", ("t.value = 'gone'",))

@@ -84,11 +84,11 @@ def purge_in_sequence(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def purge_with_source_statements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the pieces of each delete filter as DELETE statements, in order, and count what each one removed."""
     source, warehouse, findings = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark), Findings()
-    specs = [s for s in load_rule_specs(ControlCatalog.read(source), DOCUMENT_TABLES) if s.other_filter]
+    specs = [spec for spec in _purged_specs(source) if spec.other_filter and spec.delete_filter]
     landing = InPlaceLanding(source, warehouse)
     names = {
         system: {table: landing.land(table, system) for table in DOCUMENT_TABLES}
-        for system in {spec.system for spec in specs if spec.delete_filter}
+        for system in {spec.system for spec in specs}
     }
     deleted = {}
 

@@ -8,12 +8,16 @@ from pyspark.sql.types import StructType
 
 from veilhouse.frames import estimated_bytes, finest_first
 from veilhouse.functions.sql import quoted, quoted_list
+from veilhouse.operators.changes import latest_per_key
 from veilhouse.sources.warehouse import ObjectType, Warehouse
 
 # After every so many batches, pending rows are folded in if they have reached this share of the table.
 FOLD_EVERY = 10
 FOLD_SHARE = 0.2
 
+# Until then they are compacted whenever their files are smaller than this on average.
+SMALL_FILE_BYTES = 1024**2
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -60,15 +64,20 @@ class LiveTable:
         """Take in one batch, which has one row per key."""
         self.warehouse.append(self.pending, rows)
         if (batch_id + 1) % FOLD_EVERY == 0:
-            pending, base = (estimated_bytes(self.warehouse.table(part)) for part in (self.pending, self.base))
-            if pending >= base * FOLD_SHARE:
-                self.fold()
+            self._tidy()
 
     def fold(self) -> None:
         """Merge the pending rows into the base. A crash in between only merges them once more."""
         folded = self.warehouse.replace(self.base, self.warehouse.table(self.name))
         self.warehouse.create_empty(self.pending, folded.schema)
 
+    def _tidy(self) -> None:
+        pending, base = (self.warehouse.table(part) for part in (self.pending, self.base))
+        if estimated_bytes(pending) >= estimated_bytes(base) * FOLD_SHARE:
+            self.fold()
+        elif estimated_bytes(pending) < len(pending.inputFiles()) * SMALL_FILE_BYTES:
+            self.warehouse.replace(self.pending, latest_per_key(pending, self.keys, self.order_by))
+
     def _newest_rows(self, names: Sequence[str]) -> str:
         """Only keys with pending rows are ranked; the rest of the base passes through an anti-join."""
         base, pending = (self.warehouse.qualified(part) for part in (self.base, self.pending))
