@@ -1,5 +1,9 @@
 """The command line, run inside the tests' own session."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 
 from veilhouse import cli
@@ -45,3 +49,13 @@ def test_jobs_are_listed_and_their_results_written(spark, veilhouse, sample_dir,
     assert "redacted_headers" in veilhouse("jobs")[1]
     assert veilhouse("job", "redacted_headers", "--data", sample_dir, *stored_in, "--output", tmp_path / "out")[0] == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == warehouse.table("doc_headers_PERF").count() > 0
+
+
+def test_a_stream_resumes_and_takes_a_file_however_old_it_is(veilhouse, sample_dir, warehouse, stored_in, tmp_path):
+    run_log = pq.read_table(f"{sample_dir}/run_log.parquet")
+    for name, part, modified in (("first", run_log[:50], time.time()), ("late", run_log[50:], 0)):
+        pq.write_table(part, tmp_path / name)
+        os.utime(tmp_path / name, (modified, modified))
+        assert veilhouse("stream", "run_progress", "--data", sample_dir, *stored_in, "--inbox", tmp_path)[0] == 0
+    requests = sum(run.requests for run in warehouse.table("run_progress").collect())
+    assert requests == run_log["entry"].to_pylist().count("request")

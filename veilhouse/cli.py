@@ -16,12 +16,14 @@ from veilhouse.catalog.objects import Mode, Step
 from veilhouse.catalog.scope import Scope
 from veilhouse.errors import VeilhouseError
 from veilhouse.jobs import catalog, deltas, ledger, loads, masking, purges, reports, runs
+from veilhouse.jobs.streams import STREAM_JOBS
 from veilhouse.ledger.requests import DEFAULT_STEPS, RunRequest
 from veilhouse.ledger.store import RunLedger
 from veilhouse.plans.runner import Runner, RunResult, dry_run
 from veilhouse.session import build_session
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.warehouse import Warehouse
+from veilhouse.streaming.launch import Launch, read_stream
 
 # Tables and views must outlive the process, so a command with a warehouse uses the metastore.
 LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
@@ -105,6 +107,14 @@ def _job(options: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    job = STREAM_JOBS[options.name](FolderSource(warehouse.spark, options.data), warehouse)
+    rows = read_stream(warehouse.spark, options.inbox, job.source.schema(job.follows))
+    job.start(rows, Launch(f"{warehouse.location}/progress/{options.name}", options.every)).awaitTermination()
+    return 0
+
+
 def _session(options: argparse.Namespace, lasting: bool = False) -> SparkSession:
     return build_session(settings=(LASTING_CATALOG if lasting else {}) | dict(options.conf))
 
@@ -184,4 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=batch_jobs(), metavar="NAME")
     job.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+
+    stream = command("stream", _stream, "run a streaming job, or resume it where it stopped", reads_data=True)
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--inbox", required=True, help="folder in which the Parquet files to follow arrive")
+    stream.add_argument("--every", help="keep running at an interval such as '1 minute', rather than catch up and stop")
     return parser

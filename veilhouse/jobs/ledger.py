@@ -8,6 +8,7 @@ from veilhouse.catalog import scope
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.conventions import SYSTEM
 from veilhouse.functions.text import join_list
+from veilhouse.jobs.purchasing import RUN_LOG
 from veilhouse.ledger import progress, requests
 from veilhouse.ledger.store import RunLedger
 from veilhouse.sources.folder import FolderSource
@@ -15,8 +16,6 @@ from veilhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger("veilhouse")
 
-RUN_LOG = "run_log"
-
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's kind of scope, the steps that would really run, and whether it is accepted."""

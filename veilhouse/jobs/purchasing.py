@@ -7,7 +7,7 @@ from veilhouse.functions.horizons import Horizons
 from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.specs import MaskClass, TablePolicy, TableSpec
 
-HEADERS, LINES, HISTORY = "doc_headers", "doc_lines", "doc_history"
+HEADERS, LINES, HISTORY, RUN_LOG = "doc_headers", "doc_lines", "doc_history", "run_log"
 DOCUMENT_TABLES = (HEADERS, LINES)
 
 SNAPSHOT_TS = datetime(2025, 4, 1)

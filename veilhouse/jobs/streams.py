@@ -1,16 +1,17 @@
-"""Streaming jobs on the purchasing feed and the run log.
+"""Streaming jobs on the purchasing feed and the run log."""
 
-Each sets up its storage once. ``start`` takes the input stream and may be called again with the
-same ``Launch`` to resume; ``result`` can be read at any time, also while the stream runs.
-"""
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilhouse.catalog.control import ControlCatalog
-from veilhouse.conventions import BOT_LIST, CHANGE_SEQ, CHANGE_TS, DML_FLAG, SYSTEM
-from veilhouse.jobs.purchasing import HEADERS, HISTORY, HORIZONS, header_policy
+from veilhouse.conventions import BOT_LIST, CHANGE_ORDER, CHANGE_SEQ, CHANGE_TS, DML_FLAG, SYSTEM
+from veilhouse.jobs.purchasing import HEADERS, HISTORY, HORIZONS, RUN_LOG, header_policy
 from veilhouse.operators.directory import Directory, IdentityTables
 from veilhouse.operators.extract import select_required
 from veilhouse.operators.retention import RowRule
@@ -19,88 +20,104 @@ from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.streaming import masking, merging, monitoring
 from veilhouse.streaming.launch import Launch
+from veilhouse.streaming.live_table import LiveTable
 
 
-class DeltaMerge:
-    """Lands the snapshot and keeps merging the changes of delta systems into it."""
+@dataclass
+class StreamJob(ABC):
+    """A stream into the ``warehouse``. Its input has the columns of the ``source`` table that it ``follows``."""
 
-    def __init__(self, source: FolderSource, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._systems = ControlCatalog.read(source).system_specs.with_delta
-        if not warehouse.exists(HEADERS):
-            headers = source.table(HEADERS)
-            warehouse.replace(HEADERS, select_required(headers, header_policy(headers.columns)))
+    source: FolderSource
+    warehouse: Warehouse
 
-    def start(self, changes: DataFrame, launch: Launch) -> StreamingQuery:
-        taken = changes.filter(F.col(SYSTEM).isin(self._systems))
-        return merging.stream_delta(taken, self._warehouse, HEADERS, DOCUMENT_KEY, launch)
+    follows: ClassVar[str] = HISTORY
+    output: ClassVar[str]
 
-    def result(self) -> DataFrame:
-        return self._warehouse.table(HEADERS).drop(CHANGE_SEQ)
+    @abstractmethod
+    def start(self, rows: DataFrame, launch: Launch) -> StreamingQuery:
+        """Start on a stream of ``rows``. Starting again with the same ``launch`` resumes."""
 
+    def result(self) -> DataFrame:
+        """What the job has made so far. It can be read while the stream runs."""
+        return self.warehouse.table(self.output)
 
-class RetainedDocuments:
-    """Shows the current state of the documents that are neither cancelled nor older than 13 months."""
 
-    NAME = "retained_documents"
+class DeltaMerge(StreamJob):
+    """Lands the snapshot, unless that was done before, and keeps merging the changes of delta systems into it."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+    output = HEADERS
 
-    def start(self, changes: DataFrame, launch: Launch) -> StreamingQuery:
-        states = changes.select(*DOCUMENT_KEY, CHANGE_SEQ, "doc_date", "status", "amount", CHANGE_TS, DML_FLAG)
-        rule = RowRule("retention", HEADERS, (HORIZONS.bind("doc_date < :start_date_13"), "status = 'CANCELLED'"))
-        return merging.stream_retained(states, self._warehouse, self.NAME, DOCUMENT_KEY, rule, launch)
+    def start(self, rows: DataFrame, launch: Launch) -> StreamingQuery:
+        if not LiveTable(self.warehouse, self.output, DOCUMENT_KEY, CHANGE_ORDER).exists():
+            headers = self.source.table(HEADERS)
+            self.warehouse.replace(self.output, select_required(headers, header_policy(headers.columns)))
+        taken = rows.filter(F.col(SYSTEM).isin(ControlCatalog.read(self.source).system_specs.with_delta))
+        return merging.stream_delta(taken, self.warehouse, self.output, DOCUMENT_KEY, launch)
 
     def result(self) -> DataFrame:
-        return self._warehouse.table(self.NAME)
+        return super().result().drop(CHANGE_SEQ)
 
 
-class AnonymizedChanges:
-    """Publishes each change once, with its user masked and its vendor as a pseudonym."""
+class RetainedDocuments(StreamJob):
+    """Shows the current state of the documents that are neither cancelled nor older than 13 months."""
+
+    output = "retained_documents"
 
-    SHOWN = (CHANGE_SEQ, *DOCUMENT_KEY, "status", "amount", CHANGE_TS, "changed_by", "vendor_no")
+    def start(self, rows: DataFrame, launch: Launch) -> StreamingQuery:
+        states = rows.select(*DOCUMENT_KEY, CHANGE_SEQ, "doc_date", "status", "amount", CHANGE_TS, DML_FLAG)
+        rule = RowRule("retention", HEADERS, (HORIZONS.bind("doc_date < :start_date_13"), "status = 'CANCELLED'"))
+        return merging.stream_retained(states, self.warehouse, self.output, DOCUMENT_KEY, rule, launch)
 
-    def __init__(self, source: FolderSource, folder: str):
-        self._source = source
-        self._folder = folder
-        self._directory = Directory.build(IdentityTables.read(source))
 
-    def start(self, changes: DataFrame, launch: Launch) -> StreamingQuery:
-        shown, past = changes.select(*self.SHOWN, DML_FLAG), self._source.table(HISTORY)
-        return masking.stream_anonymized(shown, header_policy(self.SHOWN), self._directory, self._folder, launch, past)
+class AnonymizedChanges(StreamJob):
+    """Appends each change once to a folder, with its user masked and its vendor as a pseudonym."""
+
+    output = "anonymized_changes"
+
+    def start(self, rows: DataFrame, launch: Launch) -> StreamingQuery:
+        shown = [CHANGE_SEQ, *DOCUMENT_KEY, "status", "amount", CHANGE_TS, "changed_by", "vendor_no", DML_FLAG]
+        policy, past = header_policy(shown), self.source.table(HISTORY)
+        return masking.stream_anonymized(rows.select(shown), policy, self._directory, self._folder, launch, past)
 
     def result(self) -> DataFrame:
-        return self._source.spark.read.parquet(self._folder)
+        return self.source.spark.read.parquet(self._folder)
 
+    @cached_property
+    def _directory(self) -> Directory:
+        return Directory.build(IdentityTables.read(self.source))
 
-class HourlyChanges:
-    """Counts changes, deletes, bot activity and late arrivals per system and hour."""
+    @property
+    def _folder(self) -> str:
+        return f"{self.warehouse.location}/{self.output}"
 
-    NAME = "hourly_changes"
 
-    def __init__(self, source: FolderSource, warehouse: Warehouse):
-        self._source = source
-        self._warehouse = warehouse
+class HourlyChanges(StreamJob):
+    """Counts changes, deletes, bot activity and late arrivals per system and hour."""
+
+    output = "hourly_changes"
 
-    def start(self, changes: DataFrame, launch: Launch) -> StreamingQuery:
-        totals = monitoring.hourly_changes(changes, self._source.table(BOT_LIST), past=self._source.table(HISTORY))
-        return monitoring.stream_totals(totals, self._warehouse, self.NAME, [SYSTEM, "hour_start"], launch)
+    def start(self, rows: DataFrame, launch: Launch) -> StreamingQuery:
+        totals = monitoring.hourly_changes(rows, self.source.table(BOT_LIST), past=self.source.table(HISTORY))
+        return monitoring.stream_totals(totals, self.warehouse, self.output, [SYSTEM, "hour_start"], launch)
 
     def result(self) -> DataFrame:
-        return self._warehouse.table(self.NAME).drop("batch_id")
+        return super().result().drop("batch_id")
 
 
-class RunProgress:
+class RunProgress(StreamJob):
     """Keeps a live progress row for every run in the run log."""
 
-    NAME = "run_progress"
+    follows = RUN_LOG
+    output = "run_progress"
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+    def start(self, rows: DataFrame, launch: Launch) -> StreamingQuery:
+        return monitoring.stream_run_progress(rows, self.warehouse, self.output, launch)
 
-    def start(self, run_log: DataFrame, launch: Launch) -> StreamingQuery:
-        return monitoring.stream_run_progress(run_log, self._warehouse, self.NAME, launch)
 
-    def result(self) -> DataFrame:
-        return self._warehouse.table(self.NAME)
+STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "delta_merge": DeltaMerge,
+    "retained_documents": RetainedDocuments,
+    "anonymized_changes": AnonymizedChanges,
+    "hourly_changes": HourlyChanges,
+    "run_progress": RunProgress,
+}

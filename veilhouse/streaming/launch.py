@@ -22,8 +22,12 @@ _start_lock = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """Follow the Parquet files that arrive in a folder, a limited number at a time."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Follow the Parquet files that arrive in a folder, a limited number at a time.
+
+    Spark would skip a file that is dated a week before the newest one, but a late delivery must count.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 @dataclass(frozen=True)

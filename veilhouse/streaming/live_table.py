@@ -42,6 +42,10 @@ class LiveTable:
     def pending(self) -> str:
         return f"{self.name}_PENDING"
 
+    def exists(self) -> bool:
+        """Whether there are rows to go on from, even if a crash has left only the base."""
+        return self.warehouse.exists(self.name) or self.warehouse.exists(self.base)
+
     def open(self, needed: StructType) -> StructType:
         """Get ready for batches, adding whichever ``needed`` columns are missing. Returns all columns.
 
