@@ -2,9 +2,11 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tests.support import assert_rows
@@ -14,6 +16,10 @@ from veilhouse.sources.scratch import materialize, scratch_folder
 from veilhouse.sources.warehouse import ObjectType
 
 
+def paths_of(rows: DataFrame) -> set[Path]:
+    return {Path(urlparse(file).path) for file in rows.inputFiles()}
+
+
 def test_a_table_can_be_rebuilt_from_itself_without_disturbing_readers(spark, warehouse):
     before = warehouse.replace("t", spark.range(3))
     assert_rows(warehouse.replace("t", before.filter("id > 0")), [(1,), (2,)])
@@ -65,7 +71,7 @@ def test_retired_folders_hold_exactly_the_files_that_no_table_shows(table, wareh
     warehouse.replace_by_system("t_{}".format, table("source_system string", ("A",), ("B",)))
     for _ in range(2):
         warehouse.replace("t_A", warehouse.table("t_A"))
-    shown = {Path.from_uri(file) for name in warehouse.objects() for file in warehouse.table(name).inputFiles()}
+    shown = {file for name in warehouse.objects() for file in paths_of(warehouse.table(name))}
     retired = {file for folder in warehouse.retired_folders() for file in Path(folder).rglob("*.parquet")}
     assert len(warehouse.retired_folders()) == 2
     assert retired == set(Path(warehouse.location).rglob("*.parquet")) - shown
@@ -73,7 +79,7 @@ def test_retired_folders_hold_exactly_the_files_that_no_table_shows(table, wareh
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(Path.from_uri(file).is_relative_to(shared) for file in materialize(spark.range(3)).inputFiles())
+    assert {file.is_relative_to(shared) for file in paths_of(materialize(spark.range(3)))} == {True}
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -35,9 +35,11 @@ class Scope:
 
     @property
     def kind(self) -> str | None:
+        """One of the ``SCOPE_KINDS``, or None for a forbidden mix."""
         return SCOPE_KINDS.get((bool(self.use_case), bool(self.systems), bool(self.tables)))
 
     def covers(self, spec: TableSpec) -> bool:
+        """Whether a table matches everything that the scope gives."""
         return (
             (not self.use_case or self.use_case in spec.use_cases)
             and (not self.systems or spec.system in self.systems)

@@ -56,14 +56,17 @@ class DocumentViews:
         self._landed = {spec: landing.land(spec.table, spec.system) for spec in specs}
 
     def redacted(self) -> list[str]:
+        """Publish the redacted view of every table whose policy is sound, and return the names."""
         return self._publish(publish_redacted, list(self._landed))
 
     def anonymized(self) -> list[str]:
+        """Likewise the anonymized views, for the tables that their system lists."""
         store_directory(self._warehouse, self._identities)
         listed = [spec for spec in self._landed if spec.table in self._systems[spec.system].anon_tables]
         return self._publish(publish_anonymized, listed)
 
     def timezones(self) -> list[str]:
+        """Likewise the view of every time-zone system."""
         return publish_timezones(self._warehouse, self._identities, self._systems.with_timezones)
 
     def _publish(self, publish: Publisher, specs: list[TableSpec]) -> list[str]:

@@ -13,7 +13,7 @@ Spark cannot store a DataFrame as a lasting view. A ``Masking`` therefore holds
 which give the same rows whether they are applied to a DataFrame or published as a view.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -70,7 +70,7 @@ class Masking:
         like = rows if like is None else like
         hot = self._hot_keys(like, relations)
         joined = rows.alias("raw")
-        for lookup in self.lookups:
+        for lookup in self._in_join_order(large=hot):
             joined = lookup.join(joined, build_side(relations[lookup.relation], like), hot.get(lookup.relation))
         return joined.selectExpr(*self._select_list())
 
@@ -86,7 +86,7 @@ class Masking:
         table, spread = _with_spread(table, rows, keys) if any(hot.values()) else (table, "0")
         joins = [
             lookup.clause(stored[lookup.relation], relations[lookup.relation].columns, hot.get(lookup.relation), spread)
-            for lookup in self.lookups
+            for lookup in self._in_join_order(large=hot)
         ]
         hashed = {name for name in hot if fits_hash_join(relations[name], rows)}
         hints = "".join(f"/*+ SHUFFLE_HASH({lookup.alias}) */ " for lookup in self.lookups if lookup.relation in hashed)
@@ -98,6 +98,10 @@ class Masking:
         keys = [lookup.on for lookup in self.lookups if lookup.relation in large]
         return dict.fromkeys(large, find_hot_keys(rows.alias("raw"), *keys))
 
+    def _in_join_order(self, large: Container[str]) -> list[Lookup]:
+        """Joins that shuffle come first, and of those the ones that add least, so that rows travel narrow."""
+        return sorted(self.lookups, key=lambda lookup: (lookup.relation not in large, lookup.relation != "bots"))
+
     def _select_list(self) -> list[str]:
         return [f"{expression} AS {quoted(name)}" for name, expression in self.columns.items()]
 
@@ -177,7 +181,7 @@ def _in_place(rows: DataFrame, columns: Iterable[str], mask_class: MaskClass, cl
 def _masking(rows: DataFrame, classes: Mapping[str, int], client: str | None = None) -> Masking:
     """The given columns in their order, followed by the context columns that they derive."""
     columns = {name: f"raw.{quoted(name)}" for name in classes}
-    users, bots = [], []
+    lookups = []
     for number, (name, mask_class) in enumerate(classes.items()):
         value, user, bot = columns[name], f"user_{number}", f"bot_{number}"
         by_id = {f"CAST({value} AS STRING)": "user_id"}
@@ -186,21 +190,20 @@ def _masking(rows: DataFrame, classes: Mapping[str, int], client: str | None = N
         elif mask_class == MaskClass.HASH:
             columns[name] = f"sha1(CAST({value} AS STRING))"
         elif mask_class == MaskClass.BOT_ONLY:
-            bots.append(Lookup(bot, "bots", by_id))
+            lookups.append(Lookup(bot, "bots", by_id))
             columns[name] = f"if({bot}.is_bot, {value}, NULL)"
             columns[f"user_type_{name}"] = f"if({bot}.is_bot, '{BOT_TYPE}', '{PERSON_TYPE}')"
         elif mask_class in (MaskClass.USER, MaskClass.USER_ORG):
-            bots.append(Lookup(bot, "bots", by_id))
-            users.append(Lookup(user, "users", _client_key(rows, client) | by_id))
+            lookups += [Lookup(bot, "bots", by_id), Lookup(user, "users", _client_key(rows, client) | by_id)]
             columns[name] = f"if({bot}.is_bot OR {user}.is_technical, {value}, NULL)"
             columns[f"timezone_{name}"] = f"coalesce({user}.tzone, client_zone.default_tzone)"
             columns[f"user_type_{name}"] = f"if({bot}.is_bot, '{BOT_TYPE}', {user}.user_type)"
             if mask_class == MaskClass.USER_ORG:
                 columns[f"cost_center_{name}"] = f"{user}.cost_center"
                 columns[f"department_{name}"] = f"{user}.department"
-    zones = [Lookup("client_zone", "default_zones", _client_key(rows, client))] if users else []
-    # The largest relation comes first, so that rows are still narrow if they have to be shuffled.
-    return Masking(columns, users + bots + zones)
+    if any(lookup.relation == "users" for lookup in lookups):
+        lookups.append(Lookup("client_zone", "default_zones", _client_key(rows, client)))
+    return Masking(columns, lookups)
 
 
 def _client_key(rows: DataFrame, client: str | None) -> dict[str, str]:

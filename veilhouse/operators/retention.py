@@ -1,4 +1,8 @@
-"""Purge rules. A rule deletes a row only where its condition is true; null deletes nothing."""
+"""Purge rules. A rule deletes a row only where its condition is true; null deletes nothing.
+
+Every rule has a ``name``, the ``table`` that it deletes from, and ``apply``, which takes a system's
+tables by their logical names and returns an ``Outcome``. Storing the survivors is up to the caller.
+"""
 
 import re
 from collections.abc import Mapping, Sequence

@@ -23,6 +23,8 @@ BUCKETS_PROPERTY = "veilhouse.buckets"
 
 
 class ObjectType(StrEnum):
+    """The kinds of object, spelled as in SQL."""
+
     TABLE = "TABLE"
     VIEW = "VIEW"
 
