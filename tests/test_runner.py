@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import assert_rows
 from veilhouse import Buckets, ControlCatalog, FolderSource, Mode, Runner, RunRequest, Scope, Step, TableSpec
@@ -124,6 +126,15 @@ def test_a_failed_run_is_resumed_without_touching_what_was_done(spark, sample_di
         runner.resume("day")
 
 
+@pytest.mark.parametrize(("statement", "completed"), [("attach", []), ("publish_view", [(1,)])])
+def test_a_failure_of_the_metastore_is_not_blamed_on_the_catalog(runner, monkeypatch, statement, completed):
+    run_ledger = runner.ledger
+    monkeypatch.setattr(runner.warehouse, statement, Mock(side_effect=AnalysisException("the metastore is down")))
+    with pytest.raises(AnalysisException):
+        runner.run(RunRequest(S01, (Step.FULL_LOAD, Step.REDACT)), "night")
+    assert_rows(run_ledger.progress("night").filter("completed").select("step_id"), completed)
+
+
 def test_a_request_comes_back_from_the_ledger_unchanged(warehouse):
     modes = {Step.FULL_LOAD: Mode.ADD, Step.PURGE: Mode.UPDATE}
     request = RunRequest(Scope(None, ("S01",), ("t",)), tuple(modes), modes, LOADED_AT, LOADED_AT.date(), 7, True, True)

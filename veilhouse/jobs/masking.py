@@ -73,7 +73,7 @@ class DocumentViews:
         views = []
 
         def publish_one(spec: TableSpec) -> None:
-            with self.findings.watching(spec):
+            with self.findings.watching_policy(spec):
                 has_delta = self._systems[spec.system].has_delta
                 views.append(publish(self._warehouse, self._landed[spec], spec.policy, has_delta))
 

@@ -94,7 +94,7 @@ def purge_with_source_statements(spark: SparkSession, data_dir: str, warehouse:
 
     def purge_system(system: str) -> None:
         for spec in (spec for spec in specs if spec.system == system):
-            with findings.watching(spec):
+            with findings.watching_rules(spec):
                 rules = statement_rules(spec.bound(HORIZONS))
                 for number, (rule, rows) in enumerate(zip(rules, purge_stored(warehouse, names[system], rules)), 1):
                     deleted[system, spec.table, number, rule.statement] = rows

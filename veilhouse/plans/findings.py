@@ -62,15 +62,22 @@ class Findings(list[Finding]):
         return spec.has_conflict
 
     @contextmanager
-    def watching(self, spec: TableSpec) -> Iterator[None]:
-        """Report, rather than raise, a rule or policy of ``spec`` that cannot be applied.
-
-        Failures of storage or of the cluster are not the catalog's fault, and pass through.
-        """
+    def watching_policy(self, spec: TableSpec) -> Iterator[None]:
+        """Report, rather than raise, that the policy of ``spec`` cannot be applied safely."""
         try:
             yield
         except PolicyError as error:
             self.add(spec.system, spec.table, Status.REJECTED, str(error))
+
+    @contextmanager
+    def watching_rules(self, spec: TableSpec) -> Iterator[None]:
+        """Report, rather than raise, a rule of ``spec`` that cannot be evaluated.
+
+        Failures of storage or of the cluster are not the rule's fault, and pass through. Spark reports
+        those of the metastore as analysis errors too, so tables should be switched after this block.
+        """
+        try:
+            yield
         except RuleError as error:
             self.add(spec.system, spec.table, Status.INVALID, str(error))
         except PySparkException as error:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilhouse.conventions import CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM, landing_name
+from veilhouse.conventions import CHANGE_TS, DML_FLAG, LOAD_TS, STAGED_SUFFIX, SYSTEM, landing_name
 from veilhouse.frames import union_all
 from veilhouse.functions.horizons import Horizons
 from veilhouse.functions.sql import literal
@@ -79,17 +79,19 @@ def land_table(
     rows = source.snapshot(spec.system, spec.table)
     has_parent = spec.parent_table and source.offers(spec.system, spec.parent_table)
     parents = source.snapshot(spec.system, spec.parent_table) if has_parent else None
-    name, store = landing_name(spec.table, spec.system), warehouse.stage if staged else warehouse.replace
+    name, files = landing_name(spec.table, spec.system), None
     is_extended = warehouse.exists(name) and DML_FLAG in warehouse.table(name).columns
     is_bucketed = bucket_count and source.changes(spec.system, spec.table) is not None
-    with findings.watching(spec):
+    with findings.watching_rules(spec):
         loaded = load_full(rows, spec.bound(horizons), load_ts, parents, row_cap)
         loaded = with_change_flag(loaded) if is_extended else loaded
         if is_bucketed and (keys := _merge_keys(source, spec, loaded)):
             buckets = Buckets(keys, bucket_count)
-            store(name, buckets.arrange(loaded), buckets)
+            files = warehouse.write(buckets.arrange(loaded), buckets)
         else:
-            store(name, loaded)
+            files = warehouse.write(loaded)
+    if files:
+        warehouse.attach(name + STAGED_SUFFIX if staged else name, files)
 
 
 class InPlaceLanding:

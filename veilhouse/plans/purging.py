@@ -74,7 +74,7 @@ class Retention:
 
         def write_survivors(spec: TableSpec) -> None:
             tables, rules = self._tables[spec.system], self._rules[spec]
-            with self._findings.watching(spec):
+            with self._findings.watching_rules(spec):
                 if has_hits(tables, spec.table, rules):
                     survivors = apply_retention(tables, spec.table, rules)
                     written[spec] = _write_like(warehouse, landing_name(spec.table, spec.system), survivors, rules)
@@ -112,7 +112,7 @@ class Retention:
         counts = []
 
         def count_table(spec: TableSpec) -> None:
-            with self._findings.watching(spec):
+            with self._findings.watching_rules(spec):
                 per_rule = purge_preview(self._tables[spec.system], spec.table, rules[spec]).collect()
                 counts.extend([(spec.system, spec.table, *row) for row in per_rule])
 

@@ -74,7 +74,7 @@ class Warehouse:
         return self._namespaces[use_case]
 
     def qualified(self, name: str) -> str:
-        """How SQL text refers to the object."""
+        """How SQL text refers to the object. Of names that fold to the same identifier, later ones get a hash."""
         identifier = _plain(name)
         if self._names.setdefault(identifier, name) != name or _unambiguous(name) in self._names:
             identifier = _unambiguous(name)
@@ -189,9 +189,9 @@ class Warehouse:
         rows.select(*map(quoted, self.table(name).columns)).write.insertInto(self.qualified(name))
         self.spark.catalog.refreshTable(self.qualified(name))
 
-    def stage(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
+    def stage(self, name: str, rows: DataFrame) -> None:
         """Load rows beside the live table, where they can be inspected before ``swap``."""
-        self.replace(name + STAGED_SUFFIX, rows, buckets)
+        self.replace(name + STAGED_SUFFIX, rows)
 
     def swap(self, name: str) -> None:
         """Make the staged table live, and the live one the previous copy.
