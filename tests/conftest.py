@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.support import NO_BROADCAST
-from veilhouse import Warehouse, build_session
-from veilhouse.cli import batch_jobs
+from veilhouse import Warehouse, build_session, cli
 from veilhouse.session import temporary_settings
 from veilhouse.sources.scratch import local_table
 
@@ -71,7 +70,7 @@ def job_results(request, spark, data_dir) -> dict[str, Future[pa.Table]]:
     own_tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(mark.args[0] for item in own_tests for mark in item.iter_markers("job"))
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), batch_jobs()[name]) for name in names}
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), cli.batch_jobs()[name]) for name in names}
 
 
 @pytest.fixture
@@ -96,3 +95,16 @@ def table(spark) -> Callable[..., DataFrame]:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def veilhouse(spark, capsys, monkeypatch) -> Callable[..., tuple[int, str]]:
+    """Runs a command in the tests' session, and returns its exit code and all that it printed."""
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    return lambda *arguments: (cli.main(list(map(str, arguments))), "".join(capsys.readouterr()))
+
+
+@pytest.fixture
+def stored_in(warehouse) -> list[str]:
+    """The arguments that point a command at the test's warehouse."""
+    return ["--warehouse", warehouse.location, "--database", warehouse.database]

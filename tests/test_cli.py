@@ -4,23 +4,10 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 
 from veilhouse import cli
 
 
-@pytest.fixture
-def veilhouse(spark, capsys, monkeypatch):
-    """Runs a command, and returns its exit code and all that it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
-    return lambda *arguments: (cli.main(list(map(str, arguments))), "".join(capsys.readouterr()))
-
-
-@pytest.fixture
-def stored_in(warehouse) -> list[str]:
-    return ["--warehouse", warehouse.location, "--database", warehouse.database]
-
-
 def test_a_run_is_planned_done_and_shown(veilhouse, sample_dir, warehouse, stored_in):
     run = ["run", "--data", sample_dir, *stored_in, "--systems", "S01", "--tables", "V_CUSN_doc_headers", "--steps", 1]
     code, printed = veilhouse(*run, "--dry-run")

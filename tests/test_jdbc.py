@@ -1,5 +1,6 @@
 """Reading from a relational database: an in-memory Derby inside this process, with no server and no port."""
 
+import json
 import uuid
 from dataclasses import replace
 from datetime import date, datetime
@@ -9,7 +10,7 @@ import pytest
 
 from tests.model import Model
 from tests.support import assert_rows, plan_of
-from veilhouse import FolderSource, Horizons, JdbcSource, Runner, RunRequest, Scope, TablePolicy, TableSpec
+from veilhouse import FolderSource, Horizons, JdbcSource, TablePolicy, TableSpec
 from veilhouse.analytics.quality import fill_profile
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.plans.loading import land_table, merge_table
@@ -48,6 +49,16 @@ def test_a_divided_read_returns_every_value_unchanged(source):
     assert_rows(rows, [(*order, "S") for order in ORDERS])
 
 
+def test_a_table_with_only_text_is_divided_by_a_function_of_its_key(spark, table, url):
+    codes = [("a",), ("bb",), ("bb",), ("ccc",), ("",), (None,)]
+    table("code string", *codes).write.jdbc(url, 'TEXTS."codes"')
+    spec = TableSpec("codes", "S", "TEXTS", ("codes",), policy=TablePolicy.of(["code"], keys=["code"]))
+    source = JdbcSource(spark, [spec], {"url": url, "numPartitions": "3"}, split_sql="MOD(LENGTH({column}), {count})")
+    rows = source.snapshot("S", "codes").drop("source_system")
+    assert_rows(rows, codes)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 3
+
+
 def test_filters_are_pushed_into_the_database(source):
     assert "*GreaterThan(day,2000-01-01)" in plan_of(source.snapshot("S", "orders").filter("day > DATE'2000-01-01'"))
 
@@ -74,7 +85,7 @@ def test_changes_are_not_merged_by_part_of_a_key(source, warehouse):
     assert_rows(warehouse.table("orders_S").drop("source_system", "load_ts"), ORDERS)
 
 
-def test_a_run_takes_tables_and_identities_from_the_database(spark, url, sample_dir, warehouse, tmp_path):
+def test_a_run_reads_tables_and_identities(spark, url, sample_dir, warehouse, veilhouse, stored_in, tmp_path):
     files = FolderSource(spark, sample_dir)
     for name in ("table_requests", "column_policies", "source_systems", "client_zones"):
         files.snapshot("S01", name).write.parquet(str(tmp_path / f"{name}.parquet"))
@@ -82,10 +93,10 @@ def test_a_run_takes_tables_and_identities_from_the_database(spark, url, sample_
     for name, at_source in (names | {"doc_history": "V_HIST_doc_headers", "bot_list": "bot_list"}).items():
         files.snapshot("S01", name).write.jdbc(url, f'RAW_S01."{at_source}"')
 
-    request = RunRequest(Scope(None, ("S01",), ("V_CUSN_doc_headers",)), (1, 2, 3, 7), as_of=date(2025, 6, 30))
     # Spark writes text to Derby as CLOB, which Derby cannot compare.
-    options = {"url": url, "pushDownPredicate": "false"}
-    assert Runner.on_database(FolderSource(spark, tmp_path), warehouse, options).run(request).findings == []
+    (tmp_path / "database.json").write_text(json.dumps({"options": {"url": url, "pushDownPredicate": "false"}}))
+    scope = "--systems S01 --tables V_CUSN_doc_headers --steps 1 2 3 7 --as-of 2025-06-30".split()
+    assert veilhouse("run", "--data", tmp_path, "--jdbc", tmp_path / "database.json", *stored_in, *scope)[0] == 0
 
     model, view = Model(sample_dir), "doc_headers_S01_ANON"
     model.land("S01", "doc_headers")

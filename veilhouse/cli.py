@@ -127,8 +127,7 @@ def _runner(options: argparse.Namespace) -> Runner:
     warehouse = _warehouse(options)
     folder = FolderSource(warehouse.spark, options.data)
     if options.jdbc:
-        connection = json.loads(options.jdbc.read_text())
-        return Runner.on_database(folder, warehouse, connection, bot_schema=options.bot_schema)
+        return Runner.on_database(folder, warehouse, **json.loads(options.jdbc.read_text()))
     return Runner.on_folder(folder, warehouse)
 
 
@@ -184,8 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     resume = command("resume", _resume, "finish a stopped run", reads_data=True)
     resume.add_argument("run_id")
     for loads_tables in (run, resume):
-        loads_tables.add_argument("--jdbc", type=Path, help="load from a database: a JSON file of Spark's JDBC options")
-        loads_tables.add_argument("--bot-schema", help="the database schema of a bot list that all systems share")
+        loads_tables.add_argument("--jdbc", type=Path, help="load from the database that this JSON file describes")
 
     command("status", _status, "show how far a run has come", reads_data=False).add_argument("run_id")
     command("retired", _retired, "list the folders that no table shows any more", reads_data=False)
