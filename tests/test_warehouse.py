@@ -77,6 +77,14 @@ def test_retired_folders_hold_exactly_the_files_that_no_table_shows(table, wareh
     assert retired == set(Path(warehouse.location).rglob("*.parquet")) - shown
 
 
+def test_live_files_are_not_called_retired_by_a_catalog_that_does_not_know_them(spark, warehouse):
+    warehouse.replace("t", spark.range(1))
+    assert Warehouse(spark, f"{warehouse.database}_mistyped", warehouse.location).retired_folders() == []
+    warehouse.drop("t")
+    with pytest.raises(VeilhouseError, match="right metastore"):
+        warehouse.retired_folders()
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert {file.is_relative_to(shared) for file in paths_of(materialize(spark.range(3)))} == {True}

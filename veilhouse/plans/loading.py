@@ -132,6 +132,8 @@ def merge_table(
     if feed is None:
         return
     name = landing_name(spec.table, spec.system)
+    # With the flag in place the columns stay the same, which makes switching to the merged rows atomic.
+    extend_table(warehouse, name)
     stored = warehouse.table(name)
     if not (keys := _merge_keys(source, spec, stored, feed)):
         findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs the whole key and a change time")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilhouse.conventions import PREVIOUS_SUFFIX, STAGED_SUFFIX, SYSTEM
+from veilhouse.errors import VeilhouseError
 from veilhouse.functions.sql import literal, quoted, quoted_list
 from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.filesystem import Folder
@@ -234,18 +235,22 @@ class Warehouse:
 
         Ask while nothing is being written, since a folder in progress is not shown yet either.
         """
+        prefix = f"{self.database}-"
+        writes = [name for name in Folder(self.spark, self.location).subfolders() if name.startswith(prefix)]
         tables = [name for name, object_type in self.objects().items() if object_type is ObjectType.TABLE]
-        shown = {self._folder_of(name).rpartition("/data-")[2] for name in tables}
+        shown = {prefix + self._folder_of(name).rpartition(f"/{prefix}")[2] for name in tables}
+        if writes and not any(folder.partition("/")[0] in writes for folder in shown):
+            raise VeilhouseError(f"no table of {self.database} lies in {self.location}; is this the right metastore?")
+
         retired = []
-        for write in Folder(self.spark, self.location).subfolders():
-            if write.startswith("data-") and write.removeprefix("data-") not in shown:
-                parts = [f"{write}/{part}" for part in Folder(self.spark, f"{self.location}/{write}").subfolders()]
-                unused = [part for part in parts if part.removeprefix("data-") not in shown]
-                retired += [write] if unused == parts else unused
+        for write in set(writes) - shown:
+            parts = [f"{write}/{part}" for part in Folder(self.spark, f"{self.location}/{write}").subfolders()]
+            unused = [part for part in parts if part not in shown]
+            retired += [write] if unused == parts else unused
         return sorted(f"{self.location}/{folder}" for folder in retired)
 
     def _new_folder(self) -> str:
-        return f"{self.location}/data-{uuid.uuid4().hex}"
+        return f"{self.location}/{self.database}-{uuid.uuid4().hex}"
 
     def _folder_of(self, name: str) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
