@@ -132,12 +132,12 @@ def merge_table(
     if feed is None:
         return
     name = landing_name(spec.table, spec.system)
+    if not (keys := _merge_keys(source, spec, warehouse.table(name), feed)):
+        findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs the whole key and a change time")
+        return
     # With the flag in place the columns stay the same, which makes switching to the merged rows atomic.
     extend_table(warehouse, name)
     stored = warehouse.table(name)
-    if not (keys := _merge_keys(source, spec, stored, feed)):
-        findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs the whole key and a change time")
-        return
     # Marks are kept per system, also for a table whose policy leaves that column out.
     target = stored if SYSTEM in stored.columns else stored.withColumn(SYSTEM, F.lit(spec.system))
     buckets = warehouse.buckets_of(name)
