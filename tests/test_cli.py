@@ -46,3 +46,9 @@ def test_a_stream_resumes_and_takes_a_file_however_old_it_is(veilhouse, sample_d
         assert veilhouse("stream", "run_progress", "--data", sample_dir, *stored_in, "--inbox", tmp_path)[0] == 0
     requests = sum(run.requests for run in warehouse.table("run_progress").collect())
     assert requests == run_log["entry"].to_pylist().count("request")
+
+
+def test_jobs_keep_out_of_the_database_of_runs(spark, veilhouse, sample_dir, tmp_path):
+    assert veilhouse("job", "redacted_headers", "--data", sample_dir, "--warehouse", tmp_path)[0] == 0
+    assert spark.catalog.tableExists("veilhouse_jobs.doc_headers_PERF")
+    assert not spark.catalog.databaseExists("veilhouse")

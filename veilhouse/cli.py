@@ -189,6 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     command("retired", _retired, "list the folders that no table shows any more", reads_data=False)
 
     job = command("job", _job, "run one ready-made job", reads_data=True)
+    # Jobs replace landing tables by rules of their own, so by default they keep out of the runs' database.
+    job.set_defaults(database="veilhouse_jobs")
     job.add_argument("name", choices=batch_jobs(), metavar="NAME")
     job.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)

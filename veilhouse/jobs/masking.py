@@ -28,8 +28,8 @@ from veilhouse.operators.masking import mask_hash, mask_unless_bot, mask_user_or
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import InPlaceLanding, extend_table
 from veilhouse.plans.publishing import (
-    Publisher,
     publish_anonymized,
+    publish_each,
     publish_redacted,
     publish_timezones,
     store_directory,
@@ -39,7 +39,6 @@ from veilhouse.session import in_parallel
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.warehouse import Warehouse
-from veilhouse.specs import TableSpec
 
 
 class DocumentViews:
@@ -51,35 +50,25 @@ class DocumentViews:
         self._identities = IdentityTables.read(source)
         self._warehouse = warehouse
         self._systems = self.catalog.system_specs
+        self._specs = load_table_specs(self.catalog, tables=DOCUMENT_TABLES)
         landing = InPlaceLanding(source, warehouse, SNAPSHOT_TS)
-        specs = load_table_specs(self.catalog, tables=DOCUMENT_TABLES)
-        self._landed = {spec: landing.land(spec.table, spec.system) for spec in specs}
+        for spec in self._specs:
+            landing.land(spec.table, spec.system)
 
     def redacted(self) -> list[str]:
         """Publish the redacted view of every table whose policy is sound, and return the names."""
-        return self._publish(publish_redacted, list(self._landed))
+        return publish_each(self._warehouse, publish_redacted, self._specs, self._systems, self.findings)
 
     def anonymized(self) -> list[str]:
         """Likewise the anonymized views, for the tables that their system lists."""
         store_directory(self._warehouse, self._identities)
-        listed = [spec for spec in self._landed if spec.table in self._systems[spec.system].anon_tables]
-        return self._publish(publish_anonymized, listed)
+        listed = [spec for spec in self._specs if spec.table in self._systems[spec.system].anon_tables]
+        return publish_each(self._warehouse, publish_anonymized, listed, self._systems, self.findings)
 
     def timezones(self) -> list[str]:
         """Likewise the view of every time-zone system."""
         return publish_timezones(self._warehouse, self._identities, self._systems.with_timezones)
 
-    def _publish(self, publish: Publisher, specs: list[TableSpec]) -> list[str]:
-        views = []
-
-        def publish_one(spec: TableSpec) -> None:
-            with self.findings.watching_policy(spec):
-                has_delta = self._systems[spec.system].has_delta
-                views.append(publish(self._warehouse, self._landed[spec], spec.policy, has_delta))
-
-        in_parallel(self._warehouse.spark, publish_one, specs)
-        return sorted(views)
-
 
 def redacted_headers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the documents with every sensitive column null, and return what the view shows."""

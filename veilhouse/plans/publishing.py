@@ -9,14 +9,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.conventions import ANONYMIZED_SUFFIX, REDACTED_SUFFIX, SYSTEM, timezones_name
+from veilhouse.conventions import ANONYMIZED_SUFFIX, REDACTED_SUFFIX, SYSTEM, landing_name, timezones_name
 from veilhouse.errors import PolicyError
 from veilhouse.operators.directory import Directory, IdentityTables
 from veilhouse.operators.masking import Masking, anonymization, redaction
 from veilhouse.operators.timezones import timezone_dimension
+from veilhouse.plans.findings import Findings
 from veilhouse.session import in_parallel
 from veilhouse.sources.warehouse import Warehouse
-from veilhouse.specs import TablePolicy
+from veilhouse.specs import SystemSpecs, TablePolicy, TableSpec
 
 # The stored table behind each relation of a Directory.
 DIRECTORY_TABLES = {"users": "DIRECTORY_USERS", "bots": "DIRECTORY_BOTS", "default_zones": "DIRECTORY_ZONES"}
@@ -57,6 +58,21 @@ def publish_anonymized(warehouse: Warehouse, landing: str, policy: TablePolicy,
     return _publish(warehouse, landing, ANONYMIZED_SUFFIX, anonymization, policy, delta, relations)
 
 
+def publish_each(
+    warehouse: Warehouse, publish: Publisher, specs: Sequence[TableSpec], systems: SystemSpecs, findings: Findings
+) -> list[str]:
+    """Publish one kind of view for many landed tables, and return the names. Unsound policies are reported."""
+    views = []
+
+    def publish_one(spec: TableSpec) -> None:
+        landing, has_delta = landing_name(spec.table, spec.system), systems[spec.system].has_delta
+        with findings.watching_policy(spec):
+            views.append(publish(warehouse, landing, spec.policy, has_delta))
+
+    in_parallel(warehouse.spark, publish_one, specs)
+    return sorted(views)
+
+
 def _publish(
     warehouse: Warehouse,
     landing: str,
