@@ -10,9 +10,18 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self, temporary: bool = False) -> None:
-        """Make the folder. A temporary one must be new, and goes away when the application ends."""
-        if temporary and self._system.exists(self._path):
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._system.exists(self._path)
+
+    def create(self, new: bool = False, temporary: bool = False) -> None:
+        """Make the folder. A temporary one must be ``new``, and goes away when the application ends."""
+        if (new or temporary) and self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         if temporary:

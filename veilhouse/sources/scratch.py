@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_roots[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     They are written as Parquet rather than checkpointed, because Spark then knows their true size
@@ -42,14 +42,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates, computed while the rows are written."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observed.get
+
+
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows that meet a condition, counted while they are written."""
-    counted = Observation()
-    return materialize(rows.observe(counted, F.count_if(condition).alias("rows"))), counted.get["rows"]
+    """``materialize``, and the number of rows that meet a condition."""
+    stored, observed = materialize_observing(rows, matching=F.count_if(condition))
+    return stored, observed["matching"]
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
