@@ -3,7 +3,7 @@
 import json
 import os
 from hashlib import sha256
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,7 @@ from tests.support import assert_rows
 from veilhouse.llm import jobs
 from veilhouse.llm.bpe import BytePairCodec
 from veilhouse.llm.merge_tree import MIN_LOCKSTEP, MergeRules
+from veilhouse.llm.pieces import Splitter
 from veilhouse.llm.word_cache import WordCache
 
 MERGES = [("b", "b"), ("a", "a"), ("aa", "a"), ("a", "b"), ("c", "ab"), ("ab", "ab"), ("bb", "c"), ("aa", "aa")]
@@ -61,6 +62,14 @@ def test_the_job_agrees_with_the_library(spark, sample_dir, sample_texts, tokeni
     assert_rows(jobs.byte_pair_round_trip(spark, sample_dir), [(key, *digests(t)) for key, t in sample_texts.items()])
 
 
+def test_the_shortcut_for_plain_words_gives_the_same_pieces(tokenizer):
+    splitter, characters = Splitter(tokenizer), list(map(chr, range(256)))
+    words = map("".join, product("É", characters, characters))
+    plain = {word: pieces for word in words if (pieces := splitter.plain_pieces(word))}
+    assert len(plain) > 10_000 and all(pieces == splitter.pieces(word) for word, pieces in plain.items())
+    assert Splitter(Tokenizer(tokenizer.model)).plain_pieces("word.") is None
+
+
 def test_decoding_skips_what_is_no_token(table):
     codec, lists = BytePairCodec.from_file(jobs.tokenizer_file()), [None, [], [0, None, -1, 10**6, 1]]
     assert_rows(table("ids array<int>", *zip(lists)).select(codec.decode(F.col("ids"))), zip(["", "", '! "']))

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from veilhouse.llm.batches import arrow_column, concatenated, list_sizes, lists_of, offsets_of, runs, whole_text
 from veilhouse.llm.merge_tree import MergeRules
+from veilhouse.llm.pieces import Splitter
 from veilhouse.llm.word_cache import WordCache, packed
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -102,13 +103,14 @@ class _Vocabulary:
     def _encode(self, strings: Sequence[str]) -> pa.ListArray:
         tables, pieces, specials, ends = self._tables, [], {}, [0]
         for string in strings:
-            for index, part in enumerate(tables.special_pattern.split(string)):
-                if index % 2:
-                    # A piece of one symbol is never merged, so any character can hold the token's place.
-                    specials[len(pieces)] = tables.special_ids[part]
-                    pieces.append("?")
-                else:
-                    pieces += tables.pieces(part)
+            if plain := tables.splitter.plain_pieces(string):
+                pieces += plain
+            else:
+                for index, part in enumerate(tables.special_pattern.split(string)):
+                    if index % 2:
+                        # A piece of one symbol is never merged, so any character can hold the token's place.
+                        specials[len(pieces)] = tables.special_ids[part]
+                    pieces += ["?"] if index % 2 else tables.splitter.pieces(part)
             ends.append(len(pieces))
 
         bounds = offsets_of(list(map(len, pieces)))
@@ -135,20 +137,13 @@ class _Tables:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        splitter = Tokenizer.from_str(json.dumps(settings | {"model": model | {"merges": []}}))
-        self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
+        self.splitter = Splitter(Tokenizer.from_str(json.dumps(settings | {"model": model | {"merges": []}})))
 
         self.spells_bytes = settings["decoder"] is not None
         spell = _bytes_of if self.spells_bytes else str
         spellings = {number: spell(token) for token, number in vocabulary.items()}
         self.spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 1)])
 
-    def pieces(self, text: str) -> list[str]:
-        text = self._normalizer.normalize_str(text) if self._normalizer is not None else text
-        if self._pre_tokenizer is None:
-            return [text] if text else []
-        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(text)]
-
 
 def _character_ids(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
     """By code point, the id of that character followed by ``suffix``. Others, and the last entry, are -1."""

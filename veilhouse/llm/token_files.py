@@ -18,9 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from veilhouse.frames import build_side
 from veilhouse.llm.batches import Batches, arrow_column, byte_sizes, lists_of, map_batches, runs, whole_text
+from veilhouse.llm.pieces import Splitter
 from veilhouse.llm.token_shard import TOKENS_AT_ONCE, TokenShard, shard_parts
 from veilhouse.llm.word_cache import WordCache, packed
 from veilhouse.session import shuffle_partitions
@@ -85,15 +87,21 @@ class _Tokenizer:
         return max(Tokenizer.from_str(self._definition).get_vocab().values())
 
     def encode(self, strings: Sequence[str]) -> pa.ListArray:
-        ids = [self._built.encode(string, add_special_tokens=False).ids for string in strings]
+        ids = list(map(self._ids, strings))
         return lists_of(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))
 
+    def _ids(self, string: str) -> list[int]:
+        tokenizer, model, splitter = self._built
+        if pieces := splitter.plain_pieces(string):
+            return [token.id for piece in pieces for token in model.tokenize(piece)]
+        return tokenizer.encode(string, add_special_tokens=False).ids
+
     @cached_property
-    def _built(self) -> Tokenizer:
+    def _built(self) -> tuple[Tokenizer, Model, Splitter]:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
+        return tokenizer, tokenizer.model, Splitter(tokenizer)
 
 
 def _order() -> list:
