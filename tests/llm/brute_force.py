@@ -36,7 +36,8 @@ def simhash(text: str | None) -> int:
 
 def close_groups(prints: Mapping[int, int], distance: int = 4) -> dict[int, int]:
     """Components of ids whose unsigned fingerprints are close."""
-    return components(prints, ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= distance))
+    links = ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= distance)
+    return components(prints, links)
 
 
 def secrets(text: str | None) -> list[tuple[str, int, int]]:

@@ -15,7 +15,8 @@ from veilhouse.llm.chat_format import INSTRUCT, format_chats
 from veilhouse.llm.chat_layouts import LAYOUTS, Layout, Turns, canonical, layout_census
 
 RECORDS = "conv_id bigint, position bigint, record string"
-TRICKY = st.lists(st.sampled_from(["</s>", "[INST]", "[SAYS]", "<\\/s>", "[\\\\ROLE]", *"<[\\ é", "/s>", "s>"])).map("".join)
+FRAGMENTS = ["</s>", "[INST]", "[SAYS]", "<\\/s>", "[\\\\ROLE]", *"<[\\ é", "/s>", "s>"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def turn(role: str | None, text: str | None) -> str:
@@ -41,8 +42,8 @@ def test_every_layout_gives_the_same_turns(table):
 
 
 def test_the_census_shows_unknown_layouts_until_a_mapping_is_declared(table):
-    texts = ['{"ask": {"body": "a"}, "n": 1}', '{"n": 2, "ask": {"body": "\\ud800"}}', "{broken", "[1]", "[" * 10**5, None]
-    records = table("record string", *zip(texts))
+    texts = ['{"ask": {"body": "a"}, "n": 1}', '{"n": 2, "ask": {"body": "\\ud800"}}']
+    records = table("record string", *zip([*texts, "{broken", "[1]", "[" * 10**5, None]))
     assert_rows(layout_census(records).drop("fingerprint"), [(None, 2, 0), (None, 4, 0)])
     layouts = [*LAYOUTS, Layout("ticket", ["ask.body"], [Turns(["ask.body"], "user")])]
     assert_rows(layout_census(records, layouts=layouts).drop("fingerprint"), [("ticket", 2, 2), (None, 4, 0)])
@@ -61,10 +62,10 @@ def test_markers_that_could_be_confused_are_refused():
 
 
 def test_text_and_mask_of_a_conversation(table):
-    rows = [(1, 2, turn("assistant", "😀</s>")), (1, 1, turn("user", "a\\b")), (1, 0, turn("tool", None)), (2, 0, "{}")]
+    rows = [(1, 2, turn("assistant", "😀</s>")), (1, 1, turn("user", "a\\b")), (1, 0, turn("tool", None))]
     text = "<s>[ROLE]tool[SAYS][/ROLE][INST]a\\b[/INST][REPLY]😀<\\/s></s>"
     for learn_to_stop, learned in ((False, "😀<\\/s>"), (True, "😀<\\/s></s>")):
-        (found,) = format_chats(table(RECORDS, *rows), learn_to_stop=learn_to_stop).collect()
+        (found,) = format_chats(table(RECORDS, *rows, (2, 0, "{}")), learn_to_stop=learn_to_stop).collect()
         assert (found.text, [text[start:end] for start, end in found.loss]) == (text, [learned])
 
 
@@ -85,7 +86,8 @@ def test_odd_rows_are_read_back_in_a_defined_order(cluttered):
     said = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in ordered)
     learned = "".join(text or "" for _, role, text in ordered if role == "assistant")
     expected = len(ordered), sha256(said.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
-    assert_rows(jobs.chat_digests(cluttered(RECORDS, *rows)).drop("formatted_chars"), [(5, *expected), (None, *expected)])
+    found = jobs.chat_digests(cluttered(RECORDS, *rows))
+    assert_rows(found.drop("formatted_chars"), [(5, *expected), (None, *expected)])
 
 
 def test_no_rows(table):

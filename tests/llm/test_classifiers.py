@@ -45,7 +45,9 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tm
     assert_rows(job(spark, str(tmp_path)), job(spark, sample_dir))
 
 
-@pytest.mark.parametrize("kind, positive, negative", [(CompressionClassifier, prose, spoiled), (ToxicityClassifier, spoiled, prose)])
+@pytest.mark.parametrize(
+    "kind, positive, negative", [(CompressionClassifier, prose, spoiled), (ToxicityClassifier, spoiled, prose)]
+)
 def test_odd_rows_and_stored_models(spark, cluttered, odd_documents, no_documents, tmp_path, kind, positive, negative):
     plain = cluttered(DOCUMENTS, *((key, (positive if key % 2 else negative)(key), "a") for key in range(120)))
     odd_labels = [(None, 1, 1), (1, None, None), (2, 7, 7), (3, 1, 1), (1000, 0, 0), (1100, 0, 0), (9999, 1, 1)]

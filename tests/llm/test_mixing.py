@@ -52,7 +52,8 @@ def test_budgets_nest_and_neither_buckets_nor_partitions_change_the_mix(table, m
 def test_odd_rows_are_taken_unchanged_and_without_a_shuffle(odd_documents):
     mix = jobs.planned_mix(odd_documents)
     allotted = mix.allotment().collect()
-    assert_rows([row[:3] for row in allotted], [(k, source, len(brute_force.words(t))) for k, t, source in ODD_DOCUMENTS])
+    sizes = [(key, source, len(brute_force.words(text))) for key, text, source in ODD_DOCUMENTS]
+    assert_rows([row[:3] for row in allotted], sizes)
     copies = {row.doc_id: row.copies for row in allotted}
     taken = mix.take(odd_documents)
     assert taken.dtypes == odd_documents.dtypes and "partitioning" not in plan_of(taken)

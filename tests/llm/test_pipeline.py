@@ -31,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, cluttered, larger_di
     assert {row.doc_id for row in clean} & planted.keys() == {ORIGINAL, NEAR_COPY, LEAK}
     assert {row.doc_id for row in distinct} & planted.keys() == {ORIGINAL, LEAK}
 
-    assert {row.doc_id for row in set(redacted) - set(distinct)} == {r.doc_id for r in distinct if brute_force.secrets(r.text)}
+    leaking = {row.doc_id for row in distinct if brute_force.secrets(row.text)}
+    assert {row.doc_id for row in set(redacted) - set(distinct)} == leaking
     assert len(redacted) == len(distinct) and not any(brute_force.secrets(row.text) for row in redacted)
     assert all(row.n_chars == len(row.text or "") for row in redacted)
 

@@ -1,5 +1,7 @@
 """Exact search, against scoring all pairs."""
 
+from operator import mul
+
 import duckdb
 import numpy as np
 import pytest
@@ -17,15 +19,16 @@ LIMIT = 2**63 - 1
 
 def all_pairs(queries, rows, k, skip_own=True):
     for query_id, query in queries:
-        scores = ((sum(a * b for a, b in zip(query, vector)), key) for key, vector in rows)
-        ranked = sorted((-max(-LIMIT, min(LIMIT, score)), key) for score, key in scores if not skip_own or key != query_id)
+        scores = ((sum(map(mul, query, vector)), key) for key, vector in rows if not skip_own or key != query_id)
+        ranked = sorted((-max(-LIMIT, min(LIMIT, score)), key) for score, key in scores)
         yield from ((query_id, rank, key, -score) for rank, (score, key) in enumerate(ranked[:k], 1))
 
 
 def clustered(count: int) -> list[tuple[int, list[int]]]:
     draw = np.random.default_rng(0)
     centers = np.vstack([np.eye(8), -np.eye(8)]) * 1000
-    return list(enumerate((centers[draw.integers(16, size=count)] + draw.normal(0, 30, (count, 8))).astype(int).tolist()))
+    vectors = centers[draw.integers(16, size=count)] + draw.normal(0, 30, (count, 8))
+    return list(enumerate(vectors.astype(int).tolist()))
 
 
 @pytest.mark.parametrize("job", ["nearest_embeddings", "embedding_duplicates"])

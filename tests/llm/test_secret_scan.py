@@ -51,7 +51,8 @@ def test_ownership_tells_examples_from_live_credentials(table):
         "getUserAccountByEmailAddress2 /usr/lib/Python3/site-packages": [("ann", "one")],
     }
     rows = [(key, text, *holder) for key, (text, own) in enumerate(holders.items()) for holder in own]
-    scan = SecretScan.of(table("doc_id int, text string, owner string, repo string", *rows), F.col("repo"), F.col("owner"))
+    files = table("doc_id int, text string, owner string, repo string", *rows)
+    scan = SecretScan.of(files, F.col("repo"), F.col("owner"))
     expected = [("live", 1, 5, "owned", 0), ("example", 5, 5, "access", 2), ("shared", 2, 2, "hex", 3)]
     assert_rows(scan.exposures().drop("digest"), [*expected, ("placeholder", 1, 1, "assign", 4)])
     assert "Python" not in plan_of(scan.redacted())

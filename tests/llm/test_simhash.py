@@ -51,7 +51,8 @@ def test_odd_rows(odd_documents):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text, _ in ODD_DOCUMENTS}
     groups = brute_force.close_groups({key: value for key, value in prints.items() if key is not None})
     assert groups[1002] == groups[1001] == 1000
-    assert_rows(near_duplicates(odd_documents), [(key, signed(prints[key]), groups.get(key)) for key, *_ in ODD_DOCUMENTS])
+    expected = [(key, signed(prints[key]), groups.get(key)) for key, *_ in ODD_DOCUMENTS]
+    assert_rows(near_duplicates(odd_documents), expected)
 
 
 def test_one_unchanged_document_of_each_group_stays(odd_documents, cluttered, either_join):

@@ -49,7 +49,8 @@ def test_any_document_of_a_shard_is_read_by_itself(monkeypatch):
 
 
 def test_the_job_reads_back_what_the_library_encodes(spark, sample_dir, sample_texts, tokenizer, tmp_path):
-    expected = [(*place, len(ids), crc32(np.array(ids, "<u4"))) for *place, ids in laid_out(sample_texts.items(), tokenizer, 1)]
+    documents = laid_out(sample_texts.items(), tokenizer, end_id=1)
+    expected = [(key, start, len(ids), crc32(np.array(ids, "<u4"))) for key, start, ids in documents]
     assert_rows(jobs.token_export(spark, sample_dir, str(tmp_path)), expected)
     stored = sum(file.stat().st_size for file in tmp_path.glob("shards/*"))
     assert stored < 1.7 * sum(row[2] for row in expected)

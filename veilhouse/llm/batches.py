@@ -41,8 +41,9 @@ def whole_text(column: str = "text") -> Column:
 
 def byte_sizes(values: pa.Array) -> np.ndarray:
     """About how much memory each text, byte string or list of numbers takes."""
-    sizes = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    return sizes.fill_null(0).to_numpy()
+    if pa.types.is_nested(values.type):
+        return 8 * list_sizes(values)
+    return pc.binary_length(values).fill_null(0).to_numpy()
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -94,7 +94,8 @@ class _Vocabulary:
         tokens = lists_of(tokens.drop_null(), sizes)
         if not tables.spells_bytes:
             return pc.binary_join(tokens, " ")
-        return pa.array([data.decode(errors="replace") for data in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        spelled = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([data.decode(errors="replace") for data in spelled], pa.string())
 
     @cached_property
     def _tables(self) -> "_Tables":

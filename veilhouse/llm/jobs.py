@@ -78,7 +78,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def planned_mix(documents: DataFrame) -> Mix:
     """A mix as large as the corpus, in which sources weigh 1, 2, 3, 1, ... in the order of their names."""
-    return Mix.plan(documents, lambda source: (F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1) % 3 + 1)
+
+    def weight_of(source: Column) -> Column:
+        return (F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1) % 3 + 1
+
+    return Mix.plan(documents, weight_of)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,5 +154,6 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
             break
         boundaries = boundaries.filter("divisible")
         searches = boundaries.select(*kept, "left", F.col("bucket").alias("parent"))
-        draws = materialize(lookup(draws, boundaries.select("origin", "bucket").distinct(), ["origin", "bucket"], "semi"))
+        buckets = boundaries.select("origin", "bucket").distinct()
+        draws = materialize(lookup(draws, buckets, buckets.columns, "semi"))
     return union_all(found)

@@ -75,14 +75,15 @@ class PivotIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        queries = materialize(_located(_usable(queries).groupBy("id").agg(F.min("vector").alias("vector")), self.pivots))
+        queries = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+        queries = materialize(_located(queries, self.pivots))
         cells = materialize(self._cells())
         is_home = F.expr("(below IS NULL OR below < distance) AND (is_last OR distance <= far)")
         at_home = self._best(queries.withColumn("floor", F.lit(_NO_SCORE)), cells, is_home, k, skip_own)
         floors = at_home.filter(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
 
         bounded = materialize(queries.join(floors, "id", "left").withColumn("floor", F.nvl("floor", F.lit(_NO_SCORE))))
-        everywhere = bounded.select("id", "vector", "norm", "floor", F.posexplode("distances").alias("pivot", "distance"))
+        everywhere = bounded.selectExpr("id", "vector", "norm", "floor", "posexplode(distances) AS (pivot, distance)")
         ceiling = _ceiling(*map(F.col, ("norm", "distance", "near", "far", "longest")), F.greatest)
         return self._best(everywhere, cells, ceiling >= F.col("floor"), k, skip_own)
 
@@ -182,7 +183,7 @@ def _k_means(sample: np.ndarray, count: int, steps: int = 5) -> np.ndarray:
 
 
 def _ceiling[T](norm: T, distance: T, near: T, far: T, longest: T, greater: Callable[[T, T], T]) -> T:
-    """The most that a query can score in an annulus, for columns and arrays alike: 2 q·x = |q|² + |x|² - |q - x|²."""
+    """The most that a query can score in an annulus, as 2 q·x = |q|² + |x|² - |q - x|². Takes columns or arrays."""
     error = _SLACK * (norm + longest + far)
     gap = greater(greater(near - distance, distance - far), error) - error
     return ((norm * norm + longest * longest) * (1 + _SLACK) - gap * gap) / 2
@@ -227,7 +228,7 @@ def _expand(annuli: list[_Vectors], queries: _Vectors, floors: np.ndarray, k: in
         scores = np.hstack([best_scores[rows], np.take_along_axis(scores, top, axis=1)])
         ids = np.hstack([best_ids[rows], annulus.ids[top]])
         top = np.lexsort((ids, ~scores), axis=1)[:, :k]
-        best_scores[rows], best_ids[rows] = np.take_along_axis(scores, top, axis=1), np.take_along_axis(ids, top, axis=1)
+        best_scores[rows], best_ids[rows] = (np.take_along_axis(values, top, axis=1) for values in (scores, ids))
 
-    row, rank = np.nonzero((best_scores > _NO_SCORE) & (best_scores >= floors[:, None]))
-    return pa.record_batch({"query_id": queries.ids[row], "vec_id": best_ids[row, rank], "score": best_scores[row, rank]})
+    found = np.nonzero((best_scores > _NO_SCORE) & (best_scores >= floors[:, None]))
+    return pa.record_batch({"query_id": queries.ids[found[0]], "vec_id": best_ids[found], "score": best_scores[found]})

@@ -53,7 +53,9 @@ class Forest:
     seed: int
 
     @classmethod
-    def shaped_for(cls, sample: np.ndarray, rows: int, threshold: float, recall: float, spill: float, seed: int) -> Self:
+    def shaped_for(
+        cls, sample: np.ndarray, rows: int, threshold: float, recall: float, spill: float, seed: int
+    ) -> Self:
         """The cheapest forest in which a pair at the ``threshold`` meets with probability ``recall``.
 
         Deeper trees have smaller leaves but part more pairs, so more of them are needed. How fast leaves
@@ -109,7 +111,8 @@ def near_duplicates(
 
     A vector that is null, zero or empty, holds a null or non-finite component, or has no id, links with
     nothing. Shorter vectors are filled up with zeros. Equal vectors, repeated rows included, are always
-    linked and go through the forest as one. Other columns are ignored.
+    linked and go through the forest as one. Different vectors that share an id also share their links.
+    Other columns are ignored.
 
     :param recall: how likely a pair right at the threshold is found. Closer pairs are found more surely.
     :param block_rows: larger leaves are compared in tiles of two blocks of this size.

@@ -34,7 +34,7 @@ def in_tiles(members: DataFrame, block_rows: int) -> DataFrame:
         lookup(members, layouts, ["bucket"])
         .withColumn("block", F.when(is_exempt, mixed + F.pmod(draw, exempt)).otherwise(F.pmod(draw, mixed)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_exempt, mixed).otherwise(mixed + exempt) - 1)))
-        .select(*members.columns, "block", F.least("block", "other").alias("low"), F.expr("greatest(block, other) high"))
+        .selectExpr(*members.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
         .drop(*([] if has_cliques else ["clique"]))
         .repartition(*TILE)
         .sortWithinPartitions(*TILE, "block", "id")

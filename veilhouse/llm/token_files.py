@@ -68,8 +68,8 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     """
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     parts = manifest.groupBy("part").agg(F.sum("tokens").alias("tokens"))
-    parts = parts.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("part_start"))
-    shards = manifest.join(build_side(parts, manifest), "part").selectExpr("file", "part_start + start_in_part AS start")
+    parts = parts.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("before"))
+    shards = manifest.join(build_side(parts, manifest), "part").selectExpr("file", "before + start_in_part AS start")
     return map_batches(
         shards.repartition(shuffle_partitions(spark)),
         partial(_read_shards, Folder(spark, f"{folder}/shards").uri, as_bytes),
@@ -155,6 +155,6 @@ def _read_shards(folder: str, as_bytes: bool, batches: Batches) -> Batches:
         with files.open_input_file(f"{path}/{entry['file']}") as file:
             shard = TokenShard(file.read_buffer())
         for rows in runs(np.diff(shard.starts), TOKENS_AT_ONCE):
-            ids = shard.ids(rows.start, rows.stop)
+            ids, starts = shard.ids(rows.start, rows.stop), entry["start"] + shard.starts[rows]
             ids = packed(ids) if as_bytes else ids.cast(pa.list_(pa.int64()))
-            yield pa.record_batch({"doc_id": shard.doc_ids[rows], "start": entry["start"] + shard.starts[rows], "ids": ids})
+            yield pa.record_batch({"doc_id": shard.doc_ids[rows], "start": starts, "ids": ids})

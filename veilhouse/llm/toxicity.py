@@ -68,7 +68,8 @@ class ToxicityClassifier:
         def table(part: list[tuple]) -> DataFrame:
             """One sorted partition makes the fit repeatable."""
             chosen = local_table(spark, part if min(_class_sizes(part)) >= MIN_PER_CLASS else rows, _EXAMPLES)
-            return chosen.repartition(1).sortWithinPartitions("values").withColumn("features", array_to_vector("values"))
+            ordered = chosen.repartition(1).sortWithinPartitions("values", "label")
+            return ordered.withColumn("features", array_to_vector("values"))
 
         booster = GBTClassifier(
             maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=128, minInstancesPerNode=MIN_LEAF_EXAMPLES, seed=0

@@ -131,8 +131,8 @@ class _Words:
         self.bare = pc.utf8_trim(self.written, _EDGES)
         self.is_obfuscated = pc.match_substring_regex(self.bare, _OBFUSCATED)
         lower, undo = pc.utf8_lower(self.bare), str.maketrans(LOOKALIKES | dict.fromkeys(".*_-#"))
-        restored = pa.array([word.translate(undo) for word in lower.filter(self.is_obfuscated).to_pylist()], pa.string())
-        self.plain = pc.replace_with_mask(lower, self.is_obfuscated, restored)
+        restored = [word.translate(undo) for word in lower.filter(self.is_obfuscated).to_pylist()]
+        self.plain = pc.replace_with_mask(lower, self.is_obfuscated, pa.array(restored, pa.string()))
 
     def terms(self) -> Iterator[pa.Array]:
         """The distinct words as lexicon terms: whole, and then their stems of each length; null if too short."""
