@@ -22,7 +22,7 @@ _OF_HEADER = "doc_lines.client_no = doc_headers.client AND doc_headers.doc_id =
 
 
 def write_awkward_tables(folder: Path, schemas_from: Path, seed: int = 7) -> None:
-    """Write all twelve tables, with the schemas of those in another folder."""
+    """Write all tables, with the schemas of those in another folder."""
     chance = random.Random(seed)
     schemas = {path.stem: pq.read_schema(path) for path in schemas_from.glob("*.parquet")}
     tables = {
@@ -35,7 +35,9 @@ def write_awkward_tables(folder: Path, schemas_from: Path, seed: int = 7) -> Non
         "table_requests": _with_copies(chance, _requests()),
         "column_policies": _with_copies(chance, _policies(chance, schemas)),
         "run_log": _run_log(chance),
+        "purge_scripts": pq.read_table(schemas_from / "purge_scripts.parquet").to_pylist(),
     }
+    tables["line_history"] = _with_copies(chance, _line_history(chance, tables["doc_lines"]))
     for name, rows in tables.items():
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, schemas[name]), folder / f"{name}.parquet")
@@ -131,6 +133,16 @@ def _history(chance: random.Random) -> list[dict]:
     return rows
 
 
+def _line_history(chance: random.Random, lines: list[dict]) -> list[dict]:
+    rows, changing = [], lines[:300] + lines[-300:] + [lines[0] | {"line_no": -1}] * 300
+    for change_seq in chance.sample(range(100_000), 2500):
+        moment, lag = _moment(chance, 7), timedelta(minutes=chance.choice([-1, 0, 10, 11, 50_000]))
+        values = {name: chance.choice(lines)[name] for name in ("quantity", "deletion_flag", "received_by")}
+        delivery = {"dml_flag": chance.choice([*"IUUDd", None]), "arrived_ts": (moment or datetime(2025, 4, 2)) + lag}
+        rows.append(chance.choice(changing) | values | {"change_seq": change_seq, "change_ts": moment} | delivery)
+    return rows
+
+
 def _identities(chance: random.Random) -> dict[str, list[dict]]:
     pick = chance.choice
     clients = [{"source_system": system, "client": client} for system in SNAPSHOT_SYSTEMS for client in CLIENTS]

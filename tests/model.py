@@ -1,6 +1,7 @@
 """The catalog-driven steps done the slow and obvious way in DuckDB, one table at a time."""
 
 import re
+from collections.abc import Container
 from contextlib import suppress
 from datetime import date
 from itertools import count
@@ -12,7 +13,10 @@ from veilhouse.jobs import catalog_sql, deltas_sql, masking_sql
 from veilhouse.sources.schemas import DATA_TABLES
 
 DOCUMENTS = ("doc_headers", "doc_lines")
+FEEDS = {"doc_headers": "doc_history", "doc_lines": "line_history"}
+ROW_KEYS = {"doc_headers": "client, doc_id, NULL::BIGINT AS line_no", "doc_lines": "client_no, doc_id, line_no"}
 START_DATES = {
+    date(2025, 4, 1): {13: date(2024, 3, 1), 25: date(2023, 3, 1), 31: date(2022, 9, 1)},
     date(2025, 6, 30): {13: date(2024, 5, 1), 25: date(2023, 5, 1), 31: date(2022, 11, 1)},
     date(2026, 3, 31): {13: date(2025, 2, 1), 25: date(2024, 2, 1), 31: date(2023, 8, 1)},
 }
@@ -76,6 +80,47 @@ class Model:
                 kept = ", ".join(self.columns(rows))
                 self.landed[system, table] = self._store(f"SELECT {kept}, dml_flag FROM ({merged})")
 
+    def land_documents(self, systems: Container[str] | None = None) -> None:
+        for system, table in self.specs:
+            if table in DOCUMENTS and (systems is None or system in systems):
+                self.land(system, table)
+
+    def merge_feeds(self, day: str | None = None) -> None:
+        """Merge each table's own feed: what a load on that day reads, or else all of it."""
+        for (system, table), rows in self.landed.items():
+            if not self.has(system, "has_delta"):
+                continue
+            feed, read = f"FROM {FEEDS[table]} WHERE {_is_system(system)}", "true"
+            rows = self._store(f"FROM {rows} UNION ALL BY NAME SELECT change_ts, dml_flag {feed} AND false")
+            if day:
+                mark = f"(SELECT max(change_ts) FROM {rows})"
+                read = f"arrived_ts < '{day}' AND ({mark} IS NULL OR change_ts >= {mark} - INTERVAL 10 MINUTE)"
+            changes = f"SELECT DISTINCT *, TIMESTAMP '{day or self.as_of}' AS load_ts {feed} AND {read}"
+            self.landed[system, table] = self._store(f"""
+                SELECT {", ".join(self.columns(rows))} FROM (FROM {rows} UNION ALL BY NAME {changes})
+                QUALIFY 1 = rank() OVER (
+                    PARTITION BY {self.specs[system, table]["key_columns"]}
+                    ORDER BY change_ts DESC NULLS LAST, change_seq DESC NULLS LAST)""")
+
+    def escapes(self) -> list[tuple]:
+        """Purge, and list the lines that are left although their header is due at the source."""
+        before = dict(self.landed)
+        checked = [key for key in before if key[1] == "doc_lines" and "parent" in self.hits(*key)[0]]
+        self.purge()
+        found = []
+        for system, table in checked:
+            spec, headers = self.specs[system, table], before[system, "doc_headers"]
+            states = self._store(f"""
+                FROM (FROM doc_headers UNION ALL BY NAME FROM doc_history) WHERE {_is_system(system)}
+                QUALIFY 1 = row_number() OVER (
+                    PARTITION BY client, doc_id ORDER BY change_ts DESC NULLS LAST, change_seq DESC NULLS LAST)""")
+            was_landed = f"EXISTS (FROM {headers} h WHERE h.client = client_no AND h.doc_id = doc_lines.doc_id)"
+            found += self.db.sql(f"""
+                SELECT DISTINCT source_system, {ROW_KEYS[table]}, if({was_landed}, 'header_stale', 'header_not_landed')
+                FROM {self.landed[system, table]} AS doc_lines
+                WHERE {self._bind(_has_parent(spec, states, spec["delete_parent_filter"]))}""").fetchall()
+        return found
+
     def hits(self, system: str, table: str) -> tuple[list[str], str | None]:
         """The names of a table's rules, and its rows with one ``hit_<rule>`` column each."""
         spec = self.specs.get((system, table))
@@ -118,7 +163,7 @@ class Model:
                 technical.append("dml_flag" if "dml_flag" in self.columns(rows) else "NULL AS dml_flag")
             selections = {"PERF": [f"NULL AS {name}" for name, _ in masked]}
             if table in (self.systems.get(system, {}).get("anon_tables") or ()):
-                selections["ANON"] = _anonymized(masked, "client_no" if table == "doc_lines" else "client")
+                selections["ANON"] = anonymized(masked, "client_no" if table == "doc_lines" else "client")
             for suffix, selection in selections.items():
                 query = f"SELECT {', '.join(clear + selection + technical)} FROM {rows} r"
                 self.views[f"{table}_{system}_{suffix}"] = self._store(query)
@@ -175,7 +220,7 @@ def _has_parent(spec: dict, rows: str, condition: str) -> str:
     return f"EXISTS (FROM {rows} AS {spec['parent_table']} WHERE ({spec['join_condition']}) AND ({condition}))"
 
 
-def _anonymized(masked: list[tuple[str, int]], client: str) -> list[str]:
+def anonymized(masked: list[tuple[str, int]], client: str) -> list[str]:
     values, derived = [], []
     for name, code in sorted(masked, key=lambda column: column[1]):
         if code in (2, 3):

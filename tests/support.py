@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from veilhouse.sources.schemas import CONTROL_TABLES, DATA_TABLES
+from veilhouse.sources.schemas import FIXED_SCHEMAS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -19,7 +19,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in (*CONTROL_TABLES, *DATA_TABLES, "doc_history"):
+    for name in FIXED_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
@@ -42,9 +42,10 @@ def assert_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | I
 
 
 def assert_same_rows(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """``actual`` has the columns and rows of a DuckDB query."""
+    """``actual`` has the columns, kinds of type and rows of a DuckDB query."""
     expected = connection.sql(sql)
     assert actual.column_names == expected.columns
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, pa.table(expected.limit(0)).schema.types))
     assert_rows(actual, expected.fetchall())
 
 
@@ -55,6 +56,23 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_scans(plan: str) -> list[str]:
+    """The lines of a plan's file scans that lie below a shuffle."""
+    scans, open_shuffles = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        open_shuffles = [above for above in open_shuffles if above < depth] + [depth] * ("hashpartitioning" in line)
+        scans += [line] * ("FileScan" in line and bool(open_shuffles))
+    return scans
+
+
+def _kind(data_type: pa.DataType) -> str:
+    """The type without its width, in which engines differ. DuckDB sums integers to whole decimals."""
+    if pa.types.is_integer(data_type) or pa.types.is_decimal(data_type):
+        return f"number with {getattr(data_type, 'scale', 0)} decimals"
+    return str(data_type)
+
+
 def _comparable(value):
     if isinstance(value, float) and math.isfinite(value):
         return float(f"{value:.9g}")

@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_rows, plan_of
+from tests.support import NO_BROADCAST, assert_rows, plan_of, shuffled_scans
 from veilhouse import Buckets, FolderSource
+from veilhouse.errors import SchemaError
 from veilhouse.operators import changes
-from veilhouse.operators.changes import changes_since, latest_per_key, load_delta, upsert
+from veilhouse.operators.changes import changes_since, latest_per_key, load_delta, upsert, upsert_outcomes
 from veilhouse.session import temporary_settings
 from veilhouse.sources.schemas import DOCUMENT_KEY
 
@@ -73,7 +74,7 @@ def test_buckets_do_not_change_the_result(target, feed, warehouse, either_join,
     buckets, batch = Buckets(tuple(KEYS), 3), feed.filter(changed)
     stored = warehouse.replace("t", target, buckets)
     for _ in range(2):
-        stored = warehouse.replace("t", load_delta(stored, batch, KEYS, DELTA, bucketed=True), buckets)
+        stored = warehouse.replace("t", load_delta(stored, batch, KEYS, DELTA), buckets)
     assert_rows(stored, load_delta(target, batch, KEYS, DELTA))
 
 
@@ -82,7 +83,23 @@ def test_a_cap_takes_the_oldest_changes(target, feed):
     assert_rows(applied.select("value"), [("on the boundary",), ("as old as its row",)])
 
 
-def test_the_marks_of_many_systems_are_joined_to_the_same_effect(target, feed, monkeypatch):
+@pytest.mark.parametrize("buckets", [None, Buckets(tuple(KEYS), 3)])
+def test_a_change_replaces_all_rows_of_its_key_or_none(table, warehouse, either_join, buckets):
+    hours = [(1, 9), (1, 9), (1, 9), (2, 9), (2, 9), (3, 9), (3, 11), (None, 9), (None, 9)]
+    stored = warehouse.replace("t", table(TARGET, *(("S", key, "old", at(hour), FULL) for key, hour in hours)), buckets)
+    batch = table(FEED, *(("S", key, "new", at(10), 1, "U") for key in (1, 3, None)))
+    merged = [(1, "new"), (2, "old"), (2, "old"), (3, "old"), (3, "old"), (None, "new")]
+    for merge in (upsert, upsert_outcomes):
+        assert_rows(merge(stored, batch, KEYS).select("id", "value"), merged)
+
+
+def test_changes_that_lack_a_column_are_refused(target, feed):
+    with pytest.raises(SchemaError, match="lack the columns value"):
+        load_delta(target, feed.drop("value"), KEYS, DELTA)
+
+
+def test_the_marks_of_many_systems_are_joined_to_the_same_effect(table, target, feed, monkeypatch):
+    feed = feed.union(table(FEED, (None, 1, "no system", at(1), 13, "I")))
     inlined = changes_since(feed, target).collect()
     monkeypatch.setattr(changes, "MAX_INLINED_MARKS", 0)
     assert_rows(changes_since(feed, target), inlined)
@@ -109,7 +126,6 @@ def test_a_small_batch_does_not_shuffle_the_target(spark, sample_dir):
 def test_a_large_batch_does_not_shuffle_a_bucketed_target(spark, target, feed, warehouse):
     buckets = Buckets(tuple(KEYS), 3)
     with temporary_settings(spark, NO_BROADCAST):
-        plan = plan_of(upsert(warehouse.replace("t", target, buckets), feed.dropna(subset="id"), KEYS, bucketed=True))
-    assert plan.count("Bucketed: true") == 2
-    # The changes are shuffled to meet each of the two scans, and once more as whole rows.
-    assert plan.count("Exchange") == 3
+        plan = plan_of(upsert(warehouse.replace("t", target, buckets), feed.dropna(subset="id"), KEYS))
+    assert plan.count("Bucketed: true") == 3
+    assert not any("Bucketed" in scan for scan in shuffled_scans(plan))

@@ -11,7 +11,7 @@ from veilhouse import cli
 def test_a_run_is_planned_done_and_shown(veilhouse, sample_dir, warehouse, stored_in):
     run = ["run", "--data", sample_dir, *stored_in, "--systems", "S01", "--tables", "V_CUSN_doc_headers", "--steps", 1]
     code, printed = veilhouse(*run, "--dry-run")
-    assert (code, printed.splitlines()[1:]) == (0, ["S01\t1\tdoc_headers_S01\tV_CUSN_doc_headers"])
+    assert (code, printed.splitlines()[1:]) == (0, ["1\tS01\tdoc_headers_S01\tcreate"])
     assert warehouse.objects() == {}
 
     assert veilhouse(*run, "--run-id", "night", "--row-cap", 4, "--as-of", "2025-06-30")[0] == 0

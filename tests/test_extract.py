@@ -63,16 +63,19 @@ def test_a_parent_needs_a_join_condition(table):
 
 
 @pytest.mark.parametrize("group_limit_threshold", ["1000", "1"])
-def test_a_cap_takes_the_first_distinct_rows_of_each_system(spark, table, group_limit_threshold):
+def test_a_cap_takes_the_first_rows_of_each_system(spark, table, group_limit_threshold):
     rows = table("source_system string, id int", ("A", 3), ("A", 1), ("A", 1), ("A", 2), ("B", 9))
     with temporary_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": group_limit_threshold}):
-        assert_rows(cap_rows(rows, 2, ["id"]), [("A", 1), ("A", 2), ("B", 9)])
+        assert_rows(cap_rows(rows, 2, ["id"], distinct=True), [("A", 1), ("A", 2), ("B", 9)])
+        assert_rows(cap_rows(rows.union(rows), 3, ["id"]), [("A", 1), ("A", 1), ("A", 1), ("B", 9), ("B", 9)])
+        assert_rows(cap_rows(rows, 100, ["id"]), rows)
     assert cap_rows(rows, 0) is rows
 
 
-def test_a_cap_trims_each_partition_before_every_shuffle_by_system(spark, sample_dir):
-    plan = plan_of(cap_rows(FolderSource(spark, sample_dir).table("doc_headers"), 5, ["doc_id"]))
-    assert plan.count("Partial") == 2
+@pytest.mark.parametrize(("distinct", "trims"), [(False, 1), (True, 2)])
+def test_a_cap_trims_each_partition_before_every_shuffle_by_system(spark, sample_dir, distinct, trims):
+    plan = plan_of(cap_rows(FolderSource(spark, sample_dir).table("doc_headers"), 5, ["doc_id"], distinct))
+    assert plan.count("Partial") == trims
     assert plan.rindex("Exchange") < plan.rindex("Partial")
 
 

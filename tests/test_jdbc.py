@@ -59,6 +59,14 @@ def test_a_table_with_only_text_is_divided_by_a_function_of_its_key(spark, table
     assert rows.selectExpr("spark_partition_id()").distinct().count() == 3
 
 
+def test_a_read_is_divided_by_the_finest_key(spark, table, url):
+    table("tenant int, id int", *((number % 2, number) for number in range(90))).write.jdbc(url, 'WIDE."items"')
+    policy = TablePolicy.of(["tenant", "id"], keys=["tenant", "id"])
+    specs = [TableSpec("items", "S", "WIDE", ("items",), policy=policy)]
+    rows = JdbcSource(spark, specs, {"url": url, "numPartitions": "3"}).snapshot("S", "items")
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 3
+
+
 def test_filters_are_pushed_into_the_database(source):
     assert "*GreaterThan(day,2000-01-01)" in plan_of(source.snapshot("S", "orders").filter("day > DATE'2000-01-01'"))
 

@@ -1,11 +1,12 @@
 """Jobs whose rules come from the catalog agree with doing the same table by table in DuckDB."""
 
 from datetime import date
+from itertools import groupby
 
 import pytest
 
-from tests.model import DOCUMENTS, START_DATES, Model, with_document_views
-from tests.support import assert_rows, bag
+from tests.model import DOCUMENTS, Model, with_document_views
+from tests.support import assert_rows, assert_same_rows, bag
 from veilhouse.jobs import catalog_sql
 from veilhouse.sources.schemas import DATA_TABLES
 
@@ -49,7 +50,8 @@ def test_retention_preview(data_dir, result):
 
 @pytest.mark.job("retention_audit")
 def test_retention_audit(data_dir, result):
-    expected = [(as_of, *row[:-1]) for as_of in START_DATES for row in expected_preview(Model(data_dir, as_of))]
+    days = (date(2025, 6, 30), date(2026, 3, 31))
+    expected = [(as_of, *row[:-1]) for as_of in days for row in expected_preview(Model(data_dir, as_of))]
     assert_rows(result, expected)
 
 
@@ -165,3 +167,39 @@ def test_retention_forecast_agrees_with_a_preview_in_that_month(data_dir, result
     forecast = [(*row[:2], *row[3:]) for row in bag(result).elements() if row[2] == date(2026, 3, 1)]
     preview = expected_preview(Model(data_dir, date(2026, 3, 31)))
     assert_rows(forecast, [(*row[:2], *row[3:]) for row in preview if row[2] == "time"])
+
+
+def merged_twice(data_dir: str) -> Model:
+    model = Model(data_dir)
+    model.land_documents()
+    model.merge_feeds("2025-05-01")
+    model.merge_feeds("2025-07-01")
+    return model
+
+
+@pytest.mark.job("delta_load_catalog")
+def test_delta_load_catalog(data_dir, result):
+    model, client = merged_twice(data_dir), {"doc_headers": "", "doc_lines": ", client_no AS client"}
+    tables = " UNION ALL BY NAME ".join(
+        f"SELECT *, '{table}' AS table_name{client[table]} FROM {rows}" for (_, table), rows in model.landed.items()
+    )
+    assert_same_rows(result, model.db, f"SELECT {', '.join(result.column_names)} FROM ({tables})")
+
+
+@pytest.mark.job("retention_escapes")
+def test_retention_escapes(data_dir, result):
+    assert result.num_rows > 0
+    assert_rows(result, merged_twice(data_dir).escapes())
+
+
+@pytest.mark.job("purge_by_scripts")
+def test_scripts_delete_what_a_database_would(data_dir, result):
+    db, statements = Model(data_dir).db, sorted(bag(result), key=lambda row: (row[0], row[1], row[3]))
+    assert {row[1] for row in statements if row[-1] is None} == {40, 100}
+    for system, own in groupby(statements, key=lambda row: row[0]):
+        db.execute(f"CREATE SCHEMA {system}; USE {system}")
+        for table in DOCUMENTS:
+            db.execute(f"CREATE TABLE {table} AS FROM main.{table} WHERE source_system = '{system}'")
+        for *_, statement, deleted_rows in own:
+            statement = statement.replace("array(", "list_value(").replace("`", '"')
+            assert deleted_rows is None or db.execute(statement).fetchone()[0] == deleted_rows, statement

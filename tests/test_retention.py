@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import NO_BROADCAST, assert_rows
 from veilhouse import Horizons, TableSpec
 from veilhouse.errors import RuleError
 from veilhouse.operators.retention import (
@@ -19,6 +19,7 @@ from veilhouse.operators.retention import (
 )
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.plans.purging import Retention
+from veilhouse.session import temporary_settings
 
 HORIZONS = Horizons(date(2025, 6, 30))
 LINK = "child.of = parent.id"
@@ -78,9 +79,52 @@ def test_each_rule_of_a_sequence_sees_what_the_last_one_left(tables):
 def test_a_delete_filter_may_hold_whole_statements_on_its_own_table(tables):
     own = TableSpec("child", other_filter="true", delete_filter="delete from child where flag = '{R}' _query_ id > 2")
     assert ids(apply_retention(tables, "child", retention_rules(own))) == [1, 2]
-    foreign = TableSpec("child", other_filter="true", delete_filter="DELETE FROM parent")
-    with pytest.raises(RuleError, match="may not delete from parent"):
-        apply_retention(tables, "child", retention_rules(foreign))
+    assert_rows(purge_preview(tables, "child", retention_rules(own)), [("other", 6, 8)])
+
+
+@pytest.mark.parametrize(
+    ("last", "parents", "children"),
+    [("id = 3", [1, 2], [1, 7, 7]), ("no_such_column", [1, 2, 3, 4], [*range(1, 8), 7])],
+)
+def test_a_script_runs_as_written_on_any_table_or_not_at_all(tables, warehouse, last, parents, children):
+    statements = [
+        "-- it's returned\n DELETE FROM `child` WHERE flag = 'R' OR flag = '-- V_CUSN_'",
+        "/* aged */ DELETE FROM CHILD WHERE YEAR < 2000;",
+        "DELETE FROM V_CUSN_parent p WHERE NOT EXISTS (SELECT 1 FROM `V_CUSN_child` WHERE V_CUSN_child.of = p.id)",
+        f"DELETE FROM PARENT WHERE {last}",
+        "DELETE FROM child WHERE of NOT IN (SELECT id FROM parent)",
+    ]
+    spec, findings = TableSpec("child", "S", other_filter="true", delete_filter="_query_".join(statements)), Findings()
+    stored = {name: warehouse.replace(f"{name}_S", rows) for name, rows in tables.items()}
+    Retention([spec], {"S": stored}, HORIZONS, findings).purge(warehouse)
+    assert (ids(warehouse.table("parent_S")), ids(warehouse.table("child_S"))) == (parents, children)
+    assert len(findings) == (len(parents) == 4)
+
+
+@pytest.mark.parametrize(
+    ("condition", "deleted"),
+    [
+        ("year NOT IN (SELECT id + 1999 FROM parent)", [2, 4]),
+        ("flag NOT IN (SELECT status FROM parent)", []),
+        ("flag NOT IN (SELECT status FROM parent WHERE status = ')') AND id > 4", [5, 6, 7, 7]),
+        ("NOT (year NOT IN (SELECT id + 1999 FROM parent WHERE id NOT IN (SELECT 2)))", [7, 7]),
+        ("of IN (SELECT id FROM parent WHERE status = 'F') OR id = 5", [1, 4, 5]),
+        ("(SELECT count(*) FROM child AS twin WHERE twin.id = child.id) > 1", [7, 7]),
+    ],
+)
+def test_subqueries_keep_the_null_rules_of_sql(spark, tables, condition, deleted):
+    with temporary_settings(spark, NO_BROADCAST):
+        hits, survivors = StatementRule.parse("sql", f"DELETE FROM child WHERE {condition}").apply(tables)
+        assert ids(hits) == deleted
+        assert_rows(hits.union(survivors), tables["child"])
+
+
+@pytest.mark.parametrize(
+    "condition", ["(of, flag) NOT IN (SELECT * FROM parent)", "EXISTS (SELECT 1 FROM parent WHERE parent.id > of)"]
+)
+def test_subqueries_that_need_a_nested_loop_are_refused(tables, condition):
+    with pytest.raises(RuleError, match="give it an equality"):
+        StatementRule.parse("sql", f"DELETE FROM child WHERE {condition}").apply(tables)
 
 
 def test_other_statements_are_refused():

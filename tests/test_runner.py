@@ -7,15 +7,15 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_rows
-from veilhouse import Buckets, ControlCatalog, FolderSource, Mode, Runner, RunRequest, Scope, Step, TableSpec
+from tests.support import NO_BROADCAST, assert_rows, plan_of, shuffled_scans
+from veilhouse import Buckets, FolderSource, Mode, Runner, RunRequest, Scope, Step, TableSpec
 from veilhouse.errors import LedgerError, ScopeError
 from veilhouse.jobs import ledger
 from veilhouse.jobs.purchasing import header_policy
 from veilhouse.ledger.store import RunLedger
 from veilhouse.plans.findings import Findings, Status
-from veilhouse.plans.runner import dry_run
 from veilhouse.plans.sharing import Grant, provision
+from veilhouse.session import temporary_settings
 
 LOADED_AT = datetime(2025, 6, 30)
 S01 = Scope(systems=("S01",))
@@ -149,12 +149,44 @@ def test_recording_a_run_log_again_adds_nothing(spark, sample_dir, warehouse):
     assert warehouse.table("runs").count() == runs
 
 
-def test_a_dry_run_lists_only_the_requested_steps_and_tables(spark, sample_dir):
-    request = RunRequest(Scope(None, ("S01",), ("V_CUSN_doc_headers",)), (Step.DELTA_LOAD, Step.REDACT))
-    assert_rows(
-        dry_run(ControlCatalog.read(FolderSource(spark, sample_dir)), request),
-        [("S01", 3, "doc_headers_S01", "V_HIST_doc_headers"), ("S01", 6, "doc_headers_S01_PERF", None)],
-    )
+@pytest.mark.parametrize("mode", Mode)
+def test_a_dry_run_names_exactly_what_the_run_then_does(spark, runner, mode):
+    def contents() -> dict[str, set[str]]:
+        return {name: files_of(runner, name) for name in runner.warehouse.objects() if "_S0" in name}
+
+    runner.run(RunRequest(S01, (Step.FULL_LOAD, Step.REDACT)))
+    runner.warehouse.replace("gone_S01", spark.range(1))
+    broken = [TableSpec("doc_lines", "S01", other_filter="no_such_column"), TableSpec("absent", "S01")]
+    runner, before = replace(runner, specs=[*runner.specs, *broken]), contents()
+    request = RunRequest(Scope(systems=("S01", "S02")), (Step.FULL_LOAD, Step.REDACT), mode)
+    foreseen = dict(runner.dry_run(request).select("object_name", "decision").collect())
+    assert contents() == before
+
+    runner.run(request)
+    after = contents()
+    done = dict.fromkeys(after, "create") | dict.fromkeys(before, "drop")
+    done |= {name: "keep" if before[name] == after[name] else "replace" for name in before.keys() & after}
+    assert foreseen == done | {"doc_lines_S01": "skip", "absent_S01": "skip"}
+
+
+def test_a_failed_reload_does_not_swap_in_an_older_staged_table(runner):
+    runner.run(RunRequest(S01, (Step.FULL_LOAD,)))
+    live = files_of(runner)
+    runner.run(RunRequest(S01, (Step.FULL_LOAD,), row_cap=5, reload=True))
+    broken = replace(runner, specs=[TableSpec("doc_headers", "S01", other_filter="no_such_column")])
+    assert broken.run(RunRequest(S01, (Step.FULL_LOAD, Step.EXTEND), reload=True)).findings[0].status is Status.INVALID
+    assert files_of(runner) == live
+
+
+def test_by_default_a_large_batch_does_not_shuffle_the_table(spark, runner, monkeypatch):
+    write = Mock(wraps=runner.warehouse.write)
+    monkeypatch.setattr(runner.warehouse, "write", write)
+    with temporary_settings(spark, NO_BROADCAST):
+        run_id = runner.run(RunRequest(S01, (Step.FULL_LOAD, Step.DELTA_LOAD))).run_id
+        plan = plan_of(write.call_args.args[0])
+    assert "Bucketed: true" in plan and not any("doc_headers_s01" in scan for scan in shuffled_scans(plan))
+    recorded = runner.ledger.progress(run_id).filter("step_id = 3").first().row_count
+    assert recorded == runner.warehouse.table("doc_headers_S01").count()
 
 
 def test_a_namespace_ends_up_with_its_granted_views_and_its_own_tables(spark, warehouse):

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, assert_rows, plan_of
-from veilhouse import FolderSource, IdentityTables, MaskClass, TablePolicy
+from veilhouse import FolderSource, IdentityTables, MaskClass, TablePolicy, TableSpec
+from veilhouse.errors import RuleError
 from veilhouse.frames import build_side, estimated_bytes
 from veilhouse.operators.links import Link
 from veilhouse.operators.sequence import in_sequence
 from veilhouse.operators.skew import find_hot_keys, lookup
+from veilhouse.plans.findings import Findings, Status
 from veilhouse.plans.publishing import publish_anonymized, store_directory
 from veilhouse.session import temporary_settings
 
@@ -61,15 +63,39 @@ def test_the_size_of_a_partner_decides_on_the_join(spark, share, join):
         assert join in plan_of(rows.join(build_side(partners, rows), "id", "left"))
 
 
-@pytest.mark.parametrize(("condition", "is_salted"), [("row.key = other.key", True), ("(row.key = other.key)", False)])
-def test_a_link_is_salted_only_if_that_copies_few_partners(spark, skewed, condition, is_salted):
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "row.key = other.id",
+        "((`row`.KEY = id) AND other.source_system <> ') OR (') -- a comment",
+        "int(row.key) + 1 = other.id + 1 AND other.id BETWEEN 0 AND 1000000",
+        "row.key <=> other.id",
+        "row.key = other.id AND other.id < 10 OR -row.key = other.negated",
+    ],
+)
+def test_a_link_is_salted_and_keyed_however_it_is_spelled(spark, skewed, condition):
     rows = skewed.withColumn("source_system", F.lit("S"))
-    others = spark.range(ROWS).selectExpr("id AS key", "'S' AS source_system")
-    matched, unmatched = Link("row", "other", condition).split(rows, others)
-    assert ("salt" in plan_of(matched)) == is_salted
+    others = spark.range(ROWS).selectExpr("id", "-id AS negated", "'S' AS source_system")
+    link = Link("row", "other", condition)
+    matched, unmatched = link.split(rows, others)
+    assert link.is_keyed(rows, others) and "salt" in plan_of(matched) and "NestedLoop" not in plan_of(matched)
     assert (matched.count(), unmatched.count()) == (2 * HOT_ROWS, HOT_ROWS)
 
 
+def test_a_link_without_a_key_is_reported_or_refused(spark, skewed):
+    condition, findings = "row.source_system = other.source_system AND (row.key = other.id OR row.key < 0)", Findings()
+    rows, others = (table.withColumn("source_system", F.lit("S")) for table in (skewed, spark.range(ROWS)))
+    findings.check_link(TableSpec("row", parent_table="other", join_condition=condition), rows, others)
+    assert [finding.status for finding in findings] == [Status.SLOW_JOIN]
+    with pytest.raises(RuleError, match="too large"):
+        Link("row", "other", "row.key < other.id").split(skewed, spark.range(ROWS))
+
+
+def test_as_many_keys_are_hot_as_are_heavy(spark):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        assert len(find_hot_keys(spark.range(3_000_000), ["id % 400"]).hashes) == 400
+
+
 def test_an_anonymized_view_spreads_the_copies_of_one_row(spark, skewed, sample_dir, warehouse):
     store_directory(warehouse, IdentityTables.read(FolderSource(spark, sample_dir)))
     warehouse.replace("t", skewed)

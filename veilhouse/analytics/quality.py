@@ -1,6 +1,6 @@
 """Checks and profiles of source tables and published views."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.scratch import local_table
 
 _VIEW_COLUMN = "view_name string, ordinal int, column_name string"
+_TOTAL = "decimal(38,3)"
 
 
 def source_integrity(headers: DataFrame, lines: DataFrame, feed: DataFrame) -> DataFrame:
@@ -95,11 +96,27 @@ def row_counts(spark: SparkSession, label_schema: str, tables: Mapping[tuple, Da
 
 def fill_profile(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFrame:
     """Per view and column, the view's ``row_count`` and the column's non-null ``filled_count``."""
-    profiles = [local_table(spark, [], f"{_VIEW_COLUMN}, row_count bigint, filled_count bigint")]
+    return _per_column(spark, views, "filled_count bigint", lambda column, _: f"count({column})")
+
+
+def control_totals(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFrame:
+    """``fill_profile`` with the ``value_sum`` of each decimal column, by which a view is reconciled with its source."""
+
+    def totals(column: str, data_type: str) -> str:
+        return f"count({column}), CAST({f'sum({column})' if data_type.startswith('decimal') else 'NULL'} AS {_TOTAL})"
+
+    return _per_column(spark, views, f"filled_count bigint, value_sum {_TOTAL}", totals)
+
+
+def _per_column(
+    spark: SparkSession, views: Mapping[str, DataFrame], schema: str, aggregates: Callable[[str, str], str]
+) -> DataFrame:
+    """The SQL ``aggregates`` of each column and its type, in one pass over each view."""
+    profiles = [local_table(spark, [], f"{_VIEW_COLUMN}, row_count bigint, {schema}")]
     for view, rows in views.items():
         columns = ", ".join(
-            f"struct({literal(view)}, {ordinal}, {literal(name)}, count(*), count({quoted(name)}))"
-            for ordinal, name in enumerate(rows.columns, 1)
+            f"struct({literal(view)}, {ordinal}, {literal(name)}, count(*), {aggregates(quoted(name), data_type)})"
+            for ordinal, (name, data_type) in enumerate(rows.dtypes, 1)
         )
         per_column = rows.agg(F.expr(f"array({columns})").alias("columns")).select(F.inline("columns"))
         profiles.append(per_column.toDF(*profiles[0].columns))

@@ -1,7 +1,7 @@
 """Reading the three control tables and cleaning their raw flags."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from veilhouse.specs import CLEAR_CLASSES, MASKED_CLASSES, SystemSpec, SystemSpe
 TABLE_KEY = [SYSTEM, "table_name"]
 SYSTEM_FLAGS = ("prefixed_names", "has_delta", "has_timezone", "has_filter")
 
+# An optional flag among the column policies, which marks the client column of a table.
+CLIENT_FLAG = "is_client"
+
 
 class ControlCatalog:
     """The control tables with clean values. ``table`` returns a raw one by name, when it is first needed."""
@@ -24,7 +27,7 @@ class ControlCatalog:
     @classmethod
     def read(cls, source: FolderSource) -> "ControlCatalog":
         """The catalog whose tables lie in a folder."""
-        return cls(source.checked_table)
+        return cls(partial(source.table, optional=[CLIENT_FLAG]))
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -52,6 +55,13 @@ class ControlCatalog:
             .distinct()
         )
 
+    @cached_property
+    def client_columns(self) -> dict[tuple[str, str], str]:
+        """By system and table, the column that the policies flag as the client."""
+        policies = self._table("column_policies")
+        flagged = policies.filter(F.col(CLIENT_FLAG) == "X").collect() if CLIENT_FLAG in policies.columns else []
+        return {(row.source_system, row.table_name): row.column_name for row in flagged}
+
     @cached_property
     def systems(self) -> DataFrame:
         """``source_systems`` with boolean flags, and with lists of names that neither are nor hold null."""

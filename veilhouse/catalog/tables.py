@@ -1,6 +1,6 @@
 """What the catalog says about each table, gathered from all the requests and policies that name it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +50,12 @@ def load_table_specs(
     catalog: ControlCatalog, systems: Iterable[str] | None = None, tables: Iterable[str] | None = None
 ) -> list[TableSpec]:
     """The specs of the given systems and tables, or of all. Each one turns into a Spark plan of its own."""
-    return _as_specs(table_specs(catalog), systems, tables)
+    return _as_specs(table_specs(catalog), systems, tables, catalog.client_columns)
 
 
 def load_rule_specs(catalog: ControlCatalog, tables: Iterable[str] | None = None) -> list[TableSpec]:
     """Specs without column policies, which a purge has no use for."""
-    return _as_specs(table_rules(catalog).withColumn("columns", F.lit(None)), None, tables)
+    return _as_specs(table_rules(catalog).withColumn("columns", F.lit(None)), None, tables, {})
 
 
 def extraction_columns(catalog: ControlCatalog) -> DataFrame:
@@ -110,7 +110,9 @@ def catalog_findings(catalog: ControlCatalog) -> DataFrame:
     )
 
 
-def _as_specs(specs: DataFrame, systems: Iterable[str] | None, tables: Iterable[str] | None) -> list[TableSpec]:
+def _as_specs(
+    specs: DataFrame, systems: Iterable[str] | None, tables: Iterable[str] | None, clients: Mapping[tuple, str]
+) -> list[TableSpec]:
     for column, values in ((SYSTEM, systems), ("table_name", tables)):
         if values is not None:
             specs = specs.filter(F.col(column).isin(list(values)))
@@ -122,7 +124,8 @@ def _as_specs(specs: DataFrame, systems: Iterable[str] | None, tables: Iterable[
             source_tables=tuple(row.source_tables),
             use_cases=tuple(row.use_cases),
             policy=TablePolicy(
-                tuple(ColumnPolicy(c.name, c.mask_class, c.is_key, c.not_required) for c in row.columns or ())
+                tuple(ColumnPolicy(c.name, c.mask_class, c.is_key, c.not_required) for c in row.columns or ()),
+                clients.get((row.source_system, row.table_name)),
             ),
             has_conflict=row.has_conflict,
             **{field: row[field] for field in RULE_FIELDS},

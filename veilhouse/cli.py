@@ -19,11 +19,13 @@ from veilhouse.jobs import catalog, deltas, ledger, loads, masking, purges, repo
 from veilhouse.jobs.streams import STREAM_JOBS
 from veilhouse.ledger.requests import DEFAULT_STEPS, RunRequest
 from veilhouse.ledger.store import RunLedger
-from veilhouse.plans.runner import Runner, RunResult, dry_run
+from veilhouse.plans.findings import Findings
+from veilhouse.plans.runner import Runner, RunResult
 from veilhouse.session import build_session
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.streaming.launch import Launch, read_stream
+from veilhouse.streaming.merging import stream_landed
 
 # Tables and views must outlive the process, so a command with a warehouse uses the metastore.
 LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
@@ -66,8 +68,7 @@ def _run(options: argparse.Namespace) -> int:
         buckets=options.buckets,
     )
     if options.dry_run:
-        control = ControlCatalog.read(FolderSource(_session(options), options.data))
-        return _print_all(dry_run(control, request))
+        return _print_all(_runner(options).dry_run(request))
     return _report(_runner(options).run(request, options.run_id))
 
 
@@ -115,6 +116,16 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
+def _follow(options: argparse.Namespace) -> int:
+    warehouse, findings = _warehouse(options), Findings()
+    source = FolderSource(warehouse.spark, options.data)
+    feed = source.feed_of(options.table).table
+    changes = read_stream(warehouse.spark, options.inbox or source.path(feed), source.stored(feed).schema)
+    launch = Launch(f"{warehouse.location}/progress/{warehouse.database}-{feed}", options.every)
+    stream_landed(changes, ControlCatalog.read(source), warehouse, options.table, launch, findings).awaitTermination()
+    return _exit_code(findings)
+
+
 def _session(options: argparse.Namespace, lasting: bool = False) -> SparkSession:
     return build_session(settings=(LASTING_CATALOG if lasting else {}) | dict(options.conf))
 
@@ -133,9 +144,13 @@ def _runner(options: argparse.Namespace) -> Runner:
 
 def _report(result: RunResult) -> int:
     print(f"run {result.run_id} finished")
-    for finding in result.findings:
+    return _exit_code(result.findings)
+
+
+def _exit_code(findings: Findings) -> int:
+    for finding in findings:
         print(finding)
-    return SKIPPED if any(finding.is_skip for finding in result.findings) else 0
+    return SKIPPED if any(finding.is_skip for finding in findings) else 0
 
 
 def _print_all(metadata: DataFrame) -> int:
@@ -174,10 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.UPDATE)
     run.add_argument("--as-of", type=date.fromisoformat, help="the day that horizons count from; today by default")
     run.add_argument("--row-cap", type=int, default=0, help="for trials: the most rows per system and table")
-    run.add_argument("--buckets", type=int, default=0, help="bucket tables that take changes, for cheaper merges")
+    run.add_argument("--buckets", type=int, help="for tables that take changes; by default their size decides")
     run.add_argument("--reload", action="store_true", help="load beside the live tables, and swap in step 2")
     run.add_argument("--audit-only", action="store_true", help="in step 4, record what is due and delete nothing")
-    run.add_argument("--dry-run", action="store_true", help="only list the objects that the run would work on")
+    run.add_argument("--dry-run", action="store_true", help="only list what the run would create, replace and drop")
     run.add_argument("--run-id")
 
     resume = command("resume", _resume, "finish a stopped run", reads_data=True)
@@ -198,5 +213,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "run a streaming job, or resume it where it stopped", reads_data=True)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder in which the Parquet files to follow arrive")
-    stream.add_argument("--every", help="keep running at an interval such as '1 minute', rather than catch up and stop")
+
+    follow = command("follow", _follow, "stream a table's changes into what runs have landed", reads_data=True)
+    follow.add_argument("table")
+    follow.add_argument("--inbox", help="folder in which the changes arrive, if not that of the table's feed")
+    for streams in (stream, follow):
+        streams.add_argument("--every", help="keep running at an interval such as '1 minute', rather than catch up")
     return parser

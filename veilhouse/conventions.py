@@ -14,7 +14,7 @@ LOAD_TS = "load_ts"
 # Changes of one key are ordered by time; the sequence number breaks ties.
 CHANGE_ORDER = (CHANGE_TS, CHANGE_SEQ)
 
-# A table's tenant column is the first of these that it has.
+# Unless its policy names another, a table's tenant column is the first of these that it has.
 CLIENT_COLUMNS = ("client", "client_no")
 
 # Tables that say who a user is. They are landed, but never published or shared.
@@ -27,10 +27,18 @@ RESTRICTED_TABLES = (ACCOUNTS, USER_ORG, DEPARTMENTS, BOT_LIST)
 # Each client's default time zone and zone rules.
 CLIENT_ZONES = "client_zones"
 
+# The same as flat tables: the defaults, and one table per list, whose entries may have a position.
+ZONE_DEFAULTS = "zone_defaults"
+ZONE_RELATIONS = ("zones", "zone_offsets", "dst_rules", "dst_versions")
+POSITION = "position"
+
 # Prefixes of snapshot and change tables in sources that use prefixed names.
 SNAPSHOT_PREFIX = "V_CUSN_"
 HISTORY_PREFIX = "V_HIST_"
 
+# Separates the conditions or statements of one delete filter.
+SEPARATOR = "_query_"
+
 # Fixed stems and suffixes of warehouse objects.
 BOT_LIST_STEM = "BOTLIST"
 TIMEZONES_STEM = "Z_TIMEZONES"
@@ -39,6 +47,10 @@ ANONYMIZED_SUFFIX = "_ANON"
 STAGED_SUFFIX = "_RELOAD"
 PREVIOUS_SUFFIX = "_OLD"
 
+# While a stream feeds a table, that is a view of these two parts.
+BASE_SUFFIX = "_BASE"
+PENDING_SUFFIX = "_PENDING"
+
 
 def landing_name(table: str, system: str) -> str:
     """Name of the table that holds one system's copy of a source table."""

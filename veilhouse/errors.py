@@ -6,7 +6,7 @@ class VeilhouseError(Exception):
 
 
 class SchemaError(VeilhouseError):
-    """A table lacks a column that its fixed schema requires."""
+    """A table lacks a column that its fixed schema, or the table that it is merged into, requires."""
 
 
 class RuleError(VeilhouseError):

@@ -1,26 +1,53 @@
 """Delta loads, and what else the change feed can tell."""
 
 from datetime import datetime
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilhouse.analytics import feed as feed_reports
 from veilhouse.catalog.control import ControlCatalog
-from veilhouse.conventions import ARRIVED_TS, CHANGE_ORDER, CHANGE_SEQ, CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM
+from veilhouse.catalog.tables import load_table_specs
+from veilhouse.conventions import (
+    ARRIVED_TS,
+    CHANGE_ORDER,
+    CHANGE_SEQ,
+    CHANGE_TS,
+    DML_FLAG,
+    LOAD_TS,
+    SYSTEM,
+    landing_name,
+)
+from veilhouse.frames import union_all
 from veilhouse.functions.times import time_literal
-from veilhouse.jobs.purchasing import DELTA_TS, HEADERS, HISTORY, HORIZONS, SNAPSHOT_TS, header_spec
+from veilhouse.jobs.purchasing import (
+    DELTA_TS,
+    DOCUMENT_TABLES,
+    HEADERS,
+    HISTORY,
+    HORIZONS,
+    ROW_KEY,
+    SNAPSHOT_TS,
+    header_spec,
+)
 from veilhouse.operators.changes import changes_since, load_delta, upsert_outcomes, with_change_flag
 from veilhouse.operators.extract import load_full
 from veilhouse.operators.retention import RowRule
-from veilhouse.plans.loading import Landing, extend_table
+from veilhouse.plans.findings import Findings
+from veilhouse.plans.loading import Landing, extend_table, land_table, merge_table
+from veilhouse.session import in_parallel
 from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DOCUMENT_KEY
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import local_table, materialize
 from veilhouse.sources.warehouse import Warehouse
+from veilhouse.specs import TableSpec
 
 _STATE = [*DOCUMENT_KEY, "status", "amount", CHANGE_TS]
+_MERGED_ROW = f"""
+    {ROW_KEY}, status string, amount decimal(15,2), quantity decimal(13,3), net_value decimal(15,2),
+    deletion_flag string, change_ts timestamp_ntz, dml_flag string, load_ts timestamp_ntz"""
 
 
 def delta_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -39,8 +66,8 @@ def trial_delta_load(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Merge only the 500 oldest new changes of each system into a trial table, and list those applied."""
     warehouse = warehouse or Warehouse.scratch(spark)
     source = FolderSource(spark, data_dir)
-    headers = source.table(HEADERS).select(*_STATE)
-    target = headers.withColumn(CHANGE_SEQ, F.lit(None).cast("bigint"))
+    headers = source.table(HEADERS)
+    target = _loaded(headers).withColumn(CHANGE_SEQ, F.lit(None).cast("bigint"))
     merged = load_delta(target, source.table(HISTORY), DOCUMENT_KEY, DELTA_TS, row_cap=500)
     applied = materialize(warehouse.replace(f"{HEADERS}_TRIAL", merged).dropna(subset=CHANGE_SEQ))
     known = headers.select(*DOCUMENT_KEY, F.lit(False).alias("is_insert")).join(applied, list(DOCUMENT_KEY), "semi")
@@ -57,26 +84,56 @@ def delta_catch_up(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     The table is bucketed by its key once, so that no load has to shuffle it.
     """
     source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    snapshot = _loaded(source.table(HEADERS).select(*_STATE))
+    snapshot = _loaded(source.table(HEADERS))
     buckets = Buckets.sized_for(snapshot, DOCUMENT_KEY)
     stored = warehouse.replace(HEADERS, buckets.arrange(snapshot) if buckets else snapshot, buckets)
     for load_ts in (datetime(2025, month, 1) for month in (5, 6, 7)):
         arrived = source.table(HISTORY).filter(F.col(ARRIVED_TS) < time_literal(load_ts))
-        merged = load_delta(stored, arrived, DOCUMENT_KEY, load_ts, bucketed=buckets is not None)
-        stored = warehouse.replace(HEADERS, merged, buckets)
+        stored = warehouse.replace(HEADERS, load_delta(stored, arrived, DOCUMENT_KEY, load_ts), buckets)
     return stored.select(*_STATE, DML_FLAG, LOAD_TS)
 
 
 def load_merge_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A table's life cycle: a filtered load, an unfiltered delta, then the purge of what the delta let in."""
     source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    headers = source.table(HEADERS).select(*DOCUMENT_KEY, "doc_type", "doc_date", "status", "amount", CHANGE_TS)
+    headers = source.table(HEADERS)
     spec = header_spec(headers.columns, months=25, other_filter="doc_type <> 'TEST'")
     out_of_scope = RowRule("scope", HEADERS, (HORIZONS.bind("doc_date < :start_date_25"), "doc_type = 'TEST'"))
 
     stored = warehouse.replace(HEADERS, load_full(headers, spec, SNAPSHOT_TS))
     stored = warehouse.replace(HEADERS, load_delta(stored, source.table(HISTORY), DOCUMENT_KEY, DELTA_TS))
-    return warehouse.replace(HEADERS, out_of_scope.apply({HEADERS: stored}).survivors).drop(LOAD_TS)
+    stored = warehouse.replace(HEADERS, out_of_scope.apply({HEADERS: stored}).survivors)
+    return stored.select(*DOCUMENT_KEY, "doc_type", "doc_date", "status", "amount", CHANGE_TS, DML_FLAG)
+
+
+def land_and_merge(source: FolderSource, catalog: ControlCatalog, warehouse: Warehouse) -> list[TableSpec]:
+    """Land the document tables by the catalog, replay the delta loads of May and July, and return what was landed."""
+    findings, systems = Findings(), catalog.system_specs
+
+    def bring_up_to_date(spec: TableSpec) -> bool:
+        has_delta = systems[spec.system].has_delta
+        buckets = None if has_delta else 0
+        is_landed = land_table(source, warehouse, spec, HORIZONS, SNAPSHOT_TS, findings, bucket_count=buckets)
+        for load_ts in (datetime(2025, 5, 1), DELTA_TS) if is_landed and has_delta else ():
+            merge_table(source, warehouse, spec, load_ts, findings, replay=True)
+        return bool(is_landed)
+
+    specs = load_table_specs(catalog, tables=DOCUMENT_TABLES)
+    return list(compress(specs, in_parallel(source.spark, bring_up_to_date, specs)))
+
+
+def delta_load_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge each landed table's own feed, by the catalog's keys and columns, and return all rows of all tables."""
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    landed = land_and_merge(source, ControlCatalog.read(source), warehouse)
+    tables = (
+        warehouse.table(landing_name(spec.table, spec.system))
+        .withColumnRenamed("client_no", "client")
+        .withColumn("table_name", F.lit(spec.table))
+        for spec in landed
+    )
+    nothing = local_table(spark, [], _MERGED_ROW)
+    return union_all([nothing, *tables]).select(*nothing.columns)
 
 
 def changes_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,28 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.sql import SparkSession
+
 from veilhouse.functions.horizons import Horizons
-from veilhouse.sources.schemas import DOCUMENT_KEY
+from veilhouse.sources.folder import Feed, FolderSource
+from veilhouse.sources.schemas import DATA_TABLES, DOCUMENT_KEY
 from veilhouse.specs import MaskClass, TablePolicy, TableSpec
 
 HEADERS, LINES, HISTORY, RUN_LOG = "doc_headers", "doc_lines", "doc_history", "run_log"
 DOCUMENT_TABLES = (HEADERS, LINES)
+MAIN_SYSTEMS = ("S01", "S02", "S03", "S04")
 
 SNAPSHOT_TS = datetime(2025, 4, 1)
+SNAPSHOT_DAY = SNAPSHOT_TS.date()
 DELTA_TS = datetime(2025, 7, 1)
 HORIZONS = Horizons(as_of=date(2025, 6, 30))
 
 LINE_KEY = ("source_system", "client_no", "doc_id", "line_no")
 LINE_OF_HEADER = "doc_lines.client_no = doc_headers.client AND doc_lines.doc_id = doc_headers.doc_id"
+TABLE_KEYS = {HEADERS: DOCUMENT_KEY, LINES: LINE_KEY}
+
+# Identifies a row of either table in results that cover both.
+ROW_KEY = "table_name string, source_system string, client string, doc_id bigint, line_no bigint"
 
 HEADER_CLASSES = {
     "note": MaskClass.NULL,
@@ -32,6 +41,17 @@ LINE_CLASSES = {
 }
 
 
+def with_header_feed(spark: SparkSession, folder: str) -> FolderSource:
+    """The purchasing tables of a folder, of which only the headers take changes."""
+    return FolderSource(spark, folder, DATA_TABLES, {HEADERS: Feed(HISTORY, DOCUMENT_KEY)})
+
+
+def row_key(table: str) -> list[str]:
+    """The ``ROW_KEY`` as SQL expressions on one of the two tables."""
+    client, line_no = ("client_no", "line_no") if table == LINES else ("client", "CAST(NULL AS BIGINT)")
+    return [f"'{table}' AS table_name", "source_system", f"{client} AS client", "doc_id", f"{line_no} AS line_no"]
+
+
 def header_policy(columns: Sequence[str]) -> TablePolicy:
     """The standard policy for these columns of a document header."""
     masked = {name: mask_class for name, mask_class in HEADER_CLASSES.items() if name in columns}

@@ -1,6 +1,8 @@
 """Retention. Every purge replaces tables of its own warehouse; the source files stay as they are."""
 
+from collections.abc import Mapping
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +10,33 @@ from pyspark.sql import functions as F
 from veilhouse.analytics.quality import row_counts
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.tables import load_rule_specs
-from veilhouse.conventions import SYSTEM
+from veilhouse.conventions import CHANGE_TS, SYSTEM
 from veilhouse.frames import build_side, finest_first, union_all
 from veilhouse.functions.horizons import Horizons
-from veilhouse.jobs.purchasing import DOCUMENT_TABLES, HEADERS, HORIZONS, LINE_OF_HEADER, LINES
+from veilhouse.functions.sql import words_in
+from veilhouse.jobs.deltas import land_and_merge
+from veilhouse.jobs.purchasing import (
+    DOCUMENT_TABLES,
+    HEADERS,
+    HISTORY,
+    HORIZONS,
+    LINE_OF_HEADER,
+    LINES,
+    ROW_KEY,
+    row_key,
+)
 from veilhouse.operators.chains import Chain, successors_of
-from veilhouse.operators.retention import ChildlessRule, ParentRule, RowRule, statement_rules
+from veilhouse.operators.changes import upsert
+from veilhouse.operators.retention import ChildlessRule, ParentRule, RowRule, retention_rules, statement_rules
+from veilhouse.operators.skew import lookup
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import InPlaceLanding
 from veilhouse.plans.purging import AUDIT_TABLE, Retention, purge_stored
 from veilhouse.session import in_parallel
 from veilhouse.sources.folder import FolderSource
+from veilhouse.sources.landed import LandedTables
 from veilhouse.sources.schemas import DOCUMENT_KEY
+from veilhouse.sources.scratch import local_table, materialize
 from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
 
@@ -83,25 +100,59 @@ def purge_in_sequence(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def purge_with_source_statements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the pieces of each delete filter as DELETE statements, in order, and count what each one removed."""
-    source, warehouse, findings = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark), Findings()
+    source = FolderSource(spark, data_dir)
     specs = [spec for spec in _purged_specs(source) if spec.other_filter and spec.delete_filter]
-    landing = InPlaceLanding(source, warehouse)
-    names = {
-        system: {table: landing.land(table, system) for table in DOCUMENT_TABLES}
-        for system in {spec.system for spec in specs}
+    ran = _run_scripts(source, warehouse or Warehouse.scratch(spark), dict(enumerate(specs)))
+    return ran.dropna(subset="deleted_rows").drop("script_no")
+
+
+def purge_by_scripts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the hand-written DELETE scripts of each system in order, and count what each statement removed.
+
+    A script takes effect as a whole or not at all. The statements of one that cannot run have no count.
+    """
+    source = FolderSource(spark, data_dir)
+    systems = ControlCatalog.read(source).system_specs
+    scripts = {
+        row.script_no: TableSpec(row.table_name, row.source_system, delete_filter=row.delete_filter)
+        for row in source.table("purge_scripts").collect()
+        if systems[row.source_system].has_filter
     }
-    deleted = {}
+    return _run_scripts(source, warehouse or Warehouse.scratch(spark), scripts)
 
-    def purge_system(system: str) -> None:
-        for spec in (spec for spec in specs if spec.system == system):
-            with findings.watching_rules(spec):
-                rules = statement_rules(spec.bound(HORIZONS))
-                for number, (rule, rows) in enumerate(zip(rules, purge_stored(warehouse, names[system], rules)), 1):
-                    deleted[system, spec.table, number, rule.statement] = rows
 
-    in_parallel(spark, purge_system, names)
-    labels = "source_system string, table_name string, statement_no int, statement string"
-    return row_counts(spark, labels, deleted).withColumnRenamed("row_count", "deleted_rows")
+def retention_escapes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load, merge and purge the documents, and find the lines that survive although their header is due at the source.
+
+    The parent rule sees only landed headers, so it spares lines whose header was never loaded or is stale.
+    """
+    source, warehouse, findings = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark), Findings()
+    catalog = ControlCatalog.read(source)
+    specs = [s for s in land_and_merge(source, catalog, warehouse) if catalog.system_specs[s.system].has_filter]
+    landed = LandedTables(warehouse)
+    headers = {spec.system: landed.snapshot(spec.system, HEADERS) for spec in specs if spec.table == HEADERS}
+    Retention.of_source(landed, specs, HORIZONS, findings).purge(warehouse)
+
+    unpurged = {finding.system for finding in findings if finding.subject == LINES and finding.is_skip}
+    rules = {
+        spec.system: rule
+        for spec in specs
+        for rule in retention_rules(spec.bound(HORIZONS))
+        if (spec.table, spec.parent_table, rule.name) == (LINES, HEADERS, "parent") and spec.system not in unpurged
+    }
+    mentioned = words_in(" ".join(f"{rule.join_condition} {rule.parent_condition}" for rule in rules.values()))
+    snapshot = source.table(HEADERS)
+    snapshot = snapshot.select(*(name for name in snapshot.columns if name in {*DOCUMENT_KEY, CHANGE_TS, *mentioned}))
+    states = materialize(upsert(snapshot, source.table(HISTORY), DOCUMENT_KEY))
+
+    def escapes(system: str) -> DataFrame:
+        tables = {LINES: landed.snapshot(system, LINES), HEADERS: states.filter(F.col(SYSTEM) == system)}
+        lines = _row_keys(rules[system].apply(tables).hits, LINES).drop("table_name").distinct()
+        known = headers[system].select("client", "doc_id", F.lit("header_stale").alias("reason"))
+        return lookup(lines, known, ["client", "doc_id"]).fillna({"reason": "header_not_landed"})
+
+    nothing = local_table(spark, [], f"{ROW_KEY}, reason string").drop("table_name")
+    return union_all([nothing, *in_parallel(spark, escapes, rules)])
 
 
 def cascade_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -115,6 +166,27 @@ def cascade_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return purged.select(*DOCUMENT_KEY, "distance", F.col("root").alias("root_doc_id"))
 
 
+def _run_scripts(source: FolderSource, warehouse: Warehouse, scripts: Mapping[int, TableSpec]) -> DataFrame:
+    """Run numbered delete filters on each system's document tables, and count each statement's ``deleted_rows``."""
+    landing, findings, deleted = InPlaceLanding(source, warehouse), Findings(), {}
+    names = {
+        system: {table: landing.land(table, system) for table in DOCUMENT_TABLES}
+        for system in {spec.system for spec in scripts.values()}
+    }
+
+    def purge_system(system: str) -> None:
+        for script_no in sorted(number for number, spec in scripts.items() if spec.system == system):
+            rules, hits = statement_rules(scripts[script_no].bound(HORIZONS), DOCUMENT_TABLES), []
+            with findings.watching_rules(scripts[script_no]):
+                hits = purge_stored(warehouse, names[system], rules)
+            for number, (rule, rows) in enumerate(zip_longest(rules, hits), 1):
+                deleted[system, script_no, rule.table, number, rule.statement] = rows
+
+    in_parallel(source.spark, purge_system, names)
+    labels = "source_system string, script_no bigint, table_name string, statement_no int, statement string"
+    return row_counts(source.spark, labels, deleted).withColumnRenamed("row_count", "deleted_rows")
+
+
 def _stored_documents(source: FolderSource, warehouse: Warehouse | None) -> Warehouse:
     """A warehouse whose two document tables start out showing the source's files."""
     warehouse = warehouse or Warehouse.scratch(source.spark)
@@ -130,5 +202,4 @@ def _purged_specs(source: FolderSource) -> list[TableSpec]:
 
 
 def _row_keys(rows: DataFrame, table: str) -> DataFrame:
-    client, line_no = ("client_no", "line_no") if table == LINES else ("client", "CAST(NULL AS BIGINT)")
-    return rows.selectExpr(f"'{table}' AS table_name", SYSTEM, f"{client} AS client", "doc_id", f"{line_no} AS line_no")
+    return rows.selectExpr(*row_key(table))

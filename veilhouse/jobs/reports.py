@@ -9,12 +9,14 @@ from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.tables import load_table_specs
 from veilhouse.conventions import ACCOUNTS, BOT_LIST, CLIENT_ZONES, SYSTEM
 from veilhouse.frames import union_all
+from veilhouse.functions.times import utc_now
 from veilhouse.jobs.purchasing import DOCUMENT_TABLES, HEADERS, HISTORY, LINES
 from veilhouse.operators.directory import Directory, IdentityTables
 from veilhouse.operators.masking import mask_hash
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DATA_TABLES, DOCUMENT_KEY
-from veilhouse.sources.scratch import materialize, scratch_folder
+from veilhouse.sources.scratch import materialize
+from veilhouse.sources.warehouse import Warehouse
 
 
 def source_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +126,10 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.column_profile(FolderSource(spark, data_dir).table(LINES))
 
 
-def bot_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how listed bots behave, store the model, and score every active user with it."""
-    source, model_path = FolderSource(spark, data_dir), scratch_folder(spark, "bot-model")
+def bot_candidates(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Learn how listed bots behave, keep the model in the warehouse's folder, and score every active user with it."""
+    source, warehouse = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    model_path = f"{warehouse.location}/models/bots-{utc_now():%Y%m%d-%H%M%S-%f}"
     behaviour = materialize(bots.user_behaviour(source.table(HISTORY), source.table(BOT_LIST)))
     bots.train_bot_model(behaviour, model_path)
     return bots.score_users(behaviour, model_path)

@@ -37,7 +37,7 @@ class RunRequest:
     :param reload: load beside the live tables in step 1, and swap in step 2.
     :param audit_only: in step 4, append the rows due for deletion to the audit table and delete none.
     :param buckets: in step 1, store each table that takes changes in this many buckets of its key. That
-        costs the load one shuffle, and saves every later merge one.
+        costs the load one shuffle, and saves every later merge one. By default its size decides; 0 means none.
     """
 
     scope: Scope
@@ -48,12 +48,12 @@ class RunRequest:
     row_cap: int = 0
     reload: bool = False
     audit_only: bool = False
-    buckets: int = 0
+    buckets: int | None = None
 
     def __post_init__(self):
         for step in self.effective_steps:
             self.mode_of(step).check(self.scope)
-        if min(self.row_cap, self.buckets) < 0:
+        if min(self.row_cap, self.buckets or 0) < 0:
             raise ScopeError("neither the row cap nor the number of buckets can be negative")
         if not self.effective_steps:
             raise ScopeError(f"none of the steps {list(map(int, self.steps))} can run in this scope")

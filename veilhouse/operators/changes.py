@@ -1,14 +1,15 @@
 """The delta load: reading what is new in a change feed and merging it into a keyed table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilhouse.conventions import CHANGE_ORDER, CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM
-from veilhouse.frames import build_side, finest_first, fits_broadcast, union_all
-from veilhouse.functions.logic import any_of
+from veilhouse.conventions import CHANGE_ORDER, CHANGE_SEQ, CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM
+from veilhouse.errors import SchemaError
+from veilhouse.frames import build_side, finest_first, union_all
+from veilhouse.functions.logic import all_of, any_of
 from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
 from veilhouse.operators.extract import cap_rows
@@ -50,7 +51,7 @@ def changes_since(changes: DataFrame, target: DataFrame, lookback: timedelta = L
     time_type = target.schema[CHANGE_TS].dataType
     recent = [(F.col(SYSTEM) == name) & (F.col(CHANGE_TS) >= F.lit(at).cast(time_type)) for name, at in inlined.items()]
     # File statistics can never rule out "any other system", so that is only asked for if one occurs.
-    is_unmarked = ~F.col(SYSTEM).isin(list(inlined))
+    is_unmarked = all_of(~F.col(SYSTEM).eqNullSafe(name) for name in inlined)
     return changes.filter(any_of(recent if changes.filter(is_unmarked).isEmpty() else [*recent, is_unmarked]))
 
 
@@ -64,27 +65,27 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order_by: Sequence[s
     return changes.withColumn("_rank", F.row_number().over(newest_first)).filter("_rank = 1").drop("_rank")
 
 
+def require_columns(changes: DataFrame, stored: Iterable[str]) -> None:
+    """Refuse changes that lack a ``stored`` column, whose values they would erase. A feed need not flag or number."""
+    if missing := [name for name in stored if name not in (*changes.columns, LOAD_TS, DML_FLAG, CHANGE_SEQ)]:
+        raise SchemaError(f"the changes lack the columns {', '.join(missing)}")
+
+
 def upsert(
-    target: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str] = CHANGE_ORDER,
-    bucketed: bool = False,
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = CHANGE_ORDER
 ) -> DataFrame:
-    """``target``, which has one row per key, with the newest change of each key merged in.
+    """``target`` with the newest change of each key merged in.
 
-    A change is inserted or replaces the whole row, unless that row is later by those ``order_by``
-    columns that the target has; a tie goes to the change. So merging a batch again changes nothing.
-    Delete flags are stored, not acted on. The result has the target's columns.
+    A change is inserted, or replaces all rows of its key by one, unless one of those is later by the
+    ``order_by`` columns that the target has; a tie goes to the change. So merging a batch again changes
+    nothing. Other repeated rows stay. Delete flags are stored, not acted on. The result has the target's columns.
 
-    The target is shuffled once, or not at all if the changed keys fit a broadcast or if it is
-    ``bucketed`` by its keys. The result is then still arranged by those buckets.
+    The target is not shuffled if the changed keys fit a broadcast, or if it is bucketed by its keys. The
+    result is then still arranged by those buckets.
     """
     has_null = any_of(F.col(quoted(key)).isNull() for key in keys)
     newest, null_keys = materialize_counting(_newest(target, changes, keys, order_by), has_null)
     compared = _shared(order_by, target)
-    if not (bucketed or fits_broadcast(newest.select(*map(quoted, [*keys, *compared])))):
-        return _merge_by_outer_join(target, build_side(newest, target), keys, compared).drop("_outcome")
     if not null_keys:
         return _merge_in_place(target, newest, keys, compared, "=")
     # Spark uses buckets only for plain equality, so keys that hold a null are matched apart.
@@ -98,8 +99,33 @@ def upsert_outcomes(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = CHANGE_ORDER
 ) -> DataFrame:
     """The rows of ``upsert`` with an ``outcome``: inserted, replaced, kept_newer or untouched."""
-    merged = _merge_by_outer_join(target, _newest(target, changes, keys, order_by), keys, _shared(order_by, target))
-    return merged.withColumnRenamed("_outcome", "outcome")
+    newest, compared = materialize(_newest(target, changes, keys, order_by)), _shared(order_by, target)
+    version, same_key = list(map(quoted, [*keys, *compared])), _same_key(keys, "<=>")
+    pairs = target.select(*version).alias("target").join(newest.select(*version).alias("change"), same_key)
+    per_key = pairs.groupBy(*(f"change.{quoted(key)}" for key in keys))
+    contested = per_key.agg(F.bool_and(_change_wins(compared)).alias("_wins"))
+    old = target.alias("target").join(contested.alias("change"), same_key, "left").filter("_wins IS NOT TRUE")
+    new = newest.alias("change").join(contested.alias("target"), same_key, "left").filter("_wins IS NOT FALSE")
+    old = old.selectExpr("target.*", "if(_wins IS NULL, 'untouched', 'kept_newer') AS outcome")
+    new = new.selectExpr("change.*", "if(_wins IS NULL, 'inserted', 'replaced') AS outcome")
+    return old.unionByName(new.select(*map(quoted, old.columns)))
+
+
+def differences(live: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``difference`` is 'added', 'removed' or 'changed' from one version of a table to the next.
+
+    ``changed_columns`` names, in order, those of the shared columns that differ; the load time does not count.
+    Only hashes of the values are shuffled, and the copies of a row are reduced to one before that.
+    """
+    compared = sorted(set(_shared(live.columns, staged)) - {*keys, LOAD_TS})
+    hashes = [f"xxhash64({name}, {name} IS NULL) AS _hash_{at}" for at, name in enumerate(map(quoted, compared))]
+    sides = (rows.selectExpr(*map(quoted, keys), *hashes, f"{at} AS _side") for at, rows in enumerate([live, staged]))
+    changed = (F.when(F.min(f"_hash_{at}") < F.max(f"_hash_{at}"), name) for at, name in enumerate(compared))
+    difference = F.expr("CASE WHEN min(_side) = 1 THEN 'added' WHEN max(_side) = 0 THEN 'removed' ELSE 'changed' END")
+    names = F.when(difference == "changed", F.concat_ws(",", *changed))
+    per_key = union_all(sides).groupBy(*map(quoted, keys))
+    found = per_key.agg(difference.alias("difference"), names.alias("changed_columns"))
+    return found.filter("changed_columns IS DISTINCT FROM ''")
 
 
 def load_delta(
@@ -109,7 +135,6 @@ def load_delta(
     load_ts: datetime,
     lookback: timedelta = LOOKBACK,
     row_cap: int = 0,
-    bucketed: bool = False,
 ) -> DataFrame:
     """The next contents of a landing table: what is new in ``feed``, stamped and merged into ``target``.
 
@@ -120,47 +145,28 @@ def load_delta(
     needed = [name for name in feed.columns if name in target.columns or name in order_by]
     changes = changes_since(feed, target, lookback).select(*map(quoted, needed))
     if row_cap:
-        changes = cap_rows(changes.dropna(subset=CHANGE_TS), row_cap, order_by)
-    return upsert(target, changes.withColumn(LOAD_TS, time_literal(load_ts)), keys, order_by, bucketed)
+        changes = cap_rows(changes.dropna(subset=CHANGE_TS), row_cap, order_by, distinct=True)
+    return upsert(target, changes.withColumn(LOAD_TS, time_literal(load_ts)), keys, order_by)
 
 
 def _newest(target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The newest change per key with the target's columns, null where the feed lacks one."""
+    """The newest change per key with the target's columns, of which only technical ones may be missing."""
+    require_columns(changes, target.columns)
     missing = {f.name: F.lit(None).cast(f.dataType) for f in target.schema if f.name not in changes.columns}
     columns = dict.fromkeys([*target.columns, *order_by])
     return latest_per_key(changes.withColumns(missing).select(*map(quoted, columns)), keys, order_by)
 
 
-def _merge_by_outer_join(
-    target: DataFrame, newest: DataFrame, keys: Sequence[str], compared: Sequence[str]
-) -> DataFrame:
-    """Each key's winner and its ``_outcome``. Both sides have one row per key, so the join cannot be skewed."""
-    old, new = (rows.withColumn("_present", F.lit(True)) for rows in (target, newest))
-    outcome = (
-        F.when(F.col("target._present").isNull(), "inserted")
-        .when(F.col("change._present").isNull(), "untouched")
-        .when(_change_wins(compared), "replaced")
-        .otherwise("kept_newer")
-    )
-    winner = "if(_outcome IN ('inserted', 'replaced'), change.{0}, target.{0}) AS {0}"
-    return (
-        old.alias("target")
-        .join(new.alias("change"), _same_key(keys, "<=>"), "full_outer")
-        .select("*", outcome.alias("_outcome"))
-        .selectExpr(*(winner.format(quoted(name)) for name in target.columns), "_outcome")
-    )
-
-
 def _merge_in_place(
     target: DataFrame, newest: DataFrame, keys: Sequence[str], compared: Sequence[str], equals: str
 ) -> DataFrame:
-    """The target rows that no change beats, and the changes that no target row beats."""
-    same_key, change_wins = _same_key(keys, equals), _change_wins(compared)
-    version = list(map(quoted, [*keys, *compared]))
+    """The changes that no target row beats, and the target rows of all other keys."""
+    same_key, version = _same_key(keys, equals), list(map(quoted, [*keys, *compared]))
     versions = build_side(newest.select(*version), target).alias("change")
-    kept = target.alias("target").join(versions, same_key & change_wins, "left_anti")
-    newer = target.select(*version).alias("target").join(versions, same_key & ~change_wins, "left_semi")
+    newer = target.select(*version).alias("target").join(versions, same_key & ~_change_wins(compared), "left_semi")
     applied = newest.alias("change").join(newer, same_key, "left_anti")
+    replaced = build_side(applied.select(*map(quoted, keys)), target).alias("change")
+    kept = target.alias("target").join(replaced, same_key, "left_anti")
     return kept.unionByName(applied.select(*map(quoted, target.columns)))
 
 

@@ -5,20 +5,30 @@ identity table that share a key count once. Should they disagree, a user stays h
 them call it technical.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilhouse.conventions import ACCOUNTS, BOT_LIST, CLIENT_ZONES, DEPARTMENTS, SYSTEM, USER_ORG
+from veilhouse.conventions import (
+    ACCOUNTS,
+    BOT_LIST,
+    CLIENT_ZONES,
+    DEPARTMENTS,
+    POSITION,
+    SYSTEM,
+    USER_ORG,
+    ZONE_DEFAULTS,
+    ZONE_RELATIONS,
+)
 from veilhouse.frames import finest_first, union_all
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.text import is_set
 from veilhouse.operators.skew import lookup
-from veilhouse.sources.base import Source
+from veilhouse.sources.base import Snapshots
 from veilhouse.sources.folder import FolderSource
-from veilhouse.sources.schemas import DATA_TABLES
+from veilhouse.sources.schemas import CONTROL_TABLES, DATA_TABLES
 from veilhouse.sources.scratch import local_table, materialize
 
 # User type codes: accounts of persons, and what masking reports for a listed bot.
@@ -48,14 +58,25 @@ class IdentityTables:
         return cls(*map(source.table, (ACCOUNTS, USER_ORG, DEPARTMENTS, BOT_LIST, CLIENT_ZONES)))
 
     @classmethod
-    def gather(cls, source: Source, systems: Sequence[str], client_zones: DataFrame) -> "IdentityTables":
-        """The tables of a source that keeps systems apart. Without accounts, a system's users all stay hidden."""
+    def gather(
+        cls, spark: SparkSession, source: Snapshots, systems: Sequence[str], client_zones: DataFrame | None = None
+    ) -> "IdentityTables":
+        """The tables of a source that keeps systems apart. Without accounts, a system's users all stay hidden.
 
-        def of_all_systems(table: str) -> DataFrame:
+        :param client_zones: the zone rules, unless the source has them as flat tables.
+        """
+
+        def of_all_systems(table: str, empty: DataFrame) -> DataFrame:
             parts = [source.snapshot(system, table) for system in systems if source.offers(system, table)]
-            return union_all(parts or [local_table(client_zones.sparkSession, [], DATA_TABLES[table])])
+            rows = union_all(parts or [empty])
+            return rows.select(*(name for name in rows.columns if name in (*empty.columns, POSITION)))
 
-        return cls(*map(of_all_systems, (ACCOUNTS, USER_ORG, DEPARTMENTS, BOT_LIST)), client_zones)
+        if client_zones is None:
+            nested = local_table(spark, [], CONTROL_TABLES[CLIENT_ZONES])
+            lists = {name: of_all_systems(name, nested.select(*CLIENT_KEY, F.inline(name))) for name in ZONE_RELATIONS}
+            client_zones = nest_zone_tables(of_all_systems(ZONE_DEFAULTS, nested.drop(*ZONE_RELATIONS)), lists)
+        names = (ACCOUNTS, USER_ORG, DEPARTMENTS, BOT_LIST)
+        return cls(*(of_all_systems(name, local_table(spark, [], DATA_TABLES[name])) for name in names), client_zones)
 
 
 @dataclass(frozen=True)
@@ -125,6 +146,22 @@ def org_units(org: DataFrame, departments: DataFrame) -> DataFrame:
     return per_user.agg(F.max("cost_center").alias("cost_center"), F.max("department").alias("department"))
 
 
+def nest_zone_tables(defaults: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """``client_zones`` from flat tables that all have ``source_system`` and ``client``.
+
+    :param defaults: one ``default_tzone`` per client.
+    :param relations: ``zones``, ``zone_offsets``, ``dst_rules`` and ``dst_versions``, listed by ``position`` if
+        they have one. They describe the world's time zones, so a client's lists do not grow with its business data.
+    """
+    nested = defaults.groupBy(*CLIENT_KEY).agg(F.max("default_tzone").alias("default_tzone"))
+    for name, rows in relations.items():
+        entry = F.struct(*(column for column in rows.columns if column not in (*CLIENT_KEY, POSITION)))
+        placed = F.struct(F.col(POSITION) if POSITION in rows.columns else F.lit(0), entry.alias("entry"))
+        entries = rows.groupBy(*CLIENT_KEY).agg(F.sort_array(F.collect_set(placed))["entry"].alias(name))
+        nested = nested.join(entries, CLIENT_KEY, "full")
+    return nested
+
+
 def default_zones(client_zones: DataFrame) -> DataFrame:
     """``default_tzone`` per client."""
     return client_zones.select(*CLIENT_KEY, "default_tzone")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import CHANGE_TS, LOAD_TS, SYSTEM
@@ -51,10 +51,12 @@ def filter_by_parent(rows: DataFrame, parents: DataFrame | None, spec: TableSpec
     return matched
 
 
-def cap_rows(rows: DataFrame, cap: int, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first ``cap`` distinct rows of each system, for repeatable trials. A cap of 0 means no cap.
+def cap_rows(rows: DataFrame, cap: int, order_by: Sequence[str] = (), distinct: bool = False) -> DataFrame:
+    """The first ``cap`` rows of each system, for repeatable trials. A cap of 0 means no cap.
 
     Ties in ``order_by`` are broken by a hash of the row.
+
+    :param distinct: whether repeated rows are taken, and count, only once.
     """
     if cap < 0:
         raise ValueError("a row cap cannot be negative")
@@ -65,7 +67,7 @@ def cap_rows(rows: DataFrame, cap: int, order_by: Sequence[str] = ()) -> DataFra
     )
     is_small = cap <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     first_rows = _first_by_rank if is_small else _first_by_cutoff
-    return first_rows(grouped, cap, [*order_by, "_fingerprint"]).drop("_group", "_fingerprint")
+    return first_rows(grouped, cap, [*order_by, "_fingerprint"], distinct).drop("_group", "_fingerprint")
 
 
 def load_full(
@@ -87,21 +89,32 @@ def load_full(
     return capped.withColumn(LOAD_TS, time_literal(load_ts))
 
 
-def _first_by_rank(rows: DataFrame, cap: int, order_by: Sequence[str]) -> DataFrame:
+def _first_by_rank(rows: DataFrame, cap: int, order_by: Sequence[str], distinct: bool) -> DataFrame:
     """For small ranks Spark trims every partition before it shuffles a group's rows together."""
 
-    def first_of(part: DataFrame, *groups: str) -> DataFrame:
-        rank = F.dense_rank().over(Window.partitionBy(*groups).orderBy(*order_by))
-        return part.withColumn("_rank", rank).filter(F.col("_rank") <= cap).drop("_rank")
+    def first_of(part: DataFrame, rank: Column, *groups: str) -> DataFrame:
+        ranked = part.withColumn("_rank", rank.over(Window.partitionBy(*groups).orderBy(*order_by)))
+        return ranked.filter(F.col("_rank") <= cap).drop("_rank")
+
+    if distinct:
+        # Copies share their dense rank, so they are removed before a group's candidates meet in one task.
+        candidates = first_of(rows.withColumn("_part", F.spark_partition_id()), F.dense_rank(), "_group", "_part")
+        rows = candidates.drop("_part").distinct()
+    return first_of(rows, F.row_number(), "_group")
+
 
-    # Copies share their rank, so they are removed before a group's candidates meet in one task.
-    candidates = first_of(rows.withColumn("_part", F.spark_partition_id()), "_group", "_part").drop("_part")
-    return first_of(candidates.distinct(), "_group")
+def _first_by_cutoff(rows: DataFrame, cap: int, order_by: Sequence[str], distinct: bool) -> DataFrame:
+    """Copies share their place at first. Numbering the rows that are left then gives each a place of its own."""
+    candidates = _up_to_place(rows, cap, order_by)
+    if distinct:
+        return candidates.distinct()
+    numbered = materialize(candidates.withColumn("_copy", F.monotonically_increasing_id()))
+    return _up_to_place(numbered, cap, [*order_by, "_copy"]).drop("_copy")
 
 
-def _first_by_cutoff(rows: DataFrame, cap: int, order_by: Sequence[str]) -> DataFrame:
+def _up_to_place(rows: DataFrame, cap: int, order_by: Sequence[str]) -> DataFrame:
     """Find each group's last wanted place from the order columns alone, then filter the rows by it."""
     numbered = in_sequence(rows.select("_group", *order_by), ["_group"], order_by, position="_rank")
     cutoffs = materialize(numbered.filter(F.col("_rank") == cap).select("_group", F.struct(*order_by).alias("_last")))
     is_wanted = F.col("_last").isNull() | (F.struct(*order_by) <= F.col("_last"))
-    return lookup(rows, cutoffs, ["_group"]).filter(is_wanted).drop("_last").distinct()
+    return lookup(rows, cutoffs, ["_group"]).filter(is_wanted).drop("_last")

@@ -1,25 +1,26 @@
 """Semi- and anti-joins between two tables on a free-text condition from the catalog."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import permutations, product
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import SYSTEM
-from veilhouse.frames import build_side, fits_broadcast
+from veilhouse.errors import RuleError
+from veilhouse.frames import build_side, fits_broadcast, union_all
 from veilhouse.functions.logic import all_of
 from veilhouse.functions.sql import quoted, words_in
 from veilhouse.operators.skew import find_hot_keys, salted_join
 from veilhouse.sources.scratch import materialize
 
-# Salting copies the partners of hot keys to every partition. If there are more, the columns known to
-# be equal are not the whole key, and splitting skewed partitions is left to adaptive execution.
-MAX_COPIED_PARTNERS = 1000
+# Each alternative of a condition is a join of its own. Beyond this many, only what they all share is a key.
+MAX_ALTERNATIVES = 8
 
-_EQUALITY = re.compile(r"\s*(\w+)\.(\w+)\s*=\s*(\w+)\.(\w+)\s*")
-_NOT_A_PLAIN_CONJUNCTION = re.compile(r"""\b(?:or|case|between)\b|[('"`]|--|/\*""", re.IGNORECASE)
+# Pairs of SQL expressions, on the rows and on their partners, that are equal.
+type Keys = tuple[tuple[str, str], ...]
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,10 @@ class Link:
     partner_condition: str | None = None
 
     def split(self, rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that have a match, each once however many it has, and all the others."""
+        """The rows that have a match, each once however many it has, and all the others.
+
+        Every join checks the whole condition, so how it is taken apart decides only where rows are sent.
+        """
         rows, partners = rows.alias(self.table), partners.alias(self.partner)
         conditions = [self.join_condition]
         if self.partner_condition and self.table.lower() in words_in(self.partner_condition):
@@ -40,17 +44,25 @@ class Link:
         elif self.partner_condition:
             partners = partners.filter(self.partner_condition)
         partners, matches = self._reduced(partners, conditions), all_of(map(F.expr, conditions))
+        is_small = fits_broadcast(partners)
+        has_system = SYSTEM in rows.columns and SYSTEM in partners.columns
+        own_system = {f"{quoted(self.table)}.{SYSTEM}": f"{quoted(self.partner)}.{SYSTEM}"} if has_system else {}
+
+        matched, unmatched = [], rows
+        for alternative in self._alternatives(rows, partners):
+            keys = own_system | _of_one_type(alternative, rows, partners)
+            if not (keys or is_small):
+                raise RuleError(f"{self.partner} is too large to be compared with every row without an equality")
+            hot = None if is_small else find_hot_keys(rows, keys)
+            is_unique = len(set(keys.values())) >= len(partners.columns)
+            side = build_side(partners, rows) if is_small or is_unique else partners
+            matched.append(salted_join(unmatched, side, keys, "semi", hot, matches))
+            unmatched = salted_join(unmatched, side, keys, "anti", hot, matches).alias(self.table)
+        return union_all(matched), unmatched
 
-        keys = self._equal_columns(rows, partners)
-        if not keys:
-            return rows.join(partners, matches, "left_semi"), rows.join(partners, matches, "left_anti")
-        hot = None if fits_broadcast(partners) else find_hot_keys(rows, keys)
-        if len(set(keys.values())) == len(partners.columns):
-            partners = build_side(partners, rows)
-        elif hot and partners.filter(hot.holds(keys.values())).count() > MAX_COPIED_PARTNERS:
-            hot = None
-        matched, unmatched = (salted_join(rows, partners, keys, how, hot, matches) for how in ("semi", "anti"))
-        return matched, unmatched
+    def is_keyed(self, rows: DataFrame, partners: DataFrame) -> bool:
+        """Whether every match needs an equality. If not, each row is compared with all partners of its system."""
+        return all(self._alternatives(rows, partners))
 
     def _reduced(self, partners: DataFrame, conditions: Sequence[str]) -> DataFrame:
         """Only the columns that the conditions need and, since one match is as good as many, only once.
@@ -62,20 +74,45 @@ class Link:
         narrow = partners.select(*map(quoted, needed))
         return narrow if fits_broadcast(narrow) else materialize(narrow.distinct()).alias(self.partner)
 
-    def _equal_columns(self, rows: DataFrame, partners: DataFrame) -> dict[str, str]:
-        """Columns known to be equal in every match, which is where hot keys are looked for.
+    def _alternatives(self, rows: DataFrame, partners: DataFrame) -> list[Keys]:
+        """Keys such that every match agrees in one of them, read off the condition as Spark parses it."""
+        mine, theirs = _spellings(self.table, rows), _spellings(self.partner, partners)
 
-        Missing one costs no correctness: Spark still evaluates the whole condition as written.
-        """
-        pairs = [(SYSTEM, SYSTEM)]
-        if not _NOT_A_PLAIN_CONJUNCTION.search(self.join_condition):
-            for term in re.split(r"\band\b", self.join_condition, flags=re.IGNORECASE):
-                if equality := _EQUALITY.fullmatch(term):
-                    column_of = {equality[1]: equality[2], equality[3]: equality[4]}
-                    pairs.append((column_of.get(self.table), column_of.get(self.partner)))
-        own_types, partner_types = dict(rows.dtypes), dict(partners.dtypes)
-        return {
-            f"{quoted(self.table)}.{mine}": f"{quoted(self.partner)}.{theirs}"
-            for mine, theirs in pairs
-            if mine in own_types and own_types[mine] == partner_types.get(theirs)
-        }
+        def is_over(node: JavaObject, columns: set[str]) -> bool:
+            used = set(node.references().mkString("\n").lower().replace("'", "").replace("`", "").splitlines())
+            return bool(used) and used <= columns
+
+        def of(node: JavaObject) -> list[Keys]:
+            kind = node.nodeName()
+            if kind in ("EqualTo", "EqualNullSafe"):
+                form = "{}" if kind == "EqualTo" else "array({})"
+                sides = permutations([node.left(), node.right()])
+                linking = (pair for pair in sides if is_over(pair[0], mine) and is_over(pair[1], theirs))
+                return [tuple(tuple(form.format(side.sql()) for side in pair) for pair in linking)]
+            if kind == "And":
+                return _fewest([left + right for left, right in product(of(node.left()), of(node.right()))])
+            return _fewest(of(node.left()) + of(node.right())) if kind == "Or" else [()]
+
+        return of(rows.sparkSession._jsparkSession.sessionState().sqlParser().parseExpression(self.join_condition))
+
+
+def _spellings(table: str, rows: DataFrame) -> set[str]:
+    """How a condition can name the columns of a table. The system is left out, since it tells no rows apart."""
+    return {f"{prefix}{name}".lower() for name in rows.columns if name != SYSTEM for prefix in ("", f"{table}.")}
+
+
+def _fewest(alternatives: list[Keys]) -> list[Keys]:
+    """Without those that demand more than another, whose join finds their matches too."""
+    distinct = {frozenset(keys): keys for keys in alternatives}
+    needed = [keys for own, keys in distinct.items() if not any(other < own for other in distinct)]
+    return needed if len(needed) <= MAX_ALTERNATIVES else [tuple(sorted(frozenset.intersection(*distinct)))]
+
+
+def _of_one_type(keys: Keys, rows: DataFrame, partners: DataFrame) -> dict[str, str]:
+    """Equal values hash alike only if they have the same type."""
+    result = {}
+    for pair in keys:
+        mine, theirs = (side.selectExpr(f"{key} AS key") for side, key in zip((rows, partners), pair))
+        form = "{}" if mine.dtypes == theirs.dtypes else f"CAST({{}} AS {mine.union(theirs).dtypes[0][1]})"
+        result[form.format(pair[0])] = form.format(pair[1])
+    return result

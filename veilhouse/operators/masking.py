@@ -117,7 +117,7 @@ def redaction(rows: DataFrame, policy: TablePolicy, delta: bool = False) -> Mask
 def anonymization(rows: DataFrame, policy: TablePolicy, delta: bool = False, client: str | None = None) -> Masking:
     """Clear columns, masked ones by class, their context columns, then the technical columns."""
     shown = sorted(policy.published(rows.columns).items(), key=lambda entry: entry[1])
-    masking = _masking(rows, dict(shown), client)
+    masking = _masking(rows, dict(shown), client or policy.client)
     masking.columns |= _technical_columns(rows, delta)
     return masking
 

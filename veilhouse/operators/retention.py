@@ -4,29 +4,21 @@ Every rule has a ``name``, the ``table`` that it deletes from, and ``apply``, wh
 tables by their logical names and returns an ``Outcome``. Storing the survivors is up to the caller.
 """
 
-import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.conventions import SEPARATOR
 from veilhouse.errors import RuleError
 from veilhouse.frames import union_all
 from veilhouse.functions.logic import any_of, is_true
-from veilhouse.functions.sql import quoted, words_in
 from veilhouse.operators.links import Link
+from veilhouse.operators.statements import Delete, plain, read_delete, spelled_as, split_by
 from veilhouse.specs import TableSpec
 
-# Separates the conditions or statements of one delete filter.
-SEPARATOR = "_query_"
-
-_DELETE = re.compile(
-    r"delete\s+from\s+(?P<table>\w+)(?:\s+(?:as\s+)?(?!where\b)(?P<alias>\w+))?(?:\s+where\b(?P<condition>.+?))?\s*;?",
-    re.IGNORECASE | re.DOTALL,
-)
-
 type Tables = Mapping[str, DataFrame]
 
 
@@ -88,11 +80,7 @@ class ChildlessRule:
 
 @dataclass(frozen=True)
 class StatementRule:
-    """A ``DELETE`` statement, whose condition may have subqueries on all the tables being purged.
-
-    Parquet tables cannot be changed in place, so only the statement's head is read here. Spark runs
-    the condition as written, in a query for the rows that go or stay.
-    """
+    """A ``DELETE`` statement, whose condition may have subqueries on all the tables being purged."""
 
     name: str
     table: str
@@ -100,11 +88,11 @@ class StatementRule:
     condition: str
 
     @classmethod
-    def parse(cls, name: str, statement: str) -> "StatementRule":
-        """Read ``DELETE FROM table [[AS] alias] [WHERE condition]``."""
-        if not (parts := _DELETE.fullmatch(statement.strip())):
+    def parse(cls, name: str, statement: str, known: Iterable[str] = ()) -> "StatementRule":
+        """Read a statement. It may have comments, and name the ``known`` tables in any case or as the source does."""
+        if not (delete := read_delete(statement, known)):
             raise RuleError(f"not a DELETE statement: {statement}")
-        return cls(name, parts["table"], parts["alias"] or parts["table"], parts["condition"] or "true")
+        return cls(name, *delete)
 
     @property
     def statement(self) -> str:
@@ -113,30 +101,48 @@ class StatementRule:
         return f"DELETE FROM {self.table}{alias} WHERE {self.condition.strip()}"
 
     def apply(self, tables: Tables) -> Outcome:
-        is_hit = f"coalesce({self.condition}\n, false)"
-        return Outcome(self._select(tables, is_hit), self._select(tables, f"NOT {is_hit}"))
+        _rows_of(tables, self.table)
+        return Outcome(*split_by(Delete(self.table, self.alias, self.condition), tables))
 
-    def _select(self, tables: Tables, condition: str) -> DataFrame:
-        names = {self.table, *(name for name in tables if name.lower() in words_in(condition))}
-        frames = {f"table_{index}": _rows_of(tables, name) for index, name in enumerate(names)}
-        named = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{slot}}})" for name, slot in zip(names, frames))
-        escaped = condition.replace("{", "{{").replace("}", "}}")
-        query = f"WITH {named} SELECT * FROM {quoted(self.table)} AS {quoted(self.alias)} WHERE {escaped}"
-        return tables[self.table].sparkSession.sql(query, **frames)
 
+@dataclass(frozen=True)
+class ScriptRule:
+    """Statements that run in order. They belong to ``table``, but may delete from any table of its system."""
 
-type Rule = RowRule | ParentRule | ChildlessRule | StatementRule
+    name: str
+    table: str
+    statements: tuple[StatementRule, ...]
+
+    @property
+    def reaches_out(self) -> bool:
+        """Whether it deletes from another table."""
+        return any(statement.table != self.table for statement in self.statements)
+
+    def statements_on(self, tables: Tables) -> list[StatementRule]:
+        """The statements with their tables spelled as in ``tables``."""
+        return [replace(statement, table=spelled_as(statement.table, tables)) for statement in self.statements]
+
+    def apply(self, tables: Tables) -> Outcome:
+        """What the statements do to the script's own table."""
+        statements, rows = self.statements_on(tables), _rows_of(tables, self.table)
+        survivors, deleted = purge_sequence(tables, statements)
+        own = [hits for statement, hits in zip(statements, deleted) if statement.table == self.table]
+        return Outcome(union_all([rows.limit(0), *own]), survivors.get(self.table, rows))
+
+
+type Rule = RowRule | ParentRule | ChildlessRule | StatementRule | ScriptRule
 
 
 def delete_pieces(spec: TableSpec) -> list[str]:
     """The conditions or statements in a spec's delete filter."""
-    return [piece.strip() for piece in (spec.delete_filter or "").split(SEPARATOR) if piece.strip()]
+    return list(filter(None, map(plain, (spec.delete_filter or "").split(SEPARATOR))))
 
 
-def statement_rules(spec: TableSpec) -> list[StatementRule]:
+def statement_rules(spec: TableSpec, known: Iterable[str] = ()) -> list[StatementRule]:
     """Each piece of a spec's delete filter as a statement. A bare condition deletes from the spec's table."""
-    statements = (p if _DELETE.fullmatch(p) else f"DELETE FROM {spec.table} WHERE {p}" for p in delete_pieces(spec))
-    return [StatementRule.parse(f"statement {number}", text) for number, text in enumerate(statements, 1)]
+    known = [spec.table, *known]
+    deletes = (read_delete(piece, known) or Delete(spec.table, spec.table, piece) for piece in delete_pieces(spec))
+    return [StatementRule(f"statement {number}", *delete) for number, delete in enumerate(deletes, 1)]
 
 
 def retention_rules(spec: TableSpec) -> list[Rule]:
@@ -150,8 +156,10 @@ def retention_rules(spec: TableSpec) -> list[Rule]:
         rules.append(RowRule("time", spec.table, (spec.delete_time_filter,)))
     if spec.other_filter and spec.delete_filter:
         pieces = delete_pieces(spec)
-        has_statements = any(map(_DELETE.fullmatch, pieces))
-        rules += statement_rules(spec) if has_statements else [RowRule("other", spec.table, tuple(pieces))]
+        if any(map(read_delete, pieces)):
+            rules.append(ScriptRule("other", spec.table, tuple(statement_rules(spec))))
+        else:
+            rules.append(RowRule("other", spec.table, tuple(pieces)))
     return rules
 
 
@@ -188,8 +196,9 @@ def apply_retention(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFr
 
 def has_hits(tables: Tables, table: str, rules: Sequence[Rule]) -> bool:
     """Whether a table's rules would delete anything. The search ends at the first hit, and tries joins last."""
-    cheapest_first = sorted(_own_rules(table, rules), key=lambda rule: not isinstance(rule, RowRule))
-    return not all(rule.apply(tables).hits.isEmpty() for rule in cheapest_first)
+    joining = [rule for rule in _own_rules(table, rules) if not isinstance(rule, RowRule)]
+    filtering = RowRule("any", table, tuple(text for rule in rules if rule not in joining for text in rule.conditions))
+    return not all(rule.apply(tables).hits.isEmpty() for rule in [filtering, *joining])
 
 
 def purge_preview(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:

@@ -18,7 +18,9 @@ from veilhouse.session import shuffle_partitions
 # Hot keys are found in a sample. It only decides where rows are sent, never which rows are used.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 256
+
+# A key is hot if so many keys of its size would fill an average partition.
+HOT_KEYS_PER_PARTITION = 4
 
 _SALT = "_salt"
 _PARTNER_SALT = "_partner_salt"
@@ -53,26 +55,26 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *keys: Iterable[str]) -> HotKeys | None:
     """The values that are hot in any of the ``keys``, each a list of SQL expressions, or None.
 
-    This takes one pass over the key columns, and none if all rows together fit one task. Keys beyond
-    the ``MAX_HOT_KEYS`` heaviest take the ordinary path, where adaptive execution can still split
-    their partitions.
+    This takes one pass over the key columns, and none if all rows together fit one task. Every hot
+    key is found: only a few per partition can be that heavy, however many rows there are.
     """
     if not keys or rows.isStreaming or fits_broadcast(rows):
         return None
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.sample(SAMPLE_FRACTION, seed=0)
     hashes = sample.selectExpr(f"explode(array({', '.join(map(_hash_of, keys))})) AS key")
-    heaviest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1)
+    most = HOT_KEYS_PER_PARTITION * partitions
+    heaviest = hashes.rollup("key").count().orderBy(F.desc("count"), "key").limit(most * len(keys) + 1)
     counts = dict(heaviest.collect())
     sampled_rows = counts.pop(None, 0) / len(keys)
-    threshold = max(MIN_SAMPLED_ROWS, sampled_rows / (4 * partitions))
+    threshold = max(MIN_SAMPLED_ROWS, sampled_rows / most)
     hot = {key: count for key, count in counts.items() if count >= threshold}
     return HotKeys(tuple(hot), int(sum(hot.values()) / SAMPLE_FRACTION), partitions) if hot else None
 
 
 def equal_keys(on: Mapping[str, str]) -> str:
     """The join condition that pairs of SQL expressions, listed from coarse to fine, are equal."""
-    return " AND ".join(f"{mine} = {theirs}" for mine, theirs in finest_first(on.items()))
+    return " AND ".join(f"{mine} = {theirs}" for mine, theirs in finest_first(on.items())) or "true"
 
 
 def salted_join(

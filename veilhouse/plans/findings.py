@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame
 
 from veilhouse.errors import PolicyError, RuleError
+from veilhouse.operators.links import Link
 from veilhouse.specs import TableSpec
 
 log = logging.getLogger("veilhouse")
@@ -24,8 +26,11 @@ class Status(StrEnum):
     INVALID = "invalid"
     REJECTED = "rejected"
     NO_KEY = "no_key"
+    MISSING_TABLE = "missing_table"
+    MISSING_COLUMN = "missing_column"
     MISSING_VIEW = "missing_view"
     INCOMPLETE = "incomplete"
+    SLOW_JOIN = "slow_join"
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,7 @@ class Finding:
     @property
     def is_skip(self) -> bool:
         """Whether something that the catalog asks for was not done."""
-        return self.status is not Status.INCOMPLETE
+        return self.status not in (Status.INCOMPLETE, Status.SLOW_JOIN)
 
     def __str__(self) -> str:
         return f"{self.subject} of system {self.system}: {self.status} ({self.detail})"
@@ -61,6 +66,12 @@ class Findings(list[Finding]):
             self.add(spec.system, spec.table, Status.CONFLICT, "its requests differ in their rules")
         return spec.has_conflict
 
+    def check_link(self, spec: TableSpec, rows: DataFrame, parents: DataFrame | None) -> None:
+        """Warn if the spec's join condition compares each row with all parents of its system."""
+        link = Link(spec.table, spec.parent_table, spec.join_condition)
+        if parents is not None and spec.join_condition and not link.is_keyed(rows, parents):
+            self.add(spec.system, spec.table, Status.SLOW_JOIN, "its join condition can hold without any equal key")
+
     @contextmanager
     def watching_policy(self, spec: TableSpec) -> Iterator[None]:
         """Report, rather than raise, that the policy of ``spec`` cannot be applied safely."""

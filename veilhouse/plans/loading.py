@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilhouse.conventions import CHANGE_TS, DML_FLAG, LOAD_TS, STAGED_SUFFIX, SYSTEM, landing_name
+from veilhouse.conventions import ARRIVED_TS, CHANGE_TS, DML_FLAG, LOAD_TS, STAGED_SUFFIX, SYSTEM, landing_name
+from veilhouse.errors import SchemaError
 from veilhouse.frames import union_all
 from veilhouse.functions.horizons import Horizons
-from veilhouse.functions.sql import literal
-from veilhouse.operators.changes import load_delta, with_change_flag
+from veilhouse.functions.sql import literal, quoted
+from veilhouse.functions.times import time_literal, utc_now
+from veilhouse.operators.changes import load_delta, require_columns, with_change_flag
 from veilhouse.operators.extract import load_full
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.sources.base import Source
@@ -66,32 +68,39 @@ def land_table(
     findings: Findings,
     row_cap: int = 0,
     staged: bool = False,
-    bucket_count: int = 0,
-) -> None:
+    bucket_count: int | None = 0,
+) -> Files | None:
     """Replace, or only stage, one system's landing table. A faulty spec is reported and writes nothing.
 
     A table that has the change flag keeps it, so that its views work throughout.
 
-    :param bucket_count: if set, a table with a change feed is stored in that many buckets of its key.
+    :param bucket_count: in how many buckets of its key a table with a change feed is stored: 0 for
+        none, None for as many as its size calls for.
     """
-    if findings.conflicts(spec):
-        return
-    rows = source.snapshot(spec.system, spec.table)
-    has_parent = spec.parent_table and source.offers(spec.system, spec.parent_table)
-    parents = source.snapshot(spec.system, spec.parent_table) if has_parent else None
+    if not (inputs := _inputs(source, spec, findings)):
+        return None
     name, files = landing_name(spec.table, spec.system), None
     is_extended = warehouse.exists(name) and DML_FLAG in warehouse.table(name).columns
-    is_bucketed = bucket_count and source.changes(spec.system, spec.table) is not None
+    feed = None if bucket_count == 0 else source.changes(spec.system, spec.table)
     with findings.watching_rules(spec):
-        loaded = load_full(rows, spec.bound(horizons), load_ts, parents, row_cap)
+        findings.check_link(spec, *inputs)
+        loaded, buckets = load_full(inputs[0], spec.bound(horizons), load_ts, inputs[1], row_cap), None
         loaded = with_change_flag(loaded) if is_extended else loaded
-        if is_bucketed and (keys := _merge_keys(source, spec, loaded)):
-            buckets = Buckets(keys, bucket_count)
-            files = warehouse.write(buckets.arrange(loaded), buckets)
-        else:
-            files = warehouse.write(loaded)
+        if feed is not None and (keys := _whole_key(source.feed_key(spec.table), spec, loaded, feed)):
+            buckets = Buckets(keys, bucket_count) if bucket_count else Buckets.sized_for(loaded, keys)
+        files = warehouse.write(buckets.arrange(loaded) if buckets else loaded, buckets)
     if files:
         warehouse.attach(name + STAGED_SUFFIX if staged else name, files)
+    return files
+
+
+def rehearse_load(source: Source, spec: TableSpec, horizons: Horizons, findings: Findings) -> DataFrame | None:
+    """What ``land_table`` would write, without its rows; None if that is sure to fail, which is reported."""
+    if inputs := _inputs(source, spec, findings):
+        rows, parents = (table if table is None else table.limit(0) for table in inputs)
+        with findings.watching_rules(spec):
+            return load_full(rows, spec.bound(horizons), utc_now(), parents)
+    return None
 
 
 class InPlaceLanding:
@@ -125,30 +134,69 @@ def extend_table(warehouse: Warehouse, name: str) -> None:
 
 
 def merge_table(
-    source: Source, warehouse: Warehouse, spec: TableSpec, load_ts: datetime, findings: Findings, row_cap: int = 0
-) -> None:
-    """Merge what is new in a table's change feed, if it has one, into its landing table."""
-    feed = source.changes(spec.system, spec.table)
-    if feed is None:
-        return
-    name = landing_name(spec.table, spec.system)
-    if not (keys := _merge_keys(source, spec, warehouse.table(name), feed)):
-        findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs the whole key and a change time")
-        return
-    # With the flag in place the columns stay the same, which makes switching to the merged rows atomic.
+    source: Source,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    load_ts: datetime,
+    findings: Findings,
+    row_cap: int = 0,
+    replay: bool = False,
+) -> Files | None:
+    """Merge what is new in a table's change feed, if it has one, into its landing table.
+
+    A table without a change time gets one, which is null, and so oldest, in the rows that it has.
+
+    :param replay: see only the changes that had arrived by ``load_ts``, as a load at that time did.
+    """
+    feed, name = source.changes(spec.system, spec.table), landing_name(spec.table, spec.system)
+    keys = feed is not None and merge_key(spec, warehouse.table(name), feed, findings, source.feed_key(spec.table))
+    if not keys:
+        return None
+    # With these in place the columns stay the same, which makes switching to the merged rows atomic.
+    warehouse.ensure_columns(name, feed.select(CHANGE_TS).schema)
     extend_table(warehouse, name)
-    stored = warehouse.table(name)
-    # Marks are kept per system, also for a table whose policy leaves that column out.
-    target = stored if SYSTEM in stored.columns else stored.withColumn(SYSTEM, F.lit(spec.system))
-    buckets = warehouse.buckets_of(name)
-    merged = load_delta(target, feed, keys, load_ts, row_cap=row_cap, bucketed=buckets is not None)
-    warehouse.replace(name, merged if SYSTEM in stored.columns else merged.drop(SYSTEM), buckets)
+    stored, feed = warehouse.table(name), feed.filter(F.col(ARRIVED_TS) < time_literal(load_ts)) if replay else feed
+    # Marks are kept per system, also where a policy leaves that column out or the source has none.
+    target, feed = (r if SYSTEM in r.columns else r.withColumn(SYSTEM, F.lit(spec.system)) for r in (stored, feed))
+    merged = load_delta(target, feed, keys, load_ts, row_cap=row_cap)
+    files = warehouse.write(merged.select(*map(quoted, stored.columns)), warehouse.buckets_of(name))
+    warehouse.attach(name, files)
+    return files
+
+
+def merge_key(
+    spec: TableSpec, stored: DataFrame, feed: DataFrame, findings: Findings, feed_key: Sequence[str] = ()
+) -> tuple[str, ...]:
+    """The key by which ``feed`` is merged into one system's table; empty, and reported, if that would harm it."""
+    if not (keys := _whole_key(feed_key, spec, stored, feed)):
+        findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs the whole key and a change time")
+        return ()
+    try:
+        require_columns(feed, stored.columns)
+    except SchemaError as error:
+        findings.add(spec.system, spec.table, Status.MISSING_COLUMN, str(error))
+        return ()
+    return keys
+
+
+def _inputs(source: Source, spec: TableSpec, findings: Findings) -> tuple[DataFrame, DataFrame | None] | None:
+    """A table's snapshot and that of its parent; None, which is reported, if it cannot be loaded."""
+    if not source.offers(spec.system, spec.table):
+        findings.add(spec.system, spec.table, Status.MISSING_TABLE, "the source does not have it")
+        return None
+    if findings.conflicts(spec):
+        return None
+    has_parent = spec.parent_table and source.offers(spec.system, spec.parent_table)
+    parents = source.snapshot(spec.system, spec.parent_table) if has_parent else None
+    return source.snapshot(spec.system, spec.table), parents
 
 
-def _merge_keys(source: Source, spec: TableSpec, *tables: DataFrame) -> tuple[str, ...]:
-    """The key by which changes are merged within one system; empty unless all ``tables`` have all of it.
+def _whole_key(feed_key: Sequence[str], spec: TableSpec, stored: DataFrame, feed: DataFrame) -> tuple[str, ...]:
+    """The key within one system; empty unless table and feed have all of it, and the feed a change time.
 
-    Merging by part of a key would let one change replace several rows.
+    Merging by part of a key would let one change replace several rows. Keys run from coarse to fine, and
+    codes such as the client's are taken to be coarser than numbers.
     """
-    keys = tuple(key for key in source.feed_key(spec.table) or spec.policy.keys() if key != SYSTEM)
-    return keys if all({*keys, CHANGE_TS} <= set(table.columns) for table in tables) else ()
+    types, stated = dict(stored.dtypes), (key for key in feed_key or spec.policy.keys() if key != SYSTEM)
+    keys = tuple(sorted(stated, key=lambda key: types.get(key) != "string"))
+    return keys if set(keys) <= set(stored.columns) and {*keys, CHANGE_TS} <= set(feed.columns) else ()

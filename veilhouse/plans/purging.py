@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from veilhouse.functions.horizons import Horizons
 from veilhouse.operators.retention import (
     RowRule,
     Rule,
+    ScriptRule,
     Tables,
     apply_retention,
     has_hits,
@@ -22,7 +24,7 @@ from veilhouse.operators.retention import (
 )
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.session import in_parallel
-from veilhouse.sources.base import Source
+from veilhouse.sources.base import Snapshots
 from veilhouse.sources.scratch import local_table
 from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
@@ -55,33 +57,42 @@ class Retention:
 
     @classmethod
     def of_source(
-        cls, source: Source, specs: Sequence[TableSpec], horizons: Horizons, findings: Findings
+        cls, source: Snapshots, specs: Sequence[TableSpec], horizons: Horizons, findings: Findings
     ) -> "Retention":
         """The rules applied to a source's snapshots, for tables that are landed unfiltered or not yet at all."""
         tables = {spec.system: {} for spec in specs}
-        for system, name in {(spec.system, name) for spec in specs for name in (spec.table, spec.parent_table)}:
+        for system, name in product(tables, {name for spec in specs for name in (spec.table, spec.parent_table)}):
             if source.offers(system, name):
                 tables[system][name] = source.snapshot(system, name)
         return cls(specs, tables, horizons, findings)
 
-    def purge(self, warehouse: Warehouse) -> None:
-        """Replace the landing tables by their survivors. A table with nothing due is not rewritten.
+    def purge(self, warehouse: Warehouse) -> dict[str, Files]:
+        """Replace the landing tables by their survivors, and return those that had to be rewritten.
 
         All survivors are written before any table is switched, and children are switched before
         their parents. So after a crash no child has lost the parent that would have deleted it.
+        Scripts that delete from other tables than their own run last, one after the other.
         """
-        written = {}
+        written: dict[tuple[str, str], Files] = {}
 
         def write_survivors(spec: TableSpec) -> None:
-            tables, rules = self._tables[spec.system], self._rules[spec]
+            tables, rules, name = self._tables[spec.system], self._rules[spec], landing_name(spec.table, spec.system)
             with self._findings.watching_rules(spec):
-                if has_hits(tables, spec.table, rules):
+                self._findings.check_link(spec, tables[spec.table], tables.get(spec.parent_table))
+                if _reaches_out(rules):
+                    written.update(self._run_script(warehouse, spec, written))
+                # Behind a streamed table lie older versions of its rows, which may be due even if no current one is.
+                elif has_hits(tables, spec.table, rules) or warehouse.is_streamed(name):
                     survivors = apply_retention(tables, spec.table, rules)
-                    written[spec] = _write_like(warehouse, landing_name(spec.table, spec.system), survivors, rules)
+                    written[spec.system, spec.table] = _write_like(warehouse, name, survivors, rules)
 
-        in_parallel(warehouse.spark, write_survivors, self._rules)
-        for spec in sorted(written, key=self._ancestor_count, reverse=True):
-            warehouse.attach(landing_name(spec.table, spec.system), written[spec])
+        last = [spec for spec, rules in self._rules.items() if _reaches_out(rules)]
+        in_parallel(warehouse.spark, write_survivors, [spec for spec in self._rules if spec not in last])
+        for spec in last:
+            write_survivors(spec)
+        for system, table in sorted(written, key=lambda key: self._ancestor_count(*key), reverse=True):
+            warehouse.attach(landing_name(table, system), written[system, table])
+        return {landing_name(table, system): files for (system, table), files in written.items()}
 
     def preview(self, spark: SparkSession) -> DataFrame:
         """How many rows each rule would delete. No table is touched."""
@@ -119,9 +130,27 @@ class Retention:
         in_parallel(spark, count_table, rules)
         return local_table(spark, sorted(counts), _PREVIEW)
 
-    def _ancestor_count(self, spec: TableSpec) -> int:
-        parent_of = {other.table: other.parent_table for other in self._rules if other.system == spec.system}
-        ancestors, table = set(), spec.parent_table
+    def _run_script(
+        self, warehouse: Warehouse, spec: TableSpec, written: Mapping[tuple[str, str], Files]
+    ) -> dict[tuple[str, str], Files]:
+        """Apply a table's rules, the last of which is a script, to what the purge has left so far."""
+        system, (*rules, script) = spec.system, self._rules[spec]
+        unpurged = self._tables[system]
+        current = dict(unpurged) | {
+            table: warehouse.spark.read.schema(files.schema).parquet(files.folder)
+            for (of_system, table), files in written.items()
+            if of_system == system
+        }
+        current[spec.table] = apply_retention({**unpurged, spec.table: current[spec.table]}, spec.table, rules)
+        survivors, _ = purge_sequence(current, script.statements_on(current))
+        return {
+            (system, table): _write_like(warehouse, landing_name(table, system), rows, [script])
+            for table, rows in survivors.items()
+        }
+
+    def _ancestor_count(self, system: str, table: str) -> int:
+        parent_of = {spec.table: spec.parent_table for spec in self._rules if spec.system == system}
+        ancestors, table = set(), parent_of.get(table)
         while table and table not in ancestors:
             ancestors.add(table)
             table = parent_of.get(table)
@@ -145,6 +174,10 @@ def purge_stored(warehouse: Warehouse, names: Mapping[str, str], rules: Sequence
     return deleted
 
 
+def _reaches_out(rules: Sequence[Rule]) -> bool:
+    return any(isinstance(rule, ScriptRule) and rule.reaches_out for rule in rules)
+
+
 def _write_like(warehouse: Warehouse, name: str, survivors: DataFrame, rules: Sequence[Rule]) -> Files:
     """Write a table's survivors in its buckets, if it has any. Only a rule with a join can have mixed them."""
     buckets = warehouse.buckets_of(name)

@@ -5,8 +5,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 
-class Source(Protocol):
-    """Snapshots and change feeds, addressed by system and logical table name."""
+class Snapshots(Protocol):
+    """Tables, addressed by system and logical table name."""
 
     def offers(self, system: str, table: str) -> bool:
         """Whether the table can be read. A catalog may know more tables than a source has."""
@@ -14,6 +14,10 @@ class Source(Protocol):
     def snapshot(self, system: str, table: str) -> DataFrame:
         """The system's current rows of the table."""
 
+
+class Source(Snapshots, Protocol):
+    """Snapshots and their change feeds."""
+
     def changes(self, system: str, table: str) -> DataFrame | None:
         """The system's change feed of the table, or None if it has none."""
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 
 from veilhouse.frames import estimated_bytes, finest_first, fits_broadcast
 from veilhouse.functions.sql import quoted
+from veilhouse.session import shuffle_partitions
 
 BUCKET_BYTES = 128 * 1024**2
 MAX_BUCKETS = 100_000
+UNKNOWN_BYTES = 2**55
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,10 @@ class Buckets:
         """Enough buckets for a table of these rows to keep all cores busy; none if it is too small to gain."""
         if fits_broadcast(rows):
             return None
-        count = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // BUCKET_BYTES)
-        return cls(tuple(keys), min(count, MAX_BUCKETS))
+        spark, size = rows.sparkSession, estimated_bytes(rows)
+        # Spark takes a source that tells no size, such as a database, to be larger than any real one.
+        count = size // BUCKET_BYTES if size < UNKNOWN_BYTES else shuffle_partitions(spark)
+        return cls(tuple(keys), min(max(count, spark.sparkContext.defaultParallelism), MAX_BUCKETS))
 
     @property
     def columns(self) -> list[str]:

@@ -27,6 +27,10 @@ class Folder:
         if temporary:
             self._system.deleteOnExit(self._path)
 
+    def entries(self) -> list[str]:
+        """Names of the files and folders directly inside this one."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+
     def subfolders(self) -> list[str]:
         """Names of the folders directly inside this one."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path) if entry.isDirectory()]

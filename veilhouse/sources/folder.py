@@ -1,7 +1,9 @@
-"""Tables kept as files in one folder."""
+"""Tables kept as files in folders."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,80 +11,111 @@ from pyspark.sql.types import StructType
 
 from veilhouse.conventions import SYSTEM
 from veilhouse.errors import SchemaError
-from veilhouse.sources.schemas import CONTROL_TABLES, DATA_TABLES, DOC_HISTORY, DOCUMENT_KEY
+from veilhouse.sources.filesystem import Folder
+from veilhouse.sources.schemas import CONTROL_TABLES, FIXED_SCHEMAS
+
+# Unless it is given another, the feed of a table is called like the table, followed by this.
+FEED_SUFFIX = "_history"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The change feed of a table: where it lies, its schema and the key of the changed rows."""
+    """The change feed of a table: its name, and the key of the changed rows if that is not the catalog's."""
 
     table: str
-    schema: str
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
 
 
-PURCHASING_FEEDS = {"doc_headers": Feed("doc_history", DOC_HISTORY, DOCUMENT_KEY)}
+PURCHASING_FEEDS = {"doc_headers": Feed("doc_history"), "doc_lines": Feed("line_history")}
 
 
 class FolderSource:
     """Reads ``<folder>/<table>.<format>``, a file or folder with the rows of all systems.
 
-    ``tables`` and ``feeds`` say what can be loaded; they default to the purchasing tables. Reading
-    one system is a pushed-down filter, which prunes whole partitions if a table is partitioned by
-    ``source_system``. A table without that column, such as the bot list, belongs to every system.
+    Loads take columns and types from the files. Reading one system is a pushed-down filter, which prunes
+    whole partitions if a table is partitioned by ``source_system``. A table without that column, such as
+    the bot list, belongs to every system.
+
+    :param folder: one folder, or a list of them in which the first that has a table counts.
+    :param tables: the only tables that may be loaded; by default all that are there.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
-        tables: Mapping[str, str] = DATA_TABLES,
+        folder: str | Sequence[str],
+        tables: Collection[str] | None = None,
         feeds: Mapping[str, Feed] = PURCHASING_FEEDS,
         file_format: str = "parquet",
     ):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
         self.file_format = file_format
+        self._folders = [str(path).rstrip("/") for path in (folder if isinstance(folder, list | tuple) else [folder])]
         self._tables = tables
         self._feeds = feeds
-        self._schemas = {**CONTROL_TABLES, **DATA_TABLES, **tables, **{f.table: f.schema for f in feeds.values()}}
+        self._stored: dict[str, StructType] = {}
+        self._lock = threading.Lock()
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{name}.{self.file_format}"
+        folder = self._folder_of.get(name) if len(self._folders) > 1 else None
+        return f"{folder or self._folders[0]}/{name}.{self.file_format}"
 
-    def schema(self, name: str) -> StructType:
-        """A table's fixed schema."""
-        return StructType.fromDDL(self._schemas[name])
+    def has(self, name: str) -> bool:
+        """Whether a table of any kind was there when this source was first asked."""
+        return name in self._folder_of
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of all systems, read with the table's fixed schema."""
-        return self.spark.read.load(self.path(name), self.file_format, self._schemas[name])
+    def stored(self, name: str) -> DataFrame:
+        """The rows of all systems, with the columns and types of the files."""
+        with self._lock:
+            if name not in self._stored:
+                self._stored[name] = self.spark.read.load(self.path(name), self.file_format).schema
+        return self.spark.read.load(self.path(name), self.file_format, self._stored[name])
 
-    def checked_table(self, name: str) -> DataFrame:
-        """Like ``table``, but fails if the files lack a column rather than reading it as null.
+    def schema(self, name: str) -> StructType:
+        """The fixed schema of one of the library's own tables."""
+        return StructType.fromDDL(FIXED_SCHEMAS[name])
+
+    def table(self, name: str, optional: Collection[str] = ()) -> DataFrame:
+        """All rows of one of the library's own tables, in its fixed schema and those ``optional`` columns that it has.
 
-        Control tables are read this way: a missing masking class would publish everything in clear.
+        Files that lack a column are refused rather than read as null. That would erase stored values in
+        a merge or, for the masking class, publish everything in clear.
         """
-        stored = self.spark.read.load(self.path(name), self.file_format).columns
-        rows = self.table(name)
-        if missing := [column for column in rows.columns if column not in stored]:
+        fixed, stored = self.schema(name), self.stored(name).schema
+        if missing := [column for column in fixed.names if column not in stored.names]:
             raise SchemaError(f"{self.path(name)} lacks the columns {', '.join(missing)}")
-        return rows
+        schema = StructType([*fixed, *(field for field in stored if field.name in optional)])
+        return self.spark.read.load(self.path(name), self.file_format, schema)
 
     def systems_in(self, name: str) -> list[str]:
         """The systems that have rows in a table, in order."""
-        return sorted(row[SYSTEM] for row in self.table(name).select(SYSTEM).distinct().collect())
+        return sorted(row[SYSTEM] for row in self.stored(name).select(SYSTEM).distinct().collect())
+
+    def feed_of(self, table: str) -> Feed:
+        """Where a table's changes are looked for."""
+        return self._feeds.get(table, Feed(table + FEED_SUFFIX))
 
     def offers(self, system: str, table: str) -> bool:
-        return table in self._tables
+        return table not in CONTROL_TABLES and (self._tables is None or table in self._tables) and self.has(table)
 
     def snapshot(self, system: str, table: str) -> DataFrame:
-        rows = self.table(table)
+        rows = self.stored(table)
         return rows.filter(F.col(SYSTEM) == system) if SYSTEM in rows.columns else rows
 
     def changes(self, system: str, table: str) -> DataFrame | None:
-        return self.snapshot(system, self._feeds[table].table) if table in self._feeds else None
+        feed = self.feed_of(table).table
+        return self.snapshot(system, feed) if self.has(feed) else None
 
     def feed_key(self, table: str) -> tuple[str, ...]:
-        return self._feeds[table].key if table in self._feeds else ()
+        return self.feed_of(table).key
+
+    @cached_property
+    def _folder_of(self) -> dict[str, str]:
+        ending = f".{self.file_format}"
+        return {
+            name.removesuffix(ending): folder
+            for folder in reversed(self._folders)
+            for name in Folder(self.spark, folder).entries()
+            if name.endswith(ending)
+        }

@@ -27,6 +27,7 @@ CONTROL_TABLES = {
     "run_log": """
         entry_no bigint, run_id string, entry string, step_list string, use_case string, system_list string,
         table_list string, step_id string, source_system string, logged_at string""",
+    "purge_scripts": "script_no bigint, source_system string, table_name string, delete_filter string",
     "client_zones": """
         source_system string, client string, default_tzone string,
         zones array<struct<tzone string, zone_rule string, dst_rule string>>,
@@ -60,6 +61,13 @@ DATA_TABLES = {
     "bot_list": "bot_user_id string",
 }
 
-DOC_HISTORY = f"change_seq bigint, {_DOCUMENT}, dml_flag string, arrived_ts timestamp_ntz"
+_DELIVERY = "dml_flag string, arrived_ts timestamp_ntz"
+
+FIXED_SCHEMAS = {
+    **CONTROL_TABLES,
+    **DATA_TABLES,
+    "doc_history": f"change_seq bigint, {_DOCUMENT}, {_DELIVERY}",
+    "line_history": f"change_seq bigint, {DATA_TABLES['doc_lines']}, change_ts timestamp_ntz, {_DELIVERY}",
+}
 
 DOCUMENT_KEY = ("source_system", "client", "doc_id")

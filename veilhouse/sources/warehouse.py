@@ -8,11 +8,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilhouse.conventions import PREVIOUS_SUFFIX, STAGED_SUFFIX, SYSTEM
+from veilhouse.conventions import BASE_SUFFIX, PENDING_SUFFIX, PREVIOUS_SUFFIX, STAGED_SUFFIX, SYSTEM
 from veilhouse.errors import VeilhouseError
 from veilhouse.functions.sql import literal, quoted, quoted_list
 from veilhouse.sources.buckets import Buckets
@@ -32,11 +32,12 @@ class ObjectType(StrEnum):
 
 @dataclass(frozen=True)
 class Files:
-    """A folder of Parquet files that a table can show."""
+    """A folder of Parquet files that a table can show, with the number of its ``rows`` if it was just written."""
 
     folder: str
     schema: StructType
     buckets: Buckets | None = None
+    rows: int | None = None
 
 
 class Warehouse:
@@ -118,6 +119,7 @@ class Warehouse:
         """Make ``name`` a table over existing Parquet files, which are neither copied nor changed.
 
         If the table exists with the same columns and buckets, this is a single, atomic catalog update.
+        If a stream has fed it, the parts that held its rows are dropped.
         """
         columns, buckets = files.schema.toNullable().toDDL(), files.buckets
         is_table = self.type_of(name) is ObjectType.TABLE
@@ -125,11 +127,18 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(files.folder)}")
             return
         clustering = f"CLUSTERED BY ({quoted_list(buckets.columns)}) INTO {buckets.count} BUCKETS" if buckets else ""
+        was_streamed = self.is_streamed(name)
         self.drop(name)
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {clustering} "
             f"LOCATION {literal(files.folder)} {_properties_clause(name, buckets)}"
         )
+        if was_streamed:
+            self._drop_parts(name)
+
+    def is_streamed(self, name: str) -> bool:
+        """Whether ``name`` is the view that a stream keeps in front of a table's parts."""
+        return self.exists(name + BASE_SUFFIX) and self.type_of(name) is ObjectType.VIEW
 
     def write(self, rows: DataFrame, buckets: Buckets | None = None) -> Files:
         """Write rows to a new folder that no table shows yet.
@@ -137,7 +146,8 @@ class Warehouse:
         A task writes a file for every bucket that it has rows of. So rows for ``buckets`` should be
         arranged by them, as they still are after a filter or an upsert of a bucketed table.
         """
-        folder = self._new_folder()
+        folder, counted = self._new_folder(), Observation()
+        rows = rows.observe(counted, F.count("*").alias("rows"))
         if buckets is None:
             rows.write.parquet(folder)
         else:
@@ -146,7 +156,7 @@ class Warehouse:
             writer = rows.write.bucketBy(buckets.count, *buckets.columns)
             writer.saveAsTable(self.qualified(carrier), "parquet", path=folder)
             self.drop(carrier)
-        return Files(folder, rows.schema, buckets)
+        return Files(folder, rows.schema, buckets, counted.get["rows"])
 
     def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Make ``rows`` the contents of a table, and return it as stored."""
@@ -201,6 +211,8 @@ class Warehouse:
         """
         if not self.exists(name + STAGED_SUFFIX):
             return
+        if self.is_streamed(name):
+            self.replace(name, self.table(name))
         if self.exists(name):
             self.rename(name, name + PREVIOUS_SUFFIX)
         self.rename(name + STAGED_SUFFIX, name)
@@ -230,6 +242,13 @@ class Warehouse:
         if object_type := self.type_of(name):
             self.spark.sql(f"DROP {object_type} IF EXISTS {self.qualified(name)}")
 
+    def drop_with_parts(self, name: str) -> None:
+        """Like ``drop``, but leaves nothing of a table that a stream has fed."""
+        was_streamed = self.is_streamed(name)
+        self.drop(name)
+        if was_streamed:
+            self._drop_parts(name)
+
     def retired_folders(self) -> list[str]:
         """Folders that no table shows any more. Purged rows are gone for good once these are removed.
 
@@ -249,6 +268,10 @@ class Warehouse:
             retired += [write] if unused == parts else unused
         return sorted(f"{self.location}/{folder}" for folder in retired)
 
+    def _drop_parts(self, name: str) -> None:
+        for suffix in (PENDING_SUFFIX, BASE_SUFFIX):
+            self.drop(name + suffix)
+
     def _new_folder(self) -> str:
         return f"{self.location}/{self.database}-{uuid.uuid4().hex}"
 

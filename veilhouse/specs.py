@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import IntEnum
 
-from veilhouse.conventions import DML_FLAG, LOAD_TS
+from veilhouse.conventions import DML_FLAG, LOAD_TS, SEPARATOR
 from veilhouse.errors import PolicyError
 from veilhouse.functions.horizons import Horizons
 from veilhouse.sources.schemas import RULE_FIELDS
@@ -36,9 +36,10 @@ class ColumnPolicy:
 
 @dataclass(frozen=True)
 class TablePolicy:
-    """The column policies of one table, in catalog order."""
+    """The column policies of one table, in catalog order, and its ``client`` column if that has an unusual name."""
 
     columns: tuple[ColumnPolicy, ...] = ()
+    client: str | None = None
 
     @classmethod
     def of(
@@ -101,8 +102,8 @@ class TableSpec:
 
     def bound(self, horizons: Horizons) -> "TableSpec":
         """The same spec with the horizon parameters of all its conditions filled in."""
-        texts = {field: getattr(self, field) for field in RULE_FIELDS}
-        return replace(self, **{field: horizons.bind(text) for field, text in texts.items() if text})
+        pieces = {field: text.split(SEPARATOR) for field in RULE_FIELDS if (text := getattr(self, field))}
+        return replace(self, **{field: SEPARATOR.join(map(horizons.bind, texts)) for field, texts in pieces.items()})
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from veilhouse.conventions import BASE_SUFFIX, PENDING_SUFFIX
 from veilhouse.frames import estimated_bytes, finest_first
 from veilhouse.functions.sql import quoted, quoted_list
 from veilhouse.operators.changes import latest_per_key
@@ -36,11 +37,11 @@ class LiveTable:
 
     @property
     def base(self) -> str:
-        return f"{self.name}_BASE"
+        return self.name + BASE_SUFFIX
 
     @property
     def pending(self) -> str:
-        return f"{self.name}_PENDING"
+        return self.name + PENDING_SUFFIX
 
     def exists(self) -> bool:
         """Whether there are rows to go on from, even if a crash has left only the base."""

@@ -4,17 +4,22 @@ The newest change of a key wins whenever it arrives. So batch boundaries, order
 deliveries and restarts make no difference, and the table itself is the only state.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veilhouse.conventions import CHANGE_ORDER, DML_FLAG, LOAD_TS
+from veilhouse.catalog.control import ControlCatalog
+from veilhouse.catalog.tables import load_table_specs
+from veilhouse.conventions import BASE_SUFFIX, CHANGE_ORDER, DML_FLAG, LOAD_TS, SYSTEM, landing_name
 from veilhouse.functions.sql import quoted, quoted_list
 from veilhouse.functions.times import time_literal, utc_now
-from veilhouse.operators.changes import latest_per_key
+from veilhouse.operators.changes import latest_per_key, require_columns
 from veilhouse.operators.retention import RowRule
+from veilhouse.plans.findings import Findings
+from veilhouse.plans.loading import merge_key
+from veilhouse.session import in_parallel
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.streaming.launch import Launch
 from veilhouse.streaming.live_table import LiveTable
@@ -27,11 +32,28 @@ def stream_delta(
 
     Rows of the full load have no change number, so a change of the same time beats them.
     """
-    table = LiveTable(warehouse, landing, keys, CHANGE_ORDER)
-    schema = table.open(changes.select(*keys, DML_FLAG, *CHANGE_ORDER).schema)
+    require_columns(changes, warehouse.table(landing).columns if warehouse.exists(landing) else ())
+    return launch.start(warehouse.spark, changes.writeStream.foreachBatch(_merger(changes, warehouse, landing, keys)))
+
+
+def stream_landed(
+    changes: DataFrame, catalog: ControlCatalog, warehouse: Warehouse, table: str, launch: Launch, findings: Findings
+) -> StreamingQuery:
+    """Merge the ``changes`` of one table into what runs have landed of it for the delta systems.
+
+    Their masked views show each batch at once. Keys come from the catalog; a landing table that has none, or
+    has a column that the changes lack, is reported and left alone.
+    """
+    mergers = {}
+    for spec in load_table_specs(catalog, catalog.system_specs.with_delta, [table]):
+        name = landing_name(table, spec.system)
+        # A crash while a stream first opens a table can leave just its base.
+        stored = [warehouse.table(part) for part in (name, name + BASE_SUFFIX) if warehouse.exists(part)]
+        if stored and (keys := merge_key(spec, stored[0], changes, findings)):
+            mergers[spec.system] = _merger(changes, warehouse, name, keys)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.add(latest_per_key(batch.withColumn(LOAD_TS, time_literal(utc_now())).to(schema), keys), batch_id)
+        in_parallel(warehouse.spark, lambda name: mergers[name](batch.filter(F.col(SYSTEM) == name), batch_id), mergers)
 
     return launch.start(warehouse.spark, changes.writeStream.foreachBatch(merge))
 
@@ -54,3 +76,16 @@ def stream_retained(
     )
     writer = states.writeStream.foreachBatch(lambda batch, batch_id: table.add(latest_per_key(batch, keys), batch_id))
     return launch.start(warehouse.spark, writer)
+
+
+def _merger(
+    changes: DataFrame, warehouse: Warehouse, landing: str, keys: Sequence[str]
+) -> Callable[[DataFrame, int], None]:
+    """Open a landing table for batches of ``changes``, and return the function that takes one in."""
+    table = LiveTable(warehouse, landing, keys, CHANGE_ORDER)
+    schema = table.open(changes.select(*keys, DML_FLAG, *CHANGE_ORDER).schema)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.add(latest_per_key(batch.withColumn(LOAD_TS, time_literal(utc_now())).to(schema), keys), batch_id)
+
+    return merge
