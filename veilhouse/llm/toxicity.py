@@ -25,7 +25,7 @@ FOLDS = 4
 # A part with fewer examples of either class says too little, so all examples take its place.
 MIN_PER_CLASS = 30
 
-MIN_LEAF_EXAMPLES = 5
+MIN_LEAF_EXAMPLES = 8
 
 _EXAMPLES = "fold int, label int, values array<double>"
 _LEXICON = "terms array<string>, weights array<double>, seed_words array<string>"
@@ -72,7 +72,7 @@ class ToxicityClassifier:
             return ordered.withColumn("features", array_to_vector("values"))
 
         booster = GBTClassifier(
-            maxIter=trees, maxDepth=3, stepSize=0.3, maxBins=128, minInstancesPerNode=MIN_LEAF_EXAMPLES, seed=0
+            maxIter=trees, maxDepth=2, stepSize=0.2, maxBins=128, minInstancesPerNode=MIN_LEAF_EXAMPLES, seed=0
         )
         boosted = booster.fit(table([row for row in rows if row[0] > 0]))
         isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")

@@ -49,6 +49,7 @@ NEARBY_WORDS = 5
 FEATURES = (
     *(f"{lexicon}_{measure}" for lexicon in ("seed", *(f"tier_{t}" for t in TIERS)) for measure in ("hits", "density")),
     "heaviest_hit",
+    "weighted_hits",
     "second_person_density",
     "second_person_proximity",
     "capitals_rate",
@@ -76,8 +77,8 @@ class Lexicon:
         is_seed = words.among(self.seed_words)
         hits, pronouns = words.places(is_seed | (weight > 0)), words.places(words.among(SECOND_PERSON))
 
-        heaviest = np.zeros(len(texts))
-        np.maximum.at(heaviest, words.text[hits], weight[words.code[hits]])
+        heaviest, hit_weights = np.zeros(len(texts)), weight[words.code[hits]]
+        np.maximum.at(heaviest, words.text[hits], hit_weights)
         sizes = np.maximum(words.sizes, 1)
         counts = [words.count(words.places(found)) for found in (is_seed, *(weight >= tier for tier in TIERS))]
         styles = (
@@ -88,6 +89,8 @@ class Lexicon:
         columns = [
             *(measure for count in counts for measure in (count, count / sizes)),
             heaviest,
+            # Weights count by how far they exceed the least, so chance hits add little even in a long text.
+            np.bincount(words.text[hits], np.maximum(hit_weights - TIERS[0], 0), len(texts)),
             words.count(pronouns) / sizes,
             words.count(words.near(hits, pronouns)) / np.maximum(words.count(hits), 1),
             *(words.count(words.places(_flags(style))) / sizes for style in styles),
