@@ -76,7 +76,7 @@ def test_decoding_skips_what_is_no_token(table):
 
 
 def test_no_rows(no_documents):
-    assert jobs.token_digests(no_documents).collect() == []
+    assert jobs.tokenized(no_documents).collect() == []
 
 
 def test_options_that_would_change_the_ids_are_refused():

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_DOCUMENTS, prose
@@ -37,12 +39,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, cluttered, larger_di
     assert all(row.n_chars == len(row.text or "") for row in redacted)
 
     assert set(mixed) < set(redacted) and max(Counter(mixed).values()) in (2, 3)
-    counts = [(row.doc_id, len(tokenizer.encode(row.text or "", add_special_tokens=False))) for row in mixed]
-    assert_rows([row[:2] for row in tokens], counts)
+    ids = [(row.doc_id, tokenizer.encode(row.text or "", add_special_tokens=False).ids) for row in mixed]
+    assert_rows([(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in tokens], ids)
 
 
 def test_an_empty_corpus(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and result.count() == 0
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"] and result.count() == 0

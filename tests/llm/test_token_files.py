@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_DOCUMENTS
 from tests.support import assert_rows
 from veilhouse.llm import jobs, token_shard, varbyte
+from veilhouse.llm.__main__ import main
 from veilhouse.llm.token_files import read_token_files, write_token_files
 from veilhouse.llm.token_shard import TokenShard, shard_parts
 
@@ -51,8 +52,9 @@ def test_any_document_of_a_shard_is_read_by_itself(monkeypatch):
 def test_the_job_reads_back_what_the_library_encodes(spark, sample_dir, sample_texts, tokenizer, tmp_path):
     documents = laid_out(sample_texts.items(), tokenizer, end_id=1)
     expected = [(key, start, len(ids), crc32(np.array(ids, "<u4"))) for key, start, ids in documents]
-    assert_rows(jobs.token_export(spark, sample_dir, str(tmp_path)), expected)
-    stored = sum(file.stat().st_size for file in tmp_path.glob("shards/*"))
+    main(["token_export", "--data", sample_dir, "--output", str(tmp_path)])
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), expected)
+    stored = sum(file.stat().st_size for file in tmp_path.glob("tokens/shards/*"))
     assert stored < 1.7 * sum(row[2] for row in expected)
 
 

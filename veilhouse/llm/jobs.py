@@ -103,20 +103,21 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return projection_forest.near_duplicates(read_table(spark, folder, "embeddings"), MIN_COSINE)
 
 
-def token_digests(documents: DataFrame) -> DataFrame:
-    """For each row, the number of its tokens and the digests of its ids and of the text that they decode to."""
+def tokenized(documents: DataFrame) -> DataFrame:
+    """For each row: the number of its tokens, digests of its ids and of what they decode to, and the packed ``ids``."""
     coded = BytePairCodec.from_file(tokenizer_file()).round_trip()
     return documents.select("doc_id", coded.alias("coded")).selectExpr(
         "doc_id",
         "length(coded.ids) div 4 AS n_tokens",
         "sha2(coded.ids, 256) AS ids_sha256",
         "sha2(coded.decoded, 256) AS decoded_sha256",
+        "coded.ids",
     )
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-pair merges, and decode it again."""
-    return token_digests(read_table(spark, folder, "documents"))
+    return tokenized(read_table(spark, folder, "documents")).drop("ids")
 
 
 def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
