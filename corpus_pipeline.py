@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode every row, repeats included, and return counts and digests. A null text has no tokens."""
-    return jobs.token_digests(docs)
+    """Encode and decode every row, repeats included, and return its ids and digests. A null text has no tokens."""
+    return jobs.tokenized(docs)
 
 
 STAGES = [
