@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working memory is a multiple of the input, so batches are cut into slices of about this size.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 type Batches = Iterable[pa.RecordBatch]
 
@@ -24,6 +24,8 @@ def arrow_column(function: Callable[[pa.Array], pa.Array], values: Column, data_
         for batch in batches:
             for rows in runs(byte_sizes(batch), SLICE_BYTES):
                 yield function(batch[rows])
+                # A worker outlives its task, and Arrow would keep the most memory that it has ever needed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_slice, data_type)(values)
 

@@ -164,7 +164,7 @@ class _Words:
 
 def _count_votes(cells: Sequence[str], batches: Batches) -> Batches:
     """Per term of each slice of examples, the votes of the documents of each label and fold."""
-    for examples in (batch[rows] for batch in batches for rows in runs(byte_sizes(batch["text"]), SLICE_BYTES // 2)):
+    for examples in (batch[rows] for batch in batches for rows in runs(byte_sizes(batch["text"]), SLICE_BYTES)):
         words, texts = _Words(examples["text"]), len(examples)
         cell = examples["label"].to_numpy() * (len(cells) // 2) + examples["fold"].to_numpy()
         word, text = np.divmod(np.unique_counts(words.code.astype(np.int64) * texts + words.text).values, texts)
