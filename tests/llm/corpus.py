@@ -35,17 +35,17 @@ ODD_TEXTS = (
     "日本語のテキスト 😀👍🏽 𝒳 ½ ٣",
     "a <|endoftext|>b<|startoftext|> <|ENDOFTEXT|>",
     "ha" * 3000,
-    prose(-1, 40_000),
+    prose(9001, 40_000),
 )
 
 # Odd texts, a null source, equal texts, a repeated row, extreme ids and a row without id.
 ODD_DOCUMENTS = (
     *((1000 + number, text, None if number % 3 else "odd") for number, text in enumerate(ODD_TEXTS)),
-    (-(2**63), prose(-2), "odd"),
-    (2**63 - 1, prose(-2), "odd"),
-    (1100, prose(-3), "odd"),
-    (1100, prose(-3), "odd"),
-    (None, prose(-4), "odd"),
+    (-(2**63), prose(9002), "odd"),
+    (2**63 - 1, prose(9002), "odd"),
+    (1100, prose(9003), "odd"),
+    (1100, prose(9003), "odd"),
+    (None, prose(9004), "odd"),
 )
 
 
