@@ -84,14 +84,12 @@ def zone_coverage(accounts: DataFrame, client_zones: DataFrame) -> DataFrame:
 
 def row_counts(spark: SparkSession, label_schema: str, tables: Mapping[tuple, DataFrame | None]) -> DataFrame:
     """One row per label, with the ``row_count`` of its table, or null if it has none. All are counted in one job."""
-    labels = local_table(spark, [(*label, n) for n, label in enumerate(tables)], f"{label_schema}, label_no int")
-    counts = [
-        rows.selectExpr("count(*) AS row_count").withColumn("label_no", F.lit(number))
-        for number, rows in enumerate(tables.values())
-        if rows is not None
-    ]
-    counted = union_all([local_table(spark, [], "label_no int, row_count bigint"), *counts])
-    return labels.join(counted, "label_no", "left").drop("label_no")
+    numbered = [(*label, number, rows is not None) for number, (label, rows) in enumerate(tables.items())]
+    labels = local_table(spark, numbered, f"{label_schema}, label_no int, has_table boolean")
+    marks = [rows.selectExpr(f"{at} AS label_no") for at, rows in enumerate(tables.values()) if rows is not None]
+    counts = union_all([local_table(spark, [], "label_no int"), *marks]).groupBy("label_no").count()
+    row_count = "if(has_table, coalesce(count, 0), NULL) AS row_count"
+    return labels.join(counts, "label_no", "left").selectExpr(*labels.columns[:-2], row_count)
 
 
 def fill_profile(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFrame:
