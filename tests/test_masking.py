@@ -1,6 +1,7 @@
 """Masking classes, column order and published views. All users are made up."""
 
 import hashlib
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -92,6 +93,14 @@ def test_class_3_shows_the_context_of_hidden_users(table, directory):
     )
 
 
+def test_one_id_is_another_user_in_each_client(table, identities, either_join):
+    places = [("S", "100", "A"), ("S", "200", "B"), ("S1", "00", "C"), ("S", None, "L"), (None, "100", "S")]
+    accounts = table(identities.accounts.schema, *((*place, "SAME", kind, None) for *place, kind in places))
+    directory = Directory.build(replace(identities, accounts=accounts))
+    masked = masking.mask_user(table(USE, *((*place, "SAME") for *place, _ in places)), ["who"], directory)
+    assert_rows(masked.select("who", "user_type_who"), [(None, "A"), ("SAME", "B"), ("SAME", "C"), *2 * [(None, None)]])
+
+
 def test_single_lookups_add_their_own_columns(table, identities):
     rows = lookup_user(table(USE, ("S", "100", "PERSON")), "who", "client", identities.accounts)
     rows = lookup_org(lookup_bot(rows, "who", identities.bots), "who", "client", identities.org, identities.departments)
@@ -168,5 +177,6 @@ def test_a_salted_view_is_right_and_reads_only_what_a_query_needs(spark, awkward
         assert_rows(view, expected)
         assert "Join" not in plan_of(view.select("doc_id", "vendor_no"))
         assert plan_of(view.select("department_changed_by")).count("Join") == 1
+        assert plan_of(view.select("changed_by", "user_type_changed_by")).count("Join") == 1
         assert "EqualTo(doc_id,7)" in plan_of(view.filter("doc_id = 7"), "formatted")
         assert "Exchange" not in plan_of(warehouse.table(publish_redacted(warehouse, "feed", policy)))

@@ -128,7 +128,7 @@ def test_each_change_is_published_once_and_masked(spark, table, deliver, tmp_pat
         return masking.stream_anonymized(changes, policy, directory, output, launch, repeats_within=repeats_within)
 
     bots, output = distinct_bots(table("bot_user_id string", ("BOT",))), str(tmp_path / "output")
-    directory = Directory(table("user_id string"), bots, table("client string"))
+    directory = Directory(table("user_id string"), bots, table("client string"), table("user_id string"))
     by_person = (1, "S", "PERSON", at(9), at(9), "I")
     deliver(table(ACTIVITY, by_person, by_person), start)
     deliver(table(ACTIVITY, by_person, (2, "S", "BOT", at(1), at(10), "U")), start)

@@ -6,7 +6,7 @@ them call it technical.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,32 +81,34 @@ class IdentityTables:
 
 @dataclass(frozen=True)
 class Directory:
-    """The identity tables reduced to three lookups, so that a masked column costs two joins at most.
+    """The identity tables reduced to a few lookups, so that a masked column costs a single join.
 
-    Bots stay apart from users because they have no client, and default zones because they also
+    ``ids`` holds the ``users`` and the ``bots`` by id alone. Default zones stay apart, because they also
     apply to ids that nobody knows.
     """
 
     users: DataFrame
     bots: DataFrame
     default_zones: DataFrame
+    ids: DataFrame
 
     @classmethod
     def of(cls, tables: IdentityTables) -> "Directory":
         """The lookups as unevaluated plans."""
         units = org_units(tables.org, tables.departments)
         users = distinct_accounts(tables.accounts).join(units, finest_first(USER_KEY), "full")
-        return cls(users, distinct_bots(tables.bots), default_zones(tables.client_zones))
+        bots = distinct_bots(tables.bots)
+        return cls(users, bots, default_zones(tables.client_zones), _by_id(users, bots))
 
     @classmethod
     def build(cls, tables: IdentityTables) -> "Directory":
-        """The lookups with the users computed once, ready to mask any number of columns and tables."""
+        """The lookups with the ids computed once, ready to mask any number of columns and tables."""
         plans = cls.of(tables)
-        return cls(materialize(plans.users), plans.bots, plans.default_zones)
+        return replace(plans, ids=materialize(plans.ids))
 
     def relations(self) -> dict[str, DataFrame]:
-        """The three lookups by name."""
-        return {"users": self.users, "bots": self.bots, "default_zones": self.default_zones}
+        """The three lookups that masking joins, by name."""
+        return {"ids": self.ids, "bots": self.bots, "default_zones": self.default_zones}
 
     def flattened(self) -> DataFrame:
         """One row per known user with everything that masking would show about them."""
@@ -123,6 +125,11 @@ class Directory:
         )
 
 
+def client_code(system: str, client: str) -> str:
+    """SQL for one text that identifies a client among those of all systems; null if either part is."""
+    return f"concat(CAST(length({system}) AS STRING), ':', {system}, {client})"
+
+
 def distinct_accounts(accounts: DataFrame) -> DataFrame:
     """One row per account. A null or blank type is not technical, so that such ids stay hidden."""
     return accounts.groupBy(*finest_first(USER_KEY)).agg(
@@ -194,3 +201,15 @@ def lookup_default_zone(
 ) -> DataFrame:
     """Add the ``default_tzone`` of each row's client."""
     return lookup(rows, default_zones(client_zones), {SYSTEM: SYSTEM, client: "client"}, like=like)
+
+
+def _by_id(users: DataFrame, bots: DataFrame) -> DataFrame:
+    """Per ``user_id``: ``is_bot``, and a map ``in_client`` from the ``client_code`` to who has that id there.
+
+    A map has at most one entry per client, however many users there are.
+    """
+    user = F.struct("user_type", "is_technical", "tzone", "cost_center", "department")
+    entry = F.struct(F.expr(client_code(*CLIENT_KEY)), user)
+    entries = users.dropna(subset=USER_KEY).select("user_id", entry.alias("entry"))
+    per_id = union_all([entries, bots]).groupBy("user_id")
+    return per_id.agg(F.max("is_bot").alias("is_bot"), F.map_from_entries(F.collect_list("entry")).alias("in_client"))

@@ -22,22 +22,28 @@ from veilhouse.conventions import CLIENT_COLUMNS, DML_FLAG, LOAD_TS, SYSTEM
 from veilhouse.errors import PolicyError
 from veilhouse.frames import atomic_columns, build_side, finest_first, fits_broadcast, fits_hash_join
 from veilhouse.functions.sql import quoted
-from veilhouse.operators.directory import BOT_TYPE, PERSON_TYPE, Directory, distinct_bots
+from veilhouse.operators.directory import BOT_TYPE, PERSON_TYPE, Directory, client_code, distinct_bots
 from veilhouse.operators.skew import HotKeys, equal_keys, find_hot_keys, salted_join
 from veilhouse.specs import MaskClass, TablePolicy
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A left join to one of the relations of a ``Directory``, on ``{expression: its column}``."""
+    """A left join to one of the relations of a ``Directory``, on ``{expression: its column}``.
+
+    :ivar picked: named expressions that are evaluated right after the join, so that later shuffles carry
+        only them and not all that the partner holds.
+    """
 
     alias: str
     relation: str
     on: Mapping[str, str]
+    picked: Sequence[str] = ()
 
     def join(self, rows: DataFrame, partners: DataFrame, hot: HotKeys | None) -> DataFrame:
         """The join on DataFrames."""
-        return salted_join(rows, partners.alias(self.alias), self._aliased_keys(), "left", hot)
+        joined = salted_join(rows, partners.alias(self.alias), self._aliased_keys(), "left", hot)
+        return joined.selectExpr("*", *self.picked) if self.picked else joined
 
     def clause(self, table: str, columns: Sequence[str], hot: HotKeys | None, spread: str) -> str:
         """The join as SQL on a stored ``table`` with these ``columns``.
@@ -52,7 +58,8 @@ class Lookup:
             key.append("salt")
             condition += f" AND {hot.salt(self.on, spread)} = {self.alias}.salt"
         unique = f"SELECT {', '.join(key + values)} FROM {table} GROUP BY {', '.join(key)}"
-        return f"LEFT JOIN ({unique}) AS {self.alias} ON {condition}"
+        picks = f" JOIN LATERAL (SELECT {', '.join(self.picked)})" if self.picked else ""
+        return f"LEFT JOIN ({unique}) AS {self.alias} ON {condition}{picks}"
 
     def _aliased_keys(self) -> dict[str, str]:
         return {mine: f"{self.alias}.{theirs}" for mine, theirs in self.on.items()}
@@ -183,25 +190,26 @@ def _masking(rows: DataFrame, classes: Mapping[str, int], client: str | None = N
     columns = {name: f"raw.{quoted(name)}" for name in classes}
     lookups = []
     for number, (name, mask_class) in enumerate(classes.items()):
-        value, user, bot = columns[name], f"user_{number}", f"bot_{number}"
+        value, known, user = columns[name], f"id_{number}", f"_user_{number}"
         by_id = {f"CAST({value} AS STRING)": "user_id"}
         if mask_class == MaskClass.NULL:
             columns[name] = f"if(false, {value}, NULL)"
         elif mask_class == MaskClass.HASH:
             columns[name] = f"sha1(CAST({value} AS STRING))"
         elif mask_class == MaskClass.BOT_ONLY:
-            lookups.append(Lookup(bot, "bots", by_id))
-            columns[name] = f"if({bot}.is_bot, {value}, NULL)"
-            columns[f"user_type_{name}"] = f"if({bot}.is_bot, '{BOT_TYPE}', '{PERSON_TYPE}')"
+            lookups.append(Lookup(known, "bots", by_id))
+            columns[name] = f"if({known}.is_bot, {value}, NULL)"
+            columns[f"user_type_{name}"] = f"if({known}.is_bot, '{BOT_TYPE}', '{PERSON_TYPE}')"
         elif mask_class in (MaskClass.USER, MaskClass.USER_ORG):
-            lookups += [Lookup(bot, "bots", by_id), Lookup(user, "users", _client_key(rows, client) | by_id)]
-            columns[name] = f"if({bot}.is_bot OR {user}.is_technical, {value}, NULL)"
+            in_own_client = f"{known}.in_client[{client_code(*_client_key(rows, client))}] AS {user}"
+            lookups.append(Lookup(known, "ids", by_id, [in_own_client]))
+            columns[name] = f"if({known}.is_bot OR {user}.is_technical, {value}, NULL)"
             columns[f"timezone_{name}"] = f"coalesce({user}.tzone, client_zone.default_tzone)"
-            columns[f"user_type_{name}"] = f"if({bot}.is_bot, '{BOT_TYPE}', {user}.user_type)"
+            columns[f"user_type_{name}"] = f"if({known}.is_bot, '{BOT_TYPE}', {user}.user_type)"
             if mask_class == MaskClass.USER_ORG:
                 columns[f"cost_center_{name}"] = f"{user}.cost_center"
                 columns[f"department_{name}"] = f"{user}.department"
-    if any(lookup.relation == "users" for lookup in lookups):
+    if any(lookup.relation == "ids" for lookup in lookups):
         lookups.append(Lookup("client_zone", "default_zones", _client_key(rows, client)))
     return Masking(columns, lookups)
 

@@ -20,7 +20,7 @@ from veilhouse.sources.warehouse import Warehouse
 from veilhouse.specs import SystemSpecs, TablePolicy, TableSpec
 
 # The stored table behind each relation of a Directory.
-DIRECTORY_TABLES = {"users": "DIRECTORY_USERS", "bots": "DIRECTORY_BOTS", "default_zones": "DIRECTORY_ZONES"}
+DIRECTORY_TABLES = {"ids": "DIRECTORY_IDS", "bots": "DIRECTORY_BOTS", "default_zones": "DIRECTORY_ZONES"}
 
 type Publisher = Callable[[Warehouse, str, TablePolicy, bool], str]
 
