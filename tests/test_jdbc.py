@@ -7,6 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.model import Model
 from tests.support import assert_rows, plan_of
@@ -93,6 +94,25 @@ def test_changes_are_not_merged_by_part_of_a_key(source, warehouse):
     assert_rows(warehouse.table("orders_S").drop("source_system", "load_ts"), ORDERS)
 
 
+@pytest.mark.parametrize("change", [{"source_tables": ("V_CUSN_refunds",)}, {"source_schema": "Raw 2"}])
+def test_a_table_that_the_database_lacks_is_reported(spark, source, url, warehouse, change):
+    spec, findings, now = replace(SPEC, **change), Findings(), CHANGED[-1]
+    land_table(JdbcSource(spark, [spec], {"url": url}), warehouse, spec, Horizons(now.date()), now, findings)
+    assert [finding.status for finding in findings] == [Status.MISSING_TABLE]
+    assert not warehouse.exists("orders_S")
+
+
+def test_a_table_without_a_history_twin_has_no_feed(spark, table, url, caplog):
+    table(ORDER, *ORDERS).write.jdbc(url, 'ALONE."V_CUSN_orders"')
+    assert JdbcSource(spark, [replace(SPEC, source_schema="ALONE")], {"url": url}).changes("S", "orders") is None
+    assert "V_HIST_orders" in caplog.text
+
+
+def test_an_unreachable_database_is_not_taken_for_missing_tables(spark, url):
+    with pytest.raises(Py4JJavaError, match="not found"):
+        JdbcSource(spark, [SPEC], {"url": "jdbc:derby:memory:absent"}).offers("S", "orders")
+
+
 def test_a_run_reads_tables_and_identities(spark, url, sample_dir, warehouse, veilhouse, stored_in, tmp_path):
     files = FolderSource(spark, sample_dir)
     for name in ("table_requests", "column_policies", "source_systems", "client_zones"):
