@@ -3,13 +3,14 @@
 import json
 from dataclasses import replace
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 from veilhouse.llm import jobs
 from veilhouse.llm.chat_format import INSTRUCT, format_chats
 from veilhouse.llm.chat_layouts import LAYOUTS, Layout, Turns, canonical, layout_census
@@ -79,6 +80,22 @@ def test_a_huge_conversation_is_split_between_turns(table, as_on_a_cluster):
     assert_rows(jobs.chat_digests(records).select("n_turns", "turns_sha256"), [(3000, expected)])
 
 
+def test_sections_make_no_difference_to_the_text(table, either_join):
+    said = [(0, "{}"), (5, turn("user", "a")), (9, turn("assistant", "b")), (None, turn("user", "c"))]
+    rows = [(key, *record) for key in (1, None) for record in said] + [(2, *said[0]), (2, *said[3])]
+    records = table(RECORDS, *rows, (3, *said[1]), (4, 0, "{}"), (4, 9, "{}"))
+    whole = "<s>[INST]a[/INST][REPLY]b</s>[INST]c[/INST]"
+    for positions in (2, 1024):
+        found = format_chats(records, section_positions=positions, together=True).collect()
+        texts = [(key, "".join(row.text for row in own)) for key, own in groupby(found, lambda row: row.conv_id)]
+        assert_rows(texts, [(1, whole), (None, whole), (2, "<s>[INST]c[/INST]"), (3, "<s>[INST]a[/INST]")])
+
+
+def test_ordinary_conversations_are_shuffled_once(table):
+    records = table(RECORDS, *((key, at, turn("user", "a")) for key in range(3) for at in range(3)))
+    assert plan_of(jobs.chat_digests(records)).count("Exchange") == 1
+
+
 def test_odd_rows_are_read_back_in_a_defined_order(cluttered):
     ordered = [(-1, None, "x"), (0, "assistant", "b"), (0, "user", "a"), (0, "user", "a")]
     ordered += [*((at, "assistant", text) for at, text in enumerate(ODD_TEXTS, 1)), (None, "assistant", "last")]

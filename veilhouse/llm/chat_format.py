@@ -8,11 +8,13 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.llm.batches import SLICE_BYTES, Batches, map_batches
 from veilhouse.llm.chat_layouts import LAYOUTS, Layout, canonical
+from veilhouse.operators.skew import lookup
+from veilhouse.sources.scratch import materialize, materialize_counting
 
 FORMATTED = "conv_id bigint, section bigint, part int, text string, loss array<struct<start bigint, end bigint>>"
 
@@ -93,6 +95,7 @@ def format_chats(
     learn_to_stop: bool = False,
     section_positions: int = 1024,
     part_chars: int = 1 << 20,
+    together: bool = False,
 ) -> DataFrame:
     """The ``text`` of each conversation, and as ``loss`` the spans of code points that hold its assistant's texts.
 
@@ -102,29 +105,51 @@ def format_chats(
     ``conv_id`` make one conversation.
 
     Nearly every conversation is one row. A huge one is split between turns, so that no task has to hold
-    it; its rows, in order of ``section`` (null last) and ``part``, add up to its text, except that each
-    section begins anew.
+    it; its rows, in order of ``section`` (null last) and ``part``, add up to exactly the text that it
+    would have as one row.
 
     :param learn_to_stop: whether the loss also covers the marker that ends an assistant's text.
     :param section_positions: so many consecutive positions go to one task.
     :param part_chars: a row ends with the turn that reaches this length.
+    :param together: whether the rows of a conversation must follow each other, in order, within one partition.
+        Only conversations of several sections are shuffled again for that.
     """
-    converted = records.select(
-        F.col("conv_id").cast("bigint"),
-        F.expr(f"position div {section_positions} AS section"),
-        "position",
-        canonical("record", layouts)["turns"].alias("turns"),
-    )
-    ordered = converted.repartition("conv_id", "section").sortWithinPartitions("conv_id", "position", "turns")
-    return map_batches(ordered, partial(_render, template, learn_to_stop, part_chars), FORMATTED)
+    # As a struct, the null id is a join key like any other.
+    key, section = "struct(bigint(conv_id) AS conv_id) AS key", f"position div {section_positions} AS section"
+    placed = records.selectExpr(key, section, "position", "record")
+
+    def converted(rows: DataFrame) -> DataFrame:
+        return rows.select("key", "section", "position", canonical("record", layouts)["turns"].alias("turns"))
+
+    def rendered(rows: DataFrame, begins: Column) -> DataFrame:
+        rows = rows.select("key.conv_id", "section", "position", "turns", begins.alias("begins"))
+        ordered = rows.repartition("conv_id", "section").sortWithinPartitions("conv_id", "position", "turns")
+        return map_batches(ordered, partial(_render, template, learn_to_stop, part_chars), FORMATTED)
+
+    long_keys, any_long = materialize_counting(_with_several_sections(placed), F.lit(True))
+    short = rendered(converted(lookup(placed, long_keys, ["key"], "anti") if any_long else placed), F.lit(True))
+    if not any_long:
+        return short
+    turns = converted(lookup(placed, long_keys, ["key"], "semi"))
+    openings = materialize(turns.filter("size(turns) > 0").groupBy("key").agg(F.min("section").alias("opening")))
+    long = rendered(lookup(turns, openings, ["key"], "inner", like=placed), F.expr("section <=> opening"))
+    if together:
+        long = long.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return short.unionByName(long)
+
+
+def _with_several_sections(placed: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation that spans sections. All records without a position make one section."""
+    is_long = F.expr("min(section) < max(section) OR count(section) BETWEEN 1 AND count(*) - 1 AS is_long")
+    return placed.groupBy("key").agg(is_long).filter("is_long").select("key")
 
 
 def _render(template: ChatTemplate, learn_to_stop: bool, part_chars: int, batches: Batches) -> Batches:
     rows, size = [], 0
     records = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for (conv_id, section), own in groupby(records, itemgetter("conv_id", "section")):
+    for (conv_id, section, begins), own in groupby(records, itemgetter("conv_id", "section", "begins")):
         turns = chain.from_iterable(record["turns"] for record in own)
-        for part, (text, loss) in enumerate(_parts(template, turns, learn_to_stop, part_chars)):
+        for part, (text, loss) in enumerate(_parts(template, turns, begins, learn_to_stop, part_chars)):
             rows.append({"conv_id": conv_id, "section": section, "part": part, "text": text, "loss": loss})
             if (size := size + len(text)) >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _FORMATTED)
@@ -133,9 +158,10 @@ def _render(template: ChatTemplate, learn_to_stop: bool, part_chars: int, batche
 
 
 def _parts(
-    template: ChatTemplate, turns: Iterable[dict], learn_to_stop: bool, part_chars: int
+    template: ChatTemplate, turns: Iterable[dict], begins: bool, learn_to_stop: bool, part_chars: int
 ) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    pieces, length, loss = [template.begin], len(template.begin), []
+    opening = template.begin if begins else ""
+    pieces, length, loss = [opening], len(opening), []
     for turn in turns:
         (before, after), text = template.frame(turn["role"]), template.escape(turn["text"])
         start = length + len(before)

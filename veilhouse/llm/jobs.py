@@ -158,8 +158,7 @@ def chat_digests(records: DataFrame, template: ChatTemplate = INSTRUCT) -> DataF
 
     A digest must see a conversation in order, so its rows are streamed through one task, one at a time.
     """
-    formatted = format_chats(records, template).repartition("conv_id")
-    ordered = formatted.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    ordered = format_chats(records, template, together=True)
     schema = to_arrow_schema(StructType.fromDDL(_CHAT_DIGESTS))
     return map_batches(ordered, partial(_read_back, template, schema), _CHAT_DIGESTS)
 
