@@ -27,6 +27,10 @@ class Folder:
         if temporary:
             self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. Only for folders that this application has made."""
+        self._system.delete(self._path, True)
+
     def entries(self) -> list[str]:
         """Names of the files and folders directly inside this one."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]

@@ -4,6 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _roots: dict[str, str] = {}
 _roots_lock = threading.Lock()
 
+# The folder that ``materialize`` made for each of its results. No other is ever discarded.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path nobody has used yet, in the shared folder that ``spark.checkpoint.dir`` names.
@@ -43,7 +47,16 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder, compression=compression)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Free the files of results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
+    for stored in results:
+        if folder := _folders.pop(stored, None):
+            Folder(stored.sparkSession, folder).remove()
 
 
 def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
