@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilhouse.llm import jobs
 from veilhouse.llm.simhash import drop_near_duplicates
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import discard, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet before the next stage reads it."""
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet before the next stage reads it, and freed once that stage has stored its own.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        discard(earlier)
     return docs

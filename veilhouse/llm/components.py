@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veilhouse.llm.batches import Batches, map_batches
 from veilhouse.operators.skew import lookup
-from veilhouse.sources.scratch import materialize, materialize_counting
+from veilhouse.sources.scratch import discard, materialize, materialize_counting
 
 LINKS = "id bigint, root bigint"
 
@@ -41,14 +41,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     least one, and moves every link on to its root's root. That halves chains and never adds a link.
     Passes are stored, so losing an executor repeats none, and ids with very many links are salted.
     """
+    last_pass = []
     while True:
         links = links.select(F.greatest("id", "root").alias("id"), F.least("id", "root").alias("root"))
         links = materialize(map_batches(links.filter("id != root").distinct(), _simplified, LINKS))
+        discard(*last_pass)
         ends = links.selectExpr("inline(array(struct(id, root), struct(root AS id, bigint(null) AS root)))")
         is_unsettled = (F.min("root") < F.max("root")) | (F.count("root") < F.count("*"))
         nodes = ends.groupBy("id").agg(F.min("root").alias("least"), is_unsettled.alias("is_unsettled"))
         nodes, unsettled = materialize_counting(nodes.dropna(subset="least"), F.col("is_unsettled"))
-        least = nodes.select("id", "least")
+        least, last_pass = nodes.select("id", "least"), [links, nodes]
         if not unsettled:
             return least.withColumnRenamed("least", "root")
         handed_over = lookup(links, least, ["id"]).selectExpr("if(root = least, id, root) AS id", "least AS root")

@@ -27,7 +27,7 @@ from veilhouse.llm.token_shard import TOKENS_AT_ONCE, TokenShard, shard_parts
 from veilhouse.llm.word_cache import WordCache, packed
 from veilhouse.session import shuffle_partitions
 from veilhouse.sources.filesystem import Folder
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import discard, materialize
 
 MANIFEST = "part int, start_in_part bigint, documents bigint, tokens bigint, file string"
 
@@ -59,6 +59,7 @@ def write_token_files(
     ordered = encoded.repartitionByRange(*_order()).sortWithinPartitions(*_order())
     write = partial(_write_shards, shards.uri, dtype, _ids_by_frequency(encoded, dtype), shard_tokens)
     map_batches(ordered, write, MANIFEST).write.parquet(f"{folder}/manifest")
+    discard(encoded)
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
