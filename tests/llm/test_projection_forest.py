@@ -65,3 +65,20 @@ def test_forests_for_any_size_keep_their_recall_and_their_leaves_small(rows):
     assert len({row for row, _ in mine & theirs}) >= 0.97 * 500
     assert len(mine) > 500 * forest.trees
     assert rows * len(mine) / 500 / forest.trees / 2**forest.depth < 5000
+
+
+def test_trees_that_share_trunks_count_each_link_once(table, monkeypatch):
+    forest = Forest(width=16, trunks=12, trunk_depth=2, crowns=4, crown_depth=2, spill=0.1, seed=0)
+    monkeypatch.setattr(Forest, "shaped_for", lambda *_: forest)
+    draw = np.random.default_rng(3)
+    center = draw.standard_normal(16)
+    cluster = [at_cosine(center, cosine, draw) for cosine in [0.999] * 2100 + [0.93] * 200]
+    vectors = draw.permutation(np.vstack([draw.standard_normal((700, 16)), cluster])).astype(np.float32)
+    assert_rows(near_duplicates(table(EMBEDDINGS, *enumerate(vectors.tolist()))), all_pairs(vectors))
+
+
+def test_a_large_forest_shuffles_far_fewer_copies_than_it_has_leaves():
+    vectors = np.random.default_rng(4).standard_normal((500, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest = Forest.shaped_for(units, 10**8, threshold=0.9, recall=0.99, spill=0.1, seed=0)
+    assert 3 * len(forest.ends(units)[0]) < len(forest.leaves(units)[0])

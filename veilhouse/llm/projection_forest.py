@@ -3,13 +3,16 @@
 Each node of a tree splits its vectors by a random hyperplane, and a vector close to the hyperplane
 spills to both sides. Vectors are compared exactly with the others in their leaves. A pair counts only
 in the first leaf where it meets, so links are counted without ever being listed.
+
+Several trees share their first levels, a trunk. Vectors are shuffled only to the ends of the trunks, and
+climb the crowns above each end within one task. That takes far fewer copies than one per leaf.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import Self
 
 import numpy as np
@@ -23,32 +26,41 @@ from veilhouse.llm.sampling import hash_sample
 from veilhouse.llm.tiles import TILE, in_tiles
 from veilhouse.llm.vectors import is_finite
 from veilhouse.operators.skew import lookup
-from veilhouse.sources.scratch import materialize, materialize_observing
+from veilhouse.session import shuffle_partitions
+from veilhouse.sources.scratch import discard, materialize, materialize_observing
 
 # Nodes draw their hyperplane from this many, so that a tree of any depth needs no memory.
 HYPERPLANES = 1024
-MIN_DEPTH, MAX_DEPTH = 2, 40
 
-# Sending a vector to one more leaf costs about as much as comparing it with this many others.
-COMPARISONS_PER_COPY = 500
+# The shapes that a forest can have.
+TRUNK_DEPTHS, CROWN_DEPTHS, CROWNS = range(2, 33), range(13), range(1, 17)
+
+# Shuffling a vector once more, and placing it in one more leaf, cost about as much as so many comparisons.
+COMPARISONS_PER_COPY = 5000
+COMPARISONS_PER_LEAF = 500
+
+# A task holds two blocks at a time, each within about this many vectors and components.
+BLOCK_ROWS, BLOCK_COMPONENTS = 1 << 15, 1 << 23
 
 # A cluster is treated as a clique if the sample holds at least this many of its vectors.
 MIN_CLIQUE_SAMPLE = 8
 
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 1024
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` of the same ``depth`` over unit vectors of ``width`` components.
+    """Trees over unit vectors of ``width`` components: ``crowns`` of them on each of several ``trunks``.
 
     Projections of a unit vector are standard normal; those within ``spill`` of zero go to both children.
     """
 
     width: int
-    trees: int
-    depth: int
+    trunks: int
+    trunk_depth: int
+    crowns: int
+    crown_depth: int
     spill: float
     seed: int
 
@@ -58,37 +70,88 @@ class Forest:
     ) -> Self:
         """The cheapest forest in which a pair at the ``threshold`` meets with probability ``recall``.
 
-        Deeper trees have smaller leaves but part more pairs, so more of them are needed. How fast leaves
+        Deeper trees have smaller leaves but part more pairs, so more of them are needed. How fast nodes
         shrink is estimated from the cosines within a ``sample`` of the ``rows`` unit vectors.
         """
         counts, edges = np.histogram(sample @ sample.T, bins=50, range=(-1, threshold))
         together = np.array([_stay_together(cosine, spill) for cosine in (edges[1:] + edges[:-1]) / 2])
-        growth, survival = 1 + math.erf(spill / math.sqrt(2)), min(_stay_together(threshold, spill), 1 - 1e-9)
-
-        def trees(depth: int) -> int:
-            return math.ceil(math.log1p(-recall) / math.log1p(-(survival**depth)))
-
-        def cost(depth: int) -> float:
-            companions = rows * (counts @ together**depth) / max(counts.sum(), 1)
-            return trees(depth) * (COMPARISONS_PER_COPY * growth**depth + companions)
-
-        depth = min(range(MIN_DEPTH, MAX_DEPTH + 1), key=cost)
-        return cls(sample.shape[1], trees(depth), depth, spill, seed)
-
-    def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row of ``units`` and a leaf that it reaches, in order of rows. No two trees share a leaf."""
-        rows, leaves = [], []
+        survival = min(_stay_together(threshold, spill), 1 - 1e-9)
+
+        def companions(depth: int) -> float:
+            return rows * (counts @ together**depth) / max(counts.sum(), 1)
+
+        def with_enough_trunks(trunk_depth: int, crowns: int, crown_depth: int) -> Self:
+            meeting = survival**trunk_depth * (1 - (1 - survival**crown_depth) ** crowns)
+            trunks = math.ceil(math.log1p(-recall) / math.log1p(-meeting))
+            return cls(sample.shape[1], trunks, trunk_depth, crowns, crown_depth, spill, seed)
+
+        def cost(forest: Self) -> float:
+            # Ends vary in size, so an average one should fill only half a block. Larger ones are copied to tiles.
+            per_end = companions(forest.trunk_depth) / forest.growth**forest.trunk_depth
+            shuffling = COMPARISONS_PER_COPY * forest.copies * max(1, 2 * per_end / forest.block_rows)
+            per_tree = COMPARISONS_PER_LEAF * forest.growth**forest.depth + companions(forest.depth)
+            return shuffling + forest.trees * per_tree
+
+        return min((with_enough_trunks(*shape) for shape in product(TRUNK_DEPTHS, CROWNS, CROWN_DEPTHS)), key=cost)
+
+    @property
+    def trees(self) -> int:
+        return self.trunks * self.crowns
+
+    @property
+    def depth(self) -> int:
+        return self.trunk_depth + self.crown_depth
+
+    @property
+    def growth(self) -> float:
+        """To how many children a vector goes on average."""
+        return 1 + math.erf(self.spill / math.sqrt(2))
+
+    @property
+    def copies(self) -> float:
+        """How many ends a vector reaches on average."""
+        return self.trunks * self.growth**self.trunk_depth
+
+    @property
+    def block_rows(self) -> int:
+        """How many vectors of this width fit a block."""
+        return max(1, min(BLOCK_ROWS, BLOCK_COMPONENTS // self.width))
+
+    def ends(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row of ``units`` and an end of a trunk that it reaches, in order of rows."""
+        return self._by_slice(units, self._up_the_trunks)
+
+    def leaves(self, units: np.ndarray, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Likewise for all leaves, or those above an ``end`` that all rows have reached. No two trees share a leaf."""
+
+        def climb(projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            row = np.arange(len(projections))
+            row, node = self._up_the_trunks(projections) if end is None else (row, np.full(len(row), end))
+            pair, crown = np.divmod(np.arange(len(row) * self.crowns), self.crowns)
+            return self._split(projections, row[pair], node[pair] * self.crowns + crown, self.crown_depth)
+
+        return self._by_slice(units, climb)
+
+    def _up_the_trunks(self, projections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row, trunk = np.divmod(np.arange(len(projections) * self.trunks), self.trunks)
+        return self._split(projections, row, self.trunks + trunk, self.trunk_depth)
+
+    def _split(
+        self, projections: np.ndarray, row: np.ndarray, node: np.ndarray, levels: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        for _ in range(levels):
+            side = projections[row, _hyperplane_of(node)]
+            parent, child = np.nonzero(np.column_stack([side <= self.spill, side > -self.spill]))
+            row, node = row[parent], 2 * node[parent] + child
+        return row, node
+
+    def _by_slice(self, units: np.ndarray, climb: Callable[[np.ndarray], tuple]) -> tuple[np.ndarray, np.ndarray]:
+        rows, nodes = [], []
         for first in range(0, len(units), _ROWS_AT_ONCE):
-            projections = units[first : first + _ROWS_AT_ONCE] @ self._normals
-            row, tree = np.divmod(np.arange(len(projections) * self.trees), self.trees)
-            node = self.trees + tree
-            for _ in range(self.depth):
-                side = projections[row, _hyperplane_of(node)]
-                parent, child = np.nonzero(np.column_stack([side <= self.spill, side > -self.spill]))
-                row, node = row[parent], 2 * node[parent] + child
+            row, node = climb(units[first : first + _ROWS_AT_ONCE] @ self._normals)
             rows.append(first + row)
-            leaves.append(node)
-        return np.concatenate(rows), np.concatenate(leaves)
+            nodes.append(node)
+        return np.concatenate(rows), np.concatenate(nodes)
 
     @cached_property
     def _normals(self) -> np.ndarray:
@@ -100,7 +163,7 @@ def near_duplicates(
     threshold: float = 0.9,
     recall: float = 0.99,
     spill: float = 0.1,
-    block_rows: int = 1024,
+    block_rows: int | None = None,
     sample_rows: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
@@ -115,7 +178,8 @@ def near_duplicates(
     Other columns are ignored.
 
     :param recall: how likely a pair right at the threshold is found. Closer pairs are found more surely.
-    :param block_rows: larger leaves are compared in tiles of two blocks of this size.
+    :param block_rows: a larger end of a trunk is spread over tasks in tiles of two blocks of this size. By default it
+        follows from memory and the number of partitions. It never changes the result.
     :param sample_rows: the most vectors that are collected to shape the forest and to spot large clusters.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
@@ -128,18 +192,23 @@ def near_duplicates(
     sample = _units(_scaled(drawn["embedding"].combine_chunks(), seen["width"] or 1))
     forest = Forest.shaped_for(sample, seen["count"], threshold, recall, spill, seed)
     place = partial(_place, forest, _clique_centers(sample, threshold), threshold)
-    placed = distinct.withColumn("place", arrow_column(place, F.col("embedding"), "clique int, leaves array<bigint>"))
-    placed = materialize(placed.select("id", "copies", "embedding", "place.*"))
+    placed = distinct.withColumn("place", arrow_column(place, F.col("embedding"), "clique int, ends array<bigint>"))
+    placed = materialize(placed.select("digest", "id", "copies", "embedding", "place.*"))
+    discard(distinct)
 
-    members = placed.withColumn("bucket", F.explode("leaves")).drop("leaves")
+    fair_share = int(seen["count"] * forest.copies / shuffle_partitions(embeddings.sparkSession))
+    block_rows = block_rows or min(forest.block_rows, max(2 * fair_share, _ROWS_AT_ONCE))
+    members = placed.withColumn("bucket", F.explode("ends")).drop("digest", "ends")
     compare = partial(_compare_tiles, forest, threshold)
     found = materialize(map_batches(in_tiles(members, block_rows), compare, "id bigint, root bigint, links bigint"))
     found = found.unionByName(_within_cliques(placed))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = distinct.join(links, "id", "left").join(connected_components(found), "id", "left")
+    groups = placed.join(links, "id", "left").join(connected_components(found), "id", "left")
     groups = groups.selectExpr("digest", "copies - 1 + coalesce(links, 0) AS links", "coalesce(root, id) AS root")
+    groups = materialize(groups.filter("links > 0"))
+    discard(placed)
     return (
-        lookup(rows.drop("embedding"), materialize(groups.filter("links > 0")), ["digest"])
+        lookup(rows.drop("embedding"), groups, ["digest"])
         .selectExpr("vec_id", "coalesce(links, 0) AS n_links", "coalesce(root, vec_id) AS component_id")
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
@@ -197,9 +266,9 @@ def _place(forest: Forest, centers: np.ndarray, threshold: float, vectors: pa.Li
     units, clique = _units(_scaled(vectors, forest.width)), np.full(len(vectors), -1, np.int32)
     for index, center in enumerate(centers):
         clique[(clique < 0) & (units @ center >= _clique_cosine(threshold))] = index
-    rows, leaves = forest.leaves(units)
-    columns = [pa.array(clique, mask=clique < 0), lists_of(leaves, np.bincount(rows))]
-    return pa.StructArray.from_arrays(columns, ["clique", "leaves"])
+    rows, ends = forest.ends(units)
+    columns = [pa.array(clique, mask=clique < 0), lists_of(ends, np.bincount(rows))]
+    return pa.StructArray.from_arrays(columns, ["clique", "ends"])
 
 
 def _within_cliques(placed: DataFrame) -> DataFrame:
@@ -218,24 +287,41 @@ def _compare_tiles(forest: Forest, threshold: float, batches: Batches) -> Batche
 
 def _new_links(forest: Forest, threshold: float, tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For the vectors that find new partners in a tile: how many rows those stand for, and a connected ``root``."""
-    vectors = _scaled(tile["embedding"], forest.width)
-    norms, block, clique = np.linalg.norm(vectors, axis=1), tile["block"].to_numpy(), tile["clique"].fill_null(-1)
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
-    group = np.where(clique.to_numpy() < 0, -1 - np.arange(len(tile)), clique)
-    linked &= (left[:, None] < right) & (group[left, None] != group[right])
-    if not linked.any():
-        return
-    has_right, has_left = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[has_right], right[has_left], linked[np.ix_(has_right, has_left)]
-    linked &= ~_met_before(forest, tile["bucket"][0].as_py(), _units(vectors[left]), _units(vectors[right]))
-
-    ids, copies, links = tile["id"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    links[left] += linked @ copies[right]
-    links[right] += copies[left] @ linked
-    rows, columns = np.nonzero(linked)
-    roots = local_roots(len(tile), left[rows], right[columns])
-    yield pa.record_batch({"id": ids, "root": ids[roots], "links": links}).filter(links > 0)
+    vectors, ids, copies = _scaled(tile["embedding"], forest.width), tile["id"].to_numpy(), tile["copies"].to_numpy()
+    norms, clique = np.linalg.norm(vectors, axis=1), tile["clique"].fill_null(-1).to_numpy()
+    group = np.where(clique < 0, -1 - np.arange(len(tile)), clique)
+    for leaf, left, right in _meetings(forest, tile, _units(vectors), group):
+        linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
+        linked &= (left[:, None] < right) & (group[left, None] != group[right])
+        if not linked.any():
+            continue
+        has_right, has_left = linked.any(axis=1), linked.any(axis=0)
+        left, right, linked = left[has_right], right[has_left], linked[np.ix_(has_right, has_left)]
+        linked &= ~_met_before(forest, leaf, _units(vectors[left]), _units(vectors[right]))
+
+        both, (rows, columns) = np.concatenate([left, right]), np.nonzero(linked)
+        links = np.concatenate([linked @ copies[right], copies[left] @ linked])
+        roots = local_roots(len(both), rows, len(left) + columns)
+        yield pa.record_batch({"id": ids[both], "root": ids[both[roots]], "links": links}).filter(links > 0)
+
+
+def _meetings(
+    forest: Forest, tile: pa.RecordBatch, units: np.ndarray, group: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each leaf of a tile with bounded runs of its rows from either block, unless all of them are of one ``group``."""
+    rows, leaves = forest.leaves(units, end=tile["bucket"][0].as_py())
+    order = np.lexsort((group[rows], leaves))
+    rows, leaves = rows[order], leaves[order]
+    sides = [tile["block"].to_numpy() == tile[side][0].as_py() for side in ("low", "high")]
+    for start, stop in pairwise([0, *np.flatnonzero(np.diff(leaves)) + 1, len(leaves)]):
+        own = rows[start:stop]
+        for left, right in product(*(_slices(own[is_in_block[own]]) for is_in_block in sides)):
+            if not group[left[0]] == group[left[-1]] == group[right[0]] == group[right[-1]]:
+                yield leaves[start], left, right
+
+
+def _slices(values: np.ndarray) -> list[np.ndarray]:
+    return [values[first : first + _ROWS_AT_ONCE] for first in range(0, len(values), _ROWS_AT_ONCE)]
 
 
 def _met_before(forest: Forest, leaf: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -243,8 +329,8 @@ def _met_before(forest: Forest, leaf: int, left: np.ndarray, right: np.ndarray)
     sides = [(len(units), *forest.leaves(units)) for units in (left, right)]
     shared = np.intersect1d(*(leaves[leaves < leaf] for _, _, leaves in sides))
     met = np.zeros((len(left), len(right)), bool)
-    for first in range(0, len(shared), _ROWS_AT_ONCE):
-        in_left, in_right = (_incidence(shared[first : first + _ROWS_AT_ONCE], *side) for side in sides)
+    for some in _slices(shared):
+        in_left, in_right = (_incidence(some, *side) for side in sides)
         met |= in_left @ in_right.T > 0
     return met
 
