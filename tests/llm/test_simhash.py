@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, prose
 from tests.support import assert_rows
 from veilhouse.llm import jobs
-from veilhouse.llm.simhash import block_masks, drop_near_duplicates, link_fingerprints, near_duplicates
+from veilhouse.llm.simhash import SMALL_TILE_ROWS, block_masks, drop_near_duplicates, link_fingerprints, near_duplicates
 
 
 def signed(value: int) -> int:
@@ -31,7 +31,8 @@ def test_the_job_agrees_with_all_pairs(spark, sample_dir, sample_texts):
     assert_rows(jobs.text_duplicates(spark, sample_dir), [(key, f"{prints[key]:016x}", groups[key]) for key in prints])
 
 
-def test_crowded_buckets_and_chains_lose_no_link(table, as_on_a_cluster):
+@pytest.mark.parametrize("block_rows", [16, None])
+def test_crowded_buckets_and_chains_lose_no_link(table, as_on_a_cluster, block_rows):
     draw = random.Random(1)
 
     def flipped(value: int, count: int) -> int:
@@ -43,10 +44,21 @@ def test_crowded_buckets_and_chains_lose_no_link(table, as_on_a_cluster):
     values += [center] * 300 + [flipped(center, draw.randint(1, 7)) for _ in range(500)]
     prints = dict(zip(draw.sample(range(10**6), len(values)), values))
     given = table("doc_id bigint, fingerprint bigint", *((key, signed(value)) for key, value in prints.items()))
-    found = link_fingerprints(given, block_rows=16).select("doc_id", "component_id")
+    found = link_fingerprints(given, block_rows=block_rows).select("doc_id", "component_id")
     assert_rows(found, brute_force.close_groups(prints).items())
 
 
+@pytest.mark.parametrize("block_rows", [SMALL_TILE_ROWS, 1000])
+def test_a_large_tile_keeps_its_groups_apart(table, block_rows):
+    draw, shared = random.Random(2), block_masks(4, 600)[0]
+    varying = [bit for bit in range(64) if not shared >> bit & 1][:22]
+    prints = {key: sum(draw.getrandbits(1) << bit for bit in varying) for key in range(600)}
+    groups = brute_force.close_groups(prints)
+    assert 50 < len(set(groups.values())) < 400
+    found = link_fingerprints(table("doc_id bigint, fingerprint bigint", *prints.items()), block_rows=block_rows)
+    assert_rows(found.select("doc_id", "component_id"), groups.items())
+
+
 def test_odd_rows(odd_documents):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text, _ in ODD_DOCUMENTS}
     groups = brute_force.close_groups({key: value for key, value in prints.items() if key is not None})

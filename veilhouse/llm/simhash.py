@@ -21,6 +21,7 @@ from veilhouse.llm.components import LINKS, as_links, connected_components, loca
 from veilhouse.llm.tiles import TILE, in_tiles
 from veilhouse.operators.changes import latest_per_key
 from veilhouse.operators.skew import lookup
+from veilhouse.session import shuffle_partitions
 from veilhouse.sources.scratch import materialize, materialize_counting
 
 BITS = 64
@@ -31,6 +32,13 @@ HASH_SEED = 42
 CHANCE_COMPANIONS = 2
 MAX_KEYS = 256
 
+# A crowded bucket is cut into blocks that fill a part of one partition, within these limits.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 1 << 9, 1 << 16
+BLOCKS_PER_PARTITION = 4
+
+# A tile with more members than this is searched from neighbour to neighbour, rather than pair by pair.
+SMALL_TILE_ROWS = 128
+
 # The most hashes that are unpacked, and about the most pairs that are compared, at a time.
 _HASHES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 20
@@ -60,17 +68,23 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     return np.array(list(map(sum, combinations(masks, blocks - max_distance))), np.uint64).view(np.int64).tolist()
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int = 4, block_rows: int = 512) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_distance: int = 4, block_rows: int | None = None) -> DataFrame:
     """``prints`` (``doc_id``, ``fingerprint``) with ``component_id``, the least id that links lead to.
 
     Equal fingerprints are compared as one, and a bucket passes on one link per member, never its pairs.
     ``prints`` are read several times, so they should be stored.
+
+    :param block_rows: a larger bucket is spread over tasks in tiles of two blocks of this size. By default it
+        grows with the corpus, since smaller blocks mean more copies of each member. It never changes the result.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1}")
     distinct = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     distinct, count = materialize_counting(distinct, F.lit(True))
-    keyed = distinct.select("id", "fingerprint", F.explode(F.lit(block_masks(max_distance, count))).alias("mask"))
+    masks = block_masks(max_distance, count)
+    fair_share = count * len(masks) // (BLOCKS_PER_PARTITION * shuffle_partitions(prints.sparkSession))
+    block_rows = block_rows or min(max(fair_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    keyed = distinct.select("id", "fingerprint", F.explode(F.lit(masks)).alias("mask"))
     members = keyed.selectExpr("id", "fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket")
     tiles = in_tiles(members, block_rows).select(*TILE, "id", "fingerprint")
     roots = connected_components(map_batches(tiles, partial(_close_members, max_distance), LINKS))
@@ -126,17 +140,39 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
 
 
 def _close_members(max_distance: int, batches: Batches) -> Batches:
-    """Links that connect the close members of each tile. Tiles of the same size are compared together."""
+    """Links that connect the close members of each tile. Small tiles of the same size are compared together."""
     for batch, bounds in whole_groups(batches, TILE):
         ids, prints, sizes = batch["id"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64), np.diff(bounds)
         found = []
         for size in np.unique(sizes[sizes > 1]):
-            starts, step = bounds[:-1][sizes == size], max(1, _PAIRS_AT_ONCE // size**2)
+            starts, is_small = bounds[:-1][sizes == size], size <= SMALL_TILE_ROWS
+            roots_of, step = (_roots_by_pairs, _PAIRS_AT_ONCE // size**2) if is_small else (_roots_by_search, 1)
             for first in range(0, len(starts), step):
                 rows = starts[first : first + step, None] + np.arange(size)
-                distances = np.bitwise_count(prints[rows][:, :, None] ^ prints[rows][:, None, :])
-                tile, left, right = np.nonzero(np.triu(distances <= max_distance, 1))
-                roots = local_roots(rows.size, tile * size + left, tile * size + right)
-                found.append(as_links(ids[rows.ravel()], roots))
+                found.append(as_links(ids[rows.ravel()], roots_of(prints[rows], max_distance)))
         if found:
             yield pa.concat_batches(found)
+
+
+def _roots_by_pairs(tiles: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each fingerprint of a matrix with one tile per row, the place of the first one that it is connected to."""
+    distances = np.bitwise_count(tiles[:, :, None] ^ tiles[:, None, :])
+    tile, left, right = np.nonzero(np.triu(distances <= max_distance, 1))
+    return local_roots(tiles.size, tile * tiles.shape[1] + left, tile * tiles.shape[1] + right)
+
+
+def _roots_by_search(tile: np.ndarray, max_distance: int) -> np.ndarray:
+    """The same for one large tile, breadth first.
+
+    A member that has been reached is not looked for again, so most pairs of a group of near copies are never compared.
+    """
+    prints, roots = tile.ravel(), np.arange(tile.size)
+    frontier, unreached = np.arange(1), np.arange(1, tile.size)
+    while len(unreached):
+        some, frontier = np.split(frontier, [max(1, _PAIRS_AT_ONCE // len(unreached))])
+        is_close = np.bitwise_count(prints[some, None] ^ prints[unreached]).min(axis=0) <= max_distance
+        roots[unreached[is_close]] = roots[some[0]]
+        frontier, unreached = np.append(frontier, unreached[is_close]), unreached[~is_close]
+        if not len(frontier):
+            frontier, unreached = unreached[:1], unreached[1:]
+    return roots
