@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_DOCUMENTS
+from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS
 from tests.support import assert_rows, plan_of
 from veilhouse.llm import jobs, mixing
 from veilhouse.llm.mixing import Mix, weights_by_name
@@ -60,5 +60,13 @@ def test_odd_rows_are_taken_unchanged_and_without_a_shuffle(odd_documents):
     assert_rows(taken, [row for row in odd_documents.collect() for _ in range(copies[row.doc_id])])
 
 
+def test_a_source_without_ids_meets_its_target(table):
+    rows = [(key, f"text {key}", "named") if key % 3 else (None, f"text {key}", "nameless") for key in range(300)]
+    documents, weights = table(DOCUMENTS, *rows), {"named": 1, "nameless": 1}
+    mix = Mix.plan(documents, weights_by_name(weights))
+    assert_meets_targets(mix.allotment().collect(), weights)
+    assert_rows(mix.take(documents).groupBy("source").count(), [("named", 150), ("nameless", 150)])
+
+
 def test_no_rows(no_documents):
     assert jobs.planned_mix(no_documents).take(no_documents).count() == 0

@@ -40,10 +40,10 @@ class Mix:
     """How often each document is taken, for one or more budgets.
 
     Documents have ``doc_id``, ``source`` and ``text``. The null source is a source like any other, and a
-    null text has size 0. Rows with the same id, null included, are taken equally often. Otherwise a source
-    misses its target by at most half the size of one document.
+    null text has size 0. Rows with the same id, or with no id and the same text, are taken equally often.
+    Otherwise a source misses its target by at most half the size of one document.
 
-    :ivar sizes: ``doc_id``, ``source`` and ``size`` of every document.
+    :ivar sizes: ``doc_id``, ``source``, ``size`` and the hash ``draw`` of every document.
     :ivar thresholds: per ``source``, a list of ``budgets``: ``budget``, ``source_size``, ``target``,
         whole ``epochs``, and the hash ``threshold`` below which a document is taken once more.
     """
@@ -75,29 +75,31 @@ class Mix:
         if not budgets or budgets[0] < 0 or max_epochs < 1:
             raise ValueError("a mix needs budgets of at least 0, and at least one epoch")
         size = word_count() if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-        sizes = materialize(documents.select("doc_id", "source", size.alias("size")))
+        sizes = materialize(documents.select("doc_id", "source", size.alias("size"), _draw(documents, seed)))
         sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         sources = sources.withColumn("weight", F.greatest(weight_of(F.col("source")).cast("double"), F.lit(0.0)))
         targets = _targets(sources.select(_origin(), "source_size", "weight"), budgets, max_epochs)
-        found = _thresholds(sizes.select(_origin(), _draw(seed), "size"), materialize(targets))
+        found = _thresholds(sizes.select(_origin(), "draw", "size"), materialize(targets))
         entry = F.struct("budget", "source_size", "target", "epochs", "threshold")
         thresholds = found.groupBy("origin.source").agg(F.sort_array(F.collect_list(entry)).alias("budgets"))
         return cls(sizes, materialize(thresholds), budgets, seed)
 
     def allotment(self, budget: float = 1.0) -> DataFrame:
         """Per document: ``doc_id``, ``source``, ``size``, its source's size and ``target``, and its ``copies``."""
-        return self._with_copies(self.sizes, budget).select("document.*", "plan.source_size", "plan.target", "copies")
+        allotted = self._with_copies(self.sizes, F.col("draw"), budget)
+        return allotted.select("document.*", "plan.source_size", "plan.target", "copies").drop("draw")
 
     def take(self, documents: DataFrame, budget: float = 1.0) -> DataFrame:
         """The mix itself: each of the ``documents``, unchanged, as often as it is taken."""
         copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-        return self._with_copies(documents, budget).select("document", copies).select("document.*")
+        allotted = self._with_copies(documents, _draw(documents, self.seed), budget)
+        return allotted.select("document", copies).select("document.*")
 
-    def _with_copies(self, documents: DataFrame, budget: float) -> DataFrame:
+    def _with_copies(self, documents: DataFrame, draw: Column, budget: float) -> DataFrame:
         if budget not in self.budgets:
             raise ValueError(f"the mix was planned for the budgets {self.budgets}")
         plans = self.thresholds.select(_origin(), F.col("budgets")[self.budgets.index(budget)].alias("plan"))
-        drawn = documents.select(F.struct("*").alias("document"), _origin(), _draw(self.seed))
+        drawn = documents.select(F.struct("*").alias("document"), _origin(), draw)
         copies = F.col("plan.epochs") + (F.col("draw") < F.col("plan.threshold")).cast("int")
         return lookup(drawn, plans, ["origin"], "inner").withColumn("copies", copies)
 
@@ -107,8 +109,10 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
-def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - HASH_BITS).alias("draw")
+def _draw(documents: DataFrame, seed: int) -> Column:
+    """The hash of the id. A text stands in for a missing one, or all such rows could only be taken together."""
+    stand_in = [F.when(F.col("doc_id").isNull(), F.col("text"))] if "text" in documents.columns else []
+    return F.shiftrightunsigned(F.xxhash64("doc_id", *stand_in, F.lit(seed)), 64 - HASH_BITS).alias("draw")
 
 
 def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: int) -> DataFrame:
