@@ -109,3 +109,10 @@ def test_odd_rows_are_read_back_in_a_defined_order(cluttered):
 
 def test_no_rows(table):
     assert jobs.chat_digests(table(RECORDS)).collect() == []
+
+
+def test_the_transcripts_read_back_as_the_given_conversations(spark, sample_dir):
+    rows = jobs.read_table(spark, sample_dir, "conversations").orderBy("conv_id", "turn").collect()
+    transcripts = jobs.chat_transcripts(spark, sample_dir).orderBy("conv_id", "section", "part").collect()
+    read_back = [(row.conv_id, *said) for row in transcripts for said in INSTRUCT.turns(row.text)]
+    assert rows and read_back == [(row.conv_id, row.role, row.text or "") for row in rows]

@@ -16,6 +16,7 @@ JOBS = {
         jobs.source_mix,
         jobs.embedding_duplicates,
         jobs.nearest_embeddings,
+        jobs.chat_transcripts,
         jobs.byte_pair_round_trip,
         jobs.token_export,
     )

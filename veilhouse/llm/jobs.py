@@ -1,8 +1,8 @@
 """Ready-made jobs on a folder of corpus tables, with the settings used in production.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``quality``, ``toxic``)
-and ``embeddings`` (``vec_id``, ``embedding``), each as ``<table>.parquet``. Where an operator's own output is
-bulky, its job returns counts and digests of it, by which two runs can be compared.
+The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``quality``, ``toxic``),
+``embeddings`` (``vec_id``, ``embedding``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``), each as
+``<table>.parquet``. Some jobs return counts and digests of a bulky output, by which two runs can be compared.
 """
 
 import hashlib
@@ -47,9 +47,14 @@ _CHAT_DIGESTS = (
 )
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where one of the corpus tables lies."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -153,6 +158,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every conversation into training text, with the spans that the loss is to cover."""
+    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record")
+    turns = read_table(spark, folder, "conversations")
+    return format_chats(turns.select("conv_id", F.col("turn").alias("position"), record))
+
+
 def chat_digests(records: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Format chat records, and read each conversation's turns and the text under its loss mask back from that.
 
