@@ -5,10 +5,16 @@ tables. All but the last return the columns that they were given, whatever those
 rows give no rows.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from veilhouse.llm import jobs
 from veilhouse.llm.simhash import drop_near_duplicates
+from veilhouse.session import build_session
+from veilhouse.sources.filesystem import Folder
 from veilhouse.sources.scratch import discard, materialize
 
 
@@ -56,3 +62,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         discard(earlier)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like ``run``, but keep each stage's result under ``output``, and return its folder by the stage's name.
+
+    A stage that has finished there on the same input folder is not run again, so a run that was stopped goes on
+    where it was. Changed tables or settings need a new ``output``. Nothing is overwritten or deleted.
+    """
+    folders, given = {}, jobs.table_path(sf_dir, "documents")
+    for name, stage in STAGES:
+        attempts = f"{output}/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, Folder(spark, given).uri).hex[:12]}"
+        if not (result := _finished_attempt(spark, attempts)):
+            result = f"{attempts}/{uuid.uuid4().hex[:12]}"
+            stage(spark, spark.read.parquet(given), sf_dir).write.parquet(result)
+        folders[name] = given = result
+    return folders
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage returned and where they lie."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the results of all stages")
+    options, spark = parser.parse_args(arguments), build_session()
+    for name, folder in run_into(spark, options.data, options.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+def _finished_attempt(spark: SparkSession, attempts: str) -> str | None:
+    parent = Folder(spark, attempts)
+    paths = (f"{attempts}/{name}" for name in sorted(parent.subfolders() if parent.exists() else []))
+    return next((path for path in paths if Folder(spark, f"{path}/_SUCCESS").exists()), None)
+
+
+if __name__ == "__main__":
+    main()

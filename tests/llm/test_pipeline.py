@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force
@@ -48,3 +49,26 @@ def test_an_empty_corpus(spark, sample_dir, tmp_path):
         jobs.read_table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"] and result.count() == 0
+
+
+def test_a_stopped_run_repeats_only_what_is_unfinished(spark, sample_dir, larger_dir, tmp_path, monkeypatch):
+    def keep_even(spark, docs, folder):
+        started.append("even")
+        return docs.select("doc_id").filter("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, folder):
+        started.append("flaky")
+        return docs.filter(f"assert_true({started.count('flaky')} > 1, 'stopped') IS NULL")
+
+    started, output = [], str(tmp_path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("flaky", fail_once)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, sample_dir, output)
+    folders = corpus_pipeline.run_into(spark, sample_dir, output)
+    assert corpus_pipeline.run_into(spark, f"{sample_dir}/", output) == folders
+    assert started == ["even", "flaky", "flaky"]
+    given = jobs.read_table(spark, sample_dir, "documents").select("doc_id").collect()
+    assert_rows(spark.read.parquet(folders["flaky"]), [row for row in given if row.doc_id % 2 == 0])
+
+    corpus_pipeline.run_into(spark, larger_dir, output)
+    assert started[3:] == ["even", "flaky"]
