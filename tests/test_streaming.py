@@ -169,3 +169,14 @@ def test_run_progress_counts_each_step_and_system_once(table, warehouse, deliver
     assert_rows(warehouse.table("progress"), [("r", 0, 2, "2", at(9))])
     deliver(table(entry, (1, "r", "request", None, None, str(at(8))), (5, "r", "done", None, None, "soon")), start)
     assert_rows(warehouse.table("progress"), [("r", 1, 2, None, at(9))])
+
+
+def test_following_more_partitions_after_a_restart_reads_each_row_once(spark, table, tmp_path):
+    rows = table("id int, source_system string", (1, "S01"), (2, "S02"), (3, "S01"))
+    inbox, seen, launch = str(tmp_path / "inbox"), [], Launch(str(tmp_path / "progress"))
+    rows.write.partitionBy("source_system").parquet(inbox)
+    for only in (["source_system=S01"], []):
+        writer = read_stream(spark, inbox, rows.schema, only=only).writeStream
+        writer = writer.foreachBatch(lambda batch, _: seen.append(sorted(batch.collect())))
+        launch.start(spark, writer).awaitTermination()
+    assert seen == [[(1, "S01"), (3, "S01")], [(2, "S02")]]

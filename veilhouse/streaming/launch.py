@@ -1,6 +1,7 @@
 """Starting a stream with lasting progress and disk-backed state."""
 
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,19 @@ STATE_SETTINGS = {
 _start_lock = threading.Lock()
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000, only: Sequence[str] = ()
+) -> DataFrame:
     """Follow the Parquet files that arrive in a folder, a limited number at a time.
 
     Spark would skip a file that is dated a week before the newest one, but a late delivery must count.
+
+    :param only: globs for the parts of the folder to follow, such as ``source_system=S01``. Partition folders
+        still give their columns, and a restart with wider globs reads just the files that those add.
     """
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    # The braces make even a plain name a glob. For any other path, Spark ignores the base path.
+    return reader.option("basePath", folder).parquet(f"{folder}/{{{','.join(only)}}}" if only else folder)
 
 
 @dataclass(frozen=True)
