@@ -60,6 +60,24 @@ def test_a_table_with_only_text_is_divided_by_a_function_of_its_key(spark, table
     assert rows.selectExpr("spark_partition_id()").distinct().count() == 3
 
 
+@pytest.mark.parametrize(("stored_as", "parts"), [("VARCHAR(20)", 3), ("STRING", 1)])
+def test_a_table_with_only_text_is_divided_by_ranges_if_it_can_be_sorted(spark, table, url, stored_as, parts):
+    codes = [f"{letter}{number:02}" for letter in "abC" for number in range(40)]
+    given = [(code, " ") for code in (*codes, "a00", "", "Ärger", *["a39' OR 'x'='x"] * 2, *["a4'"] * 5)]
+    name, types = f"codes_{parts}", f"code {stored_as}, version {stored_as}"
+    writer = table("code string, version string", *given).write.option("createTableColumnTypes", types)
+    writer.jdbc(url, f'RANGES."{name}"')
+    # Spark cannot write a null to a VARCHAR of Derby, but it can leave the column out.
+    table("version string", (" ",)).write.jdbc(url, f'RANGES."{name}"', mode="append")
+    given.append((None, " "))
+    policy = TablePolicy.of(["code", "version"], keys=["code", "version"])
+    specs = [TableSpec("codes", "S", "RANGES", (name,), policy=policy)]
+    rows = JdbcSource(spark, specs, {"url": url, "numPartitions": "3"}).snapshot("S", "codes").drop("source_system")
+    assert_rows(rows, given)
+    sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
+    assert sizes == pytest.approx([len(given) / parts] * parts, abs=8)
+
+
 def test_a_read_is_divided_by_the_finest_key(spark, table, url):
     table("tenant int, id int", *((number % 2, number) for number in range(90))).write.jdbc(url, 'WIDE."items"')
     policy = TablePolicy.of(["tenant", "id"], keys=["tenant", "id"])
