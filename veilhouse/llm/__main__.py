@@ -16,8 +16,11 @@ JOBS = {
         jobs.source_mix,
         jobs.embedding_duplicates,
         jobs.nearest_embeddings,
+        jobs.whitened_embeddings,
+        jobs.repaired_chats,
         jobs.chat_transcripts,
         jobs.byte_pair_round_trip,
+        jobs.byte_level_round_trip,
         jobs.token_export,
     )
 }

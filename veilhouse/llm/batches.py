@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 # Working memory is a multiple of the input, so batches are cut into slices of about this size.
 SLICE_BYTES = 4 << 20
@@ -30,6 +32,17 @@ def arrow_column(function: Callable[[pa.Array], pa.Array], values: Column, data_
     return F.arrow_udf(by_slice, data_type)(values)
 
 
+def per_row(function: Callable, data_type: str, *columns: Column) -> Column:
+    """``function`` of the small values of each row, as Python objects. They travel in Arrow batches."""
+    _expose_package(SparkSession.active())
+    arrow_type = to_arrow_type(DataType.fromDDL(data_type))
+
+    def by_batch(*arrays: pa.Array) -> pa.Array:
+        return pa.array(map(function, *(values.to_pylist() for values in arrays)), arrow_type)
+
+    return F.arrow_udf(by_batch, data_type)(*columns)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``function`` of the record batches of each partition."""
     _expose_package(rows.sparkSession)

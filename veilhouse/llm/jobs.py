@@ -21,14 +21,17 @@ from pyspark.sql.types import StructType
 from veilhouse.llm import projection_forest, simhash
 from veilhouse.llm.batches import Batches, map_batches
 from veilhouse.llm.bpe import BytePairCodec
+from veilhouse.llm.byte_bpe import ByteLevelCodec
 from veilhouse.llm.chat_format import INSTRUCT, ChatTemplate, format_chats
+from veilhouse.llm.chat_repair import COUNTS, repair_conversations
 from veilhouse.llm.mixing import Mix
 from veilhouse.llm.pivot_search import PivotIndex
 from veilhouse.llm.quality import CompressionClassifier
 from veilhouse.llm.secret_scan import SecretScan
 from veilhouse.llm.token_files import read_token_files, write_token_files
 from veilhouse.llm.toxicity import ToxicityClassifier
-from veilhouse.llm.vectors import quantized
+from veilhouse.llm.vectors import is_finite, quantized
+from veilhouse.llm.whitening import Whitening
 from veilhouse.sources.scratch import scratch_folder
 
 # A document counts as good, or as toxic, from this score on.
@@ -38,8 +41,14 @@ SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 MIN_COSINE = 0.9
 
-# The file lies in the folder that the environment variable TOKENIZER_DIR names.
+# Embeddings are whitened on a grid of so many steps per unit, on which zero lies at this origin.
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
+COMPONENTS = 32
+
+# The files lie in the folder that the environment variable TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 1
 
 _CHAT_DIGESTS = (
@@ -57,9 +66,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The path of the production tokenizer."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """The path of a production tokenizer."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +117,25 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return projection_forest.near_duplicates(read_table(spark, folder, "embeddings"), MIN_COSINE)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings. Each gives a row per component, with figures by which the fit can be checked."""
+    vector = F.transform("embedding", lambda value: F.floor(value.cast("double") * GRID_STEPS) + GRID_ORIGIN)
+    finite = read_table(spark, folder, "embeddings").filter(is_finite(F.col("embedding")))
+    vectors = finite.select("vec_id", vector.alias("vector"))
+    model = Whitening.fit(vectors, COMPONENTS)
+    added = {"deviation": model.deviation(F.col("vector")), "components": model.whitened(F.col("vector"))}
+    per_component = vectors.withColumns(added).select("vec_id", "deviation", F.posexplode("components"))
+    return per_component.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
+
+
 def tokenized(documents: DataFrame) -> DataFrame:
     """For each row: the number of its tokens, digests of its ids and of what they decode to, and the packed ``ids``."""
     coded = BytePairCodec.from_file(tokenizer_file()).round_trip()
@@ -125,6 +153,18 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized(read_table(spark, folder, "documents")).drop("ids")
 
 
+def byte_level_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with byte-level merges, and decode it again."""
+    documents = read_table(spark, folder, "documents")
+    codec = ByteLevelCodec.from_file(spark, tokenizer_file(name=BYTE_RANKS)).remembering(documents)
+    return documents.select("doc_id", codec.encode().alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
 def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose SimHash fingerprints are close."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -175,6 +215,31 @@ def chat_digests(records: DataFrame, template: ChatTemplate = INSTRUCT) -> DataF
     return map_batches(ordered, partial(_read_back, template, schema), _CHAT_DIGESTS)
 
 
+def repaired_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend the structure of every conversation, and tell what was wrong with it and which edits were made."""
+    return repair_conversations(read_table(spark, folder, "conversations"))
+
+
+def repair_digests(turns: DataFrame, expected: DataFrame, **options: object) -> DataFrame:
+    """Repair conversations, and give each one's counts, its ``audit`` and a digest of its repaired turns.
+
+    A digest must see a conversation in order, so the sections of a long one are streamed through one task.
+
+    :param expected: rows with a ``conv_id`` that is listed even if it has no turns.
+    :param options: those of ``repair_conversations``.
+    """
+    transcript = F.expr("transform(turns, turn -> concat(turn.role, ':', turn.text))")
+    sections = repair_conversations(turns, **options).withColumn("turns", transcript)
+    digest = F.sha2(F.array_join("turns", "\n"), 256).alias("repaired_sha256")
+    whole = sections.filter("is_whole").select("conv_id", *COUNTS, "audit", digest)
+    in_order = sections.filter("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    schema = whole.schema.toNullable()
+    joined = map_batches(in_order, partial(_join_sections, to_arrow_schema(schema)), schema.toDDL())
+    lost = expected.select("conv_id").distinct().exceptAll(turns.select("conv_id").distinct())
+    nothing = [*(F.lit(0) for _ in COUNTS), F.lit(""), F.sha2(F.lit(""), 256)]
+    return whole.union(joined).union(lost.select("conv_id", *nothing))
+
+
 def token_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all documents as binary token files, and tell from those where each one starts and what it holds.
 
@@ -215,3 +280,17 @@ def _digest(template: ChatTemplate, rows: Iterable[dict]) -> dict:
             counts["loss_chars"] += len(text)
             learned.update(text.encode())
     return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": learned.hexdigest()}
+
+
+def _join_sections(schema: pa.Schema, batches: Batches) -> Batches:
+    rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+    for conv_id, sections in groupby(rows, itemgetter("conv_id")):
+        counts, audit, digest, separator = dict.fromkeys(COUNTS, 0), [], hashlib.sha256(), ""
+        for section in sections:
+            counts = {name: total + section[name] for name, total in counts.items()}
+            audit.append(section["audit"])
+            for turn in section["turns"]:
+                digest.update(f"{separator}{turn}".encode())
+                separator = "\n"
+        row = {"conv_id": conv_id, **counts, "audit": "".join(audit), "repaired_sha256": digest.hexdigest()}
+        yield pa.RecordBatch.from_pylist([row], schema)
