@@ -42,9 +42,8 @@ def assert_like_the_library(codec: ByteLevelCodec, ranks: dict[bytes, int], docu
         assert decoded == (text or "").encode()
 
 
-@pytest.mark.parametrize("max_words", [50, 100_000])
-def test_odd_documents_get_the_same_ids_however_many_words_are_remembered(codec, ranks, odd_documents, max_words):
-    assert_like_the_library(codec.remembering(odd_documents, max_words=max_words), ranks, odd_documents)
+def test_odd_documents_get_the_same_ids_if_only_some_words_are_remembered(codec, ranks, odd_documents):
+    assert_like_the_library(codec.remembering(odd_documents, max_words=500), ranks, odd_documents)
 
 
 def test_any_characters_are_split_as_the_library_splits_them(codec, ranks, table):

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from veilhouse.functions.sql import quoted
 from veilhouse.llm.batches import whole_text
 from veilhouse.llm.byte_ranks import BYTES, SPLIT_PATTERN, java_pattern, merges_of, read_ranks, require_trained
-from veilhouse.llm.literal_map import let, literal_map, literal_of, value_of
-from veilhouse.sources.scratch import local_table
+from veilhouse.llm.literal_map import let, literal_array, literal_map, value_of
+from veilhouse.sources.scratch import discard, local_table, materialize_counting
 
 # Up to this length a word may be remembered, and takes one merge per step. Longer ones take many at once.
 SHORT_WORD_BYTES = 64
 
+# While a short word is folded, each token is one integer. From the top, its bits hold the rank of its pair with the
+# token before, its place, and its id. So the least one tells the leftmost merge of the lowest rank.
+_PLACE_SHIFT, _RANK_SHIFT = 24, 32
+_NO_RANK = _ID_MASK = (1 << _PLACE_SHIFT) - 1
+
 type RankOf = Callable[[Column, Column], Column]
 
 
@@ -34,10 +39,10 @@ class ByteLevelCodec:
     pattern: str
     id_count: int
     longest_token: int
-    byte_ids: Column
+    byte_tokens: Column
     pieces: Column
     ranks: Column
-    known_words: Column
+    known_words: Column | None = None
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> "ByteLevelCodec":
@@ -49,18 +54,21 @@ class ByteLevelCodec:
         """The codec of a trained vocabulary, which merges within each match of ``pattern``."""
         require_trained(ranks)
         id_count, tokens = max(ranks.values()) + 1, {rank: token for token, rank in ranks.items()}
-        merges = ((left * id_count + right, rank) for left, right, rank in merges_of(ranks))
+        if id_count > _NO_RANK:
+            raise ValueError(f"ids must be below {_NO_RANK}")
+        merges = [(left * id_count + right, rank) for left, right, rank in merges_of(ranks)]
+        # The token that a byte starts as, after each other byte and then after none.
+        pairs = ((ranks.get(left + byte, _NO_RANK) if left else _NO_RANK, byte) for left in (*BYTES, b"") for byte in BYTES)
         return cls(
             java_pattern(pattern),
             id_count,
             max(map(len, ranks)),
-            byte_ids=literal_of(spark, [ranks[byte] for byte in BYTES], "array<int>"),
-            pieces=literal_of(spark, [tokens.get(rank) for rank in range(id_count)], "array<binary>"),
-            ranks=literal_map(local_table(spark, merges, "key bigint, value int")),
-            known_words=literal_map(local_table(spark, [], "key string, value array<int>")),
+            byte_tokens=literal_array(spark, [rank << _RANK_SHIFT | ranks[byte] for rank, byte in pairs]),
+            pieces=literal_array(spark, [tokens.get(rank) for rank in range(id_count)]),
+            ranks=literal_map(local_table(spark, merges, "key bigint, value bigint"), len(merges)),
         )
 
-    def remembering(self, documents: DataFrame, column: str = "text", max_words: int = 200_000) -> "ByteLevelCodec":
+    def remembering(self, documents: DataFrame, column: str = "text", max_words: int = 500_000) -> "ByteLevelCodec":
         """The same codec, which has encoded the most frequent of the documents' distinct words beforehand.
 
         :param max_words: bounds the map that every task holds. It changes the speed, and never an id.
@@ -69,8 +77,10 @@ class ByteLevelCodec:
         counts = words.filter(F.octet_length("key") <= SHORT_WORD_BYTES).groupBy("key").count().filter("count > 1")
         frequent = counts.orderBy(F.desc("count"), "key").limit(max_words)
         spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism, "key")
-        encoded = spread.select("key", self._folded(F.col("key")).alias("value"))
-        return replace(self, known_words=literal_map(encoded))
+        encoded, count = materialize_counting(spread.select("key", self._folded(F.col("key")).alias("value")), F.lit(True))
+        known_words = literal_map(encoded, count)
+        discard(encoded)
+        return replace(self, known_words=known_words)
 
     def encode(self, column: str = "text") -> Column:
         """The ids of a whole text."""
@@ -78,6 +88,8 @@ class ByteLevelCodec:
         def ids_by(known: Column) -> Column:
             return F.transform(self._words(column), lambda word: F.coalesce(value_of(known, word), self._folded(word)))
 
+        if self.known_words is None:
+            return F.flatten(F.transform(self._words(column), self._folded))
         return F.flatten(let(self.known_words, ids_by))
 
     def decode(self, ids: Column) -> Column:
@@ -86,47 +98,61 @@ class ByteLevelCodec:
         def piece(token: Column) -> Column:
             return F.coalesce(F.get(self.pieces, token), F.raise_error(F.format_string("unknown token id %s", token)))
 
-        # Only texts can be joined in one pass. Casting bytes to text and back neither checks nor changes them.
-        return F.array_join(F.transform(ids, lambda token: piece(token).cast("string")), "").cast("binary")
+        # Only texts can be joined in one pass, so the pieces pose as such. Spark neither checks nor changes their bytes.
+        return F.array_join(F.transform(ids, piece), "").cast("binary")
 
     def _words(self, column: str) -> Column:
         return F.regexp_extract_all(whole_text(quoted(column)), F.lit(self.pattern), 0)
 
     def _folded(self, word: Column) -> Column:
-        characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        byte_ids = F.transform(characters, lambda character: F.get(self.byte_ids, F.ascii(character)))
+        def first_tokens(values: Column) -> Column:
+            def token(value: Column, at: Column) -> Column:
+                before = F.coalesce(F.get(values, at - 1), F.lit(len(BYTES)))
+                return F.get(self.byte_tokens, before * len(BYTES) + value) + _place(at.bitwiseAND(255))
+
+            return F.transform(values, token)
 
-        def merged(ranks: Column, ids: Column) -> Column:
+        def merged(ranks: Column, tokens: Column) -> Column:
             def rank_of(left: Column, right: Column) -> Column:
-                return value_of(ranks, left.cast("bigint") * self.id_count + right)
+                return let(left * self.id_count + right, lambda pair: value_of(ranks, pair))
 
-            short = F.when(F.size(ids) <= SHORT_WORD_BYTES, _merge_one_by_one(ids, rank_of))
-            return short.otherwise(_merge_side_by_side(ids, rank_of, self.longest_token))
+            short = F.when(F.size(tokens) <= SHORT_WORD_BYTES, _ids(_merge_one_by_one(tokens, rank_of)))
+            return short.otherwise(_merge_side_by_side(_ids(tokens), rank_of, self.longest_token))
 
-        return let(self.ranks, lambda ranks: let(byte_ids, lambda ids: merged(ranks, ids)))
+        values = F.transform(F.split(F.decode(word.cast("binary"), "ISO-8859-1"), ""), lambda byte: F.ascii(byte))
+        ids = let(self.ranks, lambda ranks: let(let(values, first_tokens), lambda tokens: merged(ranks, tokens)))
+        return F.transform(ids, lambda token: token.cast("int"))
 
 
-def _merge_one_by_one(ids: Column, rank_of: RankOf) -> Column:
-    """Each token carries the rank of its pair with the token before, so a merge looks up only two new ranks."""
+def _place(at: Column | int) -> Column:
+    return F.shiftleft(F.lit(at).cast("bigint"), _PLACE_SHIFT)
 
-    def spliced(values: Column, place: Column, *new: Column) -> Column:
-        rest = F.slice(values, place + len(new), SHORT_WORD_BYTES)
-        return F.concat(F.slice(values, 1, place - 2), F.array(*new), rest)
 
-    def merge_at(word: Column, token: Column, place: Column) -> Column:
-        new_ranks = rank_of(F.get(word["ids"], place - 3), token), rank_of(token, F.get(word["ids"], place))
-        ranks = spliced(word["ranks"], place, *new_ranks)
-        return F.struct(spliced(word["ids"], place, token).alias("ids"), ranks.alias("ranks"))
+def _ids(tokens: Column) -> Column:
+    return F.transform(F.filter(tokens, lambda token: token.isNotNull()), lambda token: token.bitwiseAND(_ID_MASK))
 
-    def merge(word: Column, lowest: Column) -> Column:
-        place = F.array_position(word["ranks"], lowest).cast("int")
-        return F.when(lowest.isNull(), word).otherwise(let(place, lambda place: merge_at(word, lowest, place)))
 
-    def step(word: Column, _: Column) -> Column:
-        return let(F.array_min(word["ranks"]), lambda lowest: merge(word, lowest))
+def _merge_one_by_one(tokens: Column, rank_of: RankOf) -> Column:
+    """A merge looks up two new ranks and moves the later tokens up by one, which leaves a null at the end."""
+
+    def merge(word: Column, made: Column, second: Column) -> Column:
+        def id_at(at: Column) -> Column:
+            return F.get(word, at).bitwiseAND(_ID_MASK)
+
+        def token(before: Column, own: Column, at: Column) -> Column:
+            return F.shiftleft(F.coalesce(rank_of(before, own), F.lit(_NO_RANK)), _RANK_SHIFT) + _place(at) + own
+
+        def afterwards(old: Column, at: Column) -> Column:
+            moved = F.when(at > second, F.get(word, at + 1) - _place(1)).when(at < second - 1, old)
+            return moved.when(at < second, token(id_at(at - 1), made, at)).otherwise(token(made, id_at(at + 1), at))
+
+        return F.transform(word, afterwards)
+
+    def merge_least(word: Column, least: Column) -> Column:
+        made, second = F.shiftright(least, _RANK_SHIFT), F.shiftright(least, _PLACE_SHIFT).bitwiseAND(255).cast("int")
+        return F.when(made == _NO_RANK, word).otherwise(let(second, lambda second: merge(word, made, second)))
 
-    ranks = F.transform(ids, lambda token, at: rank_of(F.get(ids, at - 1), token))
-    return F.aggregate(ids, F.struct(ids.alias("ids"), ranks.alias("ranks")), step, lambda word: word["ids"])
+    return F.aggregate(tokens, tokens, lambda word, _: let(F.array_min(word), lambda least: merge_least(word, least)))
 
 
 def _merge_side_by_side(ids: Column, rank_of: RankOf, reach: int) -> Column:

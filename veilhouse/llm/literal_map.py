@@ -2,39 +2,40 @@
 
 import base64
 import json
-import re
 from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark searches a map from its first entry on, so a large one is an array of small ones, chosen by the key's hash.
-ENTRIES_PER_BUCKET = 4
+ENTRIES_PER_BUCKET = 2
 
 
-def literal_of(spark: SparkSession, value: list, data_type: str) -> Column:
-    """A nested constant as one expression, where ``lit`` would make an expression of every element.
-
-    Spark parses it here and now into its binary row format, which a task receives as a single array of bytes.
-    """
-    text = json.dumps(value, separators=(",", ":"), default=lambda data: base64.b64encode(data).decode())
-    parsed = F.from_json(F.lit(text), re.sub(r"map<\w+", "map<string", data_type), {"mode": "FAILFAST"}).cast(data_type)
-    query, sql = spark.range(0, 1, 1, 1).select(parsed.alias("constant"))._jdf, spark._jvm.org.apache.spark.sql
-    packed = query.queryExecution().executedPlan().executeCollect()[0].getArray(0).copy()
-    constant = sql.catalyst.expressions.Literal(packed, query.schema().head().dataType())
-    return Column(sql.classic.ExpressionUtils.column(constant))
+def literal_array(spark: SparkSession, values: list[int | None] | list[bytes | None]) -> Column:
+    """Integers, or bytes as unchecked text, in one expression, where ``lit`` would make one of every element."""
+    is_text = any(isinstance(value, bytes) for value in values)
+    text = json.dumps(values, default=lambda data: base64.b64encode(data).decode())
+    parsed = F.from_json(F.lit(text), "array<binary>" if is_text else "array<bigint>")
+    # Spark parses it here and now. Left in a plan over local rows, the parsing would be repeated for every lookup.
+    query = spark.range(1).select((parsed.cast("array<string>") if is_text else parsed).alias("constant"))
+    return _column(spark, query._jdf.queryExecution().optimizedPlan().expressions().head().child())
 
 
-def literal_map(entries: DataFrame) -> Column:
-    """The rows of a table of distinct ``key`` (text or integer) and ``value``, for ``value_of``.
+def literal_map(entries: DataFrame, count: int) -> Column:
+    """A table of ``count`` distinct ``key`` with their ``value``, for ``value_of``.
 
-    The rows pass through the driver and become part of every task, so the caller must bound them.
+    It is packed in Spark's binary row format, so a task receives it as one array of bytes. That passes through one
+    task and the driver, so the caller must bound it.
     """
-    rows, types = entries.select(F.hash("key").alias("hash"), "key", "value").toArrow(), dict(entries.dtypes)
-    buckets = [{} for _ in range(len(rows) // ENTRIES_PER_BUCKET + 1)]
-    for hashed, key, value in zip(*rows.to_pydict().values()):
-        buckets[hashed % len(buckets)][key] = value
-    return literal_of(entries.sparkSession, buckets, f"array<map<{types['key']}, {types['value']}>>")
+    spark, buckets = entries.sparkSession, count // ENTRIES_PER_BUCKET + 1
+    placed = entries.select(F.pmod(F.hash("key"), F.lit(buckets)).alias("id"), F.struct("key", "value").alias("entry"))
+    maps = placed.unionByName(spark.range(buckets), allowMissingColumns=True).groupBy("id")
+    in_order = maps.agg(F.map_from_entries(F.collect_list("entry")).alias("map")).repartition(1).sortWithinPartitions("id")
+    query = in_order.agg(F.collect_list("map"))._jdf
+    packed = query.queryExecution().executedPlan().executeCollect()[0].getArray(0).copy()
+    literal = spark._jvm.org.apache.spark.sql.catalyst.expressions.Literal
+    return _column(spark, literal(packed, query.schema().head().dataType()))
 
 
 def value_of(table: Column, key: Column) -> Column:
@@ -45,3 +46,7 @@ def value_of(table: Column, key: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed, and held by the plan, only once, however often the body uses it."""
     return F.transform(F.array(value), lambda name: body(name))[0]
+
+
+def _column(spark: SparkSession, expression: JavaObject) -> Column:
+    return Column(spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column(expression))
