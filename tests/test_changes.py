@@ -127,5 +127,11 @@ def test_a_large_batch_does_not_shuffle_a_bucketed_target(spark, target, feed, w
     buckets = Buckets(tuple(KEYS), 3)
     with temporary_settings(spark, NO_BROADCAST):
         plan = plan_of(upsert(warehouse.replace("t", target, buckets), feed.dropna(subset="id"), KEYS))
-    assert plan.count("Bucketed: true") == 3
+    assert plan.count("Bucketed: true") == 1
     assert not any("Bucketed" in scan for scan in shuffled_scans(plan))
+
+
+def test_the_merged_rows_take_one_join_for_filled_keys_and_one_for_null_keys(spark, target, feed):
+    with temporary_settings(spark, NO_BROADCAST):
+        plans = [plan_of(upsert(target, batch, KEYS)) for batch in (feed.dropna(subset="id"), feed)]
+    assert [plan.count("Join") for plan in plans] == [1, 2] and "HashJoin" not in "".join(plans)

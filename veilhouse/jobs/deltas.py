@@ -89,7 +89,8 @@ def delta_catch_up(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     stored = warehouse.replace(HEADERS, buckets.arrange(snapshot) if buckets else snapshot, buckets)
     for load_ts in (datetime(2025, month, 1) for month in (5, 6, 7)):
         arrived = source.table(HISTORY).filter(F.col(ARRIVED_TS) < time_literal(load_ts))
-        stored = warehouse.replace(HEADERS, load_delta(stored, arrived, DOCUMENT_KEY, load_ts), buckets)
+        merged = load_delta(stored, arrived, DOCUMENT_KEY, load_ts, buckets=buckets)
+        stored = warehouse.replace(HEADERS, merged, buckets)
     return stored.select(*_STATE, DML_FLAG, LOAD_TS)
 
 

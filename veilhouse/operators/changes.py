@@ -1,10 +1,12 @@
 """The delta load: reading what is new in a change feed and merging it into a keyed table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from veilhouse.conventions import CHANGE_ORDER, CHANGE_SEQ, CHANGE_TS, DML_FLAG, LOAD_TS, SYSTEM
 from veilhouse.errors import SchemaError
@@ -14,7 +16,9 @@ from veilhouse.functions.sql import quoted
 from veilhouse.functions.times import time_literal
 from veilhouse.operators.extract import cap_rows
 from veilhouse.operators.skew import lookup
-from veilhouse.sources.scratch import materialize, materialize_counting
+from veilhouse.sources.buckets import Buckets
+from veilhouse.sources.footers import drifts
+from veilhouse.sources.scratch import discard, materialize, materialize_counting
 
 # A load re-reads this much before its mark, to catch changes that became readable a little late.
 LOOKBACK = timedelta(minutes=10)
@@ -65,10 +69,53 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order_by: Sequence[s
     return changes.withColumn("_rank", F.row_number().over(newest_first)).filter("_rank = 1").drop("_rank")
 
 
-def require_columns(changes: DataFrame, stored: Iterable[str]) -> None:
-    """Refuse changes that lack a ``stored`` column, whose values they would erase. A feed need not flag or number."""
-    if missing := [name for name in stored if name not in (*changes.columns, LOAD_TS, DML_FLAG, CHANGE_SEQ)]:
+def require_columns(changes: DataFrame, stored: StructType) -> None:
+    """Refuse changes that would erase a ``stored`` column or alter its type. A feed need not flag or number."""
+    found = drifts({}, changes.schema, stored)
+    if missing := [drift.column for drift in found if drift.found is None]:
         raise SchemaError(f"the changes lack the columns {', '.join(missing)}")
+    if found:
+        raise SchemaError(str(found[0]))
+
+
+@dataclass(frozen=True)
+class Merge:
+    """The ``count`` changes that win against a target, one per key. They are stored, so each later step is one join."""
+
+    applied: DataFrame
+    count: int
+    keys: Sequence[str]
+    has_null_keys: bool
+
+    @classmethod
+    def of(
+        cls, target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str] = CHANGE_ORDER
+    ) -> "Merge":
+        """Find the newest change of each key that no target row beats. Only its keys and versions are read."""
+        newest, null_keys = materialize_counting(_newest(target, changes, keys, order_by), _has_null(keys))
+        compared = _shared(order_by, target)
+        version = list(map(quoted, [*keys, *compared]))
+        is_beaten = ~_change_wins(compared)
+        newer = _join_by_key(target.select(*version), newest.select(*version), keys, null_keys, "semi", is_beaten)
+        applied, count = materialize_counting(_join_by_key(newest, newer, keys, null_keys, "anti"), F.lit(True))
+        discard(newest)
+        return cls(applied, count, keys, bool(null_keys))
+
+    def replaced(self, target: DataFrame) -> DataFrame:
+        """The rows that the changes take the place of."""
+        return self._joined(target, "semi")
+
+    def into(self, target: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """All the changes, arranged by the target's ``buckets``, and the rows of all other keys."""
+        applied = self.applied.select(*map(quoted, target.columns))
+        return self._joined(target, "anti").unionByName(buckets.arrange(applied) if buckets else applied)
+
+    def release(self) -> None:
+        """Free the stored changes, once the merged rows are written."""
+        discard(self.applied)
+
+    def _joined(self, target: DataFrame, how: str) -> DataFrame:
+        return _join_by_key(target, self.applied.select(*map(quoted, self.keys)), self.keys, self.has_null_keys, how)
 
 
 def upsert(
@@ -80,19 +127,9 @@ def upsert(
     ``order_by`` columns that the target has; a tie goes to the change. So merging a batch again changes
     nothing. Other repeated rows stay. Delete flags are stored, not acted on. The result has the target's columns.
 
-    The target is not shuffled if the changed keys fit a broadcast, or if it is bucketed by its keys. The
-    result is then still arranged by those buckets.
+    The target is not shuffled if the changed keys fit a broadcast, or if it is bucketed by its keys.
     """
-    has_null = any_of(F.col(quoted(key)).isNull() for key in keys)
-    newest, null_keys = materialize_counting(_newest(target, changes, keys, order_by), has_null)
-    compared = _shared(order_by, target)
-    if not null_keys:
-        return _merge_in_place(target, newest, keys, compared, "=")
-    # Spark uses buckets only for plain equality, so keys that hold a null are matched apart.
-    return union_all(
-        _merge_in_place(target.filter(part), newest.filter(part), keys, compared, equals)
-        for part, equals in ((~has_null, "="), (has_null, "<=>"))
-    )
+    return Merge.of(target, changes, keys, order_by).into(target)
 
 
 def upsert_outcomes(
@@ -135,39 +172,56 @@ def load_delta(
     load_ts: datetime,
     lookback: timedelta = LOOKBACK,
     row_cap: int = 0,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """The next contents of a landing table: what is new in ``feed``, stamped and merged into ``target``.
 
     The load filters do not apply to changes, since a change may move a row out of their scope; the
     purge removes such rows. A cap takes the oldest changes, so the mark never passes unread ones.
+
+    :param buckets: those of the target, by which the result is then arranged too.
     """
-    order_by, target = _shared(CHANGE_ORDER, feed), with_change_flag(target)
-    needed = [name for name in feed.columns if name in target.columns or name in order_by]
-    changes = changes_since(feed, target, lookback).select(*map(quoted, needed))
+    target = with_change_flag(target)
+    return delta_merge(target, changes_since(feed, target, lookback), keys, load_ts, row_cap).into(target, buckets)
+
+
+def delta_merge(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], load_ts: datetime, row_cap: int = 0
+) -> Merge:
+    """The merge of the changes that a delta load has read, cut to the target's columns and stamped."""
+    order_by = _shared(CHANGE_ORDER, changes)
+    changes = changes.select(*(quoted(name) for name in changes.columns if name in (*target.columns, *order_by)))
     if row_cap:
         changes = cap_rows(changes.dropna(subset=CHANGE_TS), row_cap, order_by, distinct=True)
-    return upsert(target, changes.withColumn(LOAD_TS, time_literal(load_ts)), keys, order_by)
+    return Merge.of(target, changes.withColumn(LOAD_TS, time_literal(load_ts)), keys, order_by)
 
 
 def _newest(target: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The newest change per key with the target's columns, of which only technical ones may be missing."""
-    require_columns(changes, target.columns)
+    require_columns(changes, target.schema)
     missing = {f.name: F.lit(None).cast(f.dataType) for f in target.schema if f.name not in changes.columns}
     columns = dict.fromkeys([*target.columns, *order_by])
     return latest_per_key(changes.withColumns(missing).select(*map(quoted, columns)), keys, order_by)
 
 
-def _merge_in_place(
-    target: DataFrame, newest: DataFrame, keys: Sequence[str], compared: Sequence[str], equals: str
+def _join_by_key(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], with_nulls: int, how: str, also: Column | None = None
 ) -> DataFrame:
-    """The changes that no target row beats, and the target rows of all other keys."""
-    same_key, version = _same_key(keys, equals), list(map(quoted, [*keys, *compared]))
-    versions = build_side(newest.select(*version), target).alias("change")
-    newer = target.select(*version).alias("target").join(versions, same_key & ~_change_wins(compared), "left_semi")
-    applied = newest.alias("change").join(newer, same_key, "left_anti")
-    replaced = build_side(applied.select(*map(quoted, keys)), target).alias("change")
-    kept = target.alias("target").join(replaced, same_key, "left_anti")
-    return kept.unionByName(applied.select(*map(quoted, target.columns)))
+    """A semi or anti join in which nulls match. Spark uses buckets only for plain equality, so these go apart."""
+
+    def joined(left: DataFrame, right: DataFrame, equals: str) -> DataFrame:
+        matches = _same_key(keys, equals) if also is None else _same_key(keys, equals) & also
+        return left.alias("target").join(right.alias("change"), matches, how)
+
+    if not with_nulls:
+        return joined(target, build_side(changes, target), "=")
+    has_null = _has_null(keys)
+    filled = joined(target.filter(~has_null), build_side(changes, target), "=")
+    return filled.unionByName(joined(target.filter(has_null), changes.filter(has_null), "<=>"))
+
+
+def _has_null(keys: Sequence[str]) -> Column:
+    return any_of(F.col(quoted(key)).isNull() for key in keys)
 
 
 def _same_key(keys: Sequence[str], equals: str) -> Column:
