@@ -66,6 +66,19 @@ def shuffled_scans(plan: str) -> list[str]:
     return scans
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """How much the shuffles of a DataFrame have written when it was collected."""
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
 def _kind(data_type: pa.DataType) -> str:
     """The type without its width, in which engines differ. DuckDB sums integers to whole decimals."""
     if pa.types.is_integer(data_type) or pa.types.is_decimal(data_type):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, assert_rows, plan_of
 from veilhouse import FolderSource, IdentityTables, MaskClass, TablePolicy, TableSpec
-from veilhouse.errors import RuleError
 from veilhouse.frames import build_side, estimated_bytes
 from veilhouse.operators.links import Link
 from veilhouse.operators.sequence import in_sequence
@@ -82,13 +81,12 @@ def test_a_link_is_salted_and_keyed_however_it_is_spelled(spark, skewed, conditi
     assert (matched.count(), unmatched.count()) == (2 * HOT_ROWS, HOT_ROWS)
 
 
-def test_a_link_without_a_key_is_reported_or_refused(spark, skewed):
+def test_a_link_without_a_key_is_reported_but_never_refused(spark, skewed):
     condition, findings = "row.source_system = other.source_system AND (row.key = other.id OR row.key < 0)", Findings()
     rows, others = (table.withColumn("source_system", F.lit("S")) for table in (skewed, spark.range(ROWS)))
     findings.check_link(TableSpec("row", parent_table="other", join_condition=condition), rows, others)
     assert [finding.status for finding in findings] == [Status.SLOW_JOIN]
-    with pytest.raises(RuleError, match="too large"):
-        Link("row", "other", "row.key < other.id").split(skewed, spark.range(ROWS))
+    assert Link("row", "other", "row.key < other.id").split(skewed, spark.range(ROWS))[0].count() == 2 * HOT_ROWS
 
 
 def test_as_many_keys_are_hot_as_are_heavy(spark):

@@ -1,26 +1,25 @@
-"""Semi- and anti-joins between two tables on a free-text condition from the catalog."""
+"""Semi- and anti-joins between two tables of any size on a free-text condition from the catalog."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import permutations, product
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import SYSTEM
-from veilhouse.errors import RuleError
-from veilhouse.frames import build_side, fits_broadcast, union_all
+from veilhouse.frames import build_side, fits_broadcast
 from veilhouse.functions.logic import all_of
-from veilhouse.functions.sql import quoted, words_in
+from veilhouse.functions.sql import quoted, quoted_list, words_in
+from veilhouse.operators.bloom import probably_among
+from veilhouse.operators.conditions import Alternative, ConditionReader, Relation, Term, is_selective, terms_of
+from veilhouse.operators.meetings import with_partner
 from veilhouse.operators.skew import find_hot_keys, salted_join
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import discard, materialize
 
-# Each alternative of a condition is a join of its own. Beyond this many, only what they all share is a key.
-MAX_ALTERNATIVES = 8
+# If no key has more partners than this, a plain join on the keys checks the rest of the condition.
+FEW_PARTNERS = 64
 
-# Pairs of SQL expressions, on the rows and on their partners, that are equal.
-type Keys = tuple[tuple[str, str], ...]
+_ORDERINGS = (Relation.AT_LEAST, Relation.AT_MOST)
 
 
 @dataclass(frozen=True)
@@ -35,84 +34,115 @@ class Link:
     def split(self, rows: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that have a match, each once however many it has, and all the others.
 
-        Every join checks the whole condition, so how it is taken apart decides only where rows are sent.
+        The whole condition is always checked, so how it is taken apart decides only where rows are sent. Equal keys
+        are joined directly. For ranges, contained texts, alternatives and anything else, the distinct values that
+        the condition reads look for a partner, and the rows then look their values up.
         """
         rows, partners = rows.alias(self.table), partners.alias(self.partner)
-        conditions = [self.join_condition]
-        if self.partner_condition and self.table.lower() in words_in(self.partner_condition):
-            conditions.append(self.partner_condition)
-        elif self.partner_condition:
+        if self.partner_condition and not self._filter_joins:
             partners = partners.filter(self.partner_condition)
-        partners, matches = self._reduced(partners, conditions), all_of(map(F.expr, conditions))
-        is_small = fits_broadcast(partners)
         has_system = SYSTEM in rows.columns and SYSTEM in partners.columns
-        own_system = {f"{quoted(self.table)}.{SYSTEM}": f"{quoted(self.partner)}.{SYSTEM}"} if has_system else {}
-
-        matched, unmatched = [], rows
-        for alternative in self._alternatives(rows, partners):
-            keys = own_system | _of_one_type(alternative, rows, partners)
-            if not (keys or is_small):
-                raise RuleError(f"{self.partner} is too large to be compared with every row without an equality")
-            hot = None if is_small else find_hot_keys(rows, keys)
-            is_unique = len(set(keys.values())) >= len(partners.columns)
-            side = build_side(partners, rows) if is_small or is_unique else partners
-            matched.append(salted_join(unmatched, side, keys, "semi", hot, matches))
-            unmatched = salted_join(unmatched, side, keys, "anti", hot, matches).alias(self.table)
-        return union_all(matched), unmatched
+        sides = [f"{quoted(name)}.{SYSTEM}" for name in (self.table, self.partner)]
+        own_system = (Term(Relation.EQUAL, *sides),) if has_system else ()
+        matches = all_of(map(F.expr, [self._condition, *([" = ".join(sides)] if has_system else [])]))
+        # A condition that Spark rejects fails here, before any work is done.
+        rows.join(partners, matches, "semi")
+
+        alternatives, stored = self.alternatives(rows, partners), self._reduced(partners)
+        partners, shared = stored.alias(self.partner), _shared_keys(alternatives)
+        keys = {term.of_row: term.of_partner for term in (*own_system, *shared)}
+        if shared and (_is_plain(alternatives) or _has_few(partners, list(keys.values()))):
+            return _split_by_keys(rows, partners, keys, matches)
+
+        alternatives = [own_system + terms for terms in alternatives]
+        if _is_one_sided(alternatives):
+            partners = _most_lenient(partners, *alternatives).alias(self.partner)
+        values = materialize(self._mentioned(rows).distinct())
+        found = with_partner(values.alias(self.table), partners, matches, alternatives)
+        discard(values, stored)
+        return split_by_values(rows, found)
+
+    def alternatives(self, rows: DataFrame, partners: DataFrame) -> list[Alternative]:
+        """Sets of terms such that every match satisfies all the terms of one set."""
+        return ConditionReader(self.table, rows, self.partner, partners).alternatives(self._condition)
+
+    def is_plain(self, rows: DataFrame, partners: DataFrame) -> bool:
+        """Whether the condition compares a row with a partner by nothing but equal keys."""
+        return _is_plain(self.alternatives(rows, partners))
 
     def is_keyed(self, rows: DataFrame, partners: DataFrame) -> bool:
-        """Whether every match needs an equality. If not, each row is compared with all partners of its system."""
-        return all(self._alternatives(rows, partners))
+        """Whether the condition tells which partners a row can match. If not, it meets all of its system, in blocks."""
+        alternatives = self.alternatives(rows, partners)
+        return all(map(is_selective, alternatives)) or _is_one_sided(alternatives)
 
-    def _reduced(self, partners: DataFrame, conditions: Sequence[str]) -> DataFrame:
-        """Only the columns that the conditions need and, since one match is as good as many, only once.
+    @property
+    def _filter_joins(self) -> bool:
+        return bool(self.partner_condition) and self.table.lower() in words_in(self.partner_condition)
+
+    @property
+    def _condition(self) -> str:
+        both = f"({self.join_condition}\n) AND ({self.partner_condition}\n)"
+        return both if self._filter_joins else self.join_condition
+
+    def _mentioned(self, table: DataFrame) -> DataFrame:
+        mentioned = words_in(f"{SYSTEM} {self._condition}")
+        needed = [name for name in table.columns if words_in(name) <= mentioned] or table.columns[:1]
+        return table.select(*map(quoted, needed))
+
+    def _reduced(self, partners: DataFrame) -> DataFrame:
+        """Only the columns that the condition needs and, since one match is as good as many, only once.
 
         Storing them tells their true size, which after a filter often allows a broadcast after all.
         """
-        mentioned = words_in(" ".join([SYSTEM, *conditions]))
-        needed = [name for name in partners.columns if words_in(name) <= mentioned] or partners.columns[:1]
-        narrow = partners.select(*map(quoted, needed))
-        return narrow if fits_broadcast(narrow) else materialize(narrow.distinct()).alias(self.partner)
-
-    def _alternatives(self, rows: DataFrame, partners: DataFrame) -> list[Keys]:
-        """Keys such that every match agrees in one of them, read off the condition as Spark parses it."""
-        mine, theirs = _spellings(self.table, rows), _spellings(self.partner, partners)
-
-        def is_over(node: JavaObject, columns: set[str]) -> bool:
-            used = set(node.references().mkString("\n").lower().replace("'", "").replace("`", "").splitlines())
-            return bool(used) and used <= columns
-
-        def of(node: JavaObject) -> list[Keys]:
-            kind = node.nodeName()
-            if kind in ("EqualTo", "EqualNullSafe"):
-                form = "{}" if kind == "EqualTo" else "array({})"
-                sides = permutations([node.left(), node.right()])
-                linking = (pair for pair in sides if is_over(pair[0], mine) and is_over(pair[1], theirs))
-                return [tuple(tuple(form.format(side.sql()) for side in pair) for pair in linking)]
-            if kind == "And":
-                return _fewest([left + right for left, right in product(of(node.left()), of(node.right()))])
-            return _fewest(of(node.left()) + of(node.right())) if kind == "Or" else [()]
-
-        return of(rows.sparkSession._jsparkSession.sessionState().sqlParser().parseExpression(self.join_condition))
-
-
-def _spellings(table: str, rows: DataFrame) -> set[str]:
-    """How a condition can name the columns of a table. The system is left out, since it tells no rows apart."""
-    return {f"{prefix}{name}".lower() for name in rows.columns if name != SYSTEM for prefix in ("", f"{table}.")}
-
-
-def _fewest(alternatives: list[Keys]) -> list[Keys]:
-    """Without those that demand more than another, whose join finds their matches too."""
-    distinct = {frozenset(keys): keys for keys in alternatives}
-    needed = [keys for own, keys in distinct.items() if not any(other < own for other in distinct)]
-    return needed if len(needed) <= MAX_ALTERNATIVES else [tuple(sorted(frozenset.intersection(*distinct)))]
-
-
-def _of_one_type(keys: Keys, rows: DataFrame, partners: DataFrame) -> dict[str, str]:
-    """Equal values hash alike only if they have the same type."""
-    result = {}
-    for pair in keys:
-        mine, theirs = (side.selectExpr(f"{key} AS key") for side, key in zip((rows, partners), pair))
-        form = "{}" if mine.dtypes == theirs.dtypes else f"CAST({{}} AS {mine.union(theirs).dtypes[0][1]})"
-        result[form.format(pair[0])] = form.format(pair[1])
-    return result
+        narrow = self._mentioned(partners)
+        return narrow if fits_broadcast(narrow) else materialize(narrow.distinct())
+
+
+def split_by_values(rows: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that agree with one of the distinct, stored ``values`` in all its columns, nulls too, and the others."""
+    wanted, own = (f"struct({quoted_list(values.columns)})" + alias for alias in (" AS _wanted", ""))
+    return _split_by_keys(rows, values.selectExpr(wanted), {own: "_wanted"})
+
+
+def _split_by_keys(
+    rows: DataFrame, partners: DataFrame, keys: dict[str, str], matches: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Beyond a broadcast, hot keys are salted, and only rows that pass a Bloom filter are shuffled for a match."""
+    likely, hot = rows, None
+    if not (is_small := fits_broadcast(partners)):
+        mine, theirs = (F.xxhash64(*map(F.expr, side)) for side in zip(*keys.items()))
+        likely, hot = probably_among(rows, mine, partners.select(theirs), partners.count()), find_hot_keys(rows, keys)
+    is_unique = len(set(keys.values())) >= len(partners.columns)
+    side = build_side(partners, rows) if is_small or is_unique else partners
+    return salted_join(likely, side, keys, "semi", hot, matches), salted_join(rows, side, keys, "anti", hot, matches)
+
+
+def _shared_keys(alternatives: Sequence[Alternative]) -> list[Term]:
+    return [term for term in terms_of(alternatives[0], Relation.EQUAL) if all(term in terms for terms in alternatives)]
+
+
+def _beyond_keys(alternatives: Sequence[Alternative]) -> list[Relation]:
+    relations = (term.relation for terms in alternatives for term in terms)
+    return [relation for relation in relations if relation not in (Relation.EQUAL, Relation.PARTNER_ONLY)]
+
+
+def _is_plain(alternatives: Sequence[Alternative]) -> bool:
+    return not _beyond_keys(alternatives)
+
+
+def _is_one_sided(alternatives: Sequence[Alternative]) -> bool:
+    return _beyond_keys(alternatives) in ([relation] for relation in _ORDERINGS)
+
+
+def _has_few(partners: DataFrame, keys: Sequence[str]) -> bool:
+    per_key = partners.groupBy(*map(F.expr, keys)).agg(F.count("*").alias("_rows"))
+    return per_key.filter(F.col("_rows") > FEW_PARTNERS).isEmpty()
+
+
+def _most_lenient(partners: DataFrame, terms: Alternative) -> DataFrame:
+    """Where a single bound decides, a row matches some partner of its key only if it matches that of the widest."""
+    (bound,) = terms_of(terms, *_ORDERINGS)
+    widest = (F.min_by if bound.relation is Relation.AT_LEAST else F.max_by)(F.struct("*"), F.expr(bound.of_partner))
+    eligible = partners.filter(all_of(F.expr(term.of_partner) for term in terms_of(terms, Relation.PARTNER_ONLY)))
+    per_key = eligible.groupBy(*(F.expr(term.of_partner) for term in terms_of(terms, Relation.EQUAL)))
+    return per_key.agg(widest.alias("_widest")).filter("_widest IS NOT NULL").select("_widest.*")
