@@ -4,6 +4,14 @@ import re
 from collections.abc import Iterable
 from datetime import date, datetime
 
+# Patterns for a string literal, a table's name, and the alias after it.
+TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+NAME = r"(?:\w+|`[^`]+`)"
+ALIAS = rf"\s+(?:as\s+)?(?!where\b)({NAME})"
+
+_UP_TO_A_COMMENT = re.compile(rf"(?:{TEXT}|`[^`]*`|(?!--|/\*).)*+", re.DOTALL)
+_COMMENT_BRACKET = re.compile(r"/\*|\*/")
+
 
 def quoted(name: str) -> str:
     """``name`` as an identifier, whatever characters it holds."""
@@ -31,3 +39,22 @@ def literal(value: str | date | datetime | list) -> str:
 def words_in(text: str) -> set[str]:
     """The lower-cased words of SQL text, which include every name that it refers to."""
     return set(re.findall(r"\w+", text.lower()))
+
+
+def without_comments(text: str) -> str:
+    """SQL text with a space for each comment. Comments in brackets nest, and one that never ends is left as it is."""
+    at = 0
+    while (at := _UP_TO_A_COMMENT.match(text, at).end()) < len(text) and (end := _end_of_comment(text, at)):
+        text = f"{text[:at]} {text[end:]}"
+    return text
+
+
+def _end_of_comment(text: str, start: int) -> int | None:
+    if text.startswith("--", start):
+        return f"{text}\n".index("\n", start)
+    depth = 0
+    for bracket in _COMMENT_BRACKET.finditer(text, start):
+        depth += 1 if bracket[0] == "/*" else -1
+        if depth == 0:
+            return bracket.end()
+    return None

@@ -16,7 +16,16 @@ from veilhouse.errors import RuleError
 from veilhouse.frames import union_all
 from veilhouse.functions.logic import any_of, is_true
 from veilhouse.operators.links import Link
-from veilhouse.operators.statements import Delete, plain, read_delete, spelled_as, split_by
+from veilhouse.operators.statements import (
+    DELETED_BY,
+    Delete,
+    has_subquery,
+    plain,
+    read_delete,
+    spelled_as,
+    split_by,
+    tag_by,
+)
 from veilhouse.specs import TableSpec
 
 type Tables = Mapping[str, DataFrame]
@@ -104,6 +113,11 @@ class StatementRule:
         _rows_of(tables, self.table)
         return Outcome(*split_by(Delete(self.table, self.alias, self.condition), tables))
 
+    def tag(self, tables: Tables, tag: Column) -> DataFrame:
+        """The rule's whole table, with ``tag`` on the rows that it deletes of those that are not tagged yet."""
+        _rows_of(tables, self.table)
+        return tag_by(Delete(self.table, self.alias, self.condition), tables, tag)
+
 
 @dataclass(frozen=True)
 class ScriptRule:
@@ -129,6 +143,14 @@ class ScriptRule:
         own = [hits for statement, hits in zip(statements, deleted) if statement.table == self.table]
         return Outcome(union_all([rows.limit(0), *own]), survivors.get(self.table, rows))
 
+    def preview(self, tables: Tables) -> DataFrame:
+        """``table_name``, ``row_count`` and ``table_rows`` for its own table and each other that it deletes from."""
+        tagged = {self.table: _rows_of(tables, self.table).withColumn(DELETED_BY, F.lit(None).cast("int"))}
+        for number, statement in enumerate(self.statements_on(tables)):
+            tagged[statement.table] = statement.tag({**tables, **tagged}, F.lit(number))
+        counts = F.count(DELETED_BY).alias("row_count"), F.count("*").alias("table_rows")
+        return union_all(rows.agg(F.lit(table).alias("table_name"), *counts) for table, rows in tagged.items())
+
 
 type Rule = RowRule | ParentRule | ChildlessRule | StatementRule | ScriptRule
 
@@ -156,7 +178,7 @@ def retention_rules(spec: TableSpec) -> list[Rule]:
         rules.append(RowRule("time", spec.table, (spec.delete_time_filter,)))
     if spec.other_filter and spec.delete_filter:
         pieces = delete_pieces(spec)
-        if any(map(read_delete, pieces)):
+        if any(read_delete(piece) or has_subquery(piece) for piece in pieces):
             rules.append(ScriptRule("other", spec.table, tuple(statement_rules(spec))))
         else:
             rules.append(RowRule("other", spec.table, tuple(pieces)))
@@ -194,11 +216,10 @@ def apply_retention(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFr
     return rows
 
 
-def has_hits(tables: Tables, table: str, rules: Sequence[Rule]) -> bool:
-    """Whether a table's rules would delete anything. The search ends at the first hit, and tries joins last."""
-    joining = [rule for rule in _own_rules(table, rules) if not isinstance(rule, RowRule)]
-    filtering = RowRule("any", table, tuple(text for rule in rules if rule not in joining for text in rule.conditions))
-    return not all(rule.apply(tables).hits.isEmpty() for rule in [filtering, *joining])
+def count_tags(tagged: Iterable[DataFrame]) -> dict:
+    """How many rows of some tagged tables each statement deletes, by its tag, in one pass over each table."""
+    tags = [rows.select(DELETED_BY).filter(F.col(DELETED_BY).isNotNull()) for rows in tagged]
+    return dict(union_all(tags).groupBy(DELETED_BY).count().collect()) if tags else {}
 
 
 def purge_preview(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:

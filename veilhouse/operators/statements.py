@@ -5,31 +5,34 @@ Only a statement's head is read here. Spark evaluates its condition, in a query
 
 import re
 from collections.abc import Iterable, Mapping
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import SNAPSHOT_PREFIX
 from veilhouse.errors import RuleError
-from veilhouse.frames import build_side, fits_broadcast
 from veilhouse.functions.logic import is_true
-from veilhouse.functions.sql import quoted, quoted_list, words_in
-from veilhouse.operators.skew import find_hot_keys, salted_join
+from veilhouse.functions.sql import ALIAS, NAME, TEXT, quoted, quoted_list, without_comments, words_in
+from veilhouse.operators.links import split_by_values
+from veilhouse.operators.skew import balanced_join
+from veilhouse.operators.subqueries import Subqueries
 from veilhouse.sources.scratch import materialize
 
+# In a tagged table, the column that tells which statement deletes a row. It is null for the survivors.
+DELETED_BY = "_deleted_by"
+
 _FLAGS = re.IGNORECASE | re.DOTALL
-_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-_NAME = r"(?:\w+|`[^`]+`)"
-_NOISE = re.compile(rf"({_TEXT})|(`)(?:{SNAPSHOT_PREFIX})?([^`]*`)|(--[^\n]*|/\*.*?\*/)|\b{SNAPSHOT_PREFIX}", _FLAGS)
-_ALIAS = rf"\s+(?:as\s+)?(?!where\b)({_NAME})"
-_DELETE = re.compile(rf"delete\s+from\s+({_NAME})(?:{_ALIAS})?(?:\s+where\b(.+?))?\s*;?", _FLAGS)
-_TERM_START = r"(?:^|\(|\b(?:and|or|not|where)\b)\s*"
-_NOT_IN = re.compile(rf"{_TERM_START}({_NAME}(?:\.{_NAME})?)\s+not\s+in\s*(\()\s*select\b", _FLAGS)
+_PREFIX = re.compile(rf"({TEXT})|(`)(?:{SNAPSHOT_PREFIX})?([^`]*`)|\b{SNAPSHOT_PREFIX}", _FLAGS)
+_DELETE = re.compile(rf"delete\s+from\s+({NAME})(?:{ALIAS})?(?:\s+where\b(.+?))?\s*;?", _FLAGS)
+_SUBQUERY = re.compile(r"\bselect\b|\(\s*(?:table|values|from)\b", _FLAGS)
 
-# Without a function call, a star or one of these words, no subquery can tell how often a row occurs.
-_MAY_COUNT = re.compile(r"\*|\b(?:limit|offset|all)\b|\b(?!(?:in|exists|and|or|not|where|from|on)\b)\w+\s*\(", _FLAGS)
+# Without a function call, a star, a list of column aliases or one of these words, a subquery depends only on the
+# distinct values of the columns that it names.
+_NEEDS_WHOLE_TABLES = re.compile(
+    r"\*|\b(?:limit|offset|all|natural|table)\b|\(\s*from\b|\b(?!(?:in|exists|and|or|not|where|from|on)\b)\w+`?\s*\(",
+    _FLAGS,
+)
 
 
 class Delete(NamedTuple):
@@ -42,7 +45,7 @@ class Delete(NamedTuple):
 
 def plain(text: str) -> str:
     """SQL text without comments, and with logical table names in place of the source's."""
-    return _NOISE.sub(lambda hit: " " if hit[4] else "".join(filter(None, hit.groups())), text).strip()
+    return _PREFIX.sub(lambda hit: "".join(filter(None, hit.groups())), without_comments(text)).strip()
 
 
 def read_delete(text: str, known: Iterable[str] = ()) -> Delete | None:
@@ -58,6 +61,11 @@ def spelled_as(name: str, known: Iterable[str]) -> str:
     return next((other for other in known if other.lower() == name.lower()), name)
 
 
+def has_subquery(condition: str) -> bool:
+    """Whether a condition without comments looks beyond the row that it judges."""
+    return bool(_SUBQUERY.search(_without_texts(condition)))
+
+
 def split_by(delete: Delete, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The rows that a statement deletes, and those that it leaves.
 
@@ -65,53 +73,50 @@ def split_by(delete: Delete, tables: Mapping[str, DataFrame]) -> tuple[DataFrame
     which spares its joins the hot keys. The rows then look their combination up by a salted join.
     """
     rows = tables[delete.table].alias(delete.alias)
-    if "select" not in words_in(_without_texts(delete.condition)):
-        return rows.filter(delete.condition), rows.filter(~is_true(F.expr(delete.condition)))
-    columns = quoted_list(_mentioned(rows, delete.condition))
-    doomed = materialize(_matching(delete, tables).selectExpr(f"struct({columns}) AS _doomed"))
-    on = {f"struct({columns})": "_doomed"}
-    hot = None if fits_broadcast(doomed) else find_hot_keys(rows, on)
-    hits, survivors = (salted_join(rows, build_side(doomed, rows), on, how, hot) for how in ("semi", "anti"))
-    return hits, survivors
+    if has_subquery(delete.condition):
+        return split_by_values(rows, _doomed(delete, tables))
+    return rows.filter(delete.condition), rows.filter(~is_true(F.expr(delete.condition)))
 
 
-def _matching(delete: Delete, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct combinations of the mentioned columns for which the condition is true."""
+def tag_by(delete: Delete, tables: Mapping[str, DataFrame], tag: Column) -> DataFrame:
+    """All rows of the statement's table, with ``tag`` as ``DELETED_BY`` of those that it deletes.
 
-    def reduced(rows: DataFrame) -> DataFrame:
-        return rows.select(*map(quoted, _mentioned(rows, delete.condition))).distinct()
+    Rows that are tagged already, in any of the tables, count as deleted. So after a run of statements, one pass over
+    a table tells both what each statement deletes and what survives.
+    """
+    rows, is_due = tables[delete.table].alias(delete.alias), F.expr(delete.condition)
+    if has_subquery(delete.condition):
+        doomed = _doomed(delete, {name: untagged(table) for name, table in tables.items()})
+        values, is_due = f"struct({quoted_list(doomed.columns)})", F.col("_doomed").isNotNull()
+        rows = balanced_join(rows, doomed.selectExpr(f"{values} AS _doomed"), {values: "_doomed"}, "left")
+    earlier = [F.col(DELETED_BY)] if DELETED_BY in rows.columns else []
+    return rows.withColumn(DELETED_BY, F.coalesce(*earlier, F.when(is_due, tag))).drop("_doomed")
 
-    may_count = _MAY_COUNT.search(_without_texts(delete.condition))
-    names = [name for name in tables if words_in(name) <= words_in(delete.condition)]
-    frames = {f"table_{at}": tables[name] if may_count else reduced(tables[name]) for at, name in enumerate(names)}
-    named = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{slot}}})" for name, slot in zip(names, frames))
-    condition = _with_keyed_not_in(delete.condition).replace("{", "{{").replace("}", "}}")
-    # Inside a function, a subquery that needs a broadcast of any size shows in the plan as a nested loop.
-    query = f"SELECT * FROM {{rows}} AS {quoted(delete.alias)} WHERE coalesce({condition}, false)"
-    query = f"WITH {named} {query}" if named else query
-    matching = tables[delete.table].sparkSession.sql(query, rows=reduced(tables[delete.table]), **frames)
-    if re.search("NestedLoopJoin|CartesianProduct", matching._jdf.queryExecution().sparkPlan().toString()):
-        raise RuleError(f"a subquery would compare every row of {delete.table} with all its rows; give it an equality")
-    return matching
 
+def untagged(rows: DataFrame) -> DataFrame:
+    """The rows that no statement has tagged."""
+    return rows.filter(F.col(DELETED_BY).isNull()).drop(DELETED_BY) if DELETED_BY in rows.columns else rows
+
+
+def _doomed(delete: Delete, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct combinations of the mentioned columns for which the condition is true, stored."""
+    words = words_in(delete.condition)
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        mentioned = [name for name in rows.columns if words_in(name) <= words] or rows.columns[:1]
+        return rows.select(*map(quoted, mentioned)).distinct()
 
-def _mentioned(rows: DataFrame, condition: str) -> list[str]:
-    return [name for name in rows.columns if words_in(name) <= words_in(condition)] or rows.columns[:1]
+    is_whole = _NEEDS_WHOLE_TABLES.search(_without_texts(delete.condition))
+    read = {name: rows if is_whole else reduced(rows) for name, rows in tables.items() if words_in(name) <= words}
+    subqueries = Subqueries(delete.alias, reduced(tables[delete.table]), read)
+    try:
+        matching = subqueries.matching(delete.condition)
+        if re.search("NestedLoopJoin|CartesianProduct", matching._jdf.queryExecution().sparkPlan().toString()):
+            raise RuleError(f"a subquery would compare all its rows with each of {delete.table}; give it an equality")
+        return materialize(matching)
+    finally:
+        subqueries.release()
 
 
 def _without_texts(condition: str) -> str:
-    """The condition with its string literals blanked out, and everything else in its place."""
-    return re.sub(_TEXT, lambda hit: "#" * len(hit[0]), condition, flags=_FLAGS)
-
-
-def _with_keyed_not_in(condition: str) -> str:
-    """Spell out SQL's null rules for ``column NOT IN (subquery)``, for which Spark would broadcast the subquery."""
-    while found := _NOT_IN.search(code := _without_texts(condition)):
-        depths = accumulate((character == "(") - (character == ")") for character in code[found.start(2) :])
-        end = next((at for at, depth in enumerate(depths, found.start(2) + 1) if not depth), len(code))
-        column, query = found[1], condition[found.start(2) : end]
-        has_null = f"EXISTS (SELECT 1 FROM {query} AS listed(value) WHERE value IS NULL)"
-        cases = f"WHEN {column} IN {query} THEN false WHEN NOT EXISTS {query} THEN true"
-        spelled = f"CASE {cases} WHEN {column} IS NOT NULL AND NOT {has_null} THEN true END"
-        condition = condition[: found.start(1)] + spelled + " " + condition[end:]
-    return condition
+    return re.sub(TEXT, "''", condition, flags=_FLAGS)
