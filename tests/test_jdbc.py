@@ -13,6 +13,7 @@ from tests.model import Model
 from tests.support import assert_rows, plan_of
 from veilhouse import FolderSource, Horizons, JdbcSource, TablePolicy, TableSpec
 from veilhouse.analytics.quality import fill_profile
+from veilhouse.plans import loading
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.plans.loading import land_table, merge_table
 
@@ -149,3 +150,27 @@ def test_a_run_reads_tables_and_identities(spark, url, sample_dir, warehouse, ve
     model.merge()
     model.publish_masked()
     assert_rows(fill_profile(spark, {view: warehouse.table(view)}), model.fill_profile([view]))
+
+
+def test_the_database_applies_a_parent_link_and_the_change_mark(spark, table, url, source, warehouse, monkeypatch):
+    lines = [(1, "a", "x"), (1, "a ", "x"), (2, "a", "y"), (None, "a", "x")]
+    for name, rows in {"lines": lines, "heads": [(1, "a", "x"), (1, "a", "z"), (2, "a", "x")]}.items():
+        writer = table("id int, code string, note string", *rows).write
+        writer.option("createTableColumnTypes", "code VARCHAR(9)").jdbc(url, f'LINKED."{name}"')
+    heads = TableSpec("heads", "S", "LINKED", ("heads",))
+    link = {"parent_table": "heads", "join_condition": "heads.ID = lines.id AND lines.code = heads.code"}
+    spec = TableSpec("lines", "S", "LINKED", ("lines",), parent_filter="heads.id < 2", **link)
+    linking = JdbcSource(spark, [spec, heads], {"url": url})
+    assert "Join" not in plan_of(linking.linked(spec))
+    assert_rows(linking.linked(spec), [(1, "a", "x", "S")])
+    on_long_texts = f"{spec.join_condition} AND lines.note = heads.note"
+    for rest in ({"parent_filter": "abs(heads.id) < 2"}, {"join_condition": on_long_texts}):
+        assert linking.linked(replace(spec, **rest)) is None
+        land_table(linking, warehouse, replace(spec, **rest), Horizons(CHANGED[-1].date()), CHANGED[-1], Findings())
+        assert_rows(warehouse.table("lines_S").select("id", "code"), [(1, "a")])
+
+    plans, delta_merge = [], loading.delta_merge
+    monkeypatch.setattr(loading, "delta_merge", lambda *a: plans.append(plan_of(a[1], "formatted")) or delta_merge(*a))
+    land_table(source, warehouse, SPEC, Horizons(CHANGED[-1].date()), CHANGED[-1], Findings())
+    merge_table(source, warehouse, SPEC, CHANGED[-1], Findings())
+    assert "*GreaterThanOrEqual(change_ts,2025-03-30T02:20:00.123456)" in plans[0]

@@ -14,8 +14,8 @@ from veilhouse.specs import CLEAR_CLASSES, MASKED_CLASSES, SystemSpec, SystemSpe
 TABLE_KEY = [SYSTEM, "table_name"]
 SYSTEM_FLAGS = ("prefixed_names", "has_delta", "has_timezone", "has_filter")
 
-# An optional flag among the column policies, which marks the client column of a table.
-CLIENT_FLAG = "is_client"
+# Optional flags among the column policies. They mark a table's client column, and the date that divides it by month.
+ROLE_FLAGS = {"client": "is_client", "period": "is_period"}
 
 
 class ControlCatalog:
@@ -27,7 +27,7 @@ class ControlCatalog:
     @classmethod
     def read(cls, source: FolderSource) -> "ControlCatalog":
         """The catalog whose tables lie in a folder."""
-        return cls(partial(source.table, optional=[CLIENT_FLAG]))
+        return cls(partial(source.table, optional=ROLE_FLAGS.values()))
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -56,11 +56,13 @@ class ControlCatalog:
         )
 
     @cached_property
-    def client_columns(self) -> dict[tuple[str, str], str]:
-        """By system and table, the column that the policies flag as the client."""
-        policies = self._table("column_policies")
-        flagged = policies.filter(F.col(CLIENT_FLAG) == "X").collect() if CLIENT_FLAG in policies.columns else []
-        return {(row.source_system, row.table_name): row.column_name for row in flagged}
+    def column_roles(self) -> dict[tuple[str, str], dict[str, str]]:
+        """By system and table, the columns that the policies flag as its ``client`` and its ``period``."""
+        policies, roles = self._table("column_policies"), {}
+        for role, flag in ROLE_FLAGS.items():
+            for row in policies.filter(F.col(flag) == "X").collect() if flag in policies.columns else ():
+                roles.setdefault((row.source_system, row.table_name), {})[role] = row.column_name
+        return roles
 
     @cached_property
     def systems(self) -> DataFrame:

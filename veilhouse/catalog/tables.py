@@ -50,7 +50,7 @@ def load_table_specs(
     catalog: ControlCatalog, systems: Iterable[str] | None = None, tables: Iterable[str] | None = None
 ) -> list[TableSpec]:
     """The specs of the given systems and tables, or of all. Each one turns into a Spark plan of its own."""
-    return _as_specs(table_specs(catalog), systems, tables, catalog.client_columns)
+    return _as_specs(table_specs(catalog), systems, tables, catalog.column_roles)
 
 
 def load_rule_specs(catalog: ControlCatalog, tables: Iterable[str] | None = None) -> list[TableSpec]:
@@ -111,7 +111,7 @@ def catalog_findings(catalog: ControlCatalog) -> DataFrame:
 
 
 def _as_specs(
-    specs: DataFrame, systems: Iterable[str] | None, tables: Iterable[str] | None, clients: Mapping[tuple, str]
+    specs: DataFrame, systems: Iterable[str] | None, tables: Iterable[str] | None, roles: Mapping[tuple, dict]
 ) -> list[TableSpec]:
     for column, values in ((SYSTEM, systems), ("table_name", tables)):
         if values is not None:
@@ -125,7 +125,7 @@ def _as_specs(
             use_cases=tuple(row.use_cases),
             policy=TablePolicy(
                 tuple(ColumnPolicy(c.name, c.mask_class, c.is_key, c.not_required) for c in row.columns or ()),
-                clients.get((row.source_system, row.table_name)),
+                **roles.get((row.source_system, row.table_name), {}),
             ),
             has_conflict=row.has_conflict,
             **{field: row[field] for field in RULE_FIELDS},

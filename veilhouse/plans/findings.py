@@ -1,7 +1,7 @@
-"""Catalog mistakes met during a run. They cost one table, never the whole run."""
+"""Catalog mistakes and faulty deliveries met during a run. They cost one table, never the whole run."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from veilhouse.errors import PolicyError, RuleError
 from veilhouse.operators.links import Link
+from veilhouse.sources.footers import Drift
 from veilhouse.specs import TableSpec
 
 log = logging.getLogger("veilhouse")
@@ -27,25 +28,36 @@ class Status(StrEnum):
     REJECTED = "rejected"
     NO_KEY = "no_key"
     MISSING_TABLE = "missing_table"
+    MISSING_FEED = "missing_feed"
+    UNREADABLE_FILE = "unreadable_file"
     MISSING_COLUMN = "missing_column"
+    CHANGED_TYPE = "changed_type"
+    FUTURE_MARK = "future_mark"
     MISSING_VIEW = "missing_view"
+    SKIPPED_SCRIPT = "skipped_script"
     INCOMPLETE = "incomplete"
     SLOW_JOIN = "slow_join"
 
 
+# Faults that the source can repair. They leave changes unmerged, so the delta load of their system stays open.
+FEED_FAULTS = (Status.MISSING_FEED, Status.UNREADABLE_FILE, Status.MISSING_COLUMN, Status.CHANGED_TYPE)
+
+
 @dataclass(frozen=True)
 class Finding:
-    """Why a table or view was skipped, or deserves a look."""
+    """Why a table or view was skipped, or deserves a look. A fault in a delivery names its ``file`` and ``column``."""
 
     system: str | None
     subject: str
     status: Status
     detail: str
+    file: str | None = None
+    column: str | None = None
 
     @property
     def is_skip(self) -> bool:
         """Whether something that the catalog asks for was not done."""
-        return self.status not in (Status.INCOMPLETE, Status.SLOW_JOIN)
+        return self.status not in (Status.INCOMPLETE, Status.SLOW_JOIN, Status.FUTURE_MARK)
 
     def __str__(self) -> str:
         return f"{self.subject} of system {self.system}: {self.status} ({self.detail})"
@@ -54,9 +66,9 @@ class Finding:
 class Findings(list[Finding]):
     """The findings of one run."""
 
-    def add(self, system: str | None, subject: str, status: Status, detail: str) -> None:
+    def add(self, system: str | None, subject: str, status: Status, detail: str, **where: str | None) -> None:
         """Keep a finding and log it: as an error if something was skipped, else as a warning."""
-        finding = Finding(system, subject, status, detail)
+        finding = Finding(system, subject, status, detail, **where)
         log.log(logging.ERROR if finding.is_skip else logging.WARNING, "%s", finding)
         self.append(finding)
 
@@ -66,11 +78,19 @@ class Findings(list[Finding]):
             self.add(spec.system, spec.table, Status.CONFLICT, "its requests differ in their rules")
         return spec.has_conflict
 
+    def has_drifted(self, spec: TableSpec, drifts: Sequence[Drift]) -> bool:
+        """Whether a table's feed has drifted from it, each instance of which is then reported."""
+        for drift in drifts:
+            of_column = Status.CHANGED_TYPE if drift.found else Status.MISSING_COLUMN
+            status = of_column if drift.column else Status.UNREADABLE_FILE
+            self.add(spec.system, spec.table, status, str(drift), file=drift.file, column=drift.column)
+        return bool(drifts)
+
     def check_link(self, spec: TableSpec, rows: DataFrame, parents: DataFrame | None) -> None:
         """Warn if the spec's join condition compares each row with all parents of its system."""
         link = Link(spec.table, spec.parent_table, spec.join_condition)
         if parents is not None and spec.join_condition and not link.is_keyed(rows, parents):
-            self.add(spec.system, spec.table, Status.SLOW_JOIN, "its join condition can hold without any equal key")
+            self.add(spec.system, spec.table, Status.SLOW_JOIN, "its join condition has no key, range or text")
 
     @contextmanager
     def watching_policy(self, spec: TableSpec) -> Iterator[None]:

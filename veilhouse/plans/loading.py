@@ -1,7 +1,7 @@
 """Steps 1 to 3: landing snapshots and merging change feeds."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilhouse.conventions import ARRIVED_TS, CHANGE_TS, DML_FLAG, LOAD_TS, STAGED_SUFFIX, SYSTEM, landing_name
-from veilhouse.errors import SchemaError
+from veilhouse.errors import RuleError
 from veilhouse.frames import union_all
 from veilhouse.functions.horizons import Horizons
 from veilhouse.functions.sql import literal, quoted
 from veilhouse.functions.times import time_literal, utc_now
-from veilhouse.operators.changes import load_delta, require_columns, with_change_flag
+from veilhouse.operators.changes import LOOKBACK, Merge, delta_merge, with_change_flag
 from veilhouse.operators.extract import load_full
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.sources.base import Source
 from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.folder import FolderSource
+from veilhouse.sources.footers import Layouts, drifts
+from veilhouse.sources.periods import periods_in
 from veilhouse.sources.scratch import local_table
 from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
@@ -72,7 +74,8 @@ def land_table(
 ) -> Files | None:
     """Replace, or only stage, one system's landing table. A faulty spec is reported and writes nothing.
 
-    A table that has the change flag keeps it, so that its views work throughout.
+    A table that has the change flag keeps it, so that its views work throughout. One whose policy names a period
+    is divided by month. A source that can apply the parent link itself is left to do so.
 
     :param bucket_count: in how many buckets of its key a table with a change feed is stored: 0 for
         none, None for as many as its size calls for.
@@ -84,11 +87,14 @@ def land_table(
     feed = None if bucket_count == 0 else source.changes(spec.system, spec.table)
     with findings.watching_rules(spec):
         findings.check_link(spec, *inputs)
-        loaded, buckets = load_full(inputs[0], spec.bound(horizons), load_ts, inputs[1], row_cap), None
+        (rows, parents), bound, buckets = inputs, spec.bound(horizons), None
+        if parents is not None and spec.join_condition and (linked := source.linked(bound)) is not None:
+            rows, bound = linked, replace(bound, parent_table=None)
+        loaded = load_full(rows, bound, load_ts, parents, row_cap)
         loaded = with_change_flag(loaded) if is_extended else loaded
         if feed is not None and (keys := _whole_key(source.feed_key(spec.table), spec, loaded, feed)):
             buckets = Buckets(keys, bucket_count) if bucket_count else Buckets.sized_for(loaded, keys)
-        files = warehouse.write(buckets.arrange(loaded) if buckets else loaded, buckets)
+        files = warehouse.write(buckets.arrange(loaded) if buckets else loaded, buckets, _period(spec, loaded))
     if files:
         warehouse.attach(name + STAGED_SUFFIX if staged else name, files)
     return files
@@ -99,7 +105,9 @@ def rehearse_load(source: Source, spec: TableSpec, horizons: Horizons, findings:
     if inputs := _inputs(source, spec, findings):
         rows, parents = (table if table is None else table.limit(0) for table in inputs)
         with findings.watching_rules(spec):
-            return load_full(rows, spec.bound(horizons), utc_now(), parents)
+            loaded = load_full(rows, spec.bound(horizons), utc_now(), parents)
+            _period(spec, loaded)
+            return loaded
     return None
 
 
@@ -142,41 +150,76 @@ def merge_table(
     row_cap: int = 0,
     replay: bool = False,
 ) -> Files | None:
-    """Merge what is new in a table's change feed, if it has one, into its landing table.
+    """Merge what is new in a table's change feed, if it has one, into its landing table; None if nothing changes.
 
-    A table without a change time gets one, which is null, and so oldest, in the rows that it has.
+    A table without a change time gets one, which is null, and so oldest, in the rows that it has. Of a table that is
+    divided by month, only the months that gain or lose a row are rewritten.
+
+    A feed that is missing, or has a file whose columns have drifted, is reported and leaves the table as it is. A mark
+    after ``load_ts`` is reported too, since it makes the load skip real changes, but it is still used.
 
     :param replay: see only the changes that had arrived by ``load_ts``, as a load at that time did.
     """
     feed, name = source.changes(spec.system, spec.table), landing_name(spec.table, spec.system)
-    keys = feed is not None and merge_key(spec, warehouse.table(name), feed, findings, source.feed_key(spec.table))
-    if not keys:
+    warehouse.finish_switch(name)
+    if feed is None:
+        if source.expects_feed(spec.system, spec.table) or _has_taken_changes(warehouse.table(name)):
+            findings.add(spec.system, spec.table, Status.MISSING_FEED, "the source has no changes for it")
+        return None
+    layouts = source.feed_layouts(spec.system, feed)
+    if not (keys := merge_key(spec, warehouse.table(name), feed, findings, source.feed_key(spec.table), layouts)):
         return None
-    # With these in place the columns stay the same, which makes switching to the merged rows atomic.
+    # With these in place the columns stay the same, so switching to the merged rows only moves folders.
     warehouse.ensure_columns(name, feed.select(CHANGE_TS).schema)
     extend_table(warehouse, name)
-    stored, feed = warehouse.table(name), feed.filter(F.col(ARRIVED_TS) < time_literal(load_ts)) if replay else feed
-    # Marks are kept per system, also where a policy leaves that column out or the source has none.
-    target, feed = (r if SYSTEM in r.columns else r.withColumn(SYSTEM, F.lit(spec.system)) for r in (stored, feed))
-    merged = load_delta(target, feed, keys, load_ts, row_cap=row_cap)
-    files = warehouse.write(merged.select(*map(quoted, stored.columns)), warehouse.buckets_of(name))
-    warehouse.attach(name, files)
-    return files
+
+    if replay:
+        feed = feed.filter(F.col(ARRIVED_TS) < time_literal(load_ts))
+    if (mark := warehouse.mark_of(name)) is not None:
+        feed = feed.filter(F.col(CHANGE_TS) >= mark - F.lit(LOOKBACK))
+        now = local_table(warehouse.spark, [(load_ts,)], "now timestamp_ntz")
+        for (ahead,) in now.filter(mark > F.col("now")).select(mark.cast("string")).collect():
+            findings.add(spec.system, spec.table, Status.FUTURE_MARK, f"changes before {ahead} are skipped")
+    merge = delta_merge(warehouse.table(name), feed, keys, load_ts, row_cap)
+    try:
+        return _store_merge(warehouse, name, merge) if merge.count else None
+    finally:
+        merge.release()
 
 
 def merge_key(
-    spec: TableSpec, stored: DataFrame, feed: DataFrame, findings: Findings, feed_key: Sequence[str] = ()
+    spec: TableSpec,
+    stored: DataFrame,
+    feed: DataFrame,
+    findings: Findings,
+    feed_key: Sequence[str] = (),
+    layouts: Layouts | None = None,
 ) -> tuple[str, ...]:
     """The key by which ``feed`` is merged into one system's table; empty, and reported, if that would harm it."""
     if not (keys := _whole_key(feed_key, spec, stored, feed)):
         findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs the whole key and a change time")
         return ()
-    try:
-        require_columns(feed, stored.columns)
-    except SchemaError as error:
-        findings.add(spec.system, spec.table, Status.MISSING_COLUMN, str(error))
-        return ()
-    return keys
+    return () if findings.has_drifted(spec, drifts(layouts or {}, feed.schema, stored.schema)) else keys
+
+
+def _store_merge(warehouse: Warehouse, name: str, merge: Merge) -> Files:
+    (buckets, period), changed = warehouse.layout_of(name), None
+    if period and not warehouse.is_streamed(name):
+        coming_and_going = (merge.applied, merge.replaced(warehouse.table(name)))
+        changed = periods_in(union_all(rows.select(quoted(period)) for rows in coming_and_going), period)
+    files = warehouse.write(merge.into(warehouse.table(name, changed), buckets), buckets, period, changed)
+    warehouse.attach(name, files)
+    return files
+
+
+def _has_taken_changes(stored: DataFrame) -> bool:
+    return {CHANGE_TS, DML_FLAG} <= set(stored.columns) and not stored.filter(F.col(DML_FLAG).isNotNull()).isEmpty()
+
+
+def _period(spec: TableSpec, loaded: DataFrame) -> str | None:
+    if spec.policy.period and dict(loaded.dtypes).get(spec.policy.period) != "date":
+        raise RuleError(f"{spec.policy.period} is no landed date column, so it cannot divide the table by month")
+    return spec.policy.period
 
 
 def _inputs(source: Source, spec: TableSpec, findings: Findings) -> tuple[DataFrame, DataFrame | None] | None:

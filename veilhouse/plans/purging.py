@@ -1,6 +1,6 @@
 """Step 4: deleting aged and out-of-scope rows, or only counting them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from itertools import product
@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilhouse.conventions import SYSTEM, landing_name
+from veilhouse.frames import union_all
 from veilhouse.functions.horizons import Horizons
+from veilhouse.functions.sql import quoted
+from veilhouse.operators.ageing import due_periods
 from veilhouse.operators.retention import (
     RowRule,
     Rule,
     ScriptRule,
     Tables,
-    apply_retention,
-    has_hits,
     missing_delete_filters,
     purge_preview,
     purge_sequence,
@@ -25,6 +26,7 @@ from veilhouse.operators.retention import (
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.session import in_parallel
 from veilhouse.sources.base import Snapshots
+from veilhouse.sources.periods import period_of, periods_in
 from veilhouse.sources.scratch import local_table
 from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
@@ -72,30 +74,34 @@ class Retention:
         All survivors are written before any table is switched, and children are switched before
         their parents. So after a crash no child has lost the parent that would have deleted it.
         Scripts that delete from other tables than their own run last, one after the other.
+
+        Of a table that is divided by month, months that are wholly due are dropped unread, and only
+        those that lose some of their rows are rewritten.
         """
         written: dict[tuple[str, str], Files] = {}
+        scripted = {spec.system for spec, rules in self._rules.items() if _reaches_out(rules)}
+        for name in {landing_name(table, spec.system) for spec in self._rules for table in self._tables[spec.system]}:
+            warehouse.finish_switch(name)
 
-        def write_survivors(spec: TableSpec) -> None:
-            tables, rules, name = self._tables[spec.system], self._rules[spec], landing_name(spec.table, spec.system)
+        def write_table(spec: TableSpec) -> None:
+            tables, name = self._tables[spec.system], landing_name(spec.table, spec.system)
             with self._findings.watching_rules(spec):
                 self._findings.check_link(spec, tables[spec.table], tables.get(spec.parent_table))
-                if _reaches_out(rules):
-                    written.update(self._run_script(warehouse, spec, written))
-                # Behind a streamed table lie older versions of its rows, which may be due even if no current one is.
-                elif has_hits(tables, spec.table, rules) or warehouse.is_streamed(name):
-                    survivors = apply_retention(tables, spec.table, rules)
-                    written[spec.system, spec.table] = _write_like(warehouse, name, survivors, rules)
-
-        last = [spec for spec, rules in self._rules.items() if _reaches_out(rules)]
-        in_parallel(warehouse.spark, write_survivors, [spec for spec in self._rules if spec not in last])
-        for spec in last:
-            write_survivors(spec)
+                if files := _purge_table(warehouse, name, tables, spec.table, self._rules[spec]):
+                    written[spec.system, spec.table] = files
+
+        in_parallel(warehouse.spark, write_table, [spec for spec in self._rules if spec.system not in scripted])
+        for files in in_parallel(warehouse.spark, lambda system: self._purge_together(warehouse, system), scripted):
+            written |= files
         for system, table in sorted(written, key=lambda key: self._ancestor_count(*key), reverse=True):
             warehouse.attach(landing_name(table, system), written[system, table])
         return {landing_name(table, system): files for (system, table), files in written.items()}
 
     def preview(self, spark: SparkSession) -> DataFrame:
-        """How many rows each rule would delete. No table is touched."""
+        """How many rows each rule would delete. No table is touched.
+
+        What a script deletes from another table is listed under that table, as the rule 'other of <its own table>'.
+        """
         return self._count_hits(spark, self._rules)
 
     def forecast(self, spark: SparkSession, days: Sequence[date]) -> DataFrame:
@@ -112,8 +118,7 @@ class Retention:
 
     def audit(self, warehouse: Warehouse) -> None:
         """Append the preview's counts to the lasting audit table, under the as-of day."""
-        counts = self.preview(warehouse.spark).drop("table_rows")
-        warehouse.append(AUDIT_TABLE, counts.select(F.lit(self._horizons.as_of).alias("as_of"), "*").coalesce(1))
+        append_audit(warehouse, self.preview(warehouse.spark).drop("table_rows"), self._horizons.as_of)
 
     def _count_hits(self, spark: SparkSession, rules: Mapping[TableSpec, Sequence[Rule]]) -> DataFrame:
         """Tables are counted by separate, concurrent jobs, each of which returns one row per rule.
@@ -123,29 +128,43 @@ class Retention:
         counts = []
 
         def count_table(spec: TableSpec) -> None:
+            tables, found = self._tables[spec.system], []
+            scripts = [rule for rule in rules[spec] if isinstance(rule, ScriptRule)]
             with self._findings.watching_rules(spec):
-                per_rule = purge_preview(self._tables[spec.system], spec.table, rules[spec]).collect()
-                counts.extend([(spec.system, spec.table, *row) for row in per_rule])
+                if others := [rule for rule in rules[spec] if rule not in scripts]:
+                    found += [(spec.table, *row) for row in purge_preview(tables, spec.table, others).collect()]
+                for script in scripts:
+                    for table, *figures in script.preview(tables).collect():
+                        name = script.name if table == spec.table else f"{script.name} of {spec.table}"
+                        found.append((table, name, *figures))
+                counts.extend([(spec.system, *row) for row in found])
 
         in_parallel(spark, count_table, rules)
         return local_table(spark, sorted(counts), _PREVIEW)
 
-    def _run_script(
-        self, warehouse: Warehouse, spec: TableSpec, written: Mapping[tuple[str, str], Files]
-    ) -> dict[tuple[str, str], Files]:
-        """Apply a table's rules, the last of which is a script, to what the purge has left so far."""
-        system, (*rules, script) = spec.system, self._rules[spec]
-        unpurged = self._tables[system]
-        current = dict(unpurged) | {
-            table: warehouse.spark.read.schema(files.schema).parquet(files.folder)
-            for (of_system, table), files in written.items()
-            if of_system == system
-        }
-        current[spec.table] = apply_retention({**unpurged, spec.table: current[spec.table]}, spec.table, rules)
-        survivors, _ = purge_sequence(current, script.statements_on(current))
+    def _purge_together(self, warehouse: Warehouse, system: str) -> dict[tuple[str, str], Files]:
+        """Write the survivors of a system in which a script reaches out. Each table is written once, at the end."""
+        unpurged, current = self._tables[system], dict(self._tables[system])
+        deleted: dict[str, list[DataFrame]] = {}
+        specs = (spec for spec in self._rules if spec.system == system)
+        for spec in sorted(specs, key=lambda spec: _reaches_out(self._rules[spec])):
+            rules, statements = list(self._rules[spec]), []
+            with self._findings.watching_rules(spec):
+                self._findings.check_link(spec, unpurged[spec.table], unpurged.get(spec.parent_table))
+                if _reaches_out(rules):
+                    statements = rules.pop().statements_on(current)
+                own, hits = purge_sequence({**unpurged, spec.table: current[spec.table]}, rules)
+                reached, more_hits = purge_sequence(current | own, statements)
+                # Counting judges every row, so a rule that fails on some value does so before it takes effect.
+                lost = [(rule.table, rows) for rule, rows in zip(rules + statements, hits + more_hits) if rows.count()]
+                current |= own | reached
+                for table, rows in lost:
+                    deleted.setdefault(table, []).append(rows)
+        streamed = [table for table in current if warehouse.is_streamed(landing_name(table, system))]
+        due = {table: [] for table in streamed if current[table] is not unpurged[table]} | deleted
         return {
-            (system, table): _write_like(warehouse, landing_name(table, system), rows, [script])
-            for table, rows in survivors.items()
+            (system, table): write_survivors(warehouse, landing_name(table, system), current[table], hits)
+            for table, hits in due.items()
         }
 
     def _ancestor_count(self, system: str, table: str) -> int:
@@ -157,6 +176,11 @@ class Retention:
         return len(ancestors)
 
 
+def append_audit(warehouse: Warehouse, counts: DataFrame, as_of: date) -> None:
+    """Add a ``row_count`` per system, table and rule to the audit table."""
+    warehouse.append(AUDIT_TABLE, counts.select(F.lit(as_of).alias("as_of"), "*").coalesce(1))
+
+
 def purge_stored(warehouse: Warehouse, names: Mapping[str, str], rules: Sequence[Rule]) -> list[DataFrame]:
     """Run rules in order on stored tables, and return the rows that each one deleted.
 
@@ -164,22 +188,69 @@ def purge_stored(warehouse: Warehouse, names: Mapping[str, str], rules: Sequence
 
     :param names: the stored table behind each logical name that the rules use.
     """
+    for name in names.values():
+        warehouse.finish_switch(name)
     survivors, deleted = purge_sequence({table: warehouse.table(name) for table, name in names.items()}, rules)
 
-    def write_survivors(table: str) -> Files:
-        return _write_like(warehouse, names[table], survivors[table], [rule for rule in rules if rule.table == table])
+    def write_table(table: str) -> Files:
+        own = [(rule, hits) for rule, hits in zip(rules, deleted) if rule.table == table]
+        is_mixed = not all(isinstance(rule, RowRule) for rule, _ in own)
+        return write_survivors(warehouse, names[table], survivors[table], [hits for _, hits in own], is_mixed)
 
-    for table, files in zip(survivors, in_parallel(warehouse.spark, write_survivors, survivors)):
+    for table, files in zip(survivors, in_parallel(warehouse.spark, write_table, survivors)):
         warehouse.attach(names[table], files)
     return deleted
 
 
+def write_survivors(
+    warehouse: Warehouse, name: str, survivors: DataFrame, deleted: Sequence[DataFrame], is_mixed: bool = True
+) -> Files:
+    """Write a table's survivors in its layout: all of them, or those of the months that have ``deleted`` rows.
+
+    :param is_mixed: whether a join may have taken the rows out of their buckets.
+    """
+    period = _divided_by(warehouse, name)
+    return _write_like(warehouse, name, survivors, is_mixed, _periods_of(deleted, period) if period else None)
+
+
+def _purge_table(warehouse: Warehouse, name: str, tables: Tables, table: str, rules: Sequence[Rule]) -> Files | None:
+    """Write what a table's own rules leave of it; None if they delete nothing."""
+    conditions = (text for rule in rules if isinstance(rule, RowRule) for text in rule.conditions)
+    filters = RowRule("any", table, tuple(conditions))
+    joins = [at for at, rule in enumerate(rules) if not isinstance(rule, RowRule)]
+    if period := _divided_by(warehouse, name):
+        # A condition that Spark rejects fails here, even if no month would have to be read for it.
+        filters.apply(tables)
+        stored = warehouse.periods(name)
+        aged, on_the_boundary = due_periods(warehouse.spark, table, period, stored, filters.conditions)
+        rows = warehouse.table(name, stored.keys() - aged if joins else on_the_boundary)
+        survivors, deleted = purge_sequence({**tables, table: rows}, rules)
+        changed = aged | _periods_of(deleted, period)
+        return _write_like(warehouse, name, survivors[table], bool(joins), changed) if changed else None
+
+    survivors, deleted = purge_sequence(tables, rules)
+    # Behind a streamed table lie older versions of its rows, which may be due even if no current one is.
+    if not warehouse.is_streamed(name):
+        if filters.apply(tables).hits.isEmpty() and all(deleted[at].isEmpty() for at in joins):
+            return None
+    return _write_like(warehouse, name, survivors[table], bool(joins), None)
+
+
 def _reaches_out(rules: Sequence[Rule]) -> bool:
     return any(isinstance(rule, ScriptRule) and rule.reaches_out for rule in rules)
 
 
-def _write_like(warehouse: Warehouse, name: str, survivors: DataFrame, rules: Sequence[Rule]) -> Files:
-    """Write a table's survivors in its buckets, if it has any. Only a rule with a join can have mixed them."""
-    buckets = warehouse.buckets_of(name)
-    is_mixed = buckets and not all(isinstance(rule, RowRule) for rule in rules)
-    return warehouse.write(buckets.arrange(survivors) if is_mixed else survivors, buckets)
+def _divided_by(warehouse: Warehouse, name: str) -> str | None:
+    return None if warehouse.is_streamed(name) else warehouse.layout_of(name)[1]
+
+
+def _periods_of(parts: Sequence[DataFrame], period: str) -> set[int]:
+    return periods_in(union_all(rows.select(quoted(period)) for rows in parts), period)
+
+
+def _write_like(
+    warehouse: Warehouse, name: str, survivors: DataFrame, is_mixed: bool, only: Collection[int] | None
+) -> Files:
+    buckets, period = warehouse.layout_of(name)
+    rows = survivors if only is None else survivors.filter(period_of(period).isin(list(only)))
+    return warehouse.write(buckets.arrange(rows) if buckets and is_mixed else rows, buckets, period, only)

@@ -4,6 +4,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from veilhouse.sources.footers import Layouts
+from veilhouse.specs import TableSpec
+
 
 class Snapshots(Protocol):
     """Tables, addressed by system and logical table name."""
@@ -23,3 +26,12 @@ class Source(Snapshots, Protocol):
 
     def feed_key(self, table: str) -> tuple[str, ...]:
         """The key that the feed's changes refer to; empty if only the catalog can tell."""
+
+    def expects_feed(self, system: str, table: str) -> bool:
+        """Whether the table is meant to take changes, so that a missing feed is a fault."""
+
+    def feed_layouts(self, system: str, feed: DataFrame) -> Layouts:
+        """The layouts of the files from which the system's ``changes`` are read; none if they come from no files."""
+
+    def linked(self, spec: TableSpec) -> DataFrame | None:
+        """The snapshot's rows that have a wanted parent by a bound spec; None if the source cannot tell that itself."""

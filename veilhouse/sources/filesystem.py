@@ -1,5 +1,7 @@
 """The few folder operations that Spark has no Python API for, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Folder:
     """A folder on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,3 +41,16 @@ class Folder:
     def subfolders(self) -> list[str]:
         """Names of the folders directly inside this one."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path) if entry.isDirectory()]
+
+    def read_text(self, name: str) -> str | None:
+        """The contents of a small file in this folder; None if it is not there."""
+        file = self._jvm.org.apache.hadoop.fs.Path(self._path, name)
+        if not self._system.exists(file):
+            return None
+        with closing(self._system.open(file)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make ``text`` the contents of a small file in this folder."""
+        with closing(self._system.create(self._jvm.org.apache.hadoop.fs.Path(self._path, name))) as stream:
+            stream.write(text.encode())

@@ -1,10 +1,13 @@
 """Tables kept as files in folders."""
 
+import re
 import threading
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote, unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +15,9 @@ from pyspark.sql.types import StructType
 from veilhouse.conventions import SYSTEM
 from veilhouse.errors import SchemaError
 from veilhouse.sources.filesystem import Folder
+from veilhouse.sources.footers import Layouts, layouts_of
 from veilhouse.sources.schemas import CONTROL_TABLES, FIXED_SCHEMAS
+from veilhouse.specs import TableSpec
 
 # Unless it is given another, the feed of a table is called like the table, followed by this.
 FEED_SUFFIX = "_history"
@@ -29,12 +34,18 @@ class Feed:
 PURCHASING_FEEDS = {"doc_headers": Feed("doc_history"), "doc_lines": Feed("line_history")}
 
 
+def own_table(system: str, table: str) -> str:
+    """The name, within a source's folder, of a table that one system delivers by itself."""
+    return f"{SYSTEM}={quote(system, safe='')}/{table}"
+
+
 class FolderSource:
     """Reads ``<folder>/<table>.<format>``, a file or folder with the rows of all systems.
 
     Loads take columns and types from the files. Reading one system is a pushed-down filter, which prunes
     whole partitions if a table is partitioned by ``source_system``. A table without that column, such as
-    the bot list, belongs to every system.
+    the bot list, belongs to every system. A system may also deliver a table by itself, with its own columns,
+    as ``<folder>/source_system=<system>/<table>.<format>``, which then comes first.
 
     :param folder: one folder, or a list of them in which the first that has a table counts.
     :param tables: the only tables that may be loaded; by default all that are there.
@@ -97,25 +108,53 @@ class FolderSource:
         return self._feeds.get(table, Feed(table + FEED_SUFFIX))
 
     def offers(self, system: str, table: str) -> bool:
-        return table not in CONTROL_TABLES and (self._tables is None or table in self._tables) and self.has(table)
+        is_loadable = table not in CONTROL_TABLES and (self._tables is None or table in self._tables)
+        return is_loadable and self.has(self._name_for(system, table))
 
     def snapshot(self, system: str, table: str) -> DataFrame:
-        rows = self.stored(table)
-        return rows.filter(F.col(SYSTEM) == system) if SYSTEM in rows.columns else rows
+        rows = self.stored(name := self._name_for(system, table))
+        if SYSTEM in rows.columns:
+            return rows.filter(F.col(SYSTEM) == system)
+        return rows if name == table else rows.withColumn(SYSTEM, F.lit(system))
 
     def changes(self, system: str, table: str) -> DataFrame | None:
+        """A folder without any file is no feed."""
         feed = self.feed_of(table).table
-        return self.snapshot(system, feed) if self.has(feed) else None
+        try:
+            return self.snapshot(system, feed) if self.has(self._name_for(system, feed)) else None
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
 
     def feed_key(self, table: str) -> tuple[str, ...]:
         return self.feed_of(table).key
 
+    def expects_feed(self, system: str, table: str) -> bool:
+        return table in self._feeds
+
+    def feed_layouts(self, system: str, feed: DataFrame) -> Layouts:
+        """Files in the partition folders of other systems do not count."""
+
+        def is_own(uri: str) -> bool:
+            owner = re.search(f"/{SYSTEM}=([^/]*)/", unquote(uri))
+            return owner is None or unquote(owner[1]) == system
+
+        files = filter(is_own, feed.inputFiles()) if self.file_format == "parquet" else ()
+        return layouts_of(self.spark, list(files), feed.schema)
+
+    def linked(self, spec: TableSpec) -> None:
+        return None
+
+    def _name_for(self, system: str, table: str) -> str:
+        return own_table(system, table) if self.has(own_table(system, table)) else table
+
     @cached_property
     def _folder_of(self) -> dict[str, str]:
-        ending = f".{self.file_format}"
-        return {
-            name.removesuffix(ending): folder
-            for folder in reversed(self._folders)
-            for name in Folder(self.spark, folder).entries()
-            if name.endswith(ending)
-        }
+        ending, found = f".{self.file_format}", {}
+        for folder in reversed(self._folders):
+            names = Folder(self.spark, folder).entries()
+            for own in [name for name in names if name.startswith(f"{SYSTEM}=")]:
+                names += [f"{own}/{name}" for name in Folder(self.spark, f"{folder}/{own}").entries()]
+            found |= {name.removesuffix(ending): folder for name in names if name.endswith(ending)}
+        return found

@@ -4,23 +4,29 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from veilhouse.conventions import BASE_SUFFIX, PENDING_SUFFIX, PREVIOUS_SUFFIX, STAGED_SUFFIX, SYSTEM
+from veilhouse.conventions import BASE_SUFFIX, CHANGE_TS, PENDING_SUFFIX, PREVIOUS_SUFFIX, STAGED_SUFFIX, SYSTEM
 from veilhouse.errors import VeilhouseError
 from veilhouse.functions.sql import literal, quoted, quoted_list
 from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.filesystem import Folder
+from veilhouse.sources.periods import PERIOD, period_of
 from veilhouse.sources.scratch import scratch_folder
+from veilhouse.sources.summaries import Summary, newest_change
 
 NAME_PROPERTY = "veilhouse.name"
 BUCKETS_PROPERTY = "veilhouse.buckets"
+PERIOD_PROPERTY = "veilhouse.period"
+
+# While a table's periods are being moved to a new folder, one by one, this property names it.
+SWITCH_PROPERTY = "veilhouse.switching_to"
 
 
 class ObjectType(StrEnum):
@@ -32,12 +38,17 @@ class ObjectType(StrEnum):
 
 @dataclass(frozen=True)
 class Files:
-    """A folder of Parquet files that a table can show, with the number of its ``rows`` if it was just written."""
+    """A folder of Parquet files that a table can show.
+
+    :param rows: how many rows the table then has, if that is known from writing them.
+    :param period: the date column by whose months the files are divided into subfolders, if any.
+    """
 
     folder: str
     schema: StructType
     buckets: Buckets | None = None
     rows: int | None = None
+    period: str | None = None
 
 
 class Warehouse:
@@ -45,8 +56,9 @@ class Warehouse:
 
     New contents are always written to a new folder, and only then does the catalog entry move.
     So a failed write leaves the old table readable, a table can be rebuilt from itself, running
-    readers are not disturbed, and no swap ever moves data. Files are never deleted here:
-    ``retired_folders`` lists the ones that the storage's own clean-up can take.
+    readers are not disturbed, and no swap ever moves data. A table that is divided by month is
+    one of Spark's partitioned tables, and only the partitions that change are written and moved.
+    Replaced files stay until ``erase_retired`` or the storage's own clean-up takes them.
 
     Names keep their spelling, although Spark's catalog folds case and rejects most punctuation.
     """
@@ -57,6 +69,7 @@ class Warehouse:
         self.location = str(location).rstrip("/")
         self._names: dict[str, str] = {}
         self._namespaces: dict[str, Warehouse] = {}
+        self._made: set[str] = set()
         if spark.catalog.databaseExists(database):
             self.objects()
         else:
@@ -94,9 +107,15 @@ class Warehouse:
         identifier = self.qualified(name).rpartition(".")[2].strip("`")
         return ObjectType.VIEW if self._identifiers("VIEWS", identifier) else ObjectType.TABLE
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a table or view. The DataFrame is not affected if the table is replaced later."""
-        return self.spark.table(self.qualified(name))
+    def table(self, name: str, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table or view, or of some ``periods`` of a table that is divided by month.
+
+        The DataFrame is not affected if an undivided table is replaced later.
+        """
+        rows = self.spark.table(self.qualified(name))
+        if periods is not None:
+            rows = rows.filter(F.col(PERIOD).isin(list(periods)))
+        return rows.drop(PERIOD) if PERIOD in rows.columns else rows
 
     def objects(self) -> dict[str, ObjectType]:
         """Everything in the database, by name."""
@@ -111,63 +130,125 @@ class Warehouse:
 
     def buckets_of(self, name: str) -> Buckets | None:
         """How a table is bucketed; None if it is not, or does not exist."""
-        stated = self._properties(self.qualified(name)).get(BUCKETS_PROPERTY) if self.exists(name) else None
-        count, *keys = json.loads(stated or "[0]")
-        return Buckets(tuple(keys), count) if count else None
+        return self.layout_of(name)[0]
+
+    def layout_of(self, name: str) -> tuple[Buckets | None, str | None]:
+        """A table's buckets and the date column that divides it, if any, also while a stream feeds it."""
+        stored = name + BASE_SUFFIX if self.is_streamed(name) else name
+        properties = self._properties(self.qualified(stored)) if self.exists(stored) else {}
+        count, *keys = json.loads(properties.get(BUCKETS_PROPERTY, "[0]"))
+        return Buckets(tuple(keys), count) if count else None, properties.get(PERIOD_PROPERTY)
+
+    def periods(self, name: str) -> dict[int, str]:
+        """The folder of each period of a table that is divided by month."""
+        state, jvm = self.spark._jsparkSession.sessionState(), self.spark._jvm
+        identifier = state.sqlParser().parseTableIdentifier(self.qualified(name))
+        listed = state.catalog().listPartitions(identifier, jvm.scala.Option.empty())
+        return {
+            int(partition.spec().apply(PERIOD)): jvm.org.apache.hadoop.fs.Path(partition.location()).toString()
+            for partition in jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
+        }
+
+    def mark_of(self, name: str) -> Column | None:
+        """The newest change time in a table, as a constant; None if it has none.
+
+        It is taken from the summaries of the table's folders. Only a table that lacks them is read.
+        """
+        if self.type_of(name) is ObjectType.VIEW:
+            parts = None
+        elif self.layout_of(name)[1]:
+            parts = [folder.rsplit("/", 1) for folder in self.periods(name).values()]
+        else:
+            parts = [(self._folder_of(name), "")]
+        known = {write: Summary.read(self.spark, write).marks for write in {write for write, _ in parts or ()}}
+        rows = self.table(name)
+        if parts is not None and all(part in known[write] for write, part in parts):
+            marks = {known[write][part] for write, part in parts}
+        else:
+            marks = set(rows.agg(newest_change(rows)).first())
+        marks = sorted(marks - {None})
+        return F.expr(f"array_max(CAST({literal(marks)} AS array<{dict(rows.dtypes)[CHANGE_TS]}>))") if marks else None
 
     def attach(self, name: str, files: Files) -> None:
         """Make ``name`` a table over existing Parquet files, which are neither copied nor changed.
 
-        If the table exists with the same columns and buckets, this is a single, atomic catalog update.
-        If a stream has fed it, the parts that held its rows are dropped.
+        If the table exists with the same columns and layout, this is a single, atomic catalog update, or one for
+        each period that the files replace. If a stream has fed it, the parts that held its rows are dropped.
         """
-        columns, buckets = files.schema.toNullable().toDDL(), files.buckets
+        columns, layout = files.schema.toNullable().toDDL(), (files.buckets, files.period)
         is_table = self.type_of(name) is ObjectType.TABLE
-        if is_table and (self.table(name).schema.toDDL(), self.buckets_of(name)) == (columns, buckets):
+        if not (is_table and (self.table(name).schema.toDDL(), self.layout_of(name)) == (columns, layout)):
+            self._create(name, files)
+        elif not files.period:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(files.folder)}")
+        if files.period:
+            self.finish_switch(name)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET {_clause({SWITCH_PROPERTY: files.folder})}")
+            self.finish_switch(name)
+
+    def finish_switch(self, name: str) -> None:
+        """Move the rest of a table's periods, if a crash has left some moved and others not.
+
+        Every writer does this before it reads the table, whose mark could otherwise pass changes that it lacks.
+        """
+        if not (folder := self.exists(name) and self._properties(self.qualified(name)).get(SWITCH_PROPERTY)):
             return
-        clustering = f"CLUSTERED BY ({quoted_list(buckets.columns)}) INTO {buckets.count} BUCKETS" if buckets else ""
-        was_streamed = self.is_streamed(name)
-        self.drop(name)
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {clustering} "
-            f"LOCATION {literal(files.folder)} {_properties_clause(name, buckets)}"
-        )
-        if was_streamed:
-            self._drop_parts(name)
+        summary, current = Summary.read(self.spark, folder), self.periods(name)
+        written = {int(part.partition("=")[2]): f"{folder}/{part}" for part in summary.marks}
+        emptied = set(current if summary.replaces is None else summary.replaces) & (current.keys() - written)
+        alter = f"ALTER TABLE {self.qualified(name)}"
+        if added := [f"PARTITION ({PERIOD} = {p}) LOCATION {literal(written[p])}" for p in written.keys() - current]:
+            self.spark.sql(f"{alter} ADD {' '.join(added)}")
+        for period in written.keys() & current:
+            self._move_period(name, period, written[period])
+        if emptied:
+            self.spark.sql(f"{alter} DROP {', '.join(f'PARTITION ({PERIOD} = {period})' for period in emptied)}")
+        self.spark.sql(f"{alter} UNSET TBLPROPERTIES ({literal(SWITCH_PROPERTY)})")
 
     def is_streamed(self, name: str) -> bool:
         """Whether ``name`` is the view that a stream keeps in front of a table's parts."""
         return self.exists(name + BASE_SUFFIX) and self.type_of(name) is ObjectType.VIEW
 
-    def write(self, rows: DataFrame, buckets: Buckets | None = None) -> Files:
-        """Write rows to a new folder that no table shows yet.
+    def write(
+        self,
+        rows: DataFrame,
+        buckets: Buckets | None = None,
+        period: str | None = None,
+        replaces: Collection[int] | None = None,
+    ) -> Files:
+        """Write rows to a new folder that no table shows yet, with a summary of their newest change time.
 
         A task writes a file for every bucket that it has rows of. So rows for ``buckets`` should be
         arranged by them, as they still are after a filter or an upsert of a bucketed table.
+
+        :param period: a date column by whose months to divide the files.
+        :param replaces: the only periods that the rows are to replace, which include all of their own.
         """
-        folder, counted = self._new_folder(), Observation()
-        rows = rows.observe(counted, F.count("*").alias("rows"))
-        if buckets is None:
-            rows.write.parquet(folder)
-        else:
-            # Spark only buckets what is saved as a table. Dropping an external one leaves its files.
-            carrier = f"writing_{uuid.uuid4().hex}"
-            writer = rows.write.bucketBy(buckets.count, *buckets.columns)
-            writer.saveAsTable(self.qualified(carrier), "parquet", path=folder)
-            self.drop(carrier)
-        return Files(folder, rows.schema, buckets, counted.get["rows"])
-
-    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        folder, schema, observed = self._new_folder(), rows.schema, Observation()
+        figures = F.count("*").alias("rows"), newest_change(rows).alias("mark")
+        if not period:
+            self._save(rows.observe(observed, *figures).write, folder, buckets)
+            Summary({"": observed.get["mark"]}).write(self.spark, folder)
+            return Files(folder, schema, buckets, observed.get["rows"])
+
+        divided = rows.withColumn(PERIOD, period_of(period))
+        arranged = divided if buckets else divided.hint("rebalance", PERIOD)
+        self._save(arranged.write.partitionBy(PERIOD), folder, buckets)
+        per_period = self.spark.read.schema(divided.schema).parquet(folder).groupBy(PERIOD).agg(*figures).collect()
+        marks = {f"{PERIOD}={number}": mark for number, _, mark in per_period}
+        Summary(marks, None if replaces is None else sorted(replaces)).write(self.spark, folder)
+        return Files(folder, schema, buckets, sum(row.rows for row in per_period) if replaces is None else None, period)
+
+    def replace(
+        self, name: str, rows: DataFrame, buckets: Buckets | None = None, period: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the contents of a table, and return it as stored."""
-        self.attach(name, self.write(rows, buckets))
+        self.attach(name, self.write(rows, buckets, period))
         return self.table(name)
 
-    def create_empty(self, name: str, schema: StructType) -> None:
+    def create_empty(self, name: str, schema: StructType, buckets: Buckets | None = None) -> None:
         """Make ``name`` a table without rows."""
-        folder = self._new_folder()
-        Folder(self.spark, folder).create()
-        self.attach(name, Files(folder, schema))
+        self.attach(name, Files(self._empty_folder(), schema, buckets))
 
     def replace_by_system(
         self, name_of: Callable[[str], str], rows: DataFrame, systems: Iterable[str] = ()
@@ -195,6 +276,8 @@ class Warehouse:
         if not self.exists(name):
             self.replace(name, rows)
             return
+        if CHANGE_TS in rows.columns:
+            Summary({}).write(self.spark, self._folder_of(name))
         # The rows of a micro-batch belong to another session, with its own cache of table locations.
         rows.sparkSession.catalog.refreshTable(self.qualified(name))
         rows.select(*map(quoted, self.table(name).columns)).write.insertInto(self.qualified(name))
@@ -226,16 +309,14 @@ class Warehouse:
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a lasting view. A ``SELECT *`` follows later changes to the columns."""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} {_properties_clause(name)} WITH SCHEMA EVOLUTION AS {query}"
-        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {_named(name)} WITH SCHEMA EVOLUTION AS {query}")
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a table or view another name, in place of whatever had it. No file moves."""
         object_type = self.type_of(name) or ObjectType.TABLE
         self.drop(new_name)
         self.spark.sql(f"ALTER {object_type} {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
-        self.spark.sql(f"ALTER {object_type} {self.qualified(new_name)} SET {_properties_clause(new_name)}")
+        self.spark.sql(f"ALTER {object_type} {self.qualified(new_name)} SET {_named(new_name)}")
 
     def drop(self, name: str) -> None:
         """Take a table or view out of the catalog, if it is there."""
@@ -257,7 +338,9 @@ class Warehouse:
         prefix = f"{self.database}-"
         writes = [name for name in Folder(self.spark, self.location).subfolders() if name.startswith(prefix)]
         tables = [name for name, object_type in self.objects().items() if object_type is ObjectType.TABLE]
-        shown = {prefix + self._folder_of(name).rpartition(f"/{prefix}")[2] for name in tables}
+        divided = [name for name in tables if self.layout_of(name)[1]]
+        folders = [*map(self._folder_of, tables), *(part for name in divided for part in self.periods(name).values())]
+        shown = {prefix + folder.rpartition(f"/{prefix}")[2] for folder in folders}
         if writes and not any(folder.partition("/")[0] in writes for folder in shown):
             raise VeilhouseError(f"no table of {self.database} lies in {self.location}; is this the right metastore?")
 
@@ -268,12 +351,54 @@ class Warehouse:
             retired += [write] if unused == parts else unused
         return sorted(f"{self.location}/{folder}" for folder in retired)
 
+    def erase_retired(self) -> None:
+        """Delete those ``retired_folders`` that this object has written itself. Nobody may still be reading them."""
+        for folder in self.retired_folders():
+            if folder in self._made or folder.rpartition("/")[0] in self._made:
+                Folder(self.spark, folder).remove()
+
+    def _create(self, name: str, files: Files) -> None:
+        columns, buckets, was_streamed = files.schema.toNullable().toDDL(), files.buckets, self.is_streamed(name)
+        properties, clauses = {NAME_PROPERTY: name}, []
+        if files.period:
+            properties[PERIOD_PROPERTY] = files.period
+            clauses.append(f"PARTITIONED BY ({PERIOD} int)")
+        if buckets:
+            properties[BUCKETS_PROPERTY] = json.dumps([buckets.count, *buckets.keys])
+            clauses.append(f"CLUSTERED BY ({quoted_list(buckets.columns)}) INTO {buckets.count} BUCKETS")
+        clauses.append(f"LOCATION {literal(self._empty_folder() if files.period else files.folder)}")
+        self.drop(name)
+        table = f"{self.qualified(name)} ({columns})"
+        self.spark.sql(f"CREATE TABLE {table} USING parquet {' '.join(clauses)} {_clause(properties)}")
+        if was_streamed:
+            self._drop_parts(name)
+
+    def _save(self, writer: DataFrameWriter, folder: str, buckets: Buckets | None) -> None:
+        if buckets is None:
+            writer.parquet(folder)
+            return
+        # Spark only buckets what is saved as a table. Dropping an external one leaves its files.
+        carrier = f"writing_{uuid.uuid4().hex}"
+        writer.bucketBy(buckets.count, *buckets.columns).saveAsTable(self.qualified(carrier), "parquet", path=folder)
+        self.drop(carrier)
+
+    def _move_period(self, name: str, period: int, folder: str) -> None:
+        partition = f"{self.qualified(name)} PARTITION ({PERIOD} = {period})"
+        self.spark.sql(f"ALTER TABLE {partition} SET LOCATION {literal(folder)}")
+
     def _drop_parts(self, name: str) -> None:
         for suffix in (PENDING_SUFFIX, BASE_SUFFIX):
             self.drop(name + suffix)
 
     def _new_folder(self) -> str:
-        return f"{self.location}/{self.database}-{uuid.uuid4().hex}"
+        folder = f"{self.location}/{self.database}-{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
+
+    def _empty_folder(self) -> str:
+        folder = self._new_folder()
+        Folder(self.spark, folder).create()
+        return folder
 
     def _folder_of(self, name: str) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
@@ -295,6 +420,9 @@ def _unambiguous(name: str) -> str:
     return f"{_plain(name)}_{hashlib.sha1(name.encode()).hexdigest()[:8]}"
 
 
-def _properties_clause(name: str, buckets: Buckets | None = None) -> str:
-    values = {NAME_PROPERTY: name} | ({BUCKETS_PROPERTY: json.dumps([buckets.count, *buckets.keys])} if buckets else {})
-    return f"TBLPROPERTIES ({', '.join(f'{literal(key)} = {literal(value)}' for key, value in values.items())})"
+def _named(name: str) -> str:
+    return _clause({NAME_PROPERTY: name})
+
+
+def _clause(properties: dict[str, str]) -> str:
+    return f"TBLPROPERTIES ({', '.join(f'{literal(key)} = {literal(value)}' for key, value in properties.items())})"

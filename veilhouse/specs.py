@@ -36,10 +36,15 @@ class ColumnPolicy:
 
 @dataclass(frozen=True)
 class TablePolicy:
-    """The column policies of one table, in catalog order, and its ``client`` column if that has an unusual name."""
+    """The column policies of one table, in catalog order.
+
+    :param client: its client column, if that has an unusual name.
+    :param period: a date column by whose months it is stored, if any.
+    """
 
     columns: tuple[ColumnPolicy, ...] = ()
     client: str | None = None
+    period: str | None = None
 
     @classmethod
     def of(
