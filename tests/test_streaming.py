@@ -8,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.support import NO_BROADCAST, assert_rows
+from tests.support import NO_BROADCAST, assert_rows, plan_of
 from veilhouse import Directory, MaskClass, TablePolicy
+from veilhouse.operators.changes import upsert
 from veilhouse.operators.directory import distinct_bots
 from veilhouse.operators.retention import RowRule
 from veilhouse.plans.publishing import publish_redacted
 from veilhouse.session import temporary_settings
+from veilhouse.sources.buckets import Buckets
 from veilhouse.streaming import live_table, masking, merging, monitoring
 from veilhouse.streaming.launch import Launch, read_stream
 from veilhouse.streaming.live_table import LiveTable
@@ -59,6 +61,23 @@ def test_few_pending_rows_are_compacted_without_rewriting_the_base(spark, table,
     assert set(warehouse.table(live.base).inputFiles()) == set(base.inputFiles())
 
 
+@pytest.mark.parametrize("buckets", [None, Buckets(("id",), 3)])
+def test_a_live_table_shows_what_upserts_give_and_is_read_in_its_buckets(spark, table, warehouse, buckets):
+    schema, live = "id int, version int, value string", LiveTable(warehouse, "t", ["id"], ["version"])
+    stored = [(key, version, "old") for key in (1, 2, 3, 4, None) for version in (4, 5, 5)]
+    folding = live_table.FOLD_EVERY - 1
+    batches = {0: [(1, 4, "a"), (2, 5, "a"), (9, None, "a")], folding: [(3, 6, "b")], folding + 1: [(3, 5, "c")]}
+    batches |= {folding + 2: [(None, 4, "d")], folding + 3: [(None, 5, "e")]}
+    expected = warehouse.replace("t", table(schema, *stored), buckets)
+    live.open(expected.schema)
+    for batch_id, rows in batches.items():
+        live.add(table(schema, *rows), batch_id)
+        expected = upsert(expected, table(schema, *rows), ["id"], ["version"])
+        with temporary_settings(spark, NO_BROADCAST):
+            assert_rows(warehouse.table("t"), expected)
+            assert ("Exchange" in plan_of(warehouse.table("t"))) == (buckets is None or rows[0][0] is None)
+
+
 def test_rows_purged_between_two_starts_of_a_stream_stay_purged(table, warehouse):
     live, batch = LiveTable(warehouse, "t", ["id"], ["version"]), table("id int, version int", (1, 1), (2, 1))
     live.open(batch.schema)

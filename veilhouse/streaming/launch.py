@@ -1,5 +1,6 @@
 """Starting a stream with lasting progress and disk-backed state."""
 
+import json
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from veilhouse.session import temporary_settings
+from veilhouse.sources.filesystem import Folder
 
 # State grows with the feed when nothing may be forgotten, so it must not live on the heap.
 STATE_SETTINGS = {
@@ -62,3 +64,12 @@ class Launch:
                 values["spark.sql.shuffle.partitions"] = str(self.partitions)
             with temporary_settings(spark, values):
                 return writer.start()
+
+    def parquet_files(self, stream: DataFrame, batch_id: int) -> list[str]:
+        """The files that a batch is about to read, as Spark has logged them; none unless it follows Parquet files."""
+        origin = stream._jdf.queryExecution().analyzed().collectLeaves().head()
+        if origin.nodeName() != "StreamingRelation" or origin.dataSource().className().lower() != "parquet":
+            return []
+        log = Folder(stream.sparkSession, f"{self.checkpoint}/sources/0")
+        _, *entries = (log.read_text(str(batch_id)) or log.read_text(f"{batch_id}.compact") or "\n").splitlines()
+        return [entry["path"] for entry in map(json.loads, entries) if entry.get("batchId") == batch_id]

@@ -1,7 +1,7 @@
 """A keyed table that a stream keeps current without rewriting it for every batch."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -20,20 +20,23 @@ FOLD_SHARE = 0.2
 SMALL_FILE_BYTES = 1024**2
 
 
-@dataclass(frozen=True)
+@dataclass
 class LiveTable:
-    """``name`` as the greatest row of each key in ``<name>_BASE`` and the batches in ``<name>_PENDING``.
+    """``name`` as ``<name>_BASE`` with the batches in ``<name>_PENDING`` merged in, by the rules of ``upsert``.
 
     Readers of ``name``, masked views included, see each batch as soon as it is appended, and one
     that is delivered twice changes nothing. Since pending rows are only folded into the base once
     they make up a share of it, the cost of rewriting follows the rows that the stream delivers, not
     the size of the table times the number of batches.
+
+    The pending rows are kept in the buckets of the base, if it has any. A reader then shuffles neither.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
     order_by: Sequence[str]
+    _ranks_null_keys: bool = field(default=False, init=False)
 
     @property
     def base(self) -> str:
@@ -56,48 +59,80 @@ class LiveTable:
         if warehouse.type_of(self.name) is ObjectType.TABLE:
             warehouse.drop(self.pending)
             warehouse.rename(self.name, self.base)
+        warehouse.finish_switch(self.base)
         for part in (self.base, self.pending):
             if warehouse.exists(part):
                 warehouse.ensure_columns(part, needed)
             else:
-                warehouse.create_empty(part, needed)
+                warehouse.create_empty(part, needed, warehouse.buckets_of(self.base))
             needed = warehouse.table(part).schema
-        warehouse.publish_view(self.name, self._newest_rows(needed.names))
+        self._publish(self._has_null_keys())
         return needed
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch, which has one row per key."""
-        self.warehouse.append(self.pending, rows)
+        buckets = self.warehouse.buckets_of(self.pending)
+        self.warehouse.append(self.pending, buckets.arrange(rows) if buckets else rows)
+        if not self._ranks_null_keys and self._has_null_keys():
+            self._publish(with_null_keys=True)
         if (batch_id + 1) % FOLD_EVERY == 0:
             self._tidy()
 
     def fold(self) -> None:
         """Merge the pending rows into the base. A crash in between only merges them once more."""
-        folded = self.warehouse.replace(self.base, self.warehouse.table(self.name))
-        self.warehouse.create_empty(self.pending, folded.schema)
+        buckets, period = self.warehouse.layout_of(self.base)
+        folded = self.warehouse.replace(self.base, self.warehouse.table(self.name), buckets, period)
+        self.warehouse.create_empty(self.pending, folded.schema, buckets)
 
     def _tidy(self) -> None:
         pending, base = (self.warehouse.table(part) for part in (self.pending, self.base))
+        if self.warehouse.layout_of(self.base)[1]:
+            # Spark sizes a partitioned table only once it has been told which partitions are wanted.
+            base = self.warehouse.table(self.base, self.warehouse.periods(self.base))
         if estimated_bytes(pending) >= estimated_bytes(base) * FOLD_SHARE:
             self.fold()
         elif estimated_bytes(pending) < len(pending.inputFiles()) * SMALL_FILE_BYTES:
-            self.warehouse.replace(self.pending, latest_per_key(pending, self.keys, self.order_by))
+            compacted = latest_per_key(pending, self.keys, self.order_by)
+            self.warehouse.replace(self.pending, compacted, self.warehouse.buckets_of(self.pending))
+
+    @property
+    def _is_null_key(self) -> str:
+        return " OR ".join(f"{quoted(key)} IS NULL" for key in self.keys)
+
+    def _has_null_keys(self) -> bool:
+        return not self.warehouse.table(self.pending).filter(self._is_null_key).isEmpty()
 
-    def _newest_rows(self, names: Sequence[str]) -> str:
-        """Only keys with pending rows are ranked; the rest of the base passes through an anti-join."""
+    def _publish(self, with_null_keys: bool) -> None:
+        """The base only passes through joins on plain equality, which can use its buckets or a broadcast.
+
+        Keys that hold a null would not match there. Once a change has such a key, their rows are ranked instead.
+        """
         base, pending = (self.warehouse.qualified(part) for part in (self.base, self.pending))
-        columns, keys = quoted_list(names), finest_first(self.keys)
-        same_key = " AND ".join(f"base.{key} <=> pending.{key}" for key in map(quoted, keys))
+        columns, keys = quoted_list(self.warehouse.table(self.pending).columns), finest_first(self.keys)
+        same_key = " AND ".join(f"old.{key} = new.{key}" for key in map(quoted, keys))
+        old, new = (", ".join(f"{side}.{quoted(name)}" for name in self.order_by) for side in ("old", "new"))
         newest_first = ", ".join(f"{quoted(column)} DESC NULLS LAST" for column in self.order_by)
-        return f"""
-            WITH contested AS (
-                SELECT {columns} FROM {pending}
-                UNION ALL
-                SELECT {columns} FROM {base} AS base SEMI JOIN {pending} AS pending ON {same_key}
+        by_age = f"PARTITION BY {quoted_list(keys)} ORDER BY {newest_first}"
+        is_ranked = self._is_null_key if with_null_keys else "false"
+        query = f"""
+            WITH newest AS (
+                SELECT * FROM (SELECT *, row_number() OVER ({by_age}) AS _rank FROM {pending} WHERE NOT ({is_ranked}))
+                WHERE _rank = 1
+            ), unbeaten AS (
+                SELECT * FROM {base} AS old SEMI JOIN newest AS new ON {same_key} AND struct({old}) > struct({new})
+            ), applied AS (
+                SELECT {columns} FROM newest AS new ANTI JOIN unbeaten AS old ON {same_key}
             ), ranked AS (
-                SELECT *, row_number() OVER (PARTITION BY {quoted_list(keys)} ORDER BY {newest_first}) AS _rank
-                FROM contested
+                SELECT *, row_number() OVER by_age AS _rank, first(_is_change) OVER by_age AS _change_wins FROM (
+                    SELECT {columns}, true AS _is_change FROM {pending} WHERE {is_ranked}
+                    UNION ALL
+                    SELECT {columns}, false FROM {base} WHERE {is_ranked}
+                ) WINDOW by_age AS ({by_age}, _is_change DESC)
             )
-            SELECT {columns} FROM ranked WHERE _rank = 1
+            SELECT {columns} FROM {base} AS old ANTI JOIN applied AS new ON {same_key} WHERE NOT ({is_ranked})
+            UNION ALL
+            SELECT {columns} FROM applied WHERE NOT ({self._is_null_key})
             UNION ALL
-            SELECT {columns} FROM {base} AS base ANTI JOIN {pending} AS pending ON {same_key}"""
+            SELECT {columns} FROM ranked WHERE if(_change_wins, _rank = 1, NOT _is_change)"""
+        self.warehouse.publish_view(self.name, query)
+        self._ranks_null_keys = with_null_keys

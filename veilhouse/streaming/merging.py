@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.tables import load_table_specs
 from veilhouse.conventions import BASE_SUFFIX, CHANGE_ORDER, DML_FLAG, LOAD_TS, SYSTEM, landing_name
+from veilhouse.errors import SchemaError
 from veilhouse.functions.sql import quoted, quoted_list
 from veilhouse.functions.times import time_literal, utc_now
 from veilhouse.operators.changes import latest_per_key, require_columns
@@ -20,6 +22,7 @@ from veilhouse.operators.retention import RowRule
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import merge_key
 from veilhouse.session import in_parallel
+from veilhouse.sources.footers import Layouts, drifts, layouts_of
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.streaming.launch import Launch
 from veilhouse.streaming.live_table import LiveTable
@@ -30,10 +33,19 @@ def stream_delta(
 ) -> StreamingQuery:
     """Merge ``changes`` into an existing landing table, which gains the change number and flag.
 
-    Rows of the full load have no change number, so a change of the same time beats them.
+    Rows of the full load have no change number, so a change of the same time beats them. A file
+    whose columns have drifted stops the stream before any of its batch is merged.
     """
-    require_columns(changes, warehouse.table(landing).columns if warehouse.exists(landing) else ())
-    return launch.start(warehouse.spark, changes.writeStream.foreachBatch(_merger(changes, warehouse, landing, keys)))
+    stored = warehouse.table(landing).schema if warehouse.exists(landing) else StructType()
+    require_columns(changes, stored)
+    merger = _merger(changes, warehouse, landing, keys)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if found := drifts(_layouts(changes, launch, batch_id), changes.schema, stored):
+            raise SchemaError(str(found[0]))
+        merger(batch, batch_id)
+
+    return launch.start(warehouse.spark, changes.writeStream.foreachBatch(merge))
 
 
 def stream_landed(
@@ -42,17 +54,21 @@ def stream_landed(
     """Merge the ``changes`` of one table into what runs have landed of it for the delta systems.
 
     Their masked views show each batch at once. Keys come from the catalog; a landing table that has none, or
-    has a column that the changes lack, is reported and left alone.
+    has a column that the changes lack, is reported and left alone. A file whose columns have drifted is reported
+    too, and stops the stream before any of its batch is merged. A restart takes that batch up again.
     """
-    mergers = {}
+    mergers, schemas = {}, {}
     for spec in load_table_specs(catalog, catalog.system_specs.with_delta, [table]):
         name = landing_name(table, spec.system)
         # A crash while a stream first opens a table can leave just its base.
         stored = [warehouse.table(part) for part in (name, name + BASE_SUFFIX) if warehouse.exists(part)]
         if stored and (keys := merge_key(spec, stored[0], changes, findings)):
-            mergers[spec.system] = _merger(changes, warehouse, name, keys)
+            mergers[spec.system], schemas[spec] = _merger(changes, warehouse, name, keys), stored[0].schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        layouts = _layouts(changes, launch, batch_id)
+        if sum(findings.has_drifted(spec, drifts(layouts, changes.schema, stored)) for spec, stored in schemas.items()):
+            raise SchemaError(findings[-1].detail)
         in_parallel(warehouse.spark, lambda name: mergers[name](batch.filter(F.col(SYSTEM) == name), batch_id), mergers)
 
     return launch.start(warehouse.spark, changes.writeStream.foreachBatch(merge))
@@ -78,6 +94,10 @@ def stream_retained(
     return launch.start(warehouse.spark, writer)
 
 
+def _layouts(changes: DataFrame, launch: Launch, batch_id: int) -> Layouts:
+    return layouts_of(changes.sparkSession, launch.parquet_files(changes, batch_id), changes.schema)
+
+
 def _merger(
     changes: DataFrame, warehouse: Warehouse, landing: str, keys: Sequence[str]
 ) -> Callable[[DataFrame, int], None]:
