@@ -19,7 +19,8 @@ from veilhouse.operators.retention import (
 )
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.plans.purging import Retention
-from veilhouse.session import temporary_settings
+from veilhouse.plans.scripts import REPORT, ScriptRun, audit_scripts
+from veilhouse.session import in_parallel, temporary_settings
 
 HORIZONS = Horizons(date(2025, 6, 30))
 LINK = "child.of = parent.id"
@@ -119,14 +120,78 @@ def test_subqueries_keep_the_null_rules_of_sql(spark, tables, condition, deleted
         assert_rows(hits.union(survivors), tables["child"])
 
 
-@pytest.mark.parametrize(
-    "condition", ["(of, flag) NOT IN (SELECT * FROM parent)", "EXISTS (SELECT 1 FROM parent WHERE parent.id > of)"]
-)
-def test_subqueries_that_need_a_nested_loop_are_refused(tables, condition):
+def test_any_subquery_deletes_what_spark_sql_selects(spark, tables, table):
+    def check(condition: str) -> None:
+        query = f"WITH parent AS (FROM {{parent}}), child AS (FROM {{child}}) SELECT * FROM child WHERE {condition}"
+        expected = ids(spark.sql(query, **tables))
+        spec = TableSpec("child", other_filter="true", delete_filter=condition)
+        assert ids(retention_rules(spec)[0].apply(tables).hits) == expected, condition
+
+    tables["parent"] = tables["parent"].union(table("id int, status string", (None, "R"), (2, "A")))
+    tables["child"] = tables["child"].union(table(tables["child"].schema, (8, None, 1, "O"), (9, None, 1, "Z")))
+    conditions = [
+        "of IN (SELECT id FROM parent WHERE status = 'F')",
+        "NOT (of IN (SELECT id FROM parent WHERE id > 1))",
+        "lower(flag) || '😀' NOT /* a /* nested */ comment, isn't it */ IN "
+        "(SELECT lower(status) || '😀' FROM parent WHERE id < 3)",
+        "(of, flag) NOT IN (SELECT * FROM parent)",
+        "NOT ((of, flag) IN (SELECT bigint(id), status FROM parent) OR id = 1)",
+        "(of, flag, id) NOT IN (SELECT id, status, 1 FROM parent WHERE false)",
+        "id IN (SELECT id FROM child WHERE (of, flag) NOT IN (SELECT id, status FROM parent))",
+        "of IN (SELECT of FROM child NATURAL JOIN parent WHERE status = 'O')",
+        "EXISTS (SELECT 1 FROM parent WHERE parent.id > of)",
+        "NOT EXISTS (SELECT * FROM parent p WHERE child.of BETWEEN p.id + 1 AND p.id + 2) AND year > 1999",
+    ]
+    with temporary_settings(spark, NO_BROADCAST):
+        in_parallel(spark, check, conditions)
+
+
+def test_a_membership_that_nulls_leave_open_is_null(tables):
+    statement = "DELETE FROM child WHERE ((of, flag) IN (SELECT * FROM parent)) IS NULL"
+    assert ids(StatementRule.parse("sql", statement).apply(tables).hits) == [5]
+
+
+def test_an_aggregate_over_a_range_of_all_rows_is_refused(tables):
+    condition = "(SELECT count(*) FROM parent WHERE parent.id > of) > 1"
     with pytest.raises(RuleError, match="give it an equality"):
         StatementRule.parse("sql", f"DELETE FROM child WHERE {condition}").apply(tables)
 
 
+def test_a_preview_of_a_script_counts_what_its_purge_removes_from_every_table(spark, tables, warehouse):
+    script = "flag = 'R' _query_ DELETE FROM parent WHERE id NOT IN (SELECT of FROM child) _query_ year < 2000"
+    stored = {name: warehouse.replace(f"{name}_S", rows) for name, rows in tables.items()}
+    spec = TableSpec("child", "S", other_filter="true", delete_filter=script)
+    retention = Retention([spec], {"S": stored}, HORIZONS, Findings())
+    assert_rows(retention.preview(spark), [("S", "child", "other", 3, 8), ("S", "parent", "other of child", 1, 4)])
+    assert {name: files.rows for name, files in retention.purge(warehouse).items()} == {"child_S": 5, "parent_S": 3}
+
+
+def test_scripts_tag_each_row_once_and_failed_ones_none(spark, tables, warehouse):
+    scripts = [
+        "flag = 'R' _query_ DELETE FROM parent WHERE id NOT IN (SELECT of FROM child) _query_ id = 3",
+        "id = 1 _query_ no_such_column",
+        "id = 1 _query_ 1 / (id - 2) > 0",
+        "1 / (id - 4) > 0.4 OR year < 2000",
+    ]
+    names = {name: f"{name}_S" for name in tables}
+    run = ScriptRun({name: warehouse.replace(names[name], rows) for name, rows in tables.items()}, Findings())
+    for number, script in enumerate(scripts):
+        run.run(number, TableSpec("child", "S", delete_filter=script))
+    run.skip(4, TableSpec("child", "S", delete_filter="true"), "not approved")
+    assert [(row[4], row[-1]) for row in run.report] == [
+        *[("done", 2), ("done", 1), ("done", 0), ("cancelled", None)],
+        *[("failed", None), ("failed", None), ("failed", None), ("done", 3), ("skipped", None)],
+    ]
+    assert [finding.status for finding in run.findings] == [Status.INVALID, Status.INVALID, Status.SKIPPED_SCRIPT]
+    assert_rows(run.due("child").select("id", "script_no"), [(3, 0), (4, 0), (2, 3), (5, 3), (6, 3)])
+
+    audit_scripts(warehouse, spark.createDataFrame(run.report, REPORT), HORIZONS.as_of)
+    audited = warehouse.table("retention_audit").groupBy("table_name").agg({"row_count": "sum"})
+    assert_rows(audited, [("child", 5), ("parent", 1)])
+    run.purge(warehouse, names)
+    assert (ids(warehouse.table("child_S")), ids(warehouse.table("parent_S"))) == ([1, 7, 7], [1, 2, 3])
+
+
 def test_other_statements_are_refused():
     with pytest.raises(RuleError, match="not a DELETE"):
         StatementRule.parse("sql", "DROP TABLE child")
