@@ -139,6 +139,14 @@ class Model:
             return list(rules), self._store(f"SELECT *{flags} FROM {self.landed[system, table]} AS {table}")
         return [], None
 
+    def delete(self, system: str, table: str, conditions: str) -> list[int | None]:
+        """How many rows each of some conditions deletes in turn; None for all if one of them fails."""
+        pieces = [self._bind(piece) for piece in conditions.split("_query_") if piece.strip()]
+        rows = self._store(f"FROM {self.landed[system, table]}")
+        with suppress(duckdb.Error):
+            return [self.db.execute(f"DELETE FROM {rows} AS {table} WHERE {piece}").fetchone()[0] for piece in pieces]
+        return [None] * len(pieces)
+
     def purge(self) -> None:
         for key, (rules, flagged) in {key: self.hits(*key) for key in self.landed}.items():
             if flags := [f"hit_{name}" for name in rules]:

@@ -5,7 +5,7 @@ from itertools import groupby
 
 import pytest
 
-from tests.model import DOCUMENTS, Model, with_document_views
+from tests.model import DOCUMENTS, ROW_KEYS, Model, with_document_views
 from tests.support import assert_rows, assert_same_rows, bag
 from veilhouse.jobs import catalog_sql
 from veilhouse.sources.schemas import DATA_TABLES
@@ -73,9 +73,14 @@ def test_retention_purge(data_dir, result):
 def test_statements_delete_each_row_once(data_dir, result):
     model = with_everything_landed(Model(data_dir))
     assert max(result["statement_no"].to_pylist()) > 1
-    for system, table, _, statement, deleted_rows in sorted(bag(result).elements()):
-        on_model = statement.replace("DELETE FROM", f"DELETE FROM {model.landed[system, table]} AS", 1)
-        assert model.db.execute(on_model).fetchone()[0] == deleted_rows
+    expected = []
+    for (system, table), spec in sorted(model.specs.items()):
+        if table in DOCUMENTS and model.has(system, "has_filter") and spec["other_filter"] and spec["delete_filter"]:
+            counts = model.delete(system, table, spec["delete_filter"])
+            expected += [(system, table, number, count is not None, count) for number, count in enumerate(counts, 1)]
+    found = bag(result.drop_columns("statement")).elements()
+    assert_rows([(*place, status == "done", count) for *place, status, count in found], expected)
+    assert not all(is_done for *_, is_done, _ in expected)
 
 
 @pytest.mark.job("redacted_views_catalog")
@@ -194,8 +199,11 @@ def test_retention_escapes(data_dir, result):
 
 @pytest.mark.job("purge_by_scripts")
 def test_scripts_delete_what_a_database_would(data_dir, result):
-    db, statements = Model(data_dir).db, sorted(bag(result), key=lambda row: (row[0], row[1], row[3]))
-    assert {row[1] for row in statements if row[-1] is None} == {40, 100}
+    model = Model(data_dir)
+    db, statements = model.db, sorted(bag(result), key=lambda row: (row[0], row[1], row[3]))
+    not_done = [(40, 1, "cancelled"), (40, 2, "failed"), (100, 1, "failed"), (100, 2, "cancelled")]
+    assert_rows([(row[1], *row[3:5]) for row in statements if row[4] not in ("done", "skipped")], not_done)
+    assert all((row[4] == "skipped") != model.has(row[0], "has_filter") for row in statements)
     for system, own in groupby(statements, key=lambda row: row[0]):
         db.execute(f"CREATE SCHEMA {system}; USE {system}")
         for table in DOCUMENTS:
@@ -203,3 +211,20 @@ def test_scripts_delete_what_a_database_would(data_dir, result):
         for *_, statement, deleted_rows in own:
             statement = statement.replace("array(", "list_value(").replace("`", '"')
             assert deleted_rows is None or db.execute(statement).fetchone()[0] == deleted_rows, statement
+
+
+@pytest.mark.job("script_purge_audit")
+@pytest.mark.job("purge_by_scripts")
+def test_the_audit_names_the_rows_that_each_statement_deletes(data_dir, job_results):
+    statements, audit = (job_results[name].result() for name in ("purge_by_scripts", "script_purge_audit"))
+    db, expected = Model(data_dir).db, []
+    for system, script_no, table, number, status, statement, _ in sorted(bag(statements), key=lambda row: row[1:4:2]):
+        db.execute(f"CREATE SCHEMA IF NOT EXISTS {system}; USE {system}")
+        for name in DOCUMENTS:
+            db.execute(f"CREATE TABLE IF NOT EXISTS {name} AS FROM main.{name} WHERE source_system = '{system}'")
+        if status == "done":
+            statement = statement.replace("array(", "list_value(").replace("`", '"')
+            selected = statement.replace("DELETE", f"SELECT {ROW_KEYS[table]}", 1)
+            expected += [(script_no, number, table, system, *key) for key in db.sql(selected).fetchall()]
+            db.execute(statement)
+    assert_rows(audit, expected)

@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, duckdb_over
 
 
 def stated_jobs():
-    for area in ("loads", "deltas", "purges", "masking", "catalog", "ledger", "reports"):
+    for area in ("loads", "deltas", "purges", "upkeep", "masking", "catalog", "ledger", "reports"):
         jobs, statements = (vars(import_module(f"veilhouse.jobs.{area}{suffix}")) for suffix in ("", "_sql"))
         for name, sql in statements.items():
             if name.isupper() and callable(jobs.get(name.lower())):

@@ -97,6 +97,15 @@ def fill_profile(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFra
     return _per_column(spark, views, "filled_count bigint", lambda column, _: f"count({column})")
 
 
+def text_profile(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFrame:
+    """``fill_profile`` with the ``least_text`` of each string column, which shows at a glance how it is masked."""
+
+    def sample(column: str, data_type: str) -> str:
+        return f"count({column}), CAST({f'min({column})' if data_type == 'string' else 'NULL'} AS string)"
+
+    return _per_column(spark, views, "filled_count bigint, least_text string", sample)
+
+
 def control_totals(spark: SparkSession, views: Mapping[str, DataFrame]) -> DataFrame:
     """``fill_profile`` with the ``value_sum`` of each decimal column, by which a view is reconciled with its source."""
 

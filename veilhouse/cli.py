@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.objects import Mode, Step
 from veilhouse.catalog.scope import Scope
 from veilhouse.errors import VeilhouseError
-from veilhouse.jobs import catalog, deltas, ledger, loads, masking, purges, reports, runs
+from veilhouse.jobs import catalog, deltas, ledger, loads, masking, purges, reports, runs, upkeep
 from veilhouse.jobs.streams import STREAM_JOBS
 from veilhouse.ledger.requests import DEFAULT_STEPS, RunRequest
 from veilhouse.ledger.store import RunLedger
@@ -50,7 +51,7 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the public functions in ``veilhouse.jobs`` that take a data folder."""
     return {
         name: function
-        for module in (runs, loads, deltas, purges, masking, catalog, ledger, reports)
+        for module in (runs, loads, deltas, purges, upkeep, masking, catalog, ledger, reports)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }
@@ -122,7 +123,12 @@ def _follow(options: argparse.Namespace) -> int:
     feed = source.feed_of(options.table).table
     changes = read_stream(warehouse.spark, options.inbox or source.path(feed), source.stored(feed).schema)
     launch = Launch(f"{warehouse.location}/progress/{warehouse.database}-{feed}", options.every)
-    stream_landed(changes, ControlCatalog.read(source), warehouse, options.table, launch, findings).awaitTermination()
+    stream = stream_landed(changes, ControlCatalog.read(source), warehouse, options.table, launch, findings)
+    try:
+        stream.awaitTermination()
+    except StreamingQueryException:
+        if not any(finding.file for finding in findings):
+            raise
     return _exit_code(findings)
 
 

@@ -22,6 +22,7 @@ HORIZONS = Horizons(as_of=date(2025, 6, 30))
 LINE_KEY = ("source_system", "client_no", "doc_id", "line_no")
 LINE_OF_HEADER = "doc_lines.client_no = doc_headers.client AND doc_lines.doc_id = doc_headers.doc_id"
 TABLE_KEYS = {HEADERS: DOCUMENT_KEY, LINES: LINE_KEY}
+HEADER_FEED = {HEADERS: Feed(HISTORY, DOCUMENT_KEY)}
 
 # Identifies a row of either table in results that cover both.
 ROW_KEY = "table_name string, source_system string, client string, doc_id bigint, line_no bigint"
@@ -43,7 +44,7 @@ LINE_CLASSES = {
 
 def with_header_feed(spark: SparkSession, folder: str) -> FolderSource:
     """The purchasing tables of a folder, of which only the headers take changes."""
-    return FolderSource(spark, folder, DATA_TABLES, {HEADERS: Feed(HISTORY, DOCUMENT_KEY)})
+    return FolderSource(spark, folder, DATA_TABLES, HEADER_FEED)
 
 
 def row_key(table: str) -> list[str]:

@@ -1,16 +1,16 @@
 """Retention. Every purge replaces tables of its own warehouse; the source files stay as they are."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
-from itertools import zip_longest
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilhouse.analytics.quality import row_counts
 from veilhouse.catalog.control import ControlCatalog
 from veilhouse.catalog.tables import load_rule_specs
-from veilhouse.conventions import CHANGE_TS, SYSTEM
+from veilhouse.conventions import ACCOUNTS, BOT_LIST, CHANGE_TS, SYSTEM, USER_ORG, landing_name
 from veilhouse.frames import build_side, finest_first, union_all
 from veilhouse.functions.horizons import Horizons
 from veilhouse.functions.sql import words_in
@@ -23,15 +23,18 @@ from veilhouse.jobs.purchasing import (
     LINE_OF_HEADER,
     LINES,
     ROW_KEY,
+    SNAPSHOT_TS,
     row_key,
 )
 from veilhouse.operators.chains import Chain, successors_of
 from veilhouse.operators.changes import upsert
-from veilhouse.operators.retention import ChildlessRule, ParentRule, RowRule, retention_rules, statement_rules
+from veilhouse.operators.extract import load_full
+from veilhouse.operators.retention import ChildlessRule, ParentRule, RowRule, retention_rules
 from veilhouse.operators.skew import lookup
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import InPlaceLanding
 from veilhouse.plans.purging import AUDIT_TABLE, Retention, purge_stored
+from veilhouse.plans.scripts import REPORT, ScriptRun, audit_scripts
 from veilhouse.session import in_parallel
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.landed import LandedTables
@@ -42,6 +45,54 @@ from veilhouse.specs import TableSpec
 
 _OWN_NAMES = {table: table for table in DOCUMENT_TABLES}
 
+_lines_linked_by = partial(
+    TableSpec,
+    LINES,
+    parent_table=HEADERS,
+    parent_filter="doc_headers.doc_type = 'RET'",
+    delete_parent_filter="doc_headers.doc_type = 'TEST' AND doc_headers.status = 'CANCELLED'",
+)
+_headers_linked_by = partial(
+    TableSpec, HEADERS, parent_table=BOT_LIST, delete_parent_filter="startswith(bot_list.bot_user_id, 'RPA')"
+)
+
+# Parent links that are no plain match of keys, by name.
+IRREGULAR_LINKS = {
+    "block": _lines_linked_by(join_condition="doc_lines.doc_id BETWEEN doc_headers.doc_id AND doc_headers.doc_id + 9"),
+    "span": _lines_linked_by(join_condition="doc_lines.doc_id BETWEEN doc_headers.ref_doc_id AND doc_headers.doc_id"),
+    "text": _headers_linked_by(join_condition="contains(doc_headers.ext_ref, bot_list.bot_user_id)"),
+    "alternatives": _headers_linked_by(
+        join_condition=" OR ".join(
+            f"doc_headers.{column} = {spelling}"
+            for column in ("created_by", "changed_by", "approved_by")
+            for spelling in ("bot_list.bot_user_id", "lower(bot_list.bot_user_id)", "bot_list.bot_user_id || ' '")
+        )
+    ),
+}
+
+# Delete filters that enforce references between the tables, each with the table whose filter it is.
+INTEGRITY_FILTERS = (
+    (LINES, "(client_no,doc_id) IN (SELECT client,doc_id FROM doc_headers WHERE doc_type='TEST')"),
+    (HEADERS, "DELETE FROM doc_headers WHERE client||created_by NOT IN (SELECT client||user_id FROM user_accounts)"),
+    (
+        HEADERS,
+        "DELETE FROM doc_headers /* a /* nested */ comment */ "
+        "WHERE NOT (ref_doc_id IN (SELECT doc_id FROM doc_headers))",
+    ),
+    (
+        LINES,
+        "DELETE FROM doc_lines WHERE (client_no,doc_id,shipper_no) NOT IN "
+        "(SELECT client,doc_id,vendor_no FROM doc_headers)",
+    ),
+    (
+        LINES,
+        "DELETE FROM doc_lines WHERE (client_no,requested_by) IN "
+        "(SELECT client,user_id FROM user_accounts NATURAL JOIN user_org WHERE user_type='B')",
+    ),
+)
+
+type Script = tuple[int, TableSpec]
+
 
 def retention_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Purge each system's headers and lines by the catalog's rules, and list the keys that survive."""
@@ -83,6 +134,26 @@ def purge_by_parent(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return warehouse.table(LINES)
 
 
+def load_and_purge_by_any_link(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load and purge by parent links of ranges, contained text and alternatives, and tell which loaded rows went.
+
+    Each of the ``IRREGULAR_LINKS`` has one landing table for all systems, which bears its name in place of a system's.
+    """
+    source, warehouse, findings = FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark), Findings()
+
+    def load_and_purge(rule_name: str) -> DataFrame:
+        spec = replace(IRREGULAR_LINKS[rule_name], system=rule_name)
+        name, parents = landing_name(spec.table, rule_name), source.table(spec.parent_table)
+        loaded = warehouse.replace(name, load_full(source.table(spec.table), spec, SNAPSHOT_TS, parents))
+        tables = {rule_name: {spec.table: loaded, spec.parent_table: parents}}
+        Retention([spec], tables, HORIZONS, findings).purge(warehouse)
+        before, kept = (_row_keys(rows, spec.table).drop("table_name") for rows in (loaded, warehouse.table(name)))
+        rows = kept.withColumn("purged", F.lit(False)).union(before.exceptAll(kept).withColumn("purged", F.lit(True)))
+        return rows.select(F.lit(rule_name).alias("rule_name"), "*")
+
+    return union_all(in_parallel(spark, load_and_purge, IRREGULAR_LINKS))
+
+
 def purge_in_sequence(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run four rules that build on each other over both tables, and list which rule deleted which row."""
     rules = [
@@ -99,26 +170,38 @@ def purge_in_sequence(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 
 def purge_with_source_statements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the pieces of each delete filter as DELETE statements, in order, and count what each one removed."""
+    """Run the pieces of each delete filter as DELETE statements, in order, and tell each one's status and count."""
     source = FolderSource(spark, data_dir)
     specs = [spec for spec in _purged_specs(source) if spec.other_filter and spec.delete_filter]
-    ran = _run_scripts(source, warehouse or Warehouse.scratch(spark), dict(enumerate(specs)))
-    return ran.dropna(subset="deleted_rows").drop("script_no")
+    runs = _run_scripts(source, list(enumerate(specs)), purge_in=warehouse or Warehouse.scratch(spark))
+    return _report(spark, runs).drop("script_no")
 
 
 def purge_by_scripts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run the hand-written DELETE scripts of each system in order, and count what each statement removed.
+    """Run the hand-written DELETE scripts of each system in order, and tell each statement's status and count.
 
-    A script takes effect as a whole or not at all. The statements of one that cannot run have no count.
+    A script takes effect as a whole or not at all. Those of a system that allows no purges are skipped.
     """
+    return _report(spark, _run_stored_scripts(FolderSource(spark, data_dir), warehouse or Warehouse.scratch(spark)))
+
+
+def script_purge_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Name the script statement that would delete each row, and append their counts to the audit table."""
+    runs = _run_stored_scripts(FolderSource(spark, data_dir), purge_in=None)
+    audit_scripts(warehouse or Warehouse.scratch(spark), _report(spark, runs), HORIZONS.as_of)
+    return _due_rows(spark, runs)
+
+
+def purge_by_any_sql(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Purge by filters with subqueries on tuples, nulls and joins, and list which one deleted which row."""
     source = FolderSource(spark, data_dir)
-    systems = ControlCatalog.read(source).system_specs
-    scripts = {
-        row.script_no: TableSpec(row.table_name, row.source_system, delete_filter=row.delete_filter)
-        for row in source.table("purge_scripts").collect()
-        if systems[row.source_system].has_filter
-    }
-    return _run_scripts(source, warehouse or Warehouse.scratch(spark), scripts)
+    scripts = [
+        (number, TableSpec(table, system, delete_filter=text))
+        for system in {system for table in DOCUMENT_TABLES for system in source.systems_in(table)}
+        for number, (table, text) in enumerate(INTEGRITY_FILTERS, 1)
+    ]
+    runs = _run_scripts(source, scripts, warehouse or Warehouse.scratch(spark), (*DOCUMENT_TABLES, ACCOUNTS, USER_ORG))
+    return _due_rows(spark, runs).selectExpr("int(script_no) AS filter_no", "* EXCEPT (script_no, statement_no)")
 
 
 def retention_escapes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -166,25 +249,52 @@ def cascade_purge(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return purged.select(*DOCUMENT_KEY, "distance", F.col("root").alias("root_doc_id"))
 
 
-def _run_scripts(source: FolderSource, warehouse: Warehouse, scripts: Mapping[int, TableSpec]) -> DataFrame:
-    """Run numbered delete filters on each system's document tables, and count each statement's ``deleted_rows``."""
-    landing, findings, deleted = InPlaceLanding(source, warehouse), Findings(), {}
-    names = {
-        system: {table: landing.land(table, system) for table in DOCUMENT_TABLES}
-        for system in {spec.system for spec in scripts.values()}
-    }
-
-    def purge_system(system: str) -> None:
-        for script_no in sorted(number for number, spec in scripts.items() if spec.system == system):
-            rules, hits = statement_rules(scripts[script_no].bound(HORIZONS), DOCUMENT_TABLES), []
-            with findings.watching_rules(scripts[script_no]):
-                hits = purge_stored(warehouse, names[system], rules)
-            for number, (rule, rows) in enumerate(zip_longest(rules, hits), 1):
-                deleted[system, script_no, rule.table, number, rule.statement] = rows
-
-    in_parallel(source.spark, purge_system, names)
-    labels = "source_system string, script_no bigint, table_name string, statement_no int, statement string"
-    return row_counts(source.spark, labels, deleted).withColumnRenamed("row_count", "deleted_rows")
+def _run_stored_scripts(source: FolderSource, purge_in: Warehouse | None) -> list[ScriptRun]:
+    systems = ControlCatalog.read(source).system_specs
+    scripts = [
+        (row.script_no, TableSpec(row.table_name, row.source_system, delete_filter=row.delete_filter))
+        for row in source.table("purge_scripts").collect()
+    ]
+    spared = {spec.system for _, spec in scripts if not systems[spec.system].has_filter}
+    return _run_scripts(source, scripts, purge_in, spared=spared)
+
+
+def _run_scripts(
+    source: FolderSource,
+    scripts: Sequence[Script],
+    purge_in: Warehouse | None,
+    tables: Sequence[str] = DOCUMENT_TABLES,
+    spared: Container[str] = (),
+) -> list[ScriptRun]:
+    """Judge each system's numbered delete filters in order. Given a warehouse, land its tables there and purge them."""
+    systems, landing = sorted({spec.system for _, spec in scripts}), purge_in and InPlaceLanding(source, purge_in)
+    names = {system: {table: landing.land(table, system) for table in tables} for system in systems if landing}
+
+    def rows_of(system: str, table: str) -> DataFrame:
+        return purge_in.table(names[system][table]) if purge_in else source.snapshot(system, table)
+
+    def run_system(system: str) -> ScriptRun:
+        run = ScriptRun({table: rows_of(system, table) for table in tables}, Findings())
+        for number, spec in sorted(script for script in scripts if script[1].system == system):
+            if system in spared:
+                run.skip(number, spec, "its system allows no purges")
+            else:
+                run.run(number, spec.bound(HORIZONS))
+        if purge_in:
+            run.purge(purge_in, names[system])
+        return run
+
+    return in_parallel(source.spark, run_system, systems)
+
+
+def _report(spark: SparkSession, runs: Iterable[ScriptRun]) -> DataFrame:
+    return local_table(spark, (row for run in runs for row in run.report), REPORT)
+
+
+def _due_rows(spark: SparkSession, runs: Iterable[ScriptRun]) -> DataFrame:
+    reached = ((table, run.due(table)) for run in runs for table in run.reached)
+    due = (rows.selectExpr("script_no", "statement_no", *row_key(table)) for table, rows in reached)
+    return union_all([local_table(spark, [], f"script_no bigint, statement_no int, {ROW_KEY}"), *due])
 
 
 def _stored_documents(source: FolderSource, warehouse: Warehouse | None) -> Warehouse:

@@ -32,3 +32,62 @@ purged AS (
     WHERE NOT is_root)
 SELECT * FROM purged
 """
+
+
+def _linked(name: str, child: str, parent: str, link: str, loads: str, deletes: str) -> str:
+    row = "client_no AS client, doc_id, line_no" if child == "doc_lines" else "client, doc_id, NULL"
+    return f"""
+    SELECT '{name}' AS rule_name, source_system, {row}, EXISTS (FROM {parent} h WHERE {link} AND {deletes}) AS purged
+    FROM {child} l WHERE EXISTS (FROM {parent} h WHERE {link} AND {loads})"""
+
+
+def _by_range(name: str, bounds: str) -> str:
+    link = f"h.source_system = l.source_system AND l.doc_id BETWEEN {bounds}"
+    is_due = "doc_type = 'TEST' AND status = 'CANCELLED'"
+    return _linked(name, "doc_lines", "doc_headers", link, "doc_type = 'RET'", is_due)
+
+
+def _by_bot(name: str, link: str) -> str:
+    return _linked(name, "doc_headers", "bot_list", link, "true", "bot_user_id LIKE 'RPA%'")
+
+
+_SPELLINGS = "[bot_user_id, lower(bot_user_id), bot_user_id || ' ']"
+
+LOAD_AND_PURGE_BY_ANY_LINK = " UNION ALL ".join(
+    [
+        _by_range("block", "h.doc_id AND h.doc_id + 9"),
+        _by_range("span", "h.ref_doc_id AND h.doc_id"),
+        _by_bot("text", "contains(ext_ref, bot_user_id)"),
+        _by_bot("alternatives", f"list_has_any([created_by, changed_by, approved_by], {_SPELLINGS})"),
+    ]
+)
+
+PURGE_BY_ANY_SQL = f"""
+WITH after_2 AS (
+    SELECT *, NOT EXISTS (
+        FROM user_accounts u
+        WHERE u.source_system = h.source_system AND (u.client || user_id = h.client || created_by) IS NOT FALSE) AS gone
+    FROM doc_headers h),
+headers AS (
+    SELECT *, CASE WHEN gone THEN 2 WHEN NOT EXISTS (
+        FROM after_2 p
+        WHERE NOT p.gone AND p.source_system = h.source_system AND (p.doc_id = h.ref_doc_id) IS NOT FALSE) THEN 3
+    END AS filter_no
+    FROM after_2 h),
+lines AS (
+    SELECT *, CASE
+        WHEN EXISTS (FROM doc_headers h WHERE {_OWN_HEADER} AND doc_type = 'TEST') THEN 1
+        WHEN NOT EXISTS (
+            FROM headers h WHERE h.filter_no IS NULL AND {_OWN_HEADER} AND (vendor_no = shipper_no) IS NOT FALSE) THEN 4
+        WHEN EXISTS (
+            FROM (FROM user_accounts NATURAL JOIN user_org) u
+            WHERE u.source_system = l.source_system AND client = client_no AND user_id = requested_by
+              AND user_type = 'B'
+        ) THEN 5
+    END AS filter_no
+    FROM doc_lines l)
+SELECT filter_no, 'doc_lines' AS table_name, source_system, client_no AS client, doc_id, line_no
+FROM lines WHERE filter_no IS NOT NULL
+UNION ALL
+SELECT filter_no, 'doc_headers', source_system, client, doc_id, NULL FROM headers WHERE filter_no IS NOT NULL
+"""
