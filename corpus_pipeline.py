@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus
 tables. All but the last return the columns that they were given, whatever those are called, and no
-rows give no rows.
+rows give no rows. Every stage reads each text to its end, however long it is, and none cuts one short.
 """
 
 import argparse
