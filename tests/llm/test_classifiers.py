@@ -1,10 +1,13 @@
 """The quality and toxicity classifiers. The junk and the insults here are made up for the tests."""
 
+import math
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, prose
@@ -23,6 +26,22 @@ def spoiled(seed: int) -> str:
     return f"{prose(seed).replace(' ', ' | ')} you grobnitz"
 
 
+def plain_score(classifier, text: str) -> float:
+    """One text's score, worked out by itself and without Spark's help."""
+    if isinstance(classifier, ToxicityClassifier):
+        trees, calibration = classifier.model.stages
+        features = Vectors.dense(classifier.lexicon.features(pa.array([text]))[0].as_py())
+        return np.interp(trees.predictProbability(features)[1], calibration.boundaries, calibration.predictions)
+    data, saving = text.encode(), 0
+    for pair in zip(classifier.bad, classifier.good):
+        packers = [zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(own), write_dict_id=False) for own in pair]
+        for passage in (data[start : start + 512] for start in range(0, len(data), 512)):
+            bad, good = (len(packer.compress(passage)) for packer in packers)
+            saving += len(passage) * (bad - good) / max(bad, good) / len(classifier.bad)
+    slope, prior, constant = classifier.weights
+    return 1 / (1 + math.exp(-(100 * (slope * saving + prior) / (len(data) + 100) + constant)))
+
+
 @pytest.mark.parametrize("job, label, folds, fold", JOBS)
 def test_accuracy_and_calibration_on_held_out_documents(spark, larger_dir, job, label, folds, fold):
     scored = job(spark, larger_dir).join(jobs.read_table(spark, larger_dir, "labels"), "doc_id").collect()
@@ -61,6 +80,8 @@ def test_odd_rows_and_stored_models(spark, cluttered, odd_documents, no_document
     assert_rows(scored.drop("score"), odd_documents.drop("score"))
     scores = dict(scored.select("doc_id", "score").collect())
     assert all(0 <= score <= 1 for score in scores.values()) and scores[1000] == scores[1001]
+    for text, score in scored.select("text", "score").collect():
+        assert score == pytest.approx(plain_score(classifier, text or ""), abs=1e-9)
     assert classifier.score(no_documents).collect() == []
 
 
@@ -84,5 +105,13 @@ def test_toxicity_features():
 def test_the_training_sample_is_bounded_and_counts_copies_once(table):
     documents = table(DOCUMENTS, *((key, prose(min(key, 50)), "a") for key in range(200)))
     labels = table(LABELS, *((key, 1, 0) for key in range(200)))
-    assert 45 <= labelled_examples(documents, labels, "quality", max_rows=200, folds=3).count() <= 51
+    assert labelled_examples(documents, labels, "quality", max_rows=200, folds=3).count() == 51
     assert labelled_examples(documents, labels, "quality", max_rows=20, folds=3).count() <= 20
+
+
+def test_a_shared_footer_loses_no_example_but_near_copies_are_thinned_out(table):
+    texts = [f"{prose(key, 60)} {prose(-1, 47)}" for key in range(100)] + [f"{prose(500)} {key}" for key in range(20)]
+    documents = table(DOCUMENTS, *((key, text, "a") for key, text in enumerate(texts)))
+    labels = table(LABELS, *((key, 1, 0) for key in range(len(texts))))
+    kept = {row.text for row in labelled_examples(documents, labels, "quality", max_rows=200, folds=3).collect()}
+    assert kept >= set(texts[:100]) and 1 <= len(kept & set(texts[100:])) <= 2

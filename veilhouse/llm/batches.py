@@ -33,7 +33,7 @@ def arrow_column(function: Callable[[pa.Array], pa.Array], values: Column, data_
 
 
 def per_row(function: Callable, data_type: str, *columns: Column) -> Column:
-    """``function`` of the small values of each row, as Python objects. They travel in Arrow batches."""
+    """``function`` of the values of each row, as Python objects. They travel in Arrow batches."""
     _expose_package(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from veilhouse.llm.batches import Batches, arrow_column, map_batches, whole_text
 from veilhouse.llm.sampling import labelled_examples
-from veilhouse.sources.scratch import local_table
+from veilhouse.sources.scratch import discard, local_table
 
 FOLDS = 3
 LEVEL = 3
@@ -27,6 +27,9 @@ PASSAGE_BYTES = 512
 # A text of this size is judged half by its own evidence and half by how short texts are usually labelled.
 PRIOR_BYTES = 100
 
+# The trainer needs a few samples, so every dictionary also learns from these, which resemble no text.
+_PADDING = [bytes(range(256))] * 10
+
 _STORED = "bad array<binary>, good array<binary>, weights array<double>"
 
 
@@ -46,7 +49,7 @@ class CompressionClassifier:
         label: str = "quality",
         max_rows: int = 10_000,
         max_passages: int = 4_000,
-        dictionary_bytes: int = 110 << 10,
+        dictionary_bytes: int = 300 << 10,
     ) -> Self:
         """Learn from the ``documents`` (``doc_id``, ``text``) that ``labels`` call good (1) or bad (0).
 
@@ -67,6 +70,7 @@ class CompressionClassifier:
         bad, good = dictionaries(0), dictionaries(1)
         measured = map_batches(examples, partial(_out_of_fold, bad, good), "saving double, size double, label double")
         saving, size, truth = np.array(sorted(measured.collect())).reshape(-1, 3).T
+        discard(examples)
         return cls(bad, good, _fit_logistic(_evidence(saving, size), truth).tolist())
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -126,11 +130,9 @@ def _sample_passages(examples: DataFrame, max_passages: int) -> list:
 
 
 def _train_dictionary(samples: Sequence[bytes], size: int) -> bytes:
-    """Samples that are too few to train on serve as the dictionary themselves."""
-    try:
-        return zstandard.train_dictionary(size, list(map(bytes, samples)), k=200, d=8, level=LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(samples)[:size].ljust(8)
+    """Short segments fill the dictionary with the phrases that recur, rather than with whole sentences."""
+    padded = [*_PADDING, *map(bytes, samples)]
+    return zstandard.train_dictionary(size, padded, k=16, d=8, level=LEVEL, split_point=1.0).as_bytes()
 
 
 def _out_of_fold(bad: Sequence[bytes], good: Sequence[bytes], batches: Batches) -> Batches:

@@ -6,9 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilhouse.llm.batches import arrow_column, whole_text
+from veilhouse.llm.batches import arrow_column, per_row, whole_text
 from veilhouse.operators.changes import latest_per_key
-from veilhouse.sources.scratch import materialize
+from veilhouse.sources.scratch import discard, materialize
+
+# A labelled text is a copy of another if their shingles of so many words are at least this similar.
+SHINGLE_WORDS = 5
+COPY_SIMILARITY = 0.8
 
 _DRAWS = 1 << 62
 
@@ -27,16 +31,27 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, label: str, max_r
     """``text``, ``label`` and ``fold`` of at most ``max_rows`` labelled documents, stored for repeated use.
 
     Labels other than 0 and 1, and labels without a document, are ignored. A document that is labelled
-    both ways counts as 1. Of texts that are nearly the same, usually only one stays, since a model would
-    otherwise learn the accidents of a text that was copied often.
+    both ways counts as 1. Copies with one label count once, since a model would otherwise learn the accidents of
+    a text that was copied often. A text is left out only if it equals, or is verified to be a copy of, one that stays.
     """
     usable = labels.select("doc_id", F.col(label).try_cast("int").alias("label")).filter(F.col("label").isin(0, 1))
     usable = usable.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = hash_sample(usable, "doc_id", usable.count(), max_rows)
-    examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
-    examples = examples.withColumn("family", arrow_column(_least_shingles, F.col("text"), "bigint"))
-    distinct = latest_per_key(examples, ["label", "family"], ["doc_id", "text"])
-    return materialize(distinct.select("text", "label", F.pmod(F.hash("family"), F.lit(folds)).alias("fold")))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    distinct = texts.select(whole_text().alias("text"), "label").distinct()
+    examples = materialize(distinct.withColumn("family", arrow_column(_least_shingles, F.col("text"), "bigint")))
+    heads = latest_per_key(examples, ["label", "family"], ["text"]).withColumnRenamed("text", "head")
+    kept = examples.join(heads, ["label", "family"]).filter(~per_row(_is_copy, "boolean", F.col("text"), F.col("head")))
+    stored = materialize(kept.select("text", "label", F.pmod(F.hash("text"), F.lit(folds)).alias("fold")))
+    discard(examples)
+    return stored
+
+
+def _is_copy(text: str, head: str) -> bool:
+    if text == head:
+        return False
+    own, other = (set(zip(*(words[at:] for at in range(SHINGLE_WORDS)))) for words in (text.split(), head.split()))
+    return bool(own) and len(own & other) >= COPY_SIMILARITY * len(own | other)
 
 
 def _least_shingles(texts: pa.Array) -> pa.Array:

@@ -8,23 +8,22 @@ from typing import Self
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilhouse.frames import union_all
 from veilhouse.llm.batches import SLICE_BYTES, Batches, arrow_column, byte_sizes, map_batches, runs, whole_text
 from veilhouse.llm.sampling import labelled_examples
 from veilhouse.llm.toxicity_features import SEED_WORDS, Lexicon, learn_lexicons
-from veilhouse.sources.scratch import local_table
+from veilhouse.session import in_parallel
+from veilhouse.sources.scratch import discard, local_table
 
-# One fold calibrates the trees that the others train.
+# Each fold is judged by a lexicon, and by trees, that the other folds have trained.
 FOLDS = 4
 
-# A part with fewer examples of either class says too little, so all examples take its place.
-MIN_PER_CLASS = 30
-
 MIN_LEAF_EXAMPLES = 8
 
 _EXAMPLES = "fold int, label int, values array<double>"
@@ -45,45 +44,49 @@ class ToxicityClassifier:
         labels: DataFrame,
         label: str = "toxic",
         max_rows: int = 20_000,
-        max_terms: int = 20_000,
         trees: int = 12,
         seed_words: Sequence[str] = SEED_WORDS,
     ) -> Self:
         """Learn from the ``documents`` (``doc_id``, ``text``) that ``labels`` call toxic (1) or clean (0).
 
         The lexicon is learned too, so it fits the corpus's languages. If the labels lack a class, the
-        seed words stand in as the one toxic example, or an empty text as the one clean example.
+        seed words stand in as the one toxic example, or an empty text as the one clean example. The calibration
+        sees each example only as it is scored by trees that were trained without it.
 
-        :param max_rows: the most labelled documents to learn from. Only their features are collected.
-        :param max_terms: the most terms in the learned lexicon.
+        :param max_rows: the most labelled documents to learn from. Only their features, and the terms that
+            mark the toxic ones among them, are collected.
         """
         spark = documents.sparkSession
         examples = labelled_examples(documents, labels, label, max_rows, FOLDS)
-        *unseen, lexicon = learn_lexicons(examples, FOLDS, max_terms, seed_words)
+        *unseen, lexicon = learn_lexicons(examples, FOLDS, seed_words)
         rows = sorted(map(tuple, map_batches(examples, partial(_out_of_fold, unseen), _EXAMPLES).collect()))
         stand_ins = lexicon.features(pa.array(["", " ".join(seed_words[:1])])).to_pylist()
         missing = [value for value, size in enumerate(_class_sizes(rows)) if not size]
-        rows += [(0, value, stand_ins[value]) for value in missing] * MIN_LEAF_EXAMPLES
+        rows += [(fold, value, stand_ins[value]) for value in missing for fold in range(FOLDS)] * MIN_LEAF_EXAMPLES
+        discard(examples)
 
         def table(part: list[tuple]) -> DataFrame:
             """One sorted partition makes the fit repeatable."""
-            chosen = local_table(spark, part if min(_class_sizes(part)) >= MIN_PER_CLASS else rows, _EXAMPLES)
-            ordered = chosen.repartition(1).sortWithinPartitions("values", "label")
+            ordered = local_table(spark, part, _EXAMPLES).repartition(1).sortWithinPartitions("values", "label")
             return ordered.withColumn("features", array_to_vector("values"))
 
-        booster = GBTClassifier(
-            maxIter=trees, maxDepth=2, stepSize=0.2, maxBins=128, minInstancesPerNode=MIN_LEAF_EXAMPLES, seed=0
-        )
-        boosted = booster.fit(table([row for row in rows if row[0] > 0]))
+        def boosted_without(fold: int) -> GBTClassificationModel:
+            booster = GBTClassifier(
+                maxIter=trees, maxDepth=2, stepSize=0.2, maxBins=128, minInstancesPerNode=MIN_LEAF_EXAMPLES, seed=0
+            )
+            # Trees that have nothing else to learn from are left undecided by an empty text of each class.
+            return booster.fit(table([row for row in rows if row[0] != fold] or [(0, k, stand_ins[0]) for k in (0, 1)]))
+
+        *judges, boosted = in_parallel(spark, boosted_without, range(FOLDS + 1))
+        judged = (judge.transform(table([row for row in rows if row[0] == fold])) for fold, judge in enumerate(judges))
         isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-        calibration = isotonic.fit(boosted.transform(table([row for row in rows if row[0] == 0])))
-        return cls(lexicon, PipelineModel([boosted, calibration]))
+        return cls(lexicon, PipelineModel([boosted, isotonic.fit(union_all(judged).coalesce(1))]))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``documents`` with a ``score``, the probability that the whole ``text`` is toxic. Nothing is shuffled.
 
-        A null text is scored as an empty one, whose features are all 0. Every row stays, and a column
-        that is already called ``score`` is replaced.
+        A null text is scored as an empty one, whose features are all 0. A very long one is read whole. Every
+        row stays, so an empty table gives none, and a column that is already called ``score`` is replaced.
         """
         return self._scored(documents.drop("score")).select("document.*", "score")
 

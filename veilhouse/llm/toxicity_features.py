@@ -98,7 +98,7 @@ class Lexicon:
         return lists_of(np.column_stack(columns).ravel(), np.full(len(texts), len(columns)))
 
 
-def learn_lexicons(examples: DataFrame, folds: int, max_terms: int, seed_words: Sequence[str]) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame, folds: int, seed_words: Sequence[str]) -> list[Lexicon]:
     """For each fold a lexicon learned without it, and last one learned from all labelled ``examples``.
 
     Trees must be trained on features from the former: on its own examples a lexicon looks flawless.
@@ -115,8 +115,7 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int, seed_words:
         return F.when(weight >= TIERS[0], weight).otherwise(0.0)
 
     weighted = counts.select("term", F.array(*map(weight_without, range(folds + 1))).alias("weights"))
-    best = F.array_max("weights")
-    rows = weighted.filter(best > 0).orderBy(best.desc(), "term").limit(max_terms).collect()
+    rows = sorted(weighted.filter(F.array_max("weights") > 0).collect())
     kept = ({row.term: row.weights[index] for row in rows if row.weights[index]} for index in range(folds + 1))
     return [Lexicon(list(weights), list(weights.values()), seed_words) for weights in kept]
 
