@@ -8,12 +8,13 @@ from itertools import groupby
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import assert_rows, plan_of
 from veilhouse.llm import jobs
 from veilhouse.llm.chat_format import INSTRUCT, format_chats
-from veilhouse.llm.chat_layouts import LAYOUTS, Layout, Turns, canonical, layout_census
+from veilhouse.llm.chat_layouts import LAYOUTS, Layout, Turns, canonical, layout_census, rejected_records
 
 RECORDS = "conv_id bigint, position bigint, record string"
 FRAGMENTS = ["</s>", "[INST]", "[SAYS]", "<\\/s>", "[\\\\ROLE]", *"<[\\ é", "/s>", "s>"]
@@ -34,6 +35,7 @@ def test_every_layout_gives_the_same_turns(table):
         {"instruction": "Add", "input": "1 and 2", "output": "3"},
         {"instruction": question, "context": "", "response": "3"},
         {"messages": [{"role": "user", "content": parts}, {"role": "assistant", "content": "3"}], "prompt": "unused"},
+        {"prompt": [{"role": "user", "content": question}], "completion": [{"role": "assistant", "content": "3"}]},
         {"conversations": [{"from": "human", "value": question}, {"from": "gpt", "value": "3"}]},
         {"contents": [{"role": "user", "parts": parts}, {"role": "model", "parts": [{"text": "3"}]}]},
     ]
@@ -42,6 +44,24 @@ def test_every_layout_gives_the_same_turns(table):
     assert len({row.chat.layout for row in found}) == len(records)
 
 
+def test_flat_messages_and_tool_calls_keep_their_text(table):
+    call = {"function": {"name": "add", "arguments": {"terms": [1, 2]}}}
+    messages = [{"role": "human", "content": "Add"}, {"role": "assistant", "content": None, "tool_calls": [call]}]
+    rows = [*((1, at, json.dumps(one)) for at, one in enumerate(messages)), (2, 0, json.dumps({"messages": messages}))]
+    formatted = format_chats(table(RECORDS, *rows)).collect()
+    expected = [("user", "Add"), ("assistant", json.dumps(call))]
+    assert [list(INSTRUCT.turns(row.text)) for row in formatted] == [expected, expected]
+
+
+def test_records_whose_text_would_be_lost_are_refused_and_listed(table):
+    unread = ['{"prompt": {"a": "x"}, "completion": "y"}', '{"messages": [{"role": "user", "body": "x"}]}', "{broken"]
+    records = table(RECORDS, *((1, at, text) for at, text in enumerate([*unread, None, "{}", turn("user", "a")])))
+    assert_rows(rejected_records(records).select("record"), zip(unread))
+    with pytest.raises(PySparkException, match="conversation 1 fits no layout"):
+        format_chats(records).collect()
+    assert format_chats(records, skip_rejected=True).first().text == "<s>[INST]a[/INST]"
+
+
 def test_the_census_shows_unknown_layouts_until_a_mapping_is_declared(table):
     texts = ['{"ask": {"body": "a"}, "n": 1}', '{"n": 2, "ask": {"body": "\\ud800"}}']
     records = table("record string", *zip([*texts, "{broken", "[1]", "[" * 10**5, None]))

@@ -96,13 +96,15 @@ def format_chats(
     section_positions: int = 1024,
     part_chars: int = 1 << 20,
     together: bool = False,
+    skip_rejected: bool = False,
 ) -> DataFrame:
     """The ``text`` of each conversation, and as ``loss`` the spans of code points that hold its assistant's texts.
 
     ``records`` have ``conv_id``, ``position`` and ``record``, a JSON text of any of the ``layouts`` with one
     turn or many; other columns are ignored. They follow each other by position, null last, and then by role
-    and text. Repeated records are all kept, those that fit no layout give no turns, and those without
-    ``conv_id`` make one conversation.
+    and text. Repeated records are all kept, null and empty ones give no turns, and those without ``conv_id``
+    make one conversation. No records give no rows. A record that fits no layout is an error, since its text would
+    be lost; ``rejected_records`` lists them all.
 
     Nearly every conversation is one row. A huge one is split between turns, so that no task has to hold
     it; its rows, in order of ``section`` (null last) and ``part``, add up to exactly the text that it
@@ -113,13 +115,17 @@ def format_chats(
     :param part_chars: a row ends with the turn that reaches this length.
     :param together: whether the rows of a conversation must follow each other, in order, within one partition.
         Only conversations of several sections are shuffled again for that.
+    :param skip_rejected: leave out the records that fit no layout instead.
     """
     # As a struct, the null id is a join key like any other.
     key, section = "struct(bigint(conv_id) AS conv_id) AS key", f"position div {section_positions} AS section"
     placed = records.selectExpr(key, section, "position", "record")
 
     def converted(rows: DataFrame) -> DataFrame:
-        return rows.select("key", "section", "position", canonical("record", layouts)["turns"].alias("turns"))
+        refusal = F.raise_error(F.format_string("a record of conversation %s fits no layout", "key.conv_id"))
+        turns = F.when(F.col("found.is_rejected") & F.lit(not skip_rejected), refusal).otherwise(F.col("found.turns"))
+        found = rows.withColumn("found", canonical("record", layouts))
+        return found.select("key", "section", "position", turns.alias("turns"))
 
     def rendered(rows: DataFrame, begins: Column) -> DataFrame:
         rows = rows.select("key.conv_id", "section", "position", "turns", begins.alias("begins"))

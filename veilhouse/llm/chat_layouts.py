@@ -1,14 +1,14 @@
 """Turning chat records of many layouts into canonical turns.
 
 Prompt, instruction and message datasets all spell a conversation differently. A record's layout shows in
-the paths of its nested fields, so their hash, its fingerprint, selects a declarative mapping. Supporting
+the paths of its plain values, so their hash, its fingerprint, selects a declarative mapping. Supporting
 another dataset takes one more ``Layout``, and no code.
 
 A path joins field names by dots, and ``[]`` stands for every element of a list: ``messages[].content``.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -23,7 +23,7 @@ from veilhouse.llm.batches import arrow_column, whole_text
 ROLE_ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
-_RESULT = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": _TURNS})
+_RESULT = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": _TURNS, "is_rejected": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,7 @@ class Turns:
     :ivar text: paths whose values, joined by blank lines, are the text. Nulls count as empty.
     :ivar role: a fixed role, unless ``role_at`` is the path of a role, which ``aliases`` may rename.
     :ivar optional: whether a turn without text is left out.
+    :ivar calls: paths of tool calls and their results, which follow the text as JSON.
     """
 
     text: Sequence[str]
@@ -41,11 +42,18 @@ class Turns:
     each: str = ""
     optional: bool = False
     aliases: Mapping[str, str] = field(default_factory=dict)
+    calls: Sequence[str] = ()
+
+    def finds_text(self, paths: Collection[str]) -> bool:
+        """Whether a record with these paths has any of the fields that the text is taken from."""
+        texts, calls = ([f"{self.each}.{path}".lstrip(".") for path in own] for own in (self.text, self.calls))
+        return any(path in texts or path.startswith(tuple(calls)) for path in paths)
 
     def of(self, record: dict) -> Iterator[dict[str, str]]:
         """The turns of a parsed record."""
         for item in _values(record, self.each):
-            text = "\n\n".join(part for path in self.text for part in _texts(item, path))
+            calls = (json.dumps(call) for path in self.calls for call in _values(item, path) if call)
+            text = "\n\n".join([*(part for path in self.text for part in _texts(item, path)), *calls])
             role = "".join(_texts(item, self.role_at)) if self.role_at else self.role
             if text or not self.optional:
                 yield {"role": self.aliases.get(role, role), "text": text}
@@ -53,35 +61,51 @@ class Turns:
 
 @dataclass(frozen=True)
 class Layout:
-    """The ``turns`` of records that have all the ``needed`` paths. Of several layouts, that with most paths wins."""
+    """The ``turns`` of records that have a plain value at all the ``needed`` paths, and a text for each turn."""
 
     name: str
     needed: Sequence[str]
     turns: Sequence[Turns]
 
+    def fits(self, paths: Collection[str]) -> bool:
+        """Whether it applies to a record with these paths."""
+        return all(path in paths for path in self.needed) and all(t.optional or t.finds_text(paths) for t in self.turns)
+
+    @property
+    def detail(self) -> int:
+        """The number of steps in its paths. Of several layouts that fit, the most detailed one wins."""
+        return sum(1 + path.count(".") + path.count("[]") for path in self.needed)
+
 
 _SYSTEM = Turns(["system", "system_prompt"], "system", optional=True)
 
+# Where the common message formats keep a message's text, and its tool calls and results.
+_CONTENT = ("content", "content[]", "content[].text")
+_CALLS = ("tool_calls[]", "function_call", "content[].input", "content[].content")
+_PART_CALLS = ("parts[].functionCall", "parts[].functionResponse")
+
 
 def _exchange(name: str, request: Sequence[str], reply: str) -> Layout:
     return Layout(name, [request[0], reply], [_SYSTEM, Turns(request, "user"), Turns([reply], "assistant")])
 
 
-def _dialogue(name: str, items: str, role: str, text: Sequence[str]) -> Layout:
-    turns = Turns(text, role_at=role, each=f"{items}[]", aliases=ROLE_ALIASES)
-    return Layout(name, [items, f"{items}[].{role}", f"{items}[].{text[0]}"], [_SYSTEM, turns])
+def _dialogue(name: str, lists: Sequence[str], role: str, text: Sequence[str], calls: Sequence[str] = ()) -> Layout:
+    turns = (Turns(text, role_at=role, each=f"{items}[]", aliases=ROLE_ALIASES, calls=calls) for items in lists)
+    return Layout(name, [f"{items}[].{role}" for items in lists], [_SYSTEM, *turns])
 
 
 LAYOUTS = (
     Layout("turn_row", ["role", "text"], [Turns(["text"], role_at="role")]),
+    Layout("message_row", ["role"], [Turns(_CONTENT, role_at="role", aliases=ROLE_ALIASES, calls=_CALLS)]),
     _exchange("prompt_completion", ["prompt"], "completion"),
     _exchange("prompt_response", ["prompt"], "response"),
     _exchange("question_answer", ["question"], "answer"),
     _exchange("instruction_output", ["instruction", "input"], "output"),
     _exchange("instruction_response", ["instruction", "context"], "response"),
-    _dialogue("messages", "messages", "role", ["content", "content[].text"]),
-    _dialogue("speakers", "conversations", "from", ["value"]),
-    _dialogue("content_parts", "contents", "role", ["parts[].text"]),
+    _dialogue("messages", ["messages"], "role", _CONTENT, _CALLS),
+    _dialogue("message_exchange", ["prompt", "completion"], "role", _CONTENT, _CALLS),
+    _dialogue("speakers", ["conversations"], "from", ["value"]),
+    _dialogue("content_parts", ["contents"], "role", ["parts[].text"], _PART_CALLS),
 )
 
 
@@ -89,9 +113,9 @@ def canonical(record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> Co
     """Of a column of JSON texts: the ``fingerprint``, the name of its ``layout``, and its list of ``turns``.
 
     A record that fits no layout has a null layout and no turns. One that is null, or no JSON object, has
-    no fingerprint either. A missing role is empty.
+    no fingerprint either. Such a record ``is_rejected`` unless it is blank or has no values. A missing role is empty.
     """
-    schema = "fingerprint string, layout string, turns array<struct<role string, text string>>"
+    schema = "fingerprint string, layout string, turns array<struct<role string, text string>>, is_rejected boolean"
     return arrow_column(partial(_convert, layouts), whole_text(record), schema)
 
 
@@ -101,6 +125,11 @@ def layout_census(records: DataFrame, record: str = "record", layouts: Sequence[
     return converted.groupBy("fingerprint", "layout").agg(F.expr("count(*) records"), F.expr("sum(size(turns)) turns"))
 
 
+def rejected_records(records: DataFrame, record: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """The rows, unchanged, whose record has contents that no layout can read."""
+    return records.filter(canonical(record, layouts)["is_rejected"])
+
+
 def _convert(layouts: Sequence[Layout], records: pa.Array) -> pa.Array:
     chosen: dict[str, Layout | None] = {}
 
@@ -111,14 +140,14 @@ def _convert(layouts: Sequence[Layout], records: pa.Array) -> pa.Array:
         except (ValueError, RecursionError):
             record = None
         if not isinstance(record, dict):
-            return None, None, []
+            return None, None, [], bool(text.strip())
         fingerprint = xxh64_hexdigest(json.dumps(sorted(paths)).encode())
         if fingerprint not in chosen:
-            fitting = (layout for layout in layouts if paths.issuperset(layout.needed))
-            chosen[fingerprint] = max(fitting, key=lambda layout: len(layout.needed), default=None)
+            fitting = (layout for layout in layouts if layout.fits(paths))
+            chosen[fingerprint] = max(fitting, key=lambda layout: layout.detail, default=None)
         if (layout := chosen[fingerprint]) is None:
-            return fingerprint, None, []
-        return fingerprint, layout.name, [turn for rule in layout.turns for turn in rule.of(record)]
+            return fingerprint, None, [], bool(paths)
+        return fingerprint, layout.name, [turn for rule in layout.turns for turn in rule.of(record)], False
 
     return pa.array(list(map(convert, records.to_pylist())), _RESULT)
 
@@ -126,11 +155,12 @@ def _convert(layouts: Sequence[Layout], records: pa.Array) -> pa.Array:
 def _paths(node: object, path: str) -> Iterator[str]:
     if isinstance(node, dict):
         for name, child in node.items():
-            yield (inner := f"{path}.{name}" if path else name)
-            yield from _paths(child, inner)
+            yield from _paths(child, f"{path}.{name}" if path else name)
     elif isinstance(node, list):
         for child in node:
             yield from _paths(child, f"{path}[]")
+    else:
+        yield path
 
 
 def _values(node: object, path: str) -> list:
