@@ -5,22 +5,22 @@ from operator import mul
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import EMBEDDINGS
-from tests.support import assert_rows, assert_same_rows
-from veilhouse.llm import jobs, jobs_sql, pivot_search
+from tests.llm.corpus import EMBEDDINGS, at_cosine
+from tests.support import assert_rows, assert_same_rows, shuffled_bytes
+from veilhouse.llm import jobs, jobs_sql
 from veilhouse.llm.pivot_search import PivotIndex
 from veilhouse.llm.vectors import quantized
 
 VECTORS = "vec_id bigint, vector array<bigint>"
-LIMIT = 2**63 - 1
 
 
 def all_pairs(queries, rows, k, skip_own=True):
     for query_id, query in queries:
         scores = ((sum(map(mul, query, vector)), key) for key, vector in rows if not skip_own or key != query_id)
-        ranked = sorted((-max(-LIMIT, min(LIMIT, score)), key) for score, key in scores)
+        ranked = sorted((-score, key) for score, key in scores)
         yield from ((query_id, rank, key, -score) for rank, (score, key) in enumerate(ranked[:k], 1))
 
 
@@ -32,10 +32,15 @@ def clustered(count: int) -> list[tuple[int, list[int]]]:
 
 
 @pytest.mark.parametrize("job", ["nearest_embeddings", "embedding_duplicates"])
-def test_the_jobs_agree_with_their_sql(spark, sample_dir, job):
+def test_the_jobs_agree_with_their_sql(spark, sample_dir, table, tmp_path, job):
+    given = jobs.read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding")
+    some, draw = [np.array(row.embedding) for row in given.take(9)], np.random.default_rng(0)
+    # Made-up neighbours of some vectors, two near ones and one that is too far to link.
+    planted = [at_cosine(vector, cosine, draw).tolist() for vector in some for cosine in (0.99, 0.98, 0.8)]
+    given.union(table(EMBEDDINGS, *enumerate(planted, 10**6))).write.parquet(f"{tmp_path}/embeddings.parquet")
     connection = duckdb.connect()
-    connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-    assert_same_rows(getattr(jobs, job)(spark, sample_dir).toArrow(), connection, getattr(jobs_sql, job.upper()))
+    connection.read_parquet(f"{tmp_path}/embeddings.parquet/*.parquet").create_view("embeddings")
+    assert_same_rows(getattr(jobs, job)(spark, tmp_path).toArrow(), connection, getattr(jobs_sql, job.upper()))
 
 
 def test_many_cells_with_ties_copies_and_unequal_norms(table, as_on_a_cluster):
@@ -47,20 +52,31 @@ def test_many_cells_with_ties_copies_and_unequal_norms(table, as_on_a_cluster):
     assert_rows(index.search(table(VECTORS, *rows[::20]), k=7), all_pairs(rows[::20], rows, 7))
 
 
-def test_bounds_spare_most_cells_of_clustered_vectors(table, monkeypatch):
-    rows, visits, join = clustered(2000), [], pivot_search.balanced_join
-    monkeypatch.setattr(pivot_search, "balanced_join", lambda *a, **k: visits.append(join(*a, **k)) or visits[-1])
-    found = PivotIndex.build(table(VECTORS, *rows), pivots=16).search(table(VECTORS, *rows[::20]))
-    assert_rows(found, all_pairs(rows[::20], rows, 10))
-    assert visits[-1].count() < 2 * len(rows[::20])
+def test_bounds_spare_most_of_many_clusters_and_the_index_stays_in_place(table):
+    draw = np.random.default_rng(2)
+    centers = draw.standard_normal((500, 64))
+    centers *= 1024 / np.linalg.norm(centers, axis=1, keepdims=True)
+    matrix = (centers[draw.integers(500, size=20_000)] + draw.normal(0, 8, (20_000, 64))).astype(int)
+    rows = list(enumerate(matrix.tolist()))
+    index, queries = PivotIndex.build(table(VECTORS, *rows)), table(VECTORS, *rows[::1000])
+    found = index.search(queries)
+    assert_rows(found.collect(), all_pairs(rows[::1000], rows, 10))
+    assert index.visited_share(queries) < 0.02
+    assert shuffled_bytes(found) < matrix.size / 4
 
 
 def test_odd_rows(cluttered):
-    usable = [(1, [0, 0]), (2, []), (3, [5]), (4, [1, 2, 3]), (4, [1, 2, 3]), (5, [2**40 + 1, 3]), (6, [-(2**62), 1])]
+    usable = [(1, [0, 0]), (2, []), (3, [5]), (4, [1, 2, 3]), (4, [1, 2, 3]), (5, [2**40 + 1, 3]), (6, [-(2**22), 1])]
     rows = cluttered(VECTORS, *usable, (7, None), (8, [1, None]), (None, [9, 9]))
     assert_rows(PivotIndex.build(rows).search(rows), all_pairs(dict(usable).items(), usable, 10))
 
 
+def test_a_score_beyond_64_bits_is_an_error(table):
+    rows = table(VECTORS, (1, [2**40]), (2, [2**40]))
+    with pytest.raises(PythonException, match="exceeds 64 bits"):
+        PivotIndex.build(rows).search(rows).collect()
+
+
 def test_a_stored_index_answers_foreign_queries(spark, table, tmp_path):
     rows, queries = clustered(300), [(0, [1] * 12), (1, [-9000, 4]), (2, [0] * 8)]
     PivotIndex.build(table(VECTORS, *rows)).save(str(tmp_path / "index"))

@@ -5,6 +5,7 @@ is at least as far from a vector as their distances from that pivot differ, and
 product. A query first searches the cell at its own distance from its own pivot. The scores found there
 rule out other cells, and within a cell it expands annulus by annulus until none can beat its results.
 
+The cells are stored in buckets and stay where they are; only queries are shuffled, once per cell that they visit.
 Vectors without any cluster structure leave nothing to rule out. The search then compares every query
 with every cell, still in blocks of bounded size.
 """
@@ -13,22 +14,29 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import isqrt
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilhouse.llm.batches import Batches, arrow_column, group_bounds, lists_of, map_batches, matrix_of
 from veilhouse.llm.sampling import hash_sample
 from veilhouse.operators.skew import balanced_join
-from veilhouse.sources.scratch import local_table, materialize
+from veilhouse.session import shuffle_partitions
+from veilhouse.sources.buckets import Buckets
+from veilhouse.sources.scratch import discard, local_table, materialize
+from veilhouse.sources.warehouse import Warehouse
 
 ANNULUS_ROWS = 256
 QUERIES_AT_ONCE = 1024
 
-_MAX_SCORE = np.iinfo(np.int64).max
+# Unless their number is given, there are so many pivots per square root of the number of vectors, up to a limit.
+PIVOTS_PER_ROOT = 4
+MAX_PIVOTS = 4096
+
 _NO_SCORE = np.iinfo(np.int64).min
 
 # Bounds are loosened by this share, which is far more than rounding can make them too tight.
@@ -37,55 +45,58 @@ _SLACK = 1e-6
 
 @dataclass(frozen=True, eq=False)
 class PivotIndex:
-    """``pivots``, and ``entries``: ``id``, ``vector``, ``norm``, ``pivot``, ``distance`` and ``cell``.
+    """``pivots``; ``entries`` (``id``, ``vector``, ``norm``, ``pivot``, ``distance``, ``cell``); and their ``extents``.
 
-    A cell is a bounded run of one pivot's entries in order of distance, so a mass of equal vectors is
-    spread over many cells. Vectors and queries have the columns ``vec_id`` and ``vector``, a list of
-    integers; others are ignored. Rows whose id, vector or any component is null take no part. Shorter
-    vectors are filled up with zeros.
+    A cell is a bounded run of the entries in order of pivot and distance, so it may hold several small
+    clusters, and a mass of equal vectors is spread over many cells. Vectors and queries have the columns ``vec_id``
+    and ``vector``, a list of integers; others are ignored. Rows whose id, vector or any component is null take no
+    part. Shorter vectors are filled up with zeros. No vectors, or no queries, give no matches.
     """
 
     pivots: np.ndarray
     entries: DataFrame
+    extents: DataFrame
+    buckets: Buckets
 
     @classmethod
-    def build(cls, vectors: DataFrame, pivots: int = 64, cell_rows: int = 32_768, sample_rows: int = 4096) -> Self:
+    def build(
+        cls, vectors: DataFrame, pivots: int | None = None, cell_rows: int = 32_768, sample_rows: int = 32_768
+    ) -> Self:
         """Index all ``vectors``.
 
-        :param pivots: their number; best about that of the clusters in the data.
+        :param pivots: their number; best at least that of the clusters in the data. By default it grows with the data.
         :param cell_rows: the most vectors that a task holds at a time.
         :param sample_rows: the most vectors that are collected to place the pivots.
         """
         rows = _usable(vectors)
         count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample = hash_sample(rows, "id", count, sample_rows).toArrow()["vector"].combine_chunks()
+        pivots = pivots or min(PIVOTS_PER_ROOT * isqrt(count), MAX_PIVOTS)
         centers = _k_means(matrix_of(sample, width or 1, np.float64), pivots)
-        keyed = _located(rows, centers).select("id", "vector", "norm", "pivot", "distance")
         order = ("pivot", "distance", "id")
-        ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-        return cls(centers, materialize(ordered.selectExpr("*", f"monotonically_increasing_id() div {cell_rows} cell")))
+        ordered = _located(rows, centers).repartitionByRange(*order).sortWithinPartitions(*order)
+        numbered = materialize(ordered.selectExpr("*", f"monotonically_increasing_id() div {cell_rows} AS cell"))
+        index = cls._in_buckets(centers, numbered)
+        discard(numbered)
+        return index
 
     def search(self, queries: DataFrame, k: int = 10, skip_own: bool = True) -> DataFrame:
         """Each query's ``k`` best matches, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Ties go to the smaller id. Of queries with the same id only the least vector is searched for, whereas
-        a repeated row of the index can match repeatedly. Scores beyond 64 bits are cut off at that range.
+        a repeated row of the index can match repeatedly. A score beyond 64 bits is an error.
 
         :param skip_own: whether a query never matches the entry with its own id.
         """
-        if k < 1:
-            raise ValueError("k must be at least 1")
-        queries = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-        queries = materialize(_located(queries, self.pivots))
-        cells = materialize(self._cells())
-        is_home = F.expr("(below IS NULL OR below < distance) AND (is_last OR distance <= far)")
-        at_home = self._best(queries.withColumn("floor", F.lit(_NO_SCORE)), cells, is_home, k, skip_own)
-        floors = at_home.filter(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        bounded = self._with_floors(queries, k, skip_own)
+        return self._best(bounded, self._promising(bounded), k, skip_own)
 
-        bounded = materialize(queries.join(floors, "id", "left").withColumn("floor", F.nvl("floor", F.lit(_NO_SCORE))))
-        everywhere = bounded.selectExpr("id", "vector", "norm", "floor", "posexplode(distances) AS (pivot, distance)")
-        ceiling = _ceiling(*map(F.col, ("norm", "distance", "near", "far", "longest")), F.greatest)
-        return self._best(everywhere, cells, ceiling >= F.col("floor"), k, skip_own)
+    def visited_share(self, queries: DataFrame, k: int = 10, skip_own: bool = True) -> float:
+        """The share of all pairs of a query and a vector that the bounds of whole extents leave open in a search."""
+        bounded = self._with_floors(queries, k, skip_own)
+        parts = self._promising(bounded), self.extents
+        visited, indexed = (extents.agg(F.sum("rows")).first()[0] or 0 for extents in parts)
+        return visited / max(bounded.count() * indexed, 1)
 
     def save(self, path: str) -> None:
         """Store the index in a new folder."""
@@ -95,28 +106,53 @@ class PivotIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The index that ``save`` stored."""
-        return cls(np.array(spark.read.parquet(f"{path}/pivots").first().pivots), spark.read.parquet(f"{path}/entries"))
+        """The index that ``save`` stored, laid out once for all of this application's searches."""
+        pivots = np.array(spark.read.parquet(f"{path}/pivots").first().pivots)
+        return cls._in_buckets(pivots, spark.read.parquet(f"{path}/entries"))
 
-    def _cells(self) -> DataFrame:
-        """Each cell's least and greatest distance, its longest vector, and where the cell before it ends."""
+    @classmethod
+    def _in_buckets(cls, pivots: np.ndarray, entries: DataFrame) -> Self:
+        """An extent is a pivot's part of a cell: its least and greatest distance, and where the part before it ends."""
+        buckets = Buckets(("cell",), shuffle_partitions(entries.sparkSession))
+        stored = Warehouse.scratch(entries.sparkSession).replace("entries", buckets.arrange(entries), buckets)
         outward = Window.partitionBy("cell_pivot").orderBy("cell")
-        return (
-            self.entries.groupBy(F.col("pivot").alias("cell_pivot"), "cell")
-            .agg(F.min("distance").alias("near"), F.max("distance").alias("far"), F.max("norm").alias("longest"))
-            .withColumns({"below": F.lag("far").over(outward), "is_last": F.lead("far").over(outward).isNull()})
-        )
+        measures = ("min(distance) AS near", "max(distance) AS far", "max(norm) AS longest", "count(*) AS rows")
+        extents = stored.groupBy(F.col("pivot").alias("cell_pivot"), "cell").agg(*map(F.expr, measures))
+        linked = {"below": F.lag("far").over(outward), "is_last": F.lead("far").over(outward).isNull()}
+        return cls(pivots, stored, materialize(extents.withColumns(linked)), buckets)
+
+    def _with_floors(self, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
+        """The queries, each with a ``floor`` that its ``k``-th best score is sure to reach, from its home cell."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+        queries = materialize(_located(queries, self.pivots))
+        is_home = F.expr("(below IS NULL OR below < distance) AND (is_last OR distance <= far)")
+        homes = balanced_join(queries.drop("vector"), self.extents, {"pivot": "cell_pivot"}, "inner", also=is_home)
+        at_home = self._best(queries.withColumn("floor", F.lit(_NO_SCORE)), homes, k, skip_own)
+        floors = at_home.filter(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        bounded = materialize(queries.join(floors, "id", "left").withColumn("floor", F.nvl("floor", F.lit(_NO_SCORE))))
+        discard(queries)
+        return bounded
 
-    def _best(self, queries: DataFrame, cells: DataFrame, is_visited: Column, k: int, skip_own: bool) -> DataFrame:
+    def _promising(self, bounded: DataFrame) -> DataFrame:
+        """The extents in which each query might reach its floor."""
+        distances = arrow_column(partial(_all_distances, self.pivots), F.col("vector"), "array<double>")
+        everywhere = bounded.select("id", "norm", "floor", F.posexplode(distances).alias("pivot", "distance"))
+        ceiling = _ceiling(*map(F.col, ("norm", "distance", "near", "far", "longest")), F.greatest)
+        return balanced_join(everywhere, self.extents, {"pivot": "cell_pivot"}, "inner", also=ceiling >= F.col("floor"))
+
+    def _best(self, queries: DataFrame, visited: DataFrame, k: int, skip_own: bool) -> DataFrame:
         """The best matches in the visited cells. A task reads a cell, and then streams its visitors past it."""
-        columns = ["pivot", "cell", "distance", "id", "vector", "norm"]
-        visits = balanced_join(queries, cells, {"pivot": "cell_pivot"}, "inner", also=is_visited)
-        visits = visits.select(*columns, "floor", F.lit(True).alias("is_query"))
-        entries = self.entries.select(*columns, F.lit(False).alias("is_query"))
-        together = entries.unionByName(visits, allowMissingColumns=True).repartition("pivot", "cell")
+        columns = [F.col("cell").alias("at"), "pivot", "distance", "id", "vector", "norm"]
+        visits = self.buckets.arrange(queries.join(visited.select("id", "cell").distinct(), "id"))
+        visitors = visits.select(*columns, "floor", F.lit(True).alias("is_query"))
+        entries = self.entries.select(*columns, F.lit(_NO_SCORE).alias("floor"), F.lit(False).alias("is_query"))
+        # Spark drops this shuffle where it sees that both parts are in their buckets already.
+        together = entries.union(visitors).repartition(self.buckets.count, "at")
         matches = map_batches(
-            together.sortWithinPartitions("pivot", "cell", "is_query", "distance", "id"),
-            partial(_search_cells, self.pivots.shape[1], k, skip_own),
+            together.sortWithinPartitions("at", "is_query", "pivot", "distance", "id"),
+            partial(_search_cells, self.pivots, k, skip_own),
             "query_id bigint, vec_id bigint, score bigint",
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -124,19 +160,20 @@ class PivotIndex:
 
 
 class _Vectors:
-    """Entries or queries with their distances from one pivot."""
+    """Entries or queries, with their distances from their own pivots."""
 
     def __init__(self, rows: pa.RecordBatch, width: int):
         self.ids, self.norms, self.distances = (rows[name].to_numpy() for name in ("id", "norm", "distance"))
-        self.values = matrix_of(rows["vector"], width, np.int64)
+        self.pivots, self.values = rows["pivot"].to_numpy(), matrix_of(rows["vector"], width, np.int64)
 
-    def scores(self, rows: np.ndarray, others: "_Vectors") -> np.ndarray:
+    def scores(self, rows: np.ndarray, others: "_Vectors", is_skipped: np.ndarray) -> np.ndarray:
         """Exact inner products of some ``rows``. Floating point is much faster, and exact below 2 to the 53."""
-        estimates = self.values[rows].astype(np.float64) @ others.values.T.astype(np.float64)
-        if self.norms[rows].max() * others.norms.max() < 2.0**52:
-            return estimates.astype(np.int64)
-        limits = np.where(estimates > 0, _MAX_SCORE, -_MAX_SCORE)
-        return np.where(np.abs(estimates) < 2.0**63, self.values[rows] @ others.values.T, limits)
+        exact = np.float64 if self.norms[rows].max() * others.norms.max() < 2.0**52 else object
+        products = self.values[rows].astype(exact) @ others.values.T.astype(exact)
+        if exact is object and np.abs(products[~is_skipped]).max(initial=0) >= 2**63:
+            raise OverflowError("an inner product exceeds 64 bits; put the vectors on a coarser grid")
+        products[is_skipped] = _NO_SCORE
+        return products.astype(np.int64)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -145,39 +182,44 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _located(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """``rows`` with their ``norm``, ``distances`` from all pivots, nearest ``pivot`` and ``distance`` from that."""
+    """``rows`` with their ``norm``, their nearest ``pivot`` and their ``distance`` from that."""
 
     def locate(vectors: pa.ListArray) -> pa.Array:
         matrix = matrix_of(vectors, pivots.shape[1], np.float64)
-        distances = _distances(matrix, pivots)
-        columns = {
-            "norm": np.linalg.norm(matrix, axis=1),
-            "pivot": distances.argmin(axis=1).astype(np.int32),
-            "distance": distances.min(axis=1),
-            "distances": lists_of(distances.ravel(), np.full(len(matrix), len(pivots))),
-        }
-        return pa.record_batch(columns).to_struct_array()
-
-    place = arrow_column(locate, F.col("vector"), "norm double, pivot int, distance double, distances array<double>")
+        nearest = _nearest(matrix, pivots)
+        norms, distances = (np.linalg.norm(part, axis=1) for part in (matrix, matrix - pivots[nearest]))
+        return pa.record_batch({"norm": norms, "pivot": nearest, "distance": distances}).to_struct_array()
+
+    place = arrow_column(locate, F.col("vector"), "norm double, pivot int, distance double")
     return rows.select("id", "vector", place.alias("place")).select("id", "vector", "place.*")
 
 
+def _nearest(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    parts = np.array_split(matrix, len(matrix) // QUERIES_AT_ONCE + 1)
+    return np.concatenate([_distances(part, pivots).argmin(axis=1) for part in parts]).astype(np.int32)
+
+
+def _all_distances(pivots: np.ndarray, vectors: pa.ListArray) -> pa.ListArray:
+    parts = np.array_split(matrix_of(vectors, pivots.shape[1], np.float64), len(vectors) // QUERIES_AT_ONCE + 1)
+    return pa.concat_arrays([lists_of(_distances(part, pivots).ravel(), [len(pivots)] * len(part)) for part in parts])
+
+
 def _distances(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     squares = np.square(matrix).sum(axis=1)[:, None] + np.square(pivots).sum(axis=1) - 2 * matrix @ pivots.T
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _k_means(sample: np.ndarray, count: int, steps: int = 5) -> np.ndarray:
+def _k_means(sample: np.ndarray, count: int, steps: int = 3) -> np.ndarray:
     """At most ``count`` centers. Each starts at the vector farthest from the earlier ones, so no cluster is missed."""
     if not len(sample):
         return np.zeros((1, sample.shape[1]))
-    chosen, gaps = [], np.full(len(sample), np.inf)
+    chosen, gaps, squares = [], np.full(len(sample), np.inf), np.square(sample).sum(axis=1)
     while len(chosen) < count and gaps.max() > 0:
-        chosen.append(sample[gaps.argmax()])
-        gaps = np.minimum(gaps, np.linalg.norm(sample - chosen[-1], axis=1))
-    centers = np.array(chosen)
+        chosen.append(at := gaps.argmax())
+        gaps = np.minimum(gaps, squares + squares[at] - 2 * (sample @ sample[at]))
+    centers = sample[chosen]
     for _ in range(steps):
-        nearest = _distances(sample, centers).argmin(axis=1)
+        nearest = _nearest(sample, centers)
         centers = np.array([sample[nearest == center].mean(axis=0) for center in np.unique(nearest)])
     return centers
 
@@ -189,38 +231,41 @@ def _ceiling[T](norm: T, distance: T, near: T, far: T, longest: T, greater: Call
     return ((norm * norm + longest * longest) * (1 + _SLACK) - gap * gap) / 2
 
 
-def _search_cells(width: int, k: int, skip_own: bool, batches: Batches) -> Batches:
-    cell, annuli = None, []
+def _search_cells(pivots: np.ndarray, k: int, skip_own: bool, batches: Batches) -> Batches:
+    cell, annuli, width = None, [], pivots.shape[1]
     for batch in filter(len, batches):
-        for start, stop in pairwise(group_bounds(batch, ["pivot", "cell", "is_query"])):
+        for start, stop in pairwise(group_bounds(batch, ["at", "is_query"])):
             rows = batch.slice(start, stop - start)
-            if cell != (cell := (rows["pivot"][0].as_py(), rows["cell"][0].as_py())):
+            if cell != (cell := rows["at"][0].as_py()):
                 annuli = []
             if rows["is_query"][0].as_py():
                 for first in range(0, len(rows), QUERIES_AT_ONCE):
                     visitors = rows.slice(first, QUERIES_AT_ONCE)
-                    yield _expand(annuli, _Vectors(visitors, width), visitors["floor"].to_numpy(), k, skip_own)
-            else:
-                parts = (rows.slice(first, ANNULUS_ROWS) for first in range(0, len(rows), ANNULUS_ROWS))
+                    yield _expand(annuli, pivots, _Vectors(visitors, width), visitors["floor"].to_numpy(), k, skip_own)
+                continue
+            for begin, end in pairwise(group_bounds(rows, ["pivot"])):
+                parts = (rows[first : min(first + ANNULUS_ROWS, end)] for first in range(begin, end, ANNULUS_ROWS))
                 annuli += [_Vectors(part.sort_by("id"), width) for part in parts]
 
 
-def _expand(annuli: list[_Vectors], queries: _Vectors, floors: np.ndarray, k: int, skip_own: bool) -> pa.RecordBatch:
+def _expand(
+    annuli: list[_Vectors], pivots: np.ndarray, queries: _Vectors, floors: np.ndarray, k: int, skip_own: bool
+) -> pa.RecordBatch:
     """The best matches in one cell that reach the queries' ``floors``.
 
-    The queries are about equally far from the pivot, so they share one order of annuli, most promising first.
+    The queries share one order of annuli: first those that are the most promising one for many of them.
     """
     extents = np.array([(ring.distances.min(), ring.distances.max(), ring.norms.max()) for ring in annuli]).T
-    ceilings = _ceiling(queries.norms[:, None], queries.distances[:, None], *extents, np.maximum)
+    distances = _distances(queries.values.astype(np.float64), pivots[[ring.pivots[0] for ring in annuli]])
+    ceilings = _ceiling(queries.norms[:, None], distances, *extents, np.maximum)
+    favoured = np.bincount(ceilings.argmax(axis=1), minlength=len(annuli))
     best_scores, best_ids = np.full((len(floors), k), _NO_SCORE), np.zeros((len(floors), k), np.int64)
 
-    for index in np.argsort(-ceilings.mean(axis=0)):
+    for index in np.lexsort((-ceilings.mean(axis=0), -favoured)):
         annulus, floors = annuli[index], np.maximum(floors, best_scores[:, -1])
         if not len(rows := np.flatnonzero(ceilings[:, index] >= floors)):
             continue
-        scores = queries.scores(rows, annulus)
-        if skip_own:
-            scores[queries.ids[rows, None] == annulus.ids] = _NO_SCORE
+        scores = queries.scores(rows, annulus, (queries.ids[rows, None] == annulus.ids) & skip_own)
         improves = scores.max(axis=1) >= floors[rows]
         rows, scores = rows[improves], scores[improves]
         # An annulus is in order of ids, which a stable sort keeps among equal scores.
