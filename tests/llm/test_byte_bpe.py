@@ -60,7 +60,8 @@ def test_any_characters_are_split_as_the_library_splits_them(codec, ranks, table
 
 def test_long_words_merge_side_by_side_to_the_same_ids(codec, ranks, table):
     draw = random.Random(2)
-    words = ["".join(draw.choices(letters, k=1000)) for letters in ("abcdefghijklmnop", "ha", "e", "0123", "日本語の", ".-")]
+    alphabets = ("abcdefghijklmnop", "ha", "e", "0123", "日本語の", ".-")
+    words = ["".join(draw.choices(letters, k=1000)) for letters in alphabets]
     words += ["".join(filter(str.isalpha, prose(1, 400))), "a" * 30_001, " " * 999 + "x"]
     assert_like_the_library(codec, ranks, table("text string", *zip(words)))
 

@@ -98,5 +98,6 @@ def test_conversations_without_turns_are_listed_and_no_rows_give_none(table):
 def test_ordinary_conversations_are_shuffled_once_and_a_repair_leaves_no_illegal_pair(spark, sample_dir):
     repaired = jobs.repaired_chats(spark, sample_dir)
     assert plan_of(repaired).count("Exchange") == 1
-    again = repaired.select("conv_id", F.posexplode("turns")).selectExpr("conv_id", "pos AS turn", "col.role", "col.text")
+    numbered = repaired.select("conv_id", F.posexplode("turns"))
+    again = numbered.selectExpr("conv_id", "pos AS turn", "col.role", "col.text")
     assert_rows(repair_conversations(again).select("gaps", "illegal").distinct(), [(0, 0)])

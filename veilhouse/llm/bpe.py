@@ -30,7 +30,8 @@ class BytePairCodec:
     """Gives the ids and texts that ``tokenizers`` gives when it adds, truncates, pads and skips nothing.
 
     A special token that is spelled out in a text is encoded as that token. A null text counts as empty,
-    and has no ids. The methods return columns, so they suit any table and shuffle nothing.
+    and has no ids. Texts and words of any length are encoded whole. The methods return columns, so they suit any
+    table, an empty one included, and shuffle nothing.
     """
 
     def __init__(self, definition: str):

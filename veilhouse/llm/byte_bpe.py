@@ -58,7 +58,8 @@ class ByteLevelCodec:
             raise ValueError(f"ids must be below {_NO_RANK}")
         merges = [(left * id_count + right, rank) for left, right, rank in merges_of(ranks)]
         # The token that a byte starts as, after each other byte and then after none.
-        pairs = ((ranks.get(left + byte, _NO_RANK) if left else _NO_RANK, byte) for left in (*BYTES, b"") for byte in BYTES)
+        pairs = [(ranks.get(before + byte, _NO_RANK), byte) for before in BYTES for byte in BYTES]
+        pairs += [(_NO_RANK, byte) for byte in BYTES]
         return cls(
             java_pattern(pattern),
             id_count,
@@ -77,7 +78,8 @@ class ByteLevelCodec:
         counts = words.filter(F.octet_length("key") <= SHORT_WORD_BYTES).groupBy("key").count().filter("count > 1")
         frequent = counts.orderBy(F.desc("count"), "key").limit(max_words)
         spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism, "key")
-        encoded, count = materialize_counting(spread.select("key", self._folded(F.col("key")).alias("value")), F.lit(True))
+        folded = spread.select("key", self._folded(F.col("key")).alias("value"))
+        encoded, count = materialize_counting(folded, F.lit(True))
         known_words = literal_map(encoded, count)
         discard(encoded)
         return replace(self, known_words=known_words)
@@ -98,7 +100,7 @@ class ByteLevelCodec:
         def piece(token: Column) -> Column:
             return F.coalesce(F.get(self.pieces, token), F.raise_error(F.format_string("unknown token id %s", token)))
 
-        # Only texts can be joined in one pass, so the pieces pose as such. Spark neither checks nor changes their bytes.
+        # Only texts can be joined in one pass, so the pieces pose as such. Spark does not check their bytes.
         return F.array_join(F.transform(ids, piece), "").cast("binary")
 
     def _words(self, column: str) -> Column:

@@ -120,7 +120,7 @@ def _gathered(marked: DataFrame, block: Column | None = None) -> DataFrame:
 
 
 def _with_borders(sections: DataFrame, costs: EditCosts) -> DataFrame:
-    """Tell each section the ``state`` and ``previous`` row before it and, unless it is last, the vector ``after`` it."""
+    """Add the ``state`` and ``previous`` row before each section and, unless it is last, the vector ``after`` it."""
     ways = per_row(partial(turn_edits.crossings, costs), "array<array<bigint>>", F.col("symbols"))
     summary = F.struct("section", ways.alias("ways"), F.element_at("outline", -1).alias("last"))
     per_conversation = sections.select("conv_id", summary.alias("summary")).groupBy("conv_id")

@@ -30,8 +30,9 @@ def literal_map(entries: DataFrame, count: int) -> Column:
     """
     spark, buckets = entries.sparkSession, count // ENTRIES_PER_BUCKET + 1
     placed = entries.select(F.pmod(F.hash("key"), F.lit(buckets)).alias("id"), F.struct("key", "value").alias("entry"))
-    maps = placed.unionByName(spark.range(buckets), allowMissingColumns=True).groupBy("id")
-    in_order = maps.agg(F.map_from_entries(F.collect_list("entry")).alias("map")).repartition(1).sortWithinPartitions("id")
+    per_bucket = placed.unionByName(spark.range(buckets), allowMissingColumns=True).groupBy("id")
+    maps = per_bucket.agg(F.map_from_entries(F.collect_list("entry")).alias("map"))
+    in_order = maps.repartition(1).sortWithinPartitions("id")
     query = in_order.agg(F.collect_list("map"))._jdf
     packed = query.queryExecution().executedPlan().executeCollect()[0].getArray(0).copy()
     literal = spark._jvm.org.apache.spark.sql.catalyst.expressions.Literal

@@ -41,7 +41,8 @@ class Mix:
 
     Documents have ``doc_id``, ``source`` and ``text``. The null source is a source like any other, and a
     null text has size 0. Rows with the same id, or with no id and the same text, are taken equally often.
-    Otherwise a source misses its target by at most half the size of one document.
+    Otherwise a source misses its target by at most half the size of one document, since a text, however long, is
+    counted and taken whole. Other columns pass through whatever they are called, and no rows give an empty mix.
 
     :ivar sizes: ``doc_id``, ``source``, ``size`` and the hash ``draw`` of every document.
     :ivar thresholds: per ``source``, a list of ``budgets``: ``budget``, ``source_size``, ``target``,

@@ -170,7 +170,7 @@ def near_duplicates(
     """Link ``embeddings`` (``vec_id``, ``embedding``) whose cosine, in double precision, is at least ``threshold``.
 
     Returns each row's ``vec_id``, the number ``n_links`` of other rows linked to it, the least id
-    ``component_id`` that links lead to, and whether it is ``kept`` for having that id.
+    ``component_id`` that links lead to, and whether it is ``kept`` for having that id. No rows give no rows.
 
     A vector that is null, zero or empty, holds a null or non-finite component, or has no id, links with
     nothing. Shorter vectors are filled up with zeros. Equal vectors, repeated rows included, are always

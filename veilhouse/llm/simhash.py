@@ -99,7 +99,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance:
 
     Texts without words all have the same fingerprint, and so form one group. A repeated row is returned as
     often as it is given. A row without an id is linked to nothing and has no component. Other columns
-    than ``doc_id`` and ``text`` are ignored.
+    than ``doc_id`` and ``text`` are ignored. Every shingle of a very long text counts. No rows give no rows.
     """
     prints = documents.select(F.col("doc_id").cast("bigint"), simhash("text", shingle_words).alias("fingerprint"))
     return link_fingerprints(materialize(prints), max_distance)

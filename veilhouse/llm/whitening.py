@@ -58,7 +58,7 @@ class Whitening:
         return [float(variance) / self.total_variance for variance in self.variances]
 
     def whitened(self, vector: Column) -> Column:
-        """A vector's components, centred and scaled; null if it is null or holds one. Unknown dimensions are ignored."""
+        """A vector's components, centred and scaled; null if it is null or holds one. New dimensions are ignored."""
         is_complete = _is_complete(vector)
         return F.when(is_complete, arrow_column(self._project, F.when(is_complete, vector), "array<double>"))
 
