@@ -69,10 +69,11 @@ class ByteLevelCodec:
             ranks=literal_map(local_table(spark, merges, "key bigint, value bigint"), len(merges)),
         )
 
-    def remembering(self, documents: DataFrame, column: str = "text", max_words: int = 500_000) -> "ByteLevelCodec":
+    def remembering(self, documents: DataFrame, column: str = "text", max_words: int = 300_000) -> "ByteLevelCodec":
         """The same codec, which has encoded the most frequent of the documents' distinct words beforehand.
 
-        :param max_words: bounds the map that every task holds. It changes the speed, and never an id.
+        :param max_words: bounds the map that every task holds, at about 90 bytes a word. The driver needs ten times
+            that to send it. It changes the speed, and never an id.
         """
         words = documents.select(F.explode(self._words(column)).alias("key"))
         counts = words.filter(F.octet_length("key") <= SHORT_WORD_BYTES).groupBy("key").count().filter("count > 1")
