@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from veilhouse.llm.batches import arrow_column, per_row, whole_text
 from veilhouse.operators.changes import latest_per_key
+from veilhouse.operators.skew import lookup
 from veilhouse.sources.scratch import discard, materialize
 
 # A labelled text is a copy of another if their shingles of so many words are at least this similar.
@@ -40,10 +41,11 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, label: str, max_r
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = texts.select(whole_text().alias("text"), "label").distinct()
     examples = materialize(distinct.withColumn("family", arrow_column(_least_shingles, F.col("text"), "bigint")))
-    heads = latest_per_key(examples, ["label", "family"], ["text"]).withColumnRenamed("text", "head")
-    kept = examples.join(heads, ["label", "family"]).filter(~per_row(_is_copy, "boolean", F.col("text"), F.col("head")))
+    heads = materialize(latest_per_key(examples, ["label", "family"], ["text"]).withColumnRenamed("text", "head"))
+    is_copy = per_row(_is_copy, "boolean", F.col("text"), F.col("head"))
+    kept = lookup(examples, heads, ["label", "family"]).filter(~is_copy)
     stored = materialize(kept.select("text", "label", F.pmod(F.hash("text"), F.lit(folds)).alias("fold")))
-    discard(examples)
+    discard(examples, heads)
     return stored
 
 
