@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +71,16 @@ def test_a_source_without_ids_meets_its_target(table):
 
 def test_no_rows(no_documents):
     assert jobs.planned_mix(no_documents).take(no_documents).count() == 0
+
+
+def test_the_chosen_documents_are_those_that_sorting_by_hash_gives(spark, sample_dir):
+    mix, by_source = jobs.planned_mix(jobs.read_table(spark, sample_dir, "documents")), defaultdict(list)
+    draws = dict(mix.sizes.select("doc_id", "draw").collect())
+    for row in sorted(mix.allotment().collect(), key=lambda row: draws[row.doc_id]):
+        by_source[row.source].append(row)
+    for own in by_source.values():
+        epochs, left = divmod(own[0].target, own[0].source_size)
+        misses = [abs(taken - left) for taken in accumulate((row.size for row in own), initial=0)]
+        once_more = misses.index(min(misses))
+        expected = [row.size * (epochs + (place < once_more)) for place, row in enumerate(own)]
+        assert [row.size * row.copies for row in own] == expected

@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS
 from tests.support import assert_rows, plan_of
 from veilhouse.llm import jobs
-from veilhouse.llm.secret_scan import SecretScan
+from veilhouse.llm.secret_scan import EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES, SecretScan
 
 HEX, ACCESS, RANDOM = "0123456789abcdef", "AKIA0MADE0UP0KEY00", "q7Zp2Xw9Lk4Vb8Nr3Ty6Md"
 FRAGMENTS = ("token", "API_KEY", "paſſword", "Secret", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "abc", HEX, ACCESS)
@@ -58,6 +58,23 @@ def test_ownership_tells_examples_from_live_credentials(table):
     assert "Python" not in plan_of(scan.redacted())
 
 
+def test_ownership_agrees_with_counting_sets(table, as_on_a_cluster):
+    draw, holders = random.Random(1), {}
+    rows = [(key, f"{HEX}{draw.randrange(70)}", draw.choice([*"abc", None]), draw.choice("xy")) for key in range(300)]
+    for _, value, *holder in rows:
+        holders.setdefault(value, set()).add(tuple(holder))
+
+    def judged(value: str) -> tuple:
+        owners, repositories = len({owner for owner, _ in holders[value]}), len(holders[value])
+        is_example = owners >= EXAMPLE_OWNERS and repositories >= EXAMPLE_REPOSITORIES
+        return owners, repositories, "example" if is_example else "live" if owners == 1 else "shared"
+
+    files = table("doc_id int, text string, owner string, repo string", *rows)
+    spans = SecretScan.of(files, F.col("repo"), F.col("owner")).spans().select("doc_id", F.inline("spans"))
+    expected = [(key, *judged(value)) for key, value, *_ in rows]
+    assert_rows(spans.select("doc_id", "owners", "repositories", "verdict"), expected)
+
+
 def test_redaction_changes_nothing_but_the_secrets(cluttered, either_join):
     changes = [
         (f'😀 token = "{HEX}.{ACCESS}" é {RANDOM}', '😀 token = "<SECRET>" é <SECRET>'),
