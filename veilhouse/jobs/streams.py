@@ -15,6 +15,7 @@ from veilhouse.jobs.purchasing import HEADERS, HISTORY, HORIZONS, RUN_LOG, heade
 from veilhouse.operators.directory import Directory, IdentityTables
 from veilhouse.operators.extract import select_required
 from veilhouse.operators.retention import RowRule
+from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.folder import FolderSource
 from veilhouse.sources.schemas import DOCUMENT_KEY
 from veilhouse.sources.warehouse import Warehouse
@@ -50,7 +51,9 @@ class DeltaMerge(StreamJob):
     def start(self, rows: DataFrame, launch: Launch) -> StreamingQuery:
         if not LiveTable(self.warehouse, self.output, DOCUMENT_KEY, CHANGE_ORDER).exists():
             headers = self.source.table(HEADERS)
-            self.warehouse.replace(self.output, select_required(headers, header_policy(headers.columns)))
+            landed = select_required(headers, header_policy(headers.columns))
+            buckets = Buckets.sized_for(landed, DOCUMENT_KEY)
+            self.warehouse.replace(self.output, buckets.arrange(landed) if buckets else landed, buckets)
         taken = rows.filter(F.col(SYSTEM).isin(ControlCatalog.read(self.source).system_specs.with_delta))
         return merging.stream_delta(taken, self.warehouse, self.output, DOCUMENT_KEY, launch)
 
@@ -66,7 +69,8 @@ class RetainedDocuments(StreamJob):
     def start(self, rows: DataFrame, launch: Launch) -> StreamingQuery:
         states = rows.select(*DOCUMENT_KEY, CHANGE_SEQ, "doc_date", "status", "amount", CHANGE_TS, DML_FLAG)
         rule = RowRule("retention", HEADERS, (HORIZONS.bind("doc_date < :start_date_13"), "status = 'CANCELLED'"))
-        return merging.stream_retained(states, self.warehouse, self.output, DOCUMENT_KEY, rule, launch)
+        buckets = Buckets.sized_for(self.source.table(HISTORY).select(states.columns), DOCUMENT_KEY)
+        return merging.stream_retained(states, self.warehouse, self.output, DOCUMENT_KEY, rule, launch, buckets)
 
 
 class AnonymizedChanges(StreamJob):

@@ -10,6 +10,7 @@ from veilhouse.conventions import BASE_SUFFIX, PENDING_SUFFIX
 from veilhouse.frames import estimated_bytes, finest_first
 from veilhouse.functions.sql import quoted, quoted_list
 from veilhouse.operators.changes import latest_per_key
+from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.warehouse import ObjectType, Warehouse
 
 # After every so many batches, pending rows are folded in if they have reached this share of the table.
@@ -50,10 +51,11 @@ class LiveTable:
         """Whether there are rows to go on from, even if a crash has left only the base."""
         return self.warehouse.exists(self.name) or self.warehouse.exists(self.base)
 
-    def open(self, needed: StructType) -> StructType:
+    def open(self, needed: StructType, buckets: Buckets | None = None) -> StructType:
         """Get ready for batches, adding whichever ``needed`` columns are missing. Returns all columns.
 
-        If ``name`` is a plain table, as it is after any batch load or purge, it becomes the base.
+        If ``name`` is a plain table, as it is after any batch load or purge, it becomes the base. If there are no
+        rows yet, the base is made with the given ``buckets``.
         """
         warehouse = self.warehouse
         if warehouse.type_of(self.name) is ObjectType.TABLE:
@@ -64,8 +66,8 @@ class LiveTable:
             if warehouse.exists(part):
                 warehouse.ensure_columns(part, needed)
             else:
-                warehouse.create_empty(part, needed, warehouse.buckets_of(self.base))
-            needed = warehouse.table(part).schema
+                warehouse.create_empty(part, needed, buckets)
+            needed, buckets = warehouse.table(part).schema, warehouse.buckets_of(part)
         self._publish(self._has_null_keys())
         return needed
 

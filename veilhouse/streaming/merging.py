@@ -22,6 +22,7 @@ from veilhouse.operators.retention import RowRule
 from veilhouse.plans.findings import Findings
 from veilhouse.plans.loading import merge_key
 from veilhouse.session import in_parallel
+from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.footers import Layouts, drifts, layouts_of
 from veilhouse.sources.warehouse import Warehouse
 from veilhouse.streaming.launch import Launch
@@ -75,18 +76,26 @@ def stream_landed(
 
 
 def stream_retained(
-    changes: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], rule: RowRule, launch: Launch
+    changes: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    keys: Sequence[str],
+    rule: RowRule,
+    launch: Launch,
+    buckets: Buckets | None = None,
 ) -> StreamingQuery:
     """Keep ``name`` showing the newest change of every key that ``rule`` does not purge.
 
     Of a purged change only its key and its place in the order are stored. That is enough to keep
     an older change, arriving later, from bringing the row back.
+
+    :param buckets: those in which the rows are stored, if this is the first start.
     """
     values = [column for column in changes.columns if column not in (*keys, *CHANGE_ORDER)]
     marked = changes.alias(rule.table).withColumn("is_purged", rule.is_hit())
     states = marked.withColumns({column: F.expr(f"if(is_purged, NULL, {quoted(column)})") for column in values})
     table = LiveTable(warehouse, f"{name}_STATE", keys, CHANGE_ORDER)
-    table.open(states.schema)
+    table.open(states.schema, buckets)
     warehouse.publish_view(
         name, f"SELECT {quoted_list(changes.columns)} FROM {warehouse.qualified(table.name)} WHERE NOT is_purged"
     )
