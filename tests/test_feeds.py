@@ -1,5 +1,6 @@
-"""Feeds that drift or go missing are reported, and harm no stored value. The damage is made up for the tests."""
+"""Drifted files and missing feeds are reported, and harm no stored value. The damage is made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,12 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from veilhouse import ControlCatalog, FolderSource, Runner, RunRequest, Scope, TablePolicy, TableSpec
+from veilhouse import ControlCatalog, FolderSource, Horizons, Runner, RunRequest, Scope, TablePolicy, TableSpec
 from veilhouse.errors import SchemaError
 from veilhouse.frames import union_all
 from veilhouse.operators.changes import upsert
 from veilhouse.plans.findings import Findings, Status
-from veilhouse.plans.loading import merge_table
+from veilhouse.plans.loading import land_table, merge_table
 from veilhouse.sources.folder import Feed
 from veilhouse.sources.schemas import CONTROL_TABLES
 from veilhouse.streaming.launch import Launch, read_stream
@@ -64,6 +65,20 @@ def test_one_drifted_file_is_named_and_stops_the_merge(deliver, merged, warehous
     assert_rows(warehouse.table("t_S"), STORED)
 
 
+def test_a_full_load_checks_the_columns_that_it_needs_in_every_file(spark, table, merged, warehouse, tmp_path):
+    def load(spec: TableSpec) -> list[tuple]:
+        land_table(FolderSource(spark, str(tmp_path)), warehouse, spec, Horizons(NOW.date()), NOW, found := Findings())
+        return [(finding.status, finding.column, Path(finding.file).parent.name) for finding in found]
+
+    table(ROW, *STORED).drop("amount").write.parquet(f"{tmp_path}/t.parquet/part=1")
+    table(ROW, *STORED).write.parquet(f"{tmp_path}/t.parquet/part=2")
+    without_amount = replace(SPEC, policy=TablePolicy.of(["id", "amount"], not_required=["amount"]))
+    for spec in (SPEC, replace(without_amount, other_filter="t.amount > 0")):
+        assert load(spec) == [(Status.MISSING_COLUMN, "amount", "part=1")]
+    assert_rows(warehouse.table("t_S"), STORED)
+    assert load(without_amount) == [] and warehouse.table("t_S").count() == 2 * len(STORED)
+
+
 def test_a_broken_file_is_named(deliver, merged):
     Path(deliver(1), "torn.parquet").write_bytes(b"PAR1 and then nothing")
     (finding,) = merged()

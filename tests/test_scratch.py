@@ -3,7 +3,7 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from veilhouse.sources.scratch import discard, materialize, materialize_counting
+from veilhouse.sources.scratch import discard, discarding, materialize, materialize_counting
 
 
 def test_a_discarded_result_is_freed_and_what_was_stored_from_it_stays(spark):
@@ -21,3 +21,11 @@ def test_given_tables_and_derived_rows_are_never_discarded(spark, tmp_path):
     stored = materialize(given)
     discard(given, stored.filter("id > 4"))
     assert (given.count(), stored.count()) == (10, 10)
+
+
+def test_a_block_frees_only_what_was_stored_within_it(spark):
+    before = materialize(spark.range(10))
+    with discarding():
+        within = materialize(before.filter("id > 4"))
+    assert not Path(urlparse(within.inputFiles()[0]).path).parent.exists()
+    assert before.count() == materialize(before).count() == 10

@@ -110,10 +110,6 @@ class Merge:
         applied = self.applied.select(*map(quoted, target.columns))
         return self._joined(target, "anti").unionByName(buckets.arrange(applied) if buckets else applied)
 
-    def release(self) -> None:
-        """Free the stored changes, once the merged rows are written."""
-        discard(self.applied)
-
     def _joined(self, target: DataFrame, how: str) -> DataFrame:
         return _join_by_key(target, self.applied.select(*map(quoted, self.keys)), self.keys, self.has_null_keys, how)
 

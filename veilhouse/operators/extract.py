@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilhouse.conventions import CHANGE_TS, LOAD_TS, SYSTEM
+from veilhouse.conventions import LOAD_TS, SYSTEM
 from veilhouse.errors import RuleError
 from veilhouse.frames import fingerprint
 from veilhouse.functions.sql import quoted
@@ -24,10 +24,7 @@ def select_required(rows: DataFrame, policy: TablePolicy) -> DataFrame:
     Until a policy marks some column as not required, all columns stay, listed or not. From then on
     only the listed, required ones do, and always the keys and the change time that a merge needs.
     """
-    if not any(column.not_required for column in policy.columns):
-        return rows
-    needed = {CHANGE_TS, *(column.name for column in policy.columns if column.is_key or not column.not_required)}
-    return rows.select(*(quoted(name) for name in rows.columns if name in needed))
+    return rows.select(*map(quoted, filter(policy.lands, rows.columns)))
 
 
 def filter_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -64,7 +64,7 @@ def with_partner(
     def in_tiles(table: DataFrame, visitors: DataFrame, own: str, other: str) -> DataFrame:
         if not fits_broadcast(shared):
             visitors = probably_among(visitors, F.col("_place"), shared.select("_place"), count)
-        placed = lookup(visitors.withColumn("_block", fingerprint(table)), shared, ["_place"], "inner")
+        placed = lookup(visitors, shared, ["_place"], "inner").withColumn("_block", fingerprint(table))
         return placed.selectExpr("*", f"pmod(_block, {own}) AS _own", f"explode(sequence(0L, {other} - 1)) AS _other")
 
     left = in_tiles(rows, sent[0], "_height", "_width").selectExpr("*", "xxhash64(_place, _own, _other) AS _tile")
@@ -78,7 +78,9 @@ def with_partner(
 
 def _sent(table: DataFrame, routes: Sequence[str]) -> DataFrame:
     numbered = (f"transform({places}, _place -> xxhash64({at}, _place))" for at, places in enumerate(routes))
-    return table.selectExpr("*", f"explode(concat({', '.join(numbered)})) AS _place")
+    listed = table.selectExpr("*", f"concat({', '.join(numbered)}) AS _places")
+    # Only a plain column is exploded in generated code, which does not copy a long text for each of its places.
+    return listed.withColumn("_place", F.explode_outer("_places")).drop("_places").dropna(subset="_place")
 
 
 def _routes(alternative: Alternative, rows: DataFrame, partners: DataFrame) -> Iterator[Places]:

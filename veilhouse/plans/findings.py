@@ -79,7 +79,7 @@ class Findings(list[Finding]):
         return spec.has_conflict
 
     def has_drifted(self, spec: TableSpec, drifts: Sequence[Drift]) -> bool:
-        """Whether a table's feed has drifted from it, each instance of which is then reported."""
+        """Whether files that a table is loaded or merged from have drifted, which is then reported."""
         for drift in drifts:
             of_column = Status.CHANGED_TYPE if drift.found else Status.MISSING_COLUMN
             status = of_column if drift.column else Status.UNREADABLE_FILE

@@ -13,7 +13,7 @@ from veilhouse.conventions import ARRIVED_TS, CHANGE_TS, DML_FLAG, LOAD_TS, STAG
 from veilhouse.errors import RuleError
 from veilhouse.frames import union_all
 from veilhouse.functions.horizons import Horizons
-from veilhouse.functions.sql import literal, quoted
+from veilhouse.functions.sql import literal, quoted, words_in
 from veilhouse.functions.times import time_literal, utc_now
 from veilhouse.operators.changes import LOOKBACK, Merge, delta_merge, with_change_flag
 from veilhouse.operators.extract import load_full
@@ -21,9 +21,9 @@ from veilhouse.plans.findings import Findings, Status
 from veilhouse.sources.base import Source
 from veilhouse.sources.buckets import Buckets
 from veilhouse.sources.folder import FolderSource
-from veilhouse.sources.footers import Layouts, drifts
+from veilhouse.sources.footers import Drift, Layouts, disagreements, drifts
 from veilhouse.sources.periods import periods_in
-from veilhouse.sources.scratch import local_table
+from veilhouse.sources.scratch import discarding, local_table
 from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
 
@@ -72,7 +72,7 @@ def land_table(
     staged: bool = False,
     bucket_count: int | None = 0,
 ) -> Files | None:
-    """Replace, or only stage, one system's landing table. A faulty spec is reported and writes nothing.
+    """Replace, or only stage, one system's landing table. A faulty spec or file is reported and writes nothing.
 
     A table that has the change flag keeps it, so that its views work throughout. One whose policy names a period
     is divided by month. A source that can apply the parent link itself is left to do so.
@@ -80,12 +80,12 @@ def land_table(
     :param bucket_count: in how many buckets of its key a table with a change feed is stored: 0 for
         none, None for as many as its size calls for.
     """
-    if not (inputs := _inputs(source, spec, findings)):
+    if not (inputs := _inputs(source, spec, findings)) or findings.has_drifted(spec, _drifts(source, spec, *inputs)):
         return None
     name, files = landing_name(spec.table, spec.system), None
     is_extended = warehouse.exists(name) and DML_FLAG in warehouse.table(name).columns
     feed = None if bucket_count == 0 else source.changes(spec.system, spec.table)
-    with findings.watching_rules(spec):
+    with findings.watching_rules(spec), discarding():
         findings.check_link(spec, *inputs)
         (rows, parents), bound, buckets = inputs, spec.bound(horizons), None
         if parents is not None and spec.join_condition and (linked := source.linked(bound)) is not None:
@@ -166,7 +166,7 @@ def merge_table(
         if source.expects_feed(spec.system, spec.table) or _has_taken_changes(warehouse.table(name)):
             findings.add(spec.system, spec.table, Status.MISSING_FEED, "the source has no changes for it")
         return None
-    layouts = source.feed_layouts(spec.system, feed)
+    layouts = source.layouts(spec.system, feed)
     if not (keys := merge_key(spec, warehouse.table(name), feed, findings, source.feed_key(spec.table), layouts)):
         return None
     # With these in place the columns stay the same, so switching to the merged rows only moves folders.
@@ -180,11 +180,9 @@ def merge_table(
         now = local_table(warehouse.spark, [(load_ts,)], "now timestamp_ntz")
         for (ahead,) in now.filter(mark > F.col("now")).select(mark.cast("string")).collect():
             findings.add(spec.system, spec.table, Status.FUTURE_MARK, f"changes before {ahead} are skipped")
-    merge = delta_merge(warehouse.table(name), feed, keys, load_ts, row_cap)
-    try:
+    with discarding():
+        merge = delta_merge(warehouse.table(name), feed, keys, load_ts, row_cap)
         return _store_merge(warehouse, name, merge) if merge.count else None
-    finally:
-        merge.release()
 
 
 def merge_key(
@@ -234,6 +232,18 @@ def _inputs(source: Source, spec: TableSpec, findings: Findings) -> tuple[DataFr
     return source.snapshot(spec.system, spec.table), parents
 
 
+def _drifts(source: Source, spec: TableSpec, rows: DataFrame, parents: DataFrame | None) -> list[Drift]:
+    """Where the files of a snapshot, or of its parent, disagree on a column that the load keeps or selects by."""
+    conditions = (spec.time_filter, spec.other_filter, spec.join_condition, spec.parent_filter)
+    mentioned = words_in(" ".join([SYSTEM, *filter(None, conditions)]))
+
+    def is_read(column: str) -> bool:
+        return words_in(column) <= mentioned
+
+    own = disagreements(source.layouts(spec.system, rows), lambda name: is_read(name) or spec.policy.lands(name))
+    return own if parents is None else own + disagreements(source.layouts(spec.system, parents), is_read)
+
+
 def _whole_key(feed_key: Sequence[str], spec: TableSpec, stored: DataFrame, feed: DataFrame) -> tuple[str, ...]:
     """The key within one system; empty unless table and feed have all of it, and the feed a change time.
 

@@ -27,7 +27,7 @@ from veilhouse.plans.findings import Findings, Status
 from veilhouse.session import in_parallel
 from veilhouse.sources.base import Snapshots
 from veilhouse.sources.periods import period_of, periods_in
-from veilhouse.sources.scratch import local_table
+from veilhouse.sources.scratch import discarding, local_table
 from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
 
@@ -85,7 +85,7 @@ class Retention:
 
         def write_table(spec: TableSpec) -> None:
             tables, name = self._tables[spec.system], landing_name(spec.table, spec.system)
-            with self._findings.watching_rules(spec):
+            with self._findings.watching_rules(spec), discarding():
                 self._findings.check_link(spec, tables[spec.table], tables.get(spec.parent_table))
                 if files := _purge_table(warehouse, name, tables, spec.table, self._rules[spec]):
                     written[spec.system, spec.table] = files
@@ -130,7 +130,7 @@ class Retention:
         def count_table(spec: TableSpec) -> None:
             tables, found = self._tables[spec.system], []
             scripts = [rule for rule in rules[spec] if isinstance(rule, ScriptRule)]
-            with self._findings.watching_rules(spec):
+            with self._findings.watching_rules(spec), discarding():
                 if others := [rule for rule in rules[spec] if rule not in scripts]:
                     found += [(spec.table, *row) for row in purge_preview(tables, spec.table, others).collect()]
                 for script in scripts:
@@ -142,6 +142,7 @@ class Retention:
         in_parallel(spark, count_table, rules)
         return local_table(spark, sorted(counts), _PREVIEW)
 
+    @discarding()
     def _purge_together(self, warehouse: Warehouse, system: str) -> dict[tuple[str, str], Files]:
         """Write the survivors of a system in which a script reaches out. Each table is written once, at the end."""
         unpurged, current = self._tables[system], dict(self._tables[system])

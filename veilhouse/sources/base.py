@@ -30,8 +30,8 @@ class Source(Snapshots, Protocol):
     def expects_feed(self, system: str, table: str) -> bool:
         """Whether the table is meant to take changes, so that a missing feed is a fault."""
 
-    def feed_layouts(self, system: str, feed: DataFrame) -> Layouts:
-        """The layouts of the files from which the system's ``changes`` are read; none if they come from no files."""
+    def layouts(self, system: str, rows: DataFrame) -> Layouts:
+        """The layouts of the files behind a ``snapshot`` or the ``changes`` of a system; none if there are no files."""
 
     def linked(self, spec: TableSpec) -> DataFrame | None:
         """The snapshot's rows that have a wanted parent by a bound spec; None if the source cannot tell that itself."""

@@ -133,15 +133,17 @@ class FolderSource:
     def expects_feed(self, system: str, table: str) -> bool:
         return table in self._feeds
 
-    def feed_layouts(self, system: str, feed: DataFrame) -> Layouts:
-        """Files in the partition folders of other systems do not count."""
+    def layouts(self, system: str, rows: DataFrame) -> Layouts:
+        """Files in the partition folders of other systems do not count. A table's only file has given it its schema."""
 
         def is_own(uri: str) -> bool:
             owner = re.search(f"/{SYSTEM}=([^/]*)/", unquote(uri))
             return owner is None or unquote(owner[1]) == system
 
-        files = filter(is_own, feed.inputFiles()) if self.file_format == "parquet" else ()
-        return layouts_of(self.spark, list(files), feed.schema)
+        files = rows.inputFiles() if self.file_format == "parquet" else []
+        if len(files) < 2:
+            return {unquote(file): rows.schema for file in files}
+        return layouts_of(self.spark, list(filter(is_own, files)), rows.schema)
 
     def linked(self, spec: TableSpec) -> None:
         return None

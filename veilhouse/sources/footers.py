@@ -1,7 +1,7 @@
-"""The columns and types of every file of a feed. Spark takes them from one file, and reads what others lack as null."""
+"""The columns and types of every file of a table. Spark takes them from one, and reads what others lack as null."""
 
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -72,6 +72,13 @@ def drifts(layouts: Layouts, feed: StructType, stored: StructType) -> list[Drift
     return sorted(found or _drifts_of(None, feed, expected), key=lambda drift: (bool(drift.column), bool(drift.found)))
 
 
+def disagreements(layouts: Layouts, is_needed: Callable[[str], bool]) -> list[Drift]:
+    """The files that lack a needed column which another has, or hold it in another type than the first that has it."""
+    fields = (field for schema in filter(None, reversed(layouts.values())) for field in schema)
+    expected = {field.name: field.dataType for field in fields if is_needed(field.name)}
+    return [drift for file, schema in layouts.items() for drift in _drifts_of(file, schema, expected)]
+
+
 def _drifts_of(file: str | None, schema: StructType | None, expected: Mapping[str, DataType]) -> Iterator[Drift]:
     if schema is None:
         yield Drift(file)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from veilhouse.functions.sql import quoted
 
 # The partition column, which holds a month as a number such as 202503. Rows without a date have a period of their own.
-PERIOD = "_period"
+# Hive's metastore cannot filter by a name that starts with an underscore.
+PERIOD = "veilhouse_period"
 UNDATED = 0
 
 

@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -22,6 +24,9 @@ _roots_lock = threading.Lock()
 # The folder that ``materialize`` made for each of its results. No other is ever discarded.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The results of ``materialize`` within this thread's innermost ``discarding`` block.
+_in_block: ContextVar[list[DataFrame]] = ContextVar("in_block")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path nobody has used yet, in the shared folder that ``spark.checkpoint.dir`` names.
@@ -49,6 +54,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     rows.write.parquet(folder, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folders[stored] = folder
+    _in_block.get([]).append(stored)
     return stored
 
 
@@ -59,6 +65,18 @@ def discard(*results: DataFrame) -> None:
             Folder(stored.sparkSession, folder).remove()
 
 
+@contextmanager
+def discarding() -> Iterator[None]:
+    """At the end of a block, free all that this thread has materialized within it. For work that ends in a write."""
+    results: list[DataFrame] = []
+    outer = _in_block.set(results)
+    try:
+        yield
+    finally:
+        _in_block.reset(outer)
+        discard(*results)
+
+
 def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, and the values of some aggregates, computed while the rows are written."""
     observed = Observation()

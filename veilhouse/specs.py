@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import IntEnum
 
-from veilhouse.conventions import DML_FLAG, LOAD_TS, SEPARATOR
+from veilhouse.conventions import CHANGE_TS, DML_FLAG, LOAD_TS, SEPARATOR
 from veilhouse.errors import PolicyError
 from veilhouse.functions.horizons import Horizons
 from veilhouse.sources.schemas import RULE_FIELDS
@@ -65,6 +65,11 @@ class TablePolicy:
         keys = [column.name for column in self.columns if column.is_key and column.name is not None]
         return keys if available is None else [key for key in keys if key in available]
 
+    def lands(self, name: str) -> bool:
+        """Whether a load keeps a column of this name, by the rule of ``select_required``."""
+        needed = (column.name for column in self.columns if column.is_key or not column.not_required)
+        return name in (CHANGE_TS, *needed) or not any(column.not_required for column in self.columns)
+
     def published(self, available: Sequence[str]) -> dict[str, int]:
         """Masking class of each column that a view shows, with 0 for the clear ones.
 
