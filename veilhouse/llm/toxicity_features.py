@@ -4,6 +4,7 @@ Everything is worked out once per distinct word of a batch, and then added up pe
 """
 
 import string
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -12,7 +13,7 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from veilhouse.llm.batches import SLICE_BYTES, Batches, byte_sizes, list_sizes, lists_of, map_batches, runs
@@ -34,6 +35,9 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 # Besides whole words, a lexicon holds beginnings of these lengths, which also catch unseen inflections.
 STEM_LENGTHS = (3, 4, 5, 7)
 
+# A stem is not learned if one longer stem has this share of its toxic votes.
+MAX_STEM_SHARE = 2 / 3
+
 # A document votes for a term with each of its distinct words that has it, but no more than this often.
 MAX_VOTES = 3
 
@@ -114,12 +118,23 @@ def learn_lexicons(examples: DataFrame, folds: int, seed_words: Sequence[str]) -
         weight = toxic / (toxic + clean + DOUBT)
         return F.when(weight >= TIERS[0], weight).otherwise(0.0)
 
-    weighted = counts.select("term", F.array(*map(weight_without, range(folds + 1))).alias("weights"))
-    rows = sorted(weighted.filter(F.array_max("weights") > 0).collect())
+    votes = reduce(add, (F.col(f"toxic_{fold}") for fold in range(folds))).alias("votes")
+    weighted = counts.select("term", F.array(*map(weight_without, range(folds + 1))).alias("weights"), votes)
+    rows = _without_idle_stems(sorted(weighted.filter(F.array_max("weights") > 0).collect()))
     kept = ({row.term: row.weights[index] for row in rows if row.weights[index]} for index in range(folds + 1))
     return [Lexicon(list(weights), list(weights.values()), seed_words) for weights in kept]
 
 
+def _without_idle_stems(rows: Sequence[Row]) -> list[Row]:
+    """A stem that owes its weight to one longer stem adds only the harmless words that happen to begin alike."""
+    longer = Counter()
+    for row in rows:
+        for length in (length for length in STEM_LENGTHS if row.term.endswith(" ") and length < len(row.term) - 1):
+            stem = f"{row.term[:length]} "
+            longer[stem] = max(longer[stem], row.votes)
+    return [row for row in rows if longer[row.term] < MAX_STEM_SHARE * row.votes]
+
+
 class _Words:
     """The words of some texts. Word ``i`` stands in ``text[i]`` and is the distinct word ``code[i]``."""
 
