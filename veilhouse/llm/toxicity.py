@@ -8,24 +8,25 @@ from typing import Self
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilhouse.frames import union_all
 from veilhouse.llm.batches import SLICE_BYTES, Batches, arrow_column, byte_sizes, map_batches, runs, whole_text
 from veilhouse.llm.sampling import labelled_examples
 from veilhouse.llm.toxicity_features import SEED_WORDS, Lexicon, learn_lexicons
-from veilhouse.session import in_parallel
 from veilhouse.sources.scratch import discard, local_table
 
-# Each fold is judged by a lexicon, and by trees, that the other folds have trained.
+# One fold calibrates the trees that the others train.
 FOLDS = 4
 
 MIN_LEAF_EXAMPLES = 8
 
+# Two examples of which the trees are certain. They let the calibration rise even if its fold has only one class.
+_ENDS = [(0, [1.0, 0.0]), (1, [0.0, 1.0])]
+
 _EXAMPLES = "fold int, label int, values array<double>"
 _LEXICON = "terms array<string>, weights array<double>, seed_words array<string>"
 
@@ -51,7 +52,7 @@ class ToxicityClassifier:
 
         The lexicon is learned too, so it fits the corpus's languages. If the labels lack a class, the
         seed words stand in as the one toxic example, or an empty text as the one clean example. The calibration
-        sees each example only as it is scored by trees that were trained without it.
+        sees only examples that the trees were trained without, however few there are.
 
         :param max_rows: the most labelled documents to learn from. Only their features, and the terms that
             mark the toxic ones among them, are collected.
@@ -70,17 +71,15 @@ class ToxicityClassifier:
             ordered = local_table(spark, part, _EXAMPLES).repartition(1).sortWithinPartitions("values", "label")
             return ordered.withColumn("features", array_to_vector("values"))
 
-        def boosted_without(fold: int) -> GBTClassificationModel:
-            booster = GBTClassifier(
-                maxIter=trees, maxDepth=2, stepSize=0.2, maxBins=128, minInstancesPerNode=MIN_LEAF_EXAMPLES, seed=0
-            )
-            # Trees that have nothing else to learn from are left undecided by an empty text of each class.
-            return booster.fit(table([row for row in rows if row[0] != fold] or [(0, k, stand_ins[0]) for k in (0, 1)]))
-
-        *judges, boosted = in_parallel(spark, boosted_without, range(FOLDS + 1))
-        judged = (judge.transform(table([row for row in rows if row[0] == fold])) for fold, judge in enumerate(judges))
+        booster = GBTClassifier(
+            maxIter=trees, maxDepth=2, stepSize=0.2, maxBins=128, minInstancesPerNode=MIN_LEAF_EXAMPLES, seed=0
+        )
+        # Trees that have nothing else to learn from are left undecided by an empty text of each class.
+        boosted = booster.fit(table([row for row in rows if row[0] > 0] or [(1, k, stand_ins[0]) for k in (0, 1)]))
+        judged = boosted.transform(table([row for row in rows if row[0] == 0])).select("label", "probability")
+        ends = local_table(spark, _ENDS, "label int, odds array<double>").select("label", array_to_vector("odds"))
         isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-        return cls(lexicon, PipelineModel([boosted, isotonic.fit(union_all(judged).coalesce(1))]))
+        return cls(lexicon, PipelineModel([boosted, isotonic.fit(judged.union(ends).coalesce(1))]))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``documents`` with a ``score``, the probability that the whole ``text`` is toxic. Nothing is shuffled.
