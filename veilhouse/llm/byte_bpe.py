@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from veilhouse.functions.sql import quoted
 from veilhouse.llm.batches import whole_text
-from veilhouse.llm.byte_ranks import BYTES, SPLIT_PATTERN, java_pattern, merges_of, read_ranks, require_trained
+from veilhouse.llm.byte_ranks import BYTES, SPLIT_PATTERN, java_pattern, merges_of, read_ranks
 from veilhouse.llm.literal_map import let, literal_array, literal_map, value_of
 from veilhouse.sources.scratch import discard, local_table, materialize_counting
 
 # Up to this length a word may be remembered, and takes one merge per step. Longer ones take many at once.
 SHORT_WORD_BYTES = 64
 
-# While a short word is folded, each token is one integer. From the top, its bits hold the rank of its pair with the
-# token before, its place, and its id. So the least one tells the leftmost merge of the lowest rank.
-_PLACE_SHIFT, _RANK_SHIFT = 24, 32
-_NO_RANK = _ID_MASK = (1 << _PLACE_SHIFT) - 1
+# While a short word is folded, each token is one integer: the rank of its pair with the token before, and below that
+# its id. A token always arises from the same two, so the first of the least integers is the next to merge.
+_RANK_SHIFT = 24
+_NO_RANK = _ID_MASK = (1 << _RANK_SHIFT) - 1
 
 type RankOf = Callable[[Column, Column], Column]
 
@@ -52,7 +52,6 @@ class ByteLevelCodec:
     @classmethod
     def of(cls, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> "ByteLevelCodec":
         """The codec of a trained vocabulary, which merges within each match of ``pattern``."""
-        require_trained(ranks)
         id_count, tokens = max(ranks.values()) + 1, {rank: token for token, rank in ranks.items()}
         if id_count > _NO_RANK:
             raise ValueError(f"ids must be below {_NO_RANK}")
@@ -111,7 +110,7 @@ class ByteLevelCodec:
         def first_tokens(values: Column) -> Column:
             def token(value: Column, at: Column) -> Column:
                 before = F.coalesce(F.get(values, at - 1), F.lit(len(BYTES)))
-                return F.get(self.byte_tokens, before * len(BYTES) + value) + _place(at.bitwiseAND(255))
+                return F.get(self.byte_tokens, before * len(BYTES) + value)
 
             return F.transform(values, token)
 
@@ -127,37 +126,38 @@ class ByteLevelCodec:
         return F.transform(ids, lambda token: token.cast("int"))
 
 
-def _place(at: Column | int) -> Column:
-    return F.shiftleft(F.lit(at).cast("bigint"), _PLACE_SHIFT)
-
-
 def _ids(tokens: Column) -> Column:
-    return F.transform(F.filter(tokens, lambda token: token.isNotNull()), lambda token: token.bitwiseAND(_ID_MASK))
+    return F.transform(F.array_compact(tokens), lambda token: token.bitwiseAND(_ID_MASK))
 
 
 def _merge_one_by_one(tokens: Column, rank_of: RankOf) -> Column:
     """A merge looks up two new ranks and moves the later tokens up by one, which leaves a null at the end."""
 
-    def merge(word: Column, made: Column, second: Column) -> Column:
+    def merge(word: Column, made: Column, first: Column) -> Column:
         def id_at(at: Column) -> Column:
             return F.get(word, at).bitwiseAND(_ID_MASK)
 
-        def token(before: Column, own: Column, at: Column) -> Column:
-            return F.shiftleft(F.coalesce(rank_of(before, own), F.lit(_NO_RANK)), _RANK_SHIFT) + _place(at) + own
+        def token(before: Column, own: Column) -> Column:
+            return F.shiftleft(F.coalesce(rank_of(before, own), F.lit(_NO_RANK)), _RANK_SHIFT).bitwiseOR(own)
 
         def afterwards(old: Column, at: Column) -> Column:
-            moved = F.when(at > second, F.get(word, at + 1) - _place(1)).when(at < second - 1, old)
-            return moved.when(at < second, token(id_at(at - 1), made, at)).otherwise(token(made, id_at(at + 1), at))
+            later = _either(at - 1 == first, token(made, id_at(at + 1)), F.get(word, at + 1))
+            return _either(old.isNull() | (at < first), old, _either(at == first, token(id_at(at - 1), made), later))
 
         return F.transform(word, afterwards)
 
     def merge_least(word: Column, least: Column) -> Column:
-        made, second = F.shiftright(least, _RANK_SHIFT), F.shiftright(least, _PLACE_SHIFT).bitwiseAND(255).cast("int")
-        return F.when(made == _NO_RANK, word).otherwise(let(second, lambda second: merge(word, made, second)))
+        made, first = F.shiftright(least, _RANK_SHIFT), F.array_position(word, least).cast("int") - 2
+        return _either(made == _NO_RANK, word, let(first, lambda first: merge(word, made, first)))
 
     return F.aggregate(tokens, tokens, lambda word, _: let(F.array_min(word), lambda least: merge_least(word, least)))
 
 
+def _either(condition: Column, value: Column, otherwise: Column) -> Column:
+    """SQL's ``if``, which Spark interprets faster than ``CASE``."""
+    return F.call_function("if", condition, value, otherwise)
+
+
 def _merge_side_by_side(ids: Column, rank_of: RankOf, reach: int) -> Column:
     """Each step merges every pair that has the lowest rank within ``reach`` tokens, the length of the longest token.
 

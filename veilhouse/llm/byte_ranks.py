@@ -22,9 +22,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def require_trained(ranks: Mapping[bytes, int]) -> None:
-    """Refuse ranks that no training gives: each byte must be a token, and each other token join two earlier ones.
+def merges_of(ranks: Mapping[bytes, int]) -> Iterator[tuple[int, int, int]]:
+    """For each token of several bytes, the ids of the two that it arises from in any word, and its own.
 
+    Ranks that no training gives are refused: each byte must be a token, and each other token join two earlier ones.
     Merges then happen in the order of their ranks, which lets distant parts of a long word merge at the same time.
     """
     if missing := [byte for byte in BYTES if byte not in ranks]:
@@ -36,14 +37,8 @@ def require_trained(ranks: Mapping[bytes, int]) -> None:
             if lowest >= rank:
                 raise ValueError(f"no merges of lower rank lead to the token {token!r}")
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-
-def merges_of(ranks: Mapping[bytes, int]) -> Iterator[tuple[int, int, int]]:
-    """The ids of all pairs of tokens that make a token together, each with that token's."""
-    for token, rank in ranks.items():
-        for left, right in ((token[:cut], token[cut:]) for cut in range(1, len(token))):
-            if left in ranks and right in ranks:
-                yield ranks[left], ranks[right], rank
+        if len(parts) == 2:
+            yield ranks[parts[0]], ranks[parts[1]], rank
 
 
 def java_pattern(pattern: str) -> str:

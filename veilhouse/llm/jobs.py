@@ -160,7 +160,7 @@ def byte_level_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", codec.encode().alias("ids")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 

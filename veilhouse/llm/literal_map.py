@@ -46,7 +46,8 @@ def value_of(table: Column, key: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed, and held by the plan, only once, however often the body uses it."""
-    return F.transform(F.array(value), lambda name: body(name))[0]
+    # A fold over nothing names its start for its finish, and builds no array to do so.
+    return F.aggregate(F.array().cast("array<int>"), value, lambda name, _: name, lambda name: body(name))
 
 
 def _column(spark: SparkSession, expression: JavaObject) -> Column:
