@@ -25,6 +25,7 @@ ROW = "source_system string, id int, amount decimal(9,2), change_ts timestamp_nt
 SPEC = TableSpec("t", "S", policy=TablePolicy.of(["id"], keys=["id"]))
 LANDED, CHANGED, NOW = (datetime(2025, month, 1) for month in (1, 2, 3))
 STORED = [("S", key, Decimal(1), LANDED) for key in (1, 2, 3)]
+TORN = b"PAR1 and then nothing"
 
 DAMAGE = {
     "lacks a value": (lambda rows: rows.drop("amount"), Status.MISSING_COLUMN, "amount"),
@@ -79,10 +80,29 @@ def test_a_full_load_checks_the_columns_that_it_needs_in_every_file(spark, table
     assert load(without_amount) == [] and warehouse.table("t_S").count() == 2 * len(STORED)
 
 
-def test_a_broken_file_is_named(deliver, merged):
-    Path(deliver(1), "torn.parquet").write_bytes(b"PAR1 and then nothing")
+@pytest.mark.parametrize("name", ["torn.parquet", "at-the-start.parquet"])
+def test_a_broken_file_is_named(deliver, merged, warehouse, name):
+    Path(deliver(1), name).write_bytes(TORN)
     (finding,) = merged()
-    assert (finding.status, Path(finding.file).name) == (Status.UNREADABLE_FILE, "torn.parquet")
+    assert (finding.status, Path(finding.file).name) == (Status.UNREADABLE_FILE, name)
+    assert_rows(warehouse.table("t_S"), STORED)
+
+
+def test_a_broken_first_file_of_another_system_does_no_harm(deliver, merged, warehouse):
+    Path(deliver(1, system="A"), "at-the-start.parquet").write_bytes(TORN)
+    deliver(2)
+    assert merged() == []
+    assert_rows(warehouse.table("t_S").select("id", "amount"), [(1, 1), (2, 2), (3, 1)])
+
+
+def test_a_snapshot_and_a_feed_without_any_sound_file_are_named(spark, merged, warehouse, tmp_path):
+    names = ["t.parquet", "t_history.parquet"]
+    for name in names:
+        (tmp_path / name).write_bytes(TORN)
+    land_table(FolderSource(spark, str(tmp_path)), warehouse, SPEC, Horizons(NOW.date()), NOW, loaded := Findings())
+    found = [(finding.status, Path(finding.file).name) for finding in loaded + merged()]
+    assert found == [(Status.UNREADABLE_FILE, name) for name in names]
+    assert_rows(warehouse.table("t_S"), STORED)
 
 
 def test_other_orders_unknown_columns_and_other_systems_do_no_harm(deliver, merged, warehouse):

@@ -194,6 +194,9 @@ def merge_key(
     layouts: Layouts | None = None,
 ) -> tuple[str, ...]:
     """The key by which ``feed`` is merged into one system's table; empty, and reported, if that would harm it."""
+    if layouts and not any(layouts.values()):
+        findings.has_drifted(spec, list(map(Drift, layouts)))
+        return ()
     if not (keys := _whole_key(feed_key, spec, stored, feed)):
         findings.add(spec.system, spec.table, Status.NO_KEY, "a merge needs the whole key and a change time")
         return ()

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from veilhouse.conventions import SYSTEM
 from veilhouse.errors import SchemaError
 from veilhouse.sources.filesystem import Folder
-from veilhouse.sources.footers import Layouts, layouts_of
+from veilhouse.sources.footers import Layouts, inferred_schema, layouts_of
 from veilhouse.sources.schemas import CONTROL_TABLES, FIXED_SCHEMAS
 from veilhouse.specs import TableSpec
 
@@ -65,6 +65,7 @@ class FolderSource:
         self._tables = tables
         self._feeds = feeds
         self._stored: dict[str, StructType] = {}
+        self._broken_files: set[str] = set()
         self._lock = threading.Lock()
 
     def path(self, name: str) -> str:
@@ -80,7 +81,8 @@ class FolderSource:
         """The rows of all systems, with the columns and types of the files."""
         with self._lock:
             if name not in self._stored:
-                self._stored[name] = self.spark.read.load(self.path(name), self.file_format).schema
+                inferred = inferred_schema(self.spark, self.path(name), self.file_format)
+                self._stored[name] = self._sound_schema(name) if inferred is None else inferred
         return self.spark.read.load(self.path(name), self.file_format, self._stored[name])
 
     def schema(self, name: str) -> StructType:
@@ -134,20 +136,30 @@ class FolderSource:
         return table in self._feeds
 
     def layouts(self, system: str, rows: DataFrame) -> Layouts:
-        """Files in the partition folders of other systems do not count. A table's only file has given it its schema."""
+        """Files in the partition folders of other systems do not count. An only file, if sound, has given the schema."""
 
         def is_own(uri: str) -> bool:
             owner = re.search(f"/{SYSTEM}=([^/]*)/", unquote(uri))
             return owner is None or unquote(owner[1]) == system
 
         files = rows.inputFiles() if self.file_format == "parquet" else []
-        if len(files) < 2:
+        if len(files) < 2 and self._broken_files.isdisjoint(map(unquote, files)):
             return {unquote(file): rows.schema for file in files}
         return layouts_of(self.spark, list(filter(is_own, files)), rows.schema)
 
     def linked(self, spec: TableSpec) -> None:
         return None
 
+    def _sound_schema(self, name: str) -> StructType:
+        """The schema of a table's first readable file, or without one only its system and partition columns.
+
+        Reading a broken file still fails, but loads get far enough to report it and go on with other tables.
+        """
+        listed = self.spark.read.load(self.path(name), self.file_format, f"{SYSTEM} string")
+        layouts = layouts_of(self.spark, listed.inputFiles(), listed.schema)
+        self._broken_files.update(file for file, schema in layouts.items() if schema is None)
+        return next(filter(None, layouts.values()), listed.schema)
+
     def _name_for(self, system: str, table: str) -> str:
         return own_table(system, table) if self.has(own_table(system, table)) else table
 

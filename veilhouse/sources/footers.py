@@ -38,6 +38,16 @@ class Drift(NamedTuple):
         return f"{subject} holds {self.column} as {self.found}, not as {self.expected}"
 
 
+def inferred_schema(spark: SparkSession, path: str, file_format: str = "parquet") -> StructType | None:
+    """The schema that Spark finds at a path; None if the file that it takes it from is no sound Parquet."""
+    try:
+        return spark.read.load(path, file_format).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        return None
+
+
 def layouts_of(spark: SparkSession, files: Sequence[str], read_as: StructType) -> Layouts:
     """The layouts of Parquet files, given as URIs. Columns of partition folders count, with their types in ``read_as``.
 
@@ -45,11 +55,7 @@ def layouts_of(spark: SparkSession, files: Sequence[str], read_as: StructType) -
     """
 
     def schema_of(file: str) -> StructType | None:
-        try:
-            stored = spark.read.parquet(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)).schema
-        except (Py4JJavaError, PySparkException) as error:
-            if "CANNOT_READ_FILE_FOOTER" not in str(error):
-                raise
+        if (stored := inferred_schema(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))) is None:
             return None
         return StructType([*stored, *(field for field in read_as if f"/{field.name}=" in file)])
 
