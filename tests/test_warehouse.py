@@ -102,3 +102,17 @@ def test_a_control_table_must_have_every_column(spark, sample_dir, tmp_path):
     policies.drop("mask_class").write.parquet(str(tmp_path / "column_policies.parquet"))
     with pytest.raises(SchemaError, match="mask_class"):
         ControlCatalog.read(FolderSource(spark, tmp_path)).policies.count()
+
+
+def test_a_temporary_view_that_is_dropped_during_a_listing_is_no_object(spark, table, warehouse, monkeypatch):
+    def as_if_just_dropped(statement: str) -> DataFrame:
+        return sql(statement).replace(True, False)
+
+    sql = spark.sql
+    warehouse.replace("kept", table("id int", (1,)))
+    table("id int").createTempView("fleeting")
+    monkeypatch.setattr(spark, "sql", as_if_just_dropped)
+    try:
+        assert warehouse.objects() == {"kept": ObjectType.TABLE}
+    finally:
+        spark.catalog.dropTempView("fleeting")

@@ -409,7 +409,8 @@ class Warehouse:
 
     def _identifiers(self, kind: str, pattern: str = "*") -> set[str]:
         listed = self.spark.sql(f"SHOW {kind} IN {quoted(self.database)} LIKE {literal(pattern)}").collect()
-        return {identifier for _, identifier, is_temporary in listed if not is_temporary}
+        # A temporary view that another thread drops during the listing is shown as lasting, but without a database.
+        return {identifier for database, identifier, is_temporary in listed if database and not is_temporary}
 
 
 def _plain(name: str) -> str:
