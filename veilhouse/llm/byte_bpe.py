@@ -65,7 +65,7 @@ class ByteLevelCodec:
             max(map(len, ranks)),
             byte_tokens=literal_array(spark, [rank << _RANK_SHIFT | ranks[byte] for rank, byte in pairs]),
             pieces=literal_array(spark, [tokens.get(rank) for rank in range(id_count)]),
-            ranks=literal_map(local_table(spark, merges, "key bigint, value bigint"), len(merges)),
+            ranks=literal_map(local_table(spark, merges, "key bigint, value bigint"), len(merges), -F.col("value")),
         )
 
     def remembering(self, documents: DataFrame, column: str = "text", max_words: int = 300_000) -> "ByteLevelCodec":
@@ -78,9 +78,9 @@ class ByteLevelCodec:
         counts = words.filter(F.octet_length("key") <= SHORT_WORD_BYTES).groupBy("key").count().filter("count > 1")
         frequent = counts.orderBy(F.desc("count"), "key").limit(max_words)
         spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism, "key")
-        folded = spread.select("key", self._folded(F.col("key")).alias("value"))
+        folded = spread.select("key", "count", self._folded(F.col("key")).alias("value"))
         encoded, count = materialize_counting(folded, F.lit(True))
-        known_words = literal_map(encoded, count)
+        known_words = literal_map(encoded, count, F.col("count"))
         discard(encoded)
         return replace(self, known_words=known_words)
 

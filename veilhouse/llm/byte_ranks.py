@@ -42,14 +42,21 @@ def merges_of(ranks: Mapping[bytes, int]) -> Iterator[tuple[int, int, int]]:
 
 
 def java_pattern(pattern: str) -> str:
-    """A split pattern as Java must spell it, whose white space is ASCII and whose Unicode tables may be older."""
+    """A split pattern as Java must spell it, whose white space is ASCII and whose Unicode tables may be older.
+
+    Java tries each alternative at every word, so contractions at the start are put behind one apostrophe.
+    """
 
     def spelled(escape: re.Match) -> str:
         if escape[0].startswith(r"\p"):
             return rf"[{escape[0]}[\p{{Cn}}&&[{_ranges(escape[0])}]]]"
         return {r"\s": r"\p{IsWhite_Space}", r"\S": r"\P{IsWhite_Space}"}.get(escape[0], escape[0])
 
-    return re.sub(r"\\p\{\w+\}|\\.", spelled, pattern)
+    def factored(contractions: re.Match) -> str:
+        endings = contractions[0].replace("'", "").rstrip("|")
+        return f"'(?:{endings})|"
+
+    return re.sub(r"\\p\{\w+\}|\\.", spelled, re.sub(r"^(?:'[a-z]+\|)+", factored, pattern))
 
 
 @cache

@@ -22,16 +22,19 @@ def literal_array(spark: SparkSession, values: list[int | None] | list[bytes | N
     return _column(spark, query._jdf.queryExecution().optimizedPlan().expressions().head().child())
 
 
-def literal_map(entries: DataFrame, count: int) -> Column:
+def literal_map(entries: DataFrame, count: int, demand: Column) -> Column:
     """A table of ``count`` distinct ``key`` with their ``value``, for ``value_of``.
 
     It is packed in Spark's binary row format, so a task receives it as one array of bytes. That passes through one
     task and the driver, so the caller must bound it.
+
+    :param demand: higher for keys that are looked up more often. They come first in their buckets.
     """
     spark, buckets = entries.sparkSession, count // ENTRIES_PER_BUCKET + 1
-    placed = entries.select(F.pmod(F.hash("key"), F.lit(buckets)).alias("id"), F.struct("key", "value").alias("entry"))
+    entry = F.struct(demand.alias("demand"), F.struct("key", "value").alias("pair"))
+    placed = entries.select(F.pmod(F.hash("key"), F.lit(buckets)).alias("id"), entry.alias("entry"))
     per_bucket = placed.unionByName(spark.range(buckets), allowMissingColumns=True).groupBy("id")
-    maps = per_bucket.agg(F.map_from_entries(F.collect_list("entry")).alias("map"))
+    maps = per_bucket.agg(F.map_from_entries(F.sort_array(F.collect_list("entry"), asc=False)["pair"]).alias("map"))
     in_order = maps.repartition(1).sortWithinPartitions("id")
     query = in_order.agg(F.collect_list("map"))._jdf
     packed = query.queryExecution().executedPlan().executeCollect()[0].getArray(0).copy()
