@@ -42,7 +42,7 @@ def close_groups(prints: Mapping[int, int], distance: int = 4) -> dict[int, int]
 
 def secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in SECRET_PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length

@@ -41,6 +41,12 @@ def test_positions_in_tangled_and_odd_texts(cluttered, either_join):
     assert_rows(found, [(key, brute_force.secrets(text)) for key, text, _ in rows])
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(table):
+    scan = jobs.scanned_for_secrets(table(DOCUMENTS, (1, f'😀 Token = "{HEX}" password = too_short', "a")))
+    spans = [(span.kind, span.start, span.value_start, span.end) for span in scan.spans().first().spans]
+    assert spans == [("assign", 2, 11, 27), ("hex", 11, 11, 27)]
+
+
 def test_ownership_tells_examples_from_live_credentials(table):
     holders = {
         RANDOM: [("ann", "one"), ("ann", "one"), ("ann", "two"), ("ann", "3"), ("ann", "4"), ("ann", "5")],
