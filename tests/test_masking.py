@@ -3,10 +3,11 @@
 import hashlib
 from dataclasses import replace
 from datetime import datetime
+from itertools import product
 
 import pytest
 
-from tests.support import NO_BROADCAST, assert_rows, plan_of
+from tests.support import NO_BROADCAST, assert_rows, plan_of, shuffled_bytes
 from veilhouse import Directory, FolderSource, IdentityTables, MaskClass, TablePolicy
 from veilhouse.errors import PolicyError
 from veilhouse.jobs.purchasing import header_policy
@@ -101,6 +102,34 @@ def test_one_id_is_another_user_in_each_client(table, identities, either_join):
     assert_rows(masked.select("who", "user_type_who"), [(None, "A"), ("SAME", "B"), ("SAME", "C"), *2 * [(None, None)]])
 
 
+@pytest.mark.parametrize("hot_rows", [0, 5000])
+def test_columns_masked_together_show_what_each_shows_alone(spark, table, directory, hot_rows):
+    users, columns = ("BOT", "PERSON", "BATCH", "LEAVER", "STRANGER", "", None), ["who", "user_id", "known"]
+    values = [*product("S", ("100", "200", None), users, users, users)] * 2
+    values += hot_rows * [("S", "100", "BATCH", "STRANGER", "BOT")]
+    rows = expected = table(f"{USE}, user_id string, known string", *values)
+    for column in columns:
+        expected = masking.mask_user_org(expected, [column], directory)
+    expected = expected.toArrow()
+    with temporary_settings(spark, NO_BROADCAST):
+        assert_rows(masking.mask_user_org(rows, columns, directory), expected)
+
+
+def test_null_repeated_and_hot_ids_cost_a_row_no_further_shuffle(spark, directory, warehouse):
+    users = {"a": "string(id)", "b": "if(id % 2 = 0, string(id), NULL)", "c": "if(id % 3 = 0, 'BOT', 'BATCH')"}
+    columns = ["'S' AS source_system", "'100' AS client", "sha2(string(id), 512) AS note"]
+    columns += [f"{value} AS {name}" for name, value in users.items()]
+    rows = warehouse.replace("t", spark.range(20_000).selectExpr(*columns))
+
+    def shuffled(names: list[str]) -> int:
+        masked = masking.mask_user_org(rows, names, directory)
+        assert len(masked.collect()) == 20_000
+        return shuffled_bytes(masked)
+
+    with temporary_settings(spark, NO_BROADCAST):
+        assert shuffled(list(users)) < 1.2 * shuffled(["a"])
+
+
 def test_single_lookups_add_their_own_columns(table, identities):
     rows = lookup_user(table(USE, ("S", "100", "PERSON")), "who", "client", identities.accounts)
     rows = lookup_org(lookup_bot(rows, "who", identities.bots), "who", "client", identities.org, identities.departments)

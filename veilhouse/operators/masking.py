@@ -14,9 +14,10 @@ which give the same rows whether they are applied to a DataFrame or published as
 """
 
 from collections.abc import Container, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veilhouse.conventions import CLIENT_COLUMNS, DML_FLAG, LOAD_TS, SYSTEM
 from veilhouse.errors import PolicyError
@@ -31,19 +32,19 @@ from veilhouse.specs import MaskClass, TablePolicy
 class Lookup:
     """A left join to one of the relations of a ``Directory``, on ``{expression: its column}``.
 
-    :ivar picked: named expressions that are evaluated right after the join, so that later shuffles carry
-        only them and not all that the partner holds.
+    :ivar picked: parts of the partner's columns, as ``{name: path}``. They are taken right after the join, so that
+        later shuffles carry only them and not all that the partner holds.
     """
 
     alias: str
     relation: str
     on: Mapping[str, str]
-    picked: Sequence[str] = ()
+    picked: Mapping[str, str] = field(default_factory=dict)
 
     def join(self, rows: DataFrame, partners: DataFrame, hot: HotKeys | None) -> DataFrame:
         """The join on DataFrames."""
         joined = salted_join(rows, partners.alias(self.alias), self._aliased_keys(), "left", hot)
-        return joined.selectExpr("*", *self.picked) if self.picked else joined
+        return joined.selectExpr("*", *self._picks()) if self.picked else joined
 
     def clause(self, table: str, columns: Sequence[str], hot: HotKeys | None, spread: str) -> str:
         """The join as SQL on a stored ``table`` with these ``columns``.
@@ -58,9 +59,12 @@ class Lookup:
             key.append("salt")
             condition += f" AND {hot.salt(self.on, spread)} = {self.alias}.salt"
         unique = f"SELECT {', '.join(key + values)} FROM {table} GROUP BY {', '.join(key)}"
-        picks = f" JOIN LATERAL (SELECT {', '.join(self.picked)})" if self.picked else ""
+        picks = f" JOIN LATERAL (SELECT {', '.join(self._picks())})" if self.picked else ""
         return f"LEFT JOIN ({unique}) AS {self.alias} ON {condition}{picks}"
 
+    def _picks(self) -> list[str]:
+        return [f"{self.alias}.{path} AS {name}" for name, path in self.picked.items()]
+
     def _aliased_keys(self) -> dict[str, str]:
         return {mine: f"{self.alias}.{theirs}" for mine, theirs in self.on.items()}
 
@@ -76,8 +80,12 @@ class Masking:
         """The masked rows, one per input row. The hot users of a stream are looked for in ``like``."""
         like = rows if like is None else like
         hot = self._hot_keys(like, relations)
-        joined = rows.alias("raw")
-        for lookup in self._in_join_order(large=hot):
+        joined, lookups = rows.alias("raw"), self._in_join_order(large=hot)
+        of_users = [lookup for lookup in lookups if lookup.relation == "ids"]
+        if "ids" in hot and len(of_users) > 1 and not rows.isStreaming:
+            joined = _with_users(rows, of_users, relations["ids"], hot["ids"])
+            lookups = [lookup for lookup in lookups if lookup not in of_users]
+        for lookup in lookups:
             joined = lookup.join(joined, build_side(relations[lookup.relation], like), hot.get(lookup.relation))
         return joined.selectExpr(*self._select_list())
 
@@ -168,6 +176,40 @@ def mask_hash(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _in_place(rows, columns, MaskClass.HASH).apply(rows, {})
 
 
+def _with_users(rows: DataFrame, lookups: Sequence[Lookup], ids: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """What several lookups pick from ``ids`` that are too large to broadcast, with as few shuffles as each row needs.
+
+    Each join settles one id of a row, in all the columns that hold it. A row enters the chain of joins only where as
+    many are left as it has distinct ids. Null is no id, and the few hot ones are broadcast after the last shuffle.
+    """
+    keys = [key for lookup in lookups for key in lookup.on]
+    picks = [(key, name, path) for key, lookup in zip(keys, lookups) for name, path in lookup.picked.items()]
+    is_open = {key: f"_is_open_{at}" for at, key in enumerate(keys)}
+    is_new = (" AND ".join([is_open[key], *(f"NOT {key} <=> {k}" for k in keys[:at])]) for at, key in enumerate(keys))
+    id_count = F.expr(" + ".join(f"int({condition})" for condition in is_new))
+    next_id = f"CASE {' '.join(f'WHEN {is_open[key]} THEN {key}' for key in keys)} END"
+    waiting = rows.alias("raw").selectExpr(
+        "*",
+        *(f"{key} IS NOT NULL AND NOT {hot.holds([key]) if hot else 'false'} AS {is_open[key]}" for key in keys),
+        *(f"NULL AS {name}" for _, name, _ in picks),
+    )
+
+    joined, partners = waiting.filter(id_count == len(keys)), build_side(ids, rows).alias("_ids")
+    for joins_left in reversed(range(len(keys))):
+        met = joined.join(partners, F.expr(f"{next_id} = _ids.user_id"), "left").selectExpr("*", f"{next_id} AS _met")
+        settled = met.selectExpr(
+            *(f"raw.{quoted(name)}" for name in rows.columns),
+            *(f"{is_open[key]} AND NOT {key} <=> _met AS {is_open[key]}" for key in keys),
+            *(f"if({key} = _met, _ids.{path}, {name}) AS {name}" for key, name, path in picks),
+        )
+        joined = settled.union(waiting.filter(id_count == joins_left)).alias("raw")
+    for lookup in lookups if hot else ():
+        frequent = replace(lookup, picked={}).join(joined, F.broadcast(ids.filter(hot.holds(["user_id"]))), None)
+        found = {name: F.expr(f"coalesce({name}, {lookup.alias}.{path})") for name, path in lookup.picked.items()}
+        joined = frequent.withColumns(found)
+    return joined
+
+
 def _with_spread(table: str, rows: DataFrame, keys: Sequence[str]) -> tuple[str, str]:
     """What a view reads, and an integer by which the rows of a hot user can be spread.
 
@@ -190,7 +232,7 @@ def _masking(rows: DataFrame, classes: Mapping[str, int], client: str | None = N
     columns = {name: f"raw.{quoted(name)}" for name in classes}
     lookups = []
     for number, (name, mask_class) in enumerate(classes.items()):
-        value, known, user = columns[name], f"id_{number}", f"_user_{number}"
+        value, known, user, is_bot = columns[name], f"id_{number}", f"_user_{number}", f"_is_bot_{number}"
         by_id = {f"CAST({value} AS STRING)": "user_id"}
         if mask_class == MaskClass.NULL:
             columns[name] = f"if(false, {value}, NULL)"
@@ -201,11 +243,11 @@ def _masking(rows: DataFrame, classes: Mapping[str, int], client: str | None = N
             columns[name] = f"if({known}.is_bot, {value}, NULL)"
             columns[f"user_type_{name}"] = f"if({known}.is_bot, '{BOT_TYPE}', '{PERSON_TYPE}')"
         elif mask_class in (MaskClass.USER, MaskClass.USER_ORG):
-            in_own_client = f"{known}.in_client[{client_code(*_client_key(rows, client))}] AS {user}"
-            lookups.append(Lookup(known, "ids", by_id, [in_own_client]))
-            columns[name] = f"if({known}.is_bot OR {user}.is_technical, {value}, NULL)"
+            in_own_client = f"in_client[{client_code(*_client_key(rows, client))}]"
+            lookups.append(Lookup(known, "ids", by_id, {is_bot: "is_bot", user: in_own_client}))
+            columns[name] = f"if({is_bot} OR {user}.is_technical, {value}, NULL)"
             columns[f"timezone_{name}"] = f"coalesce({user}.tzone, client_zone.default_tzone)"
-            columns[f"user_type_{name}"] = f"if({known}.is_bot, '{BOT_TYPE}', {user}.user_type)"
+            columns[f"user_type_{name}"] = f"if({is_bot}, '{BOT_TYPE}', {user}.user_type)"
             if mask_class == MaskClass.USER_ORG:
                 columns[f"cost_center_{name}"] = f"{user}.cost_center"
                 columns[f"department_{name}"] = f"{user}.department"
