@@ -3,8 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, assert_rows
+from tests.support import NO_BROADCAST, assert_rows, plan_of
 from veilhouse import Horizons, TableSpec
 from veilhouse.errors import RuleError
 from veilhouse.operators.retention import (
@@ -17,6 +18,7 @@ from veilhouse.operators.retention import (
     purge_sequence,
     retention_rules,
 )
+from veilhouse.operators.subqueries import Subqueries
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.plans.purging import Retention
 from veilhouse.plans.scripts import REPORT, ScriptRun, audit_scripts
@@ -192,6 +194,25 @@ def test_scripts_tag_each_row_once_and_failed_ones_none(spark, tables, warehouse
     assert (ids(warehouse.table("child_S")), ids(warehouse.table("parent_S"))) == ([1, 7, 7], [1, 2, 3])
 
 
+def test_later_scripts_and_readers_do_not_repeat_the_joins_of_a_script(spark):
+    run = ScriptRun({"child": spark.range(10), "parent": spark.range(8)}, Findings())
+    for number, script in enumerate(["id NOT IN (SELECT id FROM parent)", "id + 6 IN (SELECT id FROM parent)"]):
+        run.run(number, TableSpec("child", "S", delete_filter=script))
+    assert_rows(run.due("child").select("id", "script_no"), [(8, 0), (9, 0), (0, 1), (1, 1)])
+    assert "Join" not in plan_of(run.due("child"))
+
+
+def test_many_keys_are_not_broadcast_however_small_their_files_are(spark, warehouse):
+    pairs = spark.range(40_000).selectExpr("id div 200 AS a", "id % 200 AS b")
+    stored = {"child": warehouse.replace("child", pairs), "parent": warehouse.replace("parent", pairs.filter("a < 99"))}
+    rule = StatementRule("orphans", "child", "child", "(a, b) NOT IN (SELECT a, b FROM parent)")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        orphans = Subqueries("child", stored["child"], stored).matching(rule.condition)
+        for rows in (orphans, rule.tag(stored, F.lit(1)).dropna()):
+            assert "Broadcast" not in plan_of(rows)
+            assert_rows(rows.select("a", "b"), pairs.filter("a >= 99"))
+
+
 def test_other_statements_are_refused():
     with pytest.raises(RuleError, match="not a DELETE"):
         StatementRule.parse("sql", "DROP TABLE child")

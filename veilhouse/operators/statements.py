@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from veilhouse.conventions import SNAPSHOT_PREFIX
 from veilhouse.errors import RuleError
+from veilhouse.frames import fits_broadcast_unpacked
 from veilhouse.functions.logic import is_true
 from veilhouse.functions.sql import ALIAS, NAME, TEXT, quoted, quoted_list, without_comments, words_in
 from veilhouse.operators.links import split_by_values
-from veilhouse.operators.skew import balanced_join
+from veilhouse.operators.skew import find_hot_keys, salted_join
 from veilhouse.operators.subqueries import Subqueries
+from veilhouse.session import shuffle_partitions
 from veilhouse.sources.scratch import materialize
 
 # In a tagged table, the column that tells which statement deletes a row. It is null for the survivors.
@@ -88,7 +90,13 @@ def tag_by(delete: Delete, tables: Mapping[str, DataFrame], tag: Column) -> Data
     if has_subquery(delete.condition):
         doomed = _doomed(delete, {name: untagged(table) for name, table in tables.items()})
         values, is_due = f"struct({quoted_list(doomed.columns)})", F.col("_doomed").isNotNull()
-        rows = balanced_join(rows, doomed.selectExpr(f"{values} AS _doomed"), {values: "_doomed"}, "left")
+        partners, on, count = doomed.selectExpr(f"{values} AS _doomed"), {values: "_doomed"}, doomed.count()
+        if fits_broadcast_unpacked(doomed, count):
+            rows = salted_join(rows, F.broadcast(partners), on, "left", None)
+        else:
+            is_hashed = fits_broadcast_unpacked(doomed, count, shuffle_partitions(rows.sparkSession))
+            side = partners.hint("shuffle_hash" if is_hashed else "merge")
+            rows = salted_join(rows, side, on, "left", find_hot_keys(rows, on))
     earlier = [F.col(DELETED_BY)] if DELETED_BY in rows.columns else []
     return rows.withColumn(DELETED_BY, F.coalesce(*earlier, F.when(is_due, tag))).drop("_doomed")
 

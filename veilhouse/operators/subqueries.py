@@ -5,12 +5,14 @@ Spark's own grammar tells where they stand. Each is worked out by keyed joins, a
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilhouse.frames import fits_broadcast_unpacked
 from veilhouse.functions.sql import ALIAS, NAME, quoted, quoted_list, words_in
 from veilhouse.operators.links import Link
 from veilhouse.sources.scratch import discard, materialize_observing
@@ -76,8 +78,9 @@ class Subqueries:
 
         names = [f"_listed_{at}" for at in range(len(values))]
         patterns = F.collect_set(F.array(*(F.col(name).isNotNull() for name in names)))
-        listed, observed = materialize_observing(listed.toDF(*names).distinct(), patterns=patterns)
+        listed, observed = materialize_observing(listed.toDF(*names).distinct(), patterns=patterns, count=F.count("*"))
         self._stored.append(listed)
+        has = partial(self._has, is_large=not fits_broadcast_unpacked(listed, observed["count"]))
         value_of, nullable = dict(zip(names, values)), self._nullable(names, values, is_nested)
 
         def may_equal(pattern: Sequence[bool]) -> str:
@@ -87,12 +90,12 @@ class Subqueries:
             keys = listed.filter(" AND ".join(f"{name} IS {'NOT ' * (name in filled)}NULL" for name in names))
             for name in nullable.intersection(filled):
                 keys = keys.withColumn(name, F.expr(f"explode(array({name}, NULL))"))
-            return self._has(keys.select(*filled).distinct(), [f"{name} <=> {value_of[name]}" for name in filled])
+            return has(keys.select(*filled).distinct(), [f"{name} <=> {value_of[name]}" for name in filled])
 
         maybe = " OR ".join(map(may_equal, sorted(map(list, observed["patterns"] or ())))) or "false"
         if null_is_false:
             return f"NOT ({maybe})"
-        surely = self._has(listed, [f"{name} = {value}" for name, value in value_of.items()])
+        surely = has(listed, [f"{name} = {value}" for name, value in value_of.items()])
         return f"{'NOT ' * is_negated}CASE WHEN {surely} THEN true WHEN {maybe} THEN NULL ELSE false END"
 
     def _nullable(self, names: Sequence[str], values: Sequence[str], is_nested: bool) -> set[str]:
@@ -117,10 +120,11 @@ class Subqueries:
         whole_row = f"struct({quoted_list(rows.columns)})"
         return self._has(link.split(rows, partners)[0].selectExpr(f"{whole_row} AS _row"), [f"_row = {whole_row}"])
 
-    def _has(self, rows: DataFrame, conditions: Sequence[str]) -> str:
+    def _has(self, rows: DataFrame, conditions: Sequence[str], is_large: bool = False) -> str:
         name = f"_answer_{len(self._tables)}"
         self._tables[name] = rows
-        return f"EXISTS (SELECT 1 FROM {name} WHERE {' AND '.join(conditions)})"
+        hint = f"/*+ MERGE({name}) */ " if is_large else ""
+        return f"EXISTS (SELECT {hint}1 FROM {name} WHERE {' AND '.join(conditions)})"
 
     def _select(self, columns: str, condition: str) -> DataFrame:
         # Inside a function, a subquery that needs a broadcast of any size shows in the plan as a nested loop.

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilhouse.operators.retention import StatementRule, count_tags, statement_rules
-from veilhouse.operators.statements import DELETED_BY, untagged
+from veilhouse.operators.statements import DELETED_BY, has_subquery, untagged
 from veilhouse.plans.findings import Findings, Status
 from veilhouse.plans.purging import append_audit, write_survivors
 from veilhouse.session import in_parallel
+from veilhouse.sources.scratch import discard, materialize
 from veilhouse.sources.warehouse import Files, Warehouse
 from veilhouse.specs import TableSpec
 
@@ -40,11 +41,13 @@ class ScriptRun:
     tables: dict[str, DataFrame]
     findings: Findings
     report: list[tuple] = field(default_factory=list)
+    _stored: dict[str, DataFrame] = field(default_factory=dict, init=False)
 
     def run(self, script_no: int, spec: TableSpec) -> None:
         """Judge a bound spec's delete filter on what earlier scripts leave. It takes effect as a whole or not at all.
 
         All statements on one table are counted in one pass. If that fails on some value, they have all failed.
+        A table whose tags come from joins is stored, so that later scripts and readers do not repeat those joins.
         """
         statements = dict(enumerate(statement_rules(spec, self.tables), 1))
         tagged, suspects, counts = {}, (), None
@@ -53,8 +56,12 @@ class ScriptRun:
                 suspects, tag = [number], F.expr(f"struct({script_no}L AS script_no, {number} AS statement_no)")
                 tagged[statement.table] = statement.tag(self.tables | tagged, tag)
             suspects = statements
-            counts = count_tags(tagged.values())
-            self.tables |= tagged
+            joined = {statement.table for statement in statements.values() if has_subquery(statement.condition)}
+            stored = {table: materialize(tagged[table]) for table in joined}
+            counts = count_tags((tagged | stored).values())
+            self.tables |= tagged | stored
+            discard(*(self._stored[table] for table in joined & self._stored.keys()))
+            self._stored |= stored
         for number, statement in statements.items():
             if counts is not None:
                 outcome = StatementStatus.DONE, counts.get((script_no, number), 0)
