@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose
 from tests.support import assert_rows, plan_of
-from veilhouse.llm import jobs
+from veilhouse.llm import byte_bpe, jobs
 from veilhouse.llm.byte_bpe import ByteLevelCodec
 from veilhouse.llm.byte_ranks import BYTES, SPLIT_PATTERN, read_ranks
 
@@ -46,6 +46,21 @@ def test_odd_documents_get_the_same_ids_if_only_some_words_are_remembered(codec,
     assert_like_the_library(codec.remembering(odd_documents, max_words=500), ranks, odd_documents)
 
 
+def test_words_beyond_the_most_common_get_the_same_ids(codec, ranks, odd_documents, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "COMMON_WORDS", 3)
+    assert_like_the_library(codec.remembering(odd_documents), ranks, odd_documents)
+
+
+def test_remembered_words_add_little_to_what_a_task_is_sent(spark, codec):
+    def sent_bytes(own: ByteLevelCodec) -> int:
+        ids = documents.select(own.encode().alias("ids"))._jdf.queryExecution().optimizedPlan().expressions().head()
+        return spark._jvm.org.apache.spark.SparkEnv.get().closureSerializer().newInstance().serialize(ids, None).limit()
+
+    words = 120_000
+    documents = spark.range(2 * words).selectExpr(f"format_string(' %06d', id % {words}) AS text")
+    assert sent_bytes(codec.remembering(documents)) - sent_bytes(codec) < 60 * words
+
+
 def test_any_characters_are_split_as_the_library_splits_them(codec, ranks, table):
     draw = random.Random(1)
     common = [*"  \n\t\r\x1c\x85\xa0᠎ 　﻿ab1.\x00\"\\", "'s", "'ll", "\U00013460", "\U00010d40"]

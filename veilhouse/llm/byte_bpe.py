@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding and decoding in Spark's higher-order functions, without a Python worker.
 
 A word starts as the array of its bytes' ids. A fold merges the leftmost pair of the lowest rank until no pair has
-one, and looks ranks up in a literal map. The frequent ones of a corpus's distinct words are folded once, into a
-second literal map, and all others where they stand. So no text, and no token, is ever shuffled.
+one, and looks ranks up in a literal table. The frequent ones of a corpus's distinct words are folded once, into
+literal maps, and all others where they stand. So no text, and no token, is ever shuffled.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from veilhouse.functions.sql import quoted
 from veilhouse.llm.batches import whole_text
-from veilhouse.llm.byte_ranks import BYTES, SPLIT_PATTERN, java_pattern, merges_of, read_ranks
-from veilhouse.llm.literal_map import let, literal_array, literal_map, value_of
-from veilhouse.sources.scratch import discard, local_table, materialize_counting
+from veilhouse.llm.byte_ranks import BYTES, SPLIT_PATTERN, java_pattern, merges_of, pair_offsets, read_ranks
+from veilhouse.llm.literal_map import Lookup, let, literal_array, literal_map, literal_texts
+from veilhouse.sources.scratch import discard, materialize_counting
 
 # Up to this length a word may be remembered, and takes one merge per step. Longer ones take many at once.
 SHORT_WORD_BYTES = 64
 
+# So many of the most frequent words are also kept in a form that is faster to look up, but three times as large.
+COMMON_WORDS = 30_000
+
 # While a short word is folded, each token is one integer: the rank of its pair with the token before, and below that
 # its id. A token always arises from the same two, so the first of the least integers is the next to merge.
 _RANK_SHIFT = 24
@@ -41,8 +44,9 @@ class ByteLevelCodec:
     longest_token: int
     byte_tokens: Column
     pieces: Column
+    offsets: Column
     ranks: Column
-    known_words: Column | None = None
+    known_words: tuple[Lookup, ...] = ()
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> "ByteLevelCodec":
@@ -55,7 +59,10 @@ class ByteLevelCodec:
         id_count, tokens = max(ranks.values()) + 1, {rank: token for token, rank in ranks.items()}
         if id_count > _NO_RANK:
             raise ValueError(f"ids must be below {_NO_RANK}")
-        merges = [(left * id_count + right, rank) for left, right, rank in merges_of(ranks)]
+        merges = {(left, right): rank for left, right, rank in merges_of(ranks)}
+        offsets = pair_offsets(merges)
+        slots = {offsets[left] + right: right << _RANK_SHIFT | rank for (left, right), rank in merges.items()}
+        slot_count = max(slots, default=0) + 1
         # The token that a byte starts as, after each other byte and then after none.
         pairs = [(ranks.get(before + byte, _NO_RANK), byte) for before in BYTES for byte in BYTES]
         pairs += [(_NO_RANK, byte) for byte in BYTES]
@@ -65,13 +72,14 @@ class ByteLevelCodec:
             max(map(len, ranks)),
             byte_tokens=literal_array(spark, [rank << _RANK_SHIFT | ranks[byte] for rank, byte in pairs]),
             pieces=literal_array(spark, [tokens.get(rank) for rank in range(id_count)]),
-            ranks=literal_map(local_table(spark, merges, "key bigint, value bigint"), len(merges), -F.col("value")),
+            offsets=literal_array(spark, [offsets.get(left, slot_count) for left in range(id_count)]),
+            ranks=literal_array(spark, [slots.get(slot, _NO_RANK) for slot in range(slot_count)]),
         )
 
     def remembering(self, documents: DataFrame, column: str = "text", max_words: int = 300_000) -> "ByteLevelCodec":
         """The same codec, which has encoded the most frequent of the documents' distinct words beforehand.
 
-        :param max_words: bounds the map that every task holds, at about 90 bytes a word. The driver needs ten times
+        :param max_words: bounds the maps that every task holds, at about 40 bytes a word. The driver needs ten times
             that to send it. It changes the speed, and never an id.
         """
         words = documents.select(F.explode(self._words(column)).alias("key"))
@@ -80,19 +88,20 @@ class ByteLevelCodec:
         spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism, "key")
         folded = spread.select("key", "count", self._folded(F.col("key")).alias("value"))
         encoded, count = materialize_counting(folded, F.lit(True))
-        known_words = literal_map(encoded, count, F.col("count"))
+        demand, spelled = F.col("count"), F.array_join(F.col("value").cast("array<string>"), ",")
+        most_frequent = encoded.orderBy(demand.desc(), "key").limit(COMMON_WORDS)
+        common = literal_map(most_frequent, min(count, COMMON_WORDS), demand)
+        texts = literal_texts(encoded.withColumn("value", spelled), count, demand)
         discard(encoded)
-        return replace(self, known_words=known_words)
+        return replace(self, known_words=(common, lambda word: F.split(texts(word), ",").cast("array<int>")))
 
     def encode(self, column: str = "text") -> Column:
         """The ids of a whole text."""
 
-        def ids_by(known: Column) -> Column:
-            return F.transform(self._words(column), lambda word: F.coalesce(value_of(known, word), self._folded(word)))
+        def ids_of(word: Column) -> Column:
+            return F.coalesce(*(known(word) for known in self.known_words), self._folded(word))
 
-        if self.known_words is None:
-            return F.flatten(F.transform(self._words(column), self._folded))
-        return F.flatten(let(self.known_words, ids_by))
+        return F.flatten(F.transform(self._words(column), ids_of))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of these ids, which need not be whole characters. Null gives null; an unknown id is an error."""
@@ -114,41 +123,45 @@ class ByteLevelCodec:
 
             return F.transform(values, token)
 
-        def merged(ranks: Column, tokens: Column) -> Column:
-            def rank_of(left: Column, right: Column) -> Column:
-                return let(left * self.id_count + right, lambda pair: value_of(ranks, pair))
+        def merged(tokens: Column) -> Column:
+            def rank_or_null(left: Column, right: Column) -> Column:
+                return let(self._rank_of(left, right), lambda rank: F.when(rank != _NO_RANK, rank.cast("int")))
 
-            short = F.when(F.size(tokens) <= SHORT_WORD_BYTES, _ids(_merge_one_by_one(tokens, rank_of)))
-            return short.otherwise(_merge_side_by_side(_ids(tokens), rank_of, self.longest_token))
+            long = _merge_side_by_side(_ids(tokens), rank_or_null, self.longest_token)
+            return _either(F.size(tokens) <= SHORT_WORD_BYTES, _ids(_merge_one_by_one(tokens, self._rank_of)), long)
 
         values = F.transform(F.split(F.decode(word.cast("binary"), "ISO-8859-1"), ""), lambda byte: F.ascii(byte))
-        ids = let(self.ranks, lambda ranks: let(let(values, first_tokens), lambda tokens: merged(ranks, tokens)))
-        return F.transform(ids, lambda token: token.cast("int"))
+        return let(let(values, first_tokens), merged)
+
+    def _rank_of(self, left: Column, right: Column) -> Column:
+        """A pair's rank, or ``_NO_RANK``. Above the rank, a slot holds the right id of the pair that it belongs to."""
+        slot = F.get(self.ranks, F.get(self.offsets, left) + right)
+        return F.least(slot.bitwiseXOR(F.shiftleft(right.cast("bigint"), _RANK_SHIFT)), F.lit(_NO_RANK))
 
 
 def _ids(tokens: Column) -> Column:
-    return F.transform(F.array_compact(tokens), lambda token: token.bitwiseAND(_ID_MASK))
+    return F.transform(tokens, lambda token: token.bitwiseAND(_ID_MASK).cast("int"))
 
 
 def _merge_one_by_one(tokens: Column, rank_of: RankOf) -> Column:
-    """A merge looks up two new ranks and moves the later tokens up by one, which leaves a null at the end."""
-
-    def merge(word: Column, made: Column, first: Column) -> Column:
-        def id_at(at: Column) -> Column:
-            return F.get(word, at).bitwiseAND(_ID_MASK)
+    """A merge looks up two new ranks and drops the ``second`` token of its pair."""
 
+    def merge(word: Column, made: Column, second: Column) -> Column:
         def token(before: Column, own: Column) -> Column:
-            return F.shiftleft(F.coalesce(rank_of(before, own), F.lit(_NO_RANK)), _RANK_SHIFT).bitwiseOR(own)
+            return F.shiftleft(rank_of(before, own), _RANK_SHIFT).bitwiseOR(own)
 
         def afterwards(old: Column, at: Column) -> Column:
-            later = _either(at - 1 == first, token(made, id_at(at + 1)), F.get(word, at + 1))
-            return _either(old.isNull() | (at < first), old, _either(at == first, token(id_at(at - 1), made), later))
+            joined = token(F.get(word, at - 1).bitwiseAND(_ID_MASK), made)
+            earlier = _either(at + 1 < second, old, joined)
+            later = _either(at - 1 > second, old, _either(at > second, token(made, old.bitwiseAND(_ID_MASK)), dropped))
+            return _either(at < second, earlier, later)
 
-        return F.transform(word, afterwards)
+        dropped = F.lit(-1).cast("bigint")
+        return F.array_remove(F.transform(word, afterwards), dropped)
 
     def merge_least(word: Column, least: Column) -> Column:
-        made, first = F.shiftright(least, _RANK_SHIFT), F.array_position(word, least).cast("int") - 2
-        return _either(made == _NO_RANK, word, let(first, lambda first: merge(word, made, first)))
+        made, second = F.shiftright(least, _RANK_SHIFT), F.array_position(word, least).cast("int") - 1
+        return _either(made == _NO_RANK, word, let(second, lambda second: merge(word, made, second)))
 
     return F.aggregate(tokens, tokens, lambda word, _: let(F.array_min(word), lambda least: merge_least(word, least)))
 

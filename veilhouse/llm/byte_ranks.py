@@ -2,9 +2,10 @@
 
 import base64
 import re
-from collections.abc import Iterator, Mapping
-from functools import cache
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache, reduce
 from itertools import pairwise
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -41,22 +42,44 @@ def merges_of(ranks: Mapping[bytes, int]) -> Iterator[tuple[int, int, int]]:
             yield ranks[parts[0]], ranks[parts[1]], rank
 
 
+def pair_offsets(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """A distinct offset for each left id, such that no two pairs have the same sum of that and their right id."""
+    rights: dict[int, list[int]] = {}
+    for left, right in pairs:
+        rights.setdefault(left, []).append(right)
+    offsets, taken_offsets, taken_sums = {}, 0, 0
+    for left in sorted(rights, key=lambda left: -len(rights[left])):
+        blocked = reduce(or_, (taken_sums >> right for right in rights[left]), taken_offsets)
+        first_free = ~blocked & (blocked + 1)
+        offsets[left] = first_free.bit_length() - 1
+        taken_offsets |= first_free
+        taken_sums = reduce(or_, (first_free << right for right in rights[left]), taken_sums)
+    return offsets
+
+
 def java_pattern(pattern: str) -> str:
     """A split pattern as Java must spell it, whose white space is ASCII and whose Unicode tables may be older.
 
     Java tries each alternative at every word, so contractions at the start are put behind one apostrophe.
+    A run of one category is first tried by Java's own, faster table, which decides unless it ends at a newer character.
     """
 
+    def widened(category: str) -> str:
+        return rf"[{category}[\p{{Cn}}&&[{_ranges(category)}]]]"
+
     def spelled(escape: re.Match) -> str:
+        if run := escape[1]:
+            return rf" ?{run}+(?![{run}\p{{Cn}}])| ?{widened(run)}+"
         if escape[0].startswith(r"\p"):
-            return rf"[{escape[0]}[\p{{Cn}}&&[{_ranges(escape[0])}]]]"
+            return widened(escape[0])
         return {r"\s": r"\p{IsWhite_Space}", r"\S": r"\P{IsWhite_Space}"}.get(escape[0], escape[0])
 
     def factored(contractions: re.Match) -> str:
         endings = contractions[0].replace("'", "").rstrip("|")
         return f"'(?:{endings})|"
 
-    return re.sub(r"\\p\{\w+\}|\\.", spelled, re.sub(r"^(?:'[a-z]+\|)+", factored, pattern))
+    escapes = r"(?<=\|) \?(\\p\{\w+\})\+(?=\|)|\\p\{\w+\}|\\."
+    return re.sub(escapes, spelled, re.sub(r"^(?:'[a-z]+\|)+", factored, pattern))
 
 
 @cache

@@ -10,41 +10,48 @@ from pyspark.sql import functions as F
 
 # Spark searches a map from its first entry on, so a large one is an array of small ones, chosen by the key's hash.
 ENTRIES_PER_BUCKET = 2
+TEXTS_PER_BUCKET = 4
 
+# Gives the value of a key, or null.
+type Lookup = Callable[[Column], Column]
 
-def literal_array(spark: SparkSession, values: list[int | None] | list[bytes | None]) -> Column:
+
+def literal_array(spark: SparkSession, values: list[int] | list[bytes | None]) -> Column:
     """Integers, or bytes as unchecked text, in one expression, where ``lit`` would make one of every element."""
     is_text = any(isinstance(value, bytes) for value in values)
     text = json.dumps(values, default=lambda data: base64.b64encode(data).decode())
     parsed = F.from_json(F.lit(text), "array<binary>" if is_text else "array<bigint>")
     # Spark parses it here and now. Left in a plan over local rows, the parsing would be repeated for every lookup.
-    query = spark.range(1).select((parsed.cast("array<string>") if is_text else parsed).alias("constant"))
+    query = spark.sql("SELECT 1").select((parsed.cast("array<string>") if is_text else parsed).alias("constant"))
+    if not is_text:
+        return _packed(query)
     return _column(spark, query._jdf.queryExecution().optimizedPlan().expressions().head().child())
 
 
-def literal_map(entries: DataFrame, count: int, demand: Column) -> Column:
-    """A table of ``count`` distinct ``key`` with their ``value``, for ``value_of``.
+def literal_map(entries: DataFrame, count: int, demand: Column) -> Lookup:
+    """A table of ``count`` distinct ``key`` with their ``value``.
 
     It is packed in Spark's binary row format, so a task receives it as one array of bytes. That passes through one
     task and the driver, so the caller must bound it.
 
     :param demand: higher for keys that are looked up more often. They come first in their buckets.
     """
-    spark, buckets = entries.sparkSession, count // ENTRIES_PER_BUCKET + 1
-    entry = F.struct(demand.alias("demand"), F.struct("key", "value").alias("pair"))
-    placed = entries.select(F.pmod(F.hash("key"), F.lit(buckets)).alias("id"), entry.alias("entry"))
-    per_bucket = placed.unionByName(spark.range(buckets), allowMissingColumns=True).groupBy("id")
-    maps = per_bucket.agg(F.map_from_entries(F.sort_array(F.collect_list("entry"), asc=False)["pair"]).alias("map"))
-    in_order = maps.repartition(1).sortWithinPartitions("id")
-    query = in_order.agg(F.collect_list("map"))._jdf
-    packed = query.queryExecution().executedPlan().executeCollect()[0].getArray(0).copy()
-    literal = spark._jvm.org.apache.spark.sql.catalyst.expressions.Literal
-    return _column(spark, literal(packed, query.schema().head().dataType()))
+    bucket_of = _bucketed(entries, count // ENTRIES_PER_BUCKET, demand, F.struct("key", "value"), F.map_from_entries)
+    return lambda key: F.try_element_at(bucket_of(key), key)
+
 
+def literal_texts(entries: DataFrame, count: int, demand: Column) -> Lookup:
+    """A slower ``literal_map`` of a third of the size, for keys and non-empty values that are valid UTF-8."""
+    # Neither byte occurs in UTF-8, so keys and values can be strung together without escaping them.
+    before_key, before_value = (F.lit(byte).cast("string") for byte in (b"\xff", b"\xfe"))
+    entry = F.concat(before_key, F.col("key"), before_value, F.col("value"))
+    bucket_of = _bucketed(entries, count // TEXTS_PER_BUCKET, -demand, entry, lambda own: F.array_join(own, ""))
 
-def value_of(table: Column, key: Column) -> Column:
-    """What a ``literal_map`` holds for a key of its type, or null. The table should be a name given by ``let``."""
-    return F.try_element_at(F.get(table, F.pmod(F.hash(key), F.size(table))), key)
+    def value_of(key: Column) -> Column:
+        rest = F.call_function("substring_index", bucket_of(key), F.concat(before_key, key, before_value), F.lit(-1))
+        return let(F.call_function("substring_index", rest, before_key, F.lit(1)), lambda own: F.when(own != "", own))
+
+    return value_of
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -53,5 +60,27 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array().cast("array<int>"), value, lambda name, _: name, lambda name: body(name))
 
 
+def _bucketed(entries: DataFrame, least: int, order: Column, entry: Column, pack: Callable[[Column], Column]) -> Lookup:
+    """The bucket of a key among more than ``least``, each packed from its entries in descending ``order``."""
+    buckets = 1 << least.bit_length()
+
+    def place(key: Column) -> Column:
+        return F.hash(key).bitwiseAND(buckets - 1)
+
+    ranked = F.struct(order.alias("order"), entry.alias("entry"))
+    placed = entries.select(place(F.col("key")).alias("id"), ranked.alias("ranked"))
+    per_bucket = placed.unionByName(entries.sparkSession.range(buckets), allowMissingColumns=True).groupBy("id")
+    filled = per_bucket.agg(pack(F.sort_array(F.collect_list("ranked"), asc=False)["entry"]).alias("bucket"))
+    table = _packed(filled.repartition(1).sortWithinPartitions("id").agg(F.collect_list("bucket")))
+    return lambda key: F.get(table, place(key))
+
+
+def _packed(query: DataFrame) -> Column:
+    """The one array that a query gives, as a constant."""
+    spark, packed = query.sparkSession, query._jdf.queryExecution().executedPlan().executeCollect()[0].getArray(0)
+    literal = spark._jvm.org.apache.spark.sql.catalyst.expressions.Literal
+    return _column(spark, literal(packed.copy(), query._jdf.schema().head().dataType()))
+
+
 def _column(spark: SparkSession, expression: JavaObject) -> Column:
     return Column(spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column(expression))
