@@ -78,6 +78,19 @@ def test_a_live_table_shows_what_upserts_give_and_is_read_in_its_buckets(spark,
             assert ("Exchange" in plan_of(warehouse.table("t"))) == (buckets is None or rows[0][0] is None)
 
 
+def test_a_reader_ranks_the_pending_rows_once_and_scans_them_twice(spark, table, warehouse):
+    schema, live = "id int, version int, value string", LiveTable(warehouse, "t", ["id"], ["version"])
+    stored = table(schema, (1, 5, "old"), (2, None, "old"), (3, 9, "old"), (3, None, "old"), (4, None, "old"))
+    live.open(warehouse.replace("t", stored, Buckets(("id",), 3)).schema)
+    live.add(table(schema, (1, 6, "a"), (2, None, "a"), (3, 8, "a")), 0)
+    live.add(table(schema, (1, 4, "b"), (3, None, "b")), 1)
+    with temporary_settings(spark, NO_BROADCAST):
+        rows = warehouse.table("t")
+        plan = plan_of(rows)
+        assert_rows(rows, [(1, 6, "a"), (2, None, "a"), (3, 9, "old"), (3, None, "old"), (4, None, "old")])
+    assert (plan.count("Window ["), plan.count("t_pending[")) == (1, 2)
+
+
 def test_rows_purged_between_two_starts_of_a_stream_stay_purged(table, warehouse):
     live, batch = LiveTable(warehouse, "t", ["id"], ["version"]), table("id int, version int", (1, 1), (2, 1))
     live.open(batch.schema)

@@ -108,6 +108,7 @@ class LiveTable:
         """The base only passes through joins on plain equality, which can use its buckets or a broadcast.
 
         Keys that hold a null would not match there. Once a change has such a key, their rows are ranked instead.
+        A key is replaced if any of its changes wins, so the newest is only sought for the rows that are shown.
         """
         base, pending = (self.warehouse.qualified(part) for part in (self.base, self.pending))
         columns, keys = quoted_list(self.warehouse.table(self.pending).columns), finest_first(self.keys)
@@ -116,14 +117,17 @@ class LiveTable:
         newest_first = ", ".join(f"{quoted(column)} DESC NULLS LAST" for column in self.order_by)
         by_age = f"PARTITION BY {quoted_list(keys)} ORDER BY {newest_first}"
         is_ranked = self._is_null_key if with_null_keys else "false"
+        is_newer = f"{same_key} AND struct({old}) > struct({new})"
+        has_version = " OR ".join(f"old.{quoted(name)} IS NOT NULL" for name in self.order_by)
+        # Without buckets, a broadcast of the changes picks the few stored rows that then have to be shuffled.
+        contested = "" if self.warehouse.buckets_of(self.base) else f"SEMI JOIN changes AS new ON {is_newer}"
         query = f"""
-            WITH newest AS (
-                SELECT * FROM (SELECT *, row_number() OVER ({by_age}) AS _rank FROM {pending} WHERE NOT ({is_ranked}))
-                WHERE _rank = 1
-            ), unbeaten AS (
-                SELECT * FROM {base} AS old SEMI JOIN newest AS new ON {same_key} AND struct({old}) > struct({new})
-            ), applied AS (
-                SELECT {columns} FROM newest AS new ANTI JOIN unbeaten AS old ON {same_key}
+            WITH changes AS (
+                SELECT * FROM {pending} WHERE NOT ({self._is_null_key})
+            ), rivals AS (
+                SELECT * FROM {base} AS old {contested} WHERE {has_version}
+            ), winning AS (
+                SELECT * FROM changes AS new ANTI JOIN rivals AS old ON {is_newer}
             ), ranked AS (
                 SELECT *, row_number() OVER by_age AS _rank, first(_is_change) OVER by_age AS _change_wins FROM (
                     SELECT {columns}, true AS _is_change FROM {pending} WHERE {is_ranked}
@@ -131,9 +135,9 @@ class LiveTable:
                     SELECT {columns}, false FROM {base} WHERE {is_ranked}
                 ) WINDOW by_age AS ({by_age}, _is_change DESC)
             )
-            SELECT {columns} FROM {base} AS old ANTI JOIN applied AS new ON {same_key} WHERE NOT ({is_ranked})
+            SELECT {columns} FROM {base} AS old ANTI JOIN winning AS new ON {same_key} WHERE NOT ({is_ranked})
             UNION ALL
-            SELECT {columns} FROM applied WHERE NOT ({self._is_null_key})
+            SELECT {columns} FROM (SELECT *, row_number() OVER ({by_age}) AS _rank FROM winning) WHERE _rank = 1
             UNION ALL
             SELECT {columns} FROM ranked WHERE if(_change_wins, _rank = 1, NOT _is_change)"""
         self.warehouse.publish_view(self.name, query)
